@@ -23,3 +23,8 @@ def map_concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(job), argument) for argument in arguments
         ]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """``[job() for job in jobs]``, as in :func:`map_concurrently`."""
+    return map_concurrently(spark, lambda job: job(), jobs)

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 SECONDS_PER_DAY = 86_400
 
 
-def time_bucket(ts: Column, width: int | Column) -> Column:
+def time_bucket(ts: Column, width: int) -> Column:
     """Number of the epoch-aligned window of ``width`` seconds that holds ``ts``; second -1 is in window -1."""
-    return F.floor(ts / width)
+    return F.call_function("div", ts, F.lit(width)) - (ts % width < 0).cast("long")
 
 
 def bucket_start(bucket: Column, width: int) -> Column:

@@ -89,6 +89,11 @@ class ModelFit:
         """The mean rating; ``None`` without ratings."""
         return self.totals.mu
 
+    @property
+    def parameters(self) -> dict[str, float]:
+        """All six parameters, preset or tuned."""
+        return {name: self.parameter(name) for name in DEFAULT_PARAMETERS}
+
     def parameter(self, name: str) -> float:
         """A parameter's preset value, or else its tuned value."""
         return self._presets[name] if name in self._presets else self.tune(name).value
@@ -147,9 +152,7 @@ class ModelFit:
 
     def model(self) -> RatingModel:
         """Fit all six terms."""
-        effects = {term: self.effects(term) for term in TERM_KEYS}
-        parameters = {name: self.parameter(name) for name in DEFAULT_PARAMETERS}
-        return RatingModel(self.mu, self.totals.n, parameters, effects)
+        return RatingModel(self.mu, self.totals.n, self.parameters, {term: self.effects(term) for term in TERM_KEYS})
 
     def errors(self, *variants: str) -> DataFrame:
         """``step``, ``model_name`` and held-out ``rmse`` of variants of the model; by default of all in ``LADDER``.

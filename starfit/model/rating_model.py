@@ -89,14 +89,16 @@ class Scorer:
     """
 
     def __init__(self, model: FittedTerms, movies: DataFrame | None = None, last_term: str = "popularity"):
-        self._model = model
-        self._terms = list(TERM_KEYS)[: list(TERM_KEYS).index(last_term) + 1]
-        items = self._effect_table("item")
-        if "popularity" in self._terms:
-            items = items.join(self._effect_table("popularity"), "item_id")
-        if "genre" in self._terms:
+        terms = list(TERM_KEYS)[: list(TERM_KEYS).index(last_term) + 1]
+        tables = {term: model.effects(term).selectExpr(*TERM_KEYS[term], f"effect AS b_{term}") for term in terms}
+        items = tables.pop("item")
+        if "popularity" in terms:
+            items = items.join(tables.pop("popularity"), "item_id")
+        if "genre" in terms:
             items = materialize(items.join(movies.select("item_id", "genres"), "item_id", "full"))
-        self._items = items
+        self._mu, self._items, self._other_terms = model.mu, items, tables
+        self._effects = [f"b_{term}" for term in terms]
+        self._time_window = model.parameter("time_window") if "time" in terms else None
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add a ``b_<term>`` column per term, and the unclipped ``prediction``, to rows of user, item and time.
@@ -105,17 +107,12 @@ class Scorer:
         the catalog unless the rows bring their own.
         """
         keyed = requests
-        if "time" in self._terms:
-            keyed = keyed.withColumn("time_bucket", time_bucket(F.col("ts"), self._model.parameter("time_window")))
+        if self._time_window:
+            keyed = keyed.withColumn("time_bucket", time_bucket(F.col("ts"), self._time_window))
         rows = lookup(keyed, self._items.drop("genres") if "genres" in keyed.columns else self._items, ["item_id"])
-        for term in self._terms:
-            if TERM_KEYS[term] != ["item_id"]:
-                rows = lookup(rows, self._effect_table(term), TERM_KEYS[term], like=keyed)
+        for term, table in self._other_terms.items():
+            rows = lookup(rows, table, TERM_KEYS[term], like=keyed)
             if term in _ZERO_IF_UNSEEN:
                 rows = rows.fillna({f"b_{term}": 0.0})
-        effects = [f"b_{term}" for term in self._terms]
-        prediction = number(self._model.mu) + F.expr(" + ".join(effects))
-        return rows.select(*requests.columns, *effects, prediction.alias("prediction"))
-
-    def _effect_table(self, term: str) -> DataFrame:
-        return self._model.effects(term).selectExpr(*TERM_KEYS[term], f"effect AS b_{term}")
+        prediction = number(self._mu) + F.expr(" + ".join(self._effects))
+        return rows.select(*requests.columns, *self._effects, prediction.alias("prediction"))

@@ -112,7 +112,7 @@ class Recommender:
         )
         scored = lookup(open_shelves, shelves.select("shelf", "first_item", "first_merit"), ["shelf"], like=options)
         scored = scored.selectExpr("user_id", "shelf", "liking", "first_item", "first_merit + liking AS score")
-        return top_k_per_group(scored, ["user_id"], best_first("score", "first_item"), self._k)
+        return top_k_per_group(scored.where("first_item IS NOT NULL"), ["user_id"], best_first("score", "first_item"), self._k)
 
     def _behind_barred_items(
         self, touched: DataFrame, shelves: DataFrame, leading: DataFrame, exclude: DataFrame

@@ -33,9 +33,8 @@ def count_by(ratings: DataFrame, *keys: str) -> DataFrame:
 def activity_histogram(ratings: DataFrame, key: str, bins: int = 50) -> DataFrame:
     """How many users or items (``n``) have between ``lo`` and ``hi`` ratings, in logarithmic bins."""
     sizes = count_by(ratings, key).groupBy(F.log10("n").alias("x")).count()
-    # The range and the bins come from one pass: N ratings have fewer than sqrt(2 * N) distinct counts.
     width = f"IF(max(x) > min(x), (max(x) - min(x)) / {bins - 1}, {_WIDTH_WITHOUT_SPREAD}D)"
-    binned = sizes.withColumn("width", sizes.where("count > 0").selectExpr(width).scalar())
+    binned = sizes.withColumn("width", sizes.selectExpr(width).scalar())
     counts = binned.groupBy("width", F.expr(f"INT(ceil(x / width - 0.5D - {_EDGE_SLACK})) AS bin_index"))
     edges = ("pow(10, (bin_index - 0.5D) * width) AS lo", "pow(10, (bin_index + 0.5D) * width) AS hi")
     return counts.agg(F.sum("count").alias("n")).selectExpr("bin_index", *edges, "n")

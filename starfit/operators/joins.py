@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starfit.operators.partitions import estimated_bytes, fits_broadcast, shuffle_width
+from starfit.sources.scratch import materialize
 
 _PROBE_FRACTION = 0.01
 _FEWEST_PROBE_HITS = 8
 _MOST_HOT_KEYS = 256
 _WORTH_CUTTING_DOWN = 8
+_LARGEST_HASHED_SHARE = 16 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
@@ -40,6 +42,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFra
     if fits_broadcast(like) and estimated_bytes(table) > _WORTH_CUTTING_DOWN * estimated_bytes(like):
         return join_on(rows, join_on(table, wanted.distinct(), probed, "left_semi"), keys, "left")
 
+    # Hashing a share of the table is cheaper than sorting both sides, as long as that share is small.
+    if estimated_bytes(table) <= _LARGEST_HASHED_SHARE * shuffle_width(table):
+        table = table.hint("shuffle_hash")
     salts = _salts_by_key_hash(wanted)
     if not salts:
         return join_on(rows, table, keys, "left")
@@ -53,6 +58,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFra
     return join_on(salted, copied, [*keys, "_salt"], "left").drop("_salt")
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """An aggregate in a form whose size :func:`lookup` can trust.
+
+    The planner takes an aggregate to be as large as its input. Unless even that is small, it is stored first.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join that keeps the left side's key columns and lets null text keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -87,6 +100,6 @@ def mark_known(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``item_known``: whether each id, taken alone, occurs in ``history``."""
     marked = rows
     for key, flag in (("user_id", "user_known"), ("item_id", "item_known")):
-        known = history.select(key).distinct().selectExpr(key, f"true AS {flag}")
+        known = measured(history.select(key).distinct()).selectExpr(key, f"true AS {flag}")
         marked = lookup(marked, known, [key], like=rows)
     return marked.fillna(False, ["user_known", "item_known"])

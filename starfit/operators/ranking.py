@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import ticks
-from starfit.operators.joins import lookup
+from starfit.operators.joins import lookup, measured
 from starfit.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -57,5 +57,5 @@ def rank_all(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def rank_per_group(rows: DataFrame, group: Sequence[str], order: Order, name: str) -> DataFrame:
     """Add ``name``: every row's position, from 1, in its group. A large group is sorted by many tasks."""
     ranked = rank_all(rows, [*group, *order], "_position")
-    starts = ranked.groupBy(*group).agg(F.min("_position").alias("_start"))
+    starts = measured(ranked.groupBy(*group).agg(F.min("_position").alias("_start")))
     return lookup(ranked, starts, group).selectExpr(*rows.columns, f"_position - _start + 1 AS {name}")

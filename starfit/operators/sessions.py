@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.times import time_bucket
-from starfit.operators.joins import lookup
+from starfit.operators.joins import lookup, measured
 
 LONGEST_PAUSE = 1920
 _PAUSES_PER_STRETCH = 1024
@@ -57,5 +57,5 @@ def describe_sittings(spans: DataFrame) -> DataFrame:
 def user_sessions(ratings: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     """Every sitting with its ``mood``: its mean rating minus the mean of all ratings of that user."""
     sittings = describe_sittings(merge_spans(rating_spans(ratings, pause), pause))
-    usual = ratings.groupBy("user_id").agg(F.avg("rating").alias("usual"))
+    usual = measured(ratings.groupBy("user_id").agg(F.avg("rating").alias("usual")))
     return lookup(sittings, usual, ["user_id"], like=ratings).selectExpr(*sittings.columns, "avg_rating - usual AS mood")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starfit.functions.text import split_genres
 from starfit.functions.times import nearest_day, utc_date
 from starfit.operators.histograms import count_by
-from starfit.operators.joins import lookup, with_catalog
+from starfit.operators.joins import lookup, measured, with_catalog
 from starfit.operators.ranking import rank_all, top_k
 from starfit.operators.splits import stack
 from starfit.sources.tables import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS, RATING_STEP, is_usable
@@ -27,7 +27,7 @@ def with_count(ratings: DataFrame, key: str) -> DataFrame:
 
     A window over the key would give the same result, but would send all rows of a hot key to one task.
     """
-    return lookup(ratings, count_by(ratings, key), [key])
+    return lookup(ratings, measured(count_by(ratings, key)), [key])
 
 
 def ratings_per_day(ratings: DataFrame) -> DataFrame:

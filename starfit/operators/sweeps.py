@@ -10,15 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import root_mean
-from starfit.functions.times import time_bucket
 from starfit.operators.joins import lookup
 from starfit.operators.loess import Loess
-from starfit.operators.moments import moments_by, regroup, squares_after
-from starfit.operators.partitions import shuffle_width
+from starfit.operators.moments import squares_after
+from starfit.operators.windows import window_moments
 
 # Errors this close are equal as far as floating-point sums can tell, and the earlier candidate wins.
 TIE_TOLERANCE = 1e-12
-_STRETCH_SECONDS = 1 << 20
 
 
 def shrinkage_curve(moments: DataFrame, grid: Sequence[float]) -> DataFrame:
@@ -44,18 +42,6 @@ def shrinkage_curve(moments: DataFrame, grid: Sequence[float]) -> DataFrame:
     return _curve(errors, grid)
 
 
-def window_moments(residuals: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """Moments per ``grid_index`` into ``widths`` and time ``bucket``, for the buckets that have held-out rows.
-
-    Rows are first reduced to seconds, whose number does not grow with the traffic. Neighbouring seconds are
-    then brought together, so that nearly every bucket is complete before the widths are shuffled.
-    """
-    stretch = time_bucket(F.col("ts"), _STRETCH_SECONDS)
-    seconds = moments_by(residuals, "ts").repartition(shuffle_width(residuals), stretch).sortWithinPartitions("ts")
-    bucket = time_bucket(F.col("ts"), F.col("candidate")).alias("bucket")
-    return regroup(_with_candidates(seconds, widths), "grid_index", bucket).where("held_n > 0")
-
-
 def window_curve(residuals: DataFrame, widths: Sequence[int]) -> DataFrame:
     """Error of the mean residual per time bucket, for buckets of each of ``widths`` seconds."""
     errors = window_moments(residuals, widths).selectExpr(

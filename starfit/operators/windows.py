@@ -1,21 +1,22 @@
-"""Mean raw ratings in fixed time windows."""
+"""Ratings and residuals in epoch-aligned time windows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.functions.scores import number
 from starfit.functions.times import bucket_start, time_bucket
-from starfit.operators.moments import held_out_rmse, side_by_side
-from starfit.operators.sweeps import window_moments
+from starfit.operators.moments import MOMENTS, held_out_rmse, moments_by, side_by_side
 
 EIGHT_MINUTES = 480
+_SHORTEST_STRETCH = 1 << 21
 _SMALLEST_SPREAD = 1e-12
 
 
-def window_start(width: int = EIGHT_MINUTES):
-    """The column ``window_start``: when the epoch-aligned window of a rating's ``ts`` begins."""
+def window_start(width: int = EIGHT_MINUTES) -> Column:
+    """The column ``window_start``: when the window of a rating's ``ts`` begins."""
     return bucket_start(time_bucket(F.col("ts"), width), width).alias("window_start")
 
 
@@ -24,26 +25,55 @@ def window_means(ratings: DataFrame, *by: str, width: int = EIGHT_MINUTES) -> Da
     return ratings.groupBy(*by, window_start(width)).agg(F.count("*").alias("n"), F.avg("rating").alias("avg_rating"))
 
 
+def window_moments(residuals: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The moments of every window that has held-out rows, for each of ``widths``, numbered by ``grid_index``.
+
+    Rows are first summed per second, and seconds are grouped into stretches of a few weeks. A stretch has a
+    bounded number of rows however busy it was, and one task sums it at all widths, so no row is multiplied by the
+    number of widths. A stretch owns the windows that begin in it, and gets a copy of the seconds just after its end.
+    """
+    length = max(_SHORTEST_STRETCH, 4 * max(widths))
+    own = time_bucket(F.col("ts"), length)
+    owners = F.when(F.pmod("ts", length) < max(widths), F.array(own, own - 1)).otherwise(F.array(own))
+    seconds = moments_by(residuals, "ts")
+
+    def sum_windows(key: tuple, stretch: pa.Table) -> pa.Table:
+        stretch, begin = stretch.sort_by("ts"), key[0].as_py() * length
+        ts, columns = stretch["ts"].to_numpy(), {name: stretch[name].to_numpy() for name in MOMENTS}
+        tables = []
+        for grid_index, width in enumerate(widths):
+            buckets = ts // width
+            firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
+            sums = {name: np.add.reduceat(values, firsts) for name, values in columns.items()}
+            owned = (buckets[firsts] > (begin - 1) // width) & (buckets[firsts] <= (begin + length - 1) // width)
+            wanted = np.flatnonzero(owned & (sums["held_n"] > 0))
+            label = {"grid_index": np.full(len(wanted), grid_index, "int32")}
+            tables.append(pa.table(label | {name: values[wanted] for name, values in sums.items()}))
+        return pa.concat_tables(tables).combine_chunks()
+
+    stretches = seconds.withColumn("stretch", F.explode(owners)).groupBy("stretch")
+    return stretches.applyInArrow(sum_windows, f"grid_index int, {seconds.drop('ts').schema.toNullable().toDDL()}")
+
+
 def window_agreement(train: DataFrame, validation: DataFrame, widths: Sequence[int]) -> DataFrame:
     """For each window ``width``, how well the train mean of a window tells its validation ratings.
 
     ``correlation`` is between the two means over the ``n_windows`` windows that hold both kinds of rows. ``rmse``
     is the error of predicting the window's train mean, or the overall train mean where it has none.
     """
-    mu = train.agg(F.avg("rating")).first()[0]
     rows = side_by_side(train, validation).withColumnRenamed("rating", "residual")
     windows = window_moments(rows, widths).withColumns(
         {
             "train_mean": F.expr("try_divide(total, n)"),
             "validation_mean": F.expr("IF(n > 0, held_total / held_n, NULL)"),
-            "mu": number(mu),
+            "mu": train.agg(F.avg("rating")).scalar(),
         }
     )
-    spreads = "stddev_pop(train_mean), stddev_pop(validation_mean)"
-    correlation = f"try_divide(covar_pop(train_mean, validation_mean), {spreads.replace(', ', ' * ')})"
+    spreads = F.stddev_pop("train_mean"), F.stddev_pop("validation_mean")
+    correlation = F.covar_pop("train_mean", "validation_mean") / (spreads[0] * spreads[1])
     measures = F.struct(
         F.count("train_mean").alias("n_windows"),
-        F.expr(f"IF(least({spreads}) > {_SMALLEST_SPREAD}, {correlation}, NULL) AS correlation"),
+        F.when(F.least(*spreads) > _SMALLEST_SPREAD, correlation).alias("correlation"),
         held_out_rmse("coalesce(train_mean, mu)").alias("rmse"),
     )
     return (

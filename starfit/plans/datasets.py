@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.concurrency import map_concurrently
+from starfit.concurrency import run_concurrently
 from starfit.operators.joins import with_catalog
 from starfit.operators.splits import DEFAULT_SEED, holdout_split, validation_split
 from starfit.sources import exports
+from starfit.sources.scratch import scratch_scope
 from starfit.sources.snapshots import Snapshot, find_finished, publish
 
 
@@ -15,24 +16,26 @@ def prepare_dataset(spark: SparkSession, ratings_source: str, movies_source: str
     The loads and their quarantines are kept under ``output`` too. Every step whose input has not changed since an
     earlier run is reused.
     """
-    loads = [
+    ratings, catalog = run_concurrently(
+        spark,
         lambda: exports.load_ratings(spark, ratings_source, f"{output}/ratings"),
         lambda: exports.load_movies(spark, movies_source, f"{output}/movies"),
-    ]
-    ratings, catalog = map_concurrently(spark, lambda load: load(), loads)
+    )
     made_from = [ratings.path, catalog.path]
     if finished := find_finished(spark, f"{output}/dataset", made_from):
         return finished
 
     movies = catalog.table("movies").drop("n_lines")
-    split = holdout_split(exports.accepted_ratings(ratings.table("lines")))
-    sets = {"dev": with_catalog(split.kept, movies), "holdout": with_catalog(split.held_out, movies), "movies": movies}
-    return publish(spark, f"{output}/dataset", sets, {"made_from": made_from})
+    with scratch_scope(spark):
+        split = holdout_split(exports.accepted_ratings(ratings.table("lines")))
+        sets = {"dev": with_catalog(split.kept, movies), "holdout": with_catalog(split.held_out, movies)}
+        return publish(spark, f"{output}/dataset", sets | {"movies": movies}, {"made_from": made_from})
 
 
 def store_three_way_split(ratings: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Snapshot:
     """Publish ``train``, ``validation`` and ``holdout``: about 80, 10 and 10 percent, without cold starts."""
-    outer = holdout_split(ratings)
-    inner = validation_split(outer.kept, seed)
-    sets = {"train": inner.kept, "validation": inner.held_out, "holdout": outer.held_out}
-    return publish(ratings.sparkSession, output, sets, {"seed": seed})
+    with scratch_scope(ratings.sparkSession):
+        outer = holdout_split(ratings)
+        inner = validation_split(outer.kept, seed)
+        sets = {"train": inner.kept, "validation": inner.held_out, "holdout": outer.held_out}
+        return publish(ratings.sparkSession, output, sets, {"seed": seed})

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.concurrency import map_concurrently
+from starfit.concurrency import run_concurrently
+from starfit.functions.times import in_period
 from starfit.model import diagnostics
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import GRIDS
@@ -13,29 +14,33 @@ from starfit.model.rankings import FAN_GENRES, top_fans, top_items
 from starfit.model.rating_model import FittedTerms
 from starfit.model.recommend import Recommender
 from starfit.operators import histograms, summaries
-from starfit.operators.splits import DEFAULT_SEED, stack, validation_split
+from starfit.operators.splits import DEFAULT_SEED, Split, stack, validation_split
 from starfit.plans.tuning import parameter_ledger, score_ledger
-from starfit.sources.scratch import materialize
+from starfit.sources.scratch import materialize, scratch_scope
 from starfit.sources.snapshots import Snapshot, publish
 from starfit.sources.tables import RATING_COLUMNS
 
 
 def write_exploration_report(dev: DataFrame, movies: DataFrame, output: str) -> Snapshot:
     """Publish the descriptive tables of a development set."""
-    dev = dev.select(*RATING_COLUMNS)
-    tables = {
+    with scratch_scope(dev.sparkSession):
+        return publish(dev.sparkSession, output, _exploration_tables(dev.select(*RATING_COLUMNS), movies))
+
+
+def _exploration_tables(dev: DataFrame, movies: DataFrame) -> dict[str, DataFrame]:
+    before_half_stars = in_period(F.col("ts"), end=histograms.HALF_STAR_START)
+    return {
         "summary": summaries.dataset_summary(dev, movies),
         "first_and_last": summaries.first_and_last(dev, movies),
         "rating": histograms.rating_histogram(dev),
-        "rating_before": histograms.rating_histogram(dev.where(f"ts < {histograms.HALF_STAR_START}")),
-        "rating_from": histograms.rating_histogram(dev.where(f"ts >= {histograms.HALF_STAR_START}")),
+        "rating_before": histograms.rating_histogram(dev.where(before_half_stars)),
+        "rating_from": histograms.rating_histogram(dev.where(~before_half_stars)),
         "item_popularity": histograms.activity_histogram(dev, "item_id"),
         "user_activity": histograms.activity_histogram(dev, "user_id"),
         "day": summaries.ratings_per_day(dev),
         "top_genres": summaries.top_genre_combinations(dev, movies),
         "genre": summaries.genre_vocabulary(dev, movies),
     }
-    return publish(dev.sparkSession, output, tables)
 
 
 def exploration_overview(report: Snapshot) -> DataFrame:
@@ -53,36 +58,40 @@ def exploration_overview(report: Snapshot) -> DataFrame:
 def write_model_report(dev: DataFrame, movies: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Snapshot:
     """Tune the model on a development set, and publish its rankings, curves, ledgers and diagnostics."""
     spark = dev.sparkSession
-    split = validation_split(dev, seed)
-
-    def about_the_ratings() -> dict[str, DataFrame]:
-        window_means = materialize(diagnostics.split_window_means(split))
-        profile = materialize(summaries.item_profile(split.kept, movies))
-        return {
-            "window_means": window_means,
-            "window_mean_trend": diagnostics.time_trend(window_means),
-            "item_profile": profile,
-            "rating_popularity_trend": diagnostics.popularity_trend(profile),
-        }
-
-    def about_the_model() -> dict[str, DataFrame]:
-        fit = ModelFit(split.kept, movies, split.held_out, presets={})
-        residuals = materialize(fit.item_residuals())
-        return {
-            **{f"curve_{name}": fit.tune(name).curve for name in GRIDS},
-            "parameters": parameter_ledger(spark, fit, seed),
-            "scores": score_ledger(fit),
-            "items_raw": top_items(fit, movies, regularized=False),
-            "items_regularized": top_items(fit, movies, regularized=True),
-            **{f"{genres.lower()}_fans": top_fans(fit, [genres]) for genres in FAN_GENRES},
-            "residual_by_stage": residuals,
-            "residual_stage_trend": diagnostics.stage_trend(residuals),
-            "residual_by_popularity": diagnostics.residual_by_popularity(fit),
-            "residual_popularity_curve": diagnostics.popularity_curve(fit),
-        }
-
-    ratings_part, model_part = map_concurrently(spark, lambda build: build(), [about_the_ratings, about_the_model])
-    return publish(spark, output, model_part | ratings_part, {"seed": seed})
+    with scratch_scope(spark):
+        split = validation_split(dev, seed)
+        of_model, of_ratings = run_concurrently(
+            spark, lambda: _model_tables(split, movies, seed), lambda: _raw_rating_trends(split, movies)
+        )
+        return publish(spark, output, of_model | of_ratings, {"seed": seed})
+
+
+def _model_tables(split: Split, movies: DataFrame, seed: int) -> dict[str, DataFrame]:
+    fit = ModelFit(split.kept, movies, split.held_out, presets={})
+    residuals = materialize(fit.item_residuals())
+    return {
+        **{f"curve_{name}": fit.tune(name).curve for name in GRIDS},
+        "parameters": parameter_ledger(movies.sparkSession, fit, seed),
+        "scores": score_ledger(fit),
+        "items_raw": top_items(fit, movies, regularized=False),
+        "items_regularized": top_items(fit, movies, regularized=True),
+        **{f"{genres.lower()}_fans": top_fans(fit, [genres]) for genres in FAN_GENRES},
+        "residual_by_stage": residuals,
+        "residual_stage_trend": diagnostics.stage_trend(residuals),
+        "residual_by_popularity": diagnostics.residual_by_popularity(fit),
+        "residual_popularity_curve": diagnostics.popularity_curve(fit),
+    }
+
+
+def _raw_rating_trends(split: Split, movies: DataFrame) -> dict[str, DataFrame]:
+    window_means = materialize(diagnostics.split_window_means(split))
+    profile = materialize(summaries.item_profile(split.kept, movies))
+    return {
+        "window_means": window_means,
+        "window_mean_trend": diagnostics.time_trend(window_means),
+        "item_profile": profile,
+        "rating_popularity_trend": diagnostics.popularity_trend(profile),
+    }
 
 
 def model_overview(report: Snapshot) -> DataFrame:
@@ -106,5 +115,6 @@ def fan_recommendations(model: FittedTerms, movies: DataFrame, genres: Sequence[
 
 def publish_recommendations(model: FittedTerms, movies: DataFrame, rated: DataFrame, output: str, k: int = 10) -> Snapshot:
     """Publish as ``recommendations`` every user's best ``k`` items among those they have not ``rated``."""
-    lists = Recommender(model, movies, k=k).personalized(exclude=rated)
-    return publish(movies.sparkSession, output, {"recommendations": lists})
+    with scratch_scope(movies.sparkSession):
+        lists = Recommender(model, movies, k=k).personalized(exclude=rated)
+        return publish(movies.sparkSession, output, {"recommendations": lists})

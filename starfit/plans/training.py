@@ -4,13 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starfit.concurrency import run_concurrently
 from starfit.model.fit import ModelFit
-from starfit.model.parameters import GRIDS, checked
+from starfit.model.parameters import checked
 from starfit.operators.splits import DEFAULT_SEED
 from starfit.plans.datasets import prepare_dataset
 from starfit.plans.tuning import TuningRun, run_summary
 from starfit.sources.literal import literal_table
-from starfit.sources.snapshots import find_finished
+from starfit.sources.scratch import scratch_scope
+from starfit.sources.snapshots import Snapshot, find_finished
 
 
 def train_and_evaluate(
@@ -34,17 +36,27 @@ def train_and_evaluate(
     dataset = prepare_dataset(spark, ratings_source, movies_source, output)
     run = TuningRun(spark, output)
     run.split(dataset.table("dev"), dataset.table("movies"), seed, source=dataset.path)
-    fit = run.sweep(presets)
+    with scratch_scope(spark):
+        fit = run.sweep(presets)
+        steps = [lambda: _save_validated(spark, run, fit, f"{output}/train_model")]
+        if not presets and seed == DEFAULT_SEED:
+            steps.append(lambda: _refit_and_score(dataset, fit.parameters, f"{output}/final_model"))
+        return run_summary(*run_concurrently(spark, *steps))
+
+
+def _save_validated(spark: SparkSession, run: TuningRun, fit: ModelFit, folder: str) -> Snapshot:
+    """Save the ledgers and the model fitted on train, and return the ledgers."""
     ledgers = run.write_ledgers(fit)
-    if not find_finished(spark, f"{output}/train_model", ledgers.path):
-        fit.model().save(f"{output}/train_model", made_from=ledgers.path)
-    if presets or seed != DEFAULT_SEED:
-        return run_summary(ledgers)
-
-    tuned = {name: fit.parameter(name) for name in GRIDS}
-    made_from = {"dataset": dataset.path} | tuned
-    final = find_finished(spark, f"{output}/final_model", made_from)
+    if not find_finished(spark, folder, ledgers.path):
+        fit.model().save(folder, made_from=ledgers.path)
+    return ledgers
+
+
+def _refit_and_score(dataset: Snapshot, parameters: dict[str, float], folder: str) -> DataFrame:
+    """Save the model refitted on the development set together with its holdout ``rmse``, and return that score."""
+    made_from = {"dataset": dataset.path} | parameters
+    final = find_finished(dataset.spark, folder, made_from)
     if final is None:
-        refit = ModelFit(dataset.table("dev"), dataset.table("movies"), dataset.table("holdout"), tuned)
-        final = refit.model().save(f"{output}/final_model", made_from=made_from, holdout_rmse=refit.rmse())
-    return run_summary(ledgers, literal_table(spark, [(final.info["holdout_rmse"],)], "rmse double"))
+        refit = ModelFit(dataset.table("dev"), dataset.table("movies"), dataset.table("holdout"), parameters)
+        final = refit.model().save(folder, made_from=made_from, holdout_rmse=refit.rmse())
+    return literal_table(dataset.spark, [(final.info["holdout_rmse"],)], "rmse double")

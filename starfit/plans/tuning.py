@@ -19,6 +19,7 @@ from starfit.model.fit import ModelFit
 from starfit.model.parameters import GRIDS
 from starfit.operators.splits import DEFAULT_SEED, validation_split
 from starfit.sources.literal import literal_table
+from starfit.sources.scratch import scratch_scope
 from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_latest, publish
 
 SCORE_PLACES = 5
@@ -62,7 +63,9 @@ class TuningRun:
         kept. Without a source the split is always made anew, and the saved sweeps then no longer count.
         """
         made_from = {"source": source, "seed": seed}
-        if source is None or not find_finished(self._spark, self._stages["seed"], made_from):
+        if source is not None and find_finished(self._spark, self._stages["seed"], made_from):
+            return
+        with scratch_scope(self._spark):
             sets = validation_split(dev, seed)
             tables = {"train": sets.kept, "validation": sets.held_out, "movies": movies.select("item_id", "genres")}
             self._save("seed", tables, made_from, value=seed)
@@ -86,7 +89,7 @@ class TuningRun:
     def write_ledgers(self, fit: ModelFit) -> Snapshot:
         """Publish the ``parameters`` and the validation ``scores`` of the fit that :meth:`sweep` returned."""
         split = open_latest(self._spark, self._stages["seed"])
-        made_from = {"split": split.path} | {name: fit.parameter(name) for name in GRIDS}
+        made_from = {"split": split.path} | fit.parameters
         if finished := find_finished(self._spark, f"{self._folder}/ledgers", made_from):
             return finished
         tables = {"parameters": parameter_ledger(self._spark, fit, split.info["value"]), "scores": score_ledger(fit)}

@@ -109,9 +109,8 @@ def personalization_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERSONALIZATION_OVERLAP_SQL = f"""
-WITH {FITTED},
+WITH {FITTED}, own AS MATERIALIZED ({scored_catalog(LIKING)}), common AS MATERIALIZED ({scored_catalog("0")}),
 compared AS (
     SELECT count(common.place)::INTEGER AS n_shared, bool_and(common.place IS NOT DISTINCT FROM own.place) AS identical
-    FROM ({scored_catalog(LIKING)}) AS own LEFT JOIN ({scored_catalog("0")}) AS common USING (user_id, item_id)
-    GROUP BY user_id)
+    FROM own LEFT JOIN common USING (user_id, item_id) GROUP BY user_id)
 SELECT n_shared, count(*) AS n_users, count(*) FILTER (identical) AS n_identical FROM compared GROUP BY ALL"""

@@ -1,21 +1,31 @@
-"""A Spark session with settings that suit the library's jobs. Any other session works as well."""
+"""A Spark session with settings that suit the library's jobs. Any other session gives the same results."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Repeated fits generate the same code, but one fit alone overflows the default cache of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def get_session(app_name: str = "starfit", local_cores: int | None = None, **settings: str) -> SparkSession:
-    """The running session or a new one. With ``local_cores`` it runs on this machine, sized for that many cores."""
+def get_session(
+    app_name: str = "starfit", local_cores: int | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """The active session, untouched, or else a new one.
+
+    With ``local_cores`` a new session runs on this machine and is sized for that many cores. Without, the master
+    and the sizing come from ``spark-submit``.
+    """
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=settings).getOrCreate()
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -51,17 +53,22 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not create {path}")
 
 
-def create_session_folder(spark: SparkSession, folder: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def create_folder(spark: SparkSession, folder: str, temporary: bool = False) -> None:
+    """Create a folder that must not exist yet. A ``temporary`` one is removed when the application ends."""
     system, location = _locate(spark, folder)
     if system.exists(location):
         raise FileExistsError(folder)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    _own_folders.add(folder)
+    if temporary:
+        system.deleteOnExit(location)
 
 
-def drop_session_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder made by :func:`create_session_folder` early. Any other path is left alone."""
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`create_folder` made in this process. Any other path is refused."""
+    if folder not in _own_folders:
+        raise PermissionError(f"{folder} was not created by this run")
+    _own_folders.remove(folder)
     system, location = _locate(spark, folder)
-    if system.cancelDeleteOnExit(location):
-        system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)

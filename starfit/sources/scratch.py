@@ -29,27 +29,28 @@ def _shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
 
 
+def _new_folder(spark: SparkSession) -> str:
+    folder = f"{_shared_root(spark)}/starfit-{uuid.uuid4().hex}"
+    files.create_folder(spark, folder, temporary=True)
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing :func:`scratch_scope`, or the application, ends."""
-    name = f"starfit-{uuid.uuid4().hex}"
-    if scope := _scope.get():
-        return f"{scope}/{name}"
-    folder = f"{_shared_root(spark)}/{name}"
-    files.create_session_folder(spark, folder)
-    return folder
+    scope = _scope.get()
+    return f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, so that long jobs do not pile them up."""
-    folder = f"{_shared_root(spark)}/starfit-{uuid.uuid4().hex}"
-    files.create_session_folder(spark, folder)
+    folder = _new_folder(spark)
     token = _scope.set(folder)
     try:
         yield
     finally:
         _scope.reset(token)
-        files.drop_session_folder(spark, folder)
+        files.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

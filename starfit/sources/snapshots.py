@@ -64,6 +64,7 @@ def publish(
     each get a subfolder that can be read alone.
     """
     path = _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
+    files.create_folder(spark, path)
 
     def write(name: str) -> None:
         tables[name].write.parquet(f"{path}/{name}", partitionBy=(partition_by or {}).get(name))

@@ -1,5 +1,6 @@
 """A Parquet table that a stream keeps up to date, applying each micro-batch exactly once."""
 
+from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from starfit.sources.snapshots import Snapshot, find_latest, open_latest, publis
 
 # Parts up to this size are rewritten with every batch, so a small table is always a single, final part.
 SMALL_PART_BYTES = 1 << 20
+# A reader may still be scanning one of the last few versions when a new one appears.
+VERSIONS_KEPT = 5
 
 
 class IncrementalTable:
@@ -18,7 +21,8 @@ class IncrementalTable:
 
     Rewriting a large table for every micro-batch would cost far more than the batch. A batch is therefore
     published as a new *part*, and takes in older parts only once they are no longer much larger than what came
-    after them. There are logarithmically many parts, and a row is rewritten logarithmically often.
+    after them. There are logarithmically many parts, and a row is rewritten logarithmically often. A running job
+    removes the parts that it wrote itself once none of the last few versions uses them.
 
     :param combine: merges rows that have equal ``keys``. It must give the same result in any order and grouping.
         Without it, the table only appends.
@@ -34,6 +38,8 @@ class IncrementalTable:
     ):
         self._spark, self._folder, self._schema = spark, folder, schema
         self._keys, self._combine = list(keys), combine
+        self._own_parts: set[str] = set()
+        self._recent_versions: deque[list[str]] = deque(maxlen=VERSIONS_KEPT)
 
     def start_from(self, history: DataFrame) -> None:
         """Fill a new table with its first rows. If the table exists already, ``history`` is not even read."""
@@ -84,7 +90,12 @@ class IncrementalTable:
 
     def _publish(self, rows: DataFrame, batch_id: int, older: Sequence[str]) -> None:
         combined = self._combine(rows) if self._combine else rows
-        publish(self._spark, self._folder, {"rows": combined}, {"batch_id": batch_id, "older": list(older)})
+        version = publish(self._spark, self._folder, {"rows": combined}, {"batch_id": batch_id, "older": list(older)})
+        self._recent_versions.append(self._parts(version))
+        self._own_parts.add(self._parts(version)[-1])
+        for unused in self._own_parts.difference(*self._recent_versions):
+            self._own_parts.remove(unused)
+            files.remove_own_folder(self._spark, f"{self._folder}/{unused}")
 
 
 def summed_table(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> IncrementalTable:

@@ -1,6 +1,8 @@
 """Comparing tables, and running the SQL statements in DuckDB."""
 
+import contextlib
 import datetime
+import io
 import math
 from collections.abc import Iterable, Sequence
 
@@ -8,6 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from starfit.operators.sessions import LONGEST_PAUSE
 from starfit.sources.tables import SCHEMAS
 
 
@@ -43,6 +46,24 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert_rows(actual, rows_of(expected))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def sittings_by_sorting(ratings: Iterable[tuple]) -> list[tuple]:
+    """Each user's sittings as user, first and last time, count and mean, found by walking along the timeline."""
+    sittings = []
+    for user, ts, rating in sorted((user, ts, rating) for user, _, rating, ts in ratings):
+        if not sittings or sittings[-1][0] != user or ts - sittings[-1][1][-1] > LONGEST_PAUSE:
+            sittings.append((user, [], []))
+        sittings[-1][1].append(ts)
+        sittings[-1][2].append(rating)
+    return [(user, times[0], times[-1], len(stars), sum(stars) / len(stars)) for user, times, stars in sittings]
+
+
 def _plain(value):
     if isinstance(value, datetime.datetime) and value.tzinfo:
         return value.astimezone(datetime.timezone.utc).replace(tzinfo=None)
