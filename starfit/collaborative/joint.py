@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number
 from starfit.model.parameters import DEFAULT_PARAMETERS
-from starfit.operators.joins import lookup
+from starfit.operators.joins import key_sample, lookup
 from starfit.operators.partitions import use_all_cores
 from starfit.operators.splits import stack
 from starfit.sources.scratch import materialize
@@ -33,6 +33,7 @@ def joint_effects(
         raise ValueError("both lambdas must be positive for the minimum to be unique")
     mu = number(ratings.agg(F.avg("rating")).first()[0])
     rows = materialize(use_all_cores(ratings).select("user_id", "item_id", (F.col("rating") - mu).alias("residual")))
+    sample = key_sample(rows)
 
     def user_effects(values: DataFrame) -> DataFrame:
         effect = F.expr(f"sum(value) / (count(*) + {user_lambda!r}D) AS b_user")
@@ -41,7 +42,7 @@ def joint_effects(
     def left_to_items(values: DataFrame) -> DataFrame:
         """Per item, the sum of what remains of ``value`` once the users have absorbed their share."""
         users = materialize(user_effects(values).drop("n"))
-        remains = lookup(values, users, ["user_id"], like=rows)
+        remains = lookup(values, users, ["user_id"], sample)
         return remains.groupBy("item_id").agg(F.count("*").alias("n"), F.expr("sum(value - b_user) AS remainder"))
 
     state = materialize(
@@ -52,7 +53,7 @@ def joint_effects(
     previous = None
     for _ in range(_MOST_PASSES):
         state = state.withColumn("value", F.expr(f"gap / (n + {item_lambda!r}D)"))
-        response = left_to_items(lookup(rows, state.select("item_id", "value"), ["item_id"])).drop("n")
+        response = left_to_items(lookup(rows, state.select("item_id", "value"), ["item_id"], sample)).drop("n")
         state = state.join(response, "item_id").withColumn("response", F.expr(f"remainder + {item_lambda!r}D * value"))
         state = materialize(state.drop("remainder"))
         size, stiffness, largest = state.selectExpr("sum(gap * value)", "sum(response * value)", "max(abs(value))").first()

@@ -28,7 +28,7 @@ from starfit.functions.times import time_bucket
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS, checked
 from starfit.model.rating_model import TERM_KEYS, RatingModel
 from starfit.operators import sweeps
-from starfit.operators.joins import lookup
+from starfit.operators.joins import join_on, key_sample, lookup
 from starfit.operators.loess import Loess
 from starfit.operators.moments import held_out_rmse, moments_by, regroup, shrunk_mean, side_by_side, subtract
 from starfit.operators.partitions import use_all_cores
@@ -171,14 +171,13 @@ class ModelFit:
 
     def item_residuals(self) -> DataFrame:
         """Each item's ``n`` and ``avg_residual`` after the ``stage`` mean, item, user and user_genre."""
-        terms = self._fitted("user_genre").selectExpr("user_id", "genres", "b_user", "b_genre + effect AS b_genres")
-        rows = lookup(self._after_item().where("NOT held_out"), terms, ["user_id", "genres"], like=self._rows)
+        rows = self._with_personal_terms().where("NOT held_out")
         means = rows.groupBy("item_id").agg(
             F.count("*").alias("n"),
             F.expr("avg(residual + b_item) AS mean"),
             F.expr("avg(residual) AS item"),
             F.expr("avg(residual - b_user) AS user"),
-            F.expr("avg(residual - b_user - b_genres) AS user_genre"),
+            F.expr("avg(residual - personal) AS user_genre"),
         )
         by_stage = means.unpivot(["item_id", "n"], None, "stage", "avg_residual")
         return by_stage.select("stage", "item_id", "n", "avg_residual")
@@ -219,7 +218,7 @@ class ModelFit:
 
     def _after_item(self) -> DataFrame:
         items = self._fitted("item").selectExpr("item_id", "genres", "n AS item_n", "effect AS b_item", "mu")
-        rows = lookup(use_all_cores(self._rows), items, ["item_id"], like=self._rows)
+        rows = lookup(use_all_cores(self._rows), items, ["item_id"], key_sample(self._rows))
         return rows.selectExpr("*", "rating - mu - b_item AS residual")
 
     @cached_property
@@ -242,13 +241,20 @@ class ModelFit:
 
     @cached_property
     def _user_genre_moments(self) -> DataFrame:
-        cells = lookup(self._cells_after_user, self._effect_as("genre", "b_genre"), ["genres"], like=self._cells)
+        genres = self._effect_as("genre", "b_genre")
+        cells = lookup(self._cells_after_user, genres, ["genres"], key_sample(self._cells))
         return materialize(subtract(cells, "b_genre"))
 
+    def _with_personal_terms(self) -> DataFrame:
+        """Rows after the item term, with ``b_user`` and the sum ``personal`` of it and the two genre terms."""
+        keys = TERM_KEYS["user_genre"]
+        terms = self._fitted("user_genre").selectExpr(*keys, "b_user", "b_user + b_genre + effect AS personal")
+        sample = join_on(key_sample(self._rows), self._item_sums, ["item_id"])
+        return lookup(self._after_item(), terms, keys, sample)
+
     @cached_property
     def _residuals(self) -> DataFrame:
-        terms = self._fitted("user_genre").selectExpr("user_id", "genres", "b_user + b_genre + effect AS personal")
-        rows = lookup(self._after_item(), terms, ["user_id", "genres"], like=self._rows)
+        rows = self._with_personal_terms()
         return materialize(rows.selectExpr("item_n", "ts", "held_out", "residual - personal AS residual"))
 
     def _bucketed_residuals(self) -> DataFrame:

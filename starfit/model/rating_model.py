@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number
 from starfit.functions.times import time_bucket
-from starfit.operators.joins import lookup
+from starfit.operators.joins import cut_down, join_on, key_sample, lookup
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize
 from starfit.sources.snapshots import Snapshot, open_latest, publish
@@ -109,9 +109,13 @@ class Scorer:
         keyed = requests
         if self._time_window:
             keyed = keyed.withColumn("time_bucket", time_bucket(F.col("ts"), self._time_window))
-        rows = lookup(keyed, self._items.drop("genres") if "genres" in keyed.columns else self._items, ["item_id"])
+        items = self._items.drop("genres") if "genres" in keyed.columns else self._items
+        rows = lookup(keyed, items, ["item_id"])
+        sample = key_sample(keyed)
+        with_genres = join_on(sample, cut_down(items, keyed, ["item_id"]), ["item_id"])
         for term, table in self._other_terms.items():
-            rows = lookup(rows, table, TERM_KEYS[term], like=keyed)
+            keys = TERM_KEYS[term]
+            rows = lookup(rows, cut_down(table, keyed, keys), keys, with_genres if "genres" in keys else sample)
             if term in _ZERO_IF_UNSEEN:
                 rows = rows.fillna({f"b_{term}": 0.0})
         prediction = number(self._mu) + F.expr(" + ".join(self._effects))

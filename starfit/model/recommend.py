@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number, ticks
 from starfit.model.rating_model import FittedTerms
-from starfit.operators.joins import lookup
+from starfit.operators.joins import key_sample, lookup
 from starfit.operators.partitions import explode_range
 from starfit.operators.ranking import best_first, rank_all, rank_per_group, top_k, top_k_per_group
 from starfit.sources.scratch import materialize
@@ -110,7 +110,7 @@ class Recommender:
             .agg(F.sum("liking").alias("liking"), F.sum("n_barred").alias("n_barred"))
             .where("n_barred = 0")
         )
-        scored = lookup(open_shelves, shelves.select("shelf", "first_item", "first_merit"), ["shelf"], like=options)
+        scored = lookup(open_shelves, shelves.select("shelf", "first_item", "first_merit"), ["shelf"], key_sample(options))
         scored = scored.selectExpr("user_id", "shelf", "liking", "first_item", "first_merit + liking AS score")
         return top_k_per_group(scored.where("first_item IS NOT NULL"), ["user_id"], best_first("score", "first_item"), self._k)
 
@@ -124,7 +124,7 @@ class Recommender:
         worth_a_look = F.isnull("floor") | (ticks(F.col("score")) >= ticks(F.col("floor")))
         floors = leading.where(f"place = {self._k}").selectExpr("user_id", "score AS floor")
         searches = lookup(touched.where("n_barred > 0"), floors, ["user_id"])
-        searches = lookup(searches, shelves.select("genres", "first_merit"), ["genres"], like=touched)
+        searches = lookup(searches, shelves.select("genres", "first_merit"), ["genres"], key_sample(touched))
         searches = searches.withColumn("score", F.expr("first_merit + liking")).where(worth_a_look).drop("score")
 
         positions = explode_range(searches, F.col("n_barred") + self._k, "position")

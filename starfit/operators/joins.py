@@ -10,52 +10,52 @@ from pyspark.sql.types import StringType
 from starfit.operators.partitions import estimated_bytes, fits_broadcast, shuffle_width
 from starfit.sources.scratch import materialize
 
-_PROBE_FRACTION = 0.01
-_FEWEST_PROBE_HITS = 8
+_SAMPLE_FRACTION = 0.01
+_FEWEST_SAMPLE_HITS = 8
 _MOST_HOT_KEYS = 256
+_SALTS_PER_TASK = 8
 _WORTH_CUTTING_DOWN = 8
 _LARGEST_HASHED_SHARE = 16 << 20
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
     """Add to each of ``rows`` the other columns of the ``table`` row with its ``keys``, or nulls if there is none.
 
     ``table`` has at most one row per key. A null text key matches a null text key, because missing genres
     are a group like any other; a null id matches nothing.
 
-    Nothing is forced into a broadcast. The plan follows the checked sizes:
+    Nothing is forced into a broadcast. A table within the session's broadcast threshold is joined as it is, and
+    Spark broadcasts it. Beyond that both sides are shuffled, and the rows of each hot key are salted over as many
+    tasks as they need.
 
-    * a table within the session's broadcast threshold is joined as it is, and Spark broadcasts it;
-    * if only ``rows`` is that small, a far larger table is first cut down to their keys, and so is not shuffled;
-    * otherwise both sides are shuffled, with the rows of each hot key salted over as many tasks as they need.
-
-    Finding hot keys takes a pass over the key columns. When ``rows`` is costly to compute, pass as ``like`` the
-    plain table that it comes from, which must hold all of its keys, and the pass reads that table.
+    :param sample: where to look for hot keys, by default :func:`key_sample` of ``rows``. Pass a sample of their
+        input when ``rows`` is costly to compute. It only steers the layout: every row is joined whatever it shows.
     """
     if fits_broadcast(table):
-        return join_on(rows, table, keys, "left")
-
-    if like is None or not set(keys) & set(like.columns):
-        like = rows
-    probed = [key for key in keys if key in like.columns]
-    wanted = like.select(*probed)
-    if fits_broadcast(like) and estimated_bytes(table) > _WORTH_CUTTING_DOWN * estimated_bytes(like):
-        return join_on(rows, join_on(table, wanted.distinct(), probed, "left_semi"), keys, "left")
+        return join_on(rows, table, keys)
+    if _is_far_smaller(rows, table):
+        return join_on(rows, cut_down(table, rows, keys), keys)
 
     # Hashing a share of the table is cheaper than sorting both sides, as long as that share is small.
     if estimated_bytes(table) <= _LARGEST_HASHED_SHARE * shuffle_width(table):
         table = table.hint("shuffle_hash")
-    salts = _salts_by_key_hash(wanted)
+    salts = _salts_by_key_hash(key_sample(rows) if sample is None else sample, keys)
     if not salts:
-        return join_on(rows, table, keys, "left")
-    key_hash = f"xxhash64({', '.join(probed)})"
+        return join_on(rows, table, keys)
+
+    key_hash = f"xxhash64({', '.join(keys)})"
     hashes = ", ".join(f"{hashed}L" for hashed in salts)
     entries = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
     n_salts = f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
     # Salting by input partition also spreads exact copies, and a retried task salts its rows the same way.
     salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return join_on(salted, copied, [*keys, "_salt"], "left").drop("_salt")
+    return join_on(salted, copied, [*keys, "_salt"]).drop("_salt")
+
+
+def key_sample(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` for :func:`lookup` to tell which keys are hot."""
+    return rows.sample(_SAMPLE_FRACTION, seed=0)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -66,8 +66,19 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Equi-join that keeps the left side's key columns and lets null text keys match each other."""
+def cut_down(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The part of a large ``table`` that a few ``rows`` can match on those of ``keys`` that they have.
+
+    Looking the rows up then scans the table but does not shuffle it. For many rows the table is left whole.
+    """
+    shared = [key for key in keys if key in rows.columns]
+    if not shared or fits_broadcast(table) or not _is_far_smaller(rows, table):
+        return table
+    return join_on(table, rows.select(*shared).distinct(), shared, "left_semi")
+
+
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Plain equi-join that keeps the left side's key columns and lets null text keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [
         f"{key} {'<=>' if isinstance(right.schema[key].dataType, StringType) else '='} {other}"
@@ -76,21 +87,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(matches)), how).drop(*renamed.values())
 
 
-def _salts_by_key_hash(keys: DataFrame) -> dict[int, int]:
-    """For the keys with more than half a task's share of the rows, the number of tasks to spread each over.
-
-    The sample only steers the layout of the join; every row is joined whatever it finds.
-    """
-    hits = keys.sample(_PROBE_FRACTION, seed=0).select(F.xxhash64(*keys.columns).alias("key_hash"))
-    counts = dict(hits.rollup("key_hash").count().orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
-    hits_per_salt = counts.pop(None, 0) / (2 * shuffle_width(keys))
-    return {
-        key_hash: math.ceil(count / hits_per_salt)
-        for key_hash, count in counts.items()
-        if count > max(hits_per_salt, _FEWEST_PROBE_HITS)
-    }
-
-
 def with_catalog(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Give every rating its item's title and genres; both are null for an item that is not listed."""
     return lookup(ratings, movies.select("item_id", "title", "genres"), ["item_id"])
@@ -98,8 +94,24 @@ def with_catalog(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def mark_known(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``item_known``: whether each id, taken alone, occurs in ``history``."""
-    marked = rows
+    marked, sample = rows, key_sample(rows)
     for key, flag in (("user_id", "user_known"), ("item_id", "item_known")):
         known = measured(history.select(key).distinct()).selectExpr(key, f"true AS {flag}")
-        marked = lookup(marked, known, [key], like=rows)
+        marked = lookup(marked, known, [key], sample)
     return marked.fillna(False, ["user_known", "item_known"])
+
+
+def _is_far_smaller(rows: DataFrame, table: DataFrame) -> bool:
+    return fits_broadcast(rows) and estimated_bytes(table) > _WORTH_CUTTING_DOWN * estimated_bytes(rows)
+
+
+def _salts_by_key_hash(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """For the keys with more than half a task's share of the rows, the number of pieces to cut each into."""
+    hits = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+    counts = dict(hits.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
+    share = counts.pop(None, 0) / shuffle_width(sample)
+    return {
+        key_hash: math.ceil(_SALTS_PER_TASK * count / share)
+        for key_hash, count in counts.items()
+        if count > max(share / 2, _FEWEST_SAMPLE_HITS)
+    }

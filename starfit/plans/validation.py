@@ -13,7 +13,7 @@ from starfit.functions.hashing import seeded_choice
 from starfit.functions.times import utc_year
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
-from starfit.operators.joins import lookup, measured
+from starfit.operators.joins import key_sample, lookup, measured
 from starfit.operators.partitions import use_all_cores
 from starfit.operators.splits import DEFAULT_SEED, validation_split
 from starfit.sources.literal import literal_table
@@ -89,7 +89,7 @@ def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame,
     rows = parted
     for key in ("user_id", "item_id"):
         extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))
-        rows = lookup(rows, measured(extent), [key], like=ratings)
+        rows = lookup(rows, measured(extent), [key], key_sample(ratings))
     warm = " AND ".join(known.format(first=f"{key}_first", last=f"{key}_last") for key in ("user_id", "item_id"))
     rows = materialize(rows.selectExpr(*parted.columns, f"{warm} AS warm"))
     sizes = rows.groupBy("part").agg(F.expr("count_if(warm)"), F.expr("count_if(NOT warm)")).collect()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.operators import histograms, sessions, sketches, summaries
 from starfit.operators.joins import with_catalog
-from starfit.queries.sql import IS_USABLE, NEAREST_DAY, USABLE, instant
+from starfit.queries.sql import NEAREST_DAY, USABLE, instant
 from starfit.sources.tables import read_movies, read_table, read_usable_ratings
 
 
@@ -25,7 +25,7 @@ RATINGS_AUDIT_SQL = f"""
 WITH {USABLE}
 SELECT count(*) AS n_rows, count(*) - count(user_id) AS n_null_user, count(*) - count(item_id) AS n_null_item,
        count(*) - count(rating) AS n_null_rating, count(*) - count(ts) AS n_null_ts,
-       count(*) FILTER (isnan(rating) OR rating < 0.5 OR rating > 5) AS n_off_scale,
+       count(*) FILTER (rating::VARCHAR LIKE '%nan' OR rating < 0.5 OR rating > 5) AS n_off_scale,
        (SELECT count(*) FROM usable) AS n_usable,
        (SELECT count(*) FROM usable WHERE rating * 2 != floor(rating * 2)) AS n_off_step,
        (SELECT count(*) - count(DISTINCT (user_id, item_id, rating, ts)) FROM usable) AS n_repeats,

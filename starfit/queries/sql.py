@@ -8,8 +8,9 @@ from collections.abc import Mapping, Sequence
 
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
 
+# Parquet statistics leave NaN out, and DuckDB skips numeric checks that they seem to settle. Hence the text check.
 IS_USABLE = """user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL
-               AND NOT isnan(rating) AND rating BETWEEN 0.5 AND 5"""
+               AND rating BETWEEN 0.5 AND 5 AND rating::VARCHAR NOT LIKE '%nan'"""
 USABLE = f"usable AS (SELECT user_id, item_id, rating, ts FROM ratings WHERE {IS_USABLE})"
 NEAREST_DAY = "DATE '1970-01-01' + CAST(floor((ts + 43200) / 86400) AS INTEGER)"
 
