@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number
 from starfit.model.parameters import DEFAULT_PARAMETERS
-from starfit.operators.joins import key_sample, lookup
-from starfit.operators.partitions import use_all_cores
+from starfit.operators.joins import lookup
+from starfit.operators.skew import key_sample
 from starfit.operators.splits import stack
 from starfit.sources.scratch import materialize
 
@@ -32,7 +32,7 @@ def joint_effects(
     if min(item_lambda, user_lambda) <= 0:
         raise ValueError("both lambdas must be positive for the minimum to be unique")
     mu = number(ratings.agg(F.avg("rating")).first()[0])
-    rows = materialize(use_all_cores(ratings).select("user_id", "item_id", (F.col("rating") - mu).alias("residual")))
+    rows = materialize(ratings.select("user_id", "item_id", (F.col("rating") - mu).alias("residual")))
     sample = key_sample(rows)
 
     def user_effects(values: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables and trend curves that show where time and popularity still matter."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS
@@ -25,8 +26,22 @@ def popularity_trend(items: DataFrame) -> DataFrame:
     return spline_trend(items.selectExpr("n AS x", "avg_rating AS y"))
 
 
+def residual_by_stage(fit: ModelFit) -> DataFrame:
+    """Each item's ``n`` and ``avg_residual`` after the ``stage`` mean, item, user and user_genre."""
+    items = fit.residuals("user_genre").where("NOT held_out").groupBy("item_id")
+    means = items.agg(
+        F.count("*").alias("n"),
+        F.expr("avg(residual + b_user_genre + b_genre + b_user + b_item) AS mean"),
+        F.expr("avg(residual + b_user_genre + b_genre + b_user) AS item"),
+        F.expr("avg(residual + b_user_genre + b_genre) AS user"),
+        F.expr("avg(residual) AS user_genre"),
+    )
+    by_stage = means.unpivot(["item_id", "n"], None, "stage", "avg_residual")
+    return by_stage.select("stage", "item_id", "n", "avg_residual")
+
+
 def stage_trend(item_residuals: DataFrame) -> DataFrame:
-    """For each stage of :meth:`ModelFit.item_residuals`, the trend of the mean residual against ``n``."""
+    """For each stage of :func:`residual_by_stage`, the trend of the mean residual against ``n``."""
     return spline_trend(item_residuals.selectExpr("stage", "n AS x", "avg_residual AS y"), by="stage")
 
 

@@ -1,24 +1,20 @@
-"""Fitting, tuning and validating the additive model.
+"""Fitting and tuning the additive model.
 
 ::
 
     prediction = mu + item + user + genres + user-with-genres + time bucket + item popularity
 
-The terms are fitted once, left to right, each on what the earlier ones leave unexplained. The ratings are
-read three times, however many candidates are tried:
+The terms are fitted once, left to right, each on what the earlier ones leave unexplained. The first five are one
+computation with different keys: count (``n``) and add up (``total``) the residuals per key, put those sums on the
+key's ratings, and take ``total / (n + shrinkage)``. The sixth is a smoothed curve.
 
-1. summed per item, which gives ``mu`` and the item term;
-2. summed per user and genres, which gives the user, genres and user-with-genres terms;
-3. reduced to residuals, which give the time and popularity terms.
-
-Held-out rows travel through the same sums (see :mod:`starfit.operators.moments`), so they are scored without
-any further join.
+The ratings are shuffled once, by user (see :mod:`starfit.model.user_sums`). All other sums are combined before
+their shuffle. Held-out rows travel along without entering any sum, so scoring them takes no further large join.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
-from statistics import fmean, pvariance
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -26,20 +22,15 @@ from pyspark.sql import functions as F
 from starfit.functions.scores import number
 from starfit.functions.times import time_bucket
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS, checked
-from starfit.model.rating_model import TERM_KEYS, RatingModel
+from starfit.model.rating_model import SHRUNK_TERMS, TERM_KEYS, RatingModel, terms_up_to
+from starfit.model.user_sums import UserSums, sum_by_user
 from starfit.operators import sweeps
-from starfit.operators.joins import join_on, key_sample, lookup
+from starfit.operators.joins import lookup
 from starfit.operators.loess import Loess
-from starfit.operators.moments import held_out_rmse, moments_by, regroup, shrunk_mean, side_by_side, subtract
-from starfit.operators.partitions import use_all_cores
+from starfit.operators.moments import moments_by, prefixed, shrunk_mean, sums_by
+from starfit.operators.skew import find_hot_keys, key_sample
 from starfit.sources.scratch import materialize
-from starfit.sources.tables import RATING_COLUMNS, RATING_SCALE
-
-LADDER = (
-    "random", "mean", "item", "item_reg", "user", "user_reg", "genre", "user_genre", "user_genre_reg", "time",
-    "popularity",
-)
-_SHRUNK_TERMS = ("item", "user", "user_genre")
+from starfit.sources.tables import RATING_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -54,12 +45,11 @@ class Choice:
 class ModelFit:
     """The model's stages on one set of usable ratings. A stage runs when it is first needed, and only once.
 
-    :param ratings: the rows to fit on.
-    :param movies: the catalog. Without it, all items count as having no genres.
-    :param held_out: rows to measure errors on. They enter no effect. Their users and items are expected to occur
-        in ``ratings``, as after a warm-start split; any key that does not adds 0.
-    :param presets: parameter values to use as they are. Every other parameter is tuned on ``held_out``, on top
-        of the earlier terms. Pass ``{}`` to tune them all.
+    :param ratings: the rows to fit on. If they have a flag ``held_out``, as ``Split.rows`` do, the flagged rows enter
+        no effect and serve to measure errors. A key that occurs only among them adds 0.
+    :param movies: the catalog. Without it, only the item and user terms can be fitted.
+    :param presets: parameter values to use as they are. Every other parameter is tuned on the held-out rows, on
+        top of the earlier terms. Pass ``{}`` to tune them all.
     :param grids: the candidates for each tuned parameter.
     """
 
@@ -67,22 +57,21 @@ class ModelFit:
         self,
         ratings: DataFrame,
         movies: DataFrame | None = None,
-        held_out: DataFrame | None = None,
         presets: Mapping[str, float] = DEFAULT_PARAMETERS,
         grids: Mapping[str, Sequence[float]] = GRIDS,
     ):
-        scored = None if held_out is None else held_out.select(*RATING_COLUMNS)
-        self._rows = side_by_side(ratings.select(*RATING_COLUMNS), scored)
+        flag = "held_out" if "held_out" in ratings.columns else "false AS held_out"
+        self._rows = ratings.selectExpr(*RATING_COLUMNS, flag)
         self._movies = movies
         self._presets = checked(presets)
         self._grids = grids
         self._choices: dict[str, Choice] = {}
+        self._sums: dict[str, DataFrame] = {}
 
     @cached_property
     def totals(self) -> Row:
-        """``n`` and ``held_n``, the numbers of fitted and held-out rows, and ``mu``, the mean fitted rating."""
-        sums = ("coalesce(sum(n), 0) AS n", "coalesce(sum(held_n), 0) AS held_n", "try_divide(sum(total), sum(n)) AS mu")
-        return self._item_sums.selectExpr(*sums).first()
+        """``n``, the number of fitted rows, and ``mu``, their mean rating."""
+        return self._item_ratings.selectExpr("coalesce(sum(n), 0) AS n", "try_divide(sum(total), sum(n)) AS mu").first()
 
     @property
     def mu(self) -> float | None:
@@ -102,10 +91,14 @@ class ModelFit:
         """Held-out error of every candidate for a parameter; see :mod:`starfit.operators.sweeps`."""
         grid = self._grids[name]
         if name == "time_window":
-            return sweeps.window_curve(self._residuals, grid)
+            return sweeps.window_curve(self.residuals("user_genre"), grid)
         if name == "loess_span":
             return sweeps.span_curve(self.count_moments, self.popularity_smoother, grid)
-        return sweeps.shrinkage_curve(self.moments(name.removesuffix("_lambda")), grid)
+        return sweeps.shrinkage_curve(self._sweep_input(name.removesuffix("_lambda")), grid)
+
+    def shared_lambda_curve(self, grid: Sequence[float]) -> DataFrame:
+        """Held-out error of the simpler model with only item and user terms, both shrunk by the same candidate."""
+        return sweeps.shared_shrinkage_curve(self._sweep_input("item"), grid)
 
     def tune(self, name: str) -> Choice:
         """Run a parameter's sweep and pick the first candidate with the lowest error."""
@@ -123,27 +116,35 @@ class ModelFit:
         """The lowest error in a parameter's sweep; ``None`` for a preset parameter."""
         return None if name in self._presets else self.tune(name).rmse
 
-    def shared_lambda_curve(self, grid: Sequence[float]) -> DataFrame:
-        """Held-out error of the simpler model with only item and user terms, both shrunk by the same candidate."""
-        residuals = use_all_cores(self._rows).withColumn("residual", F.col("rating") - number(self.mu))
-        return sweeps.shared_shrinkage_curve(residuals, self._item_moments, grid)
-
-    def moments(self, term: str) -> DataFrame:
-        """The moments table, by a term's keys, of the residuals that the earlier terms leave."""
-        return getattr(self, f"_{term}_moments")
+    def sums(self, term: str) -> DataFrame:
+        """Per key of one of the first five terms, ``n`` and the ``total`` of what the earlier terms leave."""
+        if term not in self._sums:
+            self._sums[term] = self._sum_up(term)
+        return self._sums[term]
 
     def effects(self, term: str) -> DataFrame:
         """A term's keys that have fitted rows, with their count ``n`` and their ``effect``."""
         if term == "popularity":
             return lookup(self.effects("item").drop("effect"), self._popularity_by_count, ["n"])
-        return self._fitted(term).where("n > 0").select(*TERM_KEYS[term], "n", "effect")
+        effect = shrunk_mean(self._shrinkage(term)).alias("effect")
+        return self.sums(term).where("n > 0").select(*TERM_KEYS[term], "n", effect)
+
+    def residuals(self, last_term: str = "popularity") -> DataFrame:
+        """Every row with the ``residual`` that ``mu`` and the terms up to ``last_term`` leave of its rating.
+
+        Each of those terms adds its effect ``b_<term>``, and the first five their sums ``<term>_n``, ``<term>_total``.
+        """
+        if last_term == "popularity":
+            smoothed = self._popularity_by_count.selectExpr("n AS item_n", "effect AS b_popularity")
+            rows = lookup(self.residuals("time"), smoothed, ["item_n"]).fillna(0.0, ["b_popularity"])
+        else:
+            rows = self._with_effect(self._with_sums(last_term), last_term)
+        return self._with_residual(rows, terms_up_to(last_term))
 
     @cached_property
     def count_moments(self) -> DataFrame:
         """Moments of what the first five terms leave, by ``x``: the number of fitted rows of the rating's item."""
-        rows = self._bucketed_residuals()
-        rows = lookup(rows, self._effect_as("time", "b_time"), ["time_bucket"])
-        return materialize(moments_by(rows.selectExpr("item_n AS x", "held_out", "residual - b_time AS residual"), "x"))
+        return materialize(moments_by(self.residuals("time").withColumnRenamed("item_n", "x"), "x"))
 
     @cached_property
     def popularity_smoother(self) -> Loess:
@@ -154,117 +155,78 @@ class ModelFit:
         """Fit all six terms."""
         return RatingModel(self.mu, self.totals.n, self.parameters, {term: self.effects(term) for term in TERM_KEYS})
 
-    def errors(self, *variants: str) -> DataFrame:
-        """``step``, ``model_name`` and held-out ``rmse`` of variants of the model; by default of all in ``LADDER``.
-
-        A variant has all terms up to the one it names. Where a ``_reg`` variant exists, the plain name leaves
-        that last term unshrunk. ``random`` is the expected error of guessing evenly along the rating scale.
-        """
-        by_term: dict[str, list[str]] = {}
-        for name in variants or LADDER:
-            by_term.setdefault("item" if name in ("random", "mean") else name.removesuffix("_reg"), []).append(name)
-        return reduce(DataFrame.unionByName, (self._term_errors(term, names) for term, names in by_term.items()))
-
-    def rmse(self, variant: str = LADDER[-1]) -> float | None:
-        """Held-out error of one variant, by default the full model; ``None`` if nothing is held out."""
-        return self.errors(variant).first().rmse
-
-    def item_residuals(self) -> DataFrame:
-        """Each item's ``n`` and ``avg_residual`` after the ``stage`` mean, item, user and user_genre."""
-        rows = self._with_personal_terms().where("NOT held_out")
-        means = rows.groupBy("item_id").agg(
-            F.count("*").alias("n"),
-            F.expr("avg(residual + b_item) AS mean"),
-            F.expr("avg(residual) AS item"),
-            F.expr("avg(residual - b_user) AS user"),
-            F.expr("avg(residual - personal) AS user_genre"),
-        )
-        by_stage = means.unpivot(["item_id", "n"], None, "stage", "avg_residual")
-        return by_stage.select("stage", "item_id", "n", "avg_residual")
-
-    def _term_errors(self, term: str, variants: Sequence[str]) -> DataFrame:
-        if term == "popularity":
-            smoothed = self._popularity_by_count.withColumnRenamed("n", "x")
-            table = lookup(self.count_moments, smoothed, ["x"]).fillna(0.0, ["effect"])
-        else:
-            table = self._fitted(term).withColumn("unshrunk", shrunk_mean(0))
-
-        def error(name: str):
-            if name == "random":
-                return F.hypot(held_out_rmse(f"({fmean(RATING_SCALE)}D - mu)"), pvariance(RATING_SCALE) ** 0.5)
-            return held_out_rmse("0" if name == "mean" else "unshrunk" if name in _SHRUNK_TERMS else "effect")
-
-        scores = table.agg(*(error(name).alias(name) for name in variants))
-        entries = ", ".join(f"{LADDER.index(name) + 1}, '{name}', `{name}`" for name in variants)
-        return scores.selectExpr(f"stack({len(variants)}, {entries}) AS (step, model_name, rmse)")
-
-    def _fitted(self, term: str) -> DataFrame:
-        shrinkage = self.parameter(f"{term}_lambda") if term in _SHRUNK_TERMS else 0
-        return self.moments(term).withColumn("effect", shrunk_mean(shrinkage))
-
-    def _effect_as(self, term: str, name: str) -> DataFrame:
-        return self._fitted(term).selectExpr(*TERM_KEYS[term], f"effect AS {name}")
+    def _sum_up(self, term: str) -> DataFrame:
+        match term:
+            case "item":
+                return self._item_ratings.withColumn("total", F.col("total") - F.col("n") * number(self.mu))
+            case "user" if self._movies is not None:
+                return self._by_user.users.selectExpr("user_id", "user_n AS n", "user_total AS total")
+            case "user_genre":
+                pairs = self._join_sums(self._with_effect(self._by_user.pairs, "user"), "genre")
+                pairs = _net_of_user_and_genre(self._with_effect(pairs, "genre"))
+                return pairs.selectExpr("user_id", "genres", "user_genre_n AS n", "user_genre_total AS total")
+            case _:
+                return materialize(sums_by(self._input_of(term), *TERM_KEYS[term]))
+
+    def _with_sums(self, term: str) -> DataFrame:
+        """Every row with the effects of the earlier terms and the sums of its key in this one."""
+        match term:
+            case "item":
+                return self._join_sums(self._rows, term)
+            case "user" if self._movies is not None:
+                return self._with_effect(self._by_user.ratings, "item")
+            case "user_genre":
+                return _net_of_user_and_genre(self.residuals("genre"))
+            case _:
+                return self._join_sums(self._input_of(term), term)
+
+    def _input_of(self, term: str) -> DataFrame:
+        """Every row with the keys of a term and the residual that the earlier terms leave."""
+        if term != "user" and self._movies is None:
+            raise ValueError(f"the {term} term needs the catalog")
+        rows = self.residuals(terms_up_to(term)[-2])
+        if term == "time":
+            return rows.withColumn("time_bucket", time_bucket(F.col("ts"), self.parameter("time_window")))
+        return rows
+
+    def _sweep_input(self, term: str) -> DataFrame:
+        rows = self._with_residual(self._with_sums(term), terms_up_to(term)[:-1])
+        return rows.selectExpr("user_id", "held_out", "residual", f"{term}_n AS n", f"{term}_total AS total")
+
+    def _join_sums(self, rows: DataFrame, term: str) -> DataFrame:
+        return lookup(rows, prefixed(self.sums(term), f"{term}_"), TERM_KEYS[term])
+
+    def _with_effect(self, rows: DataFrame, term: str) -> DataFrame:
+        return rows.withColumn(f"b_{term}", shrunk_mean(self._shrinkage(term), f"{term}_"))
+
+    def _with_residual(self, rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+        effects = F.expr(" + ".join(f"b_{term}" for term in terms) or "0")
+        return rows.withColumn("residual", F.col("rating") - number(self.mu) - effects)
+
+    def _shrinkage(self, term: str) -> float:
+        return self.parameter(f"{term}_lambda") if term in SHRUNK_TERMS else 0
 
     @cached_property
-    def _item_sums(self) -> DataFrame:
-        sums = moments_by(self._rows.withColumnRenamed("rating", "residual"), "item_id")
-        if self._movies is None:
-            return materialize(sums.selectExpr("*", "STRING(NULL) AS genres"))
-        return materialize(sums.join(self._movies.select("item_id", "genres"), "item_id", "left"))
-
-    @cached_property
-    def _item_moments(self) -> DataFrame:
-        return subtract(self._item_sums.withColumn("mu", number(self.mu)), "mu")
-
-    def _after_item(self) -> DataFrame:
-        items = self._fitted("item").selectExpr("item_id", "genres", "n AS item_n", "effect AS b_item", "mu")
-        rows = lookup(use_all_cores(self._rows), items, ["item_id"], key_sample(self._rows))
-        return rows.selectExpr("*", "rating - mu - b_item AS residual")
-
-    @cached_property
-    def _cells(self) -> DataFrame:
-        return materialize(moments_by(self._after_item(), "user_id", "genres"))
+    def _item_ratings(self) -> DataFrame:
+        """Per item, ``n`` and the ``total`` of its plain ratings, and its ``genres`` if there is a catalog."""
+        sums = sums_by(self._rows.withColumnRenamed("rating", "residual"), "item_id")
+        if self._movies is not None:
+            sums = sums.join(self._movies.select("item_id", "genres"), "item_id", "left")
+        return materialize(sums)
 
     @cached_property
-    def _user_moments(self) -> DataFrame:
+    def _by_user(self) -> UserSums:
         if self._movies is None:
-            return self._cells.drop("genres")
-        return materialize(regroup(self._cells, "user_id"))
-
-    @cached_property
-    def _cells_after_user(self) -> DataFrame:
-        return subtract(lookup(self._cells, self._effect_as("user", "b_user"), ["user_id"]), "b_user")
-
-    @cached_property
-    def _genre_moments(self) -> DataFrame:
-        return materialize(regroup(self._cells_after_user, "genres"))
-
-    @cached_property
-    def _user_genre_moments(self) -> DataFrame:
-        genres = self._effect_as("genre", "b_genre")
-        cells = lookup(self._cells_after_user, genres, ["genres"], key_sample(self._cells))
-        return materialize(subtract(cells, "b_genre"))
-
-    def _with_personal_terms(self) -> DataFrame:
-        """Rows after the item term, with ``b_user`` and the sum ``personal`` of it and the two genre terms."""
-        keys = TERM_KEYS["user_genre"]
-        terms = self._fitted("user_genre").selectExpr(*keys, "b_user", "b_user + b_genre + effect AS personal")
-        sample = join_on(key_sample(self._rows), self._item_sums, ["item_id"])
-        return lookup(self._after_item(), terms, keys, sample)
-
-    @cached_property
-    def _residuals(self) -> DataFrame:
-        rows = self._with_personal_terms()
-        return materialize(rows.selectExpr("item_n", "ts", "held_out", "residual - personal AS residual"))
-
-    def _bucketed_residuals(self) -> DataFrame:
-        return self._residuals.withColumn("time_bucket", time_bucket(F.col("ts"), self.parameter("time_window")))
-
-    @cached_property
-    def _time_moments(self) -> DataFrame:
-        return materialize(moments_by(self._bucketed_residuals(), "time_bucket"))
+            raise ValueError("the user_genre term needs the catalog")
+        bulk_accounts = find_hot_keys(key_sample(self._rows), ["user_id"])
+        return sum_by_user(self.residuals("item").drop("b_item"), bulk_accounts)
 
     @cached_property
     def _popularity_by_count(self) -> DataFrame:
         smoothed = self.popularity_smoother.at_points([self.parameter("loess_span")])
         return materialize(smoothed.selectExpr("x AS n", "fitted AS effect"))
+
+
+def _net_of_user_and_genre(rows: DataFrame) -> DataFrame:
+    """The sums per user and genres are taken before those two terms are known, and both are constant within them."""
+    return rows.withColumn("user_genre_total", F.expr("user_genre_total - user_genre_n * (b_user + b_genre)"))

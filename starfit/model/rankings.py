@@ -17,7 +17,7 @@ FAN_GENRES = ("Drama", "Comedy")
 def compare_shrinkage(fit: ModelFit, term: str, **shrinkages: float) -> DataFrame:
     """A term's keys with ``n``, ``residual_sum`` and one named effect column for each of ``shrinkages``."""
     effects = (shrunk_mean(shrinkage).alias(name) for name, shrinkage in shrinkages.items())
-    keys = fit.moments(term).where("n > 0")
+    keys = fit.sums(term).where("n > 0")
     return keys.select(*TERM_KEYS[term], "n", F.col("total").alias("residual_sum"), *effects)
 
 

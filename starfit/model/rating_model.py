@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number
 from starfit.functions.times import time_bucket
-from starfit.operators.joins import cut_down, join_on, key_sample, lookup
+from starfit.operators.joins import cut_down, join_on, lookup
+from starfit.operators.skew import key_sample
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize
 from starfit.sources.snapshots import Snapshot, open_latest, publish
@@ -23,10 +24,17 @@ TERM_KEYS = {
     "time": ["time_bucket"],
     "popularity": ["item_id"],
 }
+SHRUNK_TERMS = ("item", "user", "user_genre")
 # A new combination or a new moment is normal and adds nothing. A new user, item or genre cannot be predicted.
 _ZERO_IF_UNSEEN = ("user_genre", "time")
 
 
+def terms_up_to(last_term: str) -> list[str]:
+    """The terms from the first one to ``last_term``."""
+    terms = list(TERM_KEYS)
+    return terms[: terms.index(last_term) + 1]
+
+
 class FittedTerms(Protocol):
     """What scoring and recommending need. A saved model offers it, and so does a fit that is still under way."""
 
@@ -89,7 +97,7 @@ class Scorer:
     """
 
     def __init__(self, model: FittedTerms, movies: DataFrame | None = None, last_term: str = "popularity"):
-        terms = list(TERM_KEYS)[: list(TERM_KEYS).index(last_term) + 1]
+        terms = terms_up_to(last_term)
         tables = {term: model.effects(term).selectExpr(*TERM_KEYS[term], f"effect AS b_{term}") for term in terms}
         items = tables.pop("item")
         if "popularity" in terms:

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number, ticks
 from starfit.model.rating_model import FittedTerms
-from starfit.operators.joins import key_sample, lookup
+from starfit.operators.joins import lookup
 from starfit.operators.partitions import explode_range
 from starfit.operators.ranking import best_first, rank_all, rank_per_group, top_k, top_k_per_group
+from starfit.operators.skew import key_sample
 from starfit.sources.scratch import materialize
 
 

@@ -1,6 +1,5 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,12 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starfit.operators.partitions import estimated_bytes, fits_broadcast, shuffle_width
+from starfit.operators.skew import find_hot_keys, key_sample
 from starfit.sources.scratch import materialize
 
-_SAMPLE_FRACTION = 0.01
-_FEWEST_SAMPLE_HITS = 8
-_MOST_HOT_KEYS = 256
-_SALTS_PER_TASK = 8
 _WORTH_CUTTING_DOWN = 8
 _LARGEST_HASHED_SHARE = 16 << 20
 
@@ -39,25 +35,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataF
     # Hashing a share of the table is cheaper than sorting both sides, as long as that share is small.
     if estimated_bytes(table) <= _LARGEST_HASHED_SHARE * shuffle_width(table):
         table = table.hint("shuffle_hash")
-    salts = _salts_by_key_hash(key_sample(rows) if sample is None else sample, keys)
-    if not salts:
+    hot = find_hot_keys(key_sample(rows) if sample is None else sample, keys)
+    if not hot:
         return join_on(rows, table, keys)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = ", ".join(f"{hashed}L" for hashed in salts)
-    entries = ", ".join(f"{hashed}L, {count}" for hashed, count in salts.items())
-    n_salts = f"IF({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)"
     # Salting by input partition also spreads exact copies, and a retried task salts its rows the same way.
-    salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
-    copied = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.n_pieces())
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_pieces() - 1)))
     return join_on(salted, copied, [*keys, "_salt"]).drop("_salt")
 
 
-def key_sample(rows: DataFrame) -> DataFrame:
-    """Enough of ``rows`` for :func:`lookup` to tell which keys are hot."""
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
-
-
 def measured(table: DataFrame) -> DataFrame:
     """An aggregate in a form whose size :func:`lookup` can trust.
 
@@ -103,15 +90,3 @@ def mark_known(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def _is_far_smaller(rows: DataFrame, table: DataFrame) -> bool:
     return fits_broadcast(rows) and estimated_bytes(table) > _WORTH_CUTTING_DOWN * estimated_bytes(rows)
-
-
-def _salts_by_key_hash(sample: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the keys with more than half a task's share of the rows, the number of pieces to cut each into."""
-    hits = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    counts = dict(hits.orderBy(F.desc("count")).limit(_MOST_HOT_KEYS + 1).collect())
-    share = counts.pop(None, 0) / shuffle_width(sample)
-    return {
-        key_hash: math.ceil(_SALTS_PER_TASK * count / share)
-        for key_hash, count in counts.items()
-        if count > max(share / 2, _FEWEST_SAMPLE_HITS)
-    }

@@ -1,12 +1,12 @@
-"""Per-key sums from which effects are fitted and scored.
+"""Per-key sums of residuals, from which effects are fitted and scored.
 
-A *moments table* has key columns and five sums over the residuals of each key's rows:
+The rows that are summed have a ``residual`` and the flag ``held_out``. There are five sums, or *moments*:
 
 * ``n`` and ``total``: the count and the sum over the rows that are fitted on;
 * ``held_n``, ``held_total`` and ``held_squares``: the count, sum and sum of squares over held-out rows.
 
-An effect is ``total / (n + shrinkage)``, and subtracting it changes the five sums in closed form. Fitting a
-term, measuring its held-out error and trying a grid of parameters therefore all work on keys, not on ratings.
+The first two give an effect, ``total / (n + shrinkage)``. With the other three, the held-out error of any effect
+follows in closed form, so a grid of candidates multiplies keys and not ratings.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,35 +14,32 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import root_mean
 
-_FROM_ROWS = {
-    "n": "count_if(NOT held_out)",
-    "total": "sum(IF(held_out, 0, residual))",
+FITTED_SUMS = {"n": "count_if(NOT held_out)", "total": "sum(IF(held_out, 0, residual))"}
+MOMENTS = FITTED_SUMS | {
     "held_n": "count_if(held_out)",
     "held_total": "sum(IF(held_out, residual, 0))",
     "held_squares": "sum(IF(held_out, residual * residual, 0))",
 }
-MOMENTS = tuple(_FROM_ROWS)
 
 
-def side_by_side(fitted: DataFrame, held_out: DataFrame | None) -> DataFrame:
-    """The rows to fit on and the rows to score in one table, told apart by the flag ``held_out``."""
-    rows = fitted.selectExpr("*", "false AS held_out")
-    return rows if held_out is None else rows.unionByName(held_out.selectExpr("*", "true AS held_out"))
+def sums_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``n`` and ``total`` per key. Both are 0 for a key with only held-out rows."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in FITTED_SUMS.items()))
 
 
-def moments_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """The moments table of rows that have a ``residual`` and the flag ``held_out``."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in _FROM_ROWS.items()))
+def moments_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """All five sums per key."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in MOMENTS.items()))
 
 
-def regroup(moments: DataFrame, *keys: Column | str) -> DataFrame:
-    """A moments table for coarser keys."""
-    return moments.groupBy(*keys).agg(*(F.expr(f"sum({name}) AS {name}") for name in MOMENTS))
+def prefixed(sums: DataFrame, prefix: str) -> DataFrame:
+    """A table of sums with ``prefix`` before ``n`` and ``total``, so that a row can carry several such pairs."""
+    return sums.withColumnsRenamed({name: f"{prefix}{name}" for name in FITTED_SUMS})
 
 
-def shrunk_mean(shrinkage: float) -> Column:
-    """A key's effect: its mean residual, pulled towards 0. A key with only held-out rows gets 0."""
-    return F.expr(f"IF(n = 0, 0D, total / (n + {float(shrinkage)!r}D))")
+def shrunk_mean(shrinkage: float, prefix: str = "") -> Column:
+    """A key's effect: its mean residual, pulled towards 0. A key without fitted rows gets 0."""
+    return F.expr(f"IF({prefix}n > 0, {prefix}total / ({prefix}n + {float(shrinkage)!r}D), 0D)")
 
 
 def squares_after(effect: str) -> str:
@@ -50,17 +47,6 @@ def squares_after(effect: str) -> str:
     return f"held_squares - {effect} * (2 * held_total - held_n * {effect})"
 
 
-def subtract(moments: DataFrame, effect: str) -> DataFrame:
-    """The moments of the residuals that remain once the column ``effect`` is subtracted from each."""
-    return moments.withColumns(
-        {
-            "total": F.expr(f"total - n * {effect}"),
-            "held_total": F.expr(f"held_total - held_n * {effect}"),
-            "held_squares": F.expr(squares_after(effect)),
-        }
-    )
-
-
 def held_out_rmse(effect: str) -> Column:
-    """Aggregate over a moments table: the held-out error once the SQL expression ``effect`` is subtracted."""
+    """Aggregate over a table of moments: the held-out error once the SQL expression ``effect`` is subtracted."""
     return root_mean(F.expr(f"sum({squares_after(effect)})"), F.sum("held_n"))

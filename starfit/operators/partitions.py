@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORTH_SPREADING_BYTES = 512 * 1024
-_SMALLEST_SCAN_TASK_BYTES = 4 * 1024 * 1024
+_WORTH_SPREADING_BYTES = 512 << 10
+_FEW_SCAN_TASKS_BYTES = 12 << 20
 _RANGE_PIECE = 4096
 
 
@@ -24,12 +24,11 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Repartition an input so small that its scan would leave most cores idle. Large inputs pass untouched."""
+def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread by ``key`` an input so small that its scan would leave most cores idle. Large inputs pass untouched."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    small = _WORTH_SPREADING_BYTES < estimated_bytes(rows) < _SMALLEST_SCAN_TASK_BYTES * cores / 2
-    if small and len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(cores, *rows.columns)
+    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < _FEW_SCAN_TASKS_BYTES and len(rows.inputFiles()) < cores / 2:
+        return rows.repartition(min(cores, shuffle_width(rows)), key)
     return rows
 
 

@@ -18,16 +18,16 @@ from starfit.sources.scratch import materialize
 from starfit.sources.tables import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
 
 _QUARTILES = [Fraction(quarter, 4) for quarter in range(5)]
-# A ticket is the start of a row's digest: 52 bits, which a double holds exactly.
-_TICKET_DIGITS = 13
+# A ticket is the start of a row's digest, short enough for 32 bits. The rest only matters at a cut-off ticket.
+_TICKET_DIGITS = 7
 
 
 def stratified_sample(ratings: DataFrame, one_in: int, salt: str) -> DataFrame:
     """Every usable rating with its ``stratum``, from 1, and whether it is ``sampled``."""
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
-    ticket = leading_number(rating_digest(salt), _TICKET_DIGITS)
-    rows = materialize(use_all_cores(ratings.select(*RATING_COLUMNS)).withColumn("ticket", ticket))
+    ticket = leading_number(rating_digest(salt), _TICKET_DIGITS).cast("int")
+    rows = materialize(use_all_cores(ratings.select(*RATING_COLUMNS), "user_id").withColumn("ticket", ticket))
 
     found = quantiles(rows, F.lit("all"), F.col("rating"), _QUARTILES, focus=(LOWEST_RATING, HIGHEST_RATING))
     if not found:
@@ -65,8 +65,8 @@ def _by_stratum(values: dict[int, int]) -> str:
 def _share_last_ticket(rows: DataFrame, salt: str) -> DataFrame:
     """Leave the last ``surplus`` holders of a stratum's cut-off ticket out of the sample.
 
-    The holders are nearly always copies of one rating, possibly very many. They are counted, the count is
-    divided, and the copies are made again across all tasks.
+    One in 268 million distinct ratings holds a given ticket, but a holder may have very many copies. They are
+    counted, the count is divided, and the copies are made again across all tasks.
     """
     later = Window.partitionBy("stratum").orderBy(rating_digest(salt).desc(), F.desc("rating"))
     distinct = (

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.times import time_bucket
-from starfit.operators.joins import key_sample, lookup, measured
+from starfit.operators.joins import lookup, measured
+from starfit.operators.skew import key_sample
 
 LONGEST_PAUSE = 1920
 _PAUSES_PER_STRETCH = 1024

@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.operators.joins import mark_known
+from starfit.operators.joins import lookup
 from starfit.operators.sampling import stratified_sample
+from starfit.operators.skew import key_sample
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import RATING_COLUMNS
 
@@ -22,27 +23,52 @@ VALIDATION_ONE_IN = 9
 class Split:
     """Ratings divided into rows to fit on and rows to score.
 
-    ``returned`` holds the sampled rows that could not be held out, because their user or their item has no
-    unsampled rating.
+    ``sampled`` has the flag ``held_out``. It is false for the rows that return to the fit, because their user or
+    their item has no unsampled rating.
     """
 
     unsampled: DataFrame
-    returned: DataFrame
-    held_out: DataFrame
+    sampled: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """All ratings, with the flag ``held_out``."""
+        return self.unsampled.selectExpr("*", "false AS held_out").unionByName(self.sampled)
 
     @property
     def kept(self) -> DataFrame:
-        """The rows to fit on: everything that is not held out."""
+        """The rows to fit on."""
         return self.unsampled.unionByName(self.returned)
 
+    @property
+    def returned(self) -> DataFrame:
+        """The rows to fit on that were sampled but would have been cold starts."""
+        return self.sampled.where("NOT held_out").drop("held_out")
+
+    @property
+    def held_out(self) -> DataFrame:
+        """The rows to score."""
+        return self.sampled.where("held_out").drop("held_out")
+
+
+def side_by_side(fitted: DataFrame, held_out: DataFrame) -> DataFrame:
+    """Two stored sets in one table, told apart by the flag ``held_out`` as in :attr:`Split.rows`."""
+    return fitted.selectExpr("*", "false AS held_out").unionByName(held_out.selectExpr("*", "true AS held_out"))
+
 
 def warm_start_split(ratings: DataFrame, one_in: int, salt: str) -> Split:
     """Hold out a stratified sample in which every user and every item also occurs in the remaining rows."""
     marked = stratified_sample(ratings, one_in, salt)
-    unsampled = marked.where("NOT sampled").select(*RATING_COLUMNS)
-    sampled = mark_known(marked.where("sampled").select(*RATING_COLUMNS), unsampled)
-    sampled = materialize(sampled.selectExpr(*RATING_COLUMNS, "user_known AND item_known AS warm"))
-    return Split(unsampled, sampled.where("NOT warm").drop("warm"), sampled.where("warm").drop("warm"))
+    ids = ("user_id", "item_id")
+    by_id = marked.groupingSets([[key] for key in ids], *ids)
+    cold = materialize(by_id.agg(F.every("sampled").alias("cold")).where("cold"))
+
+    sampled = marked.where("sampled")
+    sample = key_sample(sampled)
+    for key in ids:
+        sampled = lookup(sampled, cold.selectExpr(key, f"cold AS {key}_cold"), [key], sample)
+    sampled = sampled.selectExpr(*RATING_COLUMNS, "user_id_cold IS NULL AND item_id_cold IS NULL AS held_out")
+    return Split(marked.where("NOT sampled").select(*RATING_COLUMNS), materialize(sampled))
 
 
 def holdout_split(ratings: DataFrame) -> Split:

@@ -19,27 +19,9 @@ from starfit.operators.windows import window_moments
 TIE_TOLERANCE = 1e-12
 
 
-def shrinkage_curve(moments: DataFrame, grid: Sequence[float]) -> DataFrame:
-    """Error of the effect ``total / (n + candidate)`` of a moments table.
-
-    Keys with the same ``n`` are shrunk by the same factor, so they are added up before the grid is applied.
-    """
-    by_count = (
-        moments.where("held_n > 0")
-        .groupBy("n")
-        .agg(
-            F.expr("sum(held_n) AS held_n"),
-            F.expr("sum(held_squares) AS held_squares"),
-            F.expr("sum(total * held_total) AS agreement"),
-            F.expr("sum(held_n * total * total) AS size"),
-        )
-    )
-    errors = (
-        _with_candidates(by_count, grid)
-        .selectExpr("*", "IF(n = 0, 0D, 1 / (n + candidate)) AS factor")
-        .selectExpr("grid_index", "held_n", "held_squares - factor * (2 * agreement - factor * size) AS squares")
-    )
-    return _curve(errors, grid)
+def shrinkage_curve(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """Error of the effect ``total / (n + candidate)``, for rows with a ``residual`` and the sums of their key."""
+    return _curve(_shrinkage_errors(rows, grid), grid)
 
 
 def window_curve(residuals: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -56,34 +38,46 @@ def span_curve(count_moments: DataFrame, smoother: Loess, spans: Sequence[float]
     return _curve(fits.selectExpr("grid_index", "held_n", f"{squares_after('fitted')} AS squares"), spans)
 
 
-def shared_shrinkage_curve(residuals: DataFrame, item_moments: DataFrame, grid: Sequence[float]) -> DataFrame:
-    """Error of item and then user effects when one candidate shrinks both.
+def shared_shrinkage_curve(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """Error of item and then user effects when one candidate shrinks both. The rows carry the sums of their item.
 
     Here every candidate leaves different residuals for the user stage. They are summed side by side, one
-    column per candidate, so the ratings are still read once and never multiplied.
+    column per candidate, so the ratings are still never multiplied.
     """
-    items = item_moments.selectExpr("item_id", "n AS item_n", "total AS item_total")
-    sums = ", ".join(f"sum(residual - item_total / (greatest(item_n, 1) + {_literal(value)}))" for value in grid)
-    sides = (
-        lookup(residuals, items, ["item_id"])
-        .groupBy("user_id", "held_out")
-        .agg(F.count("*").alias("count"), F.expr(f"array({sums}) AS sums"))
-    )
+    sums = ", ".join(f"sum(residual - total / (greatest(n, 1) + {_literal(value)}))" for value in grid)
+    sides = rows.groupBy("user_id", "held_out").agg(F.count("*").alias("count"), F.expr(f"array({sums}) AS sums"))
     users = (
         sides.groupBy("user_id")
         .agg(F.expr("map_from_entries(collect_list((held_out, (count, sums)))) AS side"))
         .where("size(side) = 2")
         .selectExpr("side[false] AS fitted", "side[true] AS held")
     )
+    change = "effect * (held.count * effect - 2 * held.sums[grid_index])"
     user_gains = (
         _with_candidates(users, grid)
         .selectExpr("grid_index", "held", "fitted.sums[grid_index] / (fitted.count + candidate) AS effect")
-        .selectExpr("grid_index", "0L AS held_n", "effect * (held.count * effect - 2 * held.sums[grid_index]) AS squares")
+        .selectExpr("grid_index", "0L AS held_n", f"{change} AS squares")
     )
-    after_items = _with_candidates(item_moments.where("held_n > 0"), grid).selectExpr(
-        "grid_index", "held_n", f"{squares_after('total / (greatest(n, 1) + candidate)')} AS squares"
+    return _curve(_shrinkage_errors(rows, grid).unionByName(user_gains), grid)
+
+
+def _shrinkage_errors(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """Keys with the same ``n`` are shrunk by the same factor, so their rows are added up before the grid is applied."""
+    by_count = (
+        rows.where("held_out")
+        .groupBy("n")
+        .agg(
+            F.expr("count(*) AS held_n"),
+            F.expr("sum(residual * residual) AS held_squares"),
+            F.expr("sum(total * residual) AS agreement"),
+            F.expr("sum(total * total) AS size"),
+        )
+    )
+    return (
+        _with_candidates(by_count, grid)
+        .selectExpr("*", "IF(n = 0, 0D, 1 / (n + candidate)) AS factor")
+        .selectExpr("grid_index", "held_n", "held_squares - factor * (2 * agreement - factor * size) AS squares")
     )
-    return _curve(after_items.unionByName(user_gains), grid)
 
 
 def _literal(value: float) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.times import bucket_start, time_bucket
-from starfit.operators.moments import MOMENTS, held_out_rmse, moments_by, side_by_side
+from starfit.operators.moments import MOMENTS, held_out_rmse, moments_by
 
 EIGHT_MINUTES = 480
 _SHORTEST_STRETCH = 1 << 21
@@ -55,18 +55,18 @@ def window_moments(residuals: DataFrame, widths: Sequence[int]) -> DataFrame:
     return stretches.applyInArrow(sum_windows, f"grid_index int, {seconds.drop('ts').schema.toNullable().toDDL()}")
 
 
-def window_agreement(train: DataFrame, validation: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """For each window ``width``, how well the train mean of a window tells its validation ratings.
+def window_agreement(ratings: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """For each window ``width``, how well the train mean of a window tells its ``held_out`` validation ratings.
 
     ``correlation`` is between the two means over the ``n_windows`` windows that hold both kinds of rows. ``rmse``
     is the error of predicting the window's train mean, or the overall train mean where it has none.
     """
-    rows = side_by_side(train, validation).withColumnRenamed("rating", "residual")
+    rows = ratings.withColumnRenamed("rating", "residual")
     windows = window_moments(rows, widths).withColumns(
         {
             "train_mean": F.expr("try_divide(total, n)"),
             "validation_mean": F.expr("IF(n > 0, held_total / held_n, NULL)"),
-            "mu": train.agg(F.avg("rating")).scalar(),
+            "mu": ratings.where("NOT held_out").agg(F.avg("rating")).scalar(),
         }
     )
     spreads = F.stddev_pop("train_mean"), F.stddev_pop("validation_mean")

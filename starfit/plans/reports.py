@@ -67,8 +67,8 @@ def write_model_report(dev: DataFrame, movies: DataFrame, output: str, seed: int
 
 
 def _model_tables(split: Split, movies: DataFrame, seed: int) -> dict[str, DataFrame]:
-    fit = ModelFit(split.kept, movies, split.held_out, presets={})
-    residuals = materialize(fit.item_residuals())
+    fit = ModelFit(split.rows, movies, presets={})
+    residuals = materialize(diagnostics.residual_by_stage(fit))
     return {
         **{f"curve_{name}": fit.tune(name).curve for name in GRIDS},
         "parameters": parameter_ledger(movies.sparkSession, fit, seed),

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.concurrency import run_concurrently
+from starfit.model.evaluation import held_out_error
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import checked
-from starfit.operators.splits import DEFAULT_SEED
+from starfit.operators.splits import DEFAULT_SEED, side_by_side
 from starfit.plans.datasets import prepare_dataset
 from starfit.plans.tuning import TuningRun, run_summary
 from starfit.sources.literal import literal_table
@@ -57,6 +58,7 @@ def _refit_and_score(dataset: Snapshot, parameters: dict[str, float], folder: st
     made_from = {"dataset": dataset.path} | parameters
     final = find_finished(dataset.spark, folder, made_from)
     if final is None:
-        refit = ModelFit(dataset.table("dev"), dataset.table("movies"), dataset.table("holdout"), parameters)
-        final = refit.model().save(folder, made_from=made_from, holdout_rmse=refit.rmse())
+        rows = side_by_side(dataset.table("dev"), dataset.table("holdout"))
+        refit = ModelFit(rows, dataset.table("movies"), parameters)
+        final = refit.model().save(folder, made_from=made_from, holdout_rmse=held_out_error(refit))
     return literal_table(dataset.spark, [(final.info["holdout_rmse"],)], "rmse double")

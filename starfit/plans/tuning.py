@@ -15,9 +15,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.model.evaluation import error_ladder
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import GRIDS
-from starfit.operators.splits import DEFAULT_SEED, validation_split
+from starfit.operators.splits import DEFAULT_SEED, side_by_side, validation_split
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import scratch_scope
 from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_latest, publish
@@ -34,7 +35,7 @@ def parameter_ledger(spark: SparkSession, fit: ModelFit, seed: int) -> DataFrame
 
 def score_ledger(fit: ModelFit) -> DataFrame:
     """The held-out error of all eleven model variants, rounded for display."""
-    return fit.errors().withColumn("rmse", F.bround("rmse", SCORE_PLACES))
+    return error_ladder(fit).withColumn("rmse", F.bround("rmse", SCORE_PLACES))
 
 
 def run_summary(ledgers: Snapshot, holdout: DataFrame | None = None) -> DataFrame:
@@ -73,7 +74,8 @@ class TuningRun:
     def sweep(self, presets: Mapping[str, float] | None = None, stop_after: str | None = None) -> ModelFit:
         """Choose each parameter that is neither preset nor already saved, and return the fit on the saved split."""
         split = open_latest(self._spark, self._stages["seed"])
-        fit = ModelFit(split.table("train"), split.table("movies"), split.table("validation"), presets or {})
+        rows = side_by_side(split.table("train"), split.table("validation"))
+        fit = ModelFit(rows, split.table("movies"), presets or {})
         made_from = {"split": split.path}
         for name in GRIDS:
             if name not in (presets or {}):

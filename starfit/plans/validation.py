@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from starfit.concurrency import map_concurrently
 from starfit.functions.hashing import seeded_choice
 from starfit.functions.times import utc_year
+from starfit.model.evaluation import held_out_error, held_out_errors
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
-from starfit.operators.joins import key_sample, lookup, measured
-from starfit.operators.partitions import use_all_cores
+from starfit.operators.joins import lookup, measured
+from starfit.operators.skew import key_sample
 from starfit.operators.splits import DEFAULT_SEED, validation_split
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize, scratch_scope
@@ -28,8 +29,9 @@ def seed_stability(dev: DataFrame, movies: DataFrame, seeds: Sequence[int] = (1,
 
     def run(seed: int, params_from: int, presets: Mapping[str, float]) -> tuple:
         with scratch_scope(spark):
-            fit = ModelFit(splits[seed].kept, movies, splits[seed].held_out, presets)
-            return seed, params_from, *fit.parameters.values(), fit.rmse() if presets else fit.tuned_rmse("loess_span")
+            fit = ModelFit(splits[seed].rows, movies, presets)
+            error = held_out_error(fit) if presets else fit.tuned_rmse("loess_span")
+            return seed, params_from, *fit.parameters.values(), error
 
     own = map_concurrently(spark, lambda seed: run(seed, seed, {}), seeds)
     first = dict(zip(GRIDS, own[0][2:]))
@@ -50,8 +52,8 @@ def cross_validate(
 
     def run(fold: int) -> tuple:
         with scratch_scope(dev.sparkSession):
-            fit = ModelFit(rows.where(f"part != {fold}"), movies, rows.where(f"part = {fold} AND warm"), parameters)
-            return fold, fit.totals.n, *sizes.get(fold, (0, 0)), fit.rmse()
+            fit = ModelFit(_hold_out(rows, fold), movies, parameters)
+            return fold, fit.totals.n, *sizes.get(fold, (0, 0)), held_out_error(fit)
 
     scores = map_concurrently(dev.sparkSession, run, range(1, n_folds + 1))
     return literal_table(dev.sparkSession, scores, "fold int, n_train bigint, n_scored bigint, n_cold bigint, rmse double")
@@ -67,8 +69,8 @@ def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, flo
 
     def run(year: int) -> tuple:
         with scratch_scope(ratings.sparkSession):
-            fit = ModelFit(rows.where(f"part < {year}"), movies, rows.where(f"part = {year} AND warm"), parameters)
-            errors = {row.model_name: row.rmse for row in fit.errors(*variants).collect()}
+            fit = ModelFit(_hold_out(rows.where(f"part <= {year}"), year), movies, parameters)
+            errors = held_out_errors(fit, variants).first()
             return year, fit.totals.n, *sizes[year], *(errors[name] for name in variants)
 
     return literal_table(
@@ -79,13 +81,18 @@ def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, flo
     )
 
 
+def _hold_out(rows: DataFrame, part: int) -> DataFrame:
+    """Flag the warm rows of one part as ``held_out``. Its cold rows are neither fitted on nor scored."""
+    return rows.where(f"part != {part} OR warm").selectExpr("*", f"part = {part} AS held_out")
+
+
 def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
     """Give each rating its ``part`` and the flag ``warm``, and count the warm and the cold rows of each part.
 
     ``known`` is a SQL condition on the ``{first}`` and ``{last}`` part in which a user or item occurs. It settles
     in one pass, for all fits at once, whether a row's user and item are known when its part is scored.
     """
-    parted = use_all_cores(ratings).select(*RATING_COLUMNS, part.alias("part"))
+    parted = ratings.select(*RATING_COLUMNS, part.alias("part"))
     rows = parted
     for key in ("user_id", "item_id"):
         extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))

@@ -30,8 +30,7 @@ FROM {_BOTH_SETS} GROUP BY ALL"""
 
 def window_mean_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time scale at which raw ratings in train and in validation move together."""
-    split = train_and_validation(spark, data_dir)
-    return window_agreement(split.kept, split.held_out, _WIDTHS_UP_TO_A_WEEK)
+    return window_agreement(train_and_validation(spark, data_dir).rows, _WIDTHS_UP_TO_A_WEEK)
 
 
 WINDOW_MEAN_AGREEMENT_SQL = f"""
@@ -80,7 +79,7 @@ FROM ({sql.loess_weights("FROM points", "SELECT x AS target FROM points", _ALL_S
 
 def residual_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean residual after four stages of the model, to trace where popularity bias comes from."""
-    return fit_on_all(spark, data_dir).item_residuals()
+    return diagnostics.residual_by_stage(fit_on_all(spark, data_dir))
 
 
 RESIDUAL_BY_STAGE_SQL = f"WITH {FITTED} " + " UNION ALL ".join(

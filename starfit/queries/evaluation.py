@@ -16,6 +16,11 @@ from starfit.sources.tables import read_movies, read_usable_ratings
 _REFITTED = f"{sql.TWO_SETS}, {sql.model('dev', 'holdout')}"
 
 
+def fit_on_dev(spark: SparkSession, data_dir: str) -> ModelFit:
+    """The fit on the development set with the default parameters, scored on the holdout."""
+    return ModelFit(dev_and_holdout(spark, data_dir).rows, read_movies(spark, data_dir))
+
+
 def baseline_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of guessing ratings at random."""
     return baselines.random_baseline(train_and_validation(spark, data_dir).held_out)
@@ -44,10 +49,9 @@ RMSE_LADDER_SQL = f"WITH {VALIDATED} {sql.SCORE_LEDGER}"
 
 def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the full model, refitted on the whole development set with frozen parameters."""
-    split = dev_and_holdout(spark, data_dir)
-    fit = ModelFit(split.kept, read_movies(spark, data_dir), split.held_out)
-    sizes = (F.expr(f"{fit.totals.n}L AS n_dev"), F.expr(f"{fit.totals.held_n}L AS n_holdout"))
-    return fit.errors("popularity").select(*sizes, number(fit.mu).alias("mu"), "rmse")
+    fit = fit_on_dev(spark, data_dir)
+    score = evaluation.held_out_errors(fit, [evaluation.FULL_MODEL]).withColumn("mu", number(fit.mu))
+    return score.selectExpr(f"{fit.totals.n}L AS n_dev", "n AS n_holdout", "mu", f"{evaluation.FULL_MODEL} AS rmse")
 
 
 FINAL_HOLDOUT_RMSE_SQL = f"""
@@ -58,8 +62,7 @@ FROM dev"""
 
 def holdout_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error by item popularity and user activity, which shows where the model is weak."""
-    split, movies = dev_and_holdout(spark, data_dir), read_movies(spark, data_dir)
-    return evaluation.error_by_segment(ModelFit(split.kept, movies), movies, split.held_out)
+    return evaluation.error_by_segment(fit_on_dev(spark, data_dir))
 
 
 HOLDOUT_ERROR_BY_SEGMENT_SQL = f"""
@@ -72,8 +75,7 @@ FROM after_popularity WHERE held_out GROUP BY ALL"""
 
 def rating_order_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, whether the model orders holdout items as the user did. Order matters more than exact stars."""
-    split, movies = dev_and_holdout(spark, data_dir), read_movies(spark, data_dir)
-    return evaluation.order_accuracy(ModelFit(split.kept, movies), movies, split.held_out)
+    return evaluation.order_accuracy(fit_on_dev(spark, data_dir))
 
 
 RATING_ORDER_ACCURACY_SQL = f"""

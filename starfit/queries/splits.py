@@ -7,7 +7,7 @@ from starfit.operators.splits import HOLDOUT_ONE_IN, HOLDOUT_SALT, Split, holdou
 from starfit.plans.datasets import store_three_way_split
 from starfit.queries.sql import THREE_SETS, TWO_SETS
 from starfit.sources.scratch import scratch_folder
-from starfit.sources.tables import read_usable_ratings
+from starfit.sources.tables import RATING_COLUMNS, read_usable_ratings
 
 
 def dev_and_holdout(spark: SparkSession, data_dir: str) -> Split:
@@ -31,11 +31,8 @@ STRATIFIED_SAMPLE_SQL = f"WITH {TWO_SETS} FROM holdout_sample"
 def warm_start_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating as 'dev' or 'holdout'. ``returned`` marks sampled rows that would have been cold starts."""
     split = dev_and_holdout(spark, data_dir)
-    return (
-        split.unsampled.selectExpr("*", "'dev' AS split_name", "false AS returned")
-        .union(split.returned.selectExpr("*", "'dev'", "true"))
-        .union(split.held_out.selectExpr("*", "'holdout'", "false"))
-    )
+    unsampled = split.unsampled.selectExpr("*", "'dev' AS split_name", "false AS returned")
+    return unsampled.union(split.sampled.selectExpr(*RATING_COLUMNS, "IF(held_out, 'holdout', 'dev')", "NOT held_out"))
 
 
 WARM_START_SPLIT_SQL = f"""

@@ -21,8 +21,7 @@ _EXPERIMENT_PRESETS = {name: DEFAULT_PARAMETERS[name] for name in ("item_lambda"
 
 def fit_on_train(spark: SparkSession, data_dir: str, with_genres: bool = True) -> ModelFit:
     """The fit on train with the default parameters, scored on validation, which other queries build on."""
-    split = train_and_validation(spark, data_dir)
-    return ModelFit(split.kept, read_movies(spark, data_dir) if with_genres else None, split.held_out)
+    return ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir) if with_genres else None)
 
 
 def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +86,7 @@ TUNE_SHARED_LAMBDA_SQL = f"WITH {VALIDATED} {sql.curve(_SHARED_LAMBDA_ERRORS, LA
 
 def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six parameters, chosen greedily one stage after another."""
-    split = train_and_validation(spark, data_dir)
-    fit = ModelFit(split.kept, read_movies(spark, data_dir), split.held_out, presets={})
+    fit = ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir), presets={})
     return parameter_ledger(spark, fit, DEFAULT_SEED)
 
 

@@ -5,9 +5,11 @@ import math
 import pytest
 
 from starfit.model.baselines import random_baseline
+from starfit.model.evaluation import held_out_error
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, checked
 from starfit.model.rating_model import RatingModel, Scorer
+from starfit.operators.splits import side_by_side
 from starfit.sources.snapshots import MANIFEST
 from starfit.sources.tables import REQUESTS_SCHEMA
 from tests.support import assert_rows, rows_of
@@ -41,7 +43,7 @@ def movies(catalog):
 
 @pytest.fixture(scope="module")
 def fit(table, movies) -> ModelFit:
-    return ModelFit(table(RATINGS), movies, table(HELD_OUT), PARAMETERS)
+    return ModelFit(side_by_side(table(RATINGS), table(HELD_OUT)), movies, PARAMETERS)
 
 
 @pytest.mark.parametrize("term", EFFECTS)
@@ -59,8 +61,8 @@ def test_unseen_pairs_and_times_add_nothing_but_unseen_ids_give_no_prediction(ta
     )
 
 
-def test_errors_from_moments_equal_errors_from_predictions(fit):
-    assert fit.rmse("time") == pytest.approx(math.sqrt(((5 - 3.4140625) ** 2 + (1 - 2.6875) ** 2) / 2))
+def test_the_held_out_error_is_that_of_the_predictions(fit):
+    assert held_out_error(fit, "time") == pytest.approx(math.sqrt(((5 - 3.4140625) ** 2 + (1 - 2.6875) ** 2) / 2))
 
 
 def test_predictions_are_not_clipped_to_the_scale(table):
