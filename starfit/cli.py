@@ -11,6 +11,7 @@ from starfit.operators.splits import DEFAULT_SEED
 from starfit.plans import reports
 from starfit.plans.datasets import prepare_dataset
 from starfit.plans.training import train_and_evaluate
+from starfit.plans.tuning import TuningRun
 from starfit.queries import all_queries
 from starfit.session import get_session
 from starfit.sources.snapshots import Snapshot, open_latest, publish
@@ -50,9 +51,9 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 
 def _diagnose(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Write the model report of a run's development set."""
-    dataset = open_latest(spark, f"{args.run}/dataset")
-    return reports.write_model_report(dataset.table("dev"), dataset.table("movies"), args.output)
+    """Write the model report of a run, reusing its saved split and sweeps."""
+    run = TuningRun(spark, args.run)
+    return reports.write_model_report(run.sweep(), args.output, run.seed)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -107,7 +108,8 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         sub = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         sub.set_defaults(action=action)
         for name in positionals:
-            sub.add_argument(name, metavar=name, choices=choices.get(name), help=folders.get(name, "one of %(choices)s"))
+            meaning = folders.get(name, "one of %(choices)s")
+            sub.add_argument(name, metavar=name, choices=choices.get(name), help=meaning)
         return sub
 
     command(_prepare, "ratings", "movies", "run")

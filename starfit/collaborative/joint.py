@@ -3,7 +3,11 @@
 The best user effects follow from the item effects in closed form. Substituting them leaves a linear system in
 the item effects alone, which conjugate gradients solve in a handful of passes; refitting the two sides in turn
 would take about ten times as many. This is the variant of Chronopoulos and Gear (1989), which needs one set of
-dot products per pass. All vectors are tables, and only those dot products return to Python.
+dot products per pass. All vectors are columns of one table of items, and only the dot products return to Python:
+
+* ``effect``: the solution so far, and ``gap``: what is missing from each item's equation;
+* ``guess``: the change that would close an item's gap if no user reacted, and ``response``: what it really closes;
+* ``direction``: the line along which the effects move, and ``pull``: what a unit step along it closes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +16,7 @@ from pyspark.sql import functions as F
 from starfit.functions.scores import number
 from starfit.model.parameters import DEFAULT_PARAMETERS
 from starfit.operators.joins import lookup
-from starfit.operators.skew import key_sample
+from starfit.operators.skew import KeySample
 from starfit.operators.splits import stack
 from starfit.sources.scratch import materialize
 
@@ -33,50 +37,65 @@ def joint_effects(
         raise ValueError("both lambdas must be positive for the minimum to be unique")
     mu = number(ratings.agg(F.avg("rating")).first()[0])
     rows = materialize(ratings.select("user_id", "item_id", (F.col("rating") - mu).alias("residual")))
-    sample = key_sample(rows)
-
-    def user_effects(values: DataFrame) -> DataFrame:
-        effect = F.expr(f"sum(value) / (count(*) + {user_lambda!r}D) AS b_user")
-        return values.groupBy("user_id").agg(F.count("*").alias("n"), effect)
-
-    def left_to_items(values: DataFrame) -> DataFrame:
-        """Per item, the sum of what remains of ``value`` once the users have absorbed their share."""
-        users = materialize(user_effects(values).drop("n"))
-        remains = lookup(values, users, ["user_id"], sample)
-        return remains.groupBy("item_id").agg(F.count("*").alias("n"), F.expr("sum(value - b_user) AS remainder"))
-
-    state = materialize(
-        left_to_items(rows.withColumnRenamed("residual", "value")).selectExpr(
-            "item_id", "n", "0D AS effect", "remainder AS gap", "0D AS direction", "0D AS pull"
-        )
-    )
-    previous = None
-    for _ in range(_MOST_PASSES):
-        state = state.withColumn("value", F.expr(f"gap / (n + {item_lambda!r}D)"))
-        response = left_to_items(lookup(rows, state.select("item_id", "value"), ["item_id"], sample)).drop("n")
-        state = state.join(response, "item_id").withColumn("response", F.expr(f"remainder + {item_lambda!r}D * value"))
-        state = materialize(state.drop("remainder"))
-        size, stiffness, largest = state.selectExpr("sum(gap * value)", "sum(response * value)", "max(abs(value))").first()
-        if not size:
-            break
-        carry = size / previous[0] if previous else 0.0
-        step = size / (stiffness - (carry * size / previous[1] if previous else 0.0))
-        previous = size, step
-        state = state.withColumns(
-            {"direction": F.expr(f"value + {carry!r}D * direction"), "pull": F.expr(f"response + {carry!r}D * pull")}
-        ).withColumns(
-            {"effect": F.expr(f"effect + {step!r}D * direction"), "gap": F.expr(f"gap - {step!r}D * pull")}
-        )
-        if largest < _TOLERANCE:
-            break
-    else:
-        raise RuntimeError(f"the effects did not settle in {_MOST_PASSES} passes")
-
-    after_items = lookup(rows, state.select("item_id", "effect"), ["item_id"])
-    users = user_effects(after_items.withColumn("value", F.expr("residual - effect")))
-    both = stack(
-        "kind",
-        item=state.selectExpr("item_id AS entity_id", "n", "effect"),
-        user=users.selectExpr("user_id AS entity_id", "n", "b_user AS effect"),
-    )
+    equations = _ItemEquations(rows, item_lambda, user_lambda)
+
+    items = _conjugate_gradients(equations)
+    users = equations.user_effects(items.select("item_id", "effect"), "residual - effect")
+    both = stack("kind", item=items.toDF("entity_id", "n", "effect"), user=users.toDF("entity_id", "n", "effect"))
     return both.select("kind", "entity_id", "n", (mu + F.col("effect")).alias("adjusted_rating"))
+
+
+class _ItemEquations:
+    """The normal equations of the item effects when users always take their best effects."""
+
+    def __init__(self, rows: DataFrame, item_lambda: float, user_lambda: float):
+        self._rows, self._sample, self._user_lambda = rows, KeySample(rows), user_lambda
+        self._weight = F.col("n") + item_lambda
+
+    def start(self) -> DataFrame:
+        """Every item's ``n`` and its ``gap`` while all item effects are 0."""
+        rows = self._with_user_effects(self._shrunk_by_user(self._rows, "residual"))
+        return rows.groupBy("item_id").agg(F.count("*").alias("n"), F.expr("sum(residual - b_user) AS gap"))
+
+    def probe(self, items: DataFrame) -> DataFrame:
+        """Add the ``guess`` for each item's gap and the ``response`` to all guesses."""
+        items = items.withColumn("guess", F.col("gap") / self._weight)
+        rows = self._with_user_effects(self.user_effects(items.select("item_id", "guess"), "guess"))
+        absorbed = rows.groupBy("item_id").agg(F.sum("b_user").alias("absorbed"))
+        response = self._weight * F.col("guess") - F.col("absorbed")
+        return materialize(items.join(absorbed, "item_id").withColumn("response", response).drop("absorbed"))
+
+    def user_effects(self, items: DataFrame, value: str) -> DataFrame:
+        """Per user, ``n`` and the shrunk mean ``b_user`` of a SQL expression over ratings and their ``items``."""
+        return self._shrunk_by_user(lookup(self._rows, items, ["item_id"], self._sample), value)
+
+    def _shrunk_by_user(self, rows: DataFrame, value: str) -> DataFrame:
+        effect = F.sum(F.expr(value)) / (F.count("*") + self._user_lambda)
+        return rows.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("b_user"))
+
+    def _with_user_effects(self, users: DataFrame) -> DataFrame:
+        return lookup(self._rows, materialize(users.drop("n")), ["user_id"], self._sample)
+
+
+def _conjugate_gradients(equations: _ItemEquations) -> DataFrame:
+    """``item_id``, ``n`` and ``effect`` at the solution."""
+    items = materialize(equations.start()).selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
+    last_size = last_step = float("inf")
+    for _ in range(_MOST_PASSES):
+        items = equations.probe(items)
+        products = ("sum(gap * guess)", "sum(response * guess)", "max(abs(guess))")
+        size, stiffness, largest_guess = items.selectExpr(*products).first()
+        if size:
+            carry = size / last_size
+            step = size / (stiffness - carry * size / last_step)
+            items, last_size, last_step = _advance(items, carry, step), size, step
+        if not size or largest_guess < _TOLERANCE:
+            return items.select("item_id", "n", "effect")
+    raise RuntimeError(f"the effects did not settle in {_MOST_PASSES} passes")
+
+
+def _advance(items: DataFrame, carry: float, step: float) -> DataFrame:
+    """Turn the direction towards the guesses, keeping ``carry`` of the old one, and move ``step`` along it."""
+    direction, pull = f"(guess + {carry!r}D * direction)", f"(response + {carry!r}D * pull)"
+    moved = (f"effect + {step!r}D * {direction} AS effect", f"gap - {step!r}D * {pull} AS gap")
+    return items.selectExpr("item_id", "n", *moved, f"{direction} AS direction", f"{pull} AS pull")

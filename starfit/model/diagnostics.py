@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS
 from starfit.operators.splines import N_CURVE_POINTS, spline_trend
-from starfit.operators.splits import Split, stack
 from starfit.operators.windows import window_means
 
 
-def split_window_means(split: Split) -> DataFrame:
-    """Mean ratings in eight-minute windows, for the ``split_name`` train and validation."""
-    return window_means(stack("split_name", train=split.kept, validation=split.held_out), "split_name")
+def split_window_means(ratings: DataFrame) -> DataFrame:
+    """Mean ratings in eight-minute windows, for the ``split_name`` train and for the ``held_out`` validation rows."""
+    return window_means(ratings.selectExpr("*", "IF(held_out, 'validation', 'train') AS split_name"), "split_name")
 
 
 def time_trend(means: DataFrame) -> DataFrame:

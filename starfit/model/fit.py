@@ -12,9 +12,9 @@ The ratings are shuffled once, by user (see :mod:`starfit.model.user_sums`). All
 their shuffle. Held-out rows travel along without entering any sum, so scoring them takes no further large join.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ from starfit.operators import sweeps
 from starfit.operators.joins import lookup
 from starfit.operators.loess import Loess
 from starfit.operators.moments import moments_by, prefixed, shrunk_mean, sums_by
-from starfit.operators.skew import find_hot_keys, key_sample
+from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import RATING_COLUMNS
 
@@ -42,6 +42,18 @@ class Choice:
     curve: DataFrame
 
 
+def _once_per_term(method: Callable[["ModelFit", str], DataFrame]) -> Callable[["ModelFit", str], DataFrame]:
+    """Like ``cached_property``, for a table that exists once for each term."""
+
+    @wraps(method)
+    def cached(fit: "ModelFit", term: str) -> DataFrame:
+        if (method.__name__, term) not in fit._tables:
+            fit._tables[method.__name__, term] = method(fit, term)
+        return fit._tables[method.__name__, term]
+
+    return cached
+
+
 class ModelFit:
     """The model's stages on one set of usable ratings. A stage runs when it is first needed, and only once.
 
@@ -61,12 +73,12 @@ class ModelFit:
         grids: Mapping[str, Sequence[float]] = GRIDS,
     ):
         flag = "held_out" if "held_out" in ratings.columns else "false AS held_out"
-        self._rows = ratings.selectExpr(*RATING_COLUMNS, flag)
-        self._movies = movies
+        self.ratings = ratings.selectExpr(*RATING_COLUMNS, flag)
+        self.movies = movies
         self._presets = checked(presets)
         self._grids = grids
         self._choices: dict[str, Choice] = {}
-        self._sums: dict[str, DataFrame] = {}
+        self._tables: dict[tuple[str, str], DataFrame] = {}
 
     @cached_property
     def totals(self) -> Row:
@@ -116,11 +128,20 @@ class ModelFit:
         """The lowest error in a parameter's sweep; ``None`` for a preset parameter."""
         return None if name in self._presets else self.tune(name).rmse
 
+    @_once_per_term
     def sums(self, term: str) -> DataFrame:
         """Per key of one of the first five terms, ``n`` and the ``total`` of what the earlier terms leave."""
-        if term not in self._sums:
-            self._sums[term] = self._sum_up(term)
-        return self._sums[term]
+        match term:
+            case "item":
+                return self._item_ratings.withColumn("total", F.col("total") - F.col("n") * number(self.mu))
+            case "user" if self.movies is not None:
+                return self._by_user.users.selectExpr("user_id", "user_n AS n", "user_total AS total")
+            case "user_genre":
+                pairs = self._join_sums(self._with_effect(self._by_user.pairs, "user"), "genre")
+                pairs = _net_of_user_and_genre(self._with_effect(pairs, "genre"))
+                return pairs.selectExpr("user_id", "genres", "user_genre_n AS n", "user_genre_total AS total")
+            case _:
+                return materialize(sums_by(self._input_of(term), *TERM_KEYS[term]))
 
     def effects(self, term: str) -> DataFrame:
         """A term's keys that have fitted rows, with their count ``n`` and their ``effect``."""
@@ -129,17 +150,18 @@ class ModelFit:
         effect = shrunk_mean(self._shrinkage(term)).alias("effect")
         return self.sums(term).where("n > 0").select(*TERM_KEYS[term], "n", effect)
 
-    def residuals(self, last_term: str = "popularity") -> DataFrame:
-        """Every row with the ``residual`` that ``mu`` and the terms up to ``last_term`` leave of its rating.
+    @_once_per_term
+    def residuals(self, term: str) -> DataFrame:
+        """Every row with the ``residual`` that ``mu`` and the terms up to ``term`` leave of its rating.
 
         Each of those terms adds its effect ``b_<term>``, and the first five their sums ``<term>_n``, ``<term>_total``.
         """
-        if last_term == "popularity":
+        if term == "popularity":
             smoothed = self._popularity_by_count.selectExpr("n AS item_n", "effect AS b_popularity")
             rows = lookup(self.residuals("time"), smoothed, ["item_n"]).fillna(0.0, ["b_popularity"])
         else:
-            rows = self._with_effect(self._with_sums(last_term), last_term)
-        return self._with_residual(rows, terms_up_to(last_term))
+            rows = self._with_effect(self._with_sums(term), term)
+        return self._with_residual(rows, terms_up_to(term))
 
     @cached_property
     def count_moments(self) -> DataFrame:
@@ -155,25 +177,13 @@ class ModelFit:
         """Fit all six terms."""
         return RatingModel(self.mu, self.totals.n, self.parameters, {term: self.effects(term) for term in TERM_KEYS})
 
-    def _sum_up(self, term: str) -> DataFrame:
-        match term:
-            case "item":
-                return self._item_ratings.withColumn("total", F.col("total") - F.col("n") * number(self.mu))
-            case "user" if self._movies is not None:
-                return self._by_user.users.selectExpr("user_id", "user_n AS n", "user_total AS total")
-            case "user_genre":
-                pairs = self._join_sums(self._with_effect(self._by_user.pairs, "user"), "genre")
-                pairs = _net_of_user_and_genre(self._with_effect(pairs, "genre"))
-                return pairs.selectExpr("user_id", "genres", "user_genre_n AS n", "user_genre_total AS total")
-            case _:
-                return materialize(sums_by(self._input_of(term), *TERM_KEYS[term]))
-
+    @_once_per_term
     def _with_sums(self, term: str) -> DataFrame:
         """Every row with the effects of the earlier terms and the sums of its key in this one."""
         match term:
             case "item":
-                return self._join_sums(self._rows, term)
-            case "user" if self._movies is not None:
+                return self._join_sums(self.ratings, term)
+            case "user" if self.movies is not None:
                 return self._with_effect(self._by_user.ratings, "item")
             case "user_genre":
                 return _net_of_user_and_genre(self.residuals("genre"))
@@ -182,7 +192,7 @@ class ModelFit:
 
     def _input_of(self, term: str) -> DataFrame:
         """Every row with the keys of a term and the residual that the earlier terms leave."""
-        if term != "user" and self._movies is None:
+        if term != "user" and self.movies is None:
             raise ValueError(f"the {term} term needs the catalog")
         rows = self.residuals(terms_up_to(term)[-2])
         if term == "time":
@@ -209,17 +219,16 @@ class ModelFit:
     @cached_property
     def _item_ratings(self) -> DataFrame:
         """Per item, ``n`` and the ``total`` of its plain ratings, and its ``genres`` if there is a catalog."""
-        sums = sums_by(self._rows.withColumnRenamed("rating", "residual"), "item_id")
-        if self._movies is not None:
-            sums = sums.join(self._movies.select("item_id", "genres"), "item_id", "left")
+        sums = sums_by(self.ratings.withColumnRenamed("rating", "residual"), "item_id")
+        if self.movies is not None:
+            sums = sums.join(self.movies.select("item_id", "genres"), "item_id", "left")
         return materialize(sums)
 
     @cached_property
     def _by_user(self) -> UserSums:
-        if self._movies is None:
+        if self.movies is None:
             raise ValueError("the user_genre term needs the catalog")
-        bulk_accounts = find_hot_keys(key_sample(self._rows), ["user_id"])
-        return sum_by_user(self.residuals("item").drop("b_item"), bulk_accounts)
+        return sum_by_user(self.residuals("item").drop("b_item"), KeySample(self.ratings).hot_keys("user_id"))
 
     @cached_property
     def _popularity_by_count(self) -> DataFrame:

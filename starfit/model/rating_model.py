@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number
 from starfit.functions.times import time_bucket
-from starfit.operators.joins import cut_down, join_on, lookup
-from starfit.operators.skew import key_sample
+from starfit.operators.joins import cut_down, lookup
+from starfit.operators.skew import KeySample
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize
 from starfit.sources.snapshots import Snapshot, open_latest, publish
@@ -118,9 +118,9 @@ class Scorer:
         if self._time_window:
             keyed = keyed.withColumn("time_bucket", time_bucket(F.col("ts"), self._time_window))
         items = self._items.drop("genres") if "genres" in keyed.columns else self._items
-        rows = lookup(keyed, items, ["item_id"])
-        sample = key_sample(keyed)
-        with_genres = join_on(sample, cut_down(items, keyed, ["item_id"]), ["item_id"])
+        sample = KeySample(keyed)
+        rows = lookup(keyed, items, ["item_id"], sample)
+        with_genres = KeySample(keyed, lambda sampled: lookup(sampled, items, ["item_id"], sample))
         for term, table in self._other_terms.items():
             keys = TERM_KEYS[term]
             rows = lookup(rows, cut_down(table, keyed, keys), keys, with_genres if "genres" in keys else sample)

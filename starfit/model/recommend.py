@@ -2,13 +2,15 @@
 
 An item's *merit* is its item effect plus its genres effect. A user's own *liking* adds the same amount to all
 items with one genres string, so those items form a *shelf* whose order is the same for everyone. A user's best
-``k`` items lie on the ``k`` shelves with the best first items. Those are among the ``d`` shelves the user has
-touched and the ``d + k`` best shelves overall. The work grows with the ratings, not with users times items.
+``k`` items lie on the ``k`` shelves with the best first items. Those are among the shelves the user has touched and
+the ``k`` best untouched ones. The work grows with the ratings, not with users times items.
 
 Time and popularity terms play no part in recommendations.
 """
 
-from pyspark.sql import DataFrame
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import number, ticks
@@ -16,9 +18,12 @@ from starfit.model.rating_model import FittedTerms
 from starfit.operators.joins import lookup
 from starfit.operators.partitions import explode_range
 from starfit.operators.ranking import best_first, rank_all, rank_per_group, top_k, top_k_per_group
-from starfit.operators.skew import key_sample
+from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
+# The shelves that a user has touched are noted as the bits of one whole number per aisle of this many shelves.
+_AISLE = 64
+
 
 class Recommender:
     """Lists of ``user_id``, ``place``, ``item_id``, ``title`` and ``prediction`` from a fitted model.
@@ -40,20 +45,26 @@ class Recommender:
 
     def personalized(self, exclude: DataFrame | None = None) -> DataFrame:
         """The best items by merit plus liking, leaving out any ``user_id`` and ``item_id`` pairs in ``exclude``."""
-        lists = self._personal_lists(exclude).join(self._user_levels(), "user_id")
+        lists = self._lists() if exclude is None else self._lists_without(exclude.select("user_id", "item_id"))
+        lists = lists.join(self._user_levels(), "user_id")
         return lists.selectExpr("user_id", "place", "item_id", "title", "level + score AS prediction")
 
     def overlap(self) -> DataFrame:
         """How many users (``n_users``) have ``n_shared`` items on both lists, and for how many the lists are equal."""
         common = self._best_by_merit().selectExpr("sort_array(collect_list((place, item_id))).item_id").scalar()
         users = (
-            self._personal_lists(None)
+            self._lists()
             .withColumn("common_place", F.array_position(common, F.col("item_id")))
             .groupBy("user_id")
             .agg(F.expr("INT(count_if(common_place > 0)) AS n_shared"), F.expr("every(common_place = place) AS same"))
         )
         return users.groupBy("n_shared").agg(F.count("*").alias("n_users"), F.count_if("same").alias("n_identical"))
 
+    def reach(self) -> DataFrame:
+        """Every item on a personalized list, with the ``n_users`` who get it, ``n_first`` and its ``avg_place``."""
+        counts = ("count(*) AS n_users", "count_if(place = 1) AS n_first", "avg(place) AS avg_place")
+        return self._lists().groupBy("item_id", "title").agg(*map(F.expr, counts))
+
     def _best_by_merit(self) -> DataFrame:
         return top_k(self._items, best_first("merit", "item_id"), self._k)
 
@@ -67,30 +78,7 @@ class Recommender:
         level = number(self._model.mu) + F.col("effect")
         return self._chosen(self._model.effects("user").select("user_id", level.alias("level")))
 
-    def _personal_lists(self, exclude: DataFrame | None) -> DataFrame:
-        shelves = self._shelves()
-        touched = self._model.effects("user_genre").selectExpr("user_id", "genres", "effect AS liking", "0L AS n_barred")
-        if exclude is not None:
-            exclude = exclude.select("user_id", "item_id")
-            barred = lookup(exclude, self._items.selectExpr("item_id", "genres", "1L AS n_barred"), ["item_id"])
-            barred = barred.where("n_barred = 1").selectExpr("user_id", "genres", "0D AS liking", "n_barred")
-            both = touched.unionByName(barred).groupBy("user_id", "genres")
-            touched = materialize(both.agg(F.sum("liking").alias("liking"), F.sum("n_barred").alias("n_barred")))
-        touched = self._chosen(touched)
-
-        leading = self._leading_shelves(touched, shelves)
-        if exclude is not None:
-            leading = materialize(leading)
-        # The first items of the better shelves take up places, so the shelf in place p can fill only k - p + 1.
-        candidates = (
-            lookup(leading, shelves.select("shelf", "front"), ["shelf"])
-            .selectExpr("user_id", "liking", f"inline(slice(front, 1, {self._k + 1} - place))")
-            .selectExpr("user_id", "item_id", "title", "merit + liking AS score")
-        )
-        if exclude is not None:
-            candidates = candidates.unionByName(self._behind_barred_items(touched, shelves, leading, exclude))
-        return top_k_per_group(candidates, ["user_id"], best_first("score", "item_id"), self._k)
-
+    @cached_property
     def _shelves(self) -> DataFrame:
         """Per genres string: its ``front`` of ``k`` items, the first one's id and merit, and its rank ``shelf``."""
         fronts = (
@@ -101,39 +89,79 @@ class Recommender:
         )
         return rank_all(fronts, best_first("first_merit", "first_item"), "shelf")
 
-    def _leading_shelves(self, touched: DataFrame, shelves: DataFrame) -> DataFrame:
-        """Each user's best ``k`` shelves among those on which no item is barred."""
-        own = lookup(touched, shelves.select("genres", "shelf"), ["genres"]).drop("genres")
-        overall = explode_range(touched.groupBy("user_id").count(), F.col("count") + self._k, "shelf")
-        options = own.unionByName(overall.selectExpr("user_id", "shelf", "0D AS liking", "0L AS n_barred"))
-        open_shelves = (
-            options.groupBy("user_id", "shelf")
-            .agg(F.sum("liking").alias("liking"), F.sum("n_barred").alias("n_barred"))
-            .where("n_barred = 0")
+    def _with_shelf(self, rows: DataFrame) -> DataFrame:
+        shelved = lookup(rows, self._shelves.select("genres", "shelf"), ["genres"])
+        return shelved.where("shelf IS NOT NULL").drop("genres")
+
+    def _likings(self) -> DataFrame:
+        likings = self._with_shelf(self._chosen(self._model.effects("user_genre")))
+        return likings.selectExpr("user_id", "shelf", "effect AS liking", "0L AS n_barred")
+
+    def _lists(self) -> DataFrame:
+        return self._best_of(self._front_items(self._leading_shelves(self._likings())))
+
+    def _lists_without(self, exclude: DataFrame) -> DataFrame:
+        order = best_first("merit", "item_id")
+        shelved = materialize(rank_per_group(self._with_shelf(self._items), ["shelf"], order, "position"))
+        barred = lookup(self._chosen(exclude), shelved.select("item_id", "shelf"), ["item_id"])
+        barred = barred.where("shelf IS NOT NULL").selectExpr("user_id", "shelf", "0D AS liking", "1L AS n_barred")
+        sums = (F.sum(name).alias(name) for name in ("liking", "n_barred"))
+        touched = materialize(self._likings().unionByName(barred).groupBy("user_id", "shelf").agg(*sums))
+
+        leading = materialize(self._leading_shelves(touched))
+        deeper = self._items_among_barred(touched, leading, shelved)
+        allowed = deeper.join(exclude.distinct(), ["user_id", "item_id"], "left_anti")
+        return self._best_of(self._front_items(leading).unionByName(allowed))
+
+    def _best_of(self, candidates: DataFrame) -> DataFrame:
+        return top_k_per_group(candidates, ["user_id"], best_first("score", "item_id"), self._k)
+
+    def _untouched_shelves(self, touched: DataFrame) -> DataFrame:
+        """At least each user's best ``k`` untouched shelves. Given ``d`` touched ones, ``d + k`` hold them."""
+        aisles = touched.groupBy("user_id", F.expr(f"(shelf - 1) DIV {_AISLE} + 1 AS aisle"))
+        taken = materialize(aisles.agg(F.expr(f"bit_or(shiftleft(1L, INT((shelf - 1) % {_AISLE}))) AS taken")))
+        depths = taken.groupBy("user_id").agg(F.expr(f"ceil((sum(bit_count(taken)) + {self._k}) / {_AISLE}) AS depth"))
+        free = f"filter(sequence(0, {_AISLE - 1}), bit -> getbit(coalesce(taken, 0L), bit) = 0)"
+        return (
+            explode_range(depths, F.col("depth"), "aisle")
+            .join(taken, ["user_id", "aisle"], "left")
+            .selectExpr("user_id", "aisle", f"explode(slice({free}, 1, {self._k})) AS bit")
+            .selectExpr("user_id", f"(aisle - 1) * {_AISLE} + bit + 1 AS shelf", "0D AS liking")
         )
-        scored = lookup(open_shelves, shelves.select("shelf", "first_item", "first_merit"), ["shelf"], key_sample(options))
-        scored = scored.selectExpr("user_id", "shelf", "liking", "first_item", "first_merit + liking AS score")
-        return top_k_per_group(scored.where("first_item IS NOT NULL"), ["user_id"], best_first("score", "first_item"), self._k)
-
-    def _behind_barred_items(
-        self, touched: DataFrame, shelves: DataFrame, leading: DataFrame, exclude: DataFrame
-    ) -> DataFrame:
-        """Candidates from shelves with barred items, which are searched that many positions deeper.
-
-        A user with ``k`` open shelves already has ``k`` items, and nothing below the last of them is followed up.
-        """
-        worth_a_look = F.isnull("floor") | (ticks(F.col("score")) >= ticks(F.col("floor")))
-        floors = leading.where(f"place = {self._k}").selectExpr("user_id", "score AS floor")
-        searches = lookup(touched.where("n_barred > 0"), floors, ["user_id"])
-        searches = lookup(searches, shelves.select("genres", "first_merit"), ["genres"], key_sample(touched))
-        searches = searches.withColumn("score", F.expr("first_merit + liking")).where(worth_a_look).drop("score")
 
-        positions = explode_range(searches, F.col("n_barred") + self._k, "position")
-        shelved = materialize(rank_per_group(self._items, ["genres"], best_first("merit", "item_id"), "position"))
+    def _leading_shelves(self, touched: DataFrame) -> DataFrame:
+        """Each user's best ``k`` shelves among those with no barred item. ``floor`` is the last one's ``score``."""
+        options = touched.where("n_barred = 0").drop("n_barred").unionByName(self._untouched_shelves(touched))
+        scored = (
+            lookup(options, self._shelves.select("shelf", "first_item", "first_merit"), ["shelf"])
+            .where("first_item IS NOT NULL")
+            .selectExpr("user_id", "shelf", "liking", "first_item AS item_id", "first_merit + liking AS score")
+        )
+        floor = f"max(IF(place = {self._k}, score, NULL)) OVER (PARTITION BY user_id) AS floor"
+        return self._best_of(scored).selectExpr("user_id", "shelf", "liking", "place", floor)
+
+    def _front_items(self, leading: DataFrame) -> DataFrame:
+        """The first items of the better shelves take up places, so the shelf in place p can fill only k - p + 1."""
         return (
-            lookup(positions, shelved, ["genres", "position"])
-            .withColumn("score", F.expr("merit + liking"))
-            .where(F.isnotnull("item_id") & worth_a_look)
-            .select("user_id", "item_id", "title", "score")
-            .join(exclude.distinct(), ["user_id", "item_id"], "left_anti")
+            lookup(leading, self._shelves.select("shelf", "front"), ["shelf"])
+            .selectExpr("user_id", "liking", "floor", f"inline(slice(front, 1, {self._k + 1} - place))")
+            .transform(_candidates)
         )
+
+    def _items_among_barred(self, touched: DataFrame, leading: DataFrame, shelved: DataFrame) -> DataFrame:
+        """Candidates from the shelves with barred items, which are searched that many positions deeper."""
+        floors = leading.where(f"place = {self._k}").select("user_id", "floor")
+        searches = lookup(touched.where("n_barred > 0"), floors, ["user_id"])
+        searches = lookup(searches, self._shelves.select("shelf", "first_merit"), ["shelf"], KeySample(touched))
+        searches = searches.where(_reaches_floor("first_merit")).drop("first_merit")
+        positions = explode_range(searches, F.col("n_barred") + self._k, "position")
+        return lookup(positions, shelved, ["shelf", "position"]).where("item_id IS NOT NULL").transform(_candidates)
+
+
+def _reaches_floor(merit: str) -> Column:
+    """A user with ``k`` leading shelves already has ``k`` items, so nothing below the last of them can be listed."""
+    return F.isnull("floor") | (ticks(F.col(merit) + F.col("liking")) >= ticks(F.col("floor")))
+
+
+def _candidates(items: DataFrame) -> DataFrame:
+    return items.where(_reaches_floor("merit")).selectExpr("user_id", "item_id", "title", "merit + liking AS score")

@@ -41,11 +41,12 @@ def concordant_pairs(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     group = ["user_id", "score", "digit", "head", "band"]
     counts = steps.groupBy(*group, "step").agg(F.expr("count_if(NOT high) AS lows"), F.expr("count_if(high) AS highs"))
     so_far = Window.partitionBy(*group).orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    running = counts.withColumns({f"{side}_below": F.sum(side).over(so_far) - F.col(side) for side in ("lows", "highs")})
+    below = {f"{side}_below": F.sum(side).over(so_far) - F.col(side) for side in ("lows", "highs")}
 
     all_pairs = "highs * (lows_below + lows) + lows * highs_below"
     return (
-        running.groupBy("user_id")
+        counts.withColumns(below)
+        .groupBy("user_id")
         .agg(
             F.expr(f"sum({all_pairs}) FILTER (WHERE score = 0 AND band IS NULL) AS n_pairs"),
             *(

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from starfit.operators.partitions import estimated_bytes, fits_broadcast, shuffle_width
-from starfit.operators.skew import find_hot_keys, key_sample
+from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
 _WORTH_CUTTING_DOWN = 8
 _LARGEST_HASHED_SHARE = 16 << 20
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
     """Add to each of ``rows`` the other columns of the ``table`` row with its ``keys``, or nulls if there is none.
 
     ``table`` has at most one row per key. A null text key matches a null text key, because missing genres
@@ -24,8 +24,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataF
     Spark broadcasts it. Beyond that both sides are shuffled, and the rows of each hot key are salted over as many
     tasks as they need.
 
-    :param sample: where to look for hot keys, by default :func:`key_sample` of ``rows``. Pass a sample of their
-        input when ``rows`` is costly to compute. It only steers the layout: every row is joined whatever it shows.
+    :param sample: where to look for hot keys, by default in ``rows``. Pass a sample of their input when ``rows`` is
+        costly to compute or is joined many times.
     """
     if fits_broadcast(table):
         return join_on(rows, table, keys)
@@ -35,7 +35,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: DataF
     # Hashing a share of the table is cheaper than sorting both sides, as long as that share is small.
     if estimated_bytes(table) <= _LARGEST_HASHED_SHARE * shuffle_width(table):
         table = table.hint("shuffle_hash")
-    hot = find_hot_keys(key_sample(rows) if sample is None else sample, keys)
+    hot = (sample or KeySample(rows)).hot_keys(*keys)
     if not hot:
         return join_on(rows, table, keys)
 
@@ -81,7 +81,7 @@ def with_catalog(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def mark_known(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``user_known`` and ``item_known``: whether each id, taken alone, occurs in ``history``."""
-    marked, sample = rows, key_sample(rows)
+    marked, sample = rows, KeySample(rows)
     for key, flag in (("user_id", "user_known"), ("item_id", "item_known")):
         known = measured(history.select(key).distinct()).selectExpr(key, f"true AS {flag}")
         marked = lookup(marked, known, [key], sample)

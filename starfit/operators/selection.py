@@ -102,7 +102,7 @@ def _narrowed(values: DataFrame, spans: Sequence[_Range]) -> DataFrame:
     """The values inside ``spans``, with ``part`` now the index of the span and ``cell`` a slice of it."""
     groups = list(dict.fromkeys(span.group for span in spans))
     cases = " ".join(
-        f"WHEN part = {groups.index(span.group) + 1} AND value >= {span.low!r}D AND value <= {span.high!r}D THEN {index}"
+        f"WHEN part = {groups.index(span.group) + 1} AND value BETWEEN {span.low!r}D AND {span.high!r}D THEN {index}"
         for index, span in enumerate(spans)
     )
     lows = ", ".join(f"{span.low!r}D" for span in spans)

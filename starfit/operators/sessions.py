@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starfit.functions.times import time_bucket
 from starfit.operators.joins import lookup, measured
-from starfit.operators.skew import key_sample
+from starfit.operators.skew import KeySample
 
 LONGEST_PAUSE = 1920
 _PAUSES_PER_STRETCH = 1024
@@ -59,4 +59,5 @@ def user_sessions(ratings: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     """Every sitting with its ``mood``: its mean rating minus the mean of all ratings of that user."""
     sittings = describe_sittings(merge_spans(rating_spans(ratings, pause), pause))
     usual = measured(ratings.groupBy("user_id").agg(F.avg("rating").alias("usual")))
-    return lookup(sittings, usual, ["user_id"], key_sample(ratings)).selectExpr(*sittings.columns, "avg_rating - usual AS mood")
+    compared = lookup(sittings, usual, ["user_id"], KeySample(ratings))
+    return compared.selectExpr(*sittings.columns, "avg_rating - usual AS mood")

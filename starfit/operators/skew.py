@@ -4,7 +4,7 @@ What is found here only steers the layout of a job. Every row is processed whate
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starfit.operators.partitions import shuffle_width
 
-_SAMPLE_FRACTION = 0.01
+SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLE_HITS = 8
 _PIECES_PER_TASK = 8
 
@@ -38,16 +38,29 @@ class HotKeys:
         return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def key_sample(rows: DataFrame) -> DataFrame:
-    """Enough of ``rows`` for :func:`find_hot_keys`."""
-    return rows.sample(_SAMPLE_FRACTION, seed=0)
+class KeySample:
+    """A sample of ``rows`` that is read only if its hot keys are asked for, and then once per set of key columns.
 
+    :param enrich: adds to the sampled rows any key columns that ``rows`` lack.
+    """
 
-def find_hot_keys(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """The keys with over half a task's share of the rows, of which there are fewer than two per shuffle partition."""
-    width = shuffle_width(sample)
-    hits = sample.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
-    counts = dict(hits.orderBy(F.desc("count")).limit(2 * width).collect())
-    share = counts.pop(None, 0) / width
-    hot = {key_hash: count for key_hash, count in counts.items() if count > max(share / 2, _FEWEST_SAMPLE_HITS)}
-    return HotKeys(keys, {key_hash: math.ceil(_PIECES_PER_TASK * count / share) for key_hash, count in hot.items()})
+    def __init__(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda sampled: sampled):
+        self._rows, self._enrich = rows, enrich
+        self._found: dict[tuple[str, ...], HotKeys] = {}
+
+    def hot_keys(self, *keys: str) -> HotKeys:
+        """The keys with over half a task's share of the rows. There are fewer than two per shuffle partition."""
+        if keys not in self._found:
+            self._found[keys] = HotKeys(keys, self._pieces(keys))
+        return self._found[keys]
+
+    def _pieces(self, keys: Sequence[str]) -> dict[int, int]:
+        sampled, width = self._enrich(self._rows.sample(SAMPLE_FRACTION, seed=0)), shuffle_width(self._rows)
+        hits = sampled.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
+        counts = dict(hits.orderBy(F.desc("count")).limit(2 * width).collect())
+        share = counts.pop(None, 0) / width
+        return {
+            key_hash: math.ceil(_PIECES_PER_TASK * count / share)
+            for key_hash, count in counts.items()
+            if count > max(share / 2, _FEWEST_SAMPLE_HITS)
+        }

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starfit.operators.joins import lookup
 from starfit.operators.sampling import stratified_sample
-from starfit.operators.skew import key_sample
+from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import RATING_COLUMNS
 
@@ -64,7 +64,7 @@ def warm_start_split(ratings: DataFrame, one_in: int, salt: str) -> Split:
     cold = materialize(by_id.agg(F.every("sampled").alias("cold")).where("cold"))
 
     sampled = marked.where("sampled")
-    sample = key_sample(sampled)
+    sample = KeySample(sampled)
     for key in ids:
         sampled = lookup(sampled, cold.selectExpr(key, f"cold AS {key}_cold"), [key], sample)
     sampled = sampled.selectExpr(*RATING_COLUMNS, "user_id_cold IS NULL AND item_id_cold IS NULL AS held_out")
@@ -81,6 +81,13 @@ def validation_split(dev: DataFrame, seed: int = DEFAULT_SEED) -> Split:
     return warm_start_split(dev, VALIDATION_ONE_IN, f"validation:{seed}")
 
 
+def three_sets(ratings: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
+    """``train``, ``validation`` and ``holdout``: about 80, 10 and 10 percent, without cold starts."""
+    outer = holdout_split(ratings)
+    inner = validation_split(outer.kept, seed)
+    return {"train": inner.kept, "validation": inner.held_out, "holdout": outer.held_out}
+
+
 def stack(label: str, **parts: DataFrame) -> DataFrame:
     """All ``parts`` in one table, with each one's name in the column ``label``."""
     return reduce(DataFrame.unionByName, (rows.withColumn(label, F.lit(name)) for name, rows in parts.items()))

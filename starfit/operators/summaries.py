@@ -48,7 +48,8 @@ def first_half_star(ratings: DataFrame) -> DataFrame:
     counts = ratings.withColumn("first_ts", first).selectExpr(
         "min(first_ts) AS first_ts", "count(*) AS n", "count_if(ts >= first_ts) AS n_from"
     )
-    return counts.selectExpr("first_ts", "timestamp_seconds(first_ts) AS first_time", "n - n_from AS n_before", "n_from")
+    first_time = "timestamp_seconds(first_ts) AS first_time"
+    return counts.selectExpr("first_ts", first_time, "n - n_from AS n_before", "n_from")
 
 
 def genre_combinations(ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -70,6 +71,23 @@ def genre_vocabulary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return rank_all(genres, ["genre"], "place").selectExpr("genre", "INT(place) AS place", "n_items")
 
 
+def genre_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per single ``genre``: its rated items, their ``n`` ratings, the ``avg_rating`` and its standard error ``se``."""
+    sums = ("count(*) AS n", "sum(rating) AS total", "sum(rating * rating) AS squares")
+    items = ratings.groupBy("item_id").agg(*map(F.expr, sums)).join(movies, "item_id")
+    genres = items.withColumn("genre", F.explode(split_genres(F.col("genres")))).groupBy("genre")
+    totals = genres.agg(F.count("*").alias("n_items"), *(F.sum(name).alias(name) for name in ("n", "total", "squares")))
+    se = "sqrt(try_divide(greatest(squares - total * total / n, 0), n - 1) / n) AS se"
+    return totals.selectExpr("genre", "n_items", "n", "total / n AS avg_rating", se)
+
+
+def set_sizes(ratings: DataFrame, by: str) -> DataFrame:
+    """For each value of ``by``: the numbers of ratings, users and items, ratings per item, and the mean rating."""
+    counts = ("count(*) AS n_ratings", "count(DISTINCT user_id) AS n_users", "count(DISTINCT item_id) AS n_items")
+    means = ("count(*) / count(DISTINCT item_id) AS ratings_per_item", "avg(rating) AS avg_rating")
+    return ratings.groupBy(by).agg(*map(F.expr, counts + means))
+
+
 def dataset_summary(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row: the time span, the numbers of ratings, items, users and genre strings, and the busiest day."""
     items = ratings.groupBy("item_id").agg(*map(F.expr, ("count(*) AS n", "min(ts) AS first", "max(ts) AS last")))

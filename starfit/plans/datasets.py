@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.concurrency import run_concurrently
 from starfit.operators.joins import with_catalog
-from starfit.operators.splits import DEFAULT_SEED, holdout_split, validation_split
+from starfit.operators.splits import DEFAULT_SEED, holdout_split, three_sets
 from starfit.sources import exports
 from starfit.sources.scratch import scratch_scope
 from starfit.sources.snapshots import Snapshot, find_finished, publish
@@ -33,9 +33,6 @@ def prepare_dataset(spark: SparkSession, ratings_source: str, movies_source: str
 
 
 def store_three_way_split(ratings: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Snapshot:
-    """Publish ``train``, ``validation`` and ``holdout``: about 80, 10 and 10 percent, without cold starts."""
+    """Publish ``train``, ``validation`` and ``holdout`` so that each can be read alone."""
     with scratch_scope(ratings.sparkSession):
-        outer = holdout_split(ratings)
-        inner = validation_split(outer.kept, seed)
-        sets = {"train": inner.kept, "validation": inner.held_out, "holdout": outer.held_out}
-        return publish(ratings.sparkSession, output, sets, {"seed": seed})
+        return publish(ratings.sparkSession, output, three_sets(ratings, seed), {"seed": seed})

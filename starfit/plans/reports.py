@@ -14,7 +14,7 @@ from starfit.model.rankings import FAN_GENRES, top_fans, top_items
 from starfit.model.rating_model import FittedTerms
 from starfit.model.recommend import Recommender
 from starfit.operators import histograms, summaries
-from starfit.operators.splits import DEFAULT_SEED, Split, stack, validation_split
+from starfit.operators.splits import DEFAULT_SEED, stack
 from starfit.plans.tuning import parameter_ledger, score_ledger
 from starfit.sources.scratch import materialize, scratch_scope
 from starfit.sources.snapshots import Snapshot, publish
@@ -55,26 +55,21 @@ def exploration_overview(report: Snapshot) -> DataFrame:
     return stack("section_name", **sections).select("section_name", "label", "n")
 
 
-def write_model_report(dev: DataFrame, movies: DataFrame, output: str, seed: int = DEFAULT_SEED) -> Snapshot:
-    """Tune the model on a development set, and publish its rankings, curves, ledgers and diagnostics."""
-    spark = dev.sparkSession
-    with scratch_scope(spark):
-        split = validation_split(dev, seed)
-        of_model, of_ratings = run_concurrently(
-            spark, lambda: _model_tables(split, movies, seed), lambda: _raw_rating_trends(split, movies)
-        )
-        return publish(spark, output, of_model | of_ratings, {"seed": seed})
+def write_model_report(fit: ModelFit, output: str, seed: int = DEFAULT_SEED) -> Snapshot:
+    """Publish the rankings, curves, ledgers and diagnostics of a fit on the validation split with this ``seed``."""
+    spark = fit.ratings.sparkSession
+    of_model, of_ratings = run_concurrently(spark, lambda: _model_tables(fit, seed), lambda: _raw_trends(fit))
+    return publish(spark, output, of_model | of_ratings, {"seed": seed})
 
 
-def _model_tables(split: Split, movies: DataFrame, seed: int) -> dict[str, DataFrame]:
-    fit = ModelFit(split.rows, movies, presets={})
+def _model_tables(fit: ModelFit, seed: int) -> dict[str, DataFrame]:
     residuals = materialize(diagnostics.residual_by_stage(fit))
     return {
         **{f"curve_{name}": fit.tune(name).curve for name in GRIDS},
-        "parameters": parameter_ledger(movies.sparkSession, fit, seed),
+        "parameters": parameter_ledger(fit, seed),
         "scores": score_ledger(fit),
-        "items_raw": top_items(fit, movies, regularized=False),
-        "items_regularized": top_items(fit, movies, regularized=True),
+        "items_raw": top_items(fit, fit.movies, regularized=False),
+        "items_regularized": top_items(fit, fit.movies, regularized=True),
         **{f"{genres.lower()}_fans": top_fans(fit, [genres]) for genres in FAN_GENRES},
         "residual_by_stage": residuals,
         "residual_stage_trend": diagnostics.stage_trend(residuals),
@@ -83,9 +78,9 @@ def _model_tables(split: Split, movies: DataFrame, seed: int) -> dict[str, DataF
     }
 
 
-def _raw_rating_trends(split: Split, movies: DataFrame) -> dict[str, DataFrame]:
-    window_means = materialize(diagnostics.split_window_means(split))
-    profile = materialize(summaries.item_profile(split.kept, movies))
+def _raw_trends(fit: ModelFit) -> dict[str, DataFrame]:
+    window_means = materialize(diagnostics.split_window_means(fit.ratings))
+    profile = materialize(summaries.item_profile(fit.ratings.where("NOT held_out"), fit.movies))
     return {
         "window_means": window_means,
         "window_mean_trend": diagnostics.time_trend(window_means),
@@ -110,11 +105,13 @@ def fan_recommendations(model: FittedTerms, movies: DataFrame, genres: Sequence[
     fans = materialize(top_fans(model, genres, k=1).select(F.col("genres").alias("fan_of"), "user_id"))
     recommender = Recommender(model, movies, users=fans)
     lists = stack("model_name", baseline=recommender.baseline(), personalized=recommender.personalized())
-    return lists.join(fans, "user_id").select("fan_of", "model_name", "place", "user_id", "item_id", "title", "prediction")
+    columns = ("fan_of", "model_name", "place", "user_id", "item_id", "title", "prediction")
+    return lists.join(fans, "user_id").select(*columns)
 
 
-def publish_recommendations(model: FittedTerms, movies: DataFrame, rated: DataFrame, output: str, k: int = 10) -> Snapshot:
+def publish_recommendations(
+    model: FittedTerms, movies: DataFrame, rated: DataFrame, output: str, k: int = 10
+) -> Snapshot:
     """Publish as ``recommendations`` every user's best ``k`` items among those they have not ``rated``."""
-    with scratch_scope(movies.sparkSession):
-        lists = Recommender(model, movies, k=k).personalized(exclude=rated)
-        return publish(movies.sparkSession, output, {"recommendations": lists})
+    lists = Recommender(model, movies, k=k).personalized(exclude=rated)
+    return publish(movies.sparkSession, output, {"recommendations": lists})

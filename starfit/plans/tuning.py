@@ -3,7 +3,7 @@
 Parameters are chosen greedily, in the model's order, each on top of the earlier choices. Nothing here ever
 receives the holdout. A run's folder holds::
 
-    split/               train, validation and the items' genres
+    split/               train, validation and the catalog
     sweeps/<parameter>/  the curve and the choice
     ledgers/             the parameters and the validation scores
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starfit.model.evaluation import error_ladder
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import GRIDS
-from starfit.operators.splits import DEFAULT_SEED, side_by_side, validation_split
+from starfit.operators.splits import DEFAULT_SEED, side_by_side, stack, validation_split
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import scratch_scope
 from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_latest, publish
@@ -26,11 +26,18 @@ from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open
 SCORE_PLACES = 5
 
 
-def parameter_ledger(spark: SparkSession, fit: ModelFit, seed: int) -> DataFrame:
-    """``step``, ``param_name`` and ``param_value`` of the seed and the six parameters, with each sweep's best ``rmse``."""
+def parameter_ledger(fit: ModelFit, seed: int) -> DataFrame:
+    """``step``, ``param_name`` and ``param_value`` of the seed and the six parameters, with their sweeps' ``rmse``."""
     rows = [("seed", seed, None), *((name, fit.parameter(name), fit.tuned_rmse(name)) for name in GRIDS)]
     numbered = [(step, name, float(value), rmse) for step, (name, value, rmse) in enumerate(rows, start=1)]
-    return literal_table(spark, numbered, "step int, param_name string, param_value double, rmse double")
+    schema = "step int, param_name string, param_value double, rmse double"
+    return literal_table(fit.ratings.sparkSession, numbered, schema)
+
+
+def all_curves(fit: ModelFit) -> DataFrame:
+    """The curves of all six sweeps in one table, told apart by ``param_name``."""
+    curves = stack("param_name", **{name: fit.tune(name).curve for name in GRIDS})
+    return curves.selectExpr("param_name", "grid_index", "DOUBLE(candidate) AS candidate", "rmse", "is_best")
 
 
 def score_ledger(fit: ModelFit) -> DataFrame:
@@ -39,7 +46,7 @@ def score_ledger(fit: ModelFit) -> DataFrame:
 
 
 def run_summary(ledgers: Snapshot, holdout: DataFrame | None = None) -> DataFrame:
-    """A run's ledgers, and its ``holdout`` score if it has one, as ``section_name``, ``step``, ``label``, ``amount``."""
+    """A run's ledgers, and any ``holdout`` score, as ``section_name``, ``step``, ``label`` and ``amount``."""
     sections = [
         ledgers.table("parameters").selectExpr("'parameter'", "step", "param_name", "param_value"),
         ledgers.table("scores").selectExpr("'validation'", "step", "model_name", "rmse"),
@@ -57,6 +64,11 @@ class TuningRun:
         saved = (find_latest(spark, stage) for stage in self._stages.values())
         self.attempt = 1 + max((stage.info["attempt"] for stage in saved if stage), default=0)
 
+    @property
+    def seed(self) -> int:
+        """The seed of the saved split."""
+        return open_latest(self._spark, self._stages["seed"]).info["value"]
+
     def split(self, dev: DataFrame, movies: DataFrame, seed: int = DEFAULT_SEED, source: Any = None) -> None:
         """Divide ``dev`` into train and validation and save both.
 
@@ -68,7 +80,7 @@ class TuningRun:
             return
         with scratch_scope(self._spark):
             sets = validation_split(dev, seed)
-            tables = {"train": sets.kept, "validation": sets.held_out, "movies": movies.select("item_id", "genres")}
+            tables = {"train": sets.kept, "validation": sets.held_out, "movies": movies}
             self._save("seed", tables, made_from, value=seed)
 
     def sweep(self, presets: Mapping[str, float] | None = None, stop_after: str | None = None) -> ModelFit:
@@ -94,11 +106,11 @@ class TuningRun:
         made_from = {"split": split.path} | fit.parameters
         if finished := find_finished(self._spark, f"{self._folder}/ledgers", made_from):
             return finished
-        tables = {"parameters": parameter_ledger(self._spark, fit, split.info["value"]), "scores": score_ledger(fit)}
+        tables = {"parameters": parameter_ledger(fit, self.seed), "scores": score_ledger(fit)}
         return publish(self._spark, f"{self._folder}/ledgers", tables, {"made_from": made_from})
 
     def progress(self) -> DataFrame:
-        """Every saved choice: its ``step``, name and value, the ``attempt`` that saved it, and its ``n_candidates``."""
+        """Every saved choice: ``step``, name and value, the ``attempt`` that saved it, and its ``n_candidates``."""
         rows = []
         for step, (name, stage) in enumerate(self._stages.items(), start=1):
             if saved := find_latest(self._spark, stage):

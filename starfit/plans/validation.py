@@ -15,7 +15,7 @@ from starfit.model.evaluation import held_out_error, held_out_errors
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
 from starfit.operators.joins import lookup, measured
-from starfit.operators.skew import key_sample
+from starfit.operators.skew import KeySample
 from starfit.operators.splits import DEFAULT_SEED, validation_split
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize, scratch_scope
@@ -24,20 +24,20 @@ from starfit.sources.tables import RATING_COLUMNS
 
 def seed_stability(dev: DataFrame, movies: DataFrame, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Split and tune once per seed. Each seed is scored with its own parameters and with those of the first seed."""
-    spark = dev.sparkSession
-    splits = dict(zip(seeds, map_concurrently(spark, lambda seed: validation_split(dev, seed), seeds)))
-
-    def run(seed: int, params_from: int, presets: Mapping[str, float]) -> tuple:
-        with scratch_scope(spark):
-            fit = ModelFit(splits[seed].rows, movies, presets)
-            error = held_out_error(fit) if presets else fit.tuned_rmse("loess_span")
-            return seed, params_from, *fit.parameters.values(), error
-
-    own = map_concurrently(spark, lambda seed: run(seed, seed, {}), seeds)
-    first = dict(zip(GRIDS, own[0][2:]))
-    borrowed = map_concurrently(spark, lambda seed: run(seed, seeds[0], first), seeds[1:])
+    spark, first_seed = dev.sparkSession, seeds[0]
+
+    def tune(seed: int) -> tuple[ModelFit, float | None]:
+        fit = ModelFit(validation_split(dev, seed).rows, movies, presets={})
+        return fit, fit.tuned_rmse("loess_span")
+
+    with scratch_scope(spark):
+        fits, own_errors = zip(*map_concurrently(spark, tune, seeds))
+        borrowed = fits[0].parameters
+        errors = map_concurrently(spark, lambda fit: held_out_error(ModelFit(fit.ratings, movies, borrowed)), fits[1:])
+        rows = [(seed, seed, *fit.parameters.values(), error) for seed, fit, error in zip(seeds, fits, own_errors)]
+    rows += [(seed, first_seed, *borrowed.values(), error) for seed, error in zip(seeds[1:], errors)]
     parameters = ", ".join(f"{name} {'bigint' if name == 'time_window' else 'double'}" for name in GRIDS)
-    return literal_table(spark, own + borrowed, f"seed int, params_from int, {parameters}, rmse double")
+    return literal_table(spark, rows, f"seed int, params_from int, {parameters}, rmse double")
 
 
 def cross_validate(
@@ -48,15 +48,17 @@ def cross_validate(
     parameters: Mapping[str, float] = DEFAULT_PARAMETERS,
 ) -> DataFrame:
     """Per ``fold``, the error of the full model fitted on the other folds. Cold rows are counted, not scored."""
-    rows, sizes = _mark_warm(dev, seeded_choice(f"fold:{seed}", n_folds), known="{first} < {last}")
+    spark = dev.sparkSession
 
-    def run(fold: int) -> tuple:
-        with scratch_scope(dev.sparkSession):
+    def score(fold: int) -> tuple:
+        with scratch_scope(spark):
             fit = ModelFit(_hold_out(rows, fold), movies, parameters)
             return fold, fit.totals.n, *sizes.get(fold, (0, 0)), held_out_error(fit)
 
-    scores = map_concurrently(dev.sparkSession, run, range(1, n_folds + 1))
-    return literal_table(dev.sparkSession, scores, "fold int, n_train bigint, n_scored bigint, n_cold bigint, rmse double")
+    with scratch_scope(spark):
+        rows, sizes = _mark_warm(dev, seeded_choice(f"fold:{seed}", n_folds), known="{first} < {last}")
+        scores = map_concurrently(spark, score, range(1, n_folds + 1))
+    return literal_table(spark, scores, "fold int, n_train bigint, n_scored bigint, n_cold bigint, rmse double")
 
 
 def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, float] = DEFAULT_PARAMETERS) -> DataFrame:
@@ -64,18 +66,20 @@ def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, flo
 
     The time and popularity terms are left out: they describe the past and say nothing about a new year.
     """
-    rows, sizes = _mark_warm(ratings, utc_year(F.col("ts")), known="{first} < part")
-    variants = ("mean", "genre", "user_genre_reg")
+    spark, variants = ratings.sparkSession, ("mean", "genre", "user_genre_reg")
 
-    def run(year: int) -> tuple:
-        with scratch_scope(ratings.sparkSession):
+    def score(year: int) -> tuple:
+        with scratch_scope(spark):
             fit = ModelFit(_hold_out(rows.where(f"part <= {year}"), year), movies, parameters)
             errors = held_out_errors(fit, variants).first()
             return year, fit.totals.n, *sizes[year], *(errors[name] for name in variants)
 
+    with scratch_scope(spark):
+        rows, sizes = _mark_warm(ratings, utc_year(F.col("ts")), known="{first} < part")
+        scores = map_concurrently(spark, score, sorted(sizes)[1:])
     return literal_table(
-        ratings.sparkSession,
-        map_concurrently(ratings.sparkSession, run, sorted(sizes)[1:]),
+        spark,
+        scores,
         "rating_year int, n_train bigint, n_scored bigint, n_cold bigint, "
         "rmse_mean double, rmse_baseline double, rmse_personalized double",
     )
@@ -96,7 +100,7 @@ def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame,
     rows = parted
     for key in ("user_id", "item_id"):
         extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))
-        rows = lookup(rows, measured(extent), [key], key_sample(ratings))
+        rows = lookup(rows, measured(extent), [key], KeySample(ratings))
     warm = " AND ".join(known.format(first=f"{key}_first", last=f"{key}_last") for key in ("user_id", "item_id"))
     rows = materialize(rows.selectExpr(*parted.columns, f"{warm} AS warm"))
     sizes = rows.groupBy("part").agg(F.expr("count_if(warm)"), F.expr("count_if(NOT warm)")).collect()

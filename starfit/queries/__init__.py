@@ -17,6 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
+_QUERY_SIGNATURE = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
 
 
 def all_queries() -> dict[str, Query]:
@@ -26,5 +27,10 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and function.__annotations__.get("return") is DataFrame
+        if function.__module__ == module.__name__ and function.__annotations__ == _QUERY_SIGNATURE
     }
+
+
+def statement_of(query: Query) -> str | None:
+    """The SQL statement beside a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

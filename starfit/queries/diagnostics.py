@@ -18,7 +18,7 @@ _WIDTHS_UP_TO_A_WEEK = (*TIME_WINDOWS, 604_800)
 
 def window_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating in eight-minute windows, separately for train and validation."""
-    return diagnostics.split_window_means(train_and_validation(spark, data_dir))
+    return diagnostics.split_window_means(train_and_validation(spark, data_dir).rows)
 
 
 _BOTH_SETS = "(SELECT *, 'train' AS split_name FROM train UNION ALL SELECT *, 'validation' FROM validation)"
@@ -39,10 +39,13 @@ scored AS (
     SELECT candidate, floor(ts / candidate) AS bucket, rating,
            avg(rating) FILTER (split_name = 'train') OVER (PARTITION BY candidate, floor(ts / candidate)) AS train_mean
     FROM {_BOTH_SETS}, {sql.grid(_WIDTHS_UP_TO_A_WEEK)} QUALIFY split_name = 'validation'),
-shared AS (SELECT candidate, bucket, train_mean, avg(rating) AS own_mean FROM scored WHERE train_mean IS NOT NULL GROUP BY ALL),
+shared AS (
+    SELECT candidate, bucket, train_mean, avg(rating) AS own_mean FROM scored WHERE train_mean IS NOT NULL
+    GROUP BY ALL),
 agreement AS (
     SELECT candidate, count(*) AS n,
-           if(min(train_mean) < max(train_mean) AND min(own_mean) < max(own_mean), corr(train_mean, own_mean), NULL) AS correlation
+           if(min(train_mean) < max(train_mean) AND min(own_mean) < max(own_mean), corr(train_mean, own_mean), NULL)
+               AS correlation
     FROM shared GROUP BY ALL),
 errors AS (
     SELECT candidate, sqrt(avg(pow(rating - coalesce(train_mean, (SELECT avg(rating) FROM train)), 2))) AS rmse
@@ -71,10 +74,13 @@ def loess_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 _ALL_SPANS = f"SELECT candidate AS span FROM {sql.grid(SPANS)}"
 LOESS_FIT_SQL = f"""
 WITH {sql.USABLE},
-points AS (SELECT x, avg(rating) AS y FROM (SELECT rating, count(*) OVER (PARTITION BY item_id) AS x FROM usable) GROUP BY ALL)
+points AS (
+    SELECT x, avg(rating) AS y FROM (SELECT rating, count(*) OVER (PARTITION BY item_id) AS x FROM usable)
+    GROUP BY ALL)
 SELECT CAST(span * 10 - 1 AS INTEGER) AS grid_index, target AS x, span, max(y) FILTER (weights.x = target) AS y,
        sum(weight * weights.y) AS fitted
-FROM ({sql.loess_weights("FROM points", "SELECT x AS target FROM points", _ALL_SPANS)}) AS weights GROUP BY span, target"""
+FROM ({sql.loess_weights("FROM points", "SELECT x AS target FROM points", _ALL_SPANS)}) AS weights
+GROUP BY span, target"""
 
 
 def residual_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +89,8 @@ def residual_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESIDUAL_BY_STAGE_SQL = f"WITH {FITTED} " + " UNION ALL ".join(
-    f"SELECT '{stage}' AS stage, item_id, count(*) AS n, avg(residual) AS avg_residual FROM after_{stage} GROUP BY item_id"
+    f"SELECT '{stage}' AS stage, item_id, count(*) AS n, avg(residual) AS avg_residual "
+    f"FROM after_{stage} GROUP BY item_id"
     for stage in ("mean", "item", "user", "user_genre")
 )
 
@@ -99,7 +106,8 @@ def residual_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RESIDUAL_BY_POPULARITY_SQL = f"""
-WITH {FITTED} SELECT item_n AS n, count(DISTINCT item_id) AS n_items, avg(residual) AS avg_bias FROM after_time GROUP BY ALL"""
+WITH {FITTED} SELECT item_n AS n, count(DISTINCT item_id) AS n_items, avg(residual) AS avg_bias FROM after_time
+GROUP BY ALL"""
 
 
 def residual_popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +123,8 @@ targets AS (
     FROM count_points, range(80) AS steps(step) GROUP BY step),
 own AS (
     SELECT sum(((x = target)::DOUBLE - weight) * y) AS error, sum(pow((x = target)::DOUBLE - weight, 2)) AS freedom
-    FROM ({sql.loess_weights("FROM count_points", "SELECT x AS target FROM count_points", _DEFAULT_SPAN)}) GROUP BY target),
+    FROM ({sql.loess_weights("FROM count_points", "SELECT x AS target FROM count_points", _DEFAULT_SPAN)})
+    GROUP BY target),
 noise AS (SELECT if(sum(freedom) < 1e-6, NULL, sum(error * error) / sum(freedom)) AS variance FROM own)
 SELECT point_index, target AS x, sum(weight * y) AS fitted, sqrt(sum(weight * weight) * (FROM noise)) AS se
 FROM ({sql.loess_weights("FROM count_points", "FROM targets", _DEFAULT_SPAN)}) JOIN targets USING (target)

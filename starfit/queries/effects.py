@@ -40,7 +40,8 @@ def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 USER_EFFECT_SQL = f"""
-WITH {FITTED} SELECT DISTINCT user_id, user_n AS n, user_total / user_n AS effect_raw, b_user AS effect FROM after_user"""
+WITH {FITTED} SELECT DISTINCT user_id, user_n AS n, user_total / user_n AS effect_raw, b_user AS effect
+FROM after_user"""
 
 
 def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,8 @@ def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 GENRE_EFFECT_SQL = f"""
 WITH {FITTED}
-SELECT DISTINCT genres, genre_n AS n, b_genre AS effect, genre_total / (genre_n + 10) AS effect_shrunk FROM after_genre"""
+SELECT DISTINCT genres, genre_n AS n, b_genre AS effect, genre_total / (genre_n + 10) AS effect_shrunk
+FROM after_genre"""
 
 
 def user_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +65,8 @@ def user_genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 USER_GENRE_EFFECT_SQL = f"""
 WITH {FITTED}
-SELECT DISTINCT user_id, genres, user_genre_n AS n, user_genre_total / user_genre_n AS effect_raw, b_user_genre AS effect
+SELECT DISTINCT user_id, genres, user_genre_n AS n, user_genre_total / user_genre_n AS effect_raw,
+       b_user_genre AS effect
 FROM after_user_genre"""
 
 
@@ -75,7 +78,8 @@ def time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TIME_EFFECT_SQL = f"""
 WITH {FITTED}
-SELECT DISTINCT time_bucket, {sql.instant("time_bucket * 1920")} AS bucket_start, time_n AS n, b_time AS effect FROM after_time"""
+SELECT DISTINCT time_bucket, {sql.instant("time_bucket * 1920")} AS bucket_start, time_n AS n, b_time AS effect
+FROM after_time"""
 
 
 def popularity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +87,8 @@ def popularity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_on_all(spark, data_dir).effects("popularity")
 
 
-POPULARITY_EFFECT_SQL = f"WITH {FITTED} SELECT DISTINCT item_id, item_n AS n, b_popularity AS effect FROM after_popularity"
+POPULARITY_EFFECT_SQL = f"""
+WITH {FITTED} SELECT DISTINCT item_id, item_n AS n, b_popularity AS effect FROM after_popularity"""
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:

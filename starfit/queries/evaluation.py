@@ -47,6 +47,18 @@ def rmse_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 RMSE_LADDER_SQL = f"WITH {VALIDATED} {sql.SCORE_LEDGER}"
 
 
+def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every validation rating with its six effects, prediction and residual, for studying errors row by row."""
+    return evaluation.held_out_predictions(fit_on_train(spark, data_dir))
+
+
+VALIDATION_PREDICTIONS_SQL = f"""
+WITH {VALIDATED}
+SELECT user_id, item_id, rating, ts, b_item, b_user, b_genre, b_user_genre, b_time, b_popularity,
+       mu + b_item + b_user + b_genre + b_user_genre + b_time + b_popularity AS prediction, residual
+FROM after_popularity WHERE held_out"""
+
+
 def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the full model, refitted on the whole development set with frozen parameters."""
     fit = fit_on_dev(spark, data_dir)
@@ -56,7 +68,8 @@ def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FINAL_HOLDOUT_RMSE_SQL = f"""
 WITH {_REFITTED}
-SELECT count(*) AS n_dev, (SELECT count(*) FROM holdout) AS n_holdout, avg(rating) AS mu, ({sql.FULL_MODEL_RMSE}) AS rmse
+SELECT count(*) AS n_dev, (SELECT count(*) FROM holdout) AS n_holdout, avg(rating) AS mu,
+       ({sql.FULL_MODEL_RMSE}) AS rmse
 FROM dev"""
 
 
@@ -81,7 +94,8 @@ def rating_order_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_ORDER_ACCURACY_SQL = f"""
 WITH {_REFITTED},
 scored AS (
-    SELECT user_id, rating, round(b_item + b_genre, 9) AS baseline, round(b_item + b_genre + b_user_genre, 9) AS personalized
+    SELECT user_id, rating, round(b_item + b_genre, 9) AS baseline,
+           round(b_item + b_genre + b_user_genre, 9) AS personalized
     FROM after_user_genre WHERE held_out)
 SELECT user_id, count(*) AS n_pairs, count(*) FILTER (high.baseline > low.baseline) AS baseline_right,
        count(*) FILTER (high.personalized > low.personalized) AS personalized_right
@@ -102,7 +116,8 @@ def _fold_score(fold: int) -> str:
 
 
 KFOLD_CROSS_VALIDATION_SQL = f"""
-WITH {sql.TWO_SETS}, folded AS MATERIALIZED (SELECT *, 1 + ('0x' || {sql.digest("fold:1")}[:8])::BIGINT % 5 AS fold FROM dev)
+WITH {sql.TWO_SETS}, folded AS MATERIALIZED (SELECT *, 1 + ('0x' || {sql.digest("fold:1")}[:8])::BIGINT % 5 AS fold
+    FROM dev)
 {" UNION ALL ".join(map(_fold_score, range(1, 6)))}"""
 
 

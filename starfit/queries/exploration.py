@@ -40,7 +40,8 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DATASET_SUMMARY_SQL = f"""
-WITH {USABLE}, busiest AS (SELECT {NEAREST_DAY} AS day, count(*) AS n FROM usable GROUP BY ALL ORDER BY n DESC, day LIMIT 1)
+WITH {USABLE}, busiest AS (SELECT {NEAREST_DAY} AS day, count(*) AS n FROM usable
+    GROUP BY ALL ORDER BY n DESC, day LIMIT 1)
 SELECT {instant("min(ts)")} AS first_time, {instant("max(ts)")} AS last_time,
        date_diff('day', first_time::DATE, last_time::DATE) + 1 AS days_spanned,
        count(*) AS n_ratings, count(DISTINCT item_id) AS n_items, count(DISTINCT user_id) AS n_users,
@@ -119,7 +120,8 @@ def first_and_last_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FIRST_AND_LAST_RATINGS_SQL = f"""
 WITH {USABLE}
-SELECT side, CAST(row_number() OVER (PARTITION BY side ORDER BY sign * ts, user_id, item_id, rating) AS INTEGER) AS place,
+SELECT side, CAST(row_number() OVER (PARTITION BY side ORDER BY sign * ts, user_id, item_id, rating) AS INTEGER)
+       AS place,
        user_id, item_id, rating, ts, title, genres
 FROM usable LEFT JOIN movies USING (item_id), (VALUES ('first', 1), ('last', -1)) AS sides(side, sign)
 QUALIFY place <= 10"""
@@ -137,6 +139,19 @@ FROM (SELECT item_id, unnest(string_split(genres, '|')) AS genre FROM movies SEM
 WHERE genre != '' GROUP BY genre"""
 
 
+def genre_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much and how well each single genre is rated, whichever other genres it is combined with."""
+    return summaries.genre_profile(read_usable_ratings(spark, data_dir), read_movies(spark, data_dir))
+
+
+GENRE_RATING_PROFILE_SQL = f"""
+WITH {USABLE}
+SELECT genre, count(DISTINCT item_id) AS n_items, count(*) AS n, avg(rating) AS avg_rating,
+       stddev_samp(rating) / sqrt(n) AS se
+FROM usable JOIN (SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS genre FROM movies) USING (item_id)
+WHERE genre != '' GROUP BY genre"""
+
+
 def top_genre_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten genre combinations with the most ratings."""
     return summaries.top_genre_combinations(read_usable_ratings(spark, data_dir), read_movies(spark, data_dir))
@@ -155,7 +170,8 @@ def item_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ITEM_RATING_PROFILE_SQL = f"""
 WITH {USABLE}
-SELECT item_id, title, genres, count(*) AS n, avg(rating) AS avg_rating FROM usable LEFT JOIN movies USING (item_id) GROUP BY ALL"""
+SELECT item_id, title, genres, count(*) AS n, avg(rating) AS avg_rating FROM usable LEFT JOIN movies USING (item_id)
+GROUP BY ALL"""
 
 
 def item_count_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,9 +53,11 @@ def top_genre_fans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 KEENEST_FANS = """
-SELECT genres, CAST(row_number() OVER (PARTITION BY genres ORDER BY round(effect, 9) DESC, user_id) AS INTEGER) AS place,
+SELECT genres, CAST(row_number() OVER (PARTITION BY genres ORDER BY round(effect, 9) DESC, user_id) AS INTEGER)
+       AS place,
        user_id, n, effect
-FROM (SELECT DISTINCT genres, user_id, user_genre_n AS n, b_user_genre AS effect FROM after_user_genre WHERE NOT held_out)
+FROM (SELECT DISTINCT genres, user_id, user_genre_n AS n, b_user_genre AS effect FROM after_user_genre
+    WHERE NOT held_out)
 WHERE genres IN ('Drama', 'Comedy') QUALIFY place <= 10"""
 TOP_GENRE_FANS_SQL = f"WITH {FITTED} {KEENEST_FANS}"
 
@@ -64,7 +66,8 @@ def scored_catalog(liking: str, condition: str = "true") -> str:
     """SQL that scores every item for every user who meets ``condition``, and keeps each user's best ten."""
     return f"""
 SELECT user_id,
-       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(merit + {liking}, 9) DESC, item_id) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(merit + {liking}, 9) DESC, item_id) AS INTEGER)
+           AS place,
        item_id, title, level + merit + {liking} AS prediction
 FROM (FROM (SELECT DISTINCT user_id, mu + b_user AS level FROM after_user),
            (SELECT DISTINCT item_id, title, genres, b_item + b_genre AS merit FROM after_genre))
@@ -114,3 +117,13 @@ compared AS (
     SELECT count(common.place)::INTEGER AS n_shared, bool_and(common.place IS NOT DISTINCT FROM own.place) AS identical
     FROM own LEFT JOIN common USING (user_id, item_id) GROUP BY user_id)
 SELECT n_shared, count(*) AS n_users, count(*) FILTER (identical) AS n_identical FROM compared GROUP BY ALL"""
+
+
+def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """To how many users each item is recommended, which shows how much of the catalog the lists draw on."""
+    return Recommender(fit_on_all(spark, data_dir), read_movies(spark, data_dir)).reach()
+
+
+RECOMMENDATION_REACH_SQL = f"""
+SELECT item_id, title, count(*) AS n_users, count(*) FILTER (place = 1) AS n_first, avg(place) AS avg_place
+FROM ({RECOMMEND_PERSONALIZED_SQL}) GROUP BY ALL"""

@@ -7,7 +7,7 @@ from starfit.plans import reports
 from starfit.queries import exploration, sql
 from starfit.queries.recommendations import BEST_RAW_ITEMS, BEST_REGULARIZED_ITEMS, KEENEST_FANS, LIKING, scored_catalog
 from starfit.queries.splits import dev_and_holdout, train_and_validation
-from starfit.queries.tuning import TUNED
+from starfit.queries.tuning import TUNED, tune_on_train
 from starfit.sources.scratch import scratch_folder
 from starfit.sources.tables import read_movies
 
@@ -33,8 +33,7 @@ FROM (
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the model, write its rankings and diagnostics, and return its four top-ten lists as read back."""
-    dev, movies = dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir)
-    return reports.model_overview(reports.write_model_report(dev, movies, scratch_folder(spark)))
+    return reports.model_overview(reports.write_model_report(tune_on_train(spark, data_dir), scratch_folder(spark)))
 
 
 MODEL_REPORT_SQL = f"""
@@ -52,7 +51,8 @@ def fan_recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _IS_FAN = "user_id IN (SELECT user_id FROM fans)"
 FAN_RECOMMENDATION_REPORT_SQL = f"""
-WITH {sql.THREE_SETS}, {sql.model("train")}, fans AS (SELECT genres AS fan_of, user_id FROM ({KEENEST_FANS}) WHERE place = 1)
+WITH {sql.THREE_SETS}, {sql.model("train")}, fans
+    AS (SELECT genres AS fan_of, user_id FROM ({KEENEST_FANS}) WHERE place = 1)
 SELECT fan_of, model_name, place, user_id, item_id, title, prediction
 FROM fans JOIN (SELECT *, 'baseline' AS model_name FROM ({scored_catalog("0", _IS_FAN)})
                 UNION ALL SELECT *, 'personalized' FROM ({scored_catalog(LIKING, _IS_FAN)})) USING (user_id)"""

@@ -2,8 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starfit.operators import sampling
-from starfit.operators.splits import HOLDOUT_ONE_IN, HOLDOUT_SALT, Split, holdout_split, stack, validation_split
+from starfit.operators import sampling, summaries
+from starfit.operators.splits import (
+    HOLDOUT_ONE_IN,
+    HOLDOUT_SALT,
+    Split,
+    holdout_split,
+    stack,
+    three_sets,
+    validation_split,
+)
 from starfit.plans.datasets import store_three_way_split
 from starfit.queries.sql import THREE_SETS, TWO_SETS
 from starfit.sources.scratch import scratch_folder
@@ -52,3 +60,15 @@ WITH {THREE_SETS}
 SELECT *, 'train' AS split_name FROM train
 UNION ALL SELECT *, 'validation' FROM validation
 UNION ALL SELECT *, 'holdout' FROM holdout"""
+
+
+def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, density and mean rating of the three sets. Ratings per item tell how much shrinkage will matter."""
+    sets = stack("split_name", **three_sets(read_usable_ratings(spark, data_dir)))
+    return summaries.set_sizes(sets, "split_name")
+
+
+SPLIT_SUMMARY_SQL = f"""
+SELECT split_name, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_items,
+       n_ratings / n_items AS ratings_per_item, avg(rating) AS avg_rating
+FROM ({THREE_WAY_SPLIT_SQL}) GROUP BY split_name"""

@@ -28,7 +28,8 @@ def digest(salt: str) -> str:
 def draw(source: str, one_in: int, salt: str, kept: str, held_out: str) -> str:
     """A warm-start split of ``source``, and ``<held_out>_draw`` with each row's stratum and flags."""
     return f"""
-{held_out}_breaks AS (SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS breaks FROM {source}),
+{held_out}_breaks AS (
+    SELECT list_sort(list_distinct(quantile_cont(rating, [0, 0.25, 0.5, 0.75, 1]))) AS breaks FROM {source}),
 {held_out}_strata AS (
     SELECT user_id, item_id, rating, ts, CAST(greatest(1, len([b FOR b IN breaks IF b < rating])) AS INTEGER) AS stratum
     FROM {source}, {held_out}_breaks),
@@ -67,7 +68,8 @@ def curve(errors: str, values: Sequence[float]) -> str:
     SELECT grid_index, candidate, rmse, grid_index = coalesce(min(grid_index) FILTER (good) OVER (), 0) AS is_best
     FROM (SELECT *, rmse <= min(rmse) OVER () + 1e-12 AS good
           FROM {grid(values)}
-          LEFT JOIN (SELECT grid_index, sqrt(favg(error * error)) AS rmse FROM ({errors}) GROUP BY ALL) USING (grid_index))"""
+          LEFT JOIN (SELECT grid_index, sqrt(favg(error * error)) AS rmse FROM ({errors}) GROUP BY ALL)
+          USING (grid_index))"""
 
 
 def loess_weights(points: str, targets: str, spans: str) -> str:
@@ -83,7 +85,8 @@ def loess_weights(points: str, targets: str, spans: str) -> str:
         SELECT *, max(distance) FILTER (nearness = size) {fit} AS reach, x - max(x) FILTER (nearness = 1) {fit} AS z
         FROM pairs),
     kernel AS (
-        SELECT *, if(distance < reach, pow(1 - pow(distance / reach, 3), 3), 0) AS w FROM reached WHERE nearness <= size),
+        SELECT *, if(distance < reach, pow(1 - pow(distance / reach, 3), 3), 0) AS w FROM reached
+        WHERE nearness <= size),
     line AS (SELECT *, z - sum(w * z) {fit} / sum(w) {fit} AS p1, count_if(w > 0) {fit} AS n_weighted FROM kernel),
     bend AS (
         SELECT *, p1 + target - x AS t1, sum(w * pow(p1, 3)) {fit} / sum(w * p1 * p1) {fit} AS tilt,
@@ -151,7 +154,8 @@ after_mean AS MATERIALIZED (
 {keyed("user_genre", "after_genre", "user_id, genres")}, {swept("user_genre")},
 {applied("user_genre", f"coalesce({shrunk('user_genre')}, 0)")},
 time_window_curve AS MATERIALIZED ({curve(window_errors, GRIDS["time_window"])}),
-bucketed AS (SELECT *, CAST(floor(ts / {parameter("time_window", presets)}) AS BIGINT) AS time_bucket FROM after_user_genre),
+bucketed AS (
+    SELECT *, CAST(floor(ts / {parameter("time_window", presets)}) AS BIGINT) AS time_bucket FROM after_user_genre),
 {keyed("time", "bucketed", "time_bucket")}, {applied("time", "coalesce(time_total / time_n, 0)")},
 count_points AS MATERIALIZED (SELECT item_n AS x, favg(residual) AS y FROM after_time WHERE NOT held_out GROUP BY ALL),
 loess_span_curve AS MATERIALIZED ({curve(span_errors, GRIDS["loess_span"])}),
@@ -183,7 +187,8 @@ _SQUARED_ERRORS = {
     "popularity": "pow(residual, 2)",
 }
 SCORE_LEDGER = " UNION ALL ".join(
-    f"SELECT {step} AS step, '{name}' AS model_name, round(sqrt(favg({error})), 5) AS rmse FROM after_popularity WHERE held_out"
+    f"SELECT {step} AS step, '{name}' AS model_name, round(sqrt(favg({error})), 5) AS rmse "
+    "FROM after_popularity WHERE held_out"
     for step, (name, error) in enumerate(_SQUARED_ERRORS.items(), start=1)
 )
 FULL_MODEL_RMSE = "SELECT sqrt(favg(residual * residual)) FROM after_popularity WHERE held_out"
@@ -192,7 +197,8 @@ FULL_MODEL_RMSE = "SELECT sqrt(favg(residual * residual)) FROM after_popularity
 def run_summary(seed: int, presets: Mapping[str, float]) -> str:
     """A query of both ledgers of :func:`model`."""
     return f"""
-SELECT 'parameter' AS section_name, step, param_name AS label, param_value AS amount FROM ({parameter_ledger(seed, presets)})
+SELECT 'parameter' AS section_name, step, param_name AS label, param_value AS amount
+FROM ({parameter_ledger(seed, presets)})
 UNION ALL SELECT 'validation', * FROM ({SCORE_LEDGER})"""
 
 

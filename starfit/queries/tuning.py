@@ -6,7 +6,7 @@ from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS, LAMBDAS
 from starfit.operators.splits import DEFAULT_SEED
 from starfit.plans import validation
-from starfit.plans.tuning import TuningRun, parameter_ledger, run_summary
+from starfit.plans.tuning import TuningRun, all_curves, parameter_ledger, run_summary
 from starfit.queries import sql
 from starfit.queries.splits import dev_and_holdout, train_and_validation
 from starfit.sources.scratch import scratch_folder
@@ -24,6 +24,11 @@ def fit_on_train(spark: SparkSession, data_dir: str, with_genres: bool = True) -
     return ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir) if with_genres else None)
 
 
+def tune_on_train(spark: SparkSession, data_dir: str) -> ModelFit:
+    """The fit on train with all parameters tuned on validation, which other queries build on."""
+    return ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir), presets={})
+
+
 def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly to shrink item effects: the validation error at 41 values."""
     return fit_on_train(spark, data_dir, with_genres=False).curve("item_lambda")
@@ -78,7 +83,8 @@ def tune_shared_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _SHARED_LAMBDA_ERRORS = f"""
-    SELECT grid_index, rest - sum(rest) FILTER (NOT held_out) OVER own / (count_if(NOT held_out) OVER own + candidate) AS error
+    SELECT grid_index, rest - sum(rest) FILTER (NOT held_out) OVER own / (count_if(NOT held_out) OVER own + candidate)
+           AS error
     FROM (SELECT *, residual - item_total / (item_n + candidate) AS rest FROM item_keys, {sql.grid(LAMBDAS)})
     WINDOW own AS (PARTITION BY candidate, user_id) QUALIFY held_out"""
 TUNE_SHARED_LAMBDA_SQL = f"WITH {VALIDATED} {sql.curve(_SHARED_LAMBDA_ERRORS, LAMBDAS)}"
@@ -86,15 +92,27 @@ TUNE_SHARED_LAMBDA_SQL = f"WITH {VALIDATED} {sql.curve(_SHARED_LAMBDA_ERRORS, LA
 
 def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six parameters, chosen greedily one stage after another."""
-    fit = ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir), presets={})
-    return parameter_ledger(spark, fit, DEFAULT_SEED)
+    return parameter_ledger(tune_on_train(spark, data_dir), DEFAULT_SEED)
 
 
 TUNED_PARAMETERS_SQL = f"WITH {TUNED} {sql.parameter_ledger(DEFAULT_SEED, {})}"
 
 
+def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of all 200 candidates that greedy tuning tries, which shows how sharp or flat each optimum is."""
+    return all_curves(tune_on_train(spark, data_dir))
+
+
+_CURVES = ", ".join(
+    f"""(SELECT list(struct_pack(param_name := '{name}', grid_index, candidate := candidate::DOUBLE, rmse, is_best))
+         FROM {name}_curve)"""
+    for name in GRIDS
+)
+TUNING_CURVES_SQL = f"WITH {TUNED} SELECT unnest(flatten([{_CURVES}]), recursive := true)"
+
+
 def preset_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An experiment with another seed and three parameters preset. It sweeps only the rest and never sees the holdout."""
+    """An experiment with another seed and three presets. It sweeps only the rest and never sees the holdout."""
     run = TuningRun(spark, scratch_folder(spark))
     run.split(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir), _EXPERIMENT_SEED)
     return run_summary(run.write_ledgers(run.sweep(_EXPERIMENT_PRESETS)))
@@ -119,7 +137,8 @@ def resume_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RESUME_TUNING_SQL = f"""
 WITH {TUNED}
-SELECT step, param_name, param_value, if(step <= 3, 1, 2) AS attempt, [0, 41, 41, 41, 41, 26, 10][step]::BIGINT AS n_candidates
+SELECT step, param_name, param_value, if(step <= 3, 1, 2) AS attempt, [0, 41, 41, 41, 41, 26,
+       10][step]::BIGINT AS n_candidates
 FROM ({sql.parameter_ledger(DEFAULT_SEED, {})})"""
 
 

@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # The plan of a running query is described anew after each of its stages, so the description is kept short.
+    "spark.sql.ui.explainMode": "simple",
     # Repeated fits generate the same code, but one fit alone overflows the default cache of 100 classes.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression costs more than planning the query.

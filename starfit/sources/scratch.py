@@ -17,6 +17,12 @@ from pyspark.sql.types import StringType
 
 from starfit.sources import files
 
+# Scratch tables are read whole, so statistics would go unused, and dictionaries pay off for their text only.
+_WRITE_OPTIONS = {
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+    "parquet.enable.dictionary": False,
+}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,11 +63,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them as a scratch table and return a scan of that table."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    # Ids and residuals rarely repeat within a page, so dictionaries pay off for text only.
-    dictionaries = {
-        f"parquet.enable.dictionary#{field.name}": True
-        for field in rows.schema
-        if isinstance(field.dataType, StringType)
-    }
-    rows.write.option("parquet.enable.dictionary", False).options(**dictionaries).parquet(path)
+    text = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
+    rows.write.options(**_WRITE_OPTIONS, **{f"parquet.enable.dictionary#{name}": True for name in text}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -58,8 +58,9 @@ class IncrementalTable:
         current = find_latest(self._spark, self._folder)
         parts = self._parts(current) if current else []
         sizes = [files.stored_bytes(self._spark, f"{self._folder}/{part}/rows") for part in parts]
-        outgrown = (index for index, size in enumerate(sizes) if size <= max(SMALL_PART_BYTES, 2 * sum(sizes[index + 1 :])))
-        n_kept = next(outgrown, len(parts))
+        n_kept = 0
+        while n_kept < len(sizes) and sizes[n_kept] > max(SMALL_PART_BYTES, 2 * sum(sizes[n_kept + 1 :])):
+            n_kept += 1
         self._publish(self._scan(parts[n_kept:]).unionByName(rows), batch_id, older=parts[:n_kept])
 
     def compact(self) -> None:

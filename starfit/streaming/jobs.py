@@ -134,8 +134,8 @@ class CurrentRatings(TableJob):
 
     def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
         def keep_winners(rows: DataFrame) -> DataFrame:
-            pairs = rows.groupBy("user_id", "item_id")
-            merged = pairs.agg(F.expr("max((ts, message_id, rating)) AS winner"), F.expr("any(in_history) AS in_history"))
+            winner = F.expr("max((ts, message_id, rating)) AS winner")
+            merged = rows.groupBy("user_id", "item_id").agg(winner, F.expr("any(in_history) AS in_history"))
             return merged.select("user_id", "item_id", "winner.*", "in_history")
 
         schema = f"{RATINGS_SCHEMA}, message_id bigint, in_history boolean"

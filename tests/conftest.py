@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
-        # The tests run thousands of tiny jobs, which never repay the optimizing compiler.
+        # The tests run thousands of tiny jobs, which repay neither generated code nor the optimizing compiler.
+        "spark.sql.codegen.wholeStage": "false",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_session("starfit-tests", local_cores=os.cpu_count(), settings=settings)

@@ -4,22 +4,37 @@ import contextlib
 import datetime
 import io
 import math
-from collections.abc import Iterable, Sequence
+import threading
+from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starfit.concurrency import map_concurrently
 from starfit.operators.sessions import LONGEST_PAUSE
+from starfit.queries import Query
 from starfit.sources.tables import SCHEMAS
 
+_SQL_SECONDS = 180
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return pa.table(connection.sql(statement))
+        deadline = threading.Timer(_SQL_SECONDS, connection.interrupt)
+        deadline.start()
+        try:
+            return pa.table(connection.sql(statement))
+        finally:
+            deadline.cancel()
+
+
+def run_in_threads(spark: SparkSession, queries: Mapping[str, Query], data_dir: str) -> dict[str, pa.Table]:
+    """The results of several queries. Their jobs are tiny, so they run side by side."""
+    return dict(zip(queries, map_concurrently(spark, lambda query: query(spark, data_dir).toArrow(), queries.values())))
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
@@ -33,7 +48,7 @@ def assert_rows(table: DataFrame | pa.Table, expected: Iterable[Sequence], toler
     actual, expected = rows_of(table), _in_order(map(tuple, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for row, wanted in zip(actual, expected):
-        assert len(row) == len(wanted) and all(_same(*pair, tolerance) for pair in zip(row, wanted)), f"{row} != {wanted}"
+        assert all(_same(*pair, tolerance) for pair in zip(row, wanted, strict=True)), f"{row} != {wanted}"
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
@@ -82,5 +97,6 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def _same(left, right, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
+        both_nan = math.isnan(left) and math.isnan(right)
+        return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right

@@ -72,6 +72,12 @@ def test_predictions_are_not_clipped_to_the_scale(table):
     assert answer.first().prediction == pytest.approx(7.0)
 
 
+@pytest.mark.parametrize("term", ["genre", "user_genre", "time"])
+def test_later_terms_ask_for_the_catalog(table, term):
+    with pytest.raises(ValueError, match="needs the catalog"):
+        ModelFit(table(RATINGS)).effects(term)
+
+
 def test_a_saved_model_replaces_the_earlier_one_only_once_it_is_complete(spark, fit, tmp_path):
     model = fit.model()
     model.save(str(tmp_path))

@@ -4,12 +4,11 @@ A query with a SQL statement must return just what the statement does. The other
 results are checked in the tests of their operators.
 """
 
-import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from starfit.queries import all_queries
+from starfit.queries import all_queries, statement_of
 from starfit.sources.scratch import scratch_scope
 from tests.support import assert_same_table, run_sql
 
@@ -37,5 +36,5 @@ def results(request, spark):
 @pytest.mark.parametrize("tables", ["standard", "awkward", "strangers", "unusable"])
 def test_query_matches_its_statement(request, results, tables, name):
     actual = results[name, tables].result()
-    if statement := getattr(sys.modules[QUERIES[name].__module__], f"{name.upper()}_SQL", None):
+    if statement := statement_of(QUERIES[name]):
         assert_same_table(actual, run_sql(statement, request.getfixturevalue(tables)))

@@ -13,7 +13,13 @@ from tests.support import assert_rows, physical_plan
 # Made-up export lines; the bad ones are corrupted on purpose.
 GOOD_RATINGS = ["7::42::3.5::1045071094", "7::42::3.5::1045071094", " +08 :: 9 :: 5 :: -1 "]
 BAD_RATINGS = ["", "   ", "7::42", "7::42::3::1::web", '"7"::42::3::1', "7::42::NaN::1", "7::42::10::1", "7,42,3,1"]
-GOOD_MOVIES = ['1::"Quiet, Harbour: é::Drama', "01::Zebra::Comedy", "2::::", "3:: back\\slash\t::b|a ", "3:: back\\slash\t::a"]
+GOOD_MOVIES = [
+    '1::"Quiet, Harbour: é::Drama',
+    "01::Zebra::Comedy",
+    "2::::",
+    "3:: back\\slash\t::b|a ",
+    "3:: back\\slash\t::a",
+]
 BAD_MOVIES = ["", "4::Short", "x::Title::Drama", "5::Two::Part::Drama"]
 
 
@@ -56,8 +62,9 @@ def test_a_failed_publish_leaves_the_last_output_readable(spark, tmp_path):
     folder = str(tmp_path)
     assert find_latest(spark, folder) is None
     publish(spark, folder, {"numbers": spark.range(2)})
+    broken = spark.range(1).where("isnull(raise_error('lost'))")
     with pytest.raises(SparkRuntimeException):
-        publish(spark, folder, {"numbers": spark.range(5), "broken": spark.range(1).where("isnull(raise_error('lost'))")})
+        publish(spark, folder, {"numbers": spark.range(5), "broken": broken})
     assert open_latest(spark, folder).table("numbers").count() == 2
 
     publish(spark, folder, {"numbers": spark.range(3)})

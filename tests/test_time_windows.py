@@ -15,7 +15,8 @@ RESIDUALS_SCHEMA = "ts bigint, held_out boolean, residual double"
 def test_windows_that_cross_a_stretch_edge_are_summed_once_and_whole(table):
     rng, widths = random.Random(2), [1, 21, 1358, 86400, 500_000]
     edges = [-(2**21), 0, 2**21, 2**22, -(2**63) + 10**6, 2**63 - 10**6]
-    times = [edge + rng.randrange(-spread, spread) for edge in edges for spread in (3, 2000, 600_000) for _ in range(25)]
+    spreads = [3] * 25 + [2000] * 25 + [600_000] * 25
+    times = [edge + rng.randrange(-spread, spread) for edge in edges for spread in spreads]
     rows = [(ts, rng.random() < 0.4, rng.gauss(0, 1)) for ts in times]
 
     windows = defaultdict(lambda: ([], []))
