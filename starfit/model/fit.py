@@ -19,6 +19,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from starfit.concurrency import run_concurrently
 from starfit.functions.scores import number
 from starfit.functions.times import time_bucket
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS, checked
@@ -228,7 +229,12 @@ class ModelFit:
     def _by_user(self) -> UserSums:
         if self.movies is None:
             raise ValueError("the user_genre term needs the catalog")
-        return sum_by_user(self.residuals("item").drop("b_item"), KeySample(self.ratings).hot_keys("user_id"))
+        rows, bulk_accounts = run_concurrently(
+            self.ratings.sparkSession,
+            lambda: self.residuals("item").drop("b_item"),
+            lambda: KeySample(self.ratings).hot_keys("user_id"),
+        )
+        return sum_by_user(rows, bulk_accounts)
 
     @cached_property
     def _popularity_by_count(self) -> DataFrame:

@@ -28,6 +28,7 @@ _AISLE = 64
 class Recommender:
     """Lists of ``user_id``, ``place``, ``item_id``, ``title`` and ``prediction`` from a fitted model.
 
+    :param movies: the catalog. An item whose genres the model has never seen has no prediction and is left out.
     :param users: a table of ``user_id`` to recommend for; by default every user the model knows.
     """
 
@@ -35,7 +36,8 @@ class Recommender:
         self._model, self._users, self._k = model, users, k
         items = model.effects("item").selectExpr("item_id", "effect AS b_item").join(movies, "item_id", "left")
         items = lookup(items, model.effects("genre").selectExpr("genres", "effect AS b_genre"), ["genres"])
-        self._items = materialize(items.selectExpr("item_id", "title", "genres", "b_item + b_genre AS merit"))
+        items = items.selectExpr("item_id", "title", "genres", "b_item + b_genre AS merit")
+        self._items = materialize(items.where("merit IS NOT NULL"))
 
     def baseline(self) -> DataFrame:
         """The best items by merit. Everyone gets the same order; only the predictions differ."""
@@ -120,10 +122,11 @@ class Recommender:
         """At least each user's best ``k`` untouched shelves. Given ``d`` touched ones, ``d + k`` hold them."""
         aisles = touched.groupBy("user_id", F.expr(f"(shelf - 1) DIV {_AISLE} + 1 AS aisle"))
         taken = materialize(aisles.agg(F.expr(f"bit_or(shiftleft(1L, INT((shelf - 1) % {_AISLE}))) AS taken")))
-        depths = taken.groupBy("user_id").agg(F.expr(f"ceil((sum(bit_count(taken)) + {self._k}) / {_AISLE}) AS depth"))
+        everyone = taken.select("user_id", "taken").union(self._user_levels().selectExpr("user_id", "0L"))
+        counts = everyone.groupBy("user_id").agg(F.expr("sum(bit_count(taken)) AS n_touched"))
         free = f"filter(sequence(0, {_AISLE - 1}), bit -> getbit(coalesce(taken, 0L), bit) = 0)"
         return (
-            explode_range(depths, F.col("depth"), "aisle")
+            explode_range(counts, F.ceil((F.col("n_touched") + self._k) / _AISLE), "aisle")
             .join(taken, ["user_id", "aisle"], "left")
             .selectExpr("user_id", "aisle", f"explode(slice({free}, 1, {self._k})) AS bit")
             .selectExpr("user_id", f"(aisle - 1) * {_AISLE} + bit + 1 AS shelf", "0D AS liking")
@@ -153,7 +156,7 @@ class Recommender:
         floors = leading.where(f"place = {self._k}").select("user_id", "floor")
         searches = lookup(touched.where("n_barred > 0"), floors, ["user_id"])
         searches = lookup(searches, self._shelves.select("shelf", "first_merit"), ["shelf"], KeySample(touched))
-        searches = searches.where(_reaches_floor("first_merit")).drop("first_merit")
+        searches = materialize(searches.where(_reaches_floor("first_merit")).drop("first_merit"))
         positions = explode_range(searches, F.col("n_barred") + self._k, "position")
         return lookup(positions, shelved, ["shelf", "position"]).where("item_id IS NOT NULL").transform(_candidates)
 

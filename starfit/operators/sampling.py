@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starfit.concurrency import run_concurrently
 from starfit.functions.hashing import leading_number, rating_digest
 from starfit.operators.partitions import explode_range, use_all_cores
 from starfit.operators.selection import order_statistics, quantiles
@@ -27,9 +28,12 @@ def stratified_sample(ratings: DataFrame, one_in: int, salt: str) -> DataFrame:
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
     ticket = leading_number(rating_digest(salt), _TICKET_DIGITS).cast("int")
-    rows = materialize(use_all_cores(ratings.select(*RATING_COLUMNS), "user_id").withColumn("ticket", ticket))
-
-    found = quantiles(rows, F.lit("all"), F.col("rating"), _QUARTILES, focus=(LOWEST_RATING, HIGHEST_RATING))
+    ticketed = use_all_cores(ratings.select(*RATING_COLUMNS), "user_id").withColumn("ticket", ticket)
+    rows, found = run_concurrently(
+        ratings.sparkSession,
+        lambda: materialize(ticketed),
+        lambda: quantiles(ratings, F.lit("all"), F.col("rating"), _QUARTILES, focus=(LOWEST_RATING, HIGHEST_RATING)),
+    )
     if not found:
         return rows.selectExpr(*RATING_COLUMNS, "1 AS stratum", "false AS sampled")
     breaks, n = found["all"]

@@ -11,11 +11,13 @@ from starfit.operators.windows import window_agreement
 from starfit.queries import sql
 from starfit.queries.effects import FITTED, fit_on_all
 from starfit.queries.splits import train_and_validation
+from starfit.sources.scratch import releases_scratch
 from starfit.sources.tables import read_usable_ratings
 
 _WIDTHS_UP_TO_A_WEEK = (*TIME_WINDOWS, 604_800)
 
 
+@releases_scratch
 def window_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean rating in eight-minute windows, separately for train and validation."""
     return diagnostics.split_window_means(train_and_validation(spark, data_dir).rows)
@@ -28,6 +30,7 @@ SELECT split_name, {sql.instant("floor(ts / 480) * 480")} AS window_start, count
 FROM {_BOTH_SETS} GROUP BY ALL"""
 
 
+@releases_scratch
 def window_mean_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time scale at which raw ratings in train and in validation move together."""
     return window_agreement(train_and_validation(spark, data_dir).rows, _WIDTHS_UP_TO_A_WEEK)
@@ -54,6 +57,7 @@ SELECT candidate AS width, coalesce(n, 0) AS n_windows, correlation, rmse
 FROM {sql.grid(_WIDTHS_UP_TO_A_WEEK)} LEFT JOIN agreement USING (candidate) LEFT JOIN errors USING (candidate)"""
 
 
+@releases_scratch
 def rating_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run trend of the eight-minute mean ratings in train and in validation, with standard errors."""
     return diagnostics.time_trend(window_mean_rating(spark, data_dir))
@@ -83,6 +87,7 @@ FROM ({sql.loess_weights("FROM points", "SELECT x AS target FROM points", _ALL_S
 GROUP BY span, target"""
 
 
+@releases_scratch
 def residual_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mean residual after four stages of the model, to trace where popularity bias comes from."""
     return diagnostics.residual_by_stage(fit_on_all(spark, data_dir))
@@ -100,6 +105,7 @@ def residual_stage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.stage_trend(residual_by_stage(spark, data_dir))
 
 
+@releases_scratch
 def residual_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error left after five effects, by the number of ratings that an item has."""
     return diagnostics.residual_by_popularity(fit_on_all(spark, data_dir))
@@ -110,6 +116,7 @@ WITH {FITTED} SELECT item_n AS n, count(DISTINCT item_id) AS n_items, avg(residu
 GROUP BY ALL"""
 
 
+@releases_scratch
 def residual_popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """That error smoothed over the whole range of counts, with its standard error."""
     return diagnostics.popularity_curve(fit_on_all(spark, data_dir))

@@ -10,7 +10,7 @@ from starfit.model.rankings import compare_shrinkage
 from starfit.model.rating_model import RatingModel, Scorer
 from starfit.operators.joins import mark_known
 from starfit.queries import sql
-from starfit.sources.scratch import scratch_folder
+from starfit.sources.scratch import releases_scratch, scratch_folder, scratch_scope
 from starfit.sources.tables import read_movies, read_table, read_usable_ratings
 
 FITTED = f"{sql.USABLE}, {sql.model('usable')}"
@@ -44,6 +44,7 @@ WITH {FITTED} SELECT DISTINCT user_id, user_n AS n, user_total / user_n AS effec
 FROM after_user"""
 
 
+@releases_scratch
 def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias of each genre combination after item and user effects: plain, as the model uses it, and shrunk."""
     effects = compare_shrinkage(fit_on_all(spark, data_dir), "genre", effect=0, effect_shrunk=max(LAMBDAS))
@@ -70,6 +71,7 @@ SELECT DISTINCT user_id, genres, user_genre_n AS n, user_genre_total / user_genr
 FROM after_user_genre"""
 
 
+@releases_scratch
 def time_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias shared by all ratings given in the same 32-minute window."""
     start = bucket_start(F.col("time_bucket"), DEFAULT_PARAMETERS["time_window"]).alias("bucket_start")
@@ -82,6 +84,7 @@ SELECT DISTINCT time_bucket, {sql.instant("time_bucket * 1920")} AS bucket_start
 FROM after_time"""
 
 
+@releases_scratch
 def popularity_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's sixth term: for each item, the smoothed residual of items with as many ratings."""
     return fit_on_all(spark, data_dir).effects("popularity")
@@ -94,7 +97,8 @@ WITH {FITTED} SELECT DISTINCT item_id, item_n AS n, b_popularity AS effect FROM
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the full model, save it, load it again, and list every number that came back."""
     folder = scratch_folder(spark)
-    fit_on_all(spark, data_dir).model().save(folder)
+    with scratch_scope(spark):
+        fit_on_all(spark, data_dir).model().save(folder)
     return RatingModel.load(spark, folder).as_table()
 
 
@@ -110,6 +114,7 @@ UNION SELECT 'time', NULL, NULL, NULL, time_bucket, time_n, b_time FROM after_po
 UNION SELECT 'popularity', NULL, item_id, NULL, NULL, item_n, b_popularity FROM after_popularity"""
 
 
+@releases_scratch
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's prediction for every scoring request, with each of its terms."""
     scorer = Scorer(fit_on_all(spark, data_dir), read_movies(spark, data_dir))

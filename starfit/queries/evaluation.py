@@ -11,6 +11,7 @@ from starfit.plans.tuning import score_ledger
 from starfit.queries import sql
 from starfit.queries.splits import dev_and_holdout, train_and_validation
 from starfit.queries.tuning import VALIDATED, fit_on_train
+from starfit.sources.scratch import releases_scratch
 from starfit.sources.tables import read_movies, read_usable_ratings
 
 _REFITTED = f"{sql.TWO_SETS}, {sql.model('dev', 'holdout')}"
@@ -21,11 +22,13 @@ def fit_on_dev(spark: SparkSession, data_dir: str) -> ModelFit:
     return ModelFit(dev_and_holdout(spark, data_dir).rows, read_movies(spark, data_dir))
 
 
+@releases_scratch
 def baseline_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of guessing ratings at random."""
     return baselines.random_baseline(train_and_validation(spark, data_dir).held_out)
 
 
+@releases_scratch
 def baseline_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of always predicting the mean train rating."""
     split = train_and_validation(spark, data_dir)
@@ -39,6 +42,7 @@ SELECT n_train, (SELECT count(*) FROM validation) AS n_validation, mu,
 FROM (SELECT count(*) AS n_train, avg(rating) AS mu FROM train)"""
 
 
+@releases_scratch
 def rmse_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of the eleven model variants, from random guessing to the full model."""
     return score_ledger(fit_on_train(spark, data_dir))
@@ -47,6 +51,7 @@ def rmse_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
 RMSE_LADDER_SQL = f"WITH {VALIDATED} {sql.SCORE_LEDGER}"
 
 
+@releases_scratch
 def validation_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every validation rating with its six effects, prediction and residual, for studying errors row by row."""
     return evaluation.held_out_predictions(fit_on_train(spark, data_dir))
@@ -59,6 +64,7 @@ SELECT user_id, item_id, rating, ts, b_item, b_user, b_genre, b_user_genre, b_ti
 FROM after_popularity WHERE held_out"""
 
 
+@releases_scratch
 def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the full model, refitted on the whole development set with frozen parameters."""
     fit = fit_on_dev(spark, data_dir)
@@ -73,6 +79,7 @@ SELECT count(*) AS n_dev, (SELECT count(*) FROM holdout) AS n_holdout, avg(ratin
 FROM dev"""
 
 
+@releases_scratch
 def holdout_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error by item popularity and user activity, which shows where the model is weak."""
     return evaluation.error_by_segment(fit_on_dev(spark, data_dir))
@@ -86,6 +93,7 @@ SELECT length(item_n::VARCHAR)::INTEGER AS item_digits, length(user_n::VARCHAR):
 FROM after_popularity WHERE held_out GROUP BY ALL"""
 
 
+@releases_scratch
 def rating_order_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, whether the model orders holdout items as the user did. Order matters more than exact stars."""
     return evaluation.order_accuracy(fit_on_dev(spark, data_dir))
@@ -102,6 +110,7 @@ SELECT user_id, count(*) AS n_pairs, count(*) FILTER (high.baseline > low.baseli
 FROM scored AS high JOIN scored AS low USING (user_id) WHERE high.rating > low.rating GROUP BY ALL"""
 
 
+@releases_scratch
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the full model on each of five folds of the development set."""
     return validation.cross_validate(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir))

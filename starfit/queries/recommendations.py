@@ -7,7 +7,7 @@ from starfit.model.fit import ModelFit
 from starfit.model.recommend import Recommender
 from starfit.plans.reports import publish_recommendations
 from starfit.queries.effects import FITTED, fit_on_all
-from starfit.sources.scratch import scratch_folder
+from starfit.sources.scratch import releases_scratch, scratch_folder, scratch_scope
 from starfit.sources.tables import read_movies, read_usable_ratings
 
 
@@ -47,6 +47,7 @@ SELECT item_id, item_n AS n, row_number() OVER (ORDER BY round(item_total / item
 FROM (SELECT DISTINCT item_id, item_n, item_total, b_item FROM after_item)"""
 
 
+@releases_scratch
 def top_genre_fans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten users with the strongest personal liking for drama, and the ten for comedy."""
     return rankings.top_fans(fit_on_all(spark, data_dir))
@@ -97,15 +98,16 @@ RECOMMEND_PERSONALIZED_SQL = f"WITH {FITTED} {scored_catalog(LIKING)}"
 
 def recommend_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, and read back, every user's ten best personalized recommendations among items they have not rated."""
-    ratings, movies = read_usable_ratings(spark, data_dir), read_movies(spark, data_dir)
-    published = publish_recommendations(ModelFit(ratings, movies), movies, ratings, scratch_folder(spark))
-    return published.table("recommendations")
+    ratings, movies, folder = read_usable_ratings(spark, data_dir), read_movies(spark, data_dir), scratch_folder(spark)
+    with scratch_scope(spark):
+        return publish_recommendations(ModelFit(ratings, movies), movies, ratings, folder).table("recommendations")
 
 
 _UNRATED = "NOT EXISTS (FROM usable AS rated(rater, rated_item) WHERE rater = user_id AND rated_item = item_id)"
 RECOMMEND_UNRATED_SQL = f"WITH {FITTED} {scored_catalog(LIKING, _UNRATED)}"
 
 
+@releases_scratch
 def personalization_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the personal genre term changes the users' top ten."""
     return Recommender(fit_on_all(spark, data_dir), read_movies(spark, data_dir)).overlap()
@@ -119,6 +121,7 @@ compared AS (
 SELECT n_shared, count(*) AS n_users, count(*) FILTER (identical) AS n_identical FROM compared GROUP BY ALL"""
 
 
+@releases_scratch
 def recommendation_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """To how many users each item is recommended, which shows how much of the catalog the lists draw on."""
     return Recommender(fit_on_all(spark, data_dir), read_movies(spark, data_dir)).reach()

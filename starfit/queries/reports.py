@@ -8,14 +8,16 @@ from starfit.queries import exploration, sql
 from starfit.queries.recommendations import BEST_RAW_ITEMS, BEST_REGULARIZED_ITEMS, KEENEST_FANS, LIKING, scored_catalog
 from starfit.queries.splits import dev_and_holdout, train_and_validation
 from starfit.queries.tuning import TUNED, tune_on_train
-from starfit.sources.scratch import scratch_folder
+from starfit.sources.scratch import releases_scratch, scratch_folder, scratch_scope
 from starfit.sources.tables import read_movies
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all exploration tables, and return their counts as read back."""
-    dev, movies = dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir)
-    return reports.exploration_overview(reports.write_exploration_report(dev, movies, scratch_folder(spark)))
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        dev, movies = dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir)
+        return reports.exploration_overview(reports.write_exploration_report(dev, movies, folder))
 
 
 EXPLORATION_REPORT_SQL = f"""
@@ -33,7 +35,9 @@ FROM (
 
 def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune the model, write its rankings and diagnostics, and return its four top-ten lists as read back."""
-    return reports.model_overview(reports.write_model_report(tune_on_train(spark, data_dir), scratch_folder(spark)))
+    folder = scratch_folder(spark)
+    with scratch_scope(spark):
+        return reports.model_overview(reports.write_model_report(tune_on_train(spark, data_dir), folder))
 
 
 MODEL_REPORT_SQL = f"""
@@ -43,6 +47,7 @@ UNION ALL SELECT 'items_regularized', place, item_id, title, effect FROM ({BEST_
 UNION ALL SELECT lower(genres) || '_fans', place, user_id, NULL, effect FROM ({KEENEST_FANS})"""
 
 
+@releases_scratch
 def fan_recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten of the keenest drama fan and comedy fan in train, without and with the personal genre term."""
     movies = read_movies(spark, data_dir)

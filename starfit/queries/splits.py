@@ -14,7 +14,7 @@ from starfit.operators.splits import (
 )
 from starfit.plans.datasets import store_three_way_split
 from starfit.queries.sql import THREE_SETS, TWO_SETS
-from starfit.sources.scratch import scratch_folder
+from starfit.sources.scratch import releases_scratch, scratch_folder
 from starfit.sources.tables import RATING_COLUMNS, read_usable_ratings
 
 
@@ -62,6 +62,7 @@ UNION ALL SELECT *, 'validation' FROM validation
 UNION ALL SELECT *, 'holdout' FROM holdout"""
 
 
+@releases_scratch
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, density and mean rating of the three sets. Ratings per item tell how much shrinkage will matter."""
     sets = stack("split_name", **three_sets(read_usable_ratings(spark, data_dir)))

@@ -9,7 +9,7 @@ from starfit.plans import validation
 from starfit.plans.tuning import TuningRun, all_curves, parameter_ledger, run_summary
 from starfit.queries import sql
 from starfit.queries.splits import dev_and_holdout, train_and_validation
-from starfit.sources.scratch import scratch_folder
+from starfit.sources.scratch import releases_scratch, scratch_folder, scratch_scope
 from starfit.sources.tables import read_movies
 
 VALIDATED = f"{sql.THREE_SETS}, {sql.model('train', 'validation')}"
@@ -29,6 +29,7 @@ def tune_on_train(spark: SparkSession, data_dir: str) -> ModelFit:
     return ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir), presets={})
 
 
+@releases_scratch
 def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly to shrink item effects: the validation error at 41 values."""
     return fit_on_train(spark, data_dir, with_genres=False).curve("item_lambda")
@@ -37,6 +38,7 @@ def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_ITEM_LAMBDA_SQL = f"WITH {VALIDATED} FROM item_lambda_curve"
 
 
+@releases_scratch
 def tune_user_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly to shrink user effects: the validation error at 41 values."""
     return fit_on_train(spark, data_dir, with_genres=False).curve("user_lambda")
@@ -45,6 +47,7 @@ def tune_user_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_USER_LAMBDA_SQL = f"WITH {VALIDATED} FROM user_lambda_curve"
 
 
+@releases_scratch
 def tune_genre_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shrinking genre effects would help: the validation error at 41 values."""
     return fit_on_train(spark, data_dir).curve("genre_lambda")
@@ -53,6 +56,7 @@ def tune_genre_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_GENRE_LAMBDA_SQL = f"WITH {VALIDATED} FROM genre_lambda_curve"
 
 
+@releases_scratch
 def tune_user_genre_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly to shrink each user's genre effects: the validation error at 41 values."""
     return fit_on_train(spark, data_dir).curve("user_genre_lambda")
@@ -61,6 +65,7 @@ def tune_user_genre_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_USER_GENRE_LAMBDA_SQL = f"WITH {VALIDATED} FROM user_genre_lambda_curve"
 
 
+@releases_scratch
 def tune_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wide the time buckets should be: the validation error at 26 widths."""
     return fit_on_train(spark, data_dir).curve("time_window")
@@ -69,6 +74,7 @@ def tune_time_window(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_TIME_WINDOW_SQL = f"WITH {VALIDATED} FROM time_window_curve"
 
 
+@releases_scratch
 def tune_loess_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """How smooth the popularity effect should be: the validation error at ten spans."""
     return fit_on_train(spark, data_dir).curve("loess_span")
@@ -77,6 +83,7 @@ def tune_loess_span(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNE_LOESS_SPAN_SQL = f"WITH {VALIDATED} FROM loess_span_curve"
 
 
+@releases_scratch
 def tune_shared_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of the simpler model in which one value shrinks both item and user effects."""
     return fit_on_train(spark, data_dir, with_genres=False).shared_lambda_curve(LAMBDAS)
@@ -90,6 +97,7 @@ _SHARED_LAMBDA_ERRORS = f"""
 TUNE_SHARED_LAMBDA_SQL = f"WITH {VALIDATED} {sql.curve(_SHARED_LAMBDA_ERRORS, LAMBDAS)}"
 
 
+@releases_scratch
 def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six parameters, chosen greedily one stage after another."""
     return parameter_ledger(tune_on_train(spark, data_dir), DEFAULT_SEED)
@@ -98,6 +106,7 @@ def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 TUNED_PARAMETERS_SQL = f"WITH {TUNED} {sql.parameter_ledger(DEFAULT_SEED, {})}"
 
 
+@releases_scratch
 def tuning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of all 200 candidates that greedy tuning tries, which shows how sharp or flat each optimum is."""
     return all_curves(tune_on_train(spark, data_dir))
@@ -114,8 +123,9 @@ TUNING_CURVES_SQL = f"WITH {TUNED} SELECT unnest(flatten([{_CURVES}]), recursive
 def preset_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """An experiment with another seed and three presets. It sweeps only the rest and never sees the holdout."""
     run = TuningRun(spark, scratch_folder(spark))
-    run.split(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir), _EXPERIMENT_SEED)
-    return run_summary(run.write_ledgers(run.sweep(_EXPERIMENT_PRESETS)))
+    with scratch_scope(spark):
+        run.split(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir), _EXPERIMENT_SEED)
+        return run_summary(run.write_ledgers(run.sweep(_EXPERIMENT_PRESETS)))
 
 
 PRESET_RUN_SQL = f"""
@@ -126,13 +136,14 @@ WITH {sql.TWO_SETS}, {sql.validation_draw(_EXPERIMENT_SEED)}, {sql.model("train"
 def resume_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune in two attempts that share only a folder: one stops after the user stage, the other does the rest."""
     folder = scratch_folder(spark)
-    first = TuningRun(spark, folder)
-    first.split(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir))
-    first.sweep(stop_after="user_lambda")
-
-    second = TuningRun(spark, folder)
-    second.sweep()
-    return second.progress()
+    with scratch_scope(spark):
+        first = TuningRun(spark, folder)
+        first.split(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir))
+        first.sweep(stop_after="user_lambda")
+    with scratch_scope(spark):
+        second = TuningRun(spark, folder)
+        second.sweep()
+        return second.progress()
 
 
 RESUME_TUNING_SQL = f"""
@@ -142,6 +153,7 @@ SELECT step, param_name, param_value, if(step <= 3, 1, 2) AS attempt, [0, 41, 41
 FROM ({sql.parameter_ledger(DEFAULT_SEED, {})})"""
 
 
+@releases_scratch
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the tuned parameters and the validation error depend on the split, over three seeds."""
     return validation.seed_stability(dev_and_holdout(spark, data_dir).kept, read_movies(spark, data_dir))

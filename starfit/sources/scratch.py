@@ -8,9 +8,10 @@ planner learns the table's real size before it chooses a join strategy.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
@@ -61,8 +62,27 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them as a scratch table and return a scan of that table."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of ``(spark, ...)`` store its result and remove the scratch tables that led to it.
+
+    This is for results that are far smaller than those tables, which a lazy result would keep in use.
+    """
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        lasting_folder = scratch_folder(spark)
+        with scratch_scope(spark):
+            result = job(spark, *args, **kwargs)
+            return result if result.isLocal() else _store(result, lasting_folder)
+
+    return run
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     text = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
-    rows.write.options(**_WRITE_OPTIONS, **{f"parquet.enable.dictionary#{name}": True for name in text}).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    dictionaries = {f"parquet.enable.dictionary#{name}": True for name in text}
+    rows.write.options(**_WRITE_OPTIONS, **dictionaries).parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -59,7 +59,7 @@ def write_tables(folder: Path, ratings: Sequence[tuple], movies: Sequence[tuple]
         "rating_feed": feed + feed[::4],
         "score_requests": [(index, *request) for index, request in enumerate(requests)],
         "rating_lines": [(("", "_a/b.dat", "c d.dat")[index % 3], line(row)) for index, row in enumerate(ratings)],
-        "movie_lines": [("movies.dat", line(row)) for row in [*movies, *((row[0], "A::B", "") for row in movies[:2])]],
+        "movie_lines": [("catalog.dat", line(row)) for row in [*movies, *((row[0], "A::B", "") for row in movies[:2])]],
     }
     for name, rows in tables.items():
         write_parquet(folder / f"{name}.parquet", rows, SCHEMAS[name])

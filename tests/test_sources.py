@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from starfit.sources import exports, files
-from starfit.sources.scratch import materialize, scratch_folder, scratch_scope
+from starfit.sources.scratch import materialize, releases_scratch, scratch_folder, scratch_scope
 from starfit.sources.snapshots import find_latest, open_latest, publish
 from starfit.sources.tables import read_usable_ratings
 from tests.support import assert_rows, physical_plan
@@ -80,6 +80,18 @@ def test_scratch_tables_live_in_the_checkpoint_folder_and_end_with_their_scope(s
     assert outside.count() == 3
 
 
+def test_a_job_can_release_all_scratch_tables_but_its_result(spark):
+    stages = []
+
+    @releases_scratch
+    def total(spark, n: int):
+        stages.append(materialize(spark.range(n)))
+        return stages[0].selectExpr("sum(id) AS total")
+
+    assert_rows(total(spark, 4), [(6,)])
+    assert not any(files.exists(spark, path) for path in stages[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
