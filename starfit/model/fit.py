@@ -8,8 +8,9 @@ The terms are fitted once, left to right, each on what the earlier ones leave un
 computation with different keys: count (``n``) and add up (``total``) the residuals per key, put those sums on the
 key's ratings, and take ``total / (n + shrinkage)``. The sixth is a smoothed curve.
 
-The ratings are shuffled once, by user (see :mod:`starfit.model.user_sums`). All other sums are combined before
-their shuffle. Held-out rows travel along without entering any sum, so scoring them takes no further large join.
+The two terms that depend on the user share one shuffle of the ratings (see :mod:`starfit.model.user_sums`). The
+other sums are combined before their shuffle and then looked up. Held-out rows travel along without entering any
+sum, so they are scored by the time the fit is done.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -44,10 +45,12 @@ class Choice:
 
 
 def _once_per_term(method: Callable[["ModelFit", str], DataFrame]) -> Callable[["ModelFit", str], DataFrame]:
-    """Like ``cached_property``, for a table that exists once for each term."""
+    """Like ``cached_property``, for a table that exists once for each term of a fit."""
 
     @wraps(method)
     def cached(fit: "ModelFit", term: str) -> DataFrame:
+        if term not in fit._terms:
+            raise ValueError(f"this fit ends at {fit._terms[-1]}; {term} needs the catalog and a later last_term")
         if (method.__name__, term) not in fit._tables:
             fit._tables[method.__name__, term] = method(fit, term)
         return fit._tables[method.__name__, term]
@@ -64,6 +67,7 @@ class ModelFit:
     :param presets: parameter values to use as they are. Every other parameter is tuned on the held-out rows, on
         top of the earlier terms. Pass ``{}`` to tune them all.
     :param grids: the candidates for each tuned parameter.
+    :param last_term: the last term that will be asked for. A fit that stops before ``user_genre`` is much cheaper.
     """
 
     def __init__(
@@ -72,10 +76,14 @@ class ModelFit:
         movies: DataFrame | None = None,
         presets: Mapping[str, float] = DEFAULT_PARAMETERS,
         grids: Mapping[str, Sequence[float]] = GRIDS,
+        last_term: str = "popularity",
     ):
         flag = "held_out" if "held_out" in ratings.columns else "false AS held_out"
         self.ratings = ratings.selectExpr(*RATING_COLUMNS, flag)
         self.movies = movies
+        self._terms = terms_up_to(last_term)
+        if movies is None:
+            self._terms = [term for term in self._terms if term in terms_up_to("user")]
         self._presets = checked(presets)
         self._grids = grids
         self._choices: dict[str, Choice] = {}
@@ -135,7 +143,7 @@ class ModelFit:
         match term:
             case "item":
                 return self._item_ratings.withColumn("total", F.col("total") - F.col("n") * number(self.mu))
-            case "user" if self.movies is not None:
+            case "user" if "user_genre" in self._terms:
                 return self._by_user.users.selectExpr("user_id", "user_n AS n", "user_total AS total")
             case "user_genre":
                 pairs = self._join_sums(self._with_effect(self._by_user.pairs, "user"), "genre")
@@ -184,7 +192,7 @@ class ModelFit:
         match term:
             case "item":
                 return self._join_sums(self.ratings, term)
-            case "user" if self.movies is not None:
+            case "user" if "user_genre" in self._terms:
                 return self._with_effect(self._by_user.ratings, "item")
             case "user_genre":
                 return _net_of_user_and_genre(self.residuals("genre"))
@@ -193,8 +201,6 @@ class ModelFit:
 
     def _input_of(self, term: str) -> DataFrame:
         """Every row with the keys of a term and the residual that the earlier terms leave."""
-        if term != "user" and self.movies is None:
-            raise ValueError(f"the {term} term needs the catalog")
         rows = self.residuals(terms_up_to(term)[-2])
         if term == "time":
             return rows.withColumn("time_bucket", time_bucket(F.col("ts"), self.parameter("time_window")))
@@ -219,16 +225,14 @@ class ModelFit:
 
     @cached_property
     def _item_ratings(self) -> DataFrame:
-        """Per item, ``n`` and the ``total`` of its plain ratings, and its ``genres`` if there is a catalog."""
+        """Per item, ``n`` and the ``total`` of its plain ratings, and its ``genres`` if a term needs them."""
         sums = sums_by(self.ratings.withColumnRenamed("rating", "residual"), "item_id")
-        if self.movies is not None:
+        if "genre" in self._terms:
             sums = sums.join(self.movies.select("item_id", "genres"), "item_id", "left")
         return materialize(sums)
 
     @cached_property
     def _by_user(self) -> UserSums:
-        if self.movies is None:
-            raise ValueError("the user_genre term needs the catalog")
         rows, bulk_accounts = run_concurrently(
             self.ratings.sparkSession,
             lambda: self.residuals("item").drop("b_item"),

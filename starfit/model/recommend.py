@@ -8,13 +8,14 @@ the ``k`` best untouched ones. The work grows with the ratings, not with users t
 Time and popularity terms play no part in recommendations.
 """
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import number, ticks
-from starfit.model.rating_model import FittedTerms
+from starfit.model.rating_model import FittedTerms, Scorer
 from starfit.operators.joins import lookup
 from starfit.operators.partitions import explode_range
 from starfit.operators.ranking import best_first, rank_all, rank_per_group, top_k, top_k_per_group
@@ -161,6 +162,15 @@ class Recommender:
         return lookup(positions, shelved, ["shelf", "position"]).where("item_id IS NOT NULL").transform(_candidates)
 
 
+def score_catalog(model: FittedTerms, movies: DataFrame, user_ids: Collection[int]) -> DataFrame:
+    """For a few chosen users, the ``baseline`` and the ``personalized`` prediction for every rated item."""
+    chosen = F.explode(F.lit(sorted(set(user_ids))).cast("array<bigint>")).alias("user_id")
+    items = model.effects("item").select("item_id").join(movies, "item_id", "left")
+    scored = Scorer(model, movies, last_term="user_genre").predict(materialize(items.select(chosen, "*")))
+    predictions = ("prediction - b_user_genre AS baseline", "prediction AS personalized")
+    return scored.selectExpr("user_id", "item_id", "title", "genres", *predictions)
+
+
 def _reaches_floor(merit: str) -> Column:
     """A user with ``k`` leading shelves already has ``k`` items, so nothing below the last of them can be listed."""
     return F.isnull("floor") | (ticks(F.col(merit) + F.col("liking")) >= ticks(F.col("floor")))

@@ -16,14 +16,14 @@ from starfit.sources.tables import read_movies, read_table, read_usable_ratings
 FITTED = f"{sql.USABLE}, {sql.model('usable')}"
 
 
-def fit_on_all(spark: SparkSession, data_dir: str) -> ModelFit:
+def fit_on_all(spark: SparkSession, data_dir: str, last_term: str = "popularity") -> ModelFit:
     """The fit on all usable ratings with the default parameters, which other queries build on."""
-    return ModelFit(read_usable_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return ModelFit(read_usable_ratings(spark, data_dir), read_movies(spark, data_dir), last_term=last_term)
 
 
 def item_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each item is rated above or below the overall mean, plain and shrunk."""
-    fit = ModelFit(read_usable_ratings(spark, data_dir))
+    fit = fit_on_all(spark, data_dir, last_term="item")
     return compare_shrinkage(fit, "item", effect_raw=0, effect=fit.parameter("item_lambda"))
 
 
@@ -35,7 +35,7 @@ FROM after_item"""
 
 def user_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """How generous each user is once item effects are removed, plain and shrunk."""
-    fit = ModelFit(read_usable_ratings(spark, data_dir))
+    fit = fit_on_all(spark, data_dir, last_term="user")
     return compare_shrinkage(fit, "user", effect_raw=0, effect=fit.parameter("user_lambda")).drop("residual_sum")
 
 
@@ -44,11 +44,10 @@ WITH {FITTED} SELECT DISTINCT user_id, user_n AS n, user_total / user_n AS effec
 FROM after_user"""
 
 
-@releases_scratch
 def genre_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bias of each genre combination after item and user effects: plain, as the model uses it, and shrunk."""
-    effects = compare_shrinkage(fit_on_all(spark, data_dir), "genre", effect=0, effect_shrunk=max(LAMBDAS))
-    return effects.drop("residual_sum")
+    fit = fit_on_all(spark, data_dir, last_term="genre")
+    return compare_shrinkage(fit, "genre", effect=0, effect_shrunk=max(LAMBDAS)).drop("residual_sum")
 
 
 GENRE_EFFECT_SQL = f"""

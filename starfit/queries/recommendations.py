@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starfit.model import rankings
 from starfit.model.fit import ModelFit
-from starfit.model.recommend import Recommender
+from starfit.model.recommend import Recommender, score_catalog
 from starfit.plans.reports import publish_recommendations
 from starfit.queries.effects import FITTED, fit_on_all
 from starfit.sources.scratch import releases_scratch, scratch_folder, scratch_scope
@@ -62,30 +62,43 @@ FROM (SELECT DISTINCT genres, user_id, user_genre_n AS n, b_user_genre AS effect
 WHERE genres IN ('Drama', 'Comedy') QUALIFY place <= 10"""
 TOP_GENRE_FANS_SQL = f"WITH {FITTED} {KEENEST_FANS}"
 
+LIKING = "coalesce(b_user_genre, 0)"
+_USERS_BY_ITEMS = """
+(FROM (SELECT DISTINCT user_id, mu + b_user AS level FROM after_user),
+      (SELECT DISTINCT item_id, title, genres, b_item + b_genre AS merit FROM after_genre))
+LEFT JOIN (SELECT DISTINCT user_id AS fan, genres AS liked, b_user_genre FROM after_user_genre)
+       ON fan = user_id AND liked IS NOT DISTINCT FROM genres"""
 
-def scored_catalog(liking: str, condition: str = "true") -> str:
+
+@releases_scratch
+def fan_catalog_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole catalog as the keenest drama fan and comedy fan would rate it, without and with their own liking."""
+    fit = fit_on_all(spark, data_dir)
+    return score_catalog(fit, fit.movies, [fan.user_id for fan in rankings.top_fans(fit, k=1).collect()])
+
+
+FAN_CATALOG_SCORES_SQL = f"""
+WITH {FITTED}
+SELECT user_id, item_id, title, genres, level + merit AS baseline, baseline + {LIKING} AS personalized
+FROM {_USERS_BY_ITEMS} WHERE user_id IN (SELECT user_id FROM ({KEENEST_FANS}) WHERE place = 1)"""
+
+
+def top_ten_sql(liking: str, condition: str = "true") -> str:
     """SQL that scores every item for every user who meets ``condition``, and keeps each user's best ten."""
     return f"""
 SELECT user_id,
        CAST(row_number() OVER (PARTITION BY user_id ORDER BY round(merit + {liking}, 9) DESC, item_id) AS INTEGER)
            AS place,
        item_id, title, level + merit + {liking} AS prediction
-FROM (FROM (SELECT DISTINCT user_id, mu + b_user AS level FROM after_user),
-           (SELECT DISTINCT item_id, title, genres, b_item + b_genre AS merit FROM after_genre))
-LEFT JOIN (SELECT DISTINCT user_id AS fan, genres AS liked, b_user_genre FROM after_user_genre)
-       ON fan = user_id AND liked IS NOT DISTINCT FROM genres
-WHERE {condition} QUALIFY place <= 10"""
-
-
-LIKING = "coalesce(b_user_genre, 0)"
+FROM {_USERS_BY_ITEMS} WHERE {condition} QUALIFY place <= 10"""
 
 
 def recommend_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten recommendations per user from the item, user and genre effects alone. Everyone gets the same items."""
-    return Recommender(fit_on_all(spark, data_dir), read_movies(spark, data_dir)).baseline()
+    return Recommender(fit_on_all(spark, data_dir, last_term="genre"), read_movies(spark, data_dir)).baseline()
 
 
-RECOMMEND_BASELINE_SQL = f"WITH {FITTED} {scored_catalog('0')}"
+RECOMMEND_BASELINE_SQL = f"WITH {FITTED} {top_ten_sql('0')}"
 
 
 def recommend_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +106,7 @@ def recommend_personalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return Recommender(fit_on_all(spark, data_dir), read_movies(spark, data_dir)).personalized()
 
 
-RECOMMEND_PERSONALIZED_SQL = f"WITH {FITTED} {scored_catalog(LIKING)}"
+RECOMMEND_PERSONALIZED_SQL = f"WITH {FITTED} {top_ten_sql(LIKING)}"
 
 
 def recommend_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +117,7 @@ def recommend_unrated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _UNRATED = "NOT EXISTS (FROM usable AS rated(rater, rated_item) WHERE rater = user_id AND rated_item = item_id)"
-RECOMMEND_UNRATED_SQL = f"WITH {FITTED} {scored_catalog(LIKING, _UNRATED)}"
+RECOMMEND_UNRATED_SQL = f"WITH {FITTED} {top_ten_sql(LIKING, _UNRATED)}"
 
 
 @releases_scratch
@@ -114,7 +127,7 @@ def personalization_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PERSONALIZATION_OVERLAP_SQL = f"""
-WITH {FITTED}, own AS MATERIALIZED ({scored_catalog(LIKING)}), common AS MATERIALIZED ({scored_catalog("0")}),
+WITH {FITTED}, own AS MATERIALIZED ({top_ten_sql(LIKING)}), common AS MATERIALIZED ({top_ten_sql("0")}),
 compared AS (
     SELECT count(common.place)::INTEGER AS n_shared, bool_and(common.place IS NOT DISTINCT FROM own.place) AS identical
     FROM own LEFT JOIN common USING (user_id, item_id) GROUP BY user_id)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.model.fit import ModelFit
 from starfit.plans import reports
 from starfit.queries import exploration, sql
-from starfit.queries.recommendations import BEST_RAW_ITEMS, BEST_REGULARIZED_ITEMS, KEENEST_FANS, LIKING, scored_catalog
+from starfit.queries.recommendations import BEST_RAW_ITEMS, BEST_REGULARIZED_ITEMS, KEENEST_FANS, LIKING, top_ten_sql
 from starfit.queries.splits import dev_and_holdout, train_and_validation
 from starfit.queries.tuning import TUNED, tune_on_train
 from starfit.sources.scratch import releases_scratch, scratch_folder, scratch_scope
@@ -59,5 +59,5 @@ FAN_RECOMMENDATION_REPORT_SQL = f"""
 WITH {sql.THREE_SETS}, {sql.model("train")}, fans
     AS (SELECT genres AS fan_of, user_id FROM ({KEENEST_FANS}) WHERE place = 1)
 SELECT fan_of, model_name, place, user_id, item_id, title, prediction
-FROM fans JOIN (SELECT *, 'baseline' AS model_name FROM ({scored_catalog("0", _IS_FAN)})
-                UNION ALL SELECT *, 'personalized' FROM ({scored_catalog(LIKING, _IS_FAN)})) USING (user_id)"""
+FROM fans JOIN (SELECT *, 'baseline' AS model_name FROM ({top_ten_sql("0", _IS_FAN)})
+                UNION ALL SELECT *, 'personalized' FROM ({top_ten_sql(LIKING, _IS_FAN)})) USING (user_id)"""

@@ -19,9 +19,9 @@ _EXPERIMENT_SEED = 2
 _EXPERIMENT_PRESETS = {name: DEFAULT_PARAMETERS[name] for name in ("item_lambda", "user_genre_lambda", "time_window")}
 
 
-def fit_on_train(spark: SparkSession, data_dir: str, with_genres: bool = True) -> ModelFit:
+def fit_on_train(spark: SparkSession, data_dir: str, last_term: str = "popularity") -> ModelFit:
     """The fit on train with the default parameters, scored on validation, which other queries build on."""
-    return ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir) if with_genres else None)
+    return ModelFit(train_and_validation(spark, data_dir).rows, read_movies(spark, data_dir), last_term=last_term)
 
 
 def tune_on_train(spark: SparkSession, data_dir: str) -> ModelFit:
@@ -32,7 +32,7 @@ def tune_on_train(spark: SparkSession, data_dir: str) -> ModelFit:
 @releases_scratch
 def tune_item_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly to shrink item effects: the validation error at 41 values."""
-    return fit_on_train(spark, data_dir, with_genres=False).curve("item_lambda")
+    return fit_on_train(spark, data_dir, last_term="item").curve("item_lambda")
 
 
 TUNE_ITEM_LAMBDA_SQL = f"WITH {VALIDATED} FROM item_lambda_curve"
@@ -41,7 +41,7 @@ TUNE_ITEM_LAMBDA_SQL = f"WITH {VALIDATED} FROM item_lambda_curve"
 @releases_scratch
 def tune_user_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly to shrink user effects: the validation error at 41 values."""
-    return fit_on_train(spark, data_dir, with_genres=False).curve("user_lambda")
+    return fit_on_train(spark, data_dir, last_term="user").curve("user_lambda")
 
 
 TUNE_USER_LAMBDA_SQL = f"WITH {VALIDATED} FROM user_lambda_curve"
@@ -50,7 +50,7 @@ TUNE_USER_LAMBDA_SQL = f"WITH {VALIDATED} FROM user_lambda_curve"
 @releases_scratch
 def tune_genre_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether shrinking genre effects would help: the validation error at 41 values."""
-    return fit_on_train(spark, data_dir).curve("genre_lambda")
+    return fit_on_train(spark, data_dir, last_term="genre").curve("genre_lambda")
 
 
 TUNE_GENRE_LAMBDA_SQL = f"WITH {VALIDATED} FROM genre_lambda_curve"
@@ -86,7 +86,7 @@ TUNE_LOESS_SPAN_SQL = f"WITH {VALIDATED} FROM loess_span_curve"
 @releases_scratch
 def tune_shared_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of the simpler model in which one value shrinks both item and user effects."""
-    return fit_on_train(spark, data_dir, with_genres=False).shared_lambda_curve(LAMBDAS)
+    return fit_on_train(spark, data_dir, last_term="user").shared_lambda_curve(LAMBDAS)
 
 
 _SHARED_LAMBDA_ERRORS = f"""

@@ -16,6 +16,7 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "4",
+        "spark.buffer.pageSize": "1m",
         # A join that has lost its keys fails instead of pairing all rows.
         "spark.sql.crossJoin.enabled": "false",
         # Far from UTC, so that any dependence on the session's time zone shows.

@@ -5,6 +5,7 @@ results are checked in the tests of their operators.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -23,7 +24,7 @@ def results(request, spark):
         with scratch_scope(spark):
             return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(8)
     yield {
         (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
@@ -38,3 +39,8 @@ def test_query_matches_its_statement(request, results, tables, name):
     actual = results[name, tables].result()
     if statement := statement_of(QUERIES[name]):
         assert_same_table(actual, run_sql(statement, request.getfixturevalue(tables)))
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
