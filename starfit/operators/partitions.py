@@ -1,7 +1,6 @@
 """Size checks, and ways to spread work that would otherwise land on a single task."""
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 _WORTH_SPREADING_BYTES = 512 << 10
 _FEW_SCAN_TASKS_BYTES = 12 << 20

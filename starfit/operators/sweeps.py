@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import root_mean
-from starfit.operators.joins import lookup
 from starfit.operators.loess import Loess
 from starfit.operators.moments import squares_after
 from starfit.operators.windows import window_moments

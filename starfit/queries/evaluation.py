@@ -1,7 +1,6 @@
 """How good the model is, on ratings that it was not fitted on."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starfit.functions.scores import number
 from starfit.model import baselines, evaluation
