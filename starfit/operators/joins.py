@@ -46,9 +46,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySa
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """An aggregate in a form whose size :func:`lookup` can trust.
+    """A derived table in a form whose size :func:`lookup` can trust.
 
-    The planner takes an aggregate to be as large as its input. Unless even that is small, it is stored first.
+    The planner takes an aggregate, or the output of a UDF, to be as large as its input. Unless even that is small,
+    the table is stored first.
     """
     return table if fits_broadcast(table) else materialize(table)
 

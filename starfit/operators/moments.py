@@ -9,6 +9,8 @@ The first two give an effect, ``total / (n + shrinkage)``. With the other three,
 follows in closed form, so a grid of candidates multiplies keys and not ratings.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +29,9 @@ def sums_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in FITTED_SUMS.items()))
 
 
-def moments_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """All five sums per key."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in MOMENTS.items()))
+def moments_by(rows: DataFrame, *keys: str, also: Sequence[Column] = ()) -> DataFrame:
+    """All five sums per key, and any further aggregates in ``also``."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in MOMENTS.items()), *also)
 
 
 def prefixed(sums: DataFrame, prefix: str) -> DataFrame:

@@ -5,16 +5,19 @@ The fits of one study are independent of each other and are submitted side by si
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from starfit.concurrency import map_concurrently
 from starfit.functions.hashing import seeded_choice
+from starfit.functions.scores import root_mean
 from starfit.functions.times import utc_year
-from starfit.model.evaluation import held_out_error, held_out_errors
+from starfit.model.evaluation import held_out_error
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
-from starfit.operators.joins import lookup, measured
+from starfit.model.rating_model import Scorer
+from starfit.operators.joins import lookup, measured, with_catalog
+from starfit.operators.moments import held_out_rmse, moments_by, shrunk_mean
 from starfit.operators.skew import KeySample
 from starfit.operators.splits import DEFAULT_SEED, validation_split
 from starfit.sources.literal import literal_table
@@ -56,7 +59,8 @@ def cross_validate(
             return fold, fit.totals.n, *sizes.get(fold, (0, 0)), held_out_error(fit)
 
     with scratch_scope(spark):
-        rows, sizes = _mark_warm(dev, seeded_choice(f"fold:{seed}", n_folds), known="{first} < {last}")
+        folds = seeded_choice(f"fold:{seed}", n_folds)
+        rows, sizes = _mark_warm(dev.select(*RATING_COLUMNS), folds, known="{first} < {last}")
         scores = map_concurrently(spark, score, range(1, n_folds + 1))
     return literal_table(spark, scores, "fold int, n_train bigint, n_scored bigint, n_cold bigint, rmse double")
 
@@ -66,16 +70,17 @@ def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, flo
 
     The time and popularity terms are left out: they describe the past and say nothing about a new year.
     """
-    spark, variants = ratings.sparkSession, ("mean", "genre", "user_genre_reg")
+    spark = ratings.sparkSession
 
     def score(year: int) -> tuple:
         with scratch_scope(spark):
-            fit = ModelFit(_hold_out(rows.where(f"part <= {year}"), year), movies, parameters)
-            errors = held_out_errors(fit, variants).first()
-            return year, fit.totals.n, *sizes[year], *(errors[name] for name in variants)
+            fit = ModelFit(rows.where(f"part < {year}"), movies, parameters, last_term="genre")
+            still_active = rows.where(f"part <= {year} AND user_id_last >= {year}")
+            return year, fit.totals.n, *sizes[year], *_next_errors(fit, _hold_out(still_active, year))
 
     with scratch_scope(spark):
-        rows, sizes = _mark_warm(ratings, utc_year(F.col("ts")), known="{first} < part")
+        with_genres = with_catalog(ratings.select(*RATING_COLUMNS), movies).drop("title")
+        rows, sizes = _mark_warm(with_genres, utc_year(F.col("ts")), known="{first} < part")
         scores = map_concurrently(spark, score, sorted(sizes)[1:])
     return literal_table(
         spark,
@@ -85,23 +90,37 @@ def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, flo
     )
 
 
+def _next_errors(fit: ModelFit, rows: DataFrame) -> Row:
+    """The held-out error of ``mu``, of the fit's three terms, and of those with the user-with-genres term.
+
+    That term is the costly one and depends on a user's own ratings only. It is fitted here, on ``rows``, which bring
+    their ``genres`` and need to hold no more than the users who are scored.
+    """
+    scored = Scorer(fit, fit.movies, last_term="genre").predict(rows)
+    around_mu = F.sum(F.when(F.col("held_out"), F.pow(F.col("rating") - fit.mu, 2))).alias("around_mu")
+    pairs = moments_by(scored.selectExpr("*", "rating - prediction AS residual"), "user_id", "genres", also=[around_mu])
+    pairs = pairs.withColumn("liking", shrunk_mean(fit.parameter("user_genre_lambda")))
+    errors = root_mean(F.sum("around_mu"), F.sum("held_n")), held_out_rmse("0"), held_out_rmse("liking")
+    return pairs.agg(*errors).first()
+
+
 def _hold_out(rows: DataFrame, part: int) -> DataFrame:
     """Flag the warm rows of one part as ``held_out``. Its cold rows are neither fitted on nor scored."""
     return rows.where(f"part != {part} OR warm").selectExpr("*", f"part = {part} AS held_out")
 
 
 def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-    """Give each rating its ``part`` and the flag ``warm``, and count the warm and the cold rows of each part.
+    """Add a rating's ``part``, its user's last part and the flag ``warm``, and count warm and cold rows per part.
 
     ``known`` is a SQL condition on the ``{first}`` and ``{last}`` part in which a user or item occurs. It settles
     in one pass, for all fits at once, whether a row's user and item are known when its part is scored.
     """
-    parted = ratings.select(*RATING_COLUMNS, part.alias("part"))
+    parted = ratings.withColumn("part", part)
     rows = parted
     for key in ("user_id", "item_id"):
         extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))
         rows = lookup(rows, measured(extent), [key], KeySample(ratings))
     warm = " AND ".join(known.format(first=f"{key}_first", last=f"{key}_last") for key in ("user_id", "item_id"))
-    rows = materialize(rows.selectExpr(*parted.columns, f"{warm} AS warm"))
+    rows = materialize(rows.selectExpr(*parted.columns, "user_id_last", f"{warm} AS warm"))
     sizes = rows.groupBy("part").agg(F.expr("count_if(warm)"), F.expr("count_if(NOT warm)")).collect()
     return rows, {number: (n_warm, n_cold) for number, n_warm, n_cold in sizes}
