@@ -76,7 +76,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.history:
         job.start_from(spark.read.schema(RATINGS_SCHEMA).parquet(args.history).where(is_usable()))
     trigger = {"processingTime": args.every} if args.every else feeds.CATCH_UP
-    job.start(watch(spark, args.inbox, args.files_per_batch), trigger).awaitTermination()
+    options = {"horizon": args.horizon} if args.horizon else {}
+    job.start(watch(spark, args.inbox, args.files_per_batch, **options), trigger).awaitTermination()
     return job.read()
 
 
@@ -126,6 +127,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("--run", help=f"run whose final model {' and '.join(_STREAMS_WITH_MODEL)} use")
     stream.add_argument("--history", help=f"Parquet ratings that {' and '.join(_STREAMS_WITH_HISTORY)} start from")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', rather than catch up once")
+    stream.add_argument("--horizon", help="forget messages logged this long before the newest, such as '7 days'")
     stream.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
 
     args = parser.parse_args(argv)
@@ -134,6 +136,8 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
             stream.error(f"--run is required for {' and '.join(_STREAMS_WITH_MODEL)}, and only for them")
         if args.history and args.job not in _STREAMS_WITH_HISTORY:
             stream.error(f"--history is only for {' and '.join(_STREAMS_WITH_HISTORY)}")
+        if args.horizon and _STREAMS[args.job][1] is not feeds.watch_feed:
+            stream.error("--horizon is only for jobs that read the rating feed")
     return args
 
 

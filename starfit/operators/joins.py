@@ -11,7 +11,7 @@ from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
 _WORTH_CUTTING_DOWN = 8
-_LARGEST_HASHED_SHARE = 16 << 20
+_LARGEST_HASHED_SHARE = 8 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:

@@ -20,14 +20,14 @@ from starfit.sources.tables import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
 
 _QUARTILES = [Fraction(quarter, 4) for quarter in range(5)]
 # A ticket is the start of a row's digest, short enough for 32 bits. The rest only matters at a cut-off ticket.
-_TICKET_DIGITS = 7
+TICKET_DIGITS = 7
 
 
 def stratified_sample(ratings: DataFrame, one_in: int, salt: str) -> DataFrame:
     """Every usable rating with its ``stratum``, from 1, and whether it is ``sampled``."""
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
-    ticket = leading_number(rating_digest(salt), _TICKET_DIGITS).cast("int")
+    ticket = leading_number(rating_digest(salt), TICKET_DIGITS).cast("int")
     ticketed = use_all_cores(ratings.select(*RATING_COLUMNS), "user_id").withColumn("ticket", ticket)
     rows, found = run_concurrently(
         ratings.sparkSession,
@@ -59,7 +59,7 @@ def stratified_sample(ratings: DataFrame, one_in: int, salt: str) -> DataFrame:
 def _likely_cut(n: int, one_in: int) -> tuple[float, float]:
     """Tickets are even draws, so a cut-off lies within a few standard errors of the sampled share."""
     margin = 10 / math.sqrt(n * one_in)
-    return (1 / one_in - margin) * 16**_TICKET_DIGITS, (1 / one_in + margin) * 16**_TICKET_DIGITS
+    return (1 / one_in - margin) * 16**TICKET_DIGITS, (1 / one_in + margin) * 16**TICKET_DIGITS
 
 
 def _by_stratum(values: dict[int, int]) -> str:

@@ -31,11 +31,23 @@ def merge_spans(spans: DataFrame, pause: int = LONGEST_PAUSE) -> DataFrame:
     reach a stretch's edge then meet in one task, so a bulk account is spread like everyone else.
     """
     length = pause * _PAUSES_PER_STRETCH
-    within = _merge(spans, time_bucket(F.col("first_ts"), length), pause)
+    within = _merge(_cut(spans, length), time_bucket(F.col("first_ts"), length), pause)
     start, end = time_bucket(F.col("first_ts") - pause, length), time_bucket(F.col("last_ts") + pause, length)
     return _merge(within, F.when(start == end, start), pause)
 
 
+def _cut(spans: DataFrame, length: int) -> DataFrame:
+    """One piece of each span for every stretch that it covers. The first piece keeps the span's ratings."""
+    stretches = F.sequence(time_bucket(F.col("first_ts"), length), time_bucket(F.col("last_ts"), length))
+    return spans.select("*", F.posexplode(stretches).alias("piece", "stretch")).selectExpr(
+        "user_id",
+        f"greatest(first_ts, stretch * {length}) AS first_ts",
+        f"least(last_ts, (stretch + 1) * {length} - 1) AS last_ts",
+        "IF(piece = 0, n, 0) AS n",
+        "IF(piece = 0, total, 0) AS total",
+    )
+
+
 def _merge(spans: DataFrame, stretch: Column, pause: int) -> DataFrame:
     timeline = Window.partitionBy("user_id", "stretch").orderBy("first_ts")
     opens = F.col("first_ts") - F.max("last_ts").over(timeline.rowsBetween(Window.unboundedPreceding, -1)) > pause

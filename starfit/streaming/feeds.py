@@ -16,7 +16,7 @@ Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 FILES_PER_BATCH = 1000
 
-# No message is ever too late, so the ids seen so far cannot expire. RocksDB keeps them off the JVM heap.
+# Unless a feed has a horizon, the ids seen so far never expire. RocksDB keeps them off the JVM heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,9 +31,16 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, file_format: str
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).load(folder, file_format, schema)
 
 
-def watch_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of rating messages from Parquet files. A message may be delivered more than once."""
-    return watch_folder(spark, folder, FEED_SCHEMA, "parquet", files_per_batch)
+def watch_feed(
+    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, horizon: str | None = None
+) -> DataFrame:
+    """A stream of rating messages from Parquet files. A message may be delivered more than once.
+
+    :param horizon: for a feed that guarantees it, how long after its ``logged_at`` a message is first delivered at the
+        latest, such as '7 days'. Jobs then forget older messages and take any that arrive for redeliveries.
+    """
+    feed = watch_folder(spark, folder, FEED_SCHEMA, "parquet", files_per_batch)
+    return feed.withWatermark("logged_at", horizon) if horizon else feed
 
 
 def watch_requests(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -49,7 +56,7 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
 
 def new_ratings(feed: DataFrame) -> DataFrame:
     """The usable messages of a feed, each one once however often and however late it is redelivered."""
-    return feed.where(is_usable()).dropDuplicates(["message_id"])
+    return feed.where(is_usable()).dropDuplicates(["message_id", "logged_at"])
 
 
 def maintain(

@@ -2,7 +2,7 @@
 
 Each job owns a folder with its ``table`` and its ``checkpoint``. ``start`` begins or resumes the job and ``read``
 returns the table as of the last complete batch. Results depend neither on the order in which messages arrive
-nor on how they are cut into batches. There are no watermarks, because a rating counts however late it comes.
+nor on how they are cut into batches. A rating counts however late it comes, so no window is ever closed.
 """
 
 from abc import ABC, abstractmethod

@@ -4,9 +4,10 @@ import random
 from collections import defaultdict
 from statistics import fmean
 
-from starfit.operators.sessions import LONGEST_PAUSE, user_sessions
+from starfit.operators.sessions import LONGEST_PAUSE, describe_sittings, merge_spans, rating_spans, user_sessions
 from starfit.operators.sweeps import window_curve
 from starfit.operators.windows import window_moments
+from starfit.sources.scratch import materialize
 from tests.support import assert_rows, sittings_by_sorting
 
 RESIDUALS_SCHEMA = "ts bigint, held_out boolean, residual double"
@@ -48,3 +49,15 @@ def test_sittings_continue_across_stretches_and_end_at_longer_pauses(table):
     usual = {user: fmean(row[2] for row in ratings if row[0] == user) for user in range(1, 60)}
     expected = [(*sitting, sitting[-1] - usual[sitting[0]]) for sitting in sittings_by_sorting(ratings)]
     assert_rows(user_sessions(table(ratings)), expected)
+
+
+def test_sittings_that_cross_stretches_take_in_later_ratings(table):
+    rng, stretch = random.Random(4), 1024 * LONGEST_PAUSE
+    marathon = [(1, 1, 3.0, step * LONGEST_PAUSE) for step in range(-1100, 2200)]
+    within_and_after = [(1, 1, 5.0, ts) for ts in (stretch // 2, 2100 * LONGEST_PAUSE, 2200 * LONGEST_PAUSE)]
+    near_an_edge = [(user, 1, 4.0, rng.randrange(-4000, 12_000)) for user in range(2, 80) for _ in range(15)]
+
+    spans = rating_spans(table([]))
+    for batch in (marathon + near_an_edge[::3], near_an_edge[1::3], within_and_after + near_an_edge[2::3]):
+        spans = materialize(merge_spans(spans.unionByName(rating_spans(table(batch)))))
+    assert_rows(describe_sittings(spans), sittings_by_sorting(marathon + within_and_after + near_an_edge))
