@@ -144,7 +144,10 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show the head of its table or say where its output is."""
     args = _parse(argv)
-    result = args.action(get_session(), args)
+    try:
+        result = args.action(get_session(), args)
+    except (FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"starfit: {error}") from error
     if isinstance(result, Snapshot):
         print(f"{', '.join(result.schemas)}: {result.path}")
     else:

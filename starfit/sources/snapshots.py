@@ -67,7 +67,9 @@ def publish(
     files.create_folder(spark, path)
 
     def write(name: str) -> None:
-        tables[name].write.parquet(f"{path}/{name}", partitionBy=(partition_by or {}).get(name))
+        # A table made in Python, such as a ledger, has a handful of rows, and one file keeps them in order.
+        rows = tables[name].coalesce(1) if tables[name].isLocal() else tables[name]
+        rows.write.parquet(f"{path}/{name}", partitionBy=(partition_by or {}).get(name))
 
     map_concurrently(spark, write, tables)
     manifest = {"schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()}, "info": dict(info or {})}

@@ -130,3 +130,10 @@ def test_a_stream_that_needs_a_model_asks_for_it(capsys):
     with pytest.raises(SystemExit):
         main(["stream", "predictions", "inbox", "output"])
     assert "--run is required" in capsys.readouterr().err
+
+
+def test_a_missing_run_or_an_impossible_preset_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds no completely written output"):
+        main(["diagnose", str(tmp_path), "output"])
+    with pytest.raises(SystemExit, match="loess_span must be"):
+        main(["train", "ratings", "movies", str(tmp_path), "--loess-span", "2"])
