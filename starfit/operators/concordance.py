@@ -4,8 +4,8 @@ Two different ratings, written in binary, first differ at exactly one digit. Gro
 digits before that one therefore puts each pair in exactly one group, as a *low* and a *high* row, and a running
 count of low rows along the score gives the rightly ordered pairs. Half stars need four such digits.
 
-The running count is split as well: once over coarse score bands and once inside each band. Neither has more
-rows than there are score values, so an account of any size is spread over many tasks.
+For a bulk account the running count is split as well: once over coarse score bands and once inside each band.
+Neither has more rows than there are score values, so an account of any size is spread over many tasks.
 """
 
 from collections.abc import Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import ticks
+from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
 # Every double from 0.5 upwards is a whole multiple of 2**-53.
@@ -33,10 +34,14 @@ def concordant_pairs(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     digits = ", ".join(str(digit) for digit in range(used.bit_length()) if used >> digit & 1)
 
     band = f"shiftright(tick, {_BAND_BITS})"
+    at_once = F.expr("array((BIGINT(NULL) AS band, tick AS step))")
+    in_bands = F.expr(f"array((BIGINT(NULL) AS band, {band} AS step), ({band} AS band, tick AS step))")
+    is_bulk = KeySample(coded).hot_keys("user_id").is_hot()
     steps = (
         coded.selectExpr("*", f"explode(array({digits})) AS digit")
-        .selectExpr("*", "shiftright(code, digit + 1) AS head", "posexplode(ticks) AS (score, tick)")
-        .selectExpr("*", "getbit(code, digit) = 1 AS high", f"stack(2, NULL, {band}, {band}, tick) AS (band, step)")
+        .selectExpr("*", "shiftright(code, digit + 1) AS head", "getbit(code, digit) = 1 AS high")
+        .selectExpr("*", "posexplode(ticks) AS (score, tick)")
+        .select("*", F.inline(F.when(is_bulk, in_bands).otherwise(at_once)))
     )
     group = ["user_id", "score", "digit", "head", "band"]
     counts = steps.groupBy(*group, "step").agg(F.expr("count_if(NOT high) AS lows"), F.expr("count_if(high) AS highs"))

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starfit.sources.scratch import scratch_scope
@@ -16,7 +17,7 @@ Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 FILES_PER_BATCH = 1000
 
-# Unless a feed has a horizon, the ids seen so far never expire. RocksDB keeps them off the JVM heap.
+# Unless a feed has a horizon, the messages seen so far never expire. RocksDB keeps them off the JVM heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,8 +56,15 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
 
 
 def new_ratings(feed: DataFrame) -> DataFrame:
-    """The usable messages of a feed, each one once however often and however late it is redelivered."""
-    return feed.where(is_usable()).dropDuplicates(["message_id", "logged_at"])
+    """The usable messages of a feed, each one once however often and however late it is redelivered.
+
+    ``dropDuplicates`` would send all copies of a message to one task, whereas an aggregate combines them before the
+    shuffle. In a stream, the current time is that of the micro-batch, also when it is replayed. A message is new if
+    it has been seen at only one such time.
+    """
+    sightings = feed.where(is_usable()).withColumn("batch_time", F.current_timestamp())
+    messages = sightings.groupBy(*feed.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+    return messages.where("is_new").drop("is_new")
 
 
 def maintain(
@@ -76,9 +84,9 @@ def maintain(
         with scratch_scope(batch.sparkSession):
             table.add_batch(batch_id, rows_of(batch))
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        return writer.start()
+        return writer.start(checkpointLocation=checkpoint)
 
 
 @contextmanager
