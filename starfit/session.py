@@ -1,5 +1,6 @@
 """A Spark session with settings that suit the library's jobs. Any other session gives the same results."""
 
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -31,3 +32,17 @@ def get_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, as ``spark.checkpoint.dir`` or ``setCheckpointDir`` names it.
+
+    A cluster must name one. A session that runs in a single process and names none is given a temporary one.
+    """
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starfit-"))
+    return context.getCheckpointDir()

@@ -68,7 +68,7 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that :func:`create_folder` made in this process. Any other path is refused."""
     if folder not in _own_folders:
         raise PermissionError(f"{folder} was not created by this run")
-    _own_folders.remove(folder)
+    _own_folders.difference_update([own for own in list(_own_folders) if f"{own}/".startswith(f"{folder}/")])
     system, location = _locate(spark, folder)
     system.cancelDeleteOnExit(location)
     system.delete(location, True)

@@ -6,16 +6,17 @@ place of ``DataFrame.checkpoint`` because later steps then read only the columns
 planner learns the table's real size before it chooses a join strategy.
 """
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
+from starfit.session import shared_folder
 from starfit.sources import files
 
 # Scratch tables are read whole, so statistics would go unused, and dictionaries pay off for their text only.
@@ -25,27 +26,22 @@ _WRITE_OPTIONS = {
     "parquet.enable.dictionary": False,
 }
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] == "local":
-        return tempfile.gettempdir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _new_folder(spark: SparkSession) -> str:
-    folder = f"{_shared_root(spark)}/starfit-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/starfit-{uuid.uuid4().hex}"
     files.create_folder(spark, folder, temporary=True)
     return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing :func:`scratch_scope`, or the application, ends."""
-    scope = _scope.get()
-    return f"{scope}/{uuid.uuid4().hex}" if scope else _new_folder(spark)
+    if not (scope := _scope.get()):
+        return _new_folder(spark)
+    folder = f"{scope}/{uuid.uuid4().hex}"
+    files.create_folder(spark, folder)
+    return folder
 
 
 @contextmanager
@@ -60,9 +56,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.remove_own_folder(spark, folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, store them as a scratch table and return a scan of that table."""
-    return _store(rows, scratch_folder(rows.sparkSession))
+def materialize(rows: DataFrame, partition_by: str | None = None, options: Mapping | None = None) -> DataFrame:
+    """Compute ``rows`` now, store them as a scratch table and return a scan of that table.
+
+    :param partition_by: a column whose values each get a subfolder, so that a filter on it skips the others.
+    :param options: further options for the Parquet writer.
+    """
+    return _store(rows, scratch_folder(rows.sparkSession), partition_by, options)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    for table in tables:
+        files.remove_own_folder(table.sparkSession, _folders.pop(table))
 
 
 def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -81,8 +87,12 @@ def releases_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    text = (field.name for field in rows.schema if isinstance(field.dataType, StringType))
+def _store(rows: DataFrame, folder: str, partition_by: str | None = None, options: Mapping | None = None) -> DataFrame:
+    schema = rows.schema
+    text = (field.name for field in schema if isinstance(field.dataType, StringType))
     dictionaries = {f"parquet.enable.dictionary#{name}": True for name in text}
-    rows.write.options(**_WRITE_OPTIONS, **dictionaries).parquet(f"{folder}/rows")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    writer = rows.write.options(**{**_WRITE_OPTIONS, **dictionaries, **(options or {})})
+    writer.parquet(f"{folder}/rows", partitionBy=partition_by)
+    table = rows.sparkSession.read.schema(schema).parquet(f"{folder}/rows")
+    _folders[table] = folder
+    return table
