@@ -1,7 +1,7 @@
 """The scaled forward and backward recursions, for many sequences of different lengths at once.
 
 They serve hidden Markov models and linear-chain conditional random fields alike (Rabiner, "A Tutorial on Hidden
-Markov Models", 1989). Scaling at every step keeps a sequence of any length from underflowing.
+Markov Models", 1989). Scaling keeps a sequence of any length from underflowing, and its logarithms make up the total.
 """
 
 from dataclasses import dataclass
@@ -10,6 +10,9 @@ import numpy as np
 
 from starfit.llm.words import bounds_of, ranges
 
+# Between two scalings a double has room for this many steps, each as unlikely as 1e-38.
+_STEPS_PER_SCALING = 8
+
 
 @dataclass(frozen=True)
 class Posterior:
@@ -20,11 +23,21 @@ class Posterior:
     log_totals: np.ndarray
 
 
+@dataclass(frozen=True)
+class _Forward:
+    """The scaled ``values`` of all slots, the ``scales`` by step, and what ``remains`` in each sequence's last slot."""
+
+    values: np.ndarray
+    scales: dict[int, np.ndarray]
+    remains: np.ndarray
+
+
 class Chains:
     """Sequences laid out step by step, so that one matrix product advances them all.
 
-    The slots hold the first elements of all sequences, then the second elements of those that have one, and so on.
-    For each slot, ``owners`` gives its sequence and ``sources`` its place when the sequences are laid end to end.
+    The slots hold the first elements of all sequences, longest sequence first, then the second elements of those that
+    have one, and so on. For each slot, ``owners`` gives its sequence and ``sources`` its place when the sequences are
+    laid end to end.
 
     A path of states weighs ``start[first]`` times ``transition[a, b]`` for each move from ``a`` to ``b`` times
     ``weights[slot, state]`` for each slot. The *total* of a sequence is the sum over all of its paths.
@@ -34,42 +47,46 @@ class Chains:
         self.n_sequences = len(lengths)
         widths = np.cumsum(np.bincount(lengths, minlength=1)[:0:-1])[::-1]
         ranks, starts = ranges(np.zeros_like(widths), widths), bounds_of(widths)
-        self.owners = np.argsort(-lengths, kind="stable")[ranks]
+        self._longest_first = np.argsort(-lengths, kind="stable")[: np.count_nonzero(lengths)]
+        self.owners = self._longest_first[ranks]
         self.sources = bounds_of(lengths)[self.owners] + np.repeat(np.arange(len(widths)), widths)
-        self._n_first = int(widths[0]) if len(widths) else 0
+        self._lasts = starts[lengths[self._longest_first] - 1] + np.arange(len(self._longest_first))
         self._previous = ranges(starts[:-2], widths[1:])
-        self._moves = [
-            (slice(before, before + width), slice(here, here + width))
-            for before, here, width in zip(starts.tolist(), starts[1:].tolist(), widths[1:].tolist())
-        ]
+        self._moves = list(zip(range(1, len(widths)), starts.tolist(), starts[1:].tolist(), widths[1:].tolist()))
 
     def log_totals(self, start: np.ndarray, transition: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The natural logarithm of each sequence's total; 0 for an empty sequence."""
-        return self._sum_logs(self._forward(start, transition, weights)[1])
+        return self._log_totals(self._forward(start, transition, weights))
 
     def posterior(self, start: np.ndarray, transition: np.ndarray, weights: np.ndarray) -> Posterior:
-        """What the weights imply when each path is as likely as its share of its sequence's total."""
-        forward, scales = self._forward(start, transition, weights)
-        onward, backward, reverse = weights / scales, np.ones_like(weights), transition.T.copy()
-        for before, here in reversed(self._moves):
-            step = onward[here]
-            step *= backward[here]
-            np.dot(step, reverse, out=backward[before])
-        transitions = transition * (forward.take(self._previous, axis=0).T @ onward[self._n_first :])
-        return Posterior(np.multiply(forward, backward, out=backward), transitions, self._sum_logs(scales))
-
-    def _forward(self, start: np.ndarray, transition: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        forward, scales, ones = np.empty_like(weights), np.empty((len(weights), 1)), np.ones((len(start), 1))
-
-        def observe(step: np.ndarray, here: slice) -> None:
-            step *= weights[here]
-            step /= np.dot(step, ones, out=scales[here])
-
-        forward[: self._n_first] = start
-        observe(forward[: self._n_first], slice(self._n_first))
-        for before, here in self._moves:
-            observe(np.dot(forward[before], transition, out=forward[here]), here)
-        return forward, scales
-
-    def _sum_logs(self, scales: np.ndarray) -> np.ndarray:
-        return np.bincount(self.owners, np.log(scales[:, 0]), self.n_sequences)
+        """What follows when each path is as likely as its share of its sequence's total. Uses up ``weights``."""
+        forward = self._forward(start, transition, weights)
+        backward, reverse = np.empty_like(weights), transition.T.copy()
+        backward[self._lasts] = 1 / forward.remains[:, None]
+        for step, before, here, width in reversed(self._moves):
+            onward = weights[here : here + width]
+            onward *= backward[here : here + width]
+            if step in forward.scales:
+                onward /= forward.scales[step]
+            onward.dot(reverse, backward[before : before + width])
+        pairs = forward.values.take(self._previous, axis=0).T @ weights[len(self._lasts) :]
+        backward *= forward.values
+        return Posterior(backward, transition * pairs, self._log_totals(forward))
+
+    def _forward(self, start: np.ndarray, transition: np.ndarray, weights: np.ndarray) -> _Forward:
+        values, scales, ones = np.empty_like(weights), {}, np.ones((len(start), 1))
+        values[: len(self._lasts)] = start * weights[: len(self._lasts)]
+        for step, before, here, width in self._moves:
+            reached = values[before : before + width].dot(transition, values[here : here + width])
+            reached *= weights[here : here + width]
+            if not (step + 1) % _STEPS_PER_SCALING:
+                scales[step] = reached.dot(ones)
+                reached /= scales[step]
+        return _Forward(values, scales, values[self._lasts].sum(axis=1))
+
+    def _log_totals(self, forward: _Forward) -> np.ndarray:
+        by_rank, totals = np.log(forward.remains), np.zeros(self.n_sequences)
+        for scale in forward.scales.values():
+            by_rank[: len(scale)] += np.log(scale[:, 0])
+        totals[self._longest_first] = by_rank
+        return totals

@@ -83,3 +83,22 @@ def test_the_recursions_equal_a_sum_over_all_paths():
 def test_a_long_sequence_does_not_underflow():
     log_total = Chains(np.array([20_000])).log_totals(np.full(2, 0.5), np.full((2, 2), 0.5), np.full((20_000, 2), 1e-6))
     assert log_total == pytest.approx([20_000 * np.log(1e-6)])
+
+
+def test_scaling_leaves_the_posterior_of_long_sequences_as_it_is():
+    draw, lengths = np.random.default_rng(1), np.array([7, 8, 9, 16, 17, 30])
+    start, transition, weights = draw.random(3), draw.random((3, 3)), draw.random((lengths.sum(), 3)) / 1000
+    chains = Chains(lengths)
+    found = chains.posterior(start, transition, weights[chains.sources])
+
+    states, moves = [], np.zeros((3, 3))
+    for own in np.split(weights, lengths.cumsum()[:-1]):
+        forward, backward = [start * own[0]], [np.ones(3)]
+        for earlier, later in zip(own[1:], own[:0:-1]):
+            forward.append(forward[-1] @ transition * earlier)
+            backward.insert(0, transition @ (later * backward[0]))
+        forward, backward = np.array(forward), np.array(backward) / forward[-1].sum()
+        states.append(forward * backward)
+        moves += transition * (forward[:-1].T @ (own * backward)[1:])
+    assert found.states == pytest.approx(np.vstack(states)[chains.sources])
+    assert found.transitions == pytest.approx(moves)
