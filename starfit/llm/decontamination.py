@@ -144,8 +144,7 @@ def _candidates(sighted: DataFrame, prefixes: DataFrame) -> DataFrame:
     long_enough = F.col("n_words") >= length
     has_room = (start >= 0) & (start + length <= F.col("n_words"))
     return (
-        sighted.select("row", "n_words", F.inline("sightings"))
-        .join(prefixes.hint("shuffle_hash"), "shingle")
+        lookup(sighted.select("row", "n_words", F.inline("sightings")), prefixes, ["shingle"])
         .withColumn("start", F.col("position") - F.col("offset"))
         .where(long_enough & has_room)
     )

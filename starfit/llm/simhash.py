@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.components import connected_components, spanning_stars
-from starfit.llm.tables import attach, row_key, store, text_of
+from starfit.llm.tables import attach, row_key, spare_name, store, text_of
 from starfit.llm.words import Words, bounds_of, ranges, slices_by_size, text_slices, xxh64
 from starfit.operators.joins import lookup
 from starfit.sources.scratch import release
@@ -64,7 +64,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component of :func:`group_near_duplicates`: its first."""
-    key = "_".join(["key", *docs.columns])
+    key = spare_name(docs)
     firsts = _memberships(docs, shingle_words, max_distance).where("is_first").select(F.col("row").alias(key))
     once_each = docs.withColumn(key, row_key(docs)).dropDuplicates([key])
     return once_each.join(firsts.hint("shuffle_hash"), key, "left_semi").drop(key)

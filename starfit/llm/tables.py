@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +60,19 @@ def row_key(docs: DataFrame, *more: str) -> Column:
 def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
     """Add to each document the columns of the row of ``findings`` that has its key in ``row``, or else nulls.
 
-    The findings grow with the corpus and are never broadcast. They are hashed, so the texts need no sorting.
+    The findings grow with the corpus and are never broadcast. They are hashed, so the texts need no sorting. The key
+    is worked out before the shuffle, so a text travels only if a later step reads it.
     """
-    key = row_key(docs) if key is None else key
     added = [name for name in findings.columns if name != "row"]
-    return docs.drop(*added).join(findings.hint("shuffle_hash"), key == findings["row"], "left").drop(findings["row"])
+    spare = spare_name(docs, findings)
+    keyed = docs.withColumn(spare, row_key(docs) if key is None else key).drop(*added)
+    return keyed.join(findings.withColumnRenamed("row", spare).hint("shuffle_hash"), spare, "left").drop(spare)
+
+
+def spare_name(*tables: DataFrame) -> str:
+    """A column name that none of the tables uses."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    return next(name for number in count() if (name := f"key_{number}") not in taken)
 
 
 @contextmanager
