@@ -2,10 +2,14 @@
 
 Large-star and small-star steps take turns until every component is a star around its smallest node (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", 2014). The rounds grow with the logarithm of the longest chain, the
-number of edges never grows, and no step gathers the neighbors of a node.
+number of edges never grows, and no step gathers the neighbors of a node. Before each round, every task turns its own
+bounded share of the edges into stars, which shortens the chains and so saves rounds.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +17,15 @@ from starfit.llm.tables import store
 from starfit.operators.joins import lookup
 from starfit.sources.scratch import release
 
+EDGES_PER_TASK = 1 << 20
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` that a row of ``left`` and ``right`` links to another, with the smallest ``root`` it can reach."""
-    downward = links.selectExpr("greatest(left, right) AS node", "least(left, right) AS other")
-    edges = store(downward.where("node != other").distinct())
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each ``node`` that a row of ``left`` and ``right`` links to another, with the smallest ``root`` it can reach.
+
+    ``links`` is a stored table. ``edges_per_task`` changes only how the work is laid out.
+    """
+    edges = _contracted(links.selectExpr("left AS node", "right AS other"), edges_per_task)
     while True:
         both_ways = edges.union(edges.select("other", "node"))
         around = store(both_ways.groupBy("node").agg(F.min("other").alias("lowest"), F.max("other").alias("highest")))
@@ -27,8 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
             return roots
         halfway = _large_star(edges, roots)
         release(edges, around)
-        edges = _small_star(halfway)
-        release(halfway)
+        stars = _small_star(halfway)
+        edges = _contracted(stars, edges_per_task)
+        release(halfway, stars)
 
 
 def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,6 +54,26 @@ def spanning_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.
     return nodes[moved], nodes[roots[moved]]
 
 
+def _contracted(edges: DataFrame, edges_per_task: int) -> DataFrame:
+    """No more edges than before that connect the same nodes, each from a ``node`` to a smaller ``other``."""
+
+    def stars_of(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        return pa.record_batch(list(spanning_stars(*ends)), ["node", "other"])
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield stars_of(held)
+                held = []
+        if held:
+            yield stars_of(held)
+
+    return store(edges.coalesce(edges.count() // edges_per_task + 1).mapInArrow(contract, "node long, other long"))
+
+
 def _large_star(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """Move the lower end of each edge to the smallest node around that end."""
     moved = lookup(edges, roots.withColumnRenamed("node", "other"), ["other"])

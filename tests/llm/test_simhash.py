@@ -68,7 +68,7 @@ def clustered_fingerprints() -> list[int]:
 def results(spark, table):
     docs = spread(spark, DOCS).selectExpr("*", "'old' AS fingerprint")
     fingerprints = table(zip(clustered_fingerprints()), "fingerprint long")
-    chain = [*zip(range(12), range(1, 13)), (40, 30), (50, 40), (30, 50), (60, 60)]
+    chain = table([*zip(range(12), range(1, 13)), (40, 30), (50, 40), (30, 50), (60, 60)], "left long, right long")
     return side_by_side(
         spark,
         grouped=lambda: records(group_near_duplicates(docs)),
@@ -77,7 +77,8 @@ def results(spark, table):
         five_blocks=lambda: close_links(fingerprints, 4, n_blocks=5).collect(),
         eight_blocks=lambda: close_links(fingerprints, 4, n_blocks=8).collect(),
         small_pieces=lambda: close_links(fingerprints, 4, piece_size=16).collect(),
-        chain=lambda: dict(connected_components(table(chain, "left long, right long")).collect()),
+        chain=lambda: dict(connected_components(chain).collect()),
+        chain_in_pieces=lambda: dict(connected_components(chain.repartition(6, "left"), edges_per_task=3).collect()),
     )
 
 
@@ -113,8 +114,9 @@ def test_a_dense_cluster_is_not_expanded_into_all_its_pairs(results):
     assert len(results["five_blocks"]) < 4 * len(clustered_fingerprints())
 
 
-def test_components_follow_long_chains(results):
-    assert results["chain"] == dict.fromkeys(range(13), 0) | {30: 30, 40: 30, 50: 30}
+@pytest.mark.parametrize("layout", ["chain", "chain_in_pieces"])
+def test_components_follow_long_chains(results, layout):
+    assert results[layout] == dict.fromkeys(range(13), 0) | {30: 30, 40: 30, 50: 30}
 
 
 def test_no_documents_give_no_rows(results):
