@@ -117,8 +117,9 @@ class HiddenMarkovModel:
         With no rows, all symbols stay equally likely.
         """
         counts = store(count_words(docs, lambda: _tokens))
-        frequent, n_texts = most_frequent(counts, settings.max_broadcast), docs.count()
-        n_own = min(len(frequent), settings.max_own_symbols)
+        commonest_first = [("n", "descending"), ("word", "ascending")]
+        frequent = most_frequent(counts, settings.max_broadcast).toArrow().sort_by(commonest_first)
+        n_texts, n_own = docs.count(), min(len(frequent), settings.max_own_symbols)
         alphabet = Alphabet(docs.sparkSession.sparkContext.broadcast(frequent), settings.n_classes, n_own)
         shares, n_words, n_distinct = _shares(counts, n_texts, alphabet)
 

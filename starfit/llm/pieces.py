@@ -2,8 +2,10 @@
 
 SentencePiece writes a marker for each space. If no piece of a model reaches back across a marker, a text falls apart
 into *chunks*, marked words, whose ids do not depend on their neighbors. A corpus repeats its words endlessly, so each
-distinct chunk is segmented once, and its ids are joined back to every position where it occurs: from a broadcast for
-the frequent chunks and through a shuffle for the rare ones.
+distinct chunk is segmented once, and its ids are joined back to every position where it occurs.
+
+The table of the frequent chunks is bounded and broadcast. The rare chunks are too many for that, and nearly as many
+as their occurrences. Those occurrences are sorted by chunk, and meet their part of the table as it is made.
 """
 
 import os
@@ -19,9 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, store, text_of
+from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, spare_name, store, text_of
 from starfit.llm.vocabulary import MAX_FREQUENT_WORDS, WordIndex, count_words, most_frequent
-from starfit.llm.words import Words, bounds_of, bytes_of, lists, strings_from, text_slices
+from starfit.llm.words import Words, bounds_of, bytes_of, lists, slices_by_size, strings_from, text_slices
 from starfit.sources.scratch import release
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -31,6 +33,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # overrides the model's own, so that chunks of a text that is already normalized are segmented as they stand.
 _NO_NORMALIZING = bytes.fromhex("1a06 1200 1800 2000")
 _IDS = pa.list_(pa.int32())
+_CHUNKS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -66,31 +69,33 @@ def encode(docs: DataFrame, model: PieceModel, max_broadcast: int = MAX_FREQUENT
 
     :param max_broadcast: the most chunks whose ids are broadcast. The result is the same for any value.
     """
-    table = store(chunk_table(docs, model))
-    frequent = docs.sparkSession.sparkContext.broadcast(most_frequent(table, max_broadcast).select(["word", "ids"]))
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare = store(
-        _rare_chunks(docs, model, frequent)
-        .join(table.select("word", "ids").hint("shuffle_hash"), "word")
-        .groupBy("row")
-        .agg(in_order.alias("ids"))
-        .selectExpr("row", "struct(flatten(ids) AS flat, transform(ids, chunk -> size(chunk)) AS sizes) AS ids")
-    )
-    release(table)
-    joined = attach(docs, rare)
-    return joined.withColumn("ids", _assembled(model, frequent, text_of(joined), joined["ids"]))
+    counts = store(count_chunks(docs, model))
+    table = segment(most_frequent(counts, max_broadcast).select("word"), model).toArrow()
+    frequent = docs.sparkSession.sparkContext.broadcast(table)
+    release(counts)
+
+    places = spare_name(docs)
+    placed = docs.withColumn(places, _places(model, frequent, text_of(docs)))
+    joined = attach(placed, _ids_of_rare_chunks(docs, model, frequent))
+    return joined.withColumn("ids", _assembled(frequent, joined[places], joined["ids"])).drop(places)
+
 
+def count_chunks(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Every distinct chunk of the texts as ``word``, with its count ``n``."""
+    return count_words(docs, lambda: _Chunker(model).split)
 
-def chunk_table(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """Every distinct chunk of the texts as ``word``, with its count ``n`` and its ``ids``."""
 
-    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def segment(chunks: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of each chunk in ``word``. Equal chunks that follow each other share one segmentation."""
+
+    def segment_distinct(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = model.processor(normalizing=False)
-        for chunks in batches:
-            yield pa.array(processor.encode(chunks.to_pylist(), num_threads=1), _IDS)
+        for batch in batches:
+            distinct = batch.dictionary_encode()
+            ids = processor.encode(distinct.dictionary.to_pylist(), num_threads=1)
+            yield pa.array(ids, _IDS).take(distinct.indices)
 
-    counts = count_words(docs, lambda: _Chunker(model).split)
-    return counts.withColumn("ids", F.arrow_udf(segment, "array<int>")("word"))
+    return chunks.withColumn("ids", F.arrow_udf(segment_distinct, "array<int>")("word"))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -126,8 +131,8 @@ class _Chunker:
         return Words(strings_from(data, cuts), np.searchsorted(cuts, bounds))
 
 
-def _rare_chunks(docs: DataFrame, model: PieceModel, frequent: Broadcast) -> DataFrame:
-    """One row for each occurrence of a chunk that is not broadcast."""
+def _ids_of_rare_chunks(docs: DataFrame, model: PieceModel, frequent: Broadcast) -> DataFrame:
+    """For each text, the ids of the chunks that are not broadcast, in order: ``flat``, and their ``sizes``."""
 
     def find(batches):
         chunker, index = _Chunker(model), WordIndex(frequent.value["word"])
@@ -139,23 +144,43 @@ def _rare_chunks(docs: DataFrame, model: PieceModel, frequent: Broadcast) -> Dat
                 columns = [batch["row"][part].take(owners), rare - chunks.bounds[owners], chunks.values.take(rare)]
                 yield pa.record_batch(columns, ["row", "position", "word"])
 
-    return docs.select(row_key(docs), text_of(docs)).mapInArrow(find, f"row {ROW_KEY_TYPE}, position long, word string")
+    rare = docs.select(row_key(docs), text_of(docs)).mapInArrow(find, f"row {ROW_KEY_TYPE}, position long, word string")
+    segmented = store(segment(rare.repartition("word").sortWithinPartitions("word"), model).drop("word"))
+    by_text = store(
+        segmented.groupBy("row")
+        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("ids"))
+        .selectExpr("row", "struct(flatten(ids) AS flat, transform(ids, chunk -> size(chunk)) AS sizes) AS ids")
+    )
+    release(segmented)
+    return by_text
 
 
-def _assembled(model: PieceModel, frequent: Broadcast, text: Column, rare: Column) -> Column:
-    """The ids of a text, from the broadcast ids of its frequent chunks and the joined ids of its ``rare`` ones."""
+def _places(model: PieceModel, frequent: Broadcast, text: Column) -> Column:
+    """For each chunk of a text, its place among the frequent ones or -1. This is smaller to shuffle than the text."""
 
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def find_places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         chunker, index = _Chunker(model), WordIndex(frequent.value["word"])
-        known = frequent.value["ids"].cast(_IDS).combine_chunks()
-        for texts, flat, sizes in batches:
+        for texts in batches:
             for part in text_slices(texts):
                 chunks = chunker.split(texts[part])
+                yield lists(chunks.bounds, index.find(chunks.values).astype(np.int32))
+
+    return F.arrow_udf(find_places, "array<int>")(text)
+
+
+def _assembled(frequent: Broadcast, places: Column, rare: Column) -> Column:
+    """The ids of a text, from the broadcast ids of its frequent chunks and the joined ids of its ``rare`` ones."""
+
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known = frequent.value["ids"].cast(_IDS).combine_chunks()
+        for by_text, flat, sizes in batches:
+            n_chunks = by_text.value_lengths().to_numpy()
+            for part in slices_by_size(n_chunks, _CHUNKS_AT_ONCE):
                 joined = lists(bounds_of(sizes[part].flatten().to_numpy()), flat[part].flatten())
-                places = index.find(chunks.values)
-                places[places < 0] = len(known) + np.arange(len(joined))
-                by_chunk = pa.concat_arrays([known, joined]).take(places)
-                yield lists(by_chunk.offsets.to_numpy()[chunks.bounds], by_chunk.values)
+                rows = by_text[part].flatten().to_numpy().copy()
+                rows[rows < 0] = len(known) + np.arange(len(joined))
+                by_chunk = pa.concat_arrays([known, joined]).take(rows)
+                yield lists(by_chunk.offsets.to_numpy()[bounds_of(n_chunks[part])], by_chunk.values)
 
     flat, sizes = (F.coalesce(rare[name], F.array()) for name in ("flat", "sizes"))
-    return F.arrow_udf(assemble, "array<int>")(text, flat, sizes)
+    return F.arrow_udf(assemble, "array<int>")(places, flat, sizes)

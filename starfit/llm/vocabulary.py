@@ -17,7 +17,9 @@ from starfit.llm.tables import text_of
 from starfit.llm.words import Words, text_slices, word_hashes
 
 MAX_FREQUENT_WORDS = 1 << 19
-MAX_FREQUENT_WORD_BYTES = 64
+MAX_FREQUENT_BYTES = 32 << 20
+
+_BYTES_COUNTED_AT_ONCE = 16 << 20
 
 
 def count_words(docs: DataFrame, splitter: Callable[[], Callable[[pa.Array], Words]]) -> DataFrame:
@@ -26,24 +28,25 @@ def count_words(docs: DataFrame, splitter: Callable[[], Callable[[pa.Array], Wor
     def count_slices(batches):
         split = splitter()
         for batch in batches:
-            for part in text_slices(batch["text"]):
-                yield pa.record_batch(split(batch["text"][part]).values.value_counts().flatten(), ["word", "n"])
+            for texts in (batch["text"][part] for part in text_slices(batch["text"], _BYTES_COUNTED_AT_ONCE)):
+                words = pa.chunked_array([split(texts[part]).values for part in text_slices(texts)])
+                yield pa.record_batch(words.value_counts().flatten(), ["word", "n"])
 
     counted = docs.select(text_of(docs)).mapInArrow(count_slices, "word string, n long")
     return counted.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` rows of a stored table of ``word`` and ``n``, most frequent first and then by word.
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """The most frequent rows of a stored table of ``word`` and ``n``: at most ``limit``, so they can be collected.
 
     Words with the same count are all in or all out, so that a threshold selects them and nothing large is sorted.
-    Words that occur once or have over :data:`MAX_FREQUENT_WORD_BYTES` bytes are always out.
+    Together they have at most :data:`MAX_FREQUENT_BYTES` bytes. Words that occur once are always out.
     """
-    eligible = counts.where(f"n > 1 AND octet_length(word) <= {MAX_FREQUENT_WORD_BYTES}")
-    histogram = eligible.groupBy("n").count().orderBy(F.desc("n")).limit(limit).toArrow()
-    fitting = histogram["n"].to_numpy()[np.cumsum(histogram["count"].to_numpy()) <= limit]
-    chosen = eligible.where(F.col("n") >= int(fitting[-1])) if len(fitting) else eligible.limit(0)
-    return chosen.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    eligible = counts.where("n > 1")
+    by_count = eligible.groupBy("n").agg(F.count("*"), F.sum(F.octet_length("word")))
+    n, n_words, n_bytes = (column.to_numpy() for column in by_count.orderBy(F.desc("n")).limit(limit).toArrow().columns)
+    fitting = n[(np.cumsum(n_words) <= limit) & (np.cumsum(n_bytes) <= MAX_FREQUENT_BYTES)]
+    return eligible.where(F.col("n") >= int(fitting[-1])) if len(fitting) else eligible.limit(0)
 
 
 class WordIndex:

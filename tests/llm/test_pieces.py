@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starfit.llm.pieces import PieceModel, chunk_table, decode, encode
+from starfit.llm.pieces import PieceModel, count_chunks, decode, encode, segment
 from tests.llm.corpora import assert_same, odd_documents, records, side_by_side, spread
 
 # Jumbles of spaces, markers and line breaks, made up to land on every kind of chunk border.
@@ -48,7 +48,9 @@ def test_decoding_restores_the_text_but_for_literal_markers(results):
 
 
 def test_each_distinct_chunk_is_in_the_table_once(spark, model):
-    table = chunk_table(spread(spark, [(1, "to be  to\nbe ", "a"), (2, "be", "a")]), model).toArrow().to_pylist()
+    docs = spread(spark, [(1, "to be  to\nbe ", "a"), (2, "be", "a")])
+    table = segment(count_chunks(docs, model), model).toArrow().to_pylist()
+    assert [record["ids"] for record in table if record["n"] == 2] == [model.processor().encode("be")]
     assert_same(table, "word n", [("▁to", 1), ("▁be", 2), ("▁▁to", 1), ("\nbe", 1), ("▁", 1)])
 
 
