@@ -64,9 +64,14 @@ def create_folder(spark: SparkSession, folder: str, temporary: bool = False) ->
         system.deleteOnExit(location)
 
 
+def is_own_folder(folder: str) -> bool:
+    """Whether :func:`create_folder` made a folder in this process."""
+    return folder in _own_folders
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder that :func:`create_folder` made in this process. Any other path is refused."""
-    if folder not in _own_folders:
+    if not is_own_folder(folder):
         raise PermissionError(f"{folder} was not created by this run")
     _own_folders.difference_update([own for own in list(_own_folders) if f"{own}/".startswith(f"{folder}/")])
     system, location = _locate(spark, folder)

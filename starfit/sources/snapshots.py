@@ -9,12 +9,17 @@ that is written last::
 Readers take the newest version that has a manifest. A rerun therefore replaces the earlier output without
 deleting anything, and a job that dies midway leaves the last complete output readable. An output folder has
 one writer at a time.
+
+A version always stands for whole tables. To save rewriting them, it may store only the rows that changed and name
+the earlier versions that it *builds on*; :meth:`Snapshot.table` lays it over those.
 """
 
 import json
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +29,8 @@ from starfit.concurrency import map_concurrently
 from starfit.sources import files
 
 MANIFEST = "_manifest.json"
+# A reader may still be scanning one of the last few versions when a new one appears.
+VERSIONS_KEPT = 5
 _VERSION = re.compile(r"v(\d+)")
 
 
@@ -35,11 +42,37 @@ class Snapshot:
     path: str
     schemas: dict[str, dict]
     info: dict[str, Any]
+    builds_on: Sequence[str] = ()
+    keys: Sequence[str] = ()
 
     def table(self, name: str) -> DataFrame:
-        """Scan one of the tables."""
+        """Scan the whole of one of the tables."""
+        return overlay(self.layers(name), self.keys)
+
+    @property
+    def version(self) -> str:
+        """The version's name in its folder. Unlike the path, it stays the same when the folder is moved."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def layer_paths(self) -> list[str]:
+        """The versions that store this one's rows, oldest first. The last is this version itself."""
+        return [*(f"{self.path.rpartition('/')[0]}/{earlier}" for earlier in self.builds_on), self.path]
+
+    def layers(self, name: str) -> list[DataFrame]:
+        """What each of :attr:`layer_paths` stores of a table."""
         schema = StructType.fromJson(self.schemas[name])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)
+        reader = self.spark.read.schema(schema)
+        return [reader.parquet(f"{path}/{name}").select(*schema.names) for path in self.layer_paths]
+
+
+def overlay(layers: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
+    """The rows of all layers, but for those whose ``keys`` occur in a later layer. Without keys, all rows stay."""
+    shown = list(layers)
+    for place in range(len(layers) - 1 if keys else 0):
+        replaced = reduce(DataFrame.union, (later.select(*keys) for later in layers[place + 1 :]))
+        shown[place] = layers[place].join(replaced, list(keys), "left_anti")
+    return reduce(DataFrame.unionByName, reversed(shown))
 
 
 def _version_numbers(spark: SparkSession, folder: str) -> list[int]:
@@ -57,11 +90,14 @@ def publish(
     tables: Mapping[str, DataFrame],
     info: Mapping[str, Any] | None = None,
     partition_by: Mapping[str, str] | None = None,
+    builds_on: Sequence[str] = (),
+    keys: Sequence[str] = (),
 ) -> Snapshot:
     """Write ``tables`` as the next version of ``folder``.
 
     ``info`` is kept in the manifest as JSON. ``partition_by`` maps a table's name to a column whose values
-    each get a subfolder that can be read alone.
+    each get a subfolder that can be read alone. ``builds_on`` lists the paths of earlier versions in ``folder``,
+    oldest first, whose stored rows stay in the tables unless a later one has rows with the same ``keys``.
     """
     path = _version_path(folder, max(_version_numbers(spark, folder), default=0) + 1)
     files.create_folder(spark, path)
@@ -72,18 +108,43 @@ def publish(
         rows.write.parquet(f"{path}/{name}", partitionBy=(partition_by or {}).get(name))
 
     map_concurrently(spark, write, tables)
-    manifest = {"schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()}, "info": dict(info or {})}
+    manifest = {
+        "schemas": {name: rows.schema.jsonValue() for name, rows in tables.items()},
+        "info": dict(info or {}),
+        "builds_on": [earlier.rpartition("/")[2] for earlier in builds_on],
+        "keys": list(keys),
+    }
     files.create_text(spark, f"{path}/{MANIFEST}", json.dumps(manifest, indent=1))
     return Snapshot(spark, path, **manifest)
 
 
+def open_version(spark: SparkSession, path: str) -> Snapshot:
+    """The complete version at ``path``, whether or not it is the newest."""
+    return Snapshot(spark, path, **json.loads(files.read_text(spark, f"{path}/{MANIFEST}")))
+
+
+def _complete_versions(spark: SparkSession, folder: str) -> Iterator[Snapshot]:
+    """Newest first."""
+    paths = (_version_path(folder, number) for number in reversed(_version_numbers(spark, folder)))
+    return (open_version(spark, path) for path in paths if files.exists(spark, f"{path}/{MANIFEST}"))
+
+
 def find_latest(spark: SparkSession, folder: str) -> Snapshot | None:
     """The newest complete version in ``folder``, if there is one."""
-    for number in reversed(_version_numbers(spark, folder)):
-        path = _version_path(folder, number)
-        if files.exists(spark, f"{path}/{MANIFEST}"):
-            return Snapshot(spark, path, **json.loads(files.read_text(spark, f"{path}/{MANIFEST}")))
-    return None
+    return next(_complete_versions(spark, folder), None)
+
+
+def unused_versions(spark: SparkSession, folder: str, keep: int = VERSIONS_KEPT) -> list[str]:
+    """The paths of the versions that may be deleted while the newest ``keep`` complete ones are to stay readable.
+
+    This follows from the manifests alone. A version that may still be being written is never listed.
+    """
+    if keep < 1:
+        raise ValueError("at least the newest version must be kept")
+    used = {path for version in islice(_complete_versions(spark, folder), keep) for path in version.layer_paths}
+    paths = [_version_path(folder, number) for number in _version_numbers(spark, folder)]
+    newest_used = max((place for place, path in enumerate(paths) if path in used), default=0)
+    return [path for path in paths[:newest_used] if path not in used]
 
 
 def open_latest(spark: SparkSession, folder: str) -> Snapshot:
@@ -98,3 +159,11 @@ def find_finished(spark: SparkSession, folder: str, made_from: Any) -> Snapshot
     """The newest complete version, provided that its ``info["made_from"]`` names the same inputs."""
     snapshot = find_latest(spark, folder)
     return snapshot if snapshot and snapshot.info.get("made_from") == made_from else None
+
+
+def open_finished(spark: SparkSession, folder: str, made_from: Any) -> Snapshot:
+    """Like :func:`find_finished`, but raises ``FileNotFoundError`` if the output is missing or stale."""
+    snapshot = open_latest(spark, folder)
+    if snapshot.info.get("made_from") != made_from:
+        raise FileNotFoundError(f"{snapshot.path} is stale: an earlier run made it from other inputs or settings")
+    return snapshot

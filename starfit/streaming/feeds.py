@@ -4,8 +4,9 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starfit.sources.scratch import scratch_scope
@@ -17,7 +18,7 @@ Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 FILES_PER_BATCH = 1000
 
-# Unless a feed has a horizon, the messages seen so far never expire. RocksDB keeps them off the JVM heap.
+# No message is too late, so the ids seen so far never expire. RocksDB keeps them off the JVM heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,16 +33,9 @@ def watch_folder(spark: SparkSession, folder: str, schema: str, file_format: str
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).load(folder, file_format, schema)
 
 
-def watch_feed(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH, horizon: str | None = None
-) -> DataFrame:
-    """A stream of rating messages from Parquet files. A message may be delivered more than once.
-
-    :param horizon: for a feed that guarantees it, how long after its ``logged_at`` a message is first delivered at the
-        latest, such as '7 days'. Jobs then forget older messages and take any that arrive for redeliveries.
-    """
-    feed = watch_folder(spark, folder, FEED_SCHEMA, "parquet", files_per_batch)
-    return feed.withWatermark("logged_at", horizon) if horizon else feed
+def watch_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A stream of rating messages from Parquet files. A message may be delivered more than once."""
+    return watch_folder(spark, folder, FEED_SCHEMA, "parquet", files_per_batch)
 
 
 def watch_requests(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -58,13 +52,15 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_P
 def new_ratings(feed: DataFrame) -> DataFrame:
     """The usable messages of a feed, each one once however often and however late it is redelivered.
 
-    ``dropDuplicates`` would send all copies of a message to one task, whereas an aggregate combines them before the
-    shuffle. In a stream, the current time is that of the micro-batch, also when it is replayed. A message is new if
-    it has been seen at only one such time.
+    A message is new if the stream's state does not hold its id. On a stream, ``dropDuplicates`` sends all copies of a
+    message to one task, so each task first drops the copies that it can see itself.
     """
-    sightings = feed.where(is_usable()).withColumn("batch_time", F.current_timestamp())
-    messages = sightings.groupBy(*feed.columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return messages.where("is_new").drop("is_new")
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
+
+    return feed.where(is_usable()).mapInArrow(without_copies, feed.schema).dropDuplicates(["message_id"])
 
 
 def maintain(
@@ -84,7 +80,7 @@ def maintain(
         with scratch_scope(batch.sparkSession):
             table.add_batch(batch_id, rows_of(batch))
 
-    writer = stream.writeStream.foreachBatch(apply).outputMode("update").trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
     with _defaults(stream.sparkSession, _STATE_SETTINGS):
         return writer.start(checkpointLocation=checkpoint)
 

@@ -1,28 +1,29 @@
 """A Parquet table that a stream keeps up to date, applying each micro-batch exactly once."""
 
-from collections import deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.operators.partitions import fits_broadcast
 from starfit.sources import files
-from starfit.sources.snapshots import Snapshot, find_latest, open_latest, publish
+from starfit.sources.literal import literal_table
+from starfit.sources.scratch import materialize, release
+from starfit.sources.snapshots import Snapshot, find_latest, open_latest, overlay, publish, unused_versions
 
-# Parts up to this size are rewritten with every batch, so a small table is always a single, final part.
-SMALL_PART_BYTES = 1 << 20
-# A reader may still be scanning one of the last few versions when a new one appears.
-VERSIONS_KEPT = 5
+TABLE_NAME = "rows"
 
 
 class IncrementalTable:
     """A table whose content is ``combine`` applied to all rows ever added.
 
-    Rewriting a large table for every micro-batch would cost far more than the batch. A batch is therefore
-    published as a new *part*, and takes in older parts only once they are no longer much larger than what came
-    after them. There are logarithmically many parts, and a row is rewritten logarithmically often. A running job
-    removes the parts that it wrote itself once none of the last few versions uses them.
+    Every batch publishes a version, and ``open_latest(spark, folder).table("rows")`` is always the whole table.
+    Rewriting a large table for every batch would cost far more than the batch, so a version stores the rows of the
+    keys that changed and builds on earlier versions for the rest. It takes over what those store once that is no
+    longer much larger than what came after it. A version therefore builds on logarithmically many others, and a row
+    is rewritten logarithmically often.
+
+    A running job removes the versions that it wrote itself once they are unused. Those of earlier runs are left for
+    a retention job, which :func:`starfit.sources.snapshots.unused_versions` tells what may go.
 
     :param combine: merges rows that have equal ``keys``. It must give the same result in any order and grouping.
         Without it, the table only appends.
@@ -34,17 +35,14 @@ class IncrementalTable:
         folder: str,
         schema: str,
         keys: Sequence[str] = (),
-        combine: Callable[[DataFrame], DataFrame] | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark, self._folder, self._schema = spark, folder, schema
         self._keys, self._combine = list(keys), combine
-        self._own_parts: set[str] = set()
-        self._recent_versions: deque[list[str]] = deque(maxlen=VERSIONS_KEPT)
 
     def start_from(self, history: DataFrame) -> None:
         """Fill a new table with its first rows. If the table exists already, ``history`` is not even read."""
-        if find_latest(self._spark, self._folder) is None:
-            self._publish(history, batch_id=-1, older=[])
+        self.add_batch(-1, history)
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a micro-batch has been applied. Spark offers the last one again after some failures."""
@@ -52,51 +50,43 @@ class IncrementalTable:
         return current is not None and current.info["batch_id"] >= batch_id
 
     def add_batch(self, batch_id: int, rows: DataFrame) -> None:
-        """Apply a micro-batch, unless that has happened. Until the new part is complete, readers see the old table."""
-        if self.has_batch(batch_id):
-            return
+        """Apply a micro-batch, unless that has happened. Readers see the old table until the new one is complete."""
         current = find_latest(self._spark, self._folder)
-        parts = self._parts(current) if current else []
-        sizes = [files.stored_bytes(self._spark, f"{self._folder}/{part}/rows") for part in parts]
-        n_kept = 0
-        while n_kept < len(sizes) and sizes[n_kept] > max(SMALL_PART_BYTES, 2 * sum(sizes[n_kept + 1 :])):
-            n_kept += 1
-        self._publish(self._scan(parts[n_kept:]).unionByName(rows), batch_id, older=parts[:n_kept])
+        if current is None:
+            self._publish(self._combine(rows), batch_id)
+        elif current.info["batch_id"] < batch_id:
+            self._publish_on_top(current, rows, batch_id)
 
     def compact(self) -> None:
-        """Rewrite the table as one part, for readers that want plain Parquet. The stream must not be running."""
+        """Publish a version that stores all rows itself, as plain Parquet. The stream must not be running."""
         current = open_latest(self._spark, self._folder)
-        if current.info["older"]:
-            self._publish(self._scan(self._parts(current)), current.info["batch_id"], older=[])
+        if current.builds_on:
+            self._publish(current.table(TABLE_NAME), current.info["batch_id"])
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
         current = find_latest(self._spark, self._folder)
-        parts = self._parts(current) if current else []
-        if len(parts) < 2 or self._combine is None:
-            return self._scan(parts)
-        oldest, newer = self._scan(parts[:1]), self._scan(parts[1:])
-        changed = newer.select(*self._keys)
-        if not fits_broadcast(changed):
-            return self._combine(self._scan(parts))
-        merged = self._combine(oldest.join(changed, self._keys, "left_semi").unionByName(newer))
-        return oldest.join(changed, self._keys, "left_anti").unionByName(merged)
-
-    @staticmethod
-    def _parts(snapshot: Snapshot) -> list[str]:
-        return [*snapshot.info["older"], snapshot.path.rpartition("/")[2]]
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._folder}/{part}/rows" for part in parts))
-
-    def _publish(self, rows: DataFrame, batch_id: int, older: Sequence[str]) -> None:
-        combined = self._combine(rows) if self._combine else rows
-        version = publish(self._spark, self._folder, {"rows": combined}, {"batch_id": batch_id, "older": list(older)})
-        self._recent_versions.append(self._parts(version))
-        self._own_parts.add(self._parts(version)[-1])
-        for unused in self._own_parts.difference(*self._recent_versions):
-            self._own_parts.remove(unused)
-            files.remove_own_folder(self._spark, f"{self._folder}/{unused}")
+        return current.table(TABLE_NAME) if current else literal_table(self._spark, [], self._schema)
+
+    def _publish_on_top(self, current: Snapshot, rows: DataFrame, batch_id: int) -> None:
+        sizes = [files.stored_bytes(self._spark, f"{layer}/{TABLE_NAME}") for layer in current.layer_paths]
+        n_kept = next((place for place, size in enumerate(sizes) if size <= 2 * sum(sizes[place + 1 :])), len(sizes))
+        layers, builds_on = current.layers(TABLE_NAME), current.layer_paths[:n_kept]
+        kept, taken_over = layers[:n_kept], layers[n_kept:]
+        if not self._keys:
+            self._publish(overlay([*taken_over, rows]), batch_id, builds_on)
+            return
+        changes = materialize(self._combine(rows))
+        touched = [layer.join(changes.select(*self._keys), self._keys, "left_semi") for layer in kept]
+        earlier = overlay([*touched, *taken_over], self._keys)
+        self._publish(self._combine(changes.unionByName(earlier)), batch_id, builds_on)
+        release(changes)
+
+    def _publish(self, rows: DataFrame, batch_id: int, builds_on: Sequence[str] = ()) -> None:
+        info = {"batch_id": batch_id}
+        publish(self._spark, self._folder, {TABLE_NAME: rows}, info, builds_on=builds_on, keys=self._keys)
+        for unused in filter(files.is_own_folder, unused_versions(self._spark, self._folder)):
+            files.remove_own_folder(self._spark, unused)
 
 
 def summed_table(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> IncrementalTable:

@@ -19,7 +19,7 @@ from starfit.operators.sessions import describe_sittings, merge_spans, rating_sp
 from starfit.operators.windows import window_start
 from starfit.sources import exports
 from starfit.sources.scratch import materialize
-from starfit.sources.tables import RATINGS_SCHEMA, is_usable
+from starfit.sources.tables import RATING_COLUMNS, RATINGS_SCHEMA, is_usable
 from starfit.streaming.feeds import CATCH_UP, Trigger, maintain, new_ratings
 from starfit.streaming.incremental import IncrementalTable, summed_table
 
@@ -122,12 +122,7 @@ class CurrentRatings(TableJob):
 
     def start_from(self, history: DataFrame) -> None:
         """Take in the usable ratings from before the feed. Only the first call on a folder has any effect."""
-        origin = ("BIGINT(NULL) AS message_id", "true AS in_history")
-        self.table.start_from(history.selectExpr("user_id", "item_id", "ts", "rating", *origin))
-
-    def read(self) -> DataFrame:
-        outcome = "CASE WHEN message_id IS NULL THEN 'kept' WHEN in_history THEN 'updated' ELSE 'inserted' END"
-        return self.table.read().selectExpr("user_id", "item_id", "rating", "ts", "message_id", f"{outcome} AS outcome")
+        self.table.start_from(history.selectExpr(*RATING_COLUMNS, "BIGINT(NULL) AS message_id", "'kept' AS outcome"))
 
     def _admit(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable())
@@ -135,14 +130,15 @@ class CurrentRatings(TableJob):
     def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
         def keep_winners(rows: DataFrame) -> DataFrame:
             winner = F.expr("max((ts, message_id, rating)) AS winner")
-            merged = rows.groupBy("user_id", "item_id").agg(winner, F.expr("any(in_history) AS in_history"))
-            return merged.select("user_id", "item_id", "winner.*", "in_history")
+            merged = rows.groupBy("user_id", "item_id").agg(winner, F.expr("any(outcome != 'inserted') AS in_history"))
+            outcome = "CASE WHEN message_id IS NULL THEN 'kept' WHEN in_history THEN 'updated' ELSE 'inserted' END"
+            return merged.select("*", "winner.*").selectExpr(*RATING_COLUMNS, "message_id", f"{outcome} AS outcome")
 
-        schema = f"{RATINGS_SCHEMA}, message_id bigint, in_history boolean"
+        schema = f"{RATINGS_SCHEMA}, message_id bigint, outcome string"
         return IncrementalTable(spark, folder, schema, ["user_id", "item_id"], keep_winners)
 
     def _rows_of(self, batch: DataFrame) -> DataFrame:
-        return batch.selectExpr("user_id", "item_id", "ts", "rating", "message_id", "false AS in_history")
+        return batch.selectExpr(*RATING_COLUMNS, "message_id", "'inserted' AS outcome")
 
 
 class Predictions(TableJob):
