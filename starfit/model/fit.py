@@ -34,6 +34,8 @@ from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import RATING_COLUMNS
 
+_ALL_ROWS, _HELD_OUT_ROWS = "true", "held_out"
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -44,16 +46,17 @@ class Choice:
     curve: DataFrame
 
 
-def _once_per_term(method: Callable[["ModelFit", str], DataFrame]) -> Callable[["ModelFit", str], DataFrame]:
-    """Like ``cached_property``, for a table that exists once for each term of a fit."""
+def _once_per_term(method: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Like ``cached_property``, for a table that exists once for each term of a fit and any further arguments."""
 
     @wraps(method)
-    def cached(fit: "ModelFit", term: str) -> DataFrame:
+    def cached(fit: "ModelFit", term: str, *more: str) -> DataFrame:
         if term not in fit._terms:
             raise ValueError(f"this fit ends at {fit._terms[-1]}; {term} needs the catalog and a later last_term")
-        if (method.__name__, term) not in fit._tables:
-            fit._tables[method.__name__, term] = method(fit, term)
-        return fit._tables[method.__name__, term]
+        key = (method.__name__, term, *more)
+        if key not in fit._tables:
+            fit._tables[key] = method(fit, term, *more)
+        return fit._tables[key]
 
     return cached
 
@@ -68,6 +71,7 @@ class ModelFit:
         top of the earlier terms. Pass ``{}`` to tune them all.
     :param grids: the candidates for each tuned parameter.
     :param last_term: the last term that will be asked for. A fit that stops before ``user_genre`` is much cheaper.
+    :param item_sums: per ``item_id``, the count ``n`` and the ``total`` of its fitted ratings, if they are at hand.
     """
 
     def __init__(
@@ -77,6 +81,7 @@ class ModelFit:
         presets: Mapping[str, float] = DEFAULT_PARAMETERS,
         grids: Mapping[str, Sequence[float]] = GRIDS,
         last_term: str = "popularity",
+        item_sums: DataFrame | None = None,
     ):
         flag = "held_out" if "held_out" in ratings.columns else "false AS held_out"
         self.ratings = ratings.selectExpr(*RATING_COLUMNS, flag)
@@ -85,9 +90,9 @@ class ModelFit:
         if movies is None:
             self._terms = [term for term in self._terms if term in terms_up_to("user")]
         self._presets = checked(presets)
-        self._grids = grids
+        self._grids, self._item_sums = grids, item_sums
         self._choices: dict[str, Choice] = {}
-        self._tables: dict[tuple[str, str], DataFrame] = {}
+        self._tables: dict[tuple[str, ...], DataFrame] = {}
 
     @cached_property
     def totals(self) -> Row:
@@ -104,6 +109,11 @@ class ModelFit:
         """All six parameters, preset or tuned."""
         return {name: self.parameter(name) for name in DEFAULT_PARAMETERS}
 
+    @property
+    def tuned_names(self) -> list[str]:
+        """The parameters that are not preset."""
+        return [name for name in DEFAULT_PARAMETERS if name not in self._presets]
+
     def parameter(self, name: str) -> float:
         """A parameter's preset value, or else its tuned value."""
         return self._presets[name] if name in self._presets else self.tune(name).value
@@ -115,11 +125,11 @@ class ModelFit:
             return sweeps.window_curve(self.residuals("user_genre"), grid)
         if name == "loess_span":
             return sweeps.span_curve(self.count_moments, self.popularity_smoother, grid)
-        return sweeps.shrinkage_curve(self._sweep_input(name.removesuffix("_lambda")), grid)
+        return sweeps.shrinkage_curve(self._sweep_input(name.removesuffix("_lambda"), _HELD_OUT_ROWS), grid)
 
     def shared_lambda_curve(self, grid: Sequence[float]) -> DataFrame:
         """Held-out error of the simpler model with only item and user terms, both shrunk by the same candidate."""
-        return sweeps.shared_shrinkage_curve(self._sweep_input("item"), grid)
+        return sweeps.shared_shrinkage_curve(self._sweep_input("item", _ALL_ROWS), grid)
 
     def tune(self, name: str) -> Choice:
         """Run a parameter's sweep and pick the first candidate with the lowest error."""
@@ -150,7 +160,7 @@ class ModelFit:
                 pairs = _net_of_user_and_genre(self._with_effect(pairs, "genre"))
                 return pairs.selectExpr("user_id", "genres", "user_genre_n AS n", "user_genre_total AS total")
             case _:
-                return materialize(sums_by(self._input_of(term), *TERM_KEYS[term]))
+                return materialize(sums_by(self._input_of(term, _ALL_ROWS), *TERM_KEYS[term]))
 
     def effects(self, term: str) -> DataFrame:
         """A term's keys that have fitted rows, with their count ``n`` and their ``effect``."""
@@ -159,18 +169,16 @@ class ModelFit:
         effect = shrunk_mean(self._shrinkage(term)).alias("effect")
         return self.sums(term).where("n > 0").select(*TERM_KEYS[term], "n", effect)
 
-    @_once_per_term
     def residuals(self, term: str) -> DataFrame:
         """Every row with the ``residual`` that ``mu`` and the terms up to ``term`` leave of its rating.
 
         Each of those terms adds its effect ``b_<term>``, and the first five their sums ``<term>_n``, ``<term>_total``.
         """
-        if term == "popularity":
-            smoothed = self._popularity_by_count.selectExpr("n AS item_n", "effect AS b_popularity")
-            rows = lookup(self.residuals("time"), smoothed, ["item_n"]).fillna(0.0, ["b_popularity"])
-        else:
-            rows = self._with_effect(self._with_sums(term), term)
-        return self._with_residual(rows, terms_up_to(term))
+        return self._residuals(term, _ALL_ROWS)
+
+    def held_out_residuals(self, term: str) -> DataFrame:
+        """The held-out rows of :meth:`residuals`. They are picked in the scan, so no lookup carries the others."""
+        return self._residuals(term, _HELD_OUT_ROWS)
 
     @cached_property
     def count_moments(self) -> DataFrame:
@@ -187,31 +195,49 @@ class ModelFit:
         return RatingModel(self.mu, self.totals.n, self.parameters, {term: self.effects(term) for term in TERM_KEYS})
 
     @_once_per_term
-    def _with_sums(self, term: str) -> DataFrame:
-        """Every row with the effects of the earlier terms and the sums of its key in this one."""
+    def _residuals(self, term: str, wanted: str) -> DataFrame:
+        if term == "popularity":
+            smoothed = self._popularity_by_count.selectExpr("n AS item_n", "effect AS b_popularity")
+            rows = lookup(self._residuals("time", wanted), smoothed, ["item_n"], self._samples[term])
+            rows = rows.fillna(0.0, ["b_popularity"])
+        else:
+            rows = self._with_effect(self._with_sums(term, wanted), term)
+        return self._with_residual(rows, terms_up_to(term))
+
+    @_once_per_term
+    def _with_sums(self, term: str, wanted: str) -> DataFrame:
+        """The ``wanted`` rows with the effects of the earlier terms and the sums of their key in this one."""
         match term:
             case "item":
-                return self._join_sums(self.ratings, term)
+                return self._join_sums(self.ratings.where(wanted), term)
             case "user" if "user_genre" in self._terms:
-                return self._with_effect(self._by_user.ratings, "item")
+                return self._with_effect(self._by_user.ratings.where(wanted), "item")
             case "user_genre":
-                return _net_of_user_and_genre(self.residuals("genre"))
+                return _net_of_user_and_genre(self._residuals("genre", wanted))
             case _:
-                return self._join_sums(self._input_of(term), term)
+                return self._join_sums(self._input_of(term, wanted), term)
 
-    def _input_of(self, term: str) -> DataFrame:
-        """Every row with the keys of a term and the residual that the earlier terms leave."""
-        rows = self.residuals(terms_up_to(term)[-2])
-        if term == "time":
-            return rows.withColumn("time_bucket", time_bucket(F.col("ts"), self.parameter("time_window")))
-        return rows
+    def _input_of(self, term: str, wanted: str) -> DataFrame:
+        """The ``wanted`` rows with the keys of a term and the residual that the earlier terms leave."""
+        rows = self._residuals(terms_up_to(term)[-2], wanted)
+        return self._with_time_bucket(rows) if term == "time" else rows
 
-    def _sweep_input(self, term: str) -> DataFrame:
-        rows = self._with_residual(self._with_sums(term), terms_up_to(term)[:-1])
+    def _sweep_input(self, term: str, wanted: str) -> DataFrame:
+        rows = self._with_residual(self._with_sums(term, wanted), terms_up_to(term)[:-1])
         return rows.selectExpr("user_id", "held_out", "residual", f"{term}_n AS n", f"{term}_total AS total")
 
     def _join_sums(self, rows: DataFrame, term: str) -> DataFrame:
-        return lookup(rows, prefixed(self.sums(term), f"{term}_"), TERM_KEYS[term])
+        return lookup(rows, prefixed(self.sums(term), f"{term}_"), TERM_KEYS[term], self._samples[term])
+
+    def _with_time_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("time_bucket", time_bucket(F.col("ts"), self.parameter("time_window")))
+
+    @cached_property
+    def _samples(self) -> dict[str, KeySample]:
+        """Where each term's hot keys are sought: always in a scan of the ratings, never behind a chain of lookups."""
+        plain, by_time = KeySample(self.ratings), KeySample(self.ratings, self._with_time_bucket)
+        by_item = KeySample(self.ratings, lambda sampled: self._join_sums(sampled, "item"))
+        return {"item": plain, "user": plain, "genre": by_item, "time": by_time, "popularity": by_item}
 
     def _with_effect(self, rows: DataFrame, term: str) -> DataFrame:
         return rows.withColumn(f"b_{term}", shrunk_mean(self._shrinkage(term), f"{term}_"))
@@ -226,7 +252,9 @@ class ModelFit:
     @cached_property
     def _item_ratings(self) -> DataFrame:
         """Per item, ``n`` and the ``total`` of its plain ratings, and its ``genres`` if a term needs them."""
-        sums = sums_by(self.ratings.withColumnRenamed("rating", "residual"), "item_id")
+        sums = self._item_sums
+        if sums is None:
+            sums = sums_by(self.ratings.withColumnRenamed("rating", "residual"), "item_id")
         if "genre" in self._terms:
             sums = sums.join(self.movies.select("item_id", "genres"), "item_id", "left")
         return materialize(sums)
@@ -236,7 +264,7 @@ class ModelFit:
         rows, bulk_accounts = run_concurrently(
             self.ratings.sparkSession,
             lambda: self.residuals("item").drop("b_item"),
-            lambda: KeySample(self.ratings).hot_keys("user_id"),
+            lambda: self._samples["user"].hot_keys("user_id"),
         )
         return sum_by_user(rows, bulk_accounts)
 

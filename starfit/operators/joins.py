@@ -17,8 +17,8 @@ _LARGEST_HASHED_SHARE = 8 << 20
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
     """Add to each of ``rows`` the other columns of the ``table`` row with its ``keys``, or nulls if there is none.
 
-    ``table`` has at most one row per key. A null text key matches a null text key, because missing genres
-    are a group like any other; a null id matches nothing.
+    A row is repeated if ``table`` has several rows with its keys. A null text key matches a null text key, because
+    missing genres are a group like any other; a null id matches nothing.
 
     Nothing is forced into a broadcast. A table within the session's broadcast threshold is joined as it is, and
     Spark broadcasts it. Beyond that both sides are shuffled, and the rows of each hot key are salted over as many

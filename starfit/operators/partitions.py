@@ -2,8 +2,6 @@
 
 from pyspark.sql import Column, DataFrame
 
-_WORTH_SPREADING_BYTES = 512 << 10
-_FEW_SCAN_TASKS_BYTES = 12 << 20
 _RANGE_PIECE = 4096
 
 
@@ -23,14 +21,6 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
-    """Spread by ``key`` an input so small that its scan would leave most cores idle. Large inputs pass untouched."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if _WORTH_SPREADING_BYTES < estimated_bytes(rows) < _FEW_SCAN_TASKS_BYTES and len(rows.inputFiles()) < cores / 2:
-        return rows.repartition(min(cores, shuffle_width(rows)), key)
-    return rows
-
-
 def explode_range(rows: DataFrame, last: Column, name: str) -> DataFrame:
     """Repeat each row for ``name`` = 1 to ``last``.
 

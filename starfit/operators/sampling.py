@@ -6,6 +6,7 @@ rows on four tasks, so each stratum's cut-off hash is found by counting and the
 """
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starfit.concurrency import run_concurrently
 from starfit.functions.hashing import leading_number, rating_digest
-from starfit.operators.partitions import explode_range, use_all_cores
+from starfit.operators.partitions import explode_range
 from starfit.operators.selection import order_statistics, quantiles
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
@@ -23,19 +24,24 @@ _QUARTILES = [Fraction(quarter, 4) for quarter in range(5)]
 TICKET_DIGITS = 7
 
 
-def stratified_sample(ratings: DataFrame, one_in: int, salt: str) -> DataFrame:
-    """Every usable rating with its ``stratum``, from 1, and whether it is ``sampled``."""
+def stratified_sample(ratings: DataFrame, one_in: int, salt: str, later_salts: Sequence[str] = ()) -> DataFrame:
+    """Every usable rating with its ``stratum``, from 1, and whether it is ``sampled``.
+
+    The ratings are stored with their tickets, which take several passes to cut and are costly to work out.
+
+    :param later_salts: the salts of draws that will be made from this one's rows. Each adds a column of tickets, with
+        which such a draw need not store the ratings again.
+    """
     if one_in < 1:
         raise ValueError(f"one_in must be at least 1, not {one_in}")
-    ticket = leading_number(rating_digest(salt), TICKET_DIGITS).cast("int")
-    ticketed = use_all_cores(ratings.select(*RATING_COLUMNS), "user_id").withColumn("ticket", ticket)
     rows, found = run_concurrently(
         ratings.sparkSession,
-        lambda: materialize(ticketed),
+        lambda: _with_tickets(ratings, [salt, *later_salts]).withColumnRenamed(_ticket_column(salt), "ticket"),
         lambda: quantiles(ratings, F.lit("all"), F.col("rating"), _QUARTILES, focus=(LOWEST_RATING, HIGHEST_RATING)),
     )
+    carried = rows.drop("ticket").columns
     if not found:
-        return rows.selectExpr(*RATING_COLUMNS, "1 AS stratum", "false AS sampled")
+        return rows.selectExpr(*carried, "1 AS stratum", "false AS sampled")
     breaks, n = found["all"]
     stratum = " + ".join(["1", *(f"INT(rating > {inner!r}D)" for inner in sorted(set(breaks))[1:-1])])
     rows = rows.selectExpr("*", f"{stratum} AS stratum")
@@ -48,12 +54,24 @@ def stratified_sample(ratings: DataFrame, one_in: int, salt: str) -> DataFrame:
         [(quota, cut)] = ranked.items()
         last_ticket[number], surplus[number] = int(cut.value), cut.n_up_to - quota
 
-    columns = (*RATING_COLUMNS, "stratum", f"ticket <= {_by_stratum(last_ticket)} AS sampled")
+    columns = (*carried, "stratum", f"ticket <= {_by_stratum(last_ticket)} AS sampled")
     if not any(surplus.values()):
         return rows.selectExpr(*columns)
     rows = rows.selectExpr("*", f"{_by_stratum(surplus)} AS surplus")
     contested = F.expr(f"surplus > 0 AND ticket = {_by_stratum(last_ticket)}")
-    return rows.where(~contested).selectExpr(*columns).unionByName(_share_last_ticket(rows.where(contested), salt))
+    shared = materialize(_share_last_ticket(rows.where(contested), salt).select(*carried, "stratum", "sampled"))
+    return rows.where(~contested).selectExpr(*columns).unionByName(shared)
+
+
+def _ticket_column(salt: str) -> str:
+    return f"ticket_{salt.encode().hex()}"
+
+
+def _with_tickets(ratings: DataFrame, salts: Sequence[str]) -> DataFrame:
+    tickets = {_ticket_column(salt): leading_number(rating_digest(salt), TICKET_DIGITS).cast("int") for salt in salts}
+    if set(tickets) <= set(ratings.columns):
+        return ratings.select(*RATING_COLUMNS, *tickets)
+    return materialize(ratings.select(*RATING_COLUMNS).withColumns(tickets))
 
 
 def _likely_cut(n: int, one_in: int) -> tuple[float, float]:
@@ -74,9 +92,8 @@ def _share_last_ticket(rows: DataFrame, salt: str) -> DataFrame:
     """
     later = Window.partitionBy("stratum").orderBy(rating_digest(salt).desc(), F.desc("rating"))
     distinct = (
-        rows.groupBy(*RATING_COLUMNS, "stratum", "surplus")
+        rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("n_sampled", F.sum("copies").over(later) - F.col("surplus"))
     )
-    copies = explode_range(distinct, F.col("copies"), "copy")
-    return materialize(copies.selectExpr(*RATING_COLUMNS, "stratum", "copy <= n_sampled AS sampled"))
+    return explode_range(distinct, F.col("copies"), "copy").selectExpr("*", "copy <= n_sampled AS sampled")

@@ -1,5 +1,6 @@
 """Dividing ratings into sets for fitting and for scoring, without cold starts."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -56,10 +57,10 @@ def side_by_side(fitted: DataFrame, held_out: DataFrame) -> DataFrame:
     return fitted.selectExpr("*", "false AS held_out").unionByName(held_out.selectExpr("*", "true AS held_out"))
 
 
-def warm_start_split(ratings: DataFrame, one_in: int, salt: str) -> Split:
-    """Hold out a stratified sample in which every user and every item also occurs in the remaining rows."""
-    marked = stratified_sample(ratings, one_in, salt)
-    ids = ("user_id", "item_id")
+def warm_start_split(ratings: DataFrame, one_in: int, salt: str, later_salts: Sequence[str] = ()) -> Split:
+    """Hold out a :func:`stratified_sample` in which every user and every item also occurs in the remaining rows."""
+    marked = stratified_sample(ratings, one_in, salt, later_salts)
+    ids, carried = ("user_id", "item_id"), marked.drop("stratum", "sampled").columns
     by_id = marked.groupingSets([[key] for key in ids], *ids)
     cold = materialize(by_id.agg(F.every("sampled").alias("cold")).where("cold"))
 
@@ -67,8 +68,8 @@ def warm_start_split(ratings: DataFrame, one_in: int, salt: str) -> Split:
     sample = KeySample(sampled)
     for key in ids:
         sampled = lookup(sampled, cold.selectExpr(key, f"cold AS {key}_cold"), [key], sample)
-    sampled = sampled.selectExpr(*RATING_COLUMNS, "user_id_cold IS NULL AND item_id_cold IS NULL AS held_out")
-    return Split(marked.where("NOT sampled").select(*RATING_COLUMNS), materialize(sampled))
+    sampled = sampled.selectExpr(*carried, "user_id_cold IS NULL AND item_id_cold IS NULL AS held_out")
+    return Split(marked.where("NOT sampled").select(*carried), materialize(sampled))
 
 
 def holdout_split(ratings: DataFrame) -> Split:
@@ -78,16 +79,25 @@ def holdout_split(ratings: DataFrame) -> Split:
 
 def validation_split(dev: DataFrame, seed: int = DEFAULT_SEED) -> Split:
     """The train set (``kept``) and the validation set of a development set."""
-    return warm_start_split(dev, VALIDATION_ONE_IN, f"validation:{seed}")
+    return warm_start_split(dev, VALIDATION_ONE_IN, _validation_salt(seed))
+
+
+def nested_splits(ratings: DataFrame, seed: int = DEFAULT_SEED) -> tuple[Split, DataFrame]:
+    """The :func:`validation_split` of the development set, and the holdout, from one stored copy of the ratings."""
+    outer = warm_start_split(ratings, HOLDOUT_ONE_IN, HOLDOUT_SALT, [_validation_salt(seed)])
+    return validation_split(outer.kept, seed), outer.held_out.select(*RATING_COLUMNS)
 
 
 def three_sets(ratings: DataFrame, seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
     """``train``, ``validation`` and ``holdout``: about 80, 10 and 10 percent, without cold starts."""
-    outer = holdout_split(ratings)
-    inner = validation_split(outer.kept, seed)
-    return {"train": inner.kept, "validation": inner.held_out, "holdout": outer.held_out}
+    inner, holdout = nested_splits(ratings, seed)
+    return {"train": inner.kept, "validation": inner.held_out, "holdout": holdout}
 
 
 def stack(label: str, **parts: DataFrame) -> DataFrame:
     """All ``parts`` in one table, with each one's name in the column ``label``."""
     return reduce(DataFrame.unionByName, (rows.withColumn(label, F.lit(name)) for name, rows in parts.items()))
+
+
+def _validation_salt(seed: int) -> str:
+    return f"validation:{seed}"

@@ -8,9 +8,9 @@ from starfit.operators.splits import (
     HOLDOUT_SALT,
     Split,
     holdout_split,
+    nested_splits,
     stack,
     three_sets,
-    validation_split,
 )
 from starfit.plans.datasets import store_three_way_split
 from starfit.queries.sql import THREE_SETS, TWO_SETS
@@ -25,7 +25,7 @@ def dev_and_holdout(spark: SparkSession, data_dir: str) -> Split:
 
 def train_and_validation(spark: SparkSession, data_dir: str) -> Split:
     """The inner split, under the default seed, which other queries build on."""
-    return validation_split(dev_and_holdout(spark, data_dir).kept)
+    return nested_splits(read_usable_ratings(spark, data_dir))[0]
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:

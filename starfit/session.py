@@ -16,6 +16,8 @@ _SETTINGS = {
     # Recording the Python call site of every column expression costs more than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Tables that suit one machine are so small that its cores can share a scan only if files split this finely.
+_LOCAL_SPLIT_SIZES = {"spark.sql.files.openCostInBytes": 1 << 20, "spark.hadoop.parquet.block.size": 1 << 20}
 
 
 def get_session(
@@ -30,7 +32,8 @@ def get_session(
         return active
     builder = SparkSession.builder.appName(app_name).config(map=_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        sizes = _LOCAL_SPLIT_SIZES | {"spark.sql.shuffle.partitions": local_cores}
+        builder = builder.master(f"local[{local_cores}]").config(map=sizes)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
