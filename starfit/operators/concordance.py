@@ -1,8 +1,9 @@
 """Counting the pairs of a user's ratings that a score puts in the right order, without listing any pair.
 
-Two different ratings, written in binary, first differ at exactly one digit. Grouping a user's rows by the
-digits before that one therefore puts each pair in exactly one group, as a *low* and a *high* row, and a running
-count of low rows along the score gives the rightly ordered pairs. Half stars need four such digits.
+The distinct ratings are numbered in order, and two different numbers, written in binary, first differ at exactly
+one digit. Grouping a user's rows by the digits before that one therefore puts each pair in exactly one group, as a
+*low* and a *high* row, and a running count of low rows along the score gives the rightly ordered pairs. Up to
+sixteen distinct ratings need four such digits.
 
 For a bulk account the running count is split as well: once over coarse score bands and once inside each band.
 Neither has more rows than there are score values, so an account of any size is spread over many tasks.
@@ -14,31 +15,37 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import ticks
+from starfit.operators.joins import lookup
+from starfit.operators.ranking import rank_all
 from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
-# Every double from 0.5 upwards is a whole multiple of 2**-53.
-_RATING_UNITS = 2.0**53
 _BAND_BITS = 18
 
 
+def rating_codes(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct ``rating`` with its rank from 0 as ``code``, and how many binary digits the codes need."""
+    codes = rank_all(rows.select("rating").distinct(), ["rating"], "rank").selectExpr("rating", "rank - 1 AS code")
+    return codes, max(codes.count() - 1, 1).bit_length()
+
+
 def concordant_pairs(rows: DataFrame, scores: Sequence[str]) -> DataFrame:
     """Per user, ``n_pairs`` of rows with different ratings, and per score column the count ``<score>_right``.
 
     A pair is right if the higher-rated row has the strictly higher score, to nine places. Users without a
     pair give no row.
     """
-    code = (F.col("rating") * _RATING_UNITS).cast("long").alias("code")
-    coded = materialize(rows.select("user_id", code, F.array(*(ticks(F.col(name)) for name in scores)).alias("ticks")))
-    used = coded.agg(F.bit_or("code")).first()[0] or 1
-    digits = ", ".join(str(digit) for digit in range(used.bit_length()) if used >> digit & 1)
+    stored = materialize(rows.select("user_id", "rating", *scores))
+    codes, n_digits = rating_codes(stored)
+    all_ticks = F.array(*(ticks(F.col(name)) for name in scores)).alias("ticks")
+    coded = lookup(stored, codes, ["rating"]).select("user_id", "code", all_ticks)
 
     band = f"shiftright(tick, {_BAND_BITS})"
     at_once = F.expr("array((BIGINT(NULL) AS band, tick AS step))")
     in_bands = F.expr(f"array((BIGINT(NULL) AS band, {band} AS step), ({band} AS band, tick AS step))")
-    is_bulk = KeySample(coded).hot_keys("user_id").is_hot()
+    is_bulk = KeySample(stored).hot_keys("user_id").is_hot()
     steps = (
-        coded.selectExpr("*", f"explode(array({digits})) AS digit")
+        coded.selectExpr("*", f"explode(sequence(0, {n_digits - 1})) AS digit")
         .selectExpr("*", "shiftright(code, digit + 1) AS head", "getbit(code, digit) = 1 AS high")
         .selectExpr("*", "posexplode(ticks) AS (score, tick)")
         .select("*", F.inline(F.when(is_bulk, in_bands).otherwise(at_once)))

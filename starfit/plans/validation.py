@@ -68,19 +68,24 @@ def cross_validate(
 def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, float] = DEFAULT_PARAMETERS) -> DataFrame:
     """Per ``rating_year`` but the first, the errors of models fitted on all earlier years.
 
-    The time and popularity terms are left out: they describe the past and say nothing about a new year.
+    The time and popularity terms are left out: they describe the past and say nothing about a new year. The
+    ratings are stored by year, so that a fit reads its own years only, and items are summed once for all fits.
     """
     spark = ratings.sparkSession
 
     def score(year: int) -> tuple:
         with scratch_scope(spark):
-            fit = ModelFit(rows.where(f"part < {year}"), movies, parameters, last_term="genre")
+            past = item_years.where(f"part < {year}").groupBy("item_id")
+            items = past.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+            fit = ModelFit(rows.where(f"part < {year}"), movies, parameters, last_term="genre", item_sums=items)
             still_active = rows.where(f"part <= {year} AND user_id_last >= {year}")
             return year, fit.totals.n, *sizes[year], *_next_errors(fit, _hold_out(still_active, year))
 
     with scratch_scope(spark):
         with_genres = with_catalog(ratings.select(*RATING_COLUMNS), movies).drop("title")
         rows, sizes = _mark_warm(with_genres, utc_year(F.col("ts")), known="{first} < part")
+        sums = rows.groupBy("part", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        item_years = materialize(sums, partition_by="part")
         scores = map_concurrently(spark, score, sorted(sizes)[1:])
     return literal_table(
         spark,
@@ -121,6 +126,6 @@ def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame,
         extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))
         rows = lookup(rows, measured(extent), [key], KeySample(ratings))
     warm = " AND ".join(known.format(first=f"{key}_first", last=f"{key}_last") for key in ("user_id", "item_id"))
-    rows = materialize(rows.selectExpr(*parted.columns, "user_id_last", f"{warm} AS warm"))
+    rows = materialize(rows.selectExpr(*parted.columns, "user_id_last", f"{warm} AS warm"), partition_by="part")
     sizes = rows.groupBy("part").agg(F.expr("count_if(warm)"), F.expr("count_if(NOT warm)")).collect()
     return rows, {number: (n_warm, n_cold) for number, n_warm, n_cold in sizes}
