@@ -13,12 +13,11 @@ dot products per pass. All vectors are columns of one table of items, and only t
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starfit.collaborative.blocks import BlockedMatrix, Terms
 from starfit.functions.scores import number
 from starfit.model.parameters import DEFAULT_PARAMETERS
-from starfit.operators.joins import lookup
-from starfit.operators.skew import KeySample
 from starfit.operators.splits import stack
-from starfit.sources.scratch import materialize
+from starfit.sources.scratch import materialize, release
 
 _TOLERANCE = 5e-7
 _MOST_PASSES = 200
@@ -36,11 +35,13 @@ def joint_effects(
     if min(item_lambda, user_lambda) <= 0:
         raise ValueError("both lambdas must be positive for the minimum to be unique")
     mu = number(ratings.agg(F.avg("rating")).first()[0])
-    rows = materialize(ratings.select("user_id", "item_id", (F.col("rating") - mu).alias("residual")))
-    equations = _ItemEquations(rows, item_lambda, user_lambda)
+    sums = F.count("*").alias("n"), F.sum(F.col("rating") - mu).alias("total")
+    cells = materialize(ratings.groupBy("user_id", "item_id").agg(*sums))
+    equations = _ItemEquations(BlockedMatrix(cells), item_lambda, user_lambda)
+    release(cells)
 
     items = _conjugate_gradients(equations)
-    users = equations.user_effects(items.select("item_id", "effect"), "residual - effect")
+    users = equations.user_effects(items)
     both = stack("kind", item=items.toDF("entity_id", "n", "effect"), user=users.toDF("entity_id", "n", "effect"))
     return both.select("kind", "entity_id", "n", (mu + F.col("effect")).alias("adjusted_rating"))
 
@@ -48,41 +49,47 @@ def joint_effects(
 class _ItemEquations:
     """The normal equations of the item effects when users always take their best effects."""
 
-    def __init__(self, rows: DataFrame, item_lambda: float, user_lambda: float):
-        self._rows, self._sample, self._user_lambda = rows, KeySample(rows), user_lambda
+    def __init__(self, matrix: BlockedMatrix, item_lambda: float, user_lambda: float):
+        self._matrix, self._user_lambda = matrix, user_lambda
         self._weight = F.col("n") + item_lambda
 
     def start(self) -> DataFrame:
         """Every item's ``n`` and its ``gap`` while all item effects are 0."""
-        rows = self._with_user_effects(self._shrunk_by_user(self._rows, "residual"))
-        return rows.groupBy("item_id").agg(F.count("*").alias("n"), F.expr("sum(residual - b_user) AS gap"))
+        return self._left_by_users(self._matrix.items.withColumn("effect", F.lit(0.0)), of_ratings=True)
 
     def probe(self, items: DataFrame) -> DataFrame:
         """Add the ``guess`` for each item's gap and the ``response`` to all guesses."""
         items = items.withColumn("guess", F.col("gap") / self._weight)
-        rows = self._with_user_effects(self.user_effects(items.select("item_id", "guess"), "guess"))
-        absorbed = rows.groupBy("item_id").agg(F.sum("b_user").alias("absorbed"))
-        response = self._weight * F.col("guess") - F.col("absorbed")
-        return materialize(items.join(absorbed, "item_id").withColumn("response", response).drop("absorbed"))
+        reacted = self._left_by_users(items.selectExpr("item_id", "guess AS effect"), of_ratings=False)
+        probed = items.join(reacted.selectExpr("item_id", "gap AS absorbed"), "item_id")
+        return probed.withColumn("response", self._weight * F.col("guess") - F.col("absorbed")).drop("absorbed")
 
-    def user_effects(self, items: DataFrame, value: str) -> DataFrame:
-        """Per user, ``n`` and the shrunk mean ``b_user`` of a SQL expression over ratings and their ``items``."""
-        return self._shrunk_by_user(lookup(self._rows, items, ["item_id"], self._sample), value)
+    def user_effects(self, items: DataFrame, of_ratings: bool = True) -> DataFrame:
+        """Every user's ``n`` and best ``effect`` given the items' ``effect``, or only the part due to those."""
+        sums = self._matrix.sum_per_user(items.withColumn("vector", F.array("effect")), _remainders(of_ratings), 2)
+        effect = F.col("vector")[1] / (F.col("vector")[0] + self._user_lambda)
+        return sums.select("user_id", F.expr("BIGINT(vector[0]) AS n"), effect.alias("effect"))
 
-    def _shrunk_by_user(self, rows: DataFrame, value: str) -> DataFrame:
-        effect = F.sum(F.expr(value)) / (F.count("*") + self._user_lambda)
-        return rows.groupBy("user_id").agg(F.count("*").alias("n"), effect.alias("b_user"))
+    def _left_by_users(self, items: DataFrame, of_ratings: bool) -> DataFrame:
+        users = self.user_effects(items, of_ratings).withColumn("vector", F.array("effect"))
+        sums = self._matrix.sum_per_item(users, _remainders(of_ratings), 2)
+        return sums.selectExpr("item_id", "BIGINT(vector[0]) AS n", "vector[1] AS gap")
 
-    def _with_user_effects(self, users: DataFrame) -> DataFrame:
-        return lookup(self._rows, materialize(users.drop("n")), ["user_id"], self._sample)
+
+def _remainders(of_ratings: bool) -> Terms:
+    """A cell's number of ratings, and what the other side's effect leaves of their residuals, or else of zero."""
+    return lambda cells, effects: (cells["n"], of_ratings * cells["total"] - cells["n"] * effects[0])
 
 
 def _conjugate_gradients(equations: _ItemEquations) -> DataFrame:
     """``item_id``, ``n`` and ``effect`` at the solution."""
-    items = materialize(equations.start()).selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
+    last_pass = materialize(equations.start())
+    items = last_pass.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
     last_size = last_step = float("inf")
     for _ in range(_MOST_PASSES):
-        items = equations.probe(items)
+        items = materialize(equations.probe(items))
+        release(last_pass)
+        last_pass = items
         products = ("sum(gap * guess)", "sum(response * guess)", "max(abs(guess))")
         size, stiffness, largest_guess = items.selectExpr(*products).first()
         if size:

@@ -2,8 +2,8 @@
 
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Unless it says otherwise, it uses the
 usable ratings, repeats included, and the default model parameters. Jobs that write tables put them in a scratch
-folder here; call the functions of :mod:`starfit.plans` to choose the folder. A result stays readable until the
-enclosing ``scratch_scope``, or else the application, ends.
+folder, unless they take an ``output`` folder and are given one; the functions of :mod:`starfit.plans` always take
+one. A result stays readable until the enclosing ``scratch_scope``, or else the application, ends.
 
 Where plain SQL can state a result, a ``..._SQL`` constant beside the query does so in DuckDB's dialect, as
 directly as possible and with no regard for scale. The library never runs these statements; the tests compare
@@ -28,7 +28,8 @@ def all_queries() -> dict[str, Query]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and function.__annotations__ == _QUERY_SIGNATURE
+        if function.__module__ == module.__name__ and not name.startswith("_")
+        if _QUERY_SIGNATURE.items() <= function.__annotations__.items()
     }
 
 

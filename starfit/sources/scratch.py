@@ -25,6 +25,8 @@ _WRITE_OPTIONS = {
     "parquet.size.statistics.enabled": False,
     "parquet.enable.dictionary": False,
 }
+# The default of spark.sql.sources.bucketing.maxBuckets.
+_MOST_BUCKETS = 100_000
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -65,6 +67,20 @@ def materialize(rows: DataFrame, partition_by: str | None = None, options: Mappi
     return _store(rows, scratch_folder(rows.sparkSession), partition_by, options)
 
 
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like :func:`materialize`, in hash buckets, so that joining or grouping the scan by ``key`` does not shuffle it.
+
+    Only a catalog can describe buckets. The table is entered there just long enough to plan the scan.
+    """
+    spark, name = rows.sparkSession, f"starfit_{uuid.uuid4().hex}"
+    writer = rows.write.options(**_WRITE_OPTIONS).bucketBy(min(n_buckets, _MOST_BUCKETS), key)
+    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def release(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, once nothing will read them again."""
     for table in tables:
