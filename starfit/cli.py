@@ -6,15 +6,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from starfit.model.parameters import DEFAULT_PARAMETERS
-from starfit.model.rating_model import RatingModel, Scorer
+from starfit.model.rating_model import Scorer
 from starfit.operators.splits import DEFAULT_SEED
 from starfit.plans import reports
 from starfit.plans.datasets import prepare_dataset
-from starfit.plans.training import train_and_evaluate
+from starfit.plans.training import load_run, train_and_evaluate
 from starfit.plans.tuning import TuningRun
 from starfit.queries import all_queries
+from starfit.queries.serving import retrain_and_promote
 from starfit.session import get_session
-from starfit.sources.snapshots import Snapshot, open_latest, publish
+from starfit.sources.snapshots import VERSIONS_KEPT, Snapshot, open_latest, publish, unused_versions
 from starfit.sources.tables import RATINGS_SCHEMA, REQUESTS_SCHEMA, is_usable
 from starfit.streaming import feeds, jobs
 
@@ -51,33 +52,47 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
 
 
 def _diagnose(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Write the model report of a run, reusing its saved split and sweeps."""
+    """Write the model report of a run, under its saved split, presets and choices."""
     run = TuningRun(spark, args.run)
-    return reports.write_model_report(run.sweep(), args.output, run.seed)
+    return reports.write_model_report(run.saved_fit(), args.output, run.seed)
 
 
 def _predict(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Answer a Parquet table of scoring requests with a run's final model."""
+    """Answer a Parquet table of scoring requests with a run's model."""
     requests = spark.read.schema(REQUESTS_SCHEMA).parquet(args.requests)
-    return publish(spark, args.output, {"predictions": _final_scorer(spark, args.run).predict(requests)})
+    answers = Scorer(*load_run(spark, args.run, args.model)).predict(requests)
+    return publish(spark, args.output, {"predictions": answers})
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
-    """Write every user's best unrated items under a run's final model."""
-    dataset, model = open_latest(spark, f"{args.run}/dataset"), RatingModel.load(spark, f"{args.run}/final_model")
+    """Write every user's best unrated items under a run's model, or two lists of all items for each named user."""
+    model, movies = load_run(spark, args.run, args.model)
+    if args.users or args.users_table:
+        lists = reports.lists_for_users(model, movies, args.users or spark.read.parquet(args.users_table), args.k)
+        return publish(spark, args.output, {"recommendations": lists})
+    dataset = open_latest(spark, f"{args.run}/dataset")
     rated = dataset.table("dev").unionByName(dataset.table("holdout"))
-    return reports.publish_recommendations(model, dataset.table("movies"), rated, args.output, args.k)
+    return reports.publish_recommendations(model, movies, rated, args.output, args.k)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Retrain on the history and the feed, and publish the new model in the store if it beats the current one."""
+    return retrain_and_promote(spark, args.data_dir, args.store)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+    """List the versions of an output folder that a retention job may delete."""
+    return unused_versions(spark, args.folder, args.keep)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job over the files in an inbox, resuming where it last stopped."""
     job_class, watch = _STREAMS[args.job]
-    job = job_class(spark, args.output, *([_final_scorer(spark, args.run)] if args.run else []))
+    job = job_class(spark, args.output, *([Scorer(*load_run(spark, args.run, args.model))] if args.run else []))
     if args.history:
         job.start_from(spark.read.schema(RATINGS_SCHEMA).parquet(args.history).where(is_usable()))
     trigger = {"processingTime": args.every} if args.every else feeds.CATCH_UP
-    options = {"horizon": args.horizon} if args.horizon else {}
-    job.start(watch(spark, args.inbox, args.files_per_batch, **options), trigger).awaitTermination()
+    job.start(watch(spark, args.inbox, args.files_per_batch), trigger).awaitTermination()
     return job.read()
 
 
@@ -87,10 +102,6 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | Snapsho
     return publish(spark, args.output, {args.name: result}) if args.output else result
 
 
-def _final_scorer(spark: SparkSession, run: str) -> Scorer:
-    return Scorer(RatingModel.load(spark, f"{run}/final_model"), open_latest(spark, f"{run}/dataset").table("movies"))
-
-
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="starfit", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -101,6 +112,8 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         "requests": "Parquet table of scoring requests",
         "inbox": "folder in which files arrive",
         "data_dir": "folder with ratings.parquet, movies.parquet and so on",
+        "store": "folder with the saved models and a note of the published one",
+        "folder": "folder with numbered versions",
         "output": "folder to publish the result in",
     }
     choices = {"job": list(_STREAMS), "name": sorted(all_queries())}
@@ -120,15 +133,22 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         train.add_argument(f"--{name.replace('_', '-')}", type=float, help="use this value and skip its sweep")
     command(_explore, "run", "output")
     command(_diagnose, "run", "output")
-    command(_predict, "run", "requests", "output")
-    command(_recommend, "run", "output").add_argument("-k", type=int, default=10, help="items per user")
+    predict = command(_predict, "run", "requests", "output")
+    recommend = command(_recommend, "run", "output")
+    recommend.add_argument("-k", type=int, default=10, help="items per user")
+    named = recommend.add_mutually_exclusive_group()
+    named.add_argument("--users", type=int, nargs="+", metavar="ID", help="recommend to these users only")
+    named.add_argument("--users-table", help="recommend only to the users in this Parquet table's user_id")
+    command(_retrain, "data_dir", "store")
+    command(_unused, "folder").add_argument("--keep", type=int, default=VERSIONS_KEPT, help="versions to keep readable")
     command(_query, "name", "data_dir").add_argument("--output", help=folders["output"])
     stream = command(_stream, "job", "inbox", "output")
-    stream.add_argument("--run", help=f"run whose final model {' and '.join(_STREAMS_WITH_MODEL)} use")
+    stream.add_argument("--run", help=f"run whose model {' and '.join(_STREAMS_WITH_MODEL)} use")
     stream.add_argument("--history", help=f"Parquet ratings that {' and '.join(_STREAMS_WITH_HISTORY)} start from")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', rather than catch up once")
-    stream.add_argument("--horizon", help="forget messages logged this long before the newest, such as '7 days'")
     stream.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
+    for scoring in (predict, recommend, stream):
+        scoring.add_argument("--model", choices=["final", "train"], help="by default final, and train in an experiment")
 
     args = parser.parse_args(argv)
     if args.action is _stream:
@@ -136,8 +156,6 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
             stream.error(f"--run is required for {' and '.join(_STREAMS_WITH_MODEL)}, and only for them")
         if args.history and args.job not in _STREAMS_WITH_HISTORY:
             stream.error(f"--history is only for {' and '.join(_STREAMS_WITH_HISTORY)}")
-        if args.horizon and _STREAMS[args.job][1] is not feeds.watch_feed:
-            stream.error("--horizon is only for jobs that read the rating feed")
     return args
 
 
@@ -150,5 +168,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         raise SystemExit(f"starfit: {error}") from error
     if isinstance(result, Snapshot):
         print(f"{', '.join(result.schemas)}: {result.path}")
-    else:
+    elif isinstance(result, DataFrame):
         result.show(_ROWS_SHOWN, truncate=60)
+    else:
+        for line in result:
+            print(line)

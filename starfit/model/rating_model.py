@@ -74,7 +74,11 @@ class RatingModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "RatingModel":
         """The last model saved in ``folder``. A half-written model is never loaded."""
-        saved = open_latest(spark, folder)
+        return cls.of(open_latest(spark, folder))
+
+    @classmethod
+    def of(cls, saved: Snapshot) -> "RatingModel":
+        """The model in one version of a folder."""
         tables = {term: saved.table(term) for term in TERM_KEYS}
         return cls(saved.info["mu"], saved.info["n"], saved.info["parameters"], tables)
 

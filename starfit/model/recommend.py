@@ -18,12 +18,13 @@ from starfit.functions.scores import number, ticks
 from starfit.model.rating_model import FittedTerms, Scorer
 from starfit.operators.joins import lookup
 from starfit.operators.partitions import explode_range
-from starfit.operators.ranking import best_first, rank_all, rank_per_group, top_k, top_k_per_group
+from starfit.operators.ranking import Order, best_first, rank_all, rank_per_group, top_k, top_k_per_group
 from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
 # The shelves that a user has touched are noted as the bits of one whole number per aisle of this many shelves.
 _AISLE = 64
+MOST_CATALOG_COPIES = 1000
 
 
 class Recommender:
@@ -40,10 +41,13 @@ class Recommender:
         items = items.selectExpr("item_id", "title", "genres", "b_item + b_genre AS merit")
         self._items = materialize(items.where("merit IS NOT NULL"))
 
-    def baseline(self) -> DataFrame:
-        """The best items by merit. Everyone gets the same order; only the predictions differ."""
-        common = self._best_by_merit().selectExpr("collect_list((place, item_id, title, merit))").scalar()
-        lists = self._user_levels().withColumn("common", common).selectExpr("user_id", "level", "inline(common)")
+    def baseline(self, exclude: DataFrame | None = None) -> DataFrame:
+        """The best items by merit, in the same order for everyone, but for any user and item pairs in ``exclude``."""
+        if exclude is None:
+            common = self._best_by_merit().selectExpr("collect_list((place, item_id, title, merit))").scalar()
+            lists = self._user_levels().withColumn("common", common).selectExpr("user_id", "level", "inline(common)")
+        else:
+            lists = first_unrated(self._items, best_first("merit", "item_id"), self._user_levels(), exclude, self._k)
         return lists.selectExpr("user_id", "place", "item_id", "title", "level + merit AS prediction")
 
     def personalized(self, exclude: DataFrame | None = None) -> DataFrame:
@@ -162,8 +166,23 @@ class Recommender:
         return lookup(positions, shelved, ["shelf", "position"]).where("item_id IS NOT NULL").transform(_candidates)
 
 
+def first_unrated(items: DataFrame, order: Order, users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
+    """For each row of ``users``, the first ``k`` of ``items`` that the user has not ``rated``, with their ``place``.
+
+    The order is the same for everyone, so a user who rated ``d`` items finds these among the first ``d + k``.
+    """
+    rated = rated.select("user_id", "item_id").distinct()
+    ranked, counts = rank_all(items, order, "position"), rated.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    depths = materialize(users.join(counts, "user_id", "left").fillna(0, ["n_rated"]))
+    candidates = lookup(explode_range(depths, F.col("n_rated") + k, "position"), ranked, ["position"])
+    unrated = candidates.where("item_id IS NOT NULL").join(rated, ["user_id", "item_id"], "left_anti")
+    return top_k_per_group(unrated, ["user_id"], ["position"], k).drop("n_rated", "position")
+
+
 def score_catalog(model: FittedTerms, movies: DataFrame, user_ids: Collection[int]) -> DataFrame:
     """For a few chosen users, the ``baseline`` and the ``personalized`` prediction for every rated item."""
+    if len(set(user_ids)) > MOST_CATALOG_COPIES:
+        raise ValueError(f"the whole catalog is scored for {MOST_CATALOG_COPIES} users at most; use a Recommender")
     chosen = F.explode(F.lit(sorted(set(user_ids))).cast("array<bigint>")).alias("user_id")
     items = model.effects("item").select("item_id").join(movies, "item_id", "left")
     scored = Scorer(model, movies, last_term="user_genre").predict(materialize(items.select(chosen, "*")))

@@ -21,7 +21,7 @@ def prepare_dataset(spark: SparkSession, ratings_source: str, movies_source: str
         lambda: exports.load_ratings(spark, ratings_source, f"{output}/ratings"),
         lambda: exports.load_movies(spark, movies_source, f"{output}/movies"),
     )
-    made_from = [ratings.path, catalog.path]
+    made_from = [ratings.version, catalog.version]
     if finished := find_finished(spark, f"{output}/dataset", made_from):
         return finished
 

@@ -1,6 +1,6 @@
 """Reports: the tables behind the exploration and the modelling chapters, published together."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +9,14 @@ from starfit.concurrency import run_concurrently
 from starfit.functions.times import in_period
 from starfit.model import diagnostics
 from starfit.model.fit import ModelFit
-from starfit.model.parameters import GRIDS
 from starfit.model.rankings import FAN_GENRES, top_fans, top_items
 from starfit.model.rating_model import FittedTerms
 from starfit.model.recommend import Recommender
 from starfit.operators import histograms, summaries
+from starfit.operators.joins import cut_down
 from starfit.operators.splits import DEFAULT_SEED, stack
-from starfit.plans.tuning import parameter_ledger, score_ledger
+from starfit.plans.tuning import TuningRun, parameter_ledger, score_ledger
+from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize, scratch_scope
 from starfit.sources.snapshots import Snapshot, publish
 from starfit.sources.tables import RATING_COLUMNS
@@ -62,15 +63,30 @@ def write_model_report(fit: ModelFit, output: str, seed: int = DEFAULT_SEED) ->
     return publish(spark, output, of_model | of_ratings, {"seed": seed})
 
 
+def write_run_report(run: TuningRun, output: str) -> Snapshot:
+    """Publish a finished run's parameters and the four top-ten lists of the model report, under its own values."""
+    spark = run.movies.sparkSession
+    with scratch_scope(spark):
+        fit = run.saved_fit()
+        tables = {"parameters": parameter_ledger(fit, run.seed), **_top_tens(fit, run.model())}
+        return publish(spark, output, tables, {"seed": run.seed})
+
+
+def _top_tens(fit: ModelFit, model: FittedTerms) -> dict[str, DataFrame]:
+    return {
+        "items_raw": top_items(fit, fit.movies, regularized=False),
+        "items_regularized": top_items(fit, fit.movies, regularized=True),
+        **{f"{genres.lower()}_fans": top_fans(model, [genres]) for genres in FAN_GENRES},
+    }
+
+
 def _model_tables(fit: ModelFit, seed: int) -> dict[str, DataFrame]:
     residuals = materialize(diagnostics.residual_by_stage(fit))
     return {
-        **{f"curve_{name}": fit.tune(name).curve for name in GRIDS},
+        **{f"curve_{name}": fit.tune(name).curve for name in fit.tuned_names},
         "parameters": parameter_ledger(fit, seed),
         "scores": score_ledger(fit),
-        "items_raw": top_items(fit, fit.movies, regularized=False),
-        "items_regularized": top_items(fit, fit.movies, regularized=True),
-        **{f"{genres.lower()}_fans": top_fans(fit, [genres]) for genres in FAN_GENRES},
+        **_top_tens(fit, fit),
         "residual_by_stage": residuals,
         "residual_stage_trend": diagnostics.stage_trend(residuals),
         "residual_by_popularity": diagnostics.residual_by_popularity(fit),
@@ -103,10 +119,28 @@ def model_overview(report: Snapshot) -> DataFrame:
 def fan_recommendations(model: FittedTerms, movies: DataFrame, genres: Sequence[str] = FAN_GENRES) -> DataFrame:
     """For the keenest fan of each genres string, the top ten without and with the personal genre term."""
     fans = materialize(top_fans(model, genres, k=1).select(F.col("genres").alias("fan_of"), "user_id"))
-    recommender = Recommender(model, movies, users=fans)
-    lists = stack("model_name", baseline=recommender.baseline(), personalized=recommender.personalized())
     columns = ("fan_of", "model_name", "place", "user_id", "item_id", "title", "prediction")
-    return lists.join(fans, "user_id").select(*columns)
+    return lists_for_users(model, movies, fans).join(fans, "user_id").select(*columns)
+
+
+def lists_for_users(
+    model: FittedTerms, movies: DataFrame, users: int | Iterable[int] | DataFrame, k: int = 10
+) -> DataFrame:
+    """The best ``k`` items of each named user under the ``model_name`` 'baseline' and 'personalized'.
+
+    Items that a user has rated stay in. A user whom the model does not know gets one row, 'unknown' in place 0.
+
+    :param users: one id, several, or a table of any size with a column ``user_id``. Repeats and nulls are ignored.
+    """
+    if not isinstance(users, DataFrame):
+        ids = users if isinstance(users, Iterable) else [users]
+        users = literal_table(movies.sparkSession, zip(ids), "user_id bigint")
+    named = materialize(users.select("user_id").dropna().distinct())
+    recommender = Recommender(model, movies, named, k)
+    lists = stack("model_name", baseline=recommender.baseline(), personalized=recommender.personalized())
+    strangers = named.join(cut_down(model.effects("user"), named, ["user_id"]), "user_id", "left_anti")
+    unknown = strangers.selectExpr("user_id", "'unknown' AS model_name", "0 AS place")
+    return unknown.unionByName(lists, allowMissingColumns=True)
 
 
 def publish_recommendations(

@@ -8,12 +8,13 @@ from starfit.concurrency import run_concurrently
 from starfit.model.evaluation import held_out_error
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import checked
+from starfit.model.rating_model import RatingModel
 from starfit.operators.splits import DEFAULT_SEED, side_by_side
 from starfit.plans.datasets import prepare_dataset
 from starfit.plans.tuning import TuningRun, run_summary
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import scratch_scope
-from starfit.sources.snapshots import Snapshot, find_finished
+from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_finished
 
 
 def train_and_evaluate(
@@ -30,32 +31,46 @@ def train_and_evaluate(
     score the holdout. Experiments never see that score, so they cannot be steered by it. A restart on the same
     input skips every finished stage, the holdout score included.
 
-    Besides the folders of :func:`prepare_dataset` and :class:`TuningRun`, ``output`` gets ``train_model`` and, from
-    the clean run, ``final_model``.
+    Besides the folders of :func:`prepare_dataset` and :class:`TuningRun`, the clean run writes ``final_model``.
     """
     presets = checked(presets or {})
     dataset = prepare_dataset(spark, ratings_source, movies_source, output)
     run = TuningRun(spark, output)
-    run.split(dataset.table("dev"), dataset.table("movies"), seed, source=dataset.path)
+    run.split(dataset.table("dev"), dataset.table("movies"), seed, source=dataset.version)
     with scratch_scope(spark):
         fit = run.sweep(presets)
-        steps = [lambda: _save_validated(spark, run, fit, f"{output}/train_model")]
-        if not presets and seed == DEFAULT_SEED:
+        steps = [lambda: run.finish(fit)]
+        if _is_clean(run):
             steps.append(lambda: _refit_and_score(dataset, fit.parameters, f"{output}/final_model"))
         return run_summary(*run_concurrently(spark, *steps))
 
 
-def _save_validated(spark: SparkSession, run: TuningRun, fit: ModelFit, folder: str) -> Snapshot:
-    """Save the ledgers and the model fitted on train, and return the ledgers."""
-    ledgers = run.write_ledgers(fit)
-    if not find_finished(spark, folder, ledgers.path):
-        fit.model().save(folder, made_from=ledgers.path)
-    return ledgers
+def load_run(spark: SparkSession, folder: str, which: str | None = None) -> tuple[RatingModel, DataFrame]:
+    """A finished run's model and its catalog.
+
+    :param which: 'final' or 'train'. By default a clean run gives its final model and an experiment its train model.
+    :raises FileNotFoundError: if the model is missing, or was left by an earlier run with other input or settings.
+    """
+    run, dataset = TuningRun(spark, folder), find_latest(spark, f"{folder}/dataset")
+    if dataset and dataset.version != run.source:
+        raise FileNotFoundError(f"the models in {folder} are stale: its dataset has changed since they were trained")
+    model = run.model()
+    if which == "final" or (which is None and _is_clean(run)):
+        model = RatingModel.of(open_finished(spark, f"{folder}/final_model", _origin(run.source, model.parameters)))
+    return model, run.movies
+
+
+def _is_clean(run: TuningRun) -> bool:
+    return not run.presets and run.seed == DEFAULT_SEED
+
+
+def _origin(dataset_version: str, parameters: dict[str, float]) -> dict:
+    return {"dataset": dataset_version} | parameters
 
 
 def _refit_and_score(dataset: Snapshot, parameters: dict[str, float], folder: str) -> DataFrame:
     """Save the model refitted on the development set together with its holdout ``rmse``, and return that score."""
-    made_from = {"dataset": dataset.path} | parameters
+    made_from = _origin(dataset.version, parameters)
     final = find_finished(dataset.spark, folder, made_from)
     if final is None:
         rows = side_by_side(dataset.table("dev"), dataset.table("holdout"))

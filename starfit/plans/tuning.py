@@ -4,8 +4,10 @@ Parameters are chosen greedily, in the model's order, each on top of the earlier
 receives the holdout. A run's folder holds::
 
     split/               train, validation and the catalog
+    presets/             the parameters that are not tuned
     sweeps/<parameter>/  the curve and the choice
     ledgers/             the parameters and the validation scores
+    train_model/         the model fitted on train
 """
 
 from collections.abc import Mapping
@@ -17,11 +19,12 @@ from pyspark.sql import functions as F
 
 from starfit.model.evaluation import error_ladder
 from starfit.model.fit import ModelFit
-from starfit.model.parameters import GRIDS
+from starfit.model.parameters import GRIDS, checked
+from starfit.model.rating_model import RatingModel
 from starfit.operators.splits import DEFAULT_SEED, side_by_side, stack, validation_split
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import scratch_scope
-from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_latest, publish
+from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_finished, open_latest, publish
 
 SCORE_PLACES = 5
 
@@ -69,6 +72,22 @@ class TuningRun:
         """The seed of the saved split."""
         return open_latest(self._spark, self._stages["seed"]).info["value"]
 
+    @property
+    def source(self) -> Any:
+        """What identifies the input of the saved split."""
+        return open_latest(self._spark, self._stages["seed"]).info["made_from"]["source"]
+
+    @property
+    def movies(self) -> DataFrame:
+        """The catalog that was saved with the split."""
+        return open_latest(self._spark, self._stages["seed"]).table("movies")
+
+    @property
+    def presets(self) -> dict[str, float]:
+        """The presets of the last :meth:`sweep`."""
+        saved = find_latest(self._spark, f"{self._folder}/presets")
+        return saved.info if saved else {}
+
     def split(self, dev: DataFrame, movies: DataFrame, seed: int = DEFAULT_SEED, source: Any = None) -> None:
         """Divide ``dev`` into train and validation and save both.
 
@@ -85,29 +104,31 @@ class TuningRun:
 
     def sweep(self, presets: Mapping[str, float] | None = None, stop_after: str | None = None) -> ModelFit:
         """Choose each parameter that is neither preset nor already saved, and return the fit on the saved split."""
-        split = open_latest(self._spark, self._stages["seed"])
-        rows = side_by_side(split.table("train"), split.table("validation"))
-        fit = ModelFit(rows, split.table("movies"), presets or {})
-        made_from = {"split": split.path}
-        for name in GRIDS:
-            if name not in (presets or {}):
-                if saved := find_finished(self._spark, self._stages[name], made_from):
-                    fit.restore(name, saved.table("curve"))
-                else:
-                    self._save(name, {"curve": fit.tune(name).curve}, made_from, value=fit.parameter(name))
-            if name == stop_after:
-                break
-            made_from = made_from | {name: fit.parameter(name)}
-        return fit
+        if (presets := checked(presets or {})) != self.presets:
+            publish(self._spark, f"{self._folder}/presets", {}, presets)
+        return self._fit(may_sweep=True, stop_after=stop_after)
+
+    def saved_fit(self) -> ModelFit:
+        """The fit under the saved presets and choices. Raises ``FileNotFoundError`` rather than run a missing sweep."""
+        return self._fit(may_sweep=False)
 
     def write_ledgers(self, fit: ModelFit) -> Snapshot:
         """Publish the ``parameters`` and the validation ``scores`` of the fit that :meth:`sweep` returned."""
-        split = open_latest(self._spark, self._stages["seed"])
-        made_from = {"split": split.path} | fit.parameters
-        if finished := find_finished(self._spark, f"{self._folder}/ledgers", made_from):
+        if finished := find_finished(self._spark, f"{self._folder}/ledgers", self._settings()):
             return finished
         tables = {"parameters": parameter_ledger(fit, self.seed), "scores": score_ledger(fit)}
-        return publish(self._spark, f"{self._folder}/ledgers", tables, {"made_from": made_from})
+        return publish(self._spark, f"{self._folder}/ledgers", tables, {"made_from": self._settings()})
+
+    def finish(self, fit: ModelFit) -> Snapshot:
+        """Save the model of the fit that :meth:`sweep` returned, and write and return its ledgers."""
+        ledgers = self.write_ledgers(fit)
+        if not find_finished(self._spark, f"{self._folder}/train_model", self._settings()):
+            fit.model().save(f"{self._folder}/train_model", made_from=self._settings())
+        return ledgers
+
+    def model(self) -> RatingModel:
+        """The model that :meth:`finish` saved. One that is left from another split or other presets is refused."""
+        return RatingModel.of(open_finished(self._spark, f"{self._folder}/train_model", self._settings()))
 
     def progress(self) -> DataFrame:
         """Every saved choice: ``step``, name and value, the ``attempt`` that saved it, and its ``n_candidates``."""
@@ -119,6 +140,25 @@ class TuningRun:
         schema = "step int, param_name string, param_value double, attempt int, n_candidates bigint"
         return literal_table(self._spark, rows, schema)
 
+    def _settings(self) -> dict[str, Any]:
+        """All that the tuned parameters, and so the scores and the model, depend on."""
+        return {"split": open_latest(self._spark, self._stages["seed"]).version, "presets": self.presets}
+
+    def _fit(self, may_sweep: bool, stop_after: str | None = None) -> ModelFit:
+        split = open_latest(self._spark, self._stages["seed"])
+        fit = ModelFit(side_by_side(split.table("train"), split.table("validation")), self.movies, self.presets)
+        made_from, find = {"split": split.version}, find_finished if may_sweep else open_finished
+        for name in GRIDS:
+            if name in fit.tuned_names:
+                if saved := find(self._spark, self._stages[name], made_from):
+                    fit.restore(name, saved.table("curve"))
+                else:
+                    self._save(name, {"curve": fit.tune(name).curve}, made_from, value=fit.parameter(name))
+            if name == stop_after:
+                break
+            made_from = made_from | {name: fit.parameter(name)}
+        return fit
+
     def _save(self, name: str, tables: Mapping[str, DataFrame], made_from: Any, value: float) -> None:
         info = {"made_from": made_from, "value": value, "attempt": self.attempt}
         publish(self._spark, self._stages[name], tables, info)

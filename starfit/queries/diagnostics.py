@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from starfit.model import diagnostics
 from starfit.model.parameters import SPANS, TIME_WINDOWS
+from starfit.model.time_sources import time_effect_sources
 from starfit.operators.loess import Loess
 from starfit.operators.summaries import item_means
 from starfit.operators.windows import window_agreement
 from starfit.queries import sql
 from starfit.queries.effects import FITTED, fit_on_all
 from starfit.queries.splits import train_and_validation
+from starfit.queries.tuning import VALIDATED, fit_on_train
 from starfit.sources.scratch import releases_scratch
 from starfit.sources.tables import read_usable_ratings
 
@@ -57,6 +59,27 @@ SELECT candidate AS width, coalesce(n, 0) AS n_windows, correlation, rmse
 FROM {sql.grid(_WIDTHS_UP_TO_A_WEEK)} LEFT JOIN agreement USING (candidate) LEFT JOIN errors USING (candidate)"""
 
 
+@releases_scratch
+def time_effect_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the time effect comes from a user's own sitting or from others, and what earlier ratings alone give."""
+    return time_effect_sources(fit_on_train(spark, data_dir))
+
+
+TIME_EFFECT_ATTRIBUTION_SQL = f"""
+WITH {VALIDATED},
+sources AS (SELECT unnest(['none', 'all', 'same_user', 'other_users', 'earlier']) AS source_name),
+asked AS MATERIALIZED (SELECT *, row_number() OVER () AS number FROM bucketed WHERE held_out),
+scored AS (
+    SELECT source_name, number, asked.residual, avg(given.residual) FILTER (CASE source_name
+               WHEN 'all' THEN true WHEN 'earlier' THEN given.ts < asked.ts
+               WHEN 'same_user' THEN given.user_id = asked.user_id
+               WHEN 'other_users' THEN given.user_id != asked.user_id END) AS term
+    FROM asked LEFT JOIN (FROM bucketed WHERE NOT held_out) AS given USING (time_bucket), sources GROUP BY ALL)
+SELECT source_name, count(number) AS n_validation, count(term) AS n_covered,
+       sqrt(avg(pow(residual - coalesce(term, 0), 2))) AS rmse
+FROM sources LEFT JOIN scored USING (source_name) GROUP BY ALL"""
+
+
 @releases_scratch
 def rating_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long-run trend of the eight-minute mean ratings in train and in validation, with standard errors."""

@@ -123,8 +123,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PREDICT_RATINGS_SQL = f"""
 WITH {sql.USABLE}, {sql.model("usable", "score_requests")}
-SELECT request_id, b_item, b_user, b_genre, b_user_genre, b_time, b_popularity AS b_pop,
-       mu + b_item + b_user + b_genre + b_user_genre + b_time + b_popularity AS prediction
+SELECT request_id, b_item, b_user, b_genre, b_user_genre, b_time, b_popularity AS b_pop, {sql.PREDICTION} AS prediction
 FROM after_popularity WHERE held_out"""
 
 

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starfit.functions.scores import number
 from starfit.model import baselines, evaluation
 from starfit.model.fit import ModelFit
+from starfit.model.hit_rate import hit_rates
 from starfit.plans import validation
 from starfit.plans.tuning import score_ledger
 from starfit.queries import sql
+from starfit.queries.recommendations import LIKING, top_ten_sql
 from starfit.queries.splits import dev_and_holdout, train_and_validation
 from starfit.queries.tuning import VALIDATED, fit_on_train
 from starfit.sources.scratch import releases_scratch
@@ -109,6 +111,35 @@ SELECT user_id, count(*) AS n_pairs, count(*) FILTER (high.baseline > low.baseli
 FROM scored AS high JOIN scored AS low USING (user_id) WHERE high.rating > low.rating GROUP BY ALL"""
 
 
+@releases_scratch
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well top-ten lists from the whole catalog find the holdout items that users liked, against the most rated."""
+    split, movies = dev_and_holdout(spark, data_dir), read_movies(spark, data_dir)
+    return hit_rates(ModelFit(split.kept, movies), movies, split.kept, split.held_out)
+
+
+_IS_CANDIDATE = """user_id IN (SELECT user_id FROM liked)
+    AND NOT EXISTS (FROM dev AS rated(rater, rated_item) WHERE rater = user_id AND rated_item = item_id)"""
+RECOMMENDATION_HIT_RATE_SQL = f"""
+WITH {sql.TWO_SETS}, {sql.model("dev")},
+liked AS MATERIALIZED (SELECT user_id, item_id FROM holdout WHERE rating >= 4 EXCEPT SELECT user_id, item_id FROM dev),
+lists AS (
+    SELECT 'baseline' AS model_name, user_id, place, item_id FROM ({top_ten_sql("0", _IS_CANDIDATE)})
+    UNION ALL SELECT 'personalized', user_id, place, item_id FROM ({top_ten_sql(LIKING, _IS_CANDIDATE)})
+    UNION ALL
+    SELECT 'most_rated', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS place, item_id
+    FROM (SELECT DISTINCT user_id FROM liked), (SELECT item_id, count(*) AS n FROM dev GROUP BY ALL)
+    WHERE {_IS_CANDIDATE} QUALIFY place <= 10),
+models AS (SELECT unnest(['most_rated', 'baseline', 'personalized']) AS model_name),
+judged AS (
+    SELECT model_name, user_id, count(place) AS hits, count(*) AS n_liked, coalesce(sum(1 / log2(place + 1)), 0) AS gain
+    FROM (FROM liked, models) LEFT JOIN lists USING (model_name, user_id, item_id) GROUP BY ALL)
+SELECT model_name, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       avg(hits / 10) AS precision_at_10, avg(hits / n_liked) AS recall_at_10,
+       avg(gain / list_sum([1 / log2(place + 2) FOR place IN range(least(10, n_liked))])) AS ndcg_at_10
+FROM models LEFT JOIN judged USING (model_name) GROUP BY ALL"""
+
+
 @releases_scratch
 def kfold_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error of the full model on each of five folds of the development set."""

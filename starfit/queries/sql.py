@@ -191,6 +191,7 @@ SCORE_LEDGER = " UNION ALL ".join(
     "FROM after_popularity WHERE held_out"
     for step, (name, error) in enumerate(_SQUARED_ERRORS.items(), start=1)
 )
+PREDICTION = "mu + b_item + b_user + b_genre + b_user_genre + b_time + b_popularity"
 FULL_MODEL_RMSE = "SELECT sqrt(favg(residual * residual)) FROM after_popularity WHERE held_out"
 
 

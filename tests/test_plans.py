@@ -1,5 +1,6 @@
 """Whole jobs, driven through the command line where it offers them: what they save, skip and withhold."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from starfit.cli import main
 from starfit.functions.scores import rmse
 from starfit.model.fit import ModelFit
-from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
+from starfit.model.parameters import GRIDS
 from starfit.model.rating_model import RatingModel, Scorer
-from starfit.plans.training import train_and_evaluate
+from starfit.plans.training import load_run, train_and_evaluate
 from starfit.plans.tuning import TuningRun
 from starfit.sources.snapshots import MANIFEST, open_latest
 from starfit.sources.tables import REQUESTS_SCHEMA, read_movies, read_usable_ratings
@@ -69,13 +70,41 @@ def test_a_restart_of_a_finished_run_writes_nothing(spark, sources, run, swept):
     assert swept == [] and set(run.rglob("*")) == before
 
 
-def test_presets_skip_their_sweeps_and_withhold_the_holdout(spark, sources, tmp_path, swept):
-    presets = {name: value for name, value in DEFAULT_PARAMETERS.items() if name != "user_lambda"}
-    summary = train_and_evaluate(spark, *sources, str(tmp_path), presets=presets).collect()
-    assert swept == ["user_lambda"]
+def test_an_experiment_skips_its_presets_withholds_the_holdout_and_can_be_used(spark, sources, run, tmp_path, swept):
+    # The experiment reuses the folder of a clean run, whose final model it must not serve.
+    folder, output = str(shutil.copytree(run, tmp_path / "run")), str(tmp_path / "output")
+    presets = {"item_lambda": 50, "genre_lambda": 1, "user_genre_lambda": 3, "time_window": 777, "loess_span": 0.5}
+    summary = train_and_evaluate(spark, *sources, folder, presets=presets).collect()
     assert {row.section_name for row in summary} == {"parameter", "validation"}
     assert presets.items() <= {row.label: row.amount for row in summary}.items()
-    assert not (tmp_path / "final_model").exists()
+    assert open_latest(spark, f"{folder}/final_model").version == "v000001"
+
+    main(["diagnose", folder, output])
+    reported = open_latest(spark, output).table("parameters").collect()
+    assert presets.items() <= {row.param_name: row.param_value for row in reported}.items()
+    assert swept == ["user_lambda"]
+
+    model, movies = load_run(spark, folder)
+    user, item, _, ts = open_latest(spark, f"{folder}/split").table("train").first()
+    assert presets.items() <= model.parameters.items()
+    write_parquet(tmp_path / "requests.parquet", [(1, user, item, ts)], REQUESTS_SCHEMA)
+    main(["predict", folder, f"{tmp_path}/requests.parquet", output])
+    answers = Scorer(model, movies).predict(spark.read.parquet(f"{tmp_path}/requests.parquet"))
+    assert_rows(open_latest(spark, output).table("predictions"), answers.collect())
+
+    main(["recommend", folder, output, "-k", "2", "--users", str(user), str(user), "-1"])
+    lists = open_latest(spark, output).table("recommendations").groupBy("user_id", "model_name").count()
+    assert_rows(lists, [(user, "baseline", 2), (user, "personalized", 2), (-1, "unknown", 1)])
+    with pytest.raises(SystemExit, match="stale"):
+        main(["recommend", folder, output, "--model", "final"])
+
+
+def test_models_are_refused_once_the_dataset_has_changed(spark, run, tmp_path):
+    folder = shutil.copytree(run, tmp_path / "run")
+    assert load_run(spark, str(folder))[0].n == open_latest(spark, f"{run}/final_model").info["n"]
+    shutil.copytree(folder / "dataset" / "v000001", folder / "dataset" / "v000002")
+    with pytest.raises(FileNotFoundError, match="stale"):
+        load_run(spark, str(folder))
 
 
 def test_half_written_and_outdated_sweeps_are_redone(spark, standard, tmp_path, swept):

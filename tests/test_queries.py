@@ -1,19 +1,23 @@
 """Every ready-made query, on realistic, awkward and degenerate tables.
 
-A query with a SQL statement must return just what the statement does. The others must at least run; their
-results are checked in the tests of their operators.
+A query with a SQL statement must return just what the statement does. The statements share constants with the
+library, so the results are also held against :mod:`tests.expected`, which shares nothing.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from starfit.queries import all_queries, statement_of
 from starfit.sources.scratch import scratch_scope
+from tests.by_hand import Tables
+from tests.expected import CHECKS
 from tests.support import assert_same_table, run_sql
 
 QUERIES = all_queries()
+worked_out = cache(Tables)
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +30,8 @@ def results(request, spark):
 
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(8)
-    yield {
-        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
-        for case in cases
-    }
+    distinct = dict.fromkeys((case["name"], case["tables"]) for case in cases)
+    yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in distinct}
     pool.shutdown(cancel_futures=True)
 
 
@@ -41,6 +43,16 @@ def test_query_matches_its_statement(request, results, tables, name):
         assert_same_table(actual, run_sql(statement, request.getfixturevalue(tables)))
 
 
+@pytest.mark.parametrize("name", CHECKS)
+@pytest.mark.parametrize("tables", ["standard", "awkward"])
+def test_query_returns_what_pandas_works_out(request, results, tables, name):
+    CHECKS[name](results[name, tables].result(), worked_out(request.getfixturevalue(tables)))
+
+
+def test_every_query_is_checked_one_way_or_the_other():
+    assert [name for name, query in QUERIES.items() if name not in CHECKS and not statement_of(query)] == []
+
+
 def test_every_query_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"| `{name}` |" not in listing] == []
