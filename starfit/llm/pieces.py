@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, spare_name, store, text_of
 from starfit.llm.vocabulary import MAX_FREQUENT_WORDS, WordIndex, count_words, most_frequent
-from starfit.llm.words import Words, bounds_of, bytes_of, lists, slices_by_size, strings_from, text_slices
+from starfit.llm.words import Words, bounds_of, bytes_of, lists, strings_from, text_slices
 from starfit.sources.scratch import release
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -33,7 +33,6 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # overrides the model's own, so that chunks of a text that is already normalized are segmented as they stand.
 _NO_NORMALIZING = bytes.fromhex("1a06 1200 1800 2000")
 _IDS = pa.list_(pa.int32())
-_CHUNKS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -101,13 +100,13 @@ def segment(chunks: DataFrame, model: PieceModel) -> DataFrame:
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text that SentencePiece gives for an array of ids. Null ids are skipped, and no ids give an empty text."""
 
-    def decode_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    # With no expression between them, Spark runs this in the same Python process as the last step of encode.
+    def decode_batch(batch: pa.Array) -> pa.Array:
         processor = model.processor()
-        for batch in batches:
-            rows = np.split(batch.flatten().to_numpy(), bounds_of(batch.value_lengths().to_numpy())[1:-1])
-            yield pa.array([processor.decode(row.tolist()) if len(row) else "" for row in rows], pa.string())
+        rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in batch)
+        return pa.array((processor.decode(row) if row else "" for row in rows), pa.string(), size=len(batch))
 
-    return F.arrow_udf(decode_batches, "string")(F.coalesce(F.array_compact(ids), F.array()))
+    return F.arrow_udf(decode_batch, "string")(ids)
 
 
 class _Chunker:
@@ -171,16 +170,13 @@ def _places(model: PieceModel, frequent: Broadcast, text: Column) -> Column:
 def _assembled(frequent: Broadcast, places: Column, rare: Column) -> Column:
     """The ids of a text, from the broadcast ids of its frequent chunks and the joined ids of its ``rare`` ones."""
 
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known = frequent.value["ids"].cast(_IDS).combine_chunks()
-        for by_text, flat, sizes in batches:
-            n_chunks = by_text.value_lengths().to_numpy()
-            for part in slices_by_size(n_chunks, _CHUNKS_AT_ONCE):
-                joined = lists(bounds_of(sizes[part].flatten().to_numpy()), flat[part].flatten())
-                rows = by_text[part].flatten().to_numpy().copy()
-                rows[rows < 0] = len(known) + np.arange(len(joined))
-                by_chunk = pa.concat_arrays([known, joined]).take(rows)
-                yield lists(by_chunk.offsets.to_numpy()[bounds_of(n_chunks[part])], by_chunk.values)
+    def assemble(by_text: pa.Array, flat: pa.Array, sizes: pa.Array) -> pa.Array:
+        known = frequent.value["ids"].cast(_IDS)
+        joined = lists(bounds_of(sizes.flatten().to_numpy()), flat.flatten())
+        rows = by_text.flatten().to_numpy().copy()
+        rows[rows < 0] = len(known) + np.arange(len(joined))
+        by_chunk = pa.concat_arrays([*known.chunks, joined]).take(rows)
+        return lists(by_chunk.offsets.to_numpy()[bounds_of(by_text.value_lengths().to_numpy())], by_chunk.values)
 
     flat, sizes = (F.coalesce(rare[name], F.array()) for name in ("flat", "sizes"))
     return F.arrow_udf(assemble, "array<int>")(places, flat, sizes)
