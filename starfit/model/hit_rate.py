@@ -42,7 +42,7 @@ def hit_rates(model: FittedTerms, movies: DataFrame, fitted: DataFrame, held_out
             F.try_divide(F.coalesce(F.sum(share), F.lit(0.0)), F.lit(n_users)).alias(f"{name}_at_{k}")
             for name, share in shares.items()
         )
-        hits = lists.join(liked, pair).join(users, "user_id")
+        hits = lists.select(*pair, "place").join(liked, pair).join(users, "user_id")
         return hits.agg(F.lit(n_users).cast("long").alias("n_users"), F.count("*").alias("n_hits"), *means)
 
     most_rated, baseline, personalized = run_concurrently(
