@@ -65,8 +65,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, unchanged, of each component of :func:`group_near_duplicates`: its first."""
     key = spare_name(docs)
-    firsts = _memberships(docs, shingle_words, max_distance).where("is_first").select(F.col("row").alias(key))
-    once_each = docs.withColumn(key, row_key(docs)).dropDuplicates([key])
+    firsts = _memberships(docs, shingle_words, max_distance).where("is_first").selectExpr(f"STRING(row) AS {key}")
+    # With a flat key, dropping repeated rows and the join share one shuffle of the texts.
+    once_each = docs.withColumn(key, row_key(docs).cast("string")).dropDuplicates([key])
     return once_each.join(firsts.hint("shuffle_hash"), key, "left_semi").drop(key)
 
 
