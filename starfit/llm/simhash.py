@@ -21,6 +21,7 @@ from starfit.llm.components import connected_components, spanning_stars
 from starfit.llm.tables import attach, row_key, spare_name, store, text_of
 from starfit.llm.words import Words, bounds_of, ranges, slices_by_size, text_slices, xxh64
 from starfit.operators.joins import lookup
+from starfit.operators.partitions import shuffle_width
 from starfit.sources.scratch import release
 
 SHINGLE_WORDS = 4
@@ -84,7 +85,9 @@ def close_links(
         raise ValueError(f"the distance must be from 0 to {_BITS // 2 - 1}")
     masks = _block_masks(n_blocks or _enough_blocks(fingerprints.count(), max_distance), max_distance)
     buckets = F.array(*(F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks))
-    placed = fingerprints.select("fingerprint", F.explode(buckets).alias("bucket"))
+    # Fingerprints are so compact that the few tasks of their scan would each make far too many rows.
+    dealt = fingerprints.repartition(shuffle_width(fingerprints), "fingerprint")
+    placed = dealt.select("fingerprint", F.explode(buckets).alias("bucket"))
 
     sizes = placed.groupBy("bucket").agg(F.ceil(F.count("*") / piece_size).cast("int").alias("n_pieces"))
     crowded = store(sizes.where("n_pieces > 1"))
