@@ -8,7 +8,6 @@ A model store's folder holds::
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starfit.concurrency import map_concurrently
 from starfit.model.fit import ModelFit
