@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from starfit.functions.scores import number, ticks
 from starfit.model.rating_model import FittedTerms, Scorer
-from starfit.operators.joins import lookup
-from starfit.operators.partitions import explode_range
+from starfit.operators.joins import lookup, measured
+from starfit.operators.partitions import explode_range, shuffle_width
 from starfit.operators.ranking import Order, best_first, rank_all, rank_per_group, top_k, top_k_per_group
 from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
@@ -123,16 +123,32 @@ class Recommender:
     def _best_of(self, candidates: DataFrame) -> DataFrame:
         return top_k_per_group(candidates, ["user_id"], best_first("score", "item_id"), self._k)
 
+    def _aisles_to_search(self, touched: DataFrame) -> DataFrame:
+        """The aisles that hold each user's best ``k`` untouched shelves, with the bits of those that are ``taken``.
+
+        The first aisle does for nearly everyone. A user who has crowded it, and touched ``d`` shelves, gets ``d + k``.
+        """
+        aisle, bit = f"(shelf - 1) DIV {_AISLE} + 1 AS aisle", f"shiftleft(1L, INT((shelf - 1) % {_AISLE})) AS bit"
+        bits = touched.selectExpr("user_id", aisle, bit)
+        everyone = bits.union(self._user_levels().selectExpr("user_id", "1L", "0L")).groupBy("user_id")
+        sums = ("bit_or(IF(aisle = 1, bit, 0L)) AS taken", "count_if(bit != 0) AS n_touched")
+        first = materialize(everyone.agg(*map(F.expr, sums)))
+
+        crowded = measured(first.where(f"bit_count(~taken) < {self._k}").drop("taken"))
+        later_bits = bits.where("aisle > 1").join(crowded, "user_id", "left_semi")
+        taken = later_bits.groupBy("user_id", "aisle").agg(F.bit_or("bit").alias("taken"))
+        later = explode_range(crowded, F.ceil((F.col("n_touched") + self._k) / _AISLE), "aisle").where("aisle > 1")
+        later = later.join(taken, ["user_id", "aisle"], "left").selectExpr("user_id", "aisle", "coalesce(taken, 0L)")
+        # The stored rows are so compact that the few tasks of their scan would each list far too many shelves.
+        dealt = first.repartition(shuffle_width(first), "user_id")
+        return dealt.selectExpr("user_id", "1L AS aisle", "taken").union(later)
+
     def _untouched_shelves(self, touched: DataFrame) -> DataFrame:
-        """At least each user's best ``k`` untouched shelves. Given ``d`` touched ones, ``d + k`` hold them."""
-        aisles = touched.groupBy("user_id", F.expr(f"(shelf - 1) DIV {_AISLE} + 1 AS aisle"))
-        taken = materialize(aisles.agg(F.expr(f"bit_or(shiftleft(1L, INT((shelf - 1) % {_AISLE}))) AS taken")))
-        everyone = taken.select("user_id", "taken").union(self._user_levels().selectExpr("user_id", "0L"))
-        counts = everyone.groupBy("user_id").agg(F.expr("sum(bit_count(taken)) AS n_touched"))
-        free = f"filter(sequence(0, {_AISLE - 1}), bit -> getbit(coalesce(taken, 0L), bit) = 0)"
+        """At least each user's best ``k`` untouched shelves."""
+        last = f"least(bit_count(taken) + {self._k}, {_AISLE - 1})"
+        free = f"filter(sequence(0, {last}), bit -> getbit(taken, bit) = 0)"
         return (
-            explode_range(counts, F.ceil((F.col("n_touched") + self._k) / _AISLE), "aisle")
-            .join(taken, ["user_id", "aisle"], "left")
+            self._aisles_to_search(touched)
             .selectExpr("user_id", "aisle", f"explode(slice({free}, 1, {self._k})) AS bit")
             .selectExpr("user_id", f"(aisle - 1) * {_AISLE} + bit + 1 AS shelf", "0D AS liking")
         )
