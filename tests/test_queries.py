@@ -28,7 +28,8 @@ def results(request, spark):
         with scratch_scope(spark):
             return QUERIES[name](spark, folder).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own_tests = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in own_tests if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(8)
     distinct = dict.fromkeys((case["name"], case["tables"]) for case in cases)
     yield {(name, tables): pool.submit(run, name, request.getfixturevalue(tables)) for name, tables in distinct}
