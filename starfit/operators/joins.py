@@ -32,8 +32,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySa
     if _is_far_smaller(rows, table):
         return join_on(rows, cut_down(table, rows, keys), keys)
 
-    # Hashing a share of the table is cheaper than sorting both sides, as long as that share is small.
-    if estimated_bytes(table) <= _LARGEST_HASHED_SHARE * shuffle_width(table):
+    if _can_be_hashed(table):
         table = table.hint("shuffle_hash")
     hot = (sample or KeySample(rows)).hot_keys(*keys)
     if not hot:
@@ -45,6 +44,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySa
     return join_on(salted, copied, [*keys, "_salt"]).drop("_salt")
 
 
+def hashed_or_merged(table: DataFrame) -> DataFrame:
+    """A stored table that grows with the data, as a side of a join that does not broadcast it.
+
+    Each task hashes its share of the table if that share is small. A hash table cannot spill, so beyond that both
+    sides are sorted and merged.
+    """
+    return table.hint("shuffle_hash" if _can_be_hashed(table) else "merge")
+
+
 def measured(table: DataFrame) -> DataFrame:
     """A derived table in a form whose size :func:`lookup` can trust.
 
@@ -89,5 +97,10 @@ def mark_known(rows: DataFrame, history: DataFrame) -> DataFrame:
     return marked.fillna(False, ["user_known", "item_known"])
 
 
+def _can_be_hashed(table: DataFrame) -> bool:
+    """Hashing a task's share of a table is cheaper than sorting both sides, as long as that share is small."""
+    return estimated_bytes(table) <= _LARGEST_HASHED_SHARE * shuffle_width(table)
+
+
 def _is_far_smaller(rows: DataFrame, table: DataFrame) -> bool:
     return fits_broadcast(rows) and estimated_bytes(table) > _WORTH_CUTTING_DOWN * estimated_bytes(rows)

@@ -67,22 +67,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None, options: Mappi
     return _store(rows, scratch_folder(rows.sparkSession), partition_by, options)
 
 
-def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int) -> DataFrame:
+def materialize_bucketed(rows: DataFrame, key: str, n_buckets: int, options: Mapping | None = None) -> DataFrame:
     """Like :func:`materialize`, in hash buckets, so that joining or grouping the scan by ``key`` does not shuffle it.
 
     Only a catalog can describe buckets. The table is entered there just long enough to plan the scan.
     """
     spark, name = rows.sparkSession, f"starfit_{uuid.uuid4().hex}"
-    writer = rows.write.options(**_WRITE_OPTIONS).bucketBy(min(n_buckets, _MOST_BUCKETS), key)
-    writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
+    folder, writer = scratch_folder(spark), rows.write.options(**{**_WRITE_OPTIONS, **(options or {})})
+    writer.bucketBy(min(n_buckets, _MOST_BUCKETS), key).saveAsTable(name, "parquet", path=f"{folder}/rows")
     try:
-        return spark.table(name)
+        table = spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
+    _folders[table] = folder
+    return table
 
 
 def release(*tables: DataFrame) -> None:
-    """Remove tables that :func:`materialize` returned, once nothing will read them again."""
+    """Remove tables that :func:`materialize` or :func:`materialize_bucketed` returned, once nothing will read them."""
     for table in tables:
         files.remove_own_folder(table.sparkSession, _folders.pop(table))
 
