@@ -3,6 +3,7 @@
 All of it works on whole Arrow and NumPy arrays, a few megabytes of text at a time.
 """
 
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise, repeat
@@ -19,6 +20,8 @@ _GOLDEN = 0x9E3779B97F4A7C15
 # The multipliers of the SplitMix64 finalizer.
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_ASCII_FOLDED = "".join(c.lower() if c in string.ascii_letters + string.digits else " " for c in map(chr, range(128)))
+_FOLDED = np.frombuffer(_ASCII_FOLDED.encode() + bytes(range(128, 256)), np.uint8)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -77,6 +80,12 @@ class Words:
         parts = pc.ascii_split_whitespace(texts)
         return cls.where(parts, pc.binary_length(parts.flatten()).to_numpy() > 0)
 
+    @classmethod
+    def alphanumeric(cls, texts: pa.Array) -> "Words":
+        """Split texts, none of them null, at all ASCII but letters and digits, and put A to Z in lower case."""
+        data, bounds = bytes_of(texts)
+        return cls.split(strings_from(_FOLDED.take(data), bounds))
+
     @classmethod
     def where(cls, parts: pa.ListArray, keep: np.ndarray) -> "Words":
         """Those strings of the lists ``parts`` that ``keep`` marks."""

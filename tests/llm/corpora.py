@@ -1,5 +1,6 @@
 """Small corpora. All texts, including the deliberately garbled ones, are made up for the tests."""
 
+import hashlib
 import random
 import re
 from collections.abc import Callable, Iterable, Sequence
@@ -25,6 +26,10 @@ def lower_ascii(text: str | None) -> str:
     return re.sub("[A-Z]", lambda capital: capital[0].lower(), text or "")
 
 
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def some_words(seed, n_words: int) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choices(_SYLLABLES, k=draw.randint(1, 3))) for _ in range(n_words)]
