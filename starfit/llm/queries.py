@@ -9,18 +9,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.llm.decontamination import find_contamination
+from starfit.llm.digests import id_list_digests, sha256, words_sha256
 from starfit.llm.expressions import words_of
 from starfit.llm.hmm import HiddenMarkovModel
 from starfit.llm.html_text import extract_main_text
 from starfit.llm.line_crf import LineCrf, fit_line_crf
 from starfit.llm.line_frequency import remove_frequent_lines
+from starfit.llm.periodic_runs import collapse_runs, most_repeated
 from starfit.llm.pieces import PieceModel, decode, encode
+from starfit.llm.prefix_trie import build_prefix_trie
 from starfit.llm.sharding import write_shards
 from starfit.llm.simhash import group_near_duplicates
 from starfit.llm.substrings import remove_repeated_passages
-from starfit.llm.tables import read_table, text_of
+from starfit.llm.tables import read_table, store, text_of
 from starfit.llm.text_rules import apply_text_rules
+from starfit.llm.toxicity import ToxicityModel, fit_toxicity
 from starfit.llm.url_filter import ALLOW, BLOCK, RULES_SCHEMA, judge_urls
+from starfit.operators.joins import hashed_or_merged
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import scratch_folder
 
@@ -39,7 +44,7 @@ BLOCKED_DOMAINS = tuple(
     for site in ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
     for ending in ("com", "net", "org")
 )
-QUALITY_FOLDS = 4
+LABEL_FOLDS = 4
 LANGUAGE_MODEL_FOLDS = 7
 HELD_OUT_FOLD = 2
 
@@ -51,7 +56,7 @@ def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         F.expr("NOT base_failed AND NOT depleted AS kept"),
         F.size("removed_lines").cast("long").alias("n_removed_lines"),
-        _sha256(F.col("clean_text")).alias("clean_sha256"),
+        sha256(F.col("clean_text")).alias("clean_sha256"),
     )
 
 
@@ -139,7 +144,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         *("doc_id", "n_words", "n_hit"),
         F.size("item_ids").cast("long").alias("n_items"),
-        _sha256(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")).alias("items_sha256"),
+        sha256(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")).alias("items_sha256"),
         "contaminated",
     )
 
@@ -181,8 +186,8 @@ def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     return encode(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        _sha256(decode(F.col("ids"), model)).alias("decoded_sha256"),
+        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        sha256(decode(F.col("ids"), model)).alias("decoded_sha256"),
         "ids",
     )
 
@@ -196,12 +201,12 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document with :func:`quality_model`, and say whether its label was held out of the fit."""
     scored = quality_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
-    return scored.select("doc_id", _is_held_out(QUALITY_FOLDS), "score", "predicted")
+    return scored.select("doc_id", _is_held_out(LABEL_FOLDS), "score", "predicted")
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> LineCrf:
     """The line classifier, fitted to the labelled documents outside the held-out fold."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(QUALITY_FOLDS))
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(LABEL_FOLDS))
     return fit_line_crf(read_table(spark, data_dir, "documents"), labels)
 
 
@@ -209,7 +214,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from each document the 50-word passages that an earlier document has, and digest the words that stay."""
     cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
     kept = cleaned.select("doc_id", "n_removed", words_of(F.coalesce("clean_text", F.lit(""))).alias("kept"))
-    digest = _sha256(F.array_join("kept", " ")).alias("kept_sha256")
+    digest = sha256(F.array_join("kept", " ")).alias("kept_sha256")
     return kept.select("doc_id", F.expr("size(kept) + n_removed AS n_words"), "n_removed", digest)
 
 
@@ -250,10 +255,49 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document with :func:`toxicity_model`, and say whether its label was held out of the fit."""
+    scored = toxicity_model(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    n_passages = F.size("passages").cast("long").alias("n_passages")
+    return scored.select("doc_id", _is_held_out(LABEL_FOLDS), "score", "predicted", n_passages)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model, fitted to the labelled documents outside the held-out fold."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out(LABEL_FOLDS))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def describe_trie(conversations: DataFrame) -> DataFrame:
+    """Each node of the prefix trie of spelled conversations, with a digest of the ids of those that end there.
+
+    A byte of text counts as one token.
+    """
+    trie = build_prefix_trie(conversations)
+    digests = store(id_list_digests(trie.ends, "node_id", "conv_id"))
+    return trie.nodes.join(hashed_or_merged(digests), "node_id", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("sha256", sha256(F.lit(""))).alias("ends_sha256"),
+    )
+
+
+def describe_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, the most repeated one, and digests of all runs and of the kept words."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    collapsed = collapse_runs(docs.select("doc_id", "text")).withColumn("best", most_repeated(F.col("runs")))
+    return collapsed.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *("best.start", "best.length", "best.period", F.expr("1000 * best.length DIV best.period AS exponent_milli")),
+        sha256(F.array_join(F.transform("runs", line), "")).alias("runs_sha256"),
+        words_sha256(F.col("clean_text")).alias("collapsed_sha256"),
+    )
+
+
 def _is_held_out(n_folds: int) -> Column:
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds
     return fold.eqNullSafe(HELD_OUT_FOLD).alias("held_out")
-
-
-def _sha256(text: Column) -> Column:
-    return F.sha2(text, 256)

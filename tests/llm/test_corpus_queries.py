@@ -1,7 +1,7 @@
 """The ready-made corpus queries on the smallest realistic tables."""
 
-import hashlib
 import html
+import os
 import re
 import zlib
 from collections import Counter
@@ -12,16 +12,17 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starfit.concurrency import map_concurrently
 from starfit.llm import queries
 from starfit.llm.pieces import PieceModel
-from starfit.llm.tables import SCHEMAS
+from starfit.llm.tables import SCHEMAS, read_table
 from starfit.queries import statement_of
-from tests.llm.corpora import assert_same, lower_ascii, words_in
+from tests.llm.corpora import assert_same, lower_ascii, sha256, words_in
 from tests.llm.test_simhash import close_groups, simhash
 from tests.support import assert_same_table, run_in_threads
 
 WITH_SQL = ("line_quality_rules", "url_verdicts", "benchmark_overlap", "repeated_passages")
-TRAINED = ("language_model_scores", "quality_scores")
+TRAINED = ("language_model_scores", "quality_scores", "toxicity_scores")
 OTHERS = ("simhash_groups", "piece_round_trip", "shuffled_shards", "main_text")
 
 
@@ -41,10 +42,6 @@ def column(standard):
     return read
 
 
-def sha256(text: str) -> str:
-    return hashlib.sha256(text.encode()).hexdigest()
-
-
 def is_held_out(doc_id: int, n_folds: int) -> bool:
     return zlib.crc32(str(doc_id).encode()) % n_folds == 2
 
@@ -89,13 +86,33 @@ def test_quality_is_predicted_for_held_out_documents(results, column):
     assert {record["predicted"] for record in found if record["held_out"]} == {0, 1}
 
 
-def test_held_out_labels_do_not_reach_the_model(spark, standard, tmp_path):
+def test_every_document_gets_a_chance_of_being_toxic(results, column):
+    found = results["toxicity_scores"].to_pylist()
+    assert_same(found, "doc_id held_out", [(key, is_held_out(key, 4)) for key in column("documents", "text")])
+    assert all(0 <= record["score"] <= 1 and record["predicted"] == (record["score"] >= 0.3) for record in found)
+
+
+def test_toxicity_is_predicted_for_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    labels = read_table(spark, folder, "labels")
+    tested = queries.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id")
+    accuracy, recall = tested.selectExpr("avg(INT(predicted = toxic))", "avg(IF(toxic = 1, predicted, NULL))").first()
+    assert accuracy >= 0.95 and recall >= 0.8
+
+
+def test_held_out_labels_do_not_reach_the_models(spark, standard, tmp_path):
+    def flip(row: dict) -> dict:
+        return row | {name: row[name] ^ is_held_out(row["doc_id"], 4) for name in ("quality", "toxic")}
+
+    def fitted(folder: str) -> list[float]:
+        quality, toxicity = queries.quality_model(spark, folder), queries.toxicity_model(spark, folder)
+        return [*quality.weights, toxicity.intercept, toxicity.slope, toxicity.law.rate]
+
     labels = pq.read_table(f"{standard}/labels.parquet")
-    flipped = [row | {"quality": row["quality"] ^ is_held_out(row["doc_id"], 4)} for row in labels.to_pylist()]
-    pq.write_table(pa.Table.from_pylist(flipped, labels.schema), tmp_path / "labels.parquet")
+    pq.write_table(pa.Table.from_pylist([*map(flip, labels.to_pylist())], labels.schema), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{standard}/documents.parquet"), tmp_path / "documents.parquet")
-    usual, other = (queries.quality_model(spark, folder) for folder in (standard, str(tmp_path)))
-    assert usual.weights.tolist() == other.weights.tolist()
+    usual, other = map_concurrently(spark, fitted, [standard, str(tmp_path)])
+    assert usual == other
 
 
 def test_the_main_text_is_that_of_the_article_element(results, column):
