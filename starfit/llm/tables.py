@@ -7,7 +7,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starfit.sources.scratch import materialize
+from starfit.operators.joins import hashed_or_merged
+from starfit.operators.partitions import shuffle_width
+from starfit.sources.scratch import materialize, materialize_bucketed
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -44,6 +46,12 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows, options=_WRITE_OPTIONS)
 
 
+def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like :func:`store`, in a bucket per shuffle partition, so that two such tables join on ``key`` where they lie."""
+    with _deleting_shuffles(rows.sparkSession):
+        return materialize_bucketed(rows, key, shuffle_width(rows), _WRITE_OPTIONS)
+
+
 def text_of(docs: DataFrame) -> Column:
     """The ``text`` column, with an empty text for null."""
     return F.coalesce(docs["text"], F.lit("")).alias("text")
@@ -61,13 +69,14 @@ def row_key(docs: DataFrame, *more: str) -> Column:
 def attach(docs: DataFrame, findings: DataFrame, key: Column | None = None) -> DataFrame:
     """Add to each document the columns of the row of ``findings`` that has its key in ``row``, or else nulls.
 
-    The findings grow with the corpus and are never broadcast. They are hashed, so the texts need no sorting. The key
-    is worked out before the shuffle, so a text travels only if a later step reads it.
+    The findings grow with the corpus and are never broadcast. They must be a stored table, whose size tells whether
+    a task can hash its share, so that the texts need no sorting. The key is worked out before the shuffle, so a text
+    travels only if a later step reads it.
     """
     added = [name for name in findings.columns if name != "row"]
     spare = spare_name(docs, findings)
     keyed = docs.withColumn(spare, row_key(docs) if key is None else key).drop(*added)
-    return keyed.join(findings.withColumnRenamed("row", spare).hint("shuffle_hash"), spare, "left").drop(spare)
+    return keyed.join(hashed_or_merged(findings.withColumnRenamed("row", spare)), spare, "left").drop(spare)
 
 
 def spare_name(*tables: DataFrame) -> str:

@@ -4,7 +4,7 @@ All of it works on whole Arrow and NumPy arrays, a few megabytes of text at a ti
 """
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise, repeat
 
@@ -52,6 +52,18 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return slices_by_size(pc.binary_length(texts).to_numpy(), limit)
 
 
+def gathered(arrays: Iterable[pa.Array], n_bytes: int) -> Iterator[pa.Array]:
+    """The same values in fewer arrays, all but the last of at least ``n_bytes``."""
+    waiting, size = [], 0
+    for array in arrays:
+        waiting.append(array)
+        if (size := size + array.nbytes) >= n_bytes:
+            yield pa.concat_arrays(waiting)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all ``strings`` end to end, and the bounds of each string in them."""
     if not len(strings):
@@ -109,10 +121,10 @@ class Words:
         return ranges(self.bounds[:-1], np.maximum(self.counts() - size + 1, 0))
 
 
-def xxh64(strings: pa.Array) -> np.ndarray:
-    """The XXH64 hash of each string's UTF-8 bytes, with the same bits as Spark's ``xxhash64``."""
+def xxh64(strings: pa.Array, seed: int = XXH64_SEED) -> np.ndarray:
+    """The XXH64 hash of each string's UTF-8 bytes, by default with the same bits as Spark's ``xxhash64``."""
     encoded = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(XXH64_SEED)), np.uint64, len(strings))
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(seed)), np.uint64, len(strings))
 
 
 def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
@@ -124,16 +136,19 @@ def mix(left: np.ndarray, right: np.ndarray | int) -> np.ndarray:
     return state ^ (state >> np.uint64(31))
 
 
-def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each word. Nearly all words fit two 8-byte loads, which is far quicker than :func:`xxh64`."""
+def word_hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word. Words that collide under one ``seed`` are no likelier to under another.
+
+    Nearly all words fit two 8-byte loads, which is far quicker than :func:`xxh64`.
+    """
     data, bounds = bytes_of(words)
     starts, lengths = bounds[:-1], np.diff(bounds)
     eight_bytes_at = np.ndarray(len(data) + 9, "<u8", np.pad(data, (0, 16)), strides=(1,))
-    hashes = lengths
+    hashes = lengths + (seed << 32)
     for skipped in (0, 8):
         hashes = mix(hashes, eight_bytes_at[starts + skipped] & _LOW_BYTES[np.clip(lengths - skipped, 0, 8)])
     longer = np.flatnonzero(lengths > 16)
-    hashes[longer] = xxh64(words.take(longer))
+    hashes[longer] = xxh64(words.take(longer), XXH64_SEED + seed)
     return hashes
 
 
