@@ -20,8 +20,11 @@ from starfit.llm.chains import Chains
 from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, store, text_of
 from starfit.llm.vocabulary import MAX_FREQUENT_WORDS, WordIndex, count_words, most_frequent
 from starfit.llm.words import Words, bytes_of, lists, text_slices, xxh64
+from starfit.operators.joins import lookup
 from starfit.sources.scratch import release
 
+LONGEST_OWN_WORD = 256
+
 _END = 0
 _ENDING_CHARACTERS = 3
 _SYMBOL = np.dtype("<u2")
@@ -36,8 +39,10 @@ _READING_SCHEMA = (
 class HmmSettings:
     """The size of a model and the length of its training, which are the same for a corpus of any size.
 
-    :param max_own_symbols: the most words that states emit directly.
-    :param max_broadcast: the most words whose counts are broadcast, at least those; the rest is joined.
+    :param max_own_symbols: the most words that states emit directly. They are the commonest of those that occur more
+        than once and have at most :data:`LONGEST_OWN_WORD` bytes; of equally common words, the first in byte order.
+    :param max_broadcast: the most words whose counts are broadcast besides those. The other counts are joined, so the
+        model and its scores are the same for any value.
     :param prior: the pseudo-count per symbol that pulls each state's emissions toward those of the whole corpus.
     """
 
@@ -50,8 +55,8 @@ class HmmSettings:
     seed: int = 0
 
     def __post_init__(self):
-        if self.max_own_symbols > min(self.max_broadcast, np.iinfo(_SYMBOL).max - self.n_classes):
-            raise ValueError("there are more symbols than are broadcast or than fit 16 bits")
+        if self.max_own_symbols + self.n_classes > np.iinfo(_SYMBOL).max:
+            raise ValueError("there are more symbols than fit 16 bits")
 
 
 @dataclass(frozen=True)
@@ -117,10 +122,7 @@ class HiddenMarkovModel:
         With no rows, all symbols stay equally likely.
         """
         counts = store(count_words(docs, lambda: _tokens))
-        commonest_first = [("n", "descending"), ("word", "ascending")]
-        frequent = most_frequent(counts, settings.max_broadcast).toArrow().sort_by(commonest_first)
-        n_texts, n_own = docs.count(), min(len(frequent), settings.max_own_symbols)
-        alphabet = Alphabet(docs.sparkSession.sparkContext.broadcast(frequent), settings.n_classes, n_own)
+        n_texts, alphabet = docs.count(), _choose_alphabet(counts, settings)
         shares, n_words, n_distinct = _shares(counts, n_texts, alphabet)
 
         sequences = store(_symbol_sequences(docs, alphabet))
@@ -138,12 +140,13 @@ class HiddenMarkovModel:
 
         ``score`` is the exact log10 chance of the tokens under the model, summed over all paths of states.
         ``base_score`` is that of the add-one unigram model of the same counts, for comparison. A null or empty text is
-        the end token alone. Each row is scored by its own text, even if its ``doc_id`` is null or repeated.
+        the end token alone. Each row is scored by its own text, even if its ``doc_id`` is null or repeated, so repeated
+        rows get the same result. Input columns with the added names are replaced, and no rows give no rows.
         """
         read = store(self._read(docs).dropDuplicates(["row"]))
         rare = (
-            read.select("row", F.explode("rare").alias("word"))
-            .join(self.counts.hint("shuffle_hash"), "word")
+            lookup(read.select("row", F.explode("rare").alias("word")), self.counts, ["word"])
+            .where("n IS NOT NULL")
             .groupBy("row")
             .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
         )
@@ -205,6 +208,14 @@ def _by_length(batches: Iterator[pa.RecordBatch], column: str, *limit: int) -> I
         yield from (ordered[part] for part in text_slices(ordered[column], *limit))
 
 
+def _choose_alphabet(counts: DataFrame, settings: HmmSettings) -> Alphabet:
+    eligible = counts.where(f"n > 1 AND octet_length(word) <= {LONGEST_OWN_WORD}")
+    own = eligible.orderBy(F.desc("n"), "word").limit(settings.max_own_symbols).toArrow()
+    others = most_frequent(counts, settings.max_broadcast).toArrow()
+    frequent = pa.concat_tables([own, others.filter(pc.invert(pc.is_in(others["word"], own["word"])))])
+    return Alphabet(counts.sparkSession.sparkContext.broadcast(frequent), settings.n_classes, len(own))
+
+
 def _shares(counts: DataFrame, n_texts: int, alphabet: Alphabet) -> tuple[np.ndarray, int, int]:
     """Each symbol's share, the number of words, and the number of distinct ones."""
     word_class = F.pmod(F.xxhash64(F.right("word", F.lit(_ENDING_CHARACTERS))), alphabet.n_classes)
@@ -224,7 +235,7 @@ def _symbol_sequences(docs: DataFrame, alphabet: Alphabet) -> DataFrame:
     """Each text as packed 16-bit symbols, a quarter of its size, so that iterations neither split nor look up words."""
 
     def spell(batches):
-        index = WordIndex(alphabet.frequent.value["word"])
+        index = WordIndex(alphabet.frequent.value["word"][: alphabet.n_own])
         for batch in batches:
             for part in text_slices(batch["text"]):
                 words = _tokens(batch["text"][part])

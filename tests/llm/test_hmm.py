@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ import xxhash
 from starfit.llm.hmm import HiddenMarkovModel, HmmSettings
 from tests.llm.corpora import lower_ascii, odd_documents, records, side_by_side, spread, words_in
 
-SETTINGS = HmmSettings(n_states=3, n_iterations=4, max_own_symbols=40, n_classes=16, max_broadcast=100)
+SETTINGS = HmmSettings(n_states=3, n_iterations=4, max_own_symbols=45, n_classes=16, max_broadcast=100)
 END = " end"
 
 
@@ -31,6 +32,18 @@ def tokens(text: str | None) -> list[str]:
 
 
 COUNTS = Counter(token for _, text, _ in TRAINING for token in tokens(text))
+RANKED = sorted(COUNTS.keys() - {END}, key=lambda word: (-COUNTS[word], word))
+OWN = RANKED[:45]
+BOUNDS = (0, 45, 50, 10_000)
+
+
+def symbol(token: str) -> int:
+    if token == END or token in OWN:
+        return 0 if token == END else 17 + OWN.index(token)
+    return 1 + xxhash.xxh64_intdigest(token[-3:].encode(), 42) % 16
+
+
+SHARES = Counter([*range(1, 17), *map(symbol, [*COUNTS.elements(), *COUNTS])])
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +55,11 @@ def results(spark):
     return side_by_side(
         spark,
         usual=lambda: train_and_score(TRAINING, SETTINGS, SCORED),
-        laid_out_otherwise=lambda: train_and_score(TRAINING[::-1], replace(SETTINGS, max_broadcast=10_000), SCORED),
+        one_step=lambda: train_and_score(TRAINING, replace(SETTINGS, n_iterations=1), []),
+        **{
+            str(bound): partial(train_and_score, TRAINING[::-1], replace(SETTINGS, max_broadcast=bound), SCORED)
+            for bound in BOUNDS
+        },
         untrained=lambda: train_and_score([], replace(SETTINGS, n_iterations=1), UNSEEN[:1]),
         empty=lambda: train_and_score(TRAINING, replace(SETTINGS, n_iterations=0), []),
     )
@@ -60,21 +77,11 @@ def test_counts_and_base_scores_are_those_of_a_counter(results):
 
 def test_scores_are_those_of_a_forward_recursion_in_logarithms(results):
     model, scored = results["usual"]
-    own = model.alphabet.frequent.value["word"].to_pylist()[:40]
-
-    def symbol(token: str) -> int:
-        if token == END or token in own:
-            return 0 if token == END else 17 + own.index(token)
-        return 1 + xxhash.xxh64_intdigest(token[-3:].encode(), 42) % 16
-
-    shares = Counter(range(1, 17))
-    for token, count in COUNTS.items():
-        shares[symbol(token)] += count + 1
     start, transition, emission = (np.log(matrix) for matrix in vars(model.matrices).values())
     for record in scored:
         reaching = start
         for token in tokens(record["text"]):
-            emitted = reaching + emission[symbol(token)] + math.log((COUNTS[token] + 1) / shares[symbol(token)])
+            emitted = reaching + emission[symbol(token)] + math.log((COUNTS[token] + 1) / SHARES[symbol(token)])
             reaching = np.logaddexp.reduce(emitted[:, None] + transition)
         assert record["score"] == pytest.approx(np.logaddexp.reduce(emitted) / math.log(10))
 
@@ -91,9 +98,35 @@ def test_the_states_find_the_languages_and_beat_the_unigram_model_on_unseen_text
     assert min((record["score"] - record["base_score"]) / record["n_tokens"] for record in unseen) > 0.2
 
 
-def test_scores_do_not_depend_on_row_order_or_on_what_is_broadcast(results):
-    usual, other = (sorted(record["score"] for record in results[name][1]) for name in ("usual", "laid_out_otherwise"))
-    assert usual == pytest.approx(other)
+@pytest.mark.parametrize("bound", BOUNDS)
+def test_scores_do_not_depend_on_row_order_or_on_what_is_broadcast(results, bound):
+    assert COUNTS[RANKED[44]] == COUNTS[RANKED[50]], "equally common words must straddle the bounds"
+    usual, other = (sorted(record["score"] for record in results[name][1]) for name in ("usual", str(bound)))
+    assert usual == pytest.approx(other, rel=1e-9)
+    alphabet = results[str(bound)][0].alphabet
+    assert alphabet.frequent.value["word"].to_pylist()[: alphabet.n_own] == OWN
+
+
+def test_an_iteration_is_a_baum_welch_step_taken_one_token_at_a_time(results):
+    before, after = results["empty"][0].matrices, results["one_step"][0].matrices
+    starts, moves, emitted = np.zeros(3), np.zeros((3, 3)), np.zeros((len(SHARES), 3))
+    for _, text, _ in TRAINING:
+        symbols = [symbol(token) for token in tokens(text)]
+        forward, backward = [before.start * before.emission[symbols[0]]], [np.ones(3)]
+        for ahead, behind in zip(symbols[1:], symbols[:0:-1]):
+            forward.append(forward[-1] / forward[-1].sum() @ before.transition * before.emission[ahead])
+            backward.insert(0, before.transition @ (before.emission[behind] * backward[0] / backward[0].sum()))
+        states = [reach * onward / (reach @ onward) for reach, onward in zip(forward, backward)]
+        starts += states[0]
+        np.add.at(emitted, symbols, states)
+        for reach, following, onward in zip(forward, symbols[1:], backward[1:]):
+            pairs = np.outer(reach, before.emission[following] * onward) * before.transition
+            moves += pairs / pairs.sum()
+    shares = np.array([SHARES[number] for number in range(len(SHARES))])
+    starts, moves, emitted = starts + 0.1, moves + 0.1, emitted + 0.1 * shares[:, None] / shares.mean()
+    assert after.start == pytest.approx(starts / starts.sum())
+    assert after.transition == pytest.approx(moves / moves.sum(axis=1, keepdims=True))
+    assert after.emission == pytest.approx(emitted / emitted.sum(axis=0))
 
 
 def test_empty_tables(results):
