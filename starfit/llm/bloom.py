@@ -1,7 +1,8 @@
 """Bloom filters that Spark builds and tasks probe, and cascades of them that make no mistakes on a known set of keys.
 
 The cascade is that of Larisch et al., "CRLite: A Scalable System for Pushing All TLS Revocations to All Browsers"
-(2017).
+(2017). A filter of any size is split by key hash into *shards* of bounded size. The driver holds one shard at a time
+and broadcasts each on its own. A task keeps a few in memory, and reads the others from its executor's disk in turn.
 """
 
 import math
@@ -15,8 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.tables import store
-from starfit.llm.words import xxh64
-from starfit.sources.scratch import release
+from starfit.llm.words import gathered, xxh64
+from starfit.sources.scratch import materialize, release
+
+SHARD_BYTES = 32 << 20
+RESIDENT_SHARDS = 2
+# Keys are probed so many bytes at a time, which repays reading a shard that is not resident.
+KEY_BYTES_AT_ONCE = 32 << 20
 
 _FEWEST_BYTES = 16
 _MOST_PROBES = 24
@@ -29,40 +35,68 @@ def filter_bytes(n_keys: int, error_rate: float) -> int:
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """A broadcast bit set that passes every hash it was built from, and a few others."""
+    """Broadcast sets of ``n_bits`` bits each, which pass every hash that they were built from and a few others."""
 
-    words: Broadcast
+    shards: tuple[Broadcast, ...]
     n_bits: int
     n_probes: int
 
-    @classmethod
-    def build(cls, keys: DataFrame, hashed: Column, n_keys: int, n_bytes: int) -> "BloomFilter":
-        """A filter of ``n_bytes`` for the 64-bit ``hashed`` of ``keys``. Only the finished bits are collected."""
-        n_words = math.ceil(n_bytes / 8)
-        n_bits = 64 * n_words - 1
-        n_probes = min(max(1, round(n_bits / max(n_keys, 1) * math.log(2))), _MOST_PROBES)
-        low, high = hashed.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(hashed, 32)
-        probes = F.array(*((low + probe * high) % n_bits for probe in range(n_probes)))
-        filled = (
-            keys.select(F.explode(probes).alias("bit"))
-            .groupBy(F.shiftright("bit", 6).alias("word"))
-            .agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits"))
-            .toArrow()
-        )
-        words = np.zeros(n_words, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(keys.sparkSession.sparkContext.broadcast(words), n_bits, n_probes)
-
     def passing(self, hashes: np.ndarray) -> np.ndarray:
-        """The positions of those unsigned ``hashes`` that pass."""
-        places = np.arange(len(hashes))
+        """The positions, in order, of those unsigned ``hashes`` that pass."""
+        if len(self.shards) == 1:
+            return self._passing_shard(0, hashes)
+        numbers = (hashes.view(np.int64) % len(self.shards)).astype(np.min_scalar_type(len(self.shards)))
+        by_shard = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers)))
+        passes = np.zeros(len(hashes), bool)
+        for number, places in enumerate(by_shard):
+            if len(places):
+                passes[places[self._passing_shard(number, hashes[places])]] = True
+        return np.flatnonzero(passes)
+
+    def _passing_shard(self, number: int, hashes: np.ndarray) -> np.ndarray:
+        words, places = self._words(number), np.arange(len(hashes))
         low, high = (hashes & np.uint64(0xFFFFFFFF)).view(np.int64), (hashes >> np.uint64(32)).view(np.int64)
         for probe in range(self.n_probes):
             bits = (low + probe * high) % self.n_bits
-            is_set = np.flatnonzero(self.words.value[bits >> 6] >> (bits & 63) & 1)
+            is_set = np.flatnonzero(words[bits >> 6] >> (bits & 63) & 1)
             places, low, high = places[is_set], low[is_set], high[is_set]
         return places
 
+    def _words(self, number: int) -> np.ndarray:
+        """Asking a broadcast for its value would keep that for good. An encrypted one has no file to read instead."""
+        shard = self.shards[number]
+        file = getattr(shard, "_path", None)
+        return shard.load_from_path(file) if file and number >= RESIDENT_SHARDS else shard.value
+
+
+def build_filter(
+    keys: DataFrame, hashed: Column, n_keys: int, n_bytes: int, shard_bytes: int = SHARD_BYTES
+) -> BloomFilter:
+    """A filter of ``n_bytes`` for the 64-bit ``hashed`` of ``keys``. Only the finished bits are collected."""
+    n_shards = math.ceil(n_bytes / shard_bytes)
+    n_words = math.ceil(n_bytes / n_shards / 8)
+    n_bits = 64 * n_words - 1
+    n_probes = min(max(1, round(n_shards * n_bits / max(n_keys, 1) * math.log(2))), _MOST_PROBES)
+    low, high = hashed.bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned(hashed, 32)
+    probes = F.array(*((low + probe * high) % n_bits for probe in range(n_probes)))
+    filled = (
+        keys.select(F.pmod(hashed, n_shards).alias("shard"), F.explode(probes).alias("bit"))
+        .groupBy("shard", F.shiftright("bit", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, CAST(bit % 64 AS INT)))").alias("bits"))
+    )
+
+    def broadcast(shard: DataFrame) -> Broadcast:
+        found, words = shard.select("word", "bits").toArrow(), np.zeros(n_words, np.int64)
+        words[found["word"].to_numpy()] = found["bits"].to_numpy()
+        return keys.sparkSession.sparkContext.broadcast(words)
+
+    if n_shards == 1:
+        return BloomFilter((broadcast(filled),), n_bits, n_probes)
+    stored = materialize(filled.repartition("shard"), partition_by="shard")
+    shards = tuple(broadcast(stored.where(F.col("shard") == number)) for number in range(n_shards))
+    release(stored)
+    return BloomFilter(shards, n_bits, n_probes)
+
 
 @dataclass(frozen=True)
 class FilterCascade:
@@ -76,17 +110,18 @@ class FilterCascade:
 
     def contains(self, keys: pa.Array) -> np.ndarray:
         """Whether each key is listed: it is if it passes an odd number of levels before the first that stops it."""
-        is_listed, places = np.zeros(len(keys), bool), np.arange(len(keys))
+        coded = keys.dictionary_encode()
+        is_listed, places = np.zeros(len(coded.dictionary), bool), np.arange(len(coded.dictionary))
         for depth, level in enumerate(self.levels):
-            places = places[level.passing(_level_hashes(keys.take(places), depth))]
+            places = places[level.passing(_level_hashes(coded.dictionary.take(places), depth))]
             is_listed[places] = depth % 2 == 0
-        return is_listed
+        return is_listed[coded.indices.to_numpy()]
 
 
 def build_cascade(
-    listed: DataFrame, universe: DataFrame, max_bytes: int, error_rate: float = 1 / 64
-) -> FilterCascade | None:
-    """The cascade for two tables with a column ``key``, or ``None`` if it would take over ``max_bytes``.
+    listed: DataFrame, universe: DataFrame, shard_bytes: int = SHARD_BYTES, error_rate: float = 1 / 64
+) -> FilterCascade:
+    """The cascade for two tables with a column ``key``, however long they are.
 
     Level 0 lets about as many other keys pass as there are listed ones, so the cascade grows with the list but
     only with the logarithm of the universe. Later levels err at ``error_rate``.
@@ -94,16 +129,16 @@ def build_cascade(
     held, others = store(listed.select("key").distinct()), store(universe.select("key").distinct())
     levels, n_held = [], held.count()
     rate = min(error_rate, n_held / max(others.count(), 1))
-    while n_held and (max_bytes := max_bytes - filter_bytes(n_held, rate)) >= 0:
+    while n_held:
         hashed = F.xxhash64(F.concat(F.lit(_salt(len(levels))), "key"))
-        level = BloomFilter.build(held, hashed, n_held, filter_bytes(n_held, rate))
+        level = build_filter(held, hashed, n_held, filter_bytes(n_held, rate), shard_bytes)
         passed = _passed(others, level, len(levels))
         mistakes = store(passed if levels else passed.subtract(held))
         release(others)
         levels.append(level)
         held, others, n_held, rate = mistakes, held, mistakes.count(), error_rate
     release(held, others)
-    return None if n_held else FilterCascade(tuple(levels))
+    return FilterCascade(tuple(levels))
 
 
 def _salt(depth: int) -> str:
@@ -116,7 +151,7 @@ def _level_hashes(keys: pa.Array, depth: int) -> np.ndarray:
 
 def _passed(keys: DataFrame, level: BloomFilter, depth: int) -> DataFrame:
     def sift(batches):
-        for batch in batches:
-            yield batch.take(level.passing(_level_hashes(batch["key"], depth)))
+        for some in gathered((batch["key"] for batch in batches), KEY_BYTES_AT_ONCE):
+            yield pa.record_batch({"key": some.take(level.passing(_level_hashes(some, depth)))})
 
-    return keys.mapInArrow(sift, keys.schema)
+    return keys.mapInArrow(sift, "key string")

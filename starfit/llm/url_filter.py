@@ -1,99 +1,139 @@
 """Allowing and blocking pages by their address, without joining the pages to the lists.
 
-Each address spells out the few keys that an entry of the lists would need in order to fit it. All those keys
-together are the universe of a Bloom filter cascade, which then answers exactly, in the task that reads the page.
+An address spells out the keys that an entry of the lists would need in order to fit it. Those keys of all pages are
+the universe of a Bloom filter cascade, which then answers exactly, in the task that reads the page. A page asks three
+cascades in turn, and each answer narrows the next question:
+
+1. Which of the domains that its host lies under are blocked, or have rules?
+2. For those with rules, which lengths up to that of its path does some rule's path have?
+3. At those lengths, which prefixes of its path are allowed or blocked?
+
+So the keys of a page depend on its own address and its own domains' rules, however many rules other hosts have.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.bloom import FilterCascade, build_cascade
+from starfit.llm.bloom import KEY_BYTES_AT_ONCE, SHARD_BYTES, FilterCascade, build_cascade
 from starfit.llm.expressions import lower_ascii
-from starfit.llm.tables import attach, store
-from starfit.llm.words import Words, lists
+from starfit.llm.words import Words, gathered, lists
 
 ALLOW, BLOCK = "allow", "block"
 RULES_SCHEMA = "host string, path string, verdict string"
-MAX_CASCADE_BYTES = 128 << 20
+# The most labels that a name in the Domain Name System can have.
+MOST_LABELS = 127
 
-_BLOCKLIST = "domain"
+# The other kinds of keys: a blocked domain, a domain with rules, and a length of a path among a domain's rules.
+_BLOCKLISTED, _RULED, _LENGTH = "domain", "ruled", "length"
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 
 
-def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocklist: DataFrame, max_cascade_bytes: int = MAX_CASCADE_BYTES
-) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Add the ``host`` and ``path`` of each page's ``url``, the ``rule`` that decides on it, and the ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path leaves out query and fragment. Both are
-    empty if the address is null or has no ``://``, and then the page is allowed.
+    empty if the address is null or has no ``://``, and then the page is allowed. Repeated rows get the same result,
+    input columns with the added names are replaced, and an empty table gives an empty one. The addresses are read
+    four times, and must be the same each time.
 
     :param rules: ``host``, ``path`` and a ``verdict`` of "allow" or "block". A rule fits its host and all subdomains
         if the page's path starts with the rule's. The longest fitting rule decides, and of equally long ones a
         blocking one. A null path is empty; a rule with no host or another verdict is ignored.
     :param blocklist: a column ``domain``. Where no rule fits, ``rule`` is null, and the page is blocked if its host
-        is one of these domains or under one. Null and empty domains are ignored.
-    :param max_cascade_bytes: the most that is broadcast, enough for about 30 million entries. Longer lists are
-        joined with the distinct addresses instead, with the same result.
+        is one of these domains or under one. Null and empty domains are ignored. In either list, a name of over
+        :data:`MOST_LABELS` labels is an error.
+    :param shard_bytes: the most that is collected or broadcast at once. It does not change the result.
     """
-    entries = _entries(rules, blocklist)
-    # One shape per kind of entry, number of labels and length of path: a few, however long the lists are.
-    shapes = entries.select("kind", F.size(F.split("host", r"\.")), F.length("path")).distinct().collect()
-    listed = entries.select(_key(F.col("kind"), F.col("host"), F.col("path")).alias("key"))
+
+    def ask(asking: DataFrame, keys: Column, listed: DataFrame) -> Column:
+        universe = asking.select(F.explode(keys).alias("key"))
+        return _listed_among(build_cascade(listed.toDF("key"), universe, shard_bytes), keys)
 
     url = F.coalesce(pages["url"], F.lit(""))
-    host, path = lower_ascii(F.regexp_extract(url, _ADDRESS, 1)), F.regexp_extract(url, _ADDRESS, 2)
-    located = pages.withColumns({"host": host, "path": path})
-    address = F.struct(located["host"], located["path"]).alias("row")
-    keys = _possible_keys(located["host"], located["path"], shapes)
-    universe = located.select(address, F.explode(keys).alias("key"))
+    address = {"host": lower_ascii(F.regexp_extract(url, _ADDRESS, 1)), "path": F.regexp_extract(url, _ADDRESS, 2)}
+    rules, blocklist = _valid_rules(rules), _named(blocklist.selectExpr("domain AS host"))
+    # Until the decision, the last two of the added columns hold the answers so far.
+    host, path, paths, domains = map(F.col, ("host", "path", "rule", "verdict"))
+
+    judged = pages.withColumns(address | {"rule": F.lit(None)})
+    named = rules.select(_key(_RULED, host)).union(blocklist.select(_key(_BLOCKLISTED, host)))
+    judged = judged.withColumn("verdict", ask(judged, _domain_keys(host), named))
+    lengths = rules.select(_key(_LENGTH, host, F.length(path)))
+    judged = judged.withColumn("rule", ask(judged, _length_keys(domains, path), lengths))
+    prefixes = rules.select(_key(rules["verdict"], host, path))
+    judged = judged.withColumn("rule", ask(judged, _prefix_keys(paths, path), prefixes))
+    return judged.withColumns(_decision(paths, domains))
+
+
+def _valid_rules(rules: DataFrame) -> DataFrame:
+    valid = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select("host", "path", "verdict")
+    return _named(valid.fillna("", ["path"]))
+
+
+def _named(entries: DataFrame) -> DataFrame:
+    """The entries whose ``host`` a page could have, with A to Z in lower case."""
+    host = F.col("host")
+    too_deep = F.raise_error(F.concat(F.lit(f"a listed name has over {MOST_LABELS} labels: "), host))
+    checked = F.when(_n_labels(host) > MOST_LABELS, too_deep).otherwise(lower_ascii(host))
+    return entries.where((host != "") & ~host.contains("#")).withColumn("host", checked)
+
+
+def _n_labels(host: Column) -> Column:
+    return F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
+
+
+def _key(kind: Column | str, domain: Column, *detail: Column) -> Column:
+    """No host or path of a page holds a ``#``, so the parts can be told apart again."""
+    return F.concat_ws("#", F.lit(kind), domain, *detail)
+
+
+def _parts(key: Column) -> list[Column]:
+    return [F.split_part(key, F.lit("#"), F.lit(number)) for number in (1, 2, 3)]
+
 
-    if cascade := build_cascade(listed, universe, max_cascade_bytes):
-        matched = located.withColumn("rule", _listed_among(cascade, keys))
-    else:
-        fitting = store(universe.distinct()).join(listed, "key", "left_semi")
-        matched = attach(located, store(fitting.groupBy("row").agg(F.collect_set("key").alias("rule"))), address)
-    return matched.withColumns(_decision(F.coalesce(matched["rule"], F.array())))
+def _domain_keys(host: Column) -> Column:
+    def both_kinds(n_labels: Column) -> Column:
+        domain = F.call_function("substring_index", host, F.lit("."), -n_labels)
+        return F.array(_key(_RULED, domain), _key(_BLOCKLISTED, domain))
 
+    return F.flatten(F.transform(F.sequence(F.lit(1), F.least(_n_labels(host), F.lit(MOST_LABELS))), both_kinds))
 
-def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:
-    valid = rules.where(F.col("verdict").isin(ALLOW, BLOCK))
-    entries = valid.select(F.col("verdict").alias("kind"), "host", F.coalesce("path", F.lit("")).alias("path"))
-    domains = blocklist.select(F.lit(_BLOCKLIST), "domain", F.lit(""))
-    return entries.union(domains).where("host != ''").withColumn("host", lower_ascii(F.col("host")))
 
+def _length_keys(domains: Column, path: Column) -> Column:
+    # Spark cannot pass a Python function an argument in which a lambda uses the variable of a lambda around it.
+    def every_length(key: Column) -> Column:
+        domain = F.array_repeat(_parts(key)[1], F.length(path) + 1)
+        return F.transform(domain, lambda same, length: _key(_LENGTH, same, length))
 
-def _key(kind: Column, host: Column, path: Column) -> Column:
-    """No host or path of a page holds a ``#``, so the three parts can be told apart again."""
-    return F.concat_ws("#", kind, host, path)
+    return F.flatten(F.transform(F.filter(domains, lambda key: key.startswith(_RULED)), every_length))
 
 
-def _possible_keys(host: Column, path: Column, shapes: Sequence[Row]) -> Column:
-    def key(shape: Column) -> Column:
-        domain = F.call_function("substring_index", host, F.lit("."), -shape["n_labels"])
-        return _key(shape["kind"], domain, F.left(path, shape["length"]))
+def _prefix_keys(lengths: Column, path: Column) -> Column:
+    def both_verdicts(key: Column) -> Column:
+        _, domain, length = _parts(key)
+        return F.array(*(_key(verdict, domain, F.left(path, length.cast("int"))) for verdict in (ALLOW, BLOCK)))
 
-    table = F.array(*(F.struct(*map(F.lit, shape)) for shape in sorted(shapes)))
-    return F.array_distinct(F.transform(table.cast("array<struct<kind: string, n_labels: int, length: int>>"), key))
+    return F.flatten(F.transform(lengths, both_verdicts))
 
 
 def _listed_among(cascade: FilterCascade, keys: Column) -> Column:
-    def keep_listed(possible: pa.Array) -> pa.Array:
-        kept = Words.where(possible, cascade.contains(possible.flatten()))
-        return lists(kept.bounds, kept.values)
+    def keep_listed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for asked in gathered(batches, KEY_BYTES_AT_ONCE):
+            kept = Words.where(asked, cascade.contains(asked.flatten()))
+            yield lists(kept.bounds, kept.values)
 
     return F.arrow_udf(keep_listed, "array<string>")(keys)
 
 
-def _decision(keys: Column) -> dict[str, Column]:
+def _decision(prefixes: Column, domains: Column) -> dict[str, Column]:
     def ranked(key: Column) -> Column:
-        kind, host, path = (F.split_part(key, F.lit("#"), F.lit(number)) for number in (1, 2, 3))
-        rule = F.when(kind != _BLOCKLIST, F.concat(host, path))
-        verdict = F.when(kind == ALLOW, ALLOW).otherwise(BLOCK)
-        return F.struct(F.coalesce(F.length(rule), F.lit(0)), verdict.alias("verdict"), rule.alias("rule"))
+        verdict, domain, prefix = _parts(key)
+        rule = F.concat(domain, prefix)
+        return F.struct(F.length(rule), verdict.alias("verdict"), rule.alias("rule"))
 
-    best = F.array_max(F.transform(keys, ranked))
-    return {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], F.lit(ALLOW))}
+    best = F.array_max(F.transform(prefixes, ranked))
+    by_domain = F.when(F.exists(domains, lambda key: key.startswith(_BLOCKLISTED)), BLOCK).otherwise(ALLOW)
+    return {"rule": best["rule"], "verdict": F.coalesce(best["verdict"], by_domain)}

@@ -1,11 +1,15 @@
 """Judging addresses, and the Bloom filter cascade behind it. The addresses are made up for the tests."""
 
+import random
+import re
+
 import pyarrow as pa
 import pytest
 
-from starfit.llm.bloom import build_cascade
+from starfit.llm import url_filter
+from starfit.llm.bloom import RESIDENT_SHARDS, build_cascade
 from starfit.llm.url_filter import RULES_SCHEMA, judge_urls
-from tests.llm.corpora import assert_same, records, side_by_side, spread
+from tests.llm.corpora import assert_same, lower_ascii, records, side_by_side, spread
 from tests.support import physical_plan
 
 RULES = [
@@ -37,37 +41,88 @@ CASES = [
     (None, "", "", None, "allow"),
 ]
 UNIVERSE = [f"key {number}" for number in range(5000)]
+PAGES_SCHEMA = "page_id long, url string, verdict int"
+
+
+def random_addresses(seed: str, count: int) -> list[tuple[str, str]]:
+    draw = random.Random(seed)
+    hosts = (".".join(draw.choices(["a", "B", "ab", "c", "d", ""], k=draw.randint(2, 4))) for _ in range(count))
+    return [(host, "".join(["/", *draw.choices("/xé", k=4)][: draw.randint(0, 5)])) for host in hosts]
+
+
+MANY_RULES = [(*address, ["allow", "block"][n % 2]) for n, address in enumerate(random_addresses("rules", 300))]
+MANY_DOMAINS = [host for host, _ in random_addresses("domains", 40)]
+MANY_URLS = [f"http://{host}{path}?q" for host, path in random_addresses("pages", 1500)]
+
+
+def by_trying_every_rule(url: str) -> tuple:
+    host, path = re.search("://([^/?#]*)([^?#]*)", url).groups()
+
+    def is_under(domain: str) -> bool:
+        return lower_ascii(f".{host}").endswith(lower_ascii(f".{domain}"))
+
+    fitting = [
+        (len(domain + prefix), verdict, lower_ascii(domain) + prefix)
+        for domain, prefix, verdict in MANY_RULES
+        if path.startswith(prefix) and is_under(domain)
+    ]
+    _, verdict, rule = max(fitting, default=(0, "block" if any(map(is_under, MANY_DOMAINS)) else "allow", None))
+    return url, rule, verdict
 
 
 @pytest.fixture(scope="module")
 def results(spark, table):
-    schema = "page_id long, url string, verdict int"
-    pages = spread(spark, [(number % 3 or None, case[0], 0) for number, case in enumerate(CASES)], schema)
-    rules, blocklist = table(RULES, RULES_SCHEMA), table(zip(BLOCKLIST), "domain string")
+    def judge(urls: list, rules: list, blocklist: list, *shard_bytes: int):
+        pages = spread(spark, [(number % 3 or None, url, 0) for number, url in enumerate(urls)], PAGES_SCHEMA)
+        return judge_urls(pages, table(rules, RULES_SCHEMA), table(zip(blocklist), "domain string"), *shard_bytes)
+
+    urls = [case[0] for case in CASES]
     listed, universe = table(zip(UNIVERSE[::7]), "key string"), table(zip(UNIVERSE), "key string")
     return side_by_side(
         spark,
-        cascaded=lambda: judge_urls(pages, rules, blocklist),
-        joined=lambda: judge_urls(pages, rules, blocklist, max_cascade_bytes=0),
-        no_lists=lambda: judge_urls(pages, rules.limit(0), blocklist.limit(0)),
-        empty=lambda: judge_urls(spread(spark, [], schema), rules, blocklist),
-        deep=lambda: build_cascade(listed, universe, 1 << 20, error_rate=0.1),
+        usual=lambda: judge(urls, RULES, BLOCKLIST),
+        whole=lambda: judge(MANY_URLS, MANY_RULES, MANY_DOMAINS),
+        sharded=lambda: judge(MANY_URLS, MANY_RULES, MANY_DOMAINS, 64),
+        no_lists=lambda: judge(urls, [], []),
+        empty=lambda: judge([], RULES, BLOCKLIST),
+        deep=lambda: build_cascade(listed, universe, shard_bytes=96, error_rate=0.1),
     )
 
 
-@pytest.mark.parametrize("route", ["cascaded", "joined"])
-def test_the_longest_rule_decides_and_the_blocklist_does_the_rest(results, route):
-    assert_same(records(results[route]), "url host path rule verdict", CASES)
+def test_the_longest_rule_decides_and_the_blocklist_does_the_rest(results):
+    assert_same(records(results["usual"]), "url host path rule verdict", CASES)
 
 
-def test_pages_are_joined_only_with_a_list_too_long_to_broadcast(results):
-    assert "Join" not in physical_plan(results["cascaded"])
-    assert "Join" in physical_plan(results["joined"])
+@pytest.mark.parametrize("layout", ["whole", "sharded"])
+def test_the_verdicts_are_those_of_trying_every_rule_and_need_no_join(results, layout):
+    assert "Join" not in physical_plan(results[layout])
+    assert_same(records(results[layout]), "url rule verdict", map(by_trying_every_rule, MANY_URLS))
 
 
-def test_later_levels_correct_every_mistake_of_the_first(results):
-    assert len(results["deep"].levels) >= 3
+def test_later_levels_correct_every_mistake_of_the_first_and_no_shard_is_too_large(results):
+    levels = results["deep"].levels
+    assert len(levels) >= 3 and len(levels[0].shards) > RESIDENT_SHARDS
     assert results["deep"].contains(pa.array(UNIVERSE)).tolist() == [number % 7 == 0 for number in range(5000)]
+    assert sum("_value" in vars(shard) for shard in levels[0].shards) == RESIDENT_SHARDS
+    assert max(shard.value.nbytes for level in levels for shard in level.shards) <= 96
+
+
+def test_rules_for_other_hosts_add_no_keys_to_a_page(table, monkeypatch):
+    def counting(listed, universe, *settings):
+        n_keys.append(universe.count())
+        return build_cascade(listed, universe, *settings)
+
+    monkeypatch.setattr(url_filter, "build_cascade", counting)
+    page, n_keys = table([(1, "http://www.example.org/en/19", 0)], PAGES_SCHEMA), []
+    others = [(f"{'sub.' * (n % 7)}site{n}.org", "/" + "x" * (n % 199), "block") for n in range(20_000)]
+    for rules in (RULES, RULES + others):
+        assert judge_urls(page, table(rules, RULES_SCHEMA), table([], "domain string")).first().verdict == "block"
+    assert n_keys == [6, 14, 6] * 2
+
+
+def test_a_listed_name_with_too_many_labels_is_refused(table):
+    with pytest.raises(Exception, match="over 127 labels"):
+        judge_urls(table([], PAGES_SCHEMA), table([], RULES_SCHEMA), table([("a." * 127 + "org",)], "domain string"))
 
 
 def test_without_lists_everything_is_allowed(results):
