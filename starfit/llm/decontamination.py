@@ -5,10 +5,12 @@ document as long as the probe matches if it contains enough of that set. With th
 rarity in the corpus, a match must contain one of the first few (Chaudhuri, Ganti and Kaushik, "A Primitive Operator
 for Similarity Joins in Data Cleaning", 2006). Only those are joined, so common phrases make no candidates.
 
+Items often share their prompts. A probe is therefore joined and verified once, however many items have it, and
+carries only a digest of their list. The ids are looked up afterwards, once for each document and list.
+
 The corpus is read once to count shingles and once to find the rare ones. The search shuffles no text.
 """
 
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,21 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starfit.llm.bloom import BloomFilter, filter_bytes
+from starfit.llm.bloom import BloomFilter, build_filter, filter_bytes
 from starfit.llm.expressions import let, lower_ascii, merged_spans, n_covered, span, words_of
 from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, store, text_of
-from starfit.llm.words import (
-    Words,
-    bounds_of,
-    bytes_of,
-    lists,
-    ranges,
-    strings_from,
-    text_slices,
-    window_hashes,
-    word_hashes,
-)
-from starfit.operators.joins import lookup
+from starfit.llm.words import Words, bounds_of, lists, ranges, text_slices, window_hashes, word_hashes
+from starfit.operators.joins import lookup, measured
 from starfit.sources.scratch import release
 
 # Digits, small letters and everything beyond ASCII.
@@ -39,8 +31,6 @@ ALPHANUMERIC_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 MAX_SIEVE_BYTES = 64 << 20
 
 _SIEVE_ERROR_RATE = 1e-6
-_ASCII_FOLDED = "".join(c.lower() if c in string.ascii_letters + string.digits else " " for c in map(chr, range(128)))
-_FOLDED = np.frombuffer(_ASCII_FOLDED.encode() + bytes(range(128, 256)), np.uint8)
 _SIGHTINGS_SCHEMA = (
     f"row {ROW_KEY_TYPE}, n_words long, "
     "sightings array<struct<shingle: long, position: long, context_start: long, context: array<string>>>"
@@ -75,21 +65,23 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     words in any match), ``n_hit`` (their number), the sorted distinct ``item_ids`` that match, and ``contaminated``.
 
     A text without words matches nothing, on either side. An item with a null id hits words but is not listed.
-    Repeated items count once. Each document is judged by its own text, even if its ``doc_id`` is null or repeated.
+    Repeated items count once. Each document is judged by its own text, even if its ``doc_id`` is null or repeated, so
+    repeated rows get the same result. Input columns with the added names are replaced. No documents give no rows, and
+    no items give no hits.
     """
     texts = docs.select(row_key(docs), text_of(docs))
-    shingles = store(_probe_shingles(benchmark, rule))
-    counts = store(_Sieve.of(shingles).count(texts))
+    probes = store(_probes(benchmark, rule))
+    shingles = store(_probe_shingles(probes, rule))
+    counts = store(_sieve_of(shingles).count(texts))
     prefixes = store(_prefixes(shingles, counts))
-    sighted = store(_Sieve.of(prefixes).sight(texts))
-    matches = _verified(_candidates(sighted, prefixes))
+    sighted = store(_sieve_of(prefixes).sight(texts))
 
-    hits = matches.groupBy("row").agg(
-        F.collect_set(span(F.col("start"), F.col("start") + F.size("probe"))).alias("hit_spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
-    )
-    findings = store(sighted.groupBy("row").agg(F.max("n_words").alias("n_words")).join(hits, "row", "left"))
-    release(shingles, counts, prefixes, sighted)
+    matches = _verified(_candidates(sighted, prefixes))
+    hit_spans = F.collect_set(span(F.col("start"), F.col("start") + F.size("probe"))).alias("hit_spans")
+    hits = store(matches.groupBy("row").agg(hit_spans, F.collect_set("item_list").alias("item_lists")))
+    lengths = sighted.groupBy("row").agg(F.max("n_words").alias("n_words"))
+    findings = store(lengths.join(hits.drop("item_lists"), "row", "left").join(_item_ids(hits, probes), "row", "left"))
+    release(probes, shingles, counts, prefixes, sighted, hits)
 
     n_hit = F.col("n_hit")
     return (
@@ -100,23 +92,41 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     )
 
 
-def _probe_shingles(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
-    """One row per item, probe and offset, with the number of its shingles that a match ``needs``."""
+def _windows(words: Column, size: Column) -> Column:
+    firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
+    return F.transform(firsts, lambda first: F.slice(words, first, size))
 
-    def windows(words: Column, size: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.greatest(F.size(words) - size + 1, F.lit(1)))
-        return F.transform(firsts, lambda first: F.slice(words, first, size))
 
+def _probes(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each distinct ``probe`` with the ``item_ids`` that have it, and ``item_list``, a digest of those."""
     item_words = words_of(lower_ascii(text_of(benchmark)), ALPHANUMERIC_WORD)
-    probes = (
-        benchmark.select("item_id", F.explode(let(item_words, lambda w: windows(w, F.lit(rule.window)))).alias("probe"))
+    windows = let(item_words, lambda words: _windows(words, F.lit(rule.window)))
+    return (
+        benchmark.select("item_id", F.explode(windows).alias("probe"))
         .where("size(probe) > 0")
-        .distinct()
+        .groupBy("probe")
+        .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .withColumn("item_list", F.unhex(F.sha2(F.to_json("item_ids"), 256)))
+    )
+
+
+def _probe_shingles(probes: DataFrame, rule: MatchRule) -> DataFrame:
+    """One row per probe and offset, with the number of its shingles that a match ``needs``."""
+    return (
+        probes.drop("item_ids")
         .withColumn("width", F.least(F.size("probe"), F.lit(rule.shingle)))
         .withColumn("needs", F.expr(f"ceil({rule.containment:.9f}BD * (size(probe) - width + 1))").cast("int"))
+        .select("*", F.posexplode(_windows(F.col("probe"), F.col("width"))).alias("offset", "shingle"))
+        .withColumn("shingle", F.arrow_udf(_hash_shingles, "long")("shingle"))
     )
-    shingled = probes.select("*", F.posexplode(windows(F.col("probe"), F.col("width"))).alias("offset", "shingle"))
-    return shingled.withColumn("shingle", F.arrow_udf(_hash_shingles, "long")("shingle"))
+
+
+def _item_ids(hits: DataFrame, probes: DataFrame) -> DataFrame:
+    """For each document with hits, the union of its ``item_lists``."""
+    listed = measured(probes.select("item_list", "item_ids").distinct())
+    wanted = hits.select("row", F.explode("item_lists").alias("item_list"))
+    named = lookup(wanted, listed, ["item_list"]).select("row", F.explode("item_ids").alias("item_id"))
+    return named.groupBy("row").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def _hash_shingles(shingles: pa.Array) -> pa.Array:
@@ -129,7 +139,7 @@ def _hash_shingles(shingles: pa.Array) -> pa.Array:
 
 def _prefixes(shingles: DataFrame, counts: DataFrame) -> DataFrame:
     """The rarest shingles of each probe, one more than a match may lack. Those that the corpus lacks cannot join."""
-    by_rarity = Window.partitionBy("item_id", "probe").orderBy(F.asc_nulls_first("n_in_corpus"), "offset")
+    by_rarity = Window.partitionBy("probe").orderBy(F.asc_nulls_first("n_in_corpus"), "offset")
     return (
         lookup(shingles, counts, ["shingle"])
         .withColumn("rank", F.row_number().over(by_rarity))
@@ -171,14 +181,6 @@ class _Sieve:
     bloom: BloomFilter
     reach: dict[int, int]
 
-    @classmethod
-    def of(cls, shingles: DataFrame) -> "_Sieve":
-        widths = shingles.groupBy("width").agg(F.max(F.size("probe") - F.col("width")), F.count("*")).collect()
-        n_keys = sum(count for _, _, count in widths)
-        n_bytes = min(filter_bytes(n_keys, _SIEVE_ERROR_RATE), MAX_SIEVE_BYTES)
-        reach = {width: most for width, most, _ in widths}
-        return cls(BloomFilter.build(shingles, F.col("shingle"), n_keys, n_bytes), reach or {1: 0})
-
     def count(self, texts: DataFrame) -> DataFrame:
         """How often each shingle that passes occurs in all the texts."""
 
@@ -221,8 +223,14 @@ class _Sieve:
         return found[:, np.argsort(found[1])]
 
 
+def _sieve_of(shingles: DataFrame) -> _Sieve:
+    widths = shingles.groupBy("width").agg(F.max(F.size("probe") - F.col("width")), F.count("*")).collect()
+    n_keys = sum(count for _, _, count in widths)
+    n_bytes = min(filter_bytes(n_keys, _SIEVE_ERROR_RATE), MAX_SIEVE_BYTES)
+    reach = {width: most for width, most, _ in widths}
+    return _Sieve(build_filter(shingles, F.col("shingle"), n_keys, n_bytes), reach or {1: 0})
+
+
 def _folded_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            data, bounds = bytes_of(batch["text"][part])
-            yield batch[part], Words.split(strings_from(_FOLDED.take(data), bounds))
+        yield from ((batch[part], Words.alphanumeric(batch["text"][part])) for part in text_slices(batch["text"]))

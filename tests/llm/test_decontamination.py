@@ -94,6 +94,16 @@ def test_a_benchmark_that_overflows_the_sieve_gives_the_same_result(spark, bench
     check(records(find_contamination(spread(spark, DOCS[-7:]), benchmark)), DOCS[-7:], MatchRule())
 
 
+def test_a_prompt_is_verified_once_however_many_items_share_it(spark, table, monkeypatch):
+    prompt, verified, n_verified = " ".join(some_words("prompt", 15)), decontamination._verified, []
+    monkeypatch.setattr(decontamination, "_verified", lambda rows: n_verified.append(rows.count()) or verified(rows))
+    docs = spread(spark, [(number, f"{prose(number, 30)} {prompt} end", "a") for number in range(50)])
+    for n_items in (100, 400):
+        items = table([(item, f"{prompt} q{item} a{item}") for item in range(n_items)], "item_id long, text string")
+        assert_same(records(find_contamination(docs, items)), "n_hit item_ids", [(15, list(range(n_items)))] * 50)
+    assert n_verified == [3 * 50] * 2
+
+
 def test_empty_tables(results):
     assert_same(results["no_items"], "n_hit item_ids contaminated", [(0, [], False)] * len(DOCS))
     assert results["empty"] == []
