@@ -1,22 +1,14 @@
-"""Reading a web page, however badly nested, as a list of text blocks with their tag paths."""
+"""Reading a web page, however badly nested, as a list of text blocks and the tree of elements around them."""
 
 import re
 from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
-from itertools import accumulate
-
-# path and regions are numbered from 0 within a page. A region is the path of a container, an element that groups
-# blocks; regions lists a block's own and then those just around it. container numbers the element itself.
-BLOCKS_TYPE = (
-    "array<struct<text: string, link_chars: int, path: int, regions: array<int>, container: int, "
-    "is_heading: boolean, in_article: boolean, in_furniture: boolean>>"
-)
 
 # HTML elements by what they mean for the text.
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-_CONTAINERS = {"article", "aside", "center", "div", "footer", "form", "main", "nav", "section", "td", "th"}
-_BLOCKS = _HEADINGS | _CONTAINERS | set(
+HEADING_RANKS = {f"h{rank}": rank for rank in range(1, 7)}
+CONTAINERS = {"article", "aside", "center", "div", "footer", "form", "main", "nav", "section", "td", "th"}
+_BLOCKS = {*HEADING_RANKS, *CONTAINERS} | set(
     "address blockquote body caption dd details dialog dl dt fieldset figcaption figure header hgroup hr legend li "
     "menu ol p pre summary table tbody tfoot thead tr ul".split()
 )
@@ -24,64 +16,71 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _NOT_TEXT = set(
     "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
-_FURNITURE = {"aside", "dialog", "footer", "menu", "nav"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys([*_HEADINGS, "p"], _HEADINGS)
-
-# Words in a class, id or role that mark the furniture around an article, and those that mark the article itself.
-_FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr header masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply search share sharing "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+_ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys([*HEADING_RANKS, "p"], HEADING_RANKS)
+
+# Words in a class, id or role that mark an advert.
+ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
 # Classes such as "has-sidebar" or "tag-social" do not say what their element is.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _GENERATED_NAME = re.compile(r"(?<![A-Za-z0-9])[A-Za-z]*[0-9]+[A-Za-z][A-Za-z0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_REGIONS_AROUND = 2
 
 
-def read_blocks(html: str) -> list[tuple]:
-    """The text blocks of a page, in page order, as rows of :data:`BLOCKS_TYPE`.
+@dataclass(slots=True, eq=False)
+class Element:
+    """A block-level element, which holds the blocks from ``first`` up to ``end``. ``words`` come from its names."""
+
+    tag: str
+    classes: str
+    words: frozenset[str]
+    parent: "Element | None"
+    first: int
+    end: int = 0
+
+
+@dataclass(slots=True)
+class Block:
+    """The text between two block-level tags or two line breaks in a row, ``link_chars`` of it in links."""
+
+    text: str
+    link_chars: int
+    element: Element
+
 
-    A block is the text between two block-level tags or two line breaks in a row, with character references decoded
-    and each run of white space turned into one space. Inline markup dissolves into its block.
+def read_page(html: str) -> tuple[list[Block], list[Element]]:
+    """The blocks of a page, and the elements that hold any, both in page order. The first element is the page itself.
+
+    Character references are decoded, and each run of white space becomes one space. Inline markup dissolves into its
+    block, but an inline element that is named as an advert is lifted out of it as an element of its own.
     """
-    reader = _BlockReader()
+    reader = _PageReader()
     # Browsers read "<![" as the start of a comment, whereas the parser may take it for a section that it rejects.
     reader.feed(html.replace("<![", "<! ["))
     reader.close()
-    return reader.blocks()
+    return reader.blocks, [element for element in reader.elements if element.first < element.end]
 
 
 @dataclass(slots=True)
-class _Element:
-    """An open element. ``depth`` is the place in the stack of the nearest block-level one, which may be itself."""
-
-    tag: str = ""
-    depth: int = 0
-    path: int = 0
-    regions: tuple[int, ...] = ()
-    container: int = 0
+class _OpenTag:
+    """``element`` is the nearest block-level one, which may be the tag's own, and ``depth`` its place in the stack."""
+
+    tag: str
+    element: Element
+    depth: int
     in_link: bool = False
-    in_article: bool = False
-    in_furniture: bool = False
     is_silent: bool = False
-    suspect_from: int | None = None
+    interrupted: tuple[list[str], int] | None = None
 
 
-class _BlockReader(HTMLParser):
+class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self._stack, self._open = [_Element()], defaultdict(list)
-        self._paths: dict[tuple, int] = {}
-        self._pieces, self._link_chars, self._after_break, self._n_containers = [], 0, False, 0
-        self._found: list[tuple[str, int, _Element]] = []
-        self._suspects: list[tuple[int, int]] = []
+        self.blocks, self.elements = [], [Element("", "", frozenset(), None, 0)]
+        self._stack, self._open = [_OpenTag("", self.elements[0], 0)], defaultdict(list, {"": [0]})
+        self._pieces, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
         if tag in _BLOCKS or (tag == "br" and self._after_break):
@@ -90,97 +89,61 @@ class _BlockReader(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         if tag in _BLOCKS:
-            while (block := self._stack[self._stack[-1].depth]).tag == "p" or block.tag in _ENDS.get(tag, ()):
-                self._close_from(block.depth)
+            while (around := self._stack[-1]).element.tag == "p" or around.element.tag in _ENDS.get(tag, ()):
+                self._close_from(around.depth)
         if tag not in _VOID:
             self._open[tag].append(len(self._stack))
-            self._stack.append(self._child(tag, dict(attrs)))
+            self._stack.append(self._opened(tag, dict(attrs)))
 
     def handle_endtag(self, tag):
         if tag in _BLOCKS:
             self._end_block()
         places = self._open[tag]
-        if places and (tag in _BLOCKS or tag in _NOT_TEXT or places[-1] > self._stack[-1].depth):
+        if places and (tag in _BLOCKS or tag in _NOT_TEXT or places[-1] >= self._stack[-1].depth):
             self._close_from(places[-1])
 
     def handle_data(self, data):
-        if not (element := self._stack[-1]).is_silent:
+        if not (around := self._stack[-1]).is_silent:
             self._pieces.append(data)
-            self._link_chars += len(" ".join(data.split())) if element.in_link else 0
+            self._link_chars += len(" ".join(data.split())) if around.in_link else 0
             self._after_break &= data.isspace()
 
-    def blocks(self) -> list[tuple]:
-        self._end_block()
-        self._close_from(1)
-        paths, regions = {}, {}
-        for _, _, element in self._found:
-            regions.setdefault(element.regions[:1], len(regions))
-        return [
-            (
-                text,
-                link_chars,
-                paths.setdefault((element.path, in_furniture), len(paths)),
-                [regions[key] for key in [element.regions[:1], *zip(element.regions[1:])] if key in regions],
-                element.container,
-                element.tag in _HEADINGS,
-                element.in_article,
-                in_furniture or element.in_furniture,
-            )
-            for (text, link_chars, element), in_furniture in zip(self._found, self._confirmed_suspects())
-        ]
-
-    def _child(self, tag: str, attrs: dict) -> _Element:
-        parent = self._stack[-1]
+    def close(self):
+        super().close()
+        self._close_from(0)
+
+    def _opened(self, tag: str, attrs: dict) -> _OpenTag:
+        around = self._stack[-1]
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "") is not None
-        child = _Element(tag, parent.depth, parent.path, parent.regions, parent.container)
-        child.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        child.in_article = parent.in_article or tag == "article"
-        child.in_furniture = parent.in_furniture or tag in _FURNITURE
-        child.is_silent = parent.is_silent or tag in _NOT_TEXT or (is_hidden and tag not in ("html", "body"))
+        opened = _OpenTag(tag, around.element, around.depth, around.in_link or (tag == "a" and "href" in attrs))
+        opened.is_silent = around.is_silent or tag in _NOT_TEXT or (is_hidden and tag not in ("html", "body"))
+        words = frozenset() if tag in ("html", "body", "main") else _name_words(attrs)
         if tag not in _BLOCKS:
-            return child
-
-        words = _name_words(attrs) if attrs and tag not in ("body", "main") else frozenset()
-        child.depth = len(self._stack)
-        child.path = self._paths.setdefault((parent.path, tag, words), len(self._paths) + 1)
-        heads_article = child.in_article or self._open["main"] or words & _ARTICLE_WORDS
-        child.in_furniture |= tag == "header" and not heads_article
-        if tag == "form" or words & _FURNITURE_WORDS - ({"header"} if heads_article else set()):
-            child.suspect_from = len(self._found)
-        if tag in _CONTAINERS and not parent.in_article:
-            self._n_containers += 1
-            child.regions, child.container = (child.path, *parent.regions[:_REGIONS_AROUND]), self._n_containers
-        return child
+            if words.isdisjoint(ADVERT_WORDS):
+                return opened
+            opened.interrupted, self._pieces, self._link_chars = (self._pieces, self._link_chars), [], 0
+        opened.element = Element(tag, attrs.get("class") or "", words, around.element, len(self.blocks))
+        opened.depth = len(self._stack)
+        self.elements.append(opened.element)
+        return opened
 
     def _close_from(self, depth: int) -> None:
         while len(self._stack) > depth:
-            element = self._stack.pop()
-            self._open[element.tag].pop()
-            if element.suspect_from is not None:
-                self._suspects.append((element.suspect_from, len(self._found)))
+            closing = self._stack[-1]
+            if closing.depth == len(self._stack) - 1:
+                self._end_block()
+                closing.element.end = len(self.blocks)
+                self._pieces, self._link_chars = closing.interrupted or ([], 0)
+            self._open[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            self._found.append((text, self._link_chars, self._stack[self._stack[-1].depth]))
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            self.blocks.append(Block(text, self._link_chars, self._stack[-1].element))
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
-    def _confirmed_suspects(self) -> list[bool]:
-        """Whether each block lies in a form or in an element named like furniture.
-
-        One that holds a main heading and most of the page's text only wraps the page, and does not count.
-        """
-        chars = list(accumulate((len(text) for text, _, _ in self._found), initial=0))
-        titles = list(accumulate((element.tag == "h1" for _, _, element in self._found), initial=0))
-        changes = [0] * len(chars)
-        for first, end in self._suspects:
-            if titles[end] == titles[first] or 2 * (chars[end] - chars[first]) <= chars[-1]:
-                changes[first] += 1
-                changes[end] -= 1
-        return [n_around > 0 for n_around in accumulate(changes)]
-
 
 def _name_words(attrs: dict) -> frozenset[str]:
-    """The words in an element's names, and its whole class, which tells paths apart even if it has no words."""
-    names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+    if not (names := " ".join(filter(None, map(attrs.get, ("class", "id", "role"))))):
+        return frozenset()
     telling = _GENERATED_NAME.sub("", _DESCRIPTIVE_CLASS.sub("", names))
-    return frozenset(word.lower() for word in _NAME_WORD.findall(telling)) | {attrs.get("class") or ""}
+    return frozenset(word.lower() for word in _NAME_WORD.findall(telling))

@@ -2,8 +2,17 @@
 
 The blocks of an article share a few root-to-leaf tag paths, which carry long, punctuated text; menus, notices and
 comments have paths of their own, with little text at a time (Wu, Li, Hu and Wu, "Web News Extraction via Path
-Ratios", 2013). Python only parses the markup. Paths are aggregated, smoothed, fused and thresholded with Spark's
-array functions, within each page's row, so the job has no shuffle and no page affects another.
+Ratios", 2013). There are four steps:
+
+1. Each path's text outside links, and its punctuation, are added up and divided by the number of boxes they are in.
+2. The ratios are smoothed over the paths of one region, so that an article's headings, lists and tables stand with
+   its paragraphs, and fused into a score. The region that stands out most is the *core*.
+3. The scores are smoothed along the page. Whatever lies between the core's blocks takes its standing. Elsewhere a
+   region is measured against a bar, which falls from a whole article's score to one sentence's as it nears the core.
+4. The blocks whose smoothed score reaches a threshold are the content.
+
+Python parses the markup and describes its layout. The steps are Spark's array functions within each page's row, so
+the job has no shuffle and no page affects another.
 """
 
 from collections.abc import Callable
@@ -14,97 +23,136 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from starfit.llm.expressions import let, total
-from starfit.llm.html_blocks import BLOCKS_TYPE, read_blocks
+from starfit.llm.expressions import let
+from starfit.llm.html_layout import LAYOUT_TYPE, describe_layout
+from starfit.llm.words import text_slices
 
-MIN_SCORE_SHARE = 0.45
-ARTICLE_WEIGHT = 8.0
+MIN_SCORE = 0.45
 
 # The marks that end or divide a sentence in Latin, Arabic, Devanagari and East Asian scripts.
 _PUNCTUATION = "[.,;:!?،؛؟।。、，；：！？]"
-_RATIOS = ("text_ratio", "punctuation_ratio")
+_HEADING_WEIGHT = 1 / 16
+_TITLE_BOOST = 8
+# The scores of a few words, of a long sentence, and of a few paragraphs.
+_PHRASE, _SENTENCE, _ARTICLE = 4.0, 16.0, 150.0
 
 
-def extract_main_text(
-    pages: DataFrame, min_score_share: float = MIN_SCORE_SHARE, article_weight: float = ARTICLE_WEIGHT
-) -> DataFrame:
+def extract_main_text(pages: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Add ``text``: the content blocks of each page's whole ``html``, in page order, with an empty line between them.
 
-    A block is content if its path scores at least ``min_score_share`` of the page's best path, or if it is a heading
-    just before such a block. The text is empty if the page is null, is empty or has nothing but furniture and links.
-
-    :param article_weight: how many times over text inside an ``article`` element counts. Text that the markup calls
-        navigation, header, footer, sidebar, advert, notice, form or comment counts for nothing.
+    A block is content if its smoothed score is at least ``min_score``, where the core's is 1, or if it is a heading
+    that introduces content. The text is empty if the page is null, is empty or has nothing but links and a little
+    furniture. Repeated rows get the same text, an input column ``text`` is replaced, and an empty table gives an
+    empty one.
     """
-    arrow_type = to_arrow_type(DataType.fromDDL(BLOCKS_TYPE))
 
-    def parse(documents: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array([read_blocks(html.as_py())], arrow_type) for html in documents])
+    def main_text(layout: Column) -> Column:
+        def with_ratios(paths: Column) -> Column:
+            def with_scores(regions: Column) -> Column:
+                return let(_core(regions), lambda core: _content(layout["blocks"], paths, regions, core, min_score))
 
-    def main_text(blocks: Column) -> Column:
-        scores = let(_path_ratios(blocks, article_weight), _path_scores)
-        return let(_reach_share_of_best(scores, min_score_share), lambda chosen: _join_content(blocks, chosen))
+            return let(_scored(layout["regions"], paths), with_scores)
 
-    html = F.make_valid_utf8(F.coalesce(pages["html"], F.lit("")))
-    return pages.withColumn("text", let(F.arrow_udf(parse, BLOCKS_TYPE)(html), main_text))
+        return F.array_join(let(_path_ratios(layout), with_ratios)["text"], "\n\n")
 
+    return pages.withColumn("text", let(_layout(pages), main_text))
 
-def _path_ratios(blocks: Column, article_weight: float) -> Column:
-    """For each path, its text outside links and its punctuation, relative to the number of containers they are in.
 
-    Dividing by the root of that number takes the geometric mean of the total and of the amount per container. It
-    favors one long article over many comments, but not over an article that is set in several sections.
-    """
+def measure_paths(pages: DataFrame) -> DataFrame:
+    """Add ``paths``: the ratios behind :func:`extract_main_text`, for each tag path in the order of its first block."""
+    return pages.withColumn("paths", let(_layout(pages), _path_ratios))
+
+
+def _layout(pages: DataFrame) -> Column:
+    arrow_type = to_arrow_type(DataType.fromDDL(LAYOUT_TYPE))
+
+    def parse(documents: pa.Array) -> pa.Array:
+        parts = (documents[part].to_pylist() for part in text_slices(documents))
+        return pa.concat_arrays([pa.array(list(map(describe_layout, some)), arrow_type) for some in parts])
+
+    # Marked so that a filter on the text is not pushed below it, which would parse every page twice.
+    return F.arrow_udf(parse, LAYOUT_TYPE).asNondeterministic()(F.make_valid_utf8(F.coalesce(pages["html"], F.lit(""))))
+
+
+def _path_ratios(layout: Column) -> Column:
+    """Each path's ``text_ratio`` and ``punctuation_ratio``, the ``plain_share`` of its text, and its ``region``."""
 
     def ratios(same_path: Column) -> Column:
-        first, texts = same_path[0], same_path["text"]
-        n_chars = total(F.transform(texts, lambda text: F.length(text)))
-        n_plain = n_chars - total(same_path["link_chars"])
-        n_marks = total(F.transform(texts, lambda text: F.regexp_count(text, F.lit(_PUNCTUATION))))
-        weight = F.when(first["in_furniture"], 0.0).when(first["in_article"], article_weight).otherwise(1.0)
-        scale = weight / F.sqrt(F.size(F.array_distinct(same_path["container"])))
-        return F.struct(
-            (scale * n_plain).alias("text_ratio"),
-            (scale * n_marks * n_plain / n_chars).alias("punctuation_ratio"),
-            F.when(first["in_furniture"], 0.0).otherwise(n_plain / n_chars).alias("plain_share"),
-            first["regions"].alias("regions"),
-        )
-
-    return _per_group(blocks, lambda block: block["path"], ratios)
-
-
-def _path_scores(paths: Column) -> Column:
-    """Smooth each path's two ratios with those of its own and the surrounding regions, and fuse them into one score.
-
-    Smoothing gives the headings, lists and tables of an article the standing of its paragraphs. The score is the
-    geometric mean of the smoothed ratios, times the share of the path's own text that is not in links.
+        first = same_path[0]
+        n_chars = _sum(same_path, lambda block: F.length(block["text"]))
+        n_marks = _sum(same_path, lambda block: F.regexp_count(block["text"], F.lit(_PUNCTUATION)))
+        plain_share = 1 - _sum(same_path, lambda block: block["link_chars"]) / n_chars
+        n_boxes = layout["regions"][first["region"]]["n_boxes"]
+        scale = F.when(first["is_heading"], _HEADING_WEIGHT).otherwise(1.0) / n_boxes
+
+        def measured(share: Column) -> Column:
+            return F.struct(
+                (scale * share * n_chars).alias("text_ratio"),
+                (scale * share * n_marks).alias("punctuation_ratio"),
+                share.alias("plain_share"),
+                first["region"].alias("region"),
+            )
+
+        return let(plain_share, measured)
+
+    return _per_group(layout["blocks"], lambda block: block["path"], ratios)
+
+
+def _scored(regions: Column, paths: Column) -> Column:
+    """Each region with its ``score``: the geometric mean of the two ratios, each summed over the region's paths."""
+
+    def fused(own: Column) -> Column:
+        text, marks = _sum(own, lambda path: path["text_ratio"]), _sum(own, lambda path: path["punctuation_ratio"])
+        return regions[own[0]["region"]].withField("score", F.sqrt(text * (1 + marks)))
+
+    return _per_group(paths, lambda path: path["region"], fused)
+
+
+def _core(regions: Column) -> Column:
+    """The first region with the highest ``standing``, and its ``number``.
+
+    More boxes raise it a little, which favors an article that is set in many of them but not a long list of comments.
     """
 
-    def summed(items: Column) -> Column:
-        sums = (F.aggregate(items[name], F.lit(0.0), lambda so_far, ratio: so_far + ratio) for name in _RATIOS)
-        return F.struct(*map(Column.alias, sums, _RATIOS))
+    def ranked(region: Column, number: Column) -> Column:
+        hints = region["weight"] * region["stature"] * (1 + _TITLE_BOOST * region["title_pull"])
+        standing = region["score"] * region["n_boxes"] ** 0.25 * hints
+        return F.struct((-standing).alias("lack"), number.alias("number"))
+
+    def described(best: Column) -> Column:
+        return regions[best["number"]].withField("standing", -best["lack"]).withField("number", best["number"])
+
+    return let(F.array_min(F.transform(regions, ranked)), described)
+
 
-    def score(path: Column, regions: Column) -> Column:
-        smoothed = summed(F.transform(path["regions"], lambda region: regions[region]))
-        return F.sqrt(smoothed["text_ratio"] * (1 + smoothed["punctuation_ratio"])) * path["plain_share"]
+def _content(blocks: Column, paths: Column, regions: Column, core: Column, min_score: float) -> Column:
+    def trust(block: Column) -> Column:
+        return F.least(F.lit(1.0), regions[block["region"]]["weight"] / core["weight"])
 
-    by_region = _per_group(paths, lambda path: path["regions"][0], summed)
-    return let(by_region, lambda regions: F.transform(paths, lambda path: score(path, regions)))
+    def smoothed_score(block: Column, place: Column) -> Column:
+        def lies_in(first: str, end: str) -> Column:
+            return (place >= core[first]) & (place < core[end])
 
+        region, far_bar = regions[block["region"]], F.greatest(core["score"] * core["stature"], F.lit(_ARTICLE))
+        nearness = F.when(lies_in("first", "end"), 1.0).when(lies_in("outer_first", "outer_end"), core["seclusion"])
+        bar = far_bar * (_SENTENCE / far_bar) ** (trust(block) * nearness.otherwise(0.0))
+        is_inside = (block["region"] == core["number"]) | lies_in("text_first", "text_end")
+        standing = F.when(is_inside, 1.0).otherwise(region["solidity"] * region["score"] / bar)
+        return paths[block["path"]]["plain_share"] * F.least(F.lit(1.0), trust(block) * standing)
 
-def _reach_share_of_best(scores: Column, share: float) -> Column:
-    def reach(values: Column) -> Column:
-        return let(share * F.array_max(values), lambda bar: F.transform(values, lambda one: (one > 0) & (one >= bar)))
+    def chosen(scores: Column) -> Column:
+        def is_content(block: Column, place: Column) -> Column:
+            introduces = (place == core["title"]) | (scores[block["leads_to"]] >= min_score)
+            return ((scores[place] >= min_score) & ~block["is_label"]) | (introduces & (trust(block) >= min_score))
 
-    return let(scores, reach)
+        return F.filter(blocks, is_content)
 
+    is_furniture = (core["weight"] < 1) & (core["standing"] < _PHRASE)
+    return F.when(is_furniture, F.slice(blocks, 1, 0)).otherwise(let(F.transform(blocks, smoothed_score), chosen))
 
-def _join_content(blocks: Column, chosen: Column) -> Column:
-    def is_content(block: Column, place: Column) -> Column:
-        leads_in = block["is_heading"] & ~block["in_furniture"] & chosen[F.get(blocks, place + 1)["path"]]
-        return chosen[block["path"]] | leads_in
 
-    return F.array_join(F.filter(blocks, is_content)["text"], "\n\n")
+def _sum(items: Column, amount: Callable[[Column], Column]) -> Column:
+    return F.aggregate(items, F.lit(0.0), lambda so_far, item: so_far + amount(item))
 
 
 def _per_group(items: Column, key: Callable[[Column], Column], summary: Callable[[Column], Column]) -> Column:

@@ -1,8 +1,15 @@
 """Main text extraction on pages of many layouts. The pages and their reader comments are made up for the tests."""
 
+import math
+import re
+import zlib
+from collections import defaultdict
+
 import pytest
 
-from starfit.llm.html_text import extract_main_text
+from starfit.llm.html_layout import describe_layout
+from starfit.llm.html_text import extract_main_text, measure_paths
+from starfit.llm.tables import read_table
 from tests.llm.corpora import prose, records, spread
 from tests.support import physical_plan
 
@@ -45,6 +52,11 @@ PAGES = {
         "<span hidden>no</span><![if x]><button>Buy</button></b></p>",
         ["Fish & chips <b> é😀 &amp; at 1 < 2"],
     ),
+    "inline adverts": (
+        f'<article><p>{A} <span class="ad">Buy <b>now</b>.</span> {B}</p><ins class="adsbygoogle">{NOTE}</ins>'
+        f'<pre>x <span class="comment"># one</span></pre><p>{C}<span class="ad">Unclosed</p></article>',
+        [f"{A} {B}", "x # one", C],
+    ),
     "plain text": ("No markup", ["No markup"]),
     "a very long article": (f"<article>{f'<p>{NOTE}' * 3000}</article>", [NOTE] * 3000),
     "very deep nesting": (f"<article>{'<div>x' * 3000}", ["x"] * 3000),
@@ -52,6 +64,81 @@ PAGES = {
     "empty": ("", []),
     "null": (None, []),
 }
+
+
+def anonymous(page: str, scrambling: bool = True) -> str:
+    """The page with a div for every semantic element, and with scrambled names or none at all."""
+
+    def renamed(attribute: re.Match) -> str:
+        return f' {attribute[1]}="x{zlib.crc32(attribute[2].encode())}y"' * scrambling
+
+    plain = re.sub(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b", r"\1div", page)
+    return re.sub(r' (class|id)="([^"]*)"', renamed, plain)
+
+
+def on_a_site(layout: str) -> str:
+    return f"<body><nav><ul>{LINKS}</ul></nav>{layout}<footer><p>{NOTE}</p></footer></body>"
+
+
+STORY, LEAD = f"<p>{A}</p><p>{B}</p><p>{C}</p>", " ".join(prose("lead", 14).split())
+TITLED = ["Title", A, B, C]
+REPLIES = f"<article><p>{NOTE}</p></article><article><p>{A}</p></article><article><p>{B}</p></article>"
+TEASERS = f'<article><h2><a href="/more">Another story</a></h2><p>{NOTE}</p></article>' * 4
+LONG_COMMENTS = f'<div class="comment"><b>Reader</b><p>{A} {B}</p></div>' * 6
+LAYOUTS = {
+    "a wrapper named after its sidebar": (
+        f'<div class="content-sidebar-wrap"><main><article><h2>Title</h2>{STORY}</article></main>'
+        f"<aside><p>{NOTE}</p></aside></div>",
+        TITLED,
+    ),
+    "a title above a layout named after its sidebar": (
+        f'<h1>Title</h1><div class="layout right-sidebar"><article>{STORY}</article><aside>{LINKS}</aside></div>',
+        TITLED,
+    ),
+    "a title above a post named after its comments": (
+        f'<h1>Title</h1><article class="post comments-open">{STORY}</article>',
+        TITLED,
+    ),
+    "a form around a lesser title": (f"<form><article><h2>Title</h2>{STORY}</article></form>", TITLED),
+    "a wrapped post before longer comments": (
+        f'<div class="content-sidebar-wrap"><div class="post"><h1>Title</h1><p>{A}</p><p>{B}</p></div></div>'
+        f'<div id="comments"><h2>Six replies</h2>{LONG_COMMENTS}</div>',
+        ["Title", A, B],
+    ),
+    "a short lead and a long body": (
+        f'<main><div class="lead"><p>{LEAD}</p></div><div class="body">{STORY}</div></main>',
+        [LEAD, A, B, C],
+    ),
+    "a title, a lead and a body with nothing around them": (
+        f'<h1>Title</h1><div class="lead">{LEAD}</div><div class="body">{STORY}</div>',
+        ["Title", LEAD, A, B, C],
+    ),
+    "a long and a short section": (
+        f'<main><section><h1>Title</h1>{STORY}</section><section class="end"><p>{LEAD}</p></section></main>',
+        [*TITLED, LEAD],
+    ),
+    "a short and a long section": (
+        f"<main><section><h1>Title</h1><p>{LEAD}</p></section><section>{STORY}</section></main>",
+        ["Title", LEAD, A, B, C],
+    ),
+    "sections inside the post": (
+        f"<article><h1>Title</h1>{STORY}{f'<section><h2>More</h2><p>{B}</p></section>' * 3}</article>",
+        TITLED + ["More", B] * 3,
+    ),
+    "a box for each paragraph": (
+        f"<article><header><h1>Title</h1><p>{LEAD}</p></header>{f'<div><p>{A}</p></div>' * 8}</article>",
+        ["Title", LEAD, *[A] * 8],
+    ),
+    "a story before teasers": (f"<main><div><h1>Title</h1>{STORY}</div>{TEASERS}</main>", TITLED),
+    "an untitled story after a row of teasers": (f"<div>{TEASERS}</div><div>{STORY}</div>", [A, B, C]),
+    "replies beside the post": (f"<main><article><h1>Title</h1>{STORY}</article>{REPLIES}</main>", TITLED),
+    "replies inside the post": (f"<article><h1>Title</h1>{STORY}<h2>Three replies</h2>{REPLIES}</article>", TITLED),
+}
+for name, (layout, content) in LAYOUTS.items():
+    PAGES[f"{name}, alone"] = layout, content
+    PAGES[f"{name}, on a site"] = on_a_site(layout), content
+    PAGES[f"{name}, with scrambled names"] = anonymous(on_a_site(layout)), content
+    PAGES[f"{name}, without names"] = anonymous(on_a_site(layout), scrambling=False), content
 SCHEMA = "page_id long, url string, html string, text int"
 
 
@@ -65,6 +152,58 @@ def test_the_article_is_all_that_stays(extracted, name):
     assert [record["text"] for record in extracted if record["url"] == name] == ["\n\n".join(PAGES[name][1])] * 2
 
 
+def test_the_given_pages_extract_alike_without_their_tags_and_names(spark, standard):
+    usual = extract_main_text(read_table(spark, standard, "pages")).collect()
+    pages = spread(spark, [(page.page_id, page.text, anonymous(page.html), 0) for page in usual], SCHEMA)
+    assert all(record["text"] == record["url"] for record in records(extract_main_text(pages)))
+
+
+def test_the_ratios_of_a_small_page_are_those_worked_out_on_paper(spark):
+    page = "<div><h2>Four</h2><p>One, two.</p><p>Six <a href=x>links.</a></p></div><div>A!</div><div>B, c!</div>"
+    (record,) = records(measure_paths(spread(spark, [(1, None, page, 0)], SCHEMA)))
+    expected = [(4 / 16, 0, 1, 0), (13, 3 * 13 / 19, 13 / 19, 0), (7 / 2, 3 / 2, 1, 1)]
+    assert [tuple(path.values()) for path in record["paths"]] == list(map(pytest.approx, expected))
+
+
+def main_text_by_hand(page: str, min_score: float) -> str:
+    blocks, regions = describe_layout(page)
+    chars, links, text, marks = (defaultdict(float) for _ in range(4))
+    for block in blocks:
+        chars[block.path] += len(block.text)
+        links[block.path] += block.link_chars
+    plain = {path: 1 - links[path] / chars[path] for path in chars}
+    for block in blocks:
+        share = plain[block.path] / regions[block.region].n_boxes / (16 if block.is_heading else 1)
+        text[block.region] += share * len(block.text)
+        marks[block.region] += share * sum(map(block.text.count, ".,;:!?"))
+    fused = [math.sqrt(text[number] * (1 + marks[number])) for number in range(len(regions))]
+    standings = [s * r.n_boxes**0.25 * r.weight * r.stature * (1 + 8 * r.title_pull) for s, r in zip(fused, regions)]
+    if not blocks or ((core := regions[best := standings.index(max(standings))]).weight < 1 and max(standings) < 4):
+        return ""
+
+    passes, trusts = {None: False}, [min(1, regions[block.region].weight / core.weight) for block in blocks]
+    for place, (block, trust) in enumerate(zip(blocks, trusts)):
+        is_within, is_beside = core.first <= place < core.end, core.outer_first <= place < core.outer_end
+        near = trust * max(is_within, core.seclusion * is_beside)
+        bar = 16**near * max(150, fused[best] * core.stature) ** (1 - near)
+        is_inside = block.region == best or core.text_first <= place < core.text_end
+        standing = 1 if is_inside else regions[block.region].solidity * fused[block.region] / bar
+        passes[place] = plain[block.path] * min(1, trust * standing) >= min_score
+    return "\n\n".join(
+        block.text
+        for place, (block, trust) in enumerate(zip(blocks, trusts))
+        if (passes[place] and not block.is_label)
+        or (trust >= min_score and (place == core.title or passes[block.leads_to]))
+    )
+
+
+@pytest.mark.parametrize("min_score", [0.003, 0.11, 0.45, 0.9])
+def test_ratios_smoothing_and_threshold_are_those_of_plain_loops(spark, min_score):
+    pages = spread(spark, [(1, None, page, 0) for page, _ in PAGES.values()], SCHEMA)
+    for record in records(extract_main_text(pages, min_score)):
+        assert record["text"] == main_text_by_hand(record["html"] or "", min_score)
+
+
 def test_pages_are_parsed_once_and_not_shuffled(table):
     plan = physical_plan(extract_main_text(table([(1, None, "x", 0)], SCHEMA)))
     assert plan.count("parse(") == 1 and "Exchange" not in plan
