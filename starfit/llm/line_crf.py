@@ -1,15 +1,20 @@
 """Judging the quality of documents line by line, with a linear-chain conditional random field.
 
 Every line is good or bad (Lafferty, McCallum and Pereira, "Conditional Random Fields", 2001). Its evidence comes from
-its own features and those of the lines before and after it, and transition weights make neighbors agree. A document's
-score is the share of its characters that is expected to lie in good lines.
+its own features and those of the lines before and after it, and transition weights make neighbors tend to agree. A
+document's *good share* is the share of its characters that is expected to lie in good lines. A logistic curve, which
+learns how much junk the labels tolerate, turns that into its score.
 
-Labels are given for whole documents, and their lines inherit them. Spark draws and describes a bounded sample, the
-few dozen weights are fitted to it in NumPy, and scoring is one pass without a shuffle.
+Labels are given for whole documents. If their lines only inherited them, training would never see a change of state,
+and the model would judge every line by its neighbors. So it also trains on chains that are *spliced* from the lines of
+a good and a bad document. Even a bad document has some good lines, so a line's true state stays latent, and the label
+that it inherits is only likely to be right.
+
+Spark draws and describes a bounded sample, the few dozen weights are fitted to it in NumPy, and scoring is one pass
+without a shuffle.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.chains import Chains, Posterior
+from starfit.llm.labels import labelled_sample
 from starfit.llm.line_features import FEATURES, Lines
-from starfit.llm.tables import store, text_of
+from starfit.llm.minimize import fit_logistic_curve, minimize
+from starfit.llm.tables import text_of
 from starfit.llm.words import bounds_of, lists, ranges, text_slices
-from starfit.sources.scratch import release
 
 MAX_EXAMPLES = 10_000
 EXAMPLE_LINES = 32
@@ -29,7 +35,12 @@ MIN_SCORE = 0.7
 _BAD, _GOOD = 0, 1
 _N_INPUTS = 3 * len(FEATURES) + 1
 _START = np.ones(2)
-_MAX_STEPS = 150
+_SPLICED_LINES = 8
+_STRONGEST_EVIDENCE = 60
+# Lines of one kind, such as short ones, count as good until more than this share of them come from bad documents.
+_GOOD_LINE_DOUBT = 0.4
+# With no labels to say otherwise, a document that is half good is as likely good as bad.
+_USUAL_CURVE = (-4.0, 8.0)
 
 
 @dataclass(frozen=True)
@@ -39,41 +50,47 @@ class LineCrf:
     :param weights: the evidence for a good line from a constant, and from the features of the line itself, the line
         before it and the line after it.
     :param transition: the log weight of a bad or good line being followed by a bad or good one.
+    :param curve: the intercept and the slope of a document's log-odds of being good against its good share.
     """
 
     weights: np.ndarray
     transition: np.ndarray
+    curve: tuple[float, float] = _USUAL_CURVE
 
     def score(self, docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-        """Add ``line_scores``, ``score`` and ``predicted``, from each document's whole ``text`` and nothing else.
+        """Add ``line_scores``, ``good_share``, ``score`` and ``predicted``, from each whole ``text`` and nothing else.
 
-        ``line_scores`` holds, for each line that has a word, its chance of being good. ``score`` is their mean,
-        weighted by the lines' lengths, and 0 for a null text or one without words. ``predicted`` is 1 from
-        ``min_score`` up, and otherwise 0.
+        ``line_scores`` holds, for each line that has a word, its chance of being good, and ``good_share`` is their
+        mean, weighted by the lines' lengths. ``score`` is the document's chance of being good, which rises with that
+        share. Both are 0 for a null text or one without words. ``predicted`` is 1 from ``min_score`` up, and otherwise
+        0. Repeated rows get the same result. Input columns with the added names are replaced, so rename the ``score``
+        of another operator first. An empty table gives an empty one.
         """
 
         def score_batch(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._judge(Lines.of(texts[part])) for part in text_slices(texts)])
+            return pa.concat_arrays([self.judge(Lines.of(texts[part])) for part in text_slices(texts)])
 
         # Marked so that a filter on the score is not pushed below it, which would run the model twice.
-        judge = F.arrow_udf(score_batch, "line_scores array<double>, score double").asNondeterministic()
-        judged = docs.withColumn("score", judge(text_of(docs)))
-        line_scores, score = judged["score"]["line_scores"], judged["score"]["score"]
-        predicted = (score >= min_score).cast("int")
-        return judged.withColumns({"score": score, "predicted": predicted, "line_scores": line_scores})
-
-    def posterior(self, chains: Chains, evidence: np.ndarray) -> Posterior:
-        """Run forward and backward over lines in the slots of ``chains``. The two weights of a line add up to 1."""
-        return chains.posterior(_START, np.exp(self.transition), np.exp(_log_weights(evidence)))
-
-    def _judge(self, lines: Lines) -> pa.StructArray:
-        chains, evidence = Chains(lines.counts), _with_neighbors(lines.features, lines.counts) @ self.weights
-        good = np.empty(len(evidence))
-        good[chains.sources] = self.posterior(chains, evidence[chains.sources]).states[:, _GOOD].clip(0, 1)
+        judge = F.arrow_udf(score_batch, "line_scores array<double>, good_share double, score double")
+        judged = docs.withColumn("score", judge.asNondeterministic()(text_of(docs)))
+        fields = {name: judged["score"][name] for name in ("score", "good_share", "line_scores")}
+        return judged.withColumns({"predicted": (fields["score"] >= min_score).cast("int"), **fields})
+
+    def judge(self, lines: Lines) -> pa.StructArray:
+        """``line_scores``, ``good_share`` and ``score`` of some texts, inside a task."""
+        chains, evidence = Chains(lines.counts), _with_neighbors(lines) @ self.weights
+        good, weights = np.empty(len(evidence)), _state_weights(evidence[chains.sources])
+        good[chains.sources] = self.posterior(chains, weights).states[:, _GOOD].clip(0, 1)
         owners = np.repeat(np.arange(len(lines.counts)), lines.counts)
         good_length, length = (np.bincount(owners, lines.lengths * share, len(lines.counts)) for share in (good, 1))
-        scores = good_length / np.maximum(length, 1)
-        return pa.StructArray.from_arrays([lists(bounds_of(lines.counts), good), scores], ["line_scores", "score"])
+        shares = good_length / np.maximum(length, 1)
+        scores = (length > 0) * np.exp(-np.logaddexp(0, -self.curve[0] - self.curve[1] * shares))
+        fields = {"line_scores": lists(bounds_of(lines.counts), good), "good_share": shares, "score": scores}
+        return pa.StructArray.from_arrays(fields.values(), fields)
+
+    def posterior(self, chains: Chains, weights: np.ndarray) -> Posterior:
+        """Run forward and backward over lines in the slots of ``chains``, using up the ``weights`` of their states."""
+        return chains.posterior(_START, np.exp(self.transition), weights)
 
 
 def fit_line_crf(
@@ -86,32 +103,35 @@ def fit_line_crf(
     """Fit to those ``docs`` that ``labels``, a table of ``doc_id`` and ``quality``, marks as 1 or 0.
 
     Other labels and null ids are ignored. Of several labels for one id the majority counts, and a tie is no label.
-    With nothing to learn from, every line is as likely good as bad.
+    With nothing to learn from, every line is as likely good as bad. A fit that has not converged gives a warning.
 
     :param max_examples: the bound on the sample. So many labelled documents are drawn by a hash of their id and
-        cut into examples of at most :data:`EXAMPLE_LINES` lines, of which so many are drawn again.
+        cut into examples of at most :data:`EXAMPLE_LINES` lines, of which so many are drawn again. As many more are
+        spliced from those.
     :param label_noise: the chance that a label is wrong. It keeps a mislabelled document from bending the weights.
     :param penalty: the strength of the pull of all weights toward 0.
     """
-    examples = _draw_examples(docs, labels, max_examples)
-    features = examples["features"].combine_chunks()
-    counts = features.value_lengths().to_numpy() // len(FEATURES)
-    inputs = _with_neighbors(features.flatten().to_numpy().reshape(-1, len(FEATURES)), counts)
-    parameters = np.zeros(_N_INPUTS + 4)
+    with labelled_sample(docs, labels, "quality", max_examples) as sample:
+        lines, qualities = _draw_examples(sample, max_examples)
+    return _fit(lines, qualities, label_noise, penalty)
+
+
+def _fit(lines: Lines, qualities: np.ndarray, label_noise: float, penalty: float) -> LineCrf:
+    training, parameters = _with_splices(lines, qualities), np.zeros(_N_INPUTS + 4)
     # Trusting the labels is a convex problem. Doubting them at once could write off a kind of junk as noise.
-    for noise in (0.0, label_noise):
-        parameters = _minimize(_Loss(inputs, counts, examples["quality"].to_numpy(), noise, penalty), parameters)
-    return _unpack(parameters)
+    for noise in ((0.0, 0.0), (label_noise, _GOOD_LINE_DOUBT)):
+        parameters = minimize(_Loss(*training, noise, penalty), parameters)
+    model = _unpack(parameters)
+    shares = model.judge(lines).field("good_share").to_numpy()
+    return replace(model, curve=fit_logistic_curve(shares, qualities, np.ones(len(shares)), label_noise, _USUAL_CURVE))
 
 
 def _unpack(parameters: np.ndarray) -> LineCrf:
     return LineCrf(parameters[:_N_INPUTS], parameters[_N_INPUTS:].reshape(2, 2))
 
 
-def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.Table:
-    votes = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    known = votes.where("quality != 0.5").join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+def _draw_examples(sample: DataFrame, max_examples: int) -> tuple[Lines, np.ndarray]:
+    """The lines of the examples, and the label of each example."""
 
     def describe(batches):
         for batch in batches:
@@ -121,76 +141,72 @@ def _draw_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> pa.
                 owners, bounds = np.repeat(np.arange(len(n_examples)), n_examples), bounds_of(lines.counts)
                 numbers = ranges(np.zeros_like(n_examples), n_examples)
                 cuts = np.append(bounds[owners] + EXAMPLE_LINES * numbers, bounds[-1])
-                examples = batch[part].drop_columns("text").take(owners).append_column("number", pa.array(numbers))
-                yield examples.append_column("features", lists(len(FEATURES) * cuts, lines.features.ravel()))
+                described = [numbers, lists(len(FEATURES) * cuts, lines.features.ravel()), lists(cuts, lines.lengths)]
+                names = ["ticket", "label", "number", "features", "lengths"]
+                yield pa.record_batch([*batch[part].drop_columns("text").take(owners).columns, *described], names)
 
     examples = (
-        docs.select("doc_id", text_of(docs))
-        .join(F.broadcast(drawn), "doc_id")
-        .selectExpr("xxhash64(doc_id, text) AS ticket", "CAST(quality > 0.5 AS INT) AS quality", "text")
-        .mapInArrow(describe, "ticket long, quality int, number long, features array<double>")
+        sample.selectExpr("xxhash64(doc_id, text) AS ticket", "label", "text")
+        .mapInArrow(describe, "ticket long, label int, number long, features array<double>, lengths array<int>")
         .orderBy(F.xxhash64("ticket", "number"))
         .limit(max_examples)
         .toArrow()
     )
-    release(drawn)
-    return examples
+    features, lengths = (examples[name].combine_chunks() for name in ("features", "lengths"))
+    matrix = features.flatten().to_numpy().reshape(-1, len(FEATURES))
+    return Lines(matrix, lengths.flatten().to_numpy(), lengths.value_lengths().to_numpy()), examples["label"].to_numpy()
+
 
+def _with_splices(lines: Lines, qualities: np.ndarray) -> tuple[Lines, np.ndarray]:
+    """The examples and, if there are both kinds, as many spliced chains; and the label of every line.
 
-def _with_neighbors(features: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    A spliced chain takes the lines of one good and one bad example in their order, and mixes them at its own rate.
+    """
+    counts, places, labels = lines.counts, np.arange(len(lines.lengths)), np.repeat(qualities, lines.counts)
+    kinds = [np.flatnonzero(qualities == quality) for quality in (_BAD, _GOOD)]
+    if all(map(len, kinds)):
+        draw, shape = np.random.default_rng(0), (len(counts), _SPLICED_LINES)
+        is_good = draw.random(shape) < draw.random((len(counts), 1))
+        sources = np.choose(is_good, [draw.choice(kind, (len(counts), 1)) for kind in kinds])
+        steps = draw.integers(EXAMPLE_LINES, size=(len(counts), 1)) + np.arange(_SPLICED_LINES)
+        places = np.append(places, bounds_of(counts)[sources] + steps % counts[sources])
+        counts, labels = np.append(counts, np.full(*shape)), np.append(labels, is_good)
+    return Lines(lines.features[places], lines.lengths[places], counts), labels
+
+
+def _with_neighbors(lines: Lines) -> np.ndarray:
     """The inputs of each line. The first or last line of a text stands in for the neighbor that it lacks."""
-    bounds, places = bounds_of(counts), np.arange(len(features))
-    before = np.maximum(places - 1, np.repeat(bounds[:-1], counts))
-    after = np.minimum(places + 1, np.repeat(bounds[1:] - 1, counts))
+    features, bounds, places = lines.features, bounds_of(lines.counts), np.arange(len(lines.features))
+    before = np.maximum(places - 1, np.repeat(bounds[:-1], lines.counts))
+    after = np.minimum(places + 1, np.repeat(bounds[1:] - 1, lines.counts))
     return np.column_stack([np.ones(len(features)), features, features[before], features[after]])
 
 
-def _log_weights(evidence: np.ndarray) -> np.ndarray:
-    bad = -np.logaddexp(0, evidence)
-    return np.column_stack([bad, bad + evidence])
+def _state_weights(evidence: np.ndarray) -> np.ndarray:
+    """The weights of a line being bad and being good. They add up to 1, and their log ratio is the evidence."""
+    odds = np.exp(evidence.clip(-_STRONGEST_EVIDENCE, _STRONGEST_EVIDENCE))
+    return np.column_stack([1 / (1 + odds), odds / (1 + odds)])
 
 
 class _Loss:
-    """Minus the log chance of the labels, plus the penalty, with its gradient.
+    """Minus the log chance of the lines' ``labels``, plus the penalty, with its gradient.
 
-    All lines of an example have the example's label, unless that label is wrong.
+    The true state of a line is latent. ``noise`` holds the chance that a bad line has the other label, and that a good
+    line has.
     """
 
-    def __init__(self, inputs: np.ndarray, counts: np.ndarray, labels: np.ndarray, noise: float, penalty: float):
-        self._chains, self._penalty = Chains(counts), penalty
-        self._inputs, self._n_moves = inputs[self._chains.sources], counts - 1
-        log_wrong = np.log(noise) if noise else -np.inf
-        self._log_label_given = np.where(labels[:, None] == [_BAD, _GOOD], np.log1p(-noise), log_wrong)
+    def __init__(self, lines: Lines, labels: np.ndarray, noise: tuple[float, float], penalty: float):
+        self._chains, self._penalty = Chains(lines.counts), penalty
+        self._inputs = _with_neighbors(lines)[self._chains.sources]
+        agrees = labels[self._chains.sources, None] == [_BAD, _GOOD]
+        self._label_given_state = np.where(agrees, 1 - np.array(noise), noise)
 
     def __call__(self, parameters: np.ndarray) -> tuple[float, np.ndarray]:
         model = _unpack(parameters)
-        owners, evidence = self._chains.owners, self._inputs @ model.weights
-        free = model.posterior(self._chains, evidence)
-        all_alike = np.column_stack([np.bincount(owners, column) for column in _log_weights(evidence).T])
-        joint = all_alike + np.outer(self._n_moves, model.transition.diagonal()) + self._log_label_given
-        labelled = np.logaddexp(*joint.T)
-        belief = np.exp(joint - labelled[:, None])
-        by_weight = (belief[owners, _GOOD] - free.states[:, _GOOD]) @ self._inputs
-        by_transition = np.diag(self._n_moves @ belief) - free.transitions
+        weights = _state_weights(self._inputs @ model.weights)
+        labelled = model.posterior(self._chains, weights * self._label_given_state)
+        free = model.posterior(self._chains, weights)
+        by_weight = (labelled.states[:, _GOOD] - free.states[:, _GOOD]) @ self._inputs
         pull = self._penalty * parameters
-        value = pull @ parameters / 2 - (labelled - free.log_totals).sum()
-        return value, pull - np.concatenate([by_weight, by_transition.ravel()])
-
-
-def _minimize(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
-    """BFGS with steps of length 1 at most, which are halved until they help."""
-    identity = np.eye(len(point))
-    (value, gradient), inverse_hessian = loss(point), identity
-    for _ in range(_MAX_STEPS):
-        step = -inverse_hessian @ gradient
-        if -gradient @ step < 1e-4:
-            break
-        step /= max(1, np.linalg.norm(step))
-        while (trial := loss(point + step))[0] > value + 1e-4 * gradient @ step:
-            step /= 2
-        change = trial[1] - gradient
-        if (curvature := change @ step) > 0:
-            turn = identity - np.outer(step, change) / curvature
-            inverse_hessian = turn @ inverse_hessian @ turn.T + np.outer(step, step) / curvature
-        point, (value, gradient) = point + step, trial
-    return point
+        value = pull @ parameters / 2 - (labelled.log_totals - free.log_totals).sum()
+        return value, pull - np.concatenate([by_weight, (labelled.transitions - free.transitions).ravel()])

@@ -8,6 +8,7 @@ import numpy as np
 MAX_STEPS = 500
 
 _SMALLEST_GAIN = 1e-4
+_CURVE_PULL = 0.05
 
 
 class NotConvergedWarning(RuntimeWarning):
@@ -37,3 +38,23 @@ def minimize(
         point, (value, gradient) = point + step, trial
     warnings.warn(f"the fit has not converged in {max_steps} steps", NotConvergedWarning, stacklevel=2)
     return point
+
+
+def fit_logistic_curve(
+    x: np.ndarray, labels: np.ndarray, counts: np.ndarray, noise: float, usual: tuple[float, float]
+) -> tuple[float, float]:
+    """The intercept and the slope, never negative, of the log-odds of the label 1 against ``x``.
+
+    Each point stands for ``counts`` examples, whose labels are wrong with the chance ``noise``. The curve is pulled
+    toward the ``usual`` one, which matters only where there are hardly any examples.
+    """
+    inputs = np.column_stack([np.ones(len(x)), x]) * (2 * labels - 1)[:, None]
+
+    def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
+        true, pull = np.exp(-np.logaddexp(0, -inputs @ curve)), _CURVE_PULL * (curve - usual)
+        given = noise + (1 - 2 * noise) * true
+        gradient = (counts * (1 - 2 * noise) * true * (1 - true) / given) @ inputs
+        return pull @ (curve - usual) / 2 - counts @ np.log(given), pull - gradient
+
+    intercept, slope = minimize(loss, np.array(usual)).tolist()
+    return intercept, max(slope, 0.0)

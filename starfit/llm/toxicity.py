@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starfit.concurrency import map_concurrently
 from starfit.llm.labels import labelled_sample
 from starfit.llm.log_odds import Lexicon, LexiconSettings, count_by_label, learn_lexicon, tokens
-from starfit.llm.minimize import minimize
+from starfit.llm.minimize import fit_logistic_curve
 from starfit.llm.segments import maximal_segments
 from starfit.llm.tables import store, text_of
 from starfit.llm.words import lists, text_slices, window_hashes, word_hashes, xxh64
@@ -41,8 +41,7 @@ _TAIL_SHARE, _FEWEST_IN_TAIL = 0.02, 200
 _IMAGINED_SEGMENTS = 10
 # Where most of the tail is one word, its scores are tied, and would suggest that nothing can ever score higher.
 _STEEPEST_DECAY = 2.0
-# The curve that a fit is pulled toward, which counts only where there are hardly any labels.
-_USUAL_CURVE, _CURVE_PULL = np.array([-4.0, 2.0]), 0.05
+_USUAL_CURVE = (-4.0, 2.0)
 
 
 @dataclass(frozen=True)
@@ -140,7 +139,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     strength = F.round(F.log1p(_weigh(F.col("scan"), law, settings)["evidence"]), 2).alias("strength")
     tally = scans.groupBy(strength, "label").count().orderBy("strength", "label").toArrow()
     release(examples, counts, scans)
-    curve = _fit_curve(*(column.to_numpy() for column in tally.columns), settings.label_noise)
+    curve = fit_logistic_curve(*(column.to_numpy() for column in tally.columns), settings.label_noise, _USUAL_CURVE)
     return ToxicityModel(lexicon, law, *curve, settings)
 
 
@@ -203,17 +202,3 @@ def _weigh(scan: Column, law: ExtremeValueLaw, settings: ToxicitySettings) -> di
         "passages": F.transform(significant, lambda segment: segment.withField("p_value", F.exp(-surprise(segment)))),
         "evidence": F.greatest(total, law.surprise(F.array_max(scan["segments"]["score"]), scan["n_words"])),
     }
-
-
-def _fit_curve(strengths: np.ndarray, labels: np.ndarray, counts: np.ndarray, noise: float) -> tuple[float, float]:
-    """Logistic regression on a tally of examples, any of whose labels may be wrong."""
-    inputs = np.column_stack([np.ones(len(strengths)), strengths]) * (2 * labels - 1)[:, None]
-
-    def loss(curve: np.ndarray) -> tuple[float, np.ndarray]:
-        true, pull = np.exp(-np.logaddexp(0, -inputs @ curve)), _CURVE_PULL * (curve - _USUAL_CURVE)
-        given = noise + (1 - 2 * noise) * true
-        gradient = (counts * (1 - 2 * noise) * true * (1 - true) / given) @ inputs
-        return pull @ (curve - _USUAL_CURVE) / 2 - counts @ np.log(given), pull - gradient
-
-    intercept, slope = minimize(loss, _USUAL_CURVE).tolist()
-    return intercept, max(slope, 0.0)

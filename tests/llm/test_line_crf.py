@@ -1,9 +1,17 @@
 """The line classifier, judged on documents that it has not seen. The junk is made up for the tests."""
 
+import math
+import string
+from itertools import pairwise, product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from starfit.llm.line_crf import fit_line_crf
+from starfit.llm import line_crf
+from starfit.llm.line_crf import LineCrf, fit_line_crf
+from starfit.llm.line_features import Lines
+from starfit.llm.minimize import NotConvergedWarning, minimize
 from tests.llm.corpora import odd_documents, prose, records, side_by_side, spread, words_in
 
 LABELS_SCHEMA = "doc_id long, quality int"
@@ -52,7 +60,91 @@ def test_the_lines_of_a_mixed_document_are_told_apart_and_weighted_by_length(spa
     good, bad = prose("good", 400).split("\n"), JUNK[0](prose("bad", 150)).split("\n")
     (record,) = records(models["usual"].score(spread(spark, [(1, "\n \n".join(good + bad), "a")])))
     assert min(record["line_scores"][: len(good) - 2]) > 0.9 and max(record["line_scores"][len(good) + 2 :]) < 0.1
-    assert record["score"] == pytest.approx(np.average(record["line_scores"], weights=list(map(len, good + bad))))
+    assert record["good_share"] == pytest.approx(np.average(record["line_scores"], weights=list(map(len, good + bad))))
+
+
+def judged_lines(spark, model: LineCrf, is_junk: list[bool]) -> np.ndarray:
+    """Which lines are taken for junk, in a hundred documents that have it in the given places."""
+
+    def line(number: int, place: int) -> str:
+        plain = " ".join(prose(f"{number} {place}", 8 + 5 * place).split())
+        return JUNK[number % len(JUNK)](plain) if is_junk[place] else plain
+
+    docs = [(number, "\n".join(line(number, place) for place in range(len(is_junk))), "a") for number in range(100)]
+    return np.array([record["line_scores"] for record in records(model.score(spread(spark, docs)))]) < 0.5
+
+
+def test_alternating_lines_are_told_apart(spark, models):
+    is_junk = [True, False] * 5
+    assert (judged_lines(spark, models["usual"], is_junk) == is_junk).mean() >= 0.85
+
+
+def test_a_lone_junk_line_is_found_and_its_neighbors_are_spared(spark, models):
+    taken_for_junk = judged_lines(spark, models["usual"], [place == 5 for place in range(11)]).mean(axis=0)
+    assert taken_for_junk[5] >= 0.8 and np.delete(taken_for_junk, 5).max() <= 0.05
+
+
+def features_by_hand(text: str) -> list[list[float]]:
+    lines, words = [line.strip() for line in text.split("\n") if line.strip()], words_in(text)
+    windows = [tuple(words[start : start + 4]) for start in range(len(words) - 3)]
+    repeated = {start + step for start, window in enumerate(windows) if windows.count(window) > 1 for step in range(4)}
+    kinds = (string.ascii_uppercase, string.digits, ".,;:?'\"()-", "!", "|/\\_", "#$%&*+<=>@[]^`{}~")
+    rows, n_before = [], 0
+    for line, own in ((line, words_in(line)) for line in lines):
+        sizes, places = [len(word.encode()) for word in own], range(n_before, n_before := n_before + len(own))
+        shares = [math.sqrt(sum(map(kind.count, line)) / len(line.encode())) for kind in kinds]
+        counts = (sum(size <= 3 for size in sizes), sum(a == b for a, b in pairwise(own)), len(repeated & set(places)))
+        ends = (line[0] in string.ascii_uppercase, line[-1] in ".?!")
+        rows.append([*shares, *(n / len(own) for n in counts), math.log10(len(own)), math.log(np.mean(sizes)), *ends])
+    return rows
+
+
+def chances_by_enumeration(model: LineCrf, text: str) -> dict[tuple, float]:
+    """The chance of every way to label the lines."""
+    rows = features_by_hand(text)
+    around = zip(rows, rows[:1] + rows[:-1], rows[1:] + rows[-1:])
+    evidence = [model.weights @ [1, *own, *before, *after] for own, before, after in around]
+    weights = {
+        path: math.exp(np.dot(path, evidence) + sum(model.transition[move] for move in pairwise(path)))
+        for path in product((0, 1), repeat=len(rows))
+    }
+    return {path: weight / sum(weights.values()) for path, weight in weights.items()}
+
+
+MIXED = ["Éa b, c d 12!\n\n  x | y | y y # \nso Éa b, c d so\nEnd?", "One", "a a a a a a\nWhy (not).\n$5"]
+ANY_PARAMETERS = np.random.default_rng(0).normal(size=44)
+
+
+def test_line_scores_are_those_of_enumerating_all_labellings(spark):
+    model = LineCrf(ANY_PARAMETERS[:40], ANY_PARAMETERS[40:].reshape(2, 2), (-1.0, 3.0))
+    for record in records(model.score(spread(spark, [(1, text, "a") for text in MIXED]))):
+        chances = chances_by_enumeration(model, record["text"])
+        good = np.average(list(chances), axis=0, weights=list(chances.values()))
+        share = np.average(good, weights=[len(line.strip()) for line in record["text"].split("\n") if line])
+        assert record["line_scores"] == pytest.approx(good)
+        assert (record["good_share"], record["score"]) == pytest.approx((share, 1 / (1 + math.exp(1 - 3 * share))))
+
+
+def test_the_loss_and_its_gradient_are_those_of_enumerating_all_labellings():
+    labels, label_given_state = [(1, 0, 1, 1), (0,), (0, 1, 0)], np.array([[0.9, 0.1], [0.3, 0.7]])
+
+    def by_enumeration(parameters: np.ndarray) -> float:
+        model, value = LineCrf(parameters[:40], parameters[40:].reshape(2, 2)), 0.5 * parameters @ parameters / 2
+        for text, given in zip(MIXED, labels):
+            chances = chances_by_enumeration(model, text)
+            value -= math.log(sum(chance * label_given_state[path, given].prod() for path, chance in chances.items()))
+        return value
+
+    loss = line_crf._Loss(Lines.of(pa.array(MIXED)), np.concatenate(labels), (0.1, 0.3), 0.5)
+    value, gradient = loss(ANY_PARAMETERS)
+    slopes = [(by_enumeration(ANY_PARAMETERS + 1e-6 * axis) - value) / 1e-6 for axis in np.eye(44)]
+    assert value == pytest.approx(by_enumeration(ANY_PARAMETERS))
+    assert gradient == pytest.approx(slopes, abs=1e-4)
+
+
+def test_a_fit_that_runs_out_of_steps_says_so():
+    with pytest.warns(NotConvergedWarning):
+        minimize(lambda point: (point @ point, 2 * point), np.full(2, 50.0), max_steps=3)
 
 
 def test_every_odd_row_gets_a_score_from_its_text_alone(spark, models):
