@@ -37,7 +37,8 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
 
     A document counts once for a line, however often the line or the whole row is repeated. Rows whose ``doc_id`` is
     null or equal are different documents if their texts differ. Null hosts form one host. A document that loses no
-    line, as an empty or null one, is not depleted.
+    line, as an empty or null one, is not depleted. Input columns with the added names are replaced, and an empty
+    table gives an empty one.
     """
     key = row_key(docs, host)
     numbered = docs.select(

@@ -65,7 +65,8 @@ def assign_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFrame:
 
     The sizes of the shards differ by one row at most. Rows are numbered in the order of ``doc_id``, null first, and
     then of a hash of ``text``, so the result depends on the seed and on the rows but not on how they are stored.
-    Rows that agree in both get consecutive numbers in no fixed order, and so a slot each.
+    Rows that agree in both get consecutive numbers in no fixed order, and so a slot each. Input columns with the
+    added names are replaced, and an empty table gives an empty one.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

@@ -25,6 +25,9 @@ def apply_text_rules(docs: DataFrame, min_words: int = 10, max_repeat_percent: i
     * ``n_dup_lines``, the lines that have a word and equal an earlier line;
     * ``n_repeat_words``, the words in runs of five that the text has twice or more, the first time included;
     * ``base_failed``: under ``min_words`` words, or over ``max_repeat_percent`` percent of them in such runs.
+
+    Repeated rows get the same result. Input columns with the added names are replaced, and an empty table gives an
+    empty one.
     """
     text = text_of(docs)
     counts = F.arrow_udf(_count_words, ", ".join(f"{name} long" for name in _WORD_COUNTS))(text)

@@ -1,12 +1,14 @@
 """Rules on single texts, and the removal of lines that a host repeats."""
 
+import random
+import re
 from collections import Counter
 
 import pytest
 
 from starfit.llm.line_frequency import LineLimits, remove_frequent_lines
 from starfit.llm.text_rules import apply_text_rules
-from tests.llm.corpora import assert_same, odd_documents, records, side_by_side, spread, words_in
+from tests.llm.corpora import assert_same, odd_documents, records, side_by_side, some_words, spread, words_in
 
 STORY = "A line of its own that is a good deal longer than all of the boilerplate around it"
 # The id, the text and the host, then the lines that go and whether that depletes the document.
@@ -74,5 +76,22 @@ def test_the_same_count_is_too_much_only_for_a_small_host(results):
     assert sorted(record["doc_id"] for record in results["by_share"] if record["depleted"]) == [0, 1, 2]
 
 
+def test_the_removed_lines_are_those_of_a_count_by_hand(spark):
+    def normalized(text: str | None) -> list[str]:
+        lines = (text or "").lower().split("\n")
+        return [re.sub("[0-9]+", "0", " ".join(re.findall(r"[^\W_]+", line))) for line in lines]
+
+    draw, stock = random.Random(0), [f"{word} {n}{'!' * n}" for word in some_words("lines", 60) for n in (1, 22)]
+    texts = ("\n".join(draw.choices(stock, [1 / (rank + 1) for rank in range(120)], k=5)) for _ in range(400))
+    docs = [(n // 2, text.upper() if n % 7 else text, draw.choice("aaab")) for n, text in enumerate(texts)]
+    docs += odd_documents()
+    counts = Counter((host, line) for _, text, host in set(docs) for line in set(normalized(text)) - {""})
+    sizes = Counter(host for _, text, host in set(docs) if any(normalized(text)))
+    frequent = {key for key, n in counts.items() if n > 20 or (n >= 4 and n > 0.1 * sizes[key[0]])}
+    expected = [(*doc, [n for n, line in enumerate(normalized(doc[1])) if (doc[2], line) in frequent]) for doc in docs]
+    found = records(remove_frequent_lines(spread(spark, docs), limits=LineLimits(20, 0.1, 4)))
+    assert_same(found, "doc_id text source removed_lines", expected)
+
+
 def test_no_documents_give_no_rows(results):
     assert results["empty"] == []

@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from starfit.llm.sharding import Permutation, assign_shards, write_shards
@@ -52,6 +53,28 @@ def test_every_row_gets_a_slot_of_its_own_and_shards_differ_by_one_row_at_most(r
     assert_same(results["written"], "shard slot", [(place % 8, place // 8) for place in range(len(DOCS))])
 
 
+def position_by_hand(number: int, n_rows: int, seed: int) -> int:
+    n_bits = (n_rows - 1).bit_length()
+    halves = [2 ** (n_bits // 2) - 1, 2**n_bits - 2 ** (n_bits // 2)]
+    for step in range(8):
+        noise = 42
+        for value, n_bytes in ((seed, 8), (step, 4), (number & halves[step % 2], 8)):
+            noise = xxhash.xxh64_intdigest(value.to_bytes(n_bytes, "little"), noise)
+        number ^= noise & halves[1 - step % 2]
+    return number if number < n_rows else position_by_hand(number, n_rows, seed)
+
+
+@pytest.mark.parametrize("name, seed", [("written", 0), ("other_seed", 1)])
+def test_shard_and_slot_are_those_of_a_feistel_walk_by_hand(results, name, seed):
+    def order(doc: tuple) -> tuple:
+        content = int.from_bytes(xxhash.xxh64_digest((doc[1] or "").encode(), 42), "big", signed=True)
+        return doc[0] is not None, doc[0], content
+
+    places = (divmod(position_by_hand(number, len(DOCS), seed), 8) for number in range(len(DOCS)))
+    expected = [(*doc[:2], *place) for doc, place in zip(sorted(DOCS, key=order), places)]
+    assert_same(results[name], "doc_id text slot shard", expected)
+
+
 def test_the_shuffle_depends_on_the_seed_and_not_on_the_layout(results):
     def places(found: list[dict]) -> set[tuple]:
         return {(record["doc_id"], record["text"], record["shard"], record["slot"]) for record in found}
