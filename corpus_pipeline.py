@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It works on all that the stage before it kept, and finds the
 labels and the benchmark in the folder ``sf_dir``. All but the last return the columns of ``documents``. Null, empty
-and repeated rows fare as the stage's operator says, and no documents in gives no documents out.
+and repeated rows fare as the stage's operator says, and no documents in gives no documents out. Any other columns of
+the input are left behind, so their names cannot clash.
 
 Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from starfit.llm.decontamination import find_contamination
 from starfit.llm.expressions import WORD
-from starfit.llm.pieces import PieceModel
+from starfit.llm.pieces import PieceModel, model_digest
 from starfit.llm.queries import quality_model, round_trip
 from starfit.llm.simhash import drop_near_duplicates
 from starfit.llm.substrings import remove_repeated_passages
 from starfit.llm.tables import read_table
 from starfit.session import get_session
+from starfit.sources.exports import fingerprint
 from starfit.sources.scratch import scratch_folder, scratch_scope
 from starfit.sources.snapshots import find_finished, publish
 
@@ -68,16 +70,22 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Apply the stages to the table ``documents``, and return what the last one gives.
 
     Each stage is published as Parquet under ``output_dir``, by default a scratch folder, and read again by the next.
-    A second run on the same tables into the same folder goes on after the last finished stage.
+    A second run into the same folder keeps a finished stage only if all that it was made from is unchanged: the files
+    of the tables that it reads, the tokenizer, and the output of the stage before it.
     """
     output_dir = output_dir or scratch_folder(spark)
-    docs, source = read_table(spark, sf_dir, "documents"), sf_dir
+    source, docs = fingerprint(spark, f"{sf_dir}/documents.parquet"), read_table(spark, sf_dir, "documents")
+    other_inputs = {
+        "quality_classifier": fingerprint(spark, f"{sf_dir}/labels.parquet"),
+        "benchmark_decontamination": fingerprint(spark, f"{sf_dir}/benchmark.parquet"),
+        "sentencepiece_encoding": model_digest(),
+    }
     for name, stage in STAGES:
-        folder = f"{output_dir}/{name}"
-        if not (written := find_finished(spark, folder, source)):
+        folder, made_from = f"{output_dir}/{name}", [source, other_inputs.get(name)]
+        if not (written := find_finished(spark, folder, made_from)):
             with scratch_scope(spark):
-                written = publish(spark, folder, {"documents": stage(spark, docs, sf_dir)}, {"made_from": source})
-        docs, source = written.table("documents"), written.path
+                written = publish(spark, folder, {"documents": stage(spark, docs, sf_dir)}, {"made_from": made_from})
+        docs, source = written.table("documents"), [written.version, *made_from]
     return docs
 
 

@@ -8,6 +8,7 @@ The table of the frequent chunks is bounded and broadcast. The rare chunks are t
 as their occurrences. Those occurrences are sorted by chunk, and meet their part of the table as it is made.
 """
 
+import hashlib
 import os
 import re
 from collections.abc import Iterator
@@ -48,7 +49,7 @@ class PieceModel:
 
         Raises ``ValueError`` for a model whose pieces can span two words.
         """
-        serialized = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+        serialized = _read_model(path)
         processor = SentencePieceProcessor(model_proto=serialized + _NO_NORMALIZING)
         pieces = processor.id_to_piece(list(range(processor.get_piece_size())))
         if any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces):
@@ -61,10 +62,16 @@ class PieceModel:
         return SentencePieceProcessor(model_proto=self.serialized.value + (b"" if normalizing else _NO_NORMALIZING))
 
 
+def model_digest(path: str | None = None) -> str:
+    """The SHA-256 digest of the file that :meth:`PieceModel.load` would read."""
+    return hashlib.sha256(_read_model(path)).hexdigest()
+
+
 def encode(docs: DataFrame, model: PieceModel, max_broadcast: int = MAX_FREQUENT_WORDS) -> DataFrame:
     """Add ``ids``: what SentencePiece gives for each whole ``text``, without sampling and without begin or end ids.
 
-    An empty or null text has no ids. Each row gets the ids of its own text, even if its ``doc_id`` is null or repeated.
+    An empty or null text has no ids. Each row gets the ids of its own text, even if its ``doc_id`` is null or repeated,
+    so repeated rows get the same ids. An input column ``ids`` is replaced, and an empty table gives an empty one.
 
     :param max_broadcast: the most chunks whose ids are broadcast. The result is the same for any value.
     """
@@ -109,6 +116,10 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.arrow_udf(decode_batch, "string")(ids)
 
 
+def _read_model(path: str | None) -> bytes:
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
+
+
 class _Chunker:
     """Normalizes texts as the model does, and cuts them before each run of markers."""
 

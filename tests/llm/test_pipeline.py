@@ -1,10 +1,13 @@
 """The corpus pipeline on documents with planted flaws, which are made up for the tests."""
 
+import os
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
 from corpus_pipeline import DOCUMENT_COLUMNS, STAGES
-from starfit.llm.pieces import PieceModel
+from starfit.llm.pieces import DEFAULT_MODEL, PieceModel
 from starfit.llm.tables import SCHEMAS
 from starfit.sources.snapshots import open_latest
 from tests.llm.corpora import assert_same, odd_documents, prose, side_by_side, spread, words_in
@@ -26,29 +29,64 @@ def as_documents(rows) -> list[tuple]:
     return [(doc_id, text, None, "a", text and len(text) or None) for doc_id, text, *_ in rows]
 
 
+TABLES = {
+    "documents": as_documents((CLEAN | JUNK | PLANTED).items()),
+    "labels": [(doc_id, int(doc_id in CLEAN), 0) for doc_id in CLEAN | JUNK if doc_id % 5],
+    "benchmark": [(1, QUESTION)],
+}
+SHOUTED = {number: prose(number, 80).upper() for number in range(80, 100)}
+# Rows that a table gains between two runs, and how many stages do not depend on it.
+ADDITIONS = {
+    "documents": (as_documents([(100, prose(100, 150)), (101, CLEAN[5]), *SHOUTED.items()]), 0),
+    "benchmark": ([(2, CLEAN[7])], 3),
+    "labels": ([(doc_id, 0, 0) for doc_id in SHOUTED], 0),
+}
+
+
 @pytest.fixture(scope="module")
-def folder(table, tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("corpus")
-    tables = {
-        "documents": as_documents((CLEAN | JUNK | PLANTED).items()),
-        "labels": [(doc_id, int(doc_id in CLEAN), 0) for doc_id in CLEAN | JUNK if doc_id % 5],
-        "benchmark": [(1, QUESTION)],
-    }
-    for name, rows in tables.items():
-        table(rows, SCHEMAS[name]).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
-    return str(folder)
+def write_tables(table, tmp_path_factory):
+    def write(tables: dict[str, list], folder: str | None = None) -> str:
+        folder = folder or str(tmp_path_factory.mktemp("corpus"))
+        for name, rows in tables.items():
+            table(rows, SCHEMAS[name]).coalesce(2).write.parquet(f"{folder}/{name}.parquet", mode="append")
+        return folder
+
+    return write
 
 
 @pytest.fixture(scope="module")
-def results(spark, folder):
+def folder(write_tables) -> str:
+    return write_tables(TABLES)
+
+
+def versions(spark, folder: str) -> list[str]:
+    return [open_latest(spark, f"{folder}/out/{name}").version for name in NAMES]
+
+
+@pytest.fixture(scope="module")
+def results(spark, folder, write_tables):
     def alone(stage, rows: list[tuple]):
         docs = spread(spark, as_documents(rows), SCHEMAS["documents"])
         clashing = docs.selectExpr("*", "0 AS predicted", "0 AS clean_text", "0 AS contaminated", "0 AS ids")
         return lambda: stage(spark, clashing, folder).toArrow()
 
+    def whole(tables: str) -> list[dict]:
+        return corpus_pipeline.run(spark, tables, f"{tables}/out").toArrow().sort_by("doc_id").to_pylist()
+
+    def after_each_addition() -> list[tuple[list[dict], list[str]]]:
+        changes = [{}, *({name: rows} for name, (rows, _) in ADDITIONS.items())]
+        return [(whole(write_tables(change, growing)), versions(spark, growing)) for change in changes]
+
+    growing, grown = write_tables(TABLES), write_tables({name: TABLES[name] + ADDITIONS[name][0] for name in TABLES})
+    odd = write_tables(TABLES | {"documents": TABLES["documents"] + as_documents(odd_documents())})
+    empty = write_tables(dict.fromkeys(TABLES, []))
     return side_by_side(
         spark,
-        whole=lambda: corpus_pipeline.run(spark, folder, f"{folder}/out").toArrow().to_pylist(),
+        reruns=after_each_addition,
+        fresh=lambda: whole(grown),
+        whole=lambda: whole(folder),
+        odd=lambda: whole(odd),
+        empty=lambda: whole(empty),
         **{f"odd {name}": alone(stage, odd_documents()) for name, stage in STAGES},
         **{f"empty {name}": alone(stage, []) for name, stage in STAGES},
     )
@@ -72,6 +110,29 @@ def test_a_second_run_repeats_no_finished_stage(spark, folder, results, monkeypa
     assert corpus_pipeline.run(spark, folder, f"{folder}/out").count() == len(results["whole"])
 
 
+def test_a_rerun_redoes_just_the_stages_that_depend_on_a_changed_table(results):
+    runs, changed_ids = results["reruns"], [{100, *SHOUTED}, {7}, set(SHOUTED)]
+    for (old, before), (new, after), (_, n_kept), ids in zip(runs, runs[1:], ADDITIONS.values(), changed_ids):
+        assert [first == second for first, second in zip(before, after)] == [place < n_kept for place in range(5)]
+        assert {record["doc_id"] for record in old} ^ {record["doc_id"] for record in new} == ids
+    assert runs[-1][0] == results["fresh"]
+
+
+def test_another_tokenizer_file_redoes_only_the_encoding(spark, folder, results, tmp_path, monkeypatch):
+    # The same model, with an empty section appended to its file.
+    (tmp_path / DEFAULT_MODEL).write_bytes(Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL).read_bytes() + b"\x22\x00")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    corpus_pipeline.run(spark, folder, f"{folder}/out")
+    assert versions(spark, folder) == ["v000001"] * 4 + ["v000002"]
+
+
+def test_whole_runs_on_empty_and_on_odd_tables(results):
+    assert results["empty"] == []
+    usual = {record["doc_id"] for record in results["whole"]}
+    assert [record for record in results["odd"] if record["doc_id"] in usual] == results["whole"]
+    assert 1000 in {record["doc_id"] for record in results["odd"]} and all(record["ids"] for record in results["odd"])
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_an_empty_table_gives_an_empty_one_with_the_same_columns(results, name):
     assert results[f"empty {name}"].num_rows == 0
