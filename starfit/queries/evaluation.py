@@ -6,6 +6,8 @@ from starfit.functions.scores import number
 from starfit.model import baselines, evaluation
 from starfit.model.fit import ModelFit
 from starfit.model.hit_rate import hit_rates
+from starfit.model.rating_model import TERM_KEYS, terms_up_to
+from starfit.model.significance import effect_gains
 from starfit.plans import validation
 from starfit.plans.tuning import score_ledger
 from starfit.queries import sql
@@ -65,6 +67,34 @@ SELECT user_id, item_id, rating, ts, b_item, b_user, b_genre, b_user_genre, b_ti
 FROM after_popularity WHERE held_out"""
 
 
+@releases_scratch
+def effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of the six effects gains more on validation than chance would, and so is worth keeping."""
+    return effect_gains(fit_on_train(spark, data_dir))
+
+
+def _gains(step: int, term: str) -> str:
+    after = " - ".join(["rating - mu", *(f"b_{earlier}" for earlier in terms_up_to(term))])
+    return f"""SELECT {step} AS step, user_id, pow({after} + b_{term}, 2) - pow({after}, 2) AS gain
+    FROM after_popularity WHERE held_out"""
+
+
+EFFECT_SIGNIFICANCE_SQL = f"""
+WITH {VALIDATED},
+gains AS ({" UNION ALL ".join(_gains(step, term) for step, term in enumerate(TERM_KEYS, 1))}),
+users AS (
+    SELECT step, user_id, min(mean) AS mean, count(*) AS n, sum(gain - mean) AS excess
+    FROM (SELECT *, avg(gain) OVER (PARTITION BY step) AS mean FROM gains) GROUP BY ALL),
+measured AS (
+    SELECT step, term, coalesce(sum(n), 0)::BIGINT AS n_validation, count(user_id) AS n_users, min(mean) AS mean_gain,
+           sqrt(sum(excess * excess) * n_users / nullif(n_users - 1, 0)) / n_validation AS se
+    FROM (VALUES {", ".join(map(str, enumerate(TERM_KEYS, 1)))}) AS terms(step, term) LEFT JOIN users USING (step)
+    GROUP BY step, term)
+SELECT *, CASE WHEN mean_gain > 1.96 * se + 1e-9 THEN 'helps' WHEN -mean_gain > 1.96 * se + 1e-9 THEN 'hurts'
+               ELSE 'unclear' END AS verdict
+FROM measured"""
+
+
 @releases_scratch
 def final_holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holdout error of the full model, refitted on the whole development set with frozen parameters."""
