@@ -13,6 +13,7 @@ from starfit.plans.datasets import prepare_dataset
 from starfit.plans.training import load_run, train_and_evaluate
 from starfit.plans.tuning import TuningRun
 from starfit.queries import all_queries
+from starfit.queries.collaborative import blend_models
 from starfit.queries.serving import retrain_and_promote
 from starfit.session import get_session
 from starfit.sources.snapshots import VERSIONS_KEPT, Snapshot, open_latest, publish, unused_versions
@@ -29,9 +30,11 @@ _STREAMS = {
     "user-sessions": (jobs.UserSessions, feeds.watch_feed),
     "predictions": (jobs.Predictions, feeds.watch_requests),
     "daily-errors": (jobs.DailyErrors, feeds.watch_feed),
+    "recommendations": (jobs.Recommendations, feeds.watch_feed),
 }
-_STREAMS_WITH_MODEL = ("predictions", "daily-errors")
-_STREAMS_WITH_HISTORY = ("current-ratings", "item-effects")
+_STREAMS_WITH_SCORER = ("predictions", "daily-errors")
+_STREAMS_WITH_MODEL = (*_STREAMS_WITH_SCORER, "recommendations")
+_STREAMS_WITH_HISTORY = ("current-ratings", "item-effects", "recommendations")
 
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> Snapshot:
@@ -80,6 +83,12 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return retrain_and_promote(spark, args.data_dir, args.store)
 
 
+def _blend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Blend the effects model, the taste factors and the neighbors, and show the errors of each and of the blend."""
+    blend_models(spark, args.data_dir, args.output)
+    return open_latest(spark, f"{args.output}/holdout").table("errors")
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> list[str]:
     """List the versions of an output folder that a retention job may delete."""
     return unused_versions(spark, args.folder, args.keep)
@@ -88,7 +97,8 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> list[str]:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job over the files in an inbox, resuming where it last stopped."""
     job_class, watch = _STREAMS[args.job]
-    job = job_class(spark, args.output, *([Scorer(*load_run(spark, args.run, args.model))] if args.run else []))
+    saved = load_run(spark, args.run, args.model) if args.run else ()
+    job = job_class(spark, args.output, *([Scorer(*saved)] if args.job in _STREAMS_WITH_SCORER else saved))
     if args.history:
         job.start_from(spark.read.schema(RATINGS_SCHEMA).parquet(args.history).where(is_usable()))
     trigger = {"processingTime": args.every} if args.every else feeds.CATCH_UP
@@ -140,11 +150,12 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     named.add_argument("--users", type=int, nargs="+", metavar="ID", help="recommend to these users only")
     named.add_argument("--users-table", help="recommend only to the users in this Parquet table's user_id")
     command(_retrain, "data_dir", "store")
+    command(_blend, "data_dir", "output")
     command(_unused, "folder").add_argument("--keep", type=int, default=VERSIONS_KEPT, help="versions to keep readable")
     command(_query, "name", "data_dir").add_argument("--output", help=folders["output"])
     stream = command(_stream, "job", "inbox", "output")
-    stream.add_argument("--run", help=f"run whose model {' and '.join(_STREAMS_WITH_MODEL)} use")
-    stream.add_argument("--history", help=f"Parquet ratings that {' and '.join(_STREAMS_WITH_HISTORY)} start from")
+    stream.add_argument("--run", help=f"run whose model {', '.join(_STREAMS_WITH_MODEL)} use")
+    stream.add_argument("--history", help=f"Parquet ratings that {', '.join(_STREAMS_WITH_HISTORY)} start from")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute', rather than catch up once")
     stream.add_argument("--files-per-batch", type=int, default=feeds.FILES_PER_BATCH)
     for scoring in (predict, recommend, stream):
@@ -153,9 +164,9 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     args = parser.parse_args(argv)
     if args.action is _stream:
         if bool(args.run) != (args.job in _STREAMS_WITH_MODEL):
-            stream.error(f"--run is required for {' and '.join(_STREAMS_WITH_MODEL)}, and only for them")
+            stream.error(f"--run is required for {', '.join(_STREAMS_WITH_MODEL)}, and only for them")
         if args.history and args.job not in _STREAMS_WITH_HISTORY:
-            stream.error(f"--history is only for {' and '.join(_STREAMS_WITH_HISTORY)}")
+            stream.error(f"--history is only for {', '.join(_STREAMS_WITH_HISTORY)}")
     return args
 
 

@@ -9,6 +9,7 @@ Time and popularity terms play no part in recommendations.
 """
 
 from collections.abc import Collection
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,17 @@ class Recommender:
         items = items.selectExpr("item_id", "title", "genres", "b_item + b_genre AS merit")
         self._items = materialize(items.where("merit IS NOT NULL"))
 
+    def prepare(self) -> "Recommender":
+        """Rank the catalog now, in the current scratch scope, so that :meth:`with_users_of` never has to."""
+        self._shelved.isEmpty()
+        return self
+
+    def with_users_of(self, model: FittedTerms) -> "Recommender":
+        """A recommender for a model that differs from this one's only in its two personal terms."""
+        other = copy(self)
+        other._model = model
+        return other
+
     def baseline(self, exclude: DataFrame | None = None) -> DataFrame:
         """The best items by merit, in the same order for everyone, but for any user and item pairs in ``exclude``."""
         if exclude is None:
@@ -96,6 +108,12 @@ class Recommender:
         )
         return rank_all(fronts, best_first("first_merit", "first_item"), "shelf")
 
+    @cached_property
+    def _shelved(self) -> DataFrame:
+        """Every item with its ``shelf`` and its ``position`` there."""
+        order = best_first("merit", "item_id")
+        return materialize(rank_per_group(self._with_shelf(self._items), ["shelf"], order, "position"))
+
     def _with_shelf(self, rows: DataFrame) -> DataFrame:
         shelved = lookup(rows, self._shelves.select("genres", "shelf"), ["genres"])
         return shelved.where("shelf IS NOT NULL").drop("genres")
@@ -108,15 +126,13 @@ class Recommender:
         return self._best_of(self._front_items(self._leading_shelves(self._likings())))
 
     def _lists_without(self, exclude: DataFrame) -> DataFrame:
-        order = best_first("merit", "item_id")
-        shelved = materialize(rank_per_group(self._with_shelf(self._items), ["shelf"], order, "position"))
-        barred = lookup(self._chosen(exclude), shelved.select("item_id", "shelf"), ["item_id"])
+        barred = lookup(self._chosen(exclude), self._shelved.select("item_id", "shelf"), ["item_id"])
         barred = barred.where("shelf IS NOT NULL").selectExpr("user_id", "shelf", "0D AS liking", "1L AS n_barred")
         sums = (F.sum(name).alias(name) for name in ("liking", "n_barred"))
         touched = materialize(self._likings().unionByName(barred).groupBy("user_id", "shelf").agg(*sums))
 
         leading = materialize(self._leading_shelves(touched))
-        deeper = self._items_among_barred(touched, leading, shelved)
+        deeper = self._items_among_barred(touched, leading, self._shelved)
         allowed = deeper.join(exclude.distinct(), ["user_id", "item_id"], "left_anti")
         return self._best_of(self._front_items(leading).unionByName(allowed))
 

@@ -66,11 +66,11 @@ def new_ratings(feed: DataFrame) -> DataFrame:
 def maintain(
     stream: DataFrame,
     table: IncrementalTable,
-    rows_of: Callable[[DataFrame], DataFrame],
+    rows_of: Callable[[DataFrame, int], DataFrame],
     checkpoint: str,
     trigger: Trigger,
 ) -> StreamingQuery:
-    """Start adding ``rows_of(batch)`` to ``table`` for every micro-batch, resuming from ``checkpoint``."""
+    """Start adding ``rows_of(batch, batch_id)`` to ``table`` for every micro-batch, resuming from ``checkpoint``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if table.has_batch(batch_id):
@@ -78,7 +78,7 @@ def maintain(
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(batch.sparkSession):
-            table.add_batch(batch_id, rows_of(batch))
+            table.add_batch(batch_id, rows_of(batch, batch_id))
 
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
     with _defaults(stream.sparkSession, _STATE_SETTINGS):

@@ -13,8 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starfit.functions.scores import root_mean
 from starfit.functions.times import SECONDS_PER_DAY, nearest_day, utc_date
+from starfit.model.fold_in import FoldIn
 from starfit.model.parameters import DEFAULT_PARAMETERS
-from starfit.model.rating_model import Scorer
+from starfit.model.rating_model import RatingModel, Scorer
+from starfit.model.recommend import Recommender
+from starfit.operators.joins import lookup
 from starfit.operators.sessions import describe_sittings, merge_spans, rating_spans
 from starfit.operators.windows import window_start
 from starfit.sources import exports
@@ -47,7 +50,7 @@ class TableJob(ABC):
         """The table that the job keeps."""
 
     @abstractmethod
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """What a micro-batch adds to the table."""
 
 
@@ -57,7 +60,7 @@ class DailyCounts(TableJob):
     def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
         return summed_table(spark, folder, "rating_day date, n bigint, n_late bigint", ["rating_day"])
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         late = F.expr(f"BIGINT(logged_at > timestamp_seconds(ts + {SECONDS_PER_DAY})) AS n_late")
         return batch.select(nearest_day(F.col("ts")).alias("rating_day"), F.expr("1L AS n"), late)
 
@@ -71,7 +74,7 @@ class WindowMeans(TableJob):
     def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
         return summed_table(spark, folder, "window_start timestamp, n bigint, total double", ["window_start"])
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.select(window_start(), F.expr("1L AS n"), F.expr("rating AS total"))
 
 
@@ -95,7 +98,7 @@ class ItemEffects(TableJob):
     def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
         return summed_table(spark, folder, "item_id bigint, n bigint, n_new bigint, total double", ["item_id"])
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.selectExpr("item_id", "1L AS n", "1L AS n_new", "rating AS total")
 
 
@@ -109,7 +112,7 @@ class UserSessions(TableJob):
         schema = "user_id bigint, first_ts bigint, last_ts bigint, n bigint, total double"
         return IncrementalTable(spark, folder, schema, ["user_id"], merge_spans)
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return rating_spans(batch)
 
 
@@ -137,7 +140,7 @@ class CurrentRatings(TableJob):
         schema = f"{RATINGS_SCHEMA}, message_id bigint, outcome string"
         return IncrementalTable(spark, folder, schema, ["user_id", "item_id"], keep_winners)
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.selectExpr(*RATING_COLUMNS, "message_id", "'inserted' AS outcome")
 
 
@@ -154,7 +157,7 @@ class Predictions(TableJob):
     def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
         return IncrementalTable(spark, folder, "request_id bigint, user_id bigint, item_id bigint, prediction double")
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self._scorer.predict(batch).select("request_id", "user_id", "item_id", "prediction")
 
 
@@ -174,7 +177,7 @@ class DailyErrors(TableJob):
         schema = "logged_day date, n_scored bigint, n_cold bigint, errors double, squares double"
         return summed_table(spark, folder, schema, ["logged_day"])
 
-    def _rows_of(self, batch: DataFrame) -> DataFrame:
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
         # Scoring may read its input more than once, and every read of the batch would redo the deduplication.
         day = utc_date(F.unix_seconds("logged_at"))
         scored = self._scorer.predict(materialize(batch)).withColumn("logged_day", day)
@@ -187,6 +190,56 @@ class DailyErrors(TableJob):
         )
 
 
+class Recommendations(TableJob):
+    """The best ``k`` unrated items of every user who has sent a rating of an item that a frozen model knows.
+
+    After each batch, its users are folded into the model anew from their history and all their messages, and their
+    lists are replaced. A user who ``is_newcomer`` has no history. Nothing that users share ever changes, so the
+    catalog is ranked once, and a batch touches nobody else's list.
+
+    The ratings are kept in a second table, ``ratings``, which takes a batch before the lists do. If the job stops
+    between the two, the batch is offered again and only the lists are still to be written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, model: RatingModel, movies: DataFrame, k: int = 10):
+        super().__init__(spark, folder)
+        schema = "user_id bigint, item_id bigint, n bigint, total double, in_history boolean"
+        self._ratings = IncrementalTable(spark, f"{folder}/ratings", schema)
+        self._fold_in, self._recommender = FoldIn(model, movies), Recommender(model, movies, k=k).prepare()
+
+    def start_from(self, history: DataFrame) -> None:
+        """Take in the usable ratings from before the feed. Only the first call on a folder has any effect."""
+        self._ratings.start_from(_by_user_and_item(history).withColumn("in_history", F.lit(True)))
+
+    def read(self) -> DataFrame:
+        return self.table.read().selectExpr("user_id", "inline(items)", "is_newcomer")
+
+    def _open_table(self, spark: SparkSession, folder: str) -> IncrementalTable:
+        # A list is one row, so that a shorter or an empty one replaces it whole. The latest rests on the most ratings.
+        def keep_latest(rows: DataFrame) -> DataFrame:
+            latest = F.expr("max_by((n, is_newcomer, items), n) AS latest")
+            return rows.groupBy("user_id").agg(latest).select("user_id", "latest.*")
+
+        items = "items array<struct<place: int, item_id: bigint, prediction: double>>"
+        schema = f"user_id bigint, n bigint, is_newcomer boolean, {items}"
+        return IncrementalTable(spark, folder, schema, ["user_id"], keep_latest)
+
+    def _rows_of(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        counted = self._fold_in.of_known_items(materialize(_by_user_and_item(batch)))
+        self._ratings.add_batch(batch_id, counted.selectExpr("user_id", "item_id", "n", "total", "false AS in_history"))
+        active = materialize(counted.selectExpr("user_id", "true AS is_active").distinct())
+        rated = materialize(lookup(self._ratings.read(), active, ["user_id"]).where("is_active"))
+
+        lists = self._recommender.with_users_of(self._fold_in.refit(rated)).personalized(exclude=rated)
+        items = lists.groupBy("user_id").agg(F.expr("sort_array(collect_list((place, item_id, prediction))) AS items"))
+        users = rated.groupBy("user_id").agg(F.sum("n").alias("n"), F.expr("NOT any(in_history) AS is_newcomer"))
+        return users.join(items, "user_id", "left")
+
+
+def _by_user_and_item(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user_id", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+
+
 class RatingsLoader:
     """Loads arriving ratings files, each line exactly once, into a typed table and a quarantine."""
 
