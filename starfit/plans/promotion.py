@@ -15,7 +15,7 @@ from starfit.model.rating_model import RatingModel, Scorer
 from starfit.operators.ranking import rank_all
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import scratch_scope
-from starfit.sources.snapshots import Snapshot, find_latest, open_latest, open_version, publish
+from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_latest, open_version, publish
 from starfit.sources.tables import RATING_COLUMNS, is_usable
 
 TEST_ONE_IN = 10
@@ -41,9 +41,10 @@ class ModelStore:
         """Publish a version that :meth:`save` returned. Promoting an earlier one rolls back."""
         publish(self._spark, f"{self.folder}/published", {}, {"version": saved.version})
 
-    def has_published(self) -> bool:
-        """Whether any model has been promoted."""
-        return find_latest(self._spark, f"{self.folder}/published") is not None
+    def last_promotion(self) -> str | None:
+        """A name that changes with every promotion; ``None`` before the first."""
+        note = find_latest(self._spark, f"{self.folder}/published")
+        return note and note.version
 
     def published(self) -> RatingModel:
         """The model that was promoted last."""
@@ -58,12 +59,34 @@ def retrain_and_promote(store: ModelStore, history: DataFrame, feed: DataFrame,
     usable messages, each counted once, is the test set and enters no fit. The retrained model has the current one's
     parameters. ``rmse`` covers the ``n_compared`` test messages that both models can predict, so that neither gains
     by its ``n_cold`` unanswered ones.
+
+    It is safe to retry. If the three tables hold the same rows as for the last comparison, that one is returned and
+    nothing is written, except for a promotion that a stopped run left undone.
     """
-    spark = history.sparkSession
-    with scratch_scope(spark):
-        if not store.has_published():
-            store.promote(store.save(ModelFit(history, movies).model()))
-    with scratch_scope(spark):
+    spark, folder = history.sparkSession, f"{store.folder}/comparison"
+    made_from = map_concurrently(spark, _checksum, [history.select(*RATING_COLUMNS), feed, movies])
+    if not (written := find_finished(spark, folder, made_from)):
+        with scratch_scope(spark):
+            if not store.last_promotion():
+                store.promote(store.save(ModelFit(history, movies).model()))
+        saved, comparison, wins = _retrain(store, history, feed, movies)
+        info = {"made_from": made_from, "retrained": saved.version, "replaces": wins and store.last_promotion()}
+        written = publish(spark, folder, {"comparison": comparison}, info)
+    if written.info["replaces"] == store.last_promotion():
+        store.promote(open_version(spark, f"{store.folder}/models/{written.info['retrained']}"))
+    return written.table("comparison")
+
+
+def _checksum(rows: DataFrame) -> str:
+    """A value that depends on a table's rows, repeats included, but not on their order or their files."""
+    return rows.selectExpr("concat_ws(' ', count(*), sum(CAST(xxhash64(*) AS DECIMAL(28, 0))))").first()[0]
+
+
+def _retrain(
+    store: ModelStore, history: DataFrame, feed: DataFrame, movies: DataFrame
+) -> tuple[Snapshot, DataFrame, bool]:
+    """The saved new model, its comparison with the current one, and whether it wins."""
+    with scratch_scope(history.sparkSession):
         current, (older, test) = store.published(), _split_off_newest(feed)
         together = history.select(*RATING_COLUMNS).union(older.select(*RATING_COLUMNS))
         saved = store.save(ModelFit(together, movies, current.parameters).model())
@@ -76,11 +99,7 @@ def retrain_and_promote(store: ModelStore, history: DataFrame, feed: DataFrame,
         (name, model.n, found[f"{name}_cold"], found["n_compared"], found[f"{name}_rmse"], name == winner)
         for name, model in models.items()
     ]
-    comparison = {"comparison": literal_table(spark, rows, _COMPARISON_SCHEMA)}
-    written = publish(spark, f"{store.folder}/comparison", comparison, {"retrained": saved.version})
-    if wins:
-        store.promote(saved)
-    return written.table("comparison")
+    return saved, literal_table(history.sparkSession, rows, _COMPARISON_SCHEMA), wins
 
 
 def _split_off_newest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -8,7 +8,7 @@ from starfit.model.parameters import DEFAULT_PARAMETERS
 from starfit.plans.promotion import ModelStore, retrain_and_promote
 from starfit.plans.tuning import TuningRun
 from starfit.queries.serving import serve_preset_run
-from starfit.sources.snapshots import open_latest
+from starfit.sources.snapshots import open_latest, open_version
 from starfit.sources.tables import FEED_SCHEMA
 from tests import by_hand
 from tests.small_tables import message
@@ -35,8 +35,16 @@ def test_a_better_model_is_published_but_not_by_a_run_that_stops(spark, table, c
         retrain_and_promote(*arguments)
     assert store.published().effects("item").count() == 3 and store.published().n == 9
 
-    assert_rows(retrain_and_promote(*arguments), [("current", 9, 1, 1, 2.0, False), ("retrained", 18, 1, 1, 1.0, True)])
-    assert store.published().n == 18 and len(list((tmp_path / "models").iterdir())) == 4
+    better = [("current", 9, 1, 1, 2.0, False), ("retrained", 18, 1, 1, 1.0, True)]
+    assert_rows(retrain_and_promote(*arguments), better)
+    assert store.published().n == 18 and len(list((tmp_path / "models").iterdir())) == 3
+
+    # A retry writes nothing, and so does not undo a rollback either.
+    for n_published in (18, 9):
+        written = set(tmp_path.rglob("*"))
+        assert_rows(retrain_and_promote(store, table(HISTORY[::-1]), *arguments[2:]), better)
+        assert set(tmp_path.rglob("*")) == written and store.published().n == n_published
+        store.promote(open_version(spark, f"{tmp_path}/models/v000001"))
 
 
 def test_an_experiment_is_served_under_its_own_values_and_never_from_an_earlier_model(spark, standard, tmp_path):
