@@ -29,7 +29,8 @@ from starfit.model.user_sums import UserSums, sum_by_user
 from starfit.operators import sweeps
 from starfit.operators.joins import lookup
 from starfit.operators.loess import Loess
-from starfit.operators.moments import moments_by, prefixed, shrunk_mean, sums_by
+from starfit.operators.moments import held_out_rmse, moments_by, prefixed, shrunk_mean, sums_by
+from starfit.operators.partitions import is_deterministic
 from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import RATING_COLUMNS
@@ -180,6 +181,12 @@ class ModelFit:
         """The held-out rows of :meth:`residuals`. They are picked in the scan, so no lookup carries the others."""
         return self._residuals(term, _HELD_OUT_ROWS)
 
+    def held_out_score(self) -> DataFrame:
+        """The number ``n`` of held-out rows and the full model's ``rmse`` on them, without another pass over them."""
+        smoothed = self._popularity_by_count.withColumnRenamed("n", "x")
+        moments = lookup(self.count_moments, smoothed, ["x"]).fillna(0.0, ["effect"])
+        return moments.agg(F.expr("coalesce(sum(held_n), 0) AS n"), held_out_rmse("effect").alias("rmse"))
+
     @cached_property
     def count_moments(self) -> DataFrame:
         """Moments of what the first five terms leave, by ``x``: the number of fitted rows of the rating's item."""
@@ -196,6 +203,10 @@ class ModelFit:
 
     @_once_per_term
     def _residuals(self, term: str, wanted: str) -> DataFrame:
+        # Spark pushes a filter down through lookups unless they are salted. Only then is a second chain of them needed.
+        if wanted != _ALL_ROWS and (every := self._tables.get(("_residuals", term, _ALL_ROWS))) is not None:
+            if is_deterministic(every):
+                return every.where(wanted)
         if term == "popularity":
             smoothed = self._popularity_by_count.selectExpr("n AS item_n", "effect AS b_popularity")
             rows = lookup(self._residuals("time", wanted), smoothed, ["item_n"], self._samples[term])

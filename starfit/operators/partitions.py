@@ -16,6 +16,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def is_deterministic(rows: DataFrame) -> bool:
+    """Whether nothing in the plan of ``rows`` depends on chance or on partitions, as the salt of a lookup does."""
+    return rows._jdf.queryExecution().analyzed().deterministic()
+
+
 def shuffle_width(rows: DataFrame) -> int:
     """The number of shuffle partitions that the session is sized for."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
