@@ -42,7 +42,7 @@ class Tables:
         rows = pd.DataFrame([row for row in self.raw if None not in row and 0.5 <= row[2] <= 5], columns=FIELDS)
         for name in ("title", "genres"):
             rows[name] = [self.movies.get(item, {}).get(name) for item in rows.item_id]
-        self.usable = rows
+        self._folder, self.usable = folder, rows
         self.dev, self.holdout = split(rows, 10, "holdout:1")
         self.train, self.validation = split(self.dev, 9, "validation:1")
 
@@ -60,24 +60,38 @@ class Tables:
 
     @cached_property
     def tuned_curves(self) -> dict[str, list[tuple]]:
-        """Each parameter's curve on top of the earlier choices. Genres are never shrunk, whatever their curve says."""
-        rows, curves = fit(self.train, self.validation, before="item"), {}
-        for name, (term, grid) in SWEEPS.items():
-            curves[name] = curve(grid, [held_out_error(with_term(rows, term, value)) for value in grid])
-            best = next(value for _, value, _, is_best in curves[name] if is_best)
-            rows = with_term(rows, term, 0 if term == "genre" else best)
-        return curves
+        return greedy_curves(self.train, self.validation)
 
     @cached_property
     def all_scores(self) -> pd.DataFrame:
-        """Every user with every rated item."""
-        rows = self.on_all
-        items = rows[["item_id", "title", "genres", "b_item", "b_genre"]].drop_duplicates("item_id")
-        likings = rows[["user_id", "genres", "b_user_genre"]].drop_duplicates(["user_id", "genres"])
-        pairs = rows[["user_id", "mu", "b_user"]].drop_duplicates("user_id").merge(items, how="cross")
-        pairs = pairs.merge(likings, how="left").fillna({"b_user_genre": 0})
-        pairs["baseline"] = pairs.mu + pairs.b_user + pairs.b_item + pairs.b_genre
-        return pairs.assign(personalized=pairs.baseline + pairs.b_user_genre)
+        return all_scores(self.on_all)
+
+    def other(self, name: str) -> list[dict]:
+        """The rows of another table of the folder."""
+        return pq.read_table(f"{self._folder}/{name}.parquet").to_pylist()
+
+
+def greedy_curves(train: pd.DataFrame, validation: pd.DataFrame) -> dict[str, list[tuple]]:
+    """Each parameter's curve on top of the earlier choices. Genres are never shrunk, whatever their curve says."""
+    rows, curves = fit(train, validation, before="item"), {}
+    for name, (term, grid) in SWEEPS.items():
+        curves[name] = curve(grid, [held_out_error(with_term(rows, term, value)) for value in grid])
+        rows = with_term(rows, term, 0 if term == "genre" else best_value(curves[name]))
+    return curves
+
+
+def best_value(points: list[tuple]) -> float:
+    return next(value for _, value, _, is_best in points if is_best)
+
+
+def all_scores(rows: pd.DataFrame) -> pd.DataFrame:
+    """Every user of a fit with every rated item."""
+    items = rows[["item_id", "title", "genres", "n_item", "b_item", "b_genre"]].drop_duplicates("item_id")
+    likings = rows[["user_id", "genres", "b_user_genre"]].drop_duplicates(["user_id", "genres"])
+    pairs = rows[["user_id", "mu", "b_user"]].drop_duplicates("user_id").merge(items, how="cross")
+    pairs = pairs.merge(likings, how="left").fillna({"b_user_genre": 0})
+    pairs["baseline"] = pairs.mu + pairs.b_user + pairs.b_item + pairs.b_genre
+    return pairs.assign(personalized=pairs.baseline + pairs.b_user_genre)
 
 
 def digests(rows: pd.DataFrame, salt: str) -> list[str]:

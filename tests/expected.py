@@ -85,8 +85,11 @@ def top_items(shrinkage: float, places: int, tables: Tables) -> pd.DataFrame:
     return ranked_items(shrinkage, tables)[:10].round(places)[["place", "item_id", "title", "n_item", "b_item"]]
 
 
-def top_tens(tables: Tables, personal: bool) -> pd.DataFrame:
-    pairs = tables.all_scores
+def without(pairs: pd.DataFrame, rated: pd.DataFrame) -> pd.DataFrame:
+    return pairs[~pairs.set_index(PAIR).index.isin(rated.set_index(PAIR).index)]
+
+
+def top_tens(pairs: pd.DataFrame, personal: bool) -> pd.DataFrame:
     score = pairs.b_item + pairs.b_genre + personal * pairs.b_user_genre
     return best_first(pairs, score, "item_id", by="user_id").query("place <= 10")
 
@@ -293,18 +296,72 @@ def fan_catalog_scores(tables):
 
 @exactly
 def personalization_overlap(tables):
-    common = top_tens(tables, personal=False).drop_duplicates("place").item_id.tolist()
-    lists = top_tens(tables, personal=True).groupby("user_id").item_id.agg(list)
+    common = top_tens(tables.all_scores, personal=False).drop_duplicates("place").item_id.tolist()
+    lists = top_tens(tables.all_scores, personal=True).groupby("user_id").item_id.agg(list)
     for n_shared, alike in lists.groupby(lists.map(lambda items: len(set(items) & set(common)))):
         yield n_shared, len(alike), alike.tolist().count(common)
 
 
 @exactly
 def recommendation_reach(tables):
-    for item, rows in top_tens(tables, personal=True).groupby("item_id"):
+    for item, rows in top_tens(tables.all_scores, personal=True).groupby("item_id"):
         yield item, rows.title.iloc[0], len(rows), sum(rows.place == 1), rows.place.mean()
 
 
+@exactly
+def recommend_named_users(tables):
+    named = {request["user_id"] for request in tables.other("score_requests")} - {None}
+    pairs = by_hand.all_scores(fit(tables.train))
+    for name in ("baseline", "personalized"):
+        lists = top_tens(pairs[pairs.user_id.isin(named)], name == "personalized").assign(name=name)
+        yield from lists[["user_id", "name", "place", "item_id", "title", name]].itertuples(index=False)
+    yield from ((user, "unknown", 0, None, None, None) for user in named - set(tables.train.user_id))
+
+
+@exactly
+def recommendation_hit_rate(tables):
+    liked = without(tables.holdout.query("rating >= 4"), tables.dev).groupby("user_id").item_id.agg(set)
+    pairs = without(by_hand.all_scores(fit(tables.dev)), tables.dev)
+    pairs = pairs[pairs.user_id.isin(liked.index)]
+    orders = {"baseline": top_tens(pairs, False), "personalized": top_tens(pairs, True)}
+    orders["most_rated"] = best_first(pairs, pairs.n_item, "item_id", by="user_id").query("place <= 10")
+
+    def gain(places: Iterable[int]) -> float:
+        return sum(1 / math.log2(place + 1) for place in places if place <= 10)
+
+    def measures(own: pd.DataFrame, items: set) -> list[float]:
+        hits = own.place[own.item_id.isin(items)]
+        return [len(hits), len(hits) / 10, len(hits) / len(items), gain(hits) / gain(range(1, len(items) + 1))]
+
+    for name, lists in orders.items():
+        rows = [measures(lists[lists.user_id == user], items) for user, items in liked.items()]
+        judged = pd.DataFrame(rows, columns=["hits", "precision", "recall", "ndcg"])
+        yield name, len(liked), judged.hits.sum(), *judged.mean()[1:]
+
+
+@exactly
+def seed_stability(tables):
+    splits = {seed: by_hand.split(tables.dev, 9, f"validation:{seed}") for seed in (1, 2, 3)}
+    curves = {1: tables.tuned_curves} | {seed: by_hand.greedy_curves(*splits[seed]) for seed in (2, 3)}
+    for seed, source in ((1, 1), (2, 2), (3, 3), (2, 1), (3, 1)):
+        rows, values = fit(*splits[seed], before="item"), [by_hand.best_value(one) for one in curves[source].values()]
+        for term, value in zip(by_hand.USUAL, values):
+            rows = with_term(rows, term, 0 if term == "genre" else value)
+        yield seed, source, *values, held_out_error(rows)
+
+
+@exactly
+def effect_significance(tables):
+    rows = tables.on_train.query("held_out")
+    errors, n_users = rows.rating - rows.mu, rows.user_id.nunique()
+    for step, term in enumerate(by_hand.USUAL, 1):
+        gains = errors**2 - (errors := errors - rows[f"b_{term}"]) ** 2
+        mean = gains.mean()
+        se = (gains - mean).groupby(rows.user_id).sum().std() * math.sqrt(n_users) / len(rows)
+        verdict = "unclear" if abs(mean) <= 1.96 * se + 1e-9 else "helps" if mean > 0 else "hurts"
+        yield step, term, len(rows), n_users, mean, se, verdict
+
+
 @exactly
 def tune_shared_lambda(tables):
     rows = fit(tables.train, tables.validation, before="item")
@@ -459,13 +516,40 @@ def latent_factor_predictions(found, tables):
     assert np.isfinite(found.prediction).all() and (found.prediction != found.baseline).any()
 
 
+def with_neighbor_pull(pairs: pd.DataFrame, fitted: pd.DataFrame) -> pd.DataFrame:
+    """Add ``n_used`` neighbors and their ``correction`` of the baseline."""
+    matrix = cells(fitted)
+    rated = matrix.stack().dropna().rename("value").rename_axis(["user_id", "neighbor_id"]).reset_index()
+    near = dense.neighbors(matrix, k=50, caution=25)
+    used = pairs[PAIR].drop_duplicates().merge(near).merge(rated).eval("pull = weight * value")
+    sums = used.groupby(PAIR).agg(n_used=("pull", "size"), pull=("pull", "sum"), weight=("weight", "sum"))
+    return pairs.join(sums, on=PAIR).fillna(0).eval("correction = pull / (weight + 0.25)")
+
+
 @roughly
 def neighbor_predictions(found, tables):
     assert_holdout_pairs(found, tables)
-    matrix = cells(tables.dev)
-    rated = matrix.stack().dropna().rename("value").rename_axis(["user_id", "neighbor_id"]).reset_index()
-    used = found.merge(dense.neighbors(matrix, k=50, caution=25)).merge(rated).eval("pull = weight * value")
-    sums = used.groupby(PAIR).agg(n=("pull", "size"), pull=("pull", "sum"), weight=("weight", "sum"))
-    found = found.join(sums, on=PAIR).fillna(0)
-    assert (found.n_neighbors == found.n).all()
-    np.testing.assert_allclose(found.prediction, found.baseline + found.pull / (found.weight + 0.25))
+    found = with_neighbor_pull(found, tables.dev)
+    assert (found.n_neighbors == found.n_used).all()
+    np.testing.assert_allclose(found.prediction, found.baseline + found.correction)
+
+
+@roughly
+def blend_models(found, tables):
+    for name, scored in (("validation", tables.on_train), ("holdout", tables.on_dev)):
+        rows = scored.query("held_out").eval("by_effects = rating - residual\nbaseline = mu + b_item + b_user")
+        moments = rows.groupby([*PAIR, "ts"])
+        expected = moments[["rating", "by_effects", "baseline"]].mean().assign(n=moments.size()).reset_index()
+        expected = with_neighbor_pull(expected, scored.query("not held_out")).eval("near = baseline + correction")
+        own = found[found.split_name == name].sort_values([*PAIR, "ts"])
+        assert own[[*PAIR, "ts", "n"]].to_numpy().tolist() == expected[[*PAIR, "ts", "n"]].to_numpy().tolist()
+        np.testing.assert_allclose(own[["actual", "by_effects"]], expected[["rating", "by_effects"]])
+        np.testing.assert_allclose(own.by_neighbors, expected.near)
+
+    (coefficients,) = np.unique(found[["intercept", "w_effects", "w_factors", "w_neighbors"]], axis=0)
+    inputs = found.assign(one=1.0)[["one", "by_effects", "by_factors", "by_neighbors"]].to_numpy()
+    np.testing.assert_allclose(found.prediction, inputs @ coefficients, atol=1e-6)
+    scale = np.sqrt(found.n * (found.split_name == "validation")).to_numpy()
+    best = np.linalg.lstsq(inputs * scale[:, None], found.actual * scale)[0]
+    own, least = (((scale * (inputs @ weights - found.actual)) ** 2).sum() for weights in (coefficients, best))
+    assert own <= least * (1 + 1e-6) + 1e-9
