@@ -23,7 +23,6 @@ from starfit.sources.scratch import release
 
 _NOT_IN_WORDS = r"[^\pL\pM\pN\x00-\x7F]+"
 _LONGEST_ENTRY_BYTES = 64
-_BYTES_COUNTED_AT_ONCE = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -55,11 +54,11 @@ def count_by_label(examples: DataFrame) -> DataFrame:
 
     def count_slices(batches):
         for batch in batches:
-            for rows in (batch[part] for part in text_slices(batch["text"], _BYTES_COUNTED_AT_ONCE)):
+            for rows in (batch[part] for part in text_slices(batch["text"])):
                 words = tokens(rows["text"])
                 coded = words.values.dictionary_encode()
-                once_each = np.unique(coded.indices.to_numpy() * np.int64(len(rows)) + words.owners())
-                codes, owners = np.divmod(once_each, len(rows))
+                pairs = np.sort(coded.indices.to_numpy() * np.int64(len(rows)) + words.owners())
+                codes, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(rows))
                 sighted = pa.table(rows.drop_columns("text").take(owners).append_column("code", pa.array(codes)))
                 grouped = sighted.group_by(["fold", "code"], use_threads=False)
                 sums = grouped.aggregate([("label", "count"), ("label", "sum")])
@@ -95,8 +94,10 @@ class LexiconReader:
 
     def log_odds(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of how much likelier each word is under label 1 than under label 0."""
-        stems, own = self._stems.find(pc.utf8_slice_codeunits(words, 0, self._stem_letters)), self._words.find(words)
-        return np.where(own >= 0, self._of_word[own], self._of_stem[stems])
+        coded = words.dictionary_encode()
+        own = self._words.find(coded.dictionary)
+        stems = self._stems.find(pc.utf8_slice_codeunits(coded.dictionary, 0, self._stem_letters))
+        return np.where(own >= 0, self._of_word[own], self._of_stem[stems])[coded.indices.to_numpy()]
 
 
 def learn_lexicon(counts: DataFrame, settings: LexiconSettings = LexiconSettings()) -> Lexicon:
