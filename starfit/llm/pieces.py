@@ -24,7 +24,7 @@ from sentencepiece import SentencePieceProcessor
 
 from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, spare_name, store, text_of
 from starfit.llm.vocabulary import MAX_FREQUENT_WORDS, WordIndex, count_words, most_frequent
-from starfit.llm.words import Words, bounds_of, bytes_of, lists, strings_from, text_slices
+from starfit.llm.words import Words, bounds_of, bytes_of, lists, slices_by_size, strings_from, text_slices
 from starfit.sources.scratch import release
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -34,6 +34,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # overrides the model's own, so that chunks of a text that is already normalized are segmented as they stand.
 _NO_NORMALIZING = bytes.fromhex("1a06 1200 1800 2000")
 _IDS = pa.list_(pa.int32())
+_CHUNKS_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -67,13 +68,17 @@ def model_digest(path: str | None = None) -> str:
     return hashlib.sha256(_read_model(path)).hexdigest()
 
 
-def encode(docs: DataFrame, model: PieceModel, max_broadcast: int = MAX_FREQUENT_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, max_broadcast: int = MAX_FREQUENT_WORDS, decoding: bool = False
+) -> DataFrame:
     """Add ``ids``: what SentencePiece gives for each whole ``text``, without sampling and without begin or end ids.
 
     An empty or null text has no ids. Each row gets the ids of its own text, even if its ``doc_id`` is null or repeated,
     so repeated rows get the same ids. An input column ``ids`` is replaced, and an empty table gives an empty one.
 
     :param max_broadcast: the most chunks whose ids are broadcast. The result is the same for any value.
+    :param decoding: also add, or replace, ``decoded``. It is what :func:`decode` gives for the ids, without the cost
+        of passing them to Python again.
     """
     counts = store(count_chunks(docs, model))
     table = segment(most_frequent(counts, max_broadcast).select("word"), model).toArrow()
@@ -83,7 +88,8 @@ def encode(docs: DataFrame, model: PieceModel, max_broadcast: int = MAX_FREQUENT
     places = spare_name(docs)
     placed = docs.withColumn(places, _places(model, frequent, text_of(docs)))
     joined = attach(placed, _ids_of_rare_chunks(docs, model, frequent))
-    return joined.withColumn("ids", _assembled(frequent, joined[places], joined["ids"])).drop(places)
+    found = _assembled(frequent, joined[places], joined["ids"], model if decoding else None)
+    return joined.withColumns({name: found[name] for name in ("ids", "decoded")[: 1 + decoding]}).drop(places)
 
 
 def count_chunks(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -107,15 +113,17 @@ def segment(chunks: DataFrame, model: PieceModel) -> DataFrame:
 def decode(ids: Column, model: PieceModel) -> Column:
     """The text that SentencePiece gives for an array of ids. Null ids are skipped, and no ids give an empty text."""
 
-    # With no expression between them, Spark runs this in the same Python process as the last step of encode.
     def decode_batch(batch: pa.Array) -> pa.Array:
-        processor = model.processor()
-        rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in batch)
-        return pa.array((processor.decode(row) if row else "" for row in rows), pa.string(), size=len(batch))
+        return _decoded(model.processor(), batch)
 
     return F.arrow_udf(decode_batch, "string")(ids)
 
 
+def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
+    rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
+    return pa.array((processor.decode(row) if row else "" for row in rows), pa.string(), size=len(ids))
+
+
 def _read_model(path: str | None) -> bytes:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes()
 
@@ -178,16 +186,24 @@ def _places(model: PieceModel, frequent: Broadcast, text: Column) -> Column:
     return F.arrow_udf(find_places, "array<int>")(text)
 
 
-def _assembled(frequent: Broadcast, places: Column, rare: Column) -> Column:
+def _assembled(frequent: Broadcast, places: Column, rare: Column, decoder: PieceModel | None) -> Column:
     """The ids of a text, from the broadcast ids of its frequent chunks and the joined ids of its ``rare`` ones."""
 
-    def assemble(by_text: pa.Array, flat: pa.Array, sizes: pa.Array) -> pa.Array:
-        known = frequent.value["ids"].cast(_IDS)
-        joined = lists(bounds_of(sizes.flatten().to_numpy()), flat.flatten())
-        rows = by_text.flatten().to_numpy().copy()
-        rows[rows < 0] = len(known) + np.arange(len(joined))
-        by_chunk = pa.concat_arrays([*known.chunks, joined]).take(rows)
-        return lists(by_chunk.offsets.to_numpy()[bounds_of(by_text.value_lengths().to_numpy())], by_chunk.values)
+    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        known, processor = frequent.value["ids"].cast(_IDS).combine_chunks(), decoder and decoder.processor()
+        for columns in batches:
+            for part in slices_by_size(columns[0].value_lengths().to_numpy(), _CHUNKS_AT_ONCE):
+                ids = _ids_by_text(known, *(column[part] for column in columns))
+                decoded = _decoded(processor, ids) if decoder else pa.nulls(len(ids), pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
     flat, sizes = (F.coalesce(rare[name], F.array()) for name in ("flat", "sizes"))
-    return F.arrow_udf(assemble, "array<int>")(places, flat, sizes)
+    return F.arrow_udf(assemble, "ids array<int>, decoded string")(places, flat, sizes)
+
+
+def _ids_by_text(known: pa.ListArray, places: pa.ListArray, flat: pa.ListArray, sizes: pa.ListArray) -> pa.ListArray:
+    joined = lists(bounds_of(sizes.flatten().to_numpy()), flat.flatten())
+    rows = places.flatten().to_numpy().copy()
+    rows[rows < 0] = len(known) + np.arange(len(joined))
+    by_chunk = pa.concat_arrays([known, joined]).take(rows)
+    return lists(by_chunk.offsets.to_numpy()[bounds_of(places.value_lengths().to_numpy())], by_chunk.values)

@@ -16,7 +16,7 @@ from starfit.llm.html_text import extract_main_text
 from starfit.llm.line_crf import LineCrf, fit_line_crf
 from starfit.llm.line_frequency import remove_frequent_lines
 from starfit.llm.periodic_runs import collapse_runs, most_repeated
-from starfit.llm.pieces import PieceModel, decode, encode
+from starfit.llm.pieces import PieceModel, encode
 from starfit.llm.prefix_trie import build_prefix_trie
 from starfit.llm.sharding import write_shards
 from starfit.llm.simhash import group_near_duplicates
@@ -183,11 +183,11 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of the text that they decode to, and the ``ids``."""
-    return encode(docs, model).select(
+    return encode(docs, model, decoding=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
-        sha256(decode(F.col("ids"), model)).alias("decoded_sha256"),
+        sha256(F.col("decoded")).alias("decoded_sha256"),
         "ids",
     )
 

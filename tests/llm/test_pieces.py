@@ -32,11 +32,12 @@ def results(spark, model):
         usual=lambda: round_trip(DOCS),
         few_broadcast=lambda: round_trip(DOCS, 20),
         none_broadcast=lambda: round_trip(DOCS, 0),
+        in_one_step=lambda: records(encode(spread(spark, DOCS).selectExpr("*", "0 AS decoded"), model, decoding=True)),
         empty=lambda: round_trip([]),
     )
 
 
-@pytest.mark.parametrize("route", ["usual", "few_broadcast", "none_broadcast"])
+@pytest.mark.parametrize("route", ["usual", "few_broadcast", "none_broadcast", "in_one_step"])
 def test_ids_and_decoded_texts_are_those_of_the_library(results, model, route):
     library = model.processor()
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text, _ in DOCS]
