@@ -41,6 +41,7 @@ _TAIL_SHARE, _FEWEST_IN_TAIL = 0.02, 200
 _IMAGINED_SEGMENTS = 10
 # Where most of the tail is one word, its scores are tied, and would suggest that nothing can ever score higher.
 _STEEPEST_DECAY = 2.0
+_LARGEST_EXPONENT = 500
 _USUAL_CURVE = (-4.0, 2.0)
 
 
@@ -84,9 +85,10 @@ class ExtremeValueLaw:
         n_tail = min(n_segments, max(_FEWEST_IN_TAIL, _TAIL_SHARE * n_segments))
         share = n_tail / max(n_segments, 1)
         scores = scans.select(F.explode("segments.score").alias("score"))
-        threshold, median = scores.agg(F.percentile("score", [1 - share, 1 - share / 2])).first()[0] or (0, 0)
+        lowest, median = scores.agg(F.percentile("score", [1 - share, 1 - share / 2])).first()[0] or (0, 0)
+        threshold = lowest if n_tail < n_segments else 0
         mean_excess = (n_tail * (median - threshold) / math.log(2) + _IMAGINED_SEGMENTS) / (n_tail + _IMAGINED_SEGMENTS)
-        decay = min(1 / mean_excess, _STEEPEST_DECAY)
+        decay = min(1 / mean_excess, _STEEPEST_DECAY, _LARGEST_EXPONENT / max(threshold, 1))
         return cls((n_tail + 1) / (n_words + 1) * math.exp(decay * threshold), decay)
 
     def surprise(self, score: Column, n_words: Column) -> Column:
