@@ -1,6 +1,7 @@
 """Main text extraction on pages of many layouts. The pages and their reader comments are made up for the tests."""
 
 import math
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -204,6 +205,16 @@ def test_ratios_smoothing_and_threshold_are_those_of_plain_loops(spark, min_scor
         assert record["text"] == main_text_by_hand(record["html"] or "", min_score)
 
 
+def test_tag_soup_is_read_without_a_crash_and_as_by_plain_loops(spark):
+    tags = "a article b body br div form h1 h2 header ins li main nav p script section span table td tr".split()
+    names = ["", "", " href=x", " class=ad", ' class="post comments"', " hidden"]
+    pieces = [f"<{tag}{name}>" for tag in tags for name in names] + [f"</{tag}>" for tag in tags] * 4
+    pieces += ["x", NOTE, " ", "&amp;", "&#xD800;", "<", "<![", "</>"] * 15
+    soups = ["".join(random.Random(number).choices(pieces, k=number % 70)) for number in range(1500)]
+    for record in records(extract_main_text(spread(spark, [(1, None, soup, 0) for soup in soups], SCHEMA), 0.4501)):
+        assert record["text"] == main_text_by_hand(record["html"], 0.4501)
+
+
 def test_pages_are_parsed_once_and_not_shuffled(table):
     plan = physical_plan(extract_main_text(table([(1, None, "x", 0)], SCHEMA)))
     assert plan.count("parse(") == 1 and "Exchange" not in plan
