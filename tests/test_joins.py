@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.operators.joins import lookup, mark_known
+from starfit.operators import joins
+from starfit.operators.joins import hashed_or_merged, lookup, mark_known
 from starfit.operators.partitions import estimated_bytes, explode_range
 from starfit.sources.scratch import materialize
 from tests.support import assert_rows, physical_plan
@@ -52,3 +53,9 @@ def test_one_long_range_is_whole_and_spread(table):
     summary = rows.groupBy("n").agg(F.count("*"), F.count_distinct("step"), F.min("step"), F.max("step"))
     assert_rows(summary, [(200_000, 200_000, 200_000, 1, 200_000), (2, 2, 2, 1, 2)])
     assert largest_task_share(rows) < 0.5
+
+
+@pytest.mark.parametrize("share, join", [(1 << 20, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_growing_table_is_hashed_only_while_a_tasks_share_is_small(spark, monkeypatch, share, join):
+    monkeypatch.setattr(joins, "_LARGEST_HASHED_SHARE", share)
+    assert join in physical_plan(spark.range(100).join(hashed_or_merged(spark.range(100)), "id", "left"))

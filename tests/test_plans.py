@@ -15,8 +15,8 @@ from starfit.model.rating_model import RatingModel, Scorer
 from starfit.plans.training import load_run, train_and_evaluate
 from starfit.plans.tuning import TuningRun
 from starfit.sources.snapshots import MANIFEST, open_latest
-from starfit.sources.tables import REQUESTS_SCHEMA, read_movies, read_usable_ratings
-from tests.small_tables import write_parquet
+from starfit.sources.tables import FEED_SCHEMA, REQUESTS_SCHEMA, read_movies, read_usable_ratings
+from tests.small_tables import message, write_parquet
 from tests.support import assert_rows
 
 
@@ -150,6 +150,14 @@ def test_batch_and_streaming_predictions_agree(spark, run, tmp_path):
     assert_rows(open_latest(spark, f"{tmp_path}/stream/table").table("rows").select(*batch.columns), batch.collect())
 
 
+def test_a_newcomer_in_the_feed_gets_ten_other_items_from_the_runs_model(spark, run, tmp_path):
+    item = open_latest(spark, f"{run}/dataset").table("holdout").first().item_id
+    write_parquet(tmp_path / "inbox" / "0.parquet", [message(1, -1, item, 5.0, 0)], FEED_SCHEMA)
+    main(["stream", "recommendations", f"{tmp_path}/inbox", f"{tmp_path}/stream", "--run", str(run)])
+    (listed,) = open_latest(spark, f"{tmp_path}/stream/table").table("rows").collect()
+    assert listed.is_newcomer and len({entry.item_id for entry in listed["items"]} - {item}) == 10
+
+
 def test_a_query_can_be_run_by_name(spark, standard, capsys):
     main(["query", "rating_histogram", standard])
     assert "bin_index" in capsys.readouterr().out
