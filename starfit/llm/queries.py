@@ -1,8 +1,9 @@
 """Ready-made queries that apply each corpus operator, with its usual settings, to a whole table.
 
-Every query is a function of ``(spark, data_dir)`` and returns one row per document or page. Where an operator's
-output is bulky, the query returns a SHA-256 digest of it, which is enough to compare two runs. A ``..._SQL`` constant
-states a result in DuckDB's dialect, with no regard for scale; only the tests run it.
+Every query is a function of ``(spark, data_dir)`` and returns one row per document or page; the ``describe_``
+functions do the same for a table that they are given. Where an operator's output is bulky, the result has a SHA-256
+digest of it, which is enough to compare two runs. A ``..._SQL`` constant states a result in DuckDB's dialect, with no
+regard for scale; only the tests run it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
