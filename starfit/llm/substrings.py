@@ -4,10 +4,10 @@ A window of words can be in two documents only if all its shorter windows are. T
 windows, keeps the *passages* in which every window also occurs in another document, and examines windows of twice
 the length in those passages alone. It ends at the full length, or as soon as no passage survives.
 
-There is a window for nearly every word, so they travel packed. Passages are stored in blocks of a few megabytes.
-At each level a block sends each of its distinct windows, as a hash, to a bucket; the bucket answers which of them
-other blocks have; and the block is narrowed to the passages that survive. A window that fills a third of the corpus
-is still sent only once per block.
+No text is ever shuffled. The documents are packed into blocks that stay where they are. At each level a block sends
+each of its distinct windows, as a hash, through an :mod:`starfit.llm.exchange`; it learns which of them other blocks
+have; and it is narrowed to the passages that survive. A window that fills a third of the corpus is still sent only
+once per block.
 """
 
 import math
@@ -20,19 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.expressions import merged_spans, n_covered, span, without_spans
-from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, store, text_of
-from starfit.llm.words import (
-    Words,
-    bounds_of,
-    is_repeated,
-    lists,
-    mix,
-    ranges,
-    text_slices,
-    window_hashes,
-    word_hashes,
-)
+from starfit.llm.exchange import MOST_DIRECT_BUCKETS, PARCEL_SCHEMA, Exchange, exchange_parcels, found_places
+from starfit.llm.expressions import SPANS_TYPE, merged_spans, n_covered, span, without_spans
+from starfit.llm.packing import PackedDocuments, join_blocks, pack
+from starfit.llm.tables import store_bucketed
+from starfit.llm.words import Words, bounds_of, is_repeated, lists, ranges, window_hashes, word_hashes
 from starfit.operators.partitions import shuffle_width
 from starfit.sources.scratch import release
 
@@ -40,42 +32,48 @@ WINDOW = 50
 SHORTEST_WINDOW = 10
 BLOCK_BYTES = 4 << 20
 
-_WINDOWS_PER_BUCKET = 1 << 20
+_TEXT_BYTES_PER_BUCKET = 6 << 20
 _BUCKETS_PER_TASK = 4
-_PASSAGE_FIELDS = ("row", "start", "n_words", "text")
-_BLOCK_SCHEMA = f"passages array<struct<row: {ROW_KEY_TYPE}, start: long, n_words: long, text: string>>"
-_QUESTION_SCHEMA = "bucket long, block long, first long, hashes array<int>, proofs array<long>"
+# Each passage has an element of doc_ids and of texts. Each document of the block has a list of its passages' spans.
+_PASSAGES_SCHEMA = f"block long, n_bytes long, doc_ids array<long>, texts array<string>, spans array<{SPANS_TYPE}>"
+_HINT = np.dtype("<u4")
+_PROOF = np.dtype([("high", "<u8"), ("low", "<u8"), ("doc_id", "<i8")])
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = WINDOW, shortest_window: int = SHORTEST_WINDOW, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    window: int = WINDOW,
+    shortest_window: int = SHORTEST_WINDOW,
+    block_bytes: int = BLOCK_BYTES,
+    most_direct_buckets: int = MOST_DIRECT_BUCKETS,
 ) -> DataFrame:
     """Remove every word in a run of ``window`` words that a document with a smaller ``doc_id`` has as well.
 
     Words are separated by ASCII white space and compared unchanged. Runs are judged on the input, not on what is
-    left, and are equal if their 128-bit hashes are. Adds ``removed_spans``, ``n_removed`` (the words in them) and
-    ``clean_text``, in which the other words keep their white space.
+    left, and are equal if two independent 64-bit hashes of them are. Adds ``removed_spans``, ``n_removed`` (the words
+    in them) and ``clean_text``, in which the other words keep their white space.
 
     A null text stays null, and a text shorter than the window stays whole. No document removes from itself or from
     a row with an equal id, so repeats of a row get the same result. A row with a null id neither loses nor removes.
+    Input columns with the added names are replaced, and an empty table gives an empty one.
 
     :param shortest_window: the window is halved while it stays this long, and the search starts there.
-    :param block_bytes: the text that one task holds at a time. Neither of the two changes the result.
+    :param block_bytes: the text that one task holds at a time.
+    :param most_direct_buckets: beyond so many buckets, hashes travel in two hops. None of the three changes the result.
     """
-    texts = docs.where(docs["doc_id"].isNotNull()).select(row_key(docs), text_of(docs))
-    blocks = _numbered(texts.mapInArrow(lambda batches: _whole_texts(batches, block_bytes), _BLOCK_SCHEMA))
-    for length in window_lengths(window, shortest_window):
-        n_words = blocks.selectExpr("explode(passages.n_words) AS n").agg(F.sum("n")).first()[0]
-        if not n_words:
+    lengths, packed = window_lengths(window, shortest_window), pack(docs, block_bytes)
+    passages, stored = _whole_texts(packed), []
+    for length in lengths:
+        if not (n_bytes := passages.agg(F.sum("n_bytes")).first()[0]):
             break
-        n_buckets = max(math.ceil(n_words / _WINDOWS_PER_BUCKET), _BUCKETS_PER_TASK * shuffle_width(docs))
-        wider, blocks = blocks, _narrow(blocks, _Level(length, window, n_buckets))
-        release(wider)
-
-    removed = span(F.col("start"), F.col("start") + F.col("n_words"))
-    spans = store(blocks.select(F.inline("passages")).groupBy("row").agg(F.collect_set(removed).alias("removed_spans")))
-    release(blocks)
-    marked = attach(docs, spans).withColumn("removed_spans", merged_spans(F.col("removed_spans")))
+        n_buckets = max(math.ceil(n_bytes / _TEXT_BYTES_PER_BUCKET), _BUCKETS_PER_TASK * shuffle_width(docs))
+        exchange = Exchange.among(n_buckets, _PROOF if length == window else _HINT, most_direct_buckets)
+        passages = _narrow(passages, _Level(length, window, exchange))
+        release(*stored)
+        stored = [passages]
+
+    marked = packed.unpack(passages.selectExpr("block", "spans AS removed_spans"))
+    marked = marked.withColumn("removed_spans", merged_spans(marked["removed_spans"]))
     spans = marked["removed_spans"]
     return marked.withColumns({"n_removed": n_covered(spans), "clean_text": without_spans(marked["text"], spans)})
 
@@ -88,132 +86,116 @@ def window_lengths(window: int, shortest: int) -> list[int]:
     return [*window_lengths(half, shortest), window] if shortest <= half < window else [window]
 
 
-def _numbered(blocks: DataFrame) -> DataFrame:
-    return store(blocks.withColumn("block", F.monotonically_increasing_id()))
-
-
-def _block(rows: pa.Array, starts: np.ndarray, n_words: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-    passages = pa.StructArray.from_arrays([rows, starts, n_words, texts], _PASSAGE_FIELDS)
-    return pa.record_batch([lists([0, len(passages)], passages)], ["passages"])
-
-
-def _whole_texts(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Blocks in which each text is one passage. The passages of a block are always in the order of their ids."""
-    for batch in batches:
-        for part in text_slices(batch["text"], block_bytes):
-            rows, texts = batch[part].take(pc.sort_indices(batch["row"][part].field("doc_id"))).columns
-            yield _block(rows, np.zeros(len(rows), np.int64), Words.split(texts).counts(), texts)
+def _whole_texts(packed: PackedDocuments) -> DataFrame:
+    """The blocks with each text as one passage. Only the start of a span is read, so its end need not be counted."""
+    texts = packed.column("text").alias("texts")
+    spans = F.array_repeat(F.array(span(F.lit(0), F.lit(None))), F.size(texts)).alias("spans")
+    doc_ids = packed.column("doc_id").cast("array<long>").alias("doc_ids")
+    return packed.blocks.select("block", "n_bytes", doc_ids, texts, spans)
 
 
 class _Windows:
     """The windows of one length in a block.
 
-    ``starts`` holds the first word of each window and ``groups`` its place among the sorted distinct ``hashes``.
-    ``firsts`` holds the earliest window with each hash, and ``is_later`` marks windows in a later document than that.
+    ``starts`` holds the first word of each window, ``owners`` its passage and ``groups`` its place among the distinct
+    windows. For those, ``hashes`` has an array per seed, sorted by the first, and ``first_ids`` the smallest
+    ``doc_id``. ``is_later`` marks the windows in a later document than that.
     """
 
-    def __init__(self, passages: pa.StructArray, length: int):
-        self.words = Words.split(passages.field("text"))
-        self.word_hashes = word_hashes(self.words.values)
+    def __init__(self, block: pa.RecordBatch, length: int, n_seeds: int):
+        doc_ids, texts = block["doc_ids"].flatten(), block["texts"].flatten()
+        if doc_ids.null_count or texts.null_count:
+            with_an_id = pa.array(np.arange(len(texts)), mask=np.array(doc_ids.is_null()))
+            doc_ids, texts = doc_ids.fill_null(0), texts.take(with_an_id).fill_null("")
+        self.words = Words.split(texts)
         self.starts = self.words.window_starts(length)
         self.owners = self.words.owners()[self.starts]
-        self.doc_ids = passages.field("row").field("doc_id").to_numpy()[self.owners]
-        self.hashes, self.groups = np.unique(window_hashes(self.word_hashes, length)[self.starts], return_inverse=True)
-        self.firsts = np.full(len(self.hashes), len(self.starts))
-        np.minimum.at(self.firsts, self.groups, np.arange(len(self.starts)))
-        self.is_later = self.doc_ids > self.doc_ids[self.firsts][self.groups]
+        hashes = [window_hashes(word_hashes(self.words.values, seed), length)[self.starts] for seed in range(n_seeds)]
+        # If windows collide in the first hash, one may be listed twice. Its bucket still brings both together.
+        order = np.argsort(hashes[0])
+        firsts = _changes(order, hashes)
+        self.hashes, self.groups = [half[order[firsts]] for half in hashes], _group_of_each(order, firsts)
+        own_ids = doc_ids.to_numpy()[self.owners]
+        self.first_ids = np.minimum.reduceat(own_ids[order], firsts)
+        self.is_later = own_ids > self.first_ids[self.groups]
 
 
 @dataclass(frozen=True)
 class _Level:
     """One length of the search.
 
-    Below the full ``window`` a window survives if any other document has it, and 32 bits of its hash are enough,
-    since a false match only keeps a candidate. At the full length it survives if an earlier document has it, so it
-    is sent with a *proof*: both halves of its 128-bit hash, and the smallest id that its block has for it.
+    Below the full ``window`` a window survives if any other document has it. Within its bucket, a *hint* of 32 bits
+    is then enough, since a false match only keeps a candidate. At the full length it survives if an earlier document
+    has it, so it is sent with a *proof*: both of its hashes, and the smallest id that its block has for it.
     """
 
     length: int
     window: int
-    n_buckets: int
+    exchange: Exchange
 
     @property
     def is_last(self) -> bool:
         return self.length == self.window
 
     def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row per block and bucket. Buckets are ranges of hashes, so a row lists the hashes from ``first`` on."""
-        for block in _one_by_one(batches):
-            windows = _Windows(block["passages"].flatten(), self.length)
-            bucket_of_hash = (windows.hashes >> np.uint64(32)) * np.uint64(self.n_buckets) >> np.uint64(32)
-            buckets, firsts = np.unique(bucket_of_hash.view(np.int64), return_index=True)
-            bounds = np.append(firsts, len(windows.hashes))
-            proofs = self._proofs(windows) if self.is_last else np.empty((len(windows.hashes), 0), np.int64)
-            yield pa.record_batch(
-                {
-                    "bucket": buckets,
-                    "block": pa.repeat(block["block"][0], len(buckets)),
-                    "first": firsts,
-                    "hashes": lists(bounds, windows.hashes.astype(np.int32)),
-                    "proofs": lists(proofs.shape[1] * bounds, proofs.ravel()),
-                }
-            )
-
-    def _proofs(self, windows: _Windows) -> np.ndarray:
-        second_half = window_hashes(mix(windows.word_hashes, 1), self.length)[windows.starts[windows.firsts]]
-        halves = (half.view(np.int64) for half in (windows.hashes, second_half))
-        return np.column_stack([*halves, windows.doc_ids[windows.firsts]])
-
-    def answer(self, questions: pa.Table) -> pa.Table:
-        """For each block that asked this bucket, the places of those of its hashes that survive."""
-        if self.is_last:
-            found = _has_earlier(*pc.list_flatten(questions["proofs"]).to_numpy().reshape(-1, 3).T)
-        else:
-            found = is_repeated(pc.list_flatten(questions["hashes"]).to_numpy())
-        sizes = pc.list_value_length(questions["hashes"]).to_numpy()
-        places = ranges(questions["first"].to_numpy(), sizes)[found].astype(np.int32)
-        bounds = bounds_of(found)[bounds_of(sizes)]
-        return pa.table({"block": questions["block"], "found": lists(bounds, places)}).filter(np.diff(bounds) > 0)
+        """The parcels of each block."""
+        for block, windows in self._with_windows(batches):
+            if self.is_last:
+                records = np.rec.fromarrays([*windows.hashes, windows.first_ids], _PROOF)
+            else:
+                records = windows.hashes[0].astype(_HINT)
+            yield self.exchange.parcels(block["block"][0].as_py(), windows.hashes[0], records)
+
+    def judge(self, records: np.ndarray) -> np.ndarray:
+        """Which records of a bucket survive."""
+        if not self.is_last:
+            return is_repeated(records)
+        halves, doc_ids = [records["high"], records["low"]], records["doc_id"]
+        order = np.lexsort(halves)
+        firsts = _changes(order, halves)
+        return doc_ids > np.minimum.reduceat(doc_ids[order], firsts)[_group_of_each(order, firsts)]
 
     def keep_survivors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each answered block, cut down to its runs of surviving windows. A block without any is left out."""
-        for block in _one_by_one(batches):
-            passages = block["passages"].flatten()
-            windows = _Windows(passages, self.length)
-            is_found = np.zeros(len(windows.hashes), bool)
-            is_found[block["found"].flatten().to_numpy()] = True
+        for block, windows in self._with_windows(batches):
+            is_found = np.zeros(len(windows.first_ids), bool)
+            is_found[found_places(block["found"])] = True
             if not self.is_last:
                 is_found[windows.groups[windows.is_later]] = True
             survives = is_found[windows.groups] | windows.is_later
             owners, starts, n_windows = _runs(windows.owners[survives], windows.starts[survives])
+            n_words = n_windows + self.length - 1
+            if (long_enough := n_words >= self.window).any():
+                yield _cut(block, windows.words, owners[long_enough], starts[long_enough], n_words[long_enough])
 
-            long_enough = n_windows + self.length > self.window
-            if long_enough.any():
-                owners, starts, n_words = owners[long_enough], starts[long_enough], n_windows[long_enough]
-                n_words += self.length - 1
-                words = lists(bounds_of(n_words), windows.words.values.take(ranges(starts, n_words)))
-                in_document = passages.field("start").to_numpy()[owners] + starts - windows.words.bounds[owners]
-                texts = pc.binary_join(words, pa.scalar(" ", words.type.value_type))
-                yield _block(passages.field("row").take(owners), in_document, n_words, texts)
+    def _with_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Windows]]:
+        blocks = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+        return ((block, _Windows(block, self.length, 1 + self.is_last)) for block in blocks)
 
 
-def _narrow(blocks: DataFrame, level: _Level) -> DataFrame:
+def _narrow(passages: DataFrame, level: _Level) -> DataFrame:
     """The blocks of the passages that consist of surviving windows and are at least as long as the full window."""
-    answers = store(
-        blocks.mapInArrow(level.ask, _QUESTION_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(lambda questions: level.answer(questions), "block long, found array<int>")
-        .groupBy("block")
-        .agg(F.flatten(F.collect_list("found")).alias("found"))
-    )
-    answered = blocks.join(answers.hint("shuffle_hash"), "block", "left")
-    narrowed = _numbered(answered.mapInArrow(level.keep_survivors, _BLOCK_SCHEMA))
+    parcels = passages.select("block", "doc_ids", "texts").mapInArrow(level.ask, PARCEL_SCHEMA)
+    answers = exchange_parcels(parcels, level.exchange, level.judge)
+    survivors = join_blocks(passages, answers).mapInArrow(level.keep_survivors, _PASSAGES_SCHEMA)
+    narrowed = store_bucketed(survivors.drop("texts") if level.is_last else survivors, "block")
     release(answers)
     return narrowed
 
 
-def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
+def _changes(order: np.ndarray, keys: list[np.ndarray]) -> np.ndarray:
+    """The places in an order of the rows where a new combination of the ``keys`` starts."""
+    opens = np.zeros(len(order), bool)
+    opens[:1] = True
+    for key in keys:
+        opens[1:] |= np.diff(key[order]) != 0
+    return np.flatnonzero(opens)
+
+
+def _group_of_each(order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    groups = np.empty_like(order)
+    groups[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+    return groups
 
 
 def _runs(owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,10 +204,20 @@ def _runs(owners: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return owners[opens], starts[opens], np.diff(opens, append=len(starts))
 
 
-def _has_earlier(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """Whether each hash also comes with a smaller id."""
-    order = np.lexsort([doc_ids, low, high])
-    opens = np.append(True, (np.diff(high[order]) != 0) | (np.diff(low[order]) != 0))
-    smallest = np.empty_like(doc_ids)
-    smallest[order] = doc_ids[order][opens][np.cumsum(opens) - 1]
-    return doc_ids > smallest
+def _cut(
+    block: pa.RecordBatch, words: Words, owners: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> pa.RecordBatch:
+    """The block whose passages are ``sizes`` words from ``starts`` on, within the passages ``owners`` of this one."""
+    spans = block["spans"].flatten()
+    documents = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())[owners]
+    firsts = spans.flatten().field("start").to_numpy()[owners] + starts - words.bounds[owners]
+    narrower = pa.StructArray.from_arrays(np.array([firsts, firsts + sizes], np.int32), ["start", "end"])
+    kept = lists(bounds_of(sizes), words.values.take(ranges(starts, sizes)))
+    texts = pc.binary_join(kept, pa.scalar(" ", kept.type.value_type))
+    arrays = {
+        "doc_ids": block["doc_ids"].flatten().take(owners),
+        "texts": texts,
+        "spans": lists(bounds_of(np.bincount(documents)), narrower),
+    }
+    whole = {name: lists([0, len(array)], array) for name, array in arrays.items()}
+    return pa.record_batch({"block": block["block"], "n_bytes": [texts.nbytes], **whole})

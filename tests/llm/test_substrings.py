@@ -1,12 +1,17 @@
 """Level-wise removal of repeated passages, against a dictionary of all windows."""
 
+import datetime
 import random
+import re
 
+import numpy as np
 import pytest
 
-from starfit.llm import substrings
+from starfit.llm import substrings, tables
+from starfit.llm.exchange import Exchange
 from starfit.llm.substrings import remove_repeated_passages, window_lengths
 from tests.llm.corpora import assert_same, odd_documents, records, side_by_side, some_words, spread, words_in
+from tests.support import physical_plan
 
 SOURCE = some_words("source", 120)
 DOCS = [
@@ -50,6 +55,8 @@ def results(spark):
         usual=lambda: remove(DOCS),
         tiny_blocks=lambda: remove(DOCS, 50, 10, 1),
         noise=lambda: remove(NOISE, 11, 2, 300),
+        two_hops=lambda: remove(DOCS, 50, 10, 1, 1),
+        noise_in_two_hops=lambda: remove(NOISE, 11, 6, 300, 1),
         single_words=lambda: remove(NOISE[:9], 1),
         empty=lambda: remove([]),
     )
@@ -57,7 +64,11 @@ def results(spark):
 
 @pytest.mark.parametrize(
     "name, docs, window",
-    [("usual", DOCS, 50), ("tiny_blocks", DOCS, 50), ("noise", NOISE, 11), ("single_words", NOISE[:9], 1)],
+    [
+        *((name, DOCS, 50) for name in ("usual", "tiny_blocks", "two_hops")),
+        *((name, NOISE, 11) for name in ("noise", "noise_in_two_hops")),
+        ("single_words", NOISE[:9], 1),
+    ],
 )
 def test_the_same_words_go_as_with_a_dictionary_of_all_windows(results, name, docs, window):
     for record in results[name]:
@@ -81,5 +92,33 @@ def test_the_length_doubles_until_nothing_survives(spark, monkeypatch):
     assert lengths == [13]
 
 
+def test_only_hashes_and_answers_are_shuffled(spark, monkeypatch):
+    def recording(rows, *layout):
+        plans.append(physical_plan(rows))
+        return store(rows, *layout)
+
+    plans, store = [], tables.materialize_bucketed
+    monkeypatch.setattr(tables, "materialize_bucketed", recording)
+    docs = spark.range(9, numPartitions=3).selectExpr("id AS doc_id", f"'{' '.join(SOURCE)}' AS text")
+    plans.append(physical_plan(remove_repeated_passages(docs)))
+    keys = [re.findall(r"Exchange .*?(\w+)#", plan) for plan in plans]
+    assert keys == [[], *[["block", "group"], []] * 3, []]
+
+
+def test_a_block_sends_few_and_full_parcels_however_many_buckets_there_are():
+    hashes = np.sort(np.random.default_rng(0).integers(2**64, size=600_000, dtype=np.uint64))
+    for n_buckets in (200, 170_000, 17_000_000):
+        exchange = Exchange.among(n_buckets, hashes.dtype)
+        assert exchange.n_ranges * exchange.n_lanes >= n_buckets
+        assert len(exchange.parcels(0, hashes, hashes)) < len(hashes) / 100
+
+
+def test_columns_of_any_type_come_through(spark):
+    more = {"at": datetime.datetime(2001, 2, 3), "tags": {"a": [1.5, None]}, "pair": (b"x", None), "day": None}
+    schema = "DOC_ID int, Text string, at timestamp, tags map<string, array<double>>, pair struct<a: binary, b: int>"
+    docs = spark.createDataFrame([(1, "one", *more.values())], f"{schema}, day date")
+    assert remove_repeated_passages(docs).select(docs.columns).collect() == docs.collect()
+
+
 def test_no_documents_give_no_rows(results):
     assert results["empty"] == []
