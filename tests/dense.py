@@ -1,46 +1,62 @@
 """Direct solutions, with full matrices, of the problems that the library solves from sums and blocks."""
 
+import decimal
+
 import numpy as np
 import pandas as pd
 
 from tests.by_hand import best_first
 
 
-def spline(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Fit and standard error from a truncated-power basis, a numerically integrated penalty and full matrices."""
-    x = (x - x.min()) / np.ptp(x)
-    knots = np.quantile(np.unique(x), np.linspace(0, 1, 10))
+def natural_basis(knots: np.ndarray, at: np.ndarray, second_derivative: bool = False) -> np.ndarray:
+    """The natural cubic splines that are 1 at one knot and 0 at the others, from truncated powers.
+
+    Those cancel badly where some knots are minutes apart and others decades, so they are taken to eighty digits.
+    """
+    exact = np.frompyfunc(decimal.Decimal, 1, 1)
+    knots = exact(knots)
 
-    def natural(at: np.ndarray, second_derivative: bool = False) -> np.ndarray:
-        past = np.maximum(at[:, None] - knots, 0)
-        powers = 6 * past if second_derivative else past**3
+    def truncated(points: np.ndarray, bent: bool) -> np.ndarray:
+        past = np.maximum(points[:, None] - knots, 0)
+        powers = 6 * past if bent else past**3
         slopes = (powers[:, :-1] - powers[:, -1:]) / (knots[-1] - knots[:-1])
-        line = np.column_stack([np.ones_like(at), at]) * (not second_derivative)
+        line = np.column_stack([0 * points + 1, points]) * int(not bent)
         return np.hstack([line, slopes[:, :-1] - slopes[:, -1:]])
 
-    from_knot_values = np.linalg.inv(natural(knots))
+    with decimal.localcontext(decimal.Context(prec=80)):
+        basis = np.vstack([truncated(knots, False), truncated(exact(at), second_derivative)])
+        for knot in range(len(knots)):
+            unit = basis[:, knot] / basis[knot, knot]
+            basis = basis - np.outer(unit, basis[knot])
+            basis[:, knot] = unit
+    return basis[len(knots) :].astype(float)
+
+
+def spline(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Fit and standard error from a truncated-power basis, a numerically integrated penalty and full matrices."""
+    x = (x - x.min()) / np.ptp(x)
+    knots = np.quantile(np.unique(x), np.linspace(0, 1, 10))
     nodes, node_weights = np.polynomial.legendre.leggauss(2)
-    bends = natural((knots[:-1, None] + np.diff(knots)[:, None] * (nodes + 1) / 2).ravel(), True) @ from_knot_values
-    strengths, directions = np.linalg.eigh(bends.T * np.outer(np.diff(knots), node_weights / 2).ravel() @ bends)
-    strengths[:2] = strengths[2] / 10
-    centred = np.linalg.qr((natural(x) @ from_knot_values).sum(axis=0)[:, None], "complete")[0][:, 1:]
-    penalty = np.pad(centred.T @ (directions * strengths) @ directions.T @ centred, (1, 0))
+    bends = natural_basis(knots, (knots[:-1, None] + np.diff(knots)[:, None] * (nodes + 1) / 2).ravel(), True)
+    _, roots, directions = np.linalg.svd(np.sqrt(np.outer(np.diff(knots), node_weights / 2)).reshape(-1, 1) * bends)
+    roots[-2:] = roots[-3] / np.sqrt(10)
+    centred = np.linalg.qr(natural_basis(knots, x).sum(axis=0)[:, None], "complete")[0][:, 1:]
+    penalty_root = np.pad(roots[:, None] * directions @ centred, [(0, 0), (1, 1)])
 
     def design(at: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones_like(at), natural(at) @ from_knot_values @ centred])
+        return np.column_stack([np.ones_like(at), natural_basis(knots, at) @ centred])
 
-    rows = design(x)
+    data_root = np.linalg.qr(np.column_stack([design(x), y]), "r")
 
     def fit(weight: float) -> tuple:
-        precision = rows.T @ rows + weight * penalty
-        beta = np.linalg.solve(precision, rows.T @ y)
-        noise = (np.sum((y - rows @ beta) ** 2) + weight * beta @ penalty @ beta) / (len(x) - 1)
-        deviance = (len(x) - 1) * np.log(noise) + np.linalg.slogdet(precision)[1] - 9 * np.log(weight)
-        return deviance, beta, noise * np.linalg.inv(precision)
+        root = np.linalg.qr(np.vstack([np.sqrt(weight) * penalty_root, data_root]), "r")
+        inverse, noise = np.linalg.inv(root[:-1, :-1]), root[-1, -1] ** 2 / (len(x) - 1)
+        deviance = (len(x) - 1) * np.log(noise) + np.log(root.diagonal()[:-1] ** 2).sum() - 9 * np.log(weight)
+        return deviance, inverse @ root[:-1, -1], np.sqrt(noise) * inverse
 
-    _, beta, covariance = min(map(fit, np.exp(np.arange(-30, 20, 0.02))), key=lambda result: result[0])
+    _, beta, covariance_root = min(map(fit, np.exp(np.arange(-60, 20, 0.02))), key=lambda result: result[0])
     grid = design(np.linspace(0, 1, 80))
-    return grid @ beta, np.sqrt(np.einsum("ia,ab,ib->i", grid, covariance, grid))
+    return grid @ beta, np.linalg.norm(grid @ covariance_root, axis=1)
 
 
 def joint_effects(rows: pd.DataFrame) -> list[tuple]:
