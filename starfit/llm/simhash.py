@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starfit.llm.components import connected_components, spanning_stars
 from starfit.llm.tables import attach, row_key, spare_name, store, text_of
 from starfit.llm.words import Words, bounds_of, ranges, slices_by_size, text_slices, xxh64
-from starfit.operators.joins import lookup
+from starfit.operators.joins import hashed_or_merged, lookup
 from starfit.operators.partitions import shuffle_width
 from starfit.sources.scratch import release
 
@@ -56,20 +56,29 @@ def group_near_duplicates(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits; that of a text without words
     is 0 and links like any other. A component is all that a chain of links connects, and its id is its smallest
     ``doc_id``, or null if it has only null ids. Its first document has that id, and a hash of the text settles a tie.
-    Rows with equal ids are not linked for that reason. Repeats of a row get the same values.
+    Rows with equal ids are not linked for that reason. Repeats of a row get the same values. Input columns with the
+    added names are replaced, and an empty table gives an empty one.
     """
-    return attach(docs, _memberships(docs, shingle_words, max_distance))
+    return attach(docs, _memberships(docs, shingle_words, max_distance).drop("n_rows"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each component of :func:`group_near_duplicates`: its first."""
+    """Exactly one row, unchanged, of each component of :func:`group_near_duplicates`: its first.
+
+    Of several rows with that id and text, any one stays. No column is added, and an empty table gives an empty one.
+    """
     key = spare_name(docs)
-    firsts = _memberships(docs, shingle_words, max_distance).where("is_first").selectExpr(f"STRING(row) AS {key}")
-    # With a flat key, dropping repeated rows and the join share one shuffle of the texts.
-    once_each = docs.withColumn(key, row_key(docs).cast("string")).dropDuplicates([key])
-    return once_each.join(firsts.hint("shuffle_hash"), key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, row_key(docs))
+    firsts = _memberships(docs, shingle_words, max_distance).where("is_first").withColumnRenamed("row", key)
+    kept = keyed.join(hashed_or_merged(firsts.where("n_rows = 1").select(key)), key, "left_semi").drop(key)
+    # Picking one of several rows sorts them, texts and all, so it is done only where a first row is repeated.
+    flag = spare_name(keyed)
+    repeated = store(firsts.where("n_rows > 1").select(key, F.lit(True).alias(flag)))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(lookup(keyed, repeated, [key]).where(flag).dropDuplicates([key]).drop(key, flag))
 
 
 def close_links(
@@ -115,16 +124,18 @@ def close_links(
 
 
 def _memberships(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    printed = store(docs.select(row_key(docs), fingerprint(text_of(docs), shingle_words).alias("node")).distinct())
+    printed = docs.select(row_key(docs), fingerprint(text_of(docs), shingle_words).alias("node"))
+    printed = store(printed.groupBy("row", "node").agg(F.count("*").alias("n_rows")))
     distinct = store(printed.selectExpr("node AS fingerprint").distinct())
     links = close_links(distinct, max_distance)
     rooted = lookup(printed, connected_components(links), ["node"])
-    members = store(rooted.selectExpr("row", "node AS fingerprint", "coalesce(root, node) AS root"))
+    members = store(rooted.selectExpr("row", "n_rows", "node AS fingerprint", "coalesce(root, node) AS root"))
     release(printed, distinct, links)
     firsts = store(members.groupBy("root").agg(F.expr("min(struct(row.doc_id IS NULL, row)).row AS first")))
-    return lookup(members, firsts, ["root"]).selectExpr(
-        "row", "fingerprint", "first.doc_id AS component_id", "row = first AS is_first"
-    )
+    in_component = ("first.doc_id AS component_id", "row = first AS is_first")
+    found = store(lookup(members, firsts, ["root"]).selectExpr("row", "n_rows", "fingerprint", *in_component))
+    release(members, firsts)
+    return found
 
 
 def _fingerprints(words: Words, size: int) -> np.ndarray:

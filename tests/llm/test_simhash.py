@@ -105,6 +105,11 @@ def test_exactly_one_unchanged_row_of_each_component_stays(results, expected):
     assert all((record["doc_id"], record["text"], record["source"]) in DOCS for record in results["kept"])
 
 
+def test_one_copy_stays_of_a_first_row_that_is_repeated(spark):
+    docs = [(1, "the same again", "a")] * 40 + [(2, "the same again", "a"), (3, "something else entirely", "a")]
+    assert_same(records(drop_near_duplicates(spread(spark, docs))), "doc_id", [(1,), (3,)])
+
+
 @pytest.mark.parametrize("layout", ["five_blocks", "eight_blocks", "small_pieces"])
 def test_no_layout_loses_or_adds_a_connection(results, layout):
     assert groups(clustered_fingerprints(), results[layout]) == close_groups(set(clustered_fingerprints()))
