@@ -80,7 +80,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     hit_spans = F.collect_set(span(F.col("start"), F.col("start") + F.size("probe"))).alias("hit_spans")
     hits = store(matches.groupBy("row").agg(hit_spans, F.collect_set("item_list").alias("item_lists")))
     lengths = sighted.groupBy("row").agg(F.max("n_words").alias("n_words"))
-    findings = store(lengths.join(hits.drop("item_lists"), "row", "left").join(_item_ids(hits, probes), "row", "left"))
+    # The hits grow with the corpus, so they are merged and never broadcast.
+    named = hits.drop("item_lists").join(_item_ids(hits, probes).hint("merge"), "row", "left")
+    findings = store(lengths.join(named.hint("merge"), "row", "left"))
     release(probes, shingles, counts, prefixes, sighted, hits)
 
     n_hit = F.col("n_hit")
