@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starfit.llm.expressions import words_of
+from starfit.llm.expressions import let, words_of
 
 _PIECE_BITS = 10
 
@@ -23,6 +23,11 @@ def words_sha256(text: Column) -> Column:
     return sha256(F.array_join(words_of(text), " "))
 
 
+def numbers_sha256(numbers: Column) -> Column:
+    """The digest of an array of whole numbers, joined by commas. JSON spells them without making a string of each."""
+    return let(F.to_json(numbers).cast("binary"), lambda json: F.sha2(F.substring(json, 2, F.length(json) - 2), 256))
+
+
 def id_list_digests(rows: DataFrame, group: str, member: str) -> DataFrame:
     """Each value of the column ``group`` with the ``sha256`` of its ``member`` ids, ascending and joined by commas.
 

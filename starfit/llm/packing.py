@@ -4,6 +4,7 @@ The blocks are stored in buckets by their number. A table with a row per block t
 where they lie.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,6 +17,16 @@ from starfit.llm.tables import store_bucketed
 from starfit.llm.words import lists, slices_by_size
 from starfit.operators.joins import hashed_or_merged
 
+BLOCK_BYTES = 4 << 20
+
+
+@dataclass(frozen=True)
+class BlockStep:
+    """Work on one block at a time. Each task calls ``start`` once, for a function that gives the columns ``schema``."""
+
+    schema: str
+    start: Callable[[], Callable[..., list[pa.Array]]]
+
 
 @dataclass(frozen=True)
 class PackedDocuments:
@@ -34,27 +45,63 @@ class PackedDocuments:
         ``findings`` has a row for some of the blocks. Its columns replace those of the documents with their names.
         """
         added = [name for name in findings.columns if name != "block"]
-        kept = {_packed_name(place): name for place, name in enumerate(self.names) if name.lower() not in added}
+        kept = self._all_but(added)
         rows = join_blocks(self.blocks, findings).select(F.inline(F.arrays_zip(*kept, *map(_or_empty, added))))
         return rows.toDF(*kept.values(), *added)
 
+    def unpack_through(self, findings: DataFrame, step: BlockStep) -> DataFrame:
+        """Like :meth:`unpack`, with the columns that ``step`` makes of each block and its row of ``findings``."""
+        added = StructType.fromDDL(step.schema)
+        kept = self._all_but(added.names)
+        own = (StructField(name, self.blocks.schema[name].dataType.elementType) for name in kept)
+        schema = StructType([*own, *added])
+
+        def unpack_rows(batches):
+            describe = step.start()
+            for block in each_block(batches):
+                yield pa.record_batch([*(block[name].flatten() for name in kept), *describe(block)], schema.names)
+
+        return join_blocks(self.blocks, findings).mapInArrow(unpack_rows, schema).toDF(*kept.values(), *added.names)
 
-def pack(docs: DataFrame, block_bytes: int) -> PackedDocuments:
-    """Store all columns of ``docs``, as they come, in blocks with about ``block_bytes`` of ``text``."""
+    def _all_but(self, replaced: list[str]) -> dict[str, str]:
+        return {_packed_name(place): name for place, name in enumerate(self.names) if name.lower() not in replaced}
+
+
+def pack(
+    docs: DataFrame, block_bytes: int = BLOCK_BYTES, notes: BlockStep | None = None, keep_text: bool = True
+) -> PackedDocuments:
+    """Store all columns of ``docs``, as they come, in blocks with about ``block_bytes`` of ``text``.
+
+    :param notes: makes further columns, of one row, from the texts of each block.
+    :param keep_text: whether the texts themselves are stored besides those notes.
+    """
     text = _place_of("text", docs.columns)
-    fields = [StructField(_packed_name(place), ArrayType(field.dataType)) for place, field in enumerate(docs.schema)]
-    schema = StructType([*fields, StructField("n_bytes", LongType())])
+    names = [_packed_name(place) for place in range(len(docs.columns))]
+    kept = [place for place in range(len(names)) if keep_text or place != text]
+    fields = [StructField(name, ArrayType(docs.schema[place].dataType)) for name, place in zip(names, kept)]
+    noted = StructType.fromDDL(notes.schema) if notes else []
+    schema = StructType([*fields, StructField("n_bytes", LongType()), *noted])
 
     def pack_rows(batches):
+        take_notes = notes.start() if notes else lambda texts: []
         for batch in batches:
             sizes = pc.binary_length(batch[text]).fill_null(0).to_numpy()
             for part in slices_by_size(sizes, block_bytes):
-                arrays = [lists([0, len(column)], column) for column in batch[part].columns]
-                yield pa.record_batch([*arrays, [int(sizes[part].sum())]], schema.names)
+                arrays = [as_one_list(batch[place][part]) for place in kept]
+                yield pa.record_batch([*arrays, [int(sizes[part].sum())], *take_notes(batch[text][part])], schema.names)
+
+    numbered = docs.toDF(*names).mapInArrow(pack_rows, schema).withColumn("block", F.monotonically_increasing_id())
+    return PackedDocuments(store_bucketed(numbered, "block"), [docs.columns[place] for place in kept])
+
+
+def as_one_list(values: pa.Array) -> pa.ListArray:
+    """The values as the column of a single block."""
+    return lists([0, len(values)], values)
+
 
-    blocks = docs.toDF(*schema.names[:-1]).mapInArrow(pack_rows, schema)
-    numbered = blocks.withColumn("block", F.monotonically_increasing_id())
-    return PackedDocuments(store_bucketed(numbered, "block"), docs.columns)
+def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of a task, as batches of one row."""
+    return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
 
 
 def join_blocks(blocks: DataFrame, findings: DataFrame) -> DataFrame:

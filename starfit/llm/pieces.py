@@ -4,8 +4,9 @@ SentencePiece writes a marker for each space. If no piece of a model reaches bac
 into *chunks*, marked words, whose ids do not depend on their neighbors. A corpus repeats its words endlessly, so each
 distinct chunk is segmented once, and its ids are joined back to every position where it occurs.
 
-The table of the frequent chunks is bounded and broadcast. The rare chunks are too many for that, and nearly as many
-as their occurrences. Those occurrences are sorted by chunk, and meet their part of the table as it is made.
+The table of the frequent chunks is bounded and broadcast. The documents are packed into blocks that note the place of
+each chunk in that table, or else in the block's own list of rare chunks. Only those lists are shuffled: they are sorted
+by chunk, meet their part of the table as it is made, and return to their blocks, which have stayed where they are.
 """
 
 import hashlib
@@ -13,6 +14,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +24,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starfit.llm.tables import ROW_KEY_TYPE, attach, row_key, spare_name, store, text_of
+from starfit.llm.packing import BLOCK_BYTES, BlockStep, as_one_list, pack
+from starfit.llm.tables import store, store_bucketed
 from starfit.llm.vocabulary import MAX_FREQUENT_WORDS, WordIndex, count_words, most_frequent
-from starfit.llm.words import Words, bounds_of, bytes_of, lists, slices_by_size, strings_from, text_slices
+from starfit.llm.words import Words, bytes_of, lists, strings_from
+from starfit.operators.partitions import shuffle_width
 from starfit.sources.scratch import release
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -34,7 +38,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # overrides the model's own, so that chunks of a text that is already normalized are segmented as they stand.
 _NO_NORMALIZING = bytes.fromhex("1a06 1200 1800 2000")
 _IDS = pa.list_(pa.int32())
-_CHUNKS_AT_ONCE = 1 << 18
+_PLACE = np.dtype("<i4")
+# The chunks of text i have the places from bounds[i] up to bounds[i + 1]. The rare chunks follow the frequent ones.
+_NOTES_SCHEMA = "places binary, bounds array<long>, rare array<string>"
 
 
 @dataclass(frozen=True)
@@ -69,27 +75,34 @@ def model_digest(path: str | None = None) -> str:
 
 
 def encode(
-    docs: DataFrame, model: PieceModel, max_broadcast: int = MAX_FREQUENT_WORDS, decoding: bool = False
+    docs: DataFrame,
+    model: PieceModel,
+    max_broadcast: int = MAX_FREQUENT_WORDS,
+    decoding: bool = False,
+    keep_text: bool = True,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Add ``ids``: what SentencePiece gives for each whole ``text``, without sampling and without begin or end ids.
 
-    An empty or null text has no ids. Each row gets the ids of its own text, even if its ``doc_id`` is null or repeated,
-    so repeated rows get the same ids. An input column ``ids`` is replaced, and an empty table gives an empty one.
+    An empty or null text has no ids. Each row gets the ids of its own text, whatever its other columns hold, so
+    repeated rows get the same ids. An input column ``ids`` is replaced, and an empty table gives an empty one.
 
     :param max_broadcast: the most chunks whose ids are broadcast. The result is the same for any value.
     :param decoding: also add, or replace, ``decoded``. It is what :func:`decode` gives for the ids, without the cost
         of passing them to Python again.
+    :param keep_text: whether the result has the column ``text``. Leaving it out saves storing a copy of the corpus.
+    :param block_bytes: the text that one task holds at a time. It does not change the result either.
     """
     counts = store(count_chunks(docs, model))
-    table = segment(most_frequent(counts, max_broadcast).select("word"), model).toArrow()
-    frequent = docs.sparkSession.sparkContext.broadcast(table)
+    table = segment(most_frequent(counts, max_broadcast), model).toArrow()
+    # The commonest chunks get the smallest places, which compress best.
+    frequent = docs.sparkSession.sparkContext.broadcast(table.sort_by([("n", "descending")]).drop_columns("n"))
     release(counts)
 
-    places = spare_name(docs)
-    placed = docs.withColumn(places, _places(model, frequent, text_of(docs)))
-    joined = attach(placed, _ids_of_rare_chunks(docs, model, frequent))
-    found = _assembled(frequent, joined[places], joined["ids"], model if decoding else None)
-    return joined.withColumns({name: found[name] for name in ("ids", "decoded")[: 1 + decoding]}).drop(places)
+    packed = pack(docs, block_bytes, BlockStep(_NOTES_SCHEMA, partial(_ChunkPlacer, model, frequent)), keep_text)
+    added = "ids array<int>, decoded string" if decoding else "ids array<int>"
+    assembly = BlockStep(added, partial(_Assembler, frequent, model if decoding else None))
+    return packed.unpack_through(_ids_of_rare_chunks(packed.blocks, model), assembly)
 
 
 def count_chunks(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -149,61 +162,47 @@ class _Chunker:
         return Words(strings_from(data, cuts), np.searchsorted(cuts, bounds))
 
 
-def _ids_of_rare_chunks(docs: DataFrame, model: PieceModel, frequent: Broadcast) -> DataFrame:
-    """For each text, the ids of the chunks that are not broadcast, in order: ``flat``, and their ``sizes``."""
+class _ChunkPlacer:
+    """Turns the texts of a block into the columns of :data:`_NOTES_SCHEMA`."""
 
-    def find(batches):
-        chunker, index = _Chunker(model), WordIndex(frequent.value["word"])
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                chunks = chunker.split(batch["text"][part])
-                rare = np.flatnonzero(index.find(chunks.values) < 0)
-                owners = chunks.owners()[rare]
-                columns = [batch["row"][part].take(owners), rare - chunks.bounds[owners], chunks.values.take(rare)]
-                yield pa.record_batch(columns, ["row", "position", "word"])
-
-    rare = docs.select(row_key(docs), text_of(docs)).mapInArrow(find, f"row {ROW_KEY_TYPE}, position long, word string")
-    segmented = store(segment(rare.repartition("word").sortWithinPartitions("word"), model).drop("word"))
-    by_text = store(
-        segmented.groupBy("row")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"].alias("ids"))
-        .selectExpr("row", "struct(flatten(ids) AS flat, transform(ids, chunk -> size(chunk)) AS sizes) AS ids")
-    )
-    release(segmented)
-    return by_text
+    def __init__(self, model: PieceModel, frequent: Broadcast):
+        self._chunker, self._index = _Chunker(model), WordIndex(frequent.value["word"])
+        self._n_frequent = len(frequent.value)
 
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        chunks = self._chunker.split(texts.fill_null(""))
+        distinct = chunks.values.dictionary_encode()
+        places = self._index.find(distinct.dictionary).astype(_PLACE)
+        rare = np.flatnonzero(places < 0)
+        places[rare] = self._n_frequent + np.arange(len(rare))
+        in_order = pa.array([places[distinct.indices.to_numpy()].tobytes()])
+        return [in_order, as_one_list(pa.array(chunks.bounds)), as_one_list(distinct.dictionary.take(rare))]
 
-def _places(model: PieceModel, frequent: Broadcast, text: Column) -> Column:
-    """For each chunk of a text, its place among the frequent ones or -1. This is smaller to shuffle than the text."""
 
-    def find_places(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        chunker, index = _Chunker(model), WordIndex(frequent.value["word"])
-        for texts in batches:
-            for part in text_slices(texts):
-                chunks = chunker.split(texts[part])
-                yield lists(chunks.bounds, index.find(chunks.values).astype(np.int32))
+def _ids_of_rare_chunks(blocks: DataFrame, model: PieceModel) -> DataFrame:
+    """Each ``block`` that has rare chunks, with their ``rare_ids`` in the order of its list. Stored in buckets."""
 
-    return F.arrow_udf(find_places, "array<int>")(text)
+    def in_order(own: pa.Table) -> pa.Table:
+        ids = own.sort_by("position")["ids"].combine_chunks()
+        return pa.table({"block": own["block"][:1], "rare_ids": as_one_list(ids)})
 
+    rare = blocks.select("block", F.posexplode("rare").alias("position", "word"))
+    segmented = store(segment(rare.repartition("word").sortWithinPartitions("word"), model).drop("word"))
+    by_block = segmented.repartition(shuffle_width(blocks), "block").groupBy("block")
+    returned = store_bucketed(by_block.applyInArrow(in_order, "block long, rare_ids array<array<int>>"), "block")
+    release(segmented)
+    return returned
 
-def _assembled(frequent: Broadcast, places: Column, rare: Column, decoder: PieceModel | None) -> Column:
-    """The ids of a text, from the broadcast ids of its frequent chunks and the joined ids of its ``rare`` ones."""
-
-    def assemble(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        known, processor = frequent.value["ids"].cast(_IDS).combine_chunks(), decoder and decoder.processor()
-        for columns in batches:
-            for part in slices_by_size(columns[0].value_lengths().to_numpy(), _CHUNKS_AT_ONCE):
-                ids = _ids_by_text(known, *(column[part] for column in columns))
-                decoded = _decoded(processor, ids) if decoder else pa.nulls(len(ids), pa.string())
-                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
 
-    flat, sizes = (F.coalesce(rare[name], F.array()) for name in ("flat", "sizes"))
-    return F.arrow_udf(assemble, "ids array<int>, decoded string")(places, flat, sizes)
+class _Assembler:
+    """Gives the texts of a block their ids, from the broadcast and the joined ones, and what a ``decoder`` reads."""
 
+    def __init__(self, frequent: Broadcast, decoder: PieceModel | None):
+        self._known = frequent.value["ids"].cast(_IDS).combine_chunks()
+        self._processor = decoder.processor() if decoder else None
 
-def _ids_by_text(known: pa.ListArray, places: pa.ListArray, flat: pa.ListArray, sizes: pa.ListArray) -> pa.ListArray:
-    joined = lists(bounds_of(sizes.flatten().to_numpy()), flat.flatten())
-    rows = places.flatten().to_numpy().copy()
-    rows[rows < 0] = len(known) + np.arange(len(joined))
-    by_chunk = pa.concat_arrays([known, joined]).take(rows)
-    return lists(by_chunk.offsets.to_numpy()[bounds_of(places.value_lengths().to_numpy())], by_chunk.values)
+    def __call__(self, block: pa.RecordBatch) -> list[pa.Array]:
+        table = pa.concat_arrays([self._known, block["rare_ids"].flatten().cast(_IDS)])
+        by_chunk = table.take(np.frombuffer(block["places"][0].as_py(), _PLACE))
+        ids = lists(by_chunk.offsets.to_numpy()[block["bounds"].flatten().to_numpy()], by_chunk.values)
+        return [ids] if self._processor is None else [ids, _decoded(self._processor, ids)]

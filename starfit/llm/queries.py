@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.llm.decontamination import find_contamination
-from starfit.llm.digests import id_list_digests, sha256, words_sha256
+from starfit.llm.digests import id_list_digests, numbers_sha256, sha256, words_sha256
 from starfit.llm.expressions import words_of
 from starfit.llm.hmm import HiddenMarkovModel
 from starfit.llm.html_text import extract_main_text
@@ -184,10 +184,10 @@ def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each document's number of tokens, digests of its ids and of the text that they decode to, and the ``ids``."""
-    return encode(docs, model, decoding=True).select(
+    return encode(docs.select("doc_id", "text"), model, decoding=True, keep_text=False).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        sha256(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        numbers_sha256(F.col("ids")).alias("ids_sha256"),
         sha256(F.col("decoded")).alias("decoded_sha256"),
         "ids",
     )

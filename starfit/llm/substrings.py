@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starfit.llm.exchange import MOST_DIRECT_BUCKETS, PARCEL_SCHEMA, Exchange, exchange_parcels, found_places
 from starfit.llm.expressions import SPANS_TYPE, merged_spans, n_covered, span, without_spans
-from starfit.llm.packing import PackedDocuments, join_blocks, pack
+from starfit.llm.packing import BLOCK_BYTES, PackedDocuments, as_one_list, each_block, join_blocks, pack
 from starfit.llm.tables import store_bucketed
 from starfit.llm.words import Words, bounds_of, is_repeated, lists, ranges, window_hashes, word_hashes
 from starfit.operators.partitions import shuffle_width
@@ -30,7 +30,6 @@ from starfit.sources.scratch import release
 
 WINDOW = 50
 SHORTEST_WINDOW = 10
-BLOCK_BYTES = 4 << 20
 
 _TEXT_BYTES_PER_BUCKET = 6 << 20
 _BUCKETS_PER_TASK = 4
@@ -169,8 +168,7 @@ class _Level:
                 yield _cut(block, windows.words, owners[long_enough], starts[long_enough], n_words[long_enough])
 
     def _with_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Windows]]:
-        blocks = (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
-        return ((block, _Windows(block, self.length, 1 + self.is_last)) for block in blocks)
+        return ((block, _Windows(block, self.length, 1 + self.is_last)) for block in each_block(batches))
 
 
 def _narrow(passages: DataFrame, level: _Level) -> DataFrame:
@@ -219,5 +217,5 @@ def _cut(
         "texts": texts,
         "spans": lists(bounds_of(np.bincount(documents)), narrower),
     }
-    whole = {name: lists([0, len(array)], array) for name, array in arrays.items()}
+    whole = {name: as_one_list(array) for name, array in arrays.items()}
     return pa.record_batch({"block": block["block"], "n_bytes": [texts.nbytes], **whole})

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starfit.llm.pieces import PieceModel, count_chunks, decode, encode, segment
-from tests.llm.corpora import assert_same, odd_documents, records, side_by_side, spread
+from starfit.llm.queries import round_trip as digest_round_trip
+from tests.llm.corpora import assert_same, odd_documents, records, sha256, side_by_side, spread
 
 # Jumbles of spaces, markers and line breaks, made up to land on every kind of chunk border.
 _PARTS = [*"  ▁\n\taé😀ﬁ\ufffd", "  ", " " * 19, "\r\n", ";\r", "the", "<s>", "<0x41>"]
@@ -23,8 +24,8 @@ def model(spark):
 
 @pytest.fixture(scope="module")
 def results(spark, model):
-    def round_trip(rows: list[tuple], *limit: int) -> list[dict]:
-        encoded = encode(spread(spark, rows).selectExpr("*", "'old' AS ids"), model, *limit)
+    def round_trip(rows: list[tuple], *limit: int, **settings) -> list[dict]:
+        encoded = encode(spread(spark, rows).selectExpr("*", "'old' AS ids"), model, *limit, **settings)
         return records(encoded.withColumn("decoded", decode(F.col("ids"), model)))
 
     return side_by_side(
@@ -33,11 +34,17 @@ def results(spark, model):
         few_broadcast=lambda: round_trip(DOCS, 20),
         none_broadcast=lambda: round_trip(DOCS, 0),
         in_one_step=lambda: records(encode(spread(spark, DOCS).selectExpr("*", "0 AS decoded"), model, decoding=True)),
+        tiny_blocks=lambda: round_trip(DOCS, 20, block_bytes=40),
+        without_text=lambda: round_trip(DOCS, keep_text=False),
+        wordless=lambda: round_trip([(1, None, "a"), (2, "", "a")]),
+        digests=lambda: digest_round_trip(spread(spark, DOCS), model).toArrow().to_pylist(),
         empty=lambda: round_trip([]),
     )
 
 
-@pytest.mark.parametrize("route", ["usual", "few_broadcast", "none_broadcast", "in_one_step"])
+@pytest.mark.parametrize(
+    "route", ["usual", "few_broadcast", "none_broadcast", "in_one_step", "tiny_blocks", "without_text"]
+)
 def test_ids_and_decoded_texts_are_those_of_the_library(results, model, route):
     library = model.processor()
     encoded = [(doc_id, library.encode(text or "")) for doc_id, text, _ in DOCS]
@@ -48,6 +55,26 @@ def test_decoding_restores_the_text_but_for_literal_markers(results):
     assert all(record["decoded"] == (record["text"] or "").replace("▁", " ") for record in results["usual"])
 
 
+def test_digests_are_of_the_ids_joined_by_commas(results, model):
+    library = model.processor()
+    expected = [(doc_id, sha256(",".join(map(str, library.encode(text or ""))))) for doc_id, text, _ in DOCS]
+    assert_same(results["digests"], "doc_id ids_sha256", expected)
+
+
+def test_the_text_can_be_left_out(results):
+    assert set(results["usual"][0]) - set(results["without_text"][0]) == {"text"}
+
+
+def test_a_corpus_without_any_chunk_has_no_ids(results):
+    assert_same(results["wordless"], "doc_id text ids", [(1, None, []), (2, "", [])])
+
+
+def test_ids_return_to_their_documents_without_a_shuffle(spark, model, capsys):
+    encode(spread(spark, DOCS[-20:]), model).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Exchange" not in plan
+
+
 def test_each_distinct_chunk_is_in_the_table_once(spark, model):
     docs = spread(spark, [(1, "to be  to\nbe ", "a"), (2, "be", "a")])
     table = segment(count_chunks(docs, model), model).toArrow().to_pylist()
