@@ -1,6 +1,7 @@
 """Removing boilerplate: the lines that many documents of one host have in common.
 
-Only hashes of lines are counted and joined. The texts are shuffled once, to meet the numbers of the lines they lose.
+Only hashes of lines are counted and joined. The texts stay in the blocks that they are packed into, and the numbers of
+the lines that they lose come to them.
 """
 
 from dataclasses import dataclass
@@ -9,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.expressions import let
-from starfit.llm.tables import attach, row_key, store, text_of
+from starfit.llm.packing import BLOCK_BYTES, gather_by_block, pack
+from starfit.llm.tables import row_key, store, text_of
 from starfit.operators.joins import lookup
 from starfit.sources.scratch import release
 
@@ -29,7 +31,9 @@ class LineLimits:
     min_kept_share: float = 0.5
 
 
-def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
+def remove_frequent_lines(
+    docs: DataFrame, host: str = "source", limits: LineLimits = LineLimits(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """Strip each document of the lines that are too frequent on its host, which the column ``host`` names.
 
     Lines are compared as :func:`normalized_line` gives them, and one without a letter or digit always stays. Adds
@@ -39,24 +43,22 @@ def remove_frequent_lines(docs: DataFrame, host: str = "source", limits: LineLim
     null or equal are different documents if their texts differ. Null hosts form one host. A document that loses no
     line, as an empty or null one, is not depleted. Input columns with the added names are replaced, and an empty
     table gives an empty one.
+
+    :param block_bytes: the text that one task holds at a time. It does not change the result.
     """
-    key = row_key(docs, host)
-    numbered = docs.select(
-        key,
-        docs[host].cast("string").alias("host"),
-        F.posexplode(F.transform(F.split(text_of(docs), "\n"), normalized_line)).alias("number", "line"),
+    packed = pack(docs, block_bytes)
+    addressed = packed.addressed(doc_id="doc_id", text="text", host=host)
+    numbered = addressed.select(
+        *("block", "place", row_key(addressed, "host"), F.col("host").cast("string")),
+        F.posexplode(F.transform(F.split(text_of(addressed), "\n"), normalized_line)).alias("number", "line"),
     )
     lines = store(numbered.where("line != ''").withColumn("line", F.xxhash64("line")))
     frequent = _frequent_lines(lines, limits)
-    removed = store(
-        lookup(lines, frequent, ["host", "line"])
-        .where("n_documents IS NOT NULL")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_set("number")).alias("removed_lines"))
-    )
+    found = lookup(lines, frequent, ["host", "line"]).where("n_documents IS NOT NULL")
+    removed = gather_by_block(found.withColumnRenamed("number", "removed_lines"), "removed_lines")
     release(lines, frequent)
 
-    marked = attach(docs, removed, key)
+    marked = packed.unpack(removed)
     text, numbers = text_of(marked), marked["removed_lines"]
     cleaned = marked.withColumns(
         {

@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from starfit.llm.tables import store_bucketed
 from starfit.llm.words import lists, slices_by_size
 from starfit.operators.joins import hashed_or_merged
+from starfit.operators.partitions import shuffle_width
 
 BLOCK_BYTES = 4 << 20
 
@@ -39,6 +40,12 @@ class PackedDocuments:
         """The array that holds one column of a block's documents."""
         return self.blocks[_packed_name(_place_of(name, self.names))]
 
+    def addressed(self, **columns: str) -> DataFrame:
+        """Each document's ``block``, its ``place`` in it, and the given ``columns`` under their keywords."""
+        zipped = F.arrays_zip(*(self.column(name).alias(alias) for alias, name in columns.items()))
+        placed = self.blocks.select("block", F.posexplode(zipped).alias("place", "document"))
+        return placed.select("block", "place", "document.*")
+
     def unpack(self, findings: DataFrame) -> DataFrame:
         """The documents again, each with its element of every array in ``findings``, or null where there is none.
 
@@ -104,6 +111,23 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(index, 1) for batch in batches for index in range(len(batch)))
 
 
+def gather_by_block(findings: DataFrame, name: str) -> DataFrame:
+    """Rows of ``block``, ``place`` and ``name`` as findings for :meth:`PackedDocuments.unpack`.
+
+    Each document gets the sorted list of its values of ``name``, or null if it has none.
+    """
+    listed = F.col("listed")
+
+    def after_its_gap(entry: Column, number: Column) -> Column:
+        n_skipped = entry["place"] - F.coalesce(F.get(listed, number - 1)["place"] + 1, F.lit(0))
+        return F.concat(F.array_repeat(F.lit(None), n_skipped), F.array(entry[name]))
+
+    dealt = findings.select("block", "place", name).repartition(shuffle_width(findings), "block")
+    by_document = dealt.groupBy("block", "place").agg(F.sort_array(F.collect_list(name)).alias(name))
+    by_block = by_document.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", name))).alias("listed"))
+    return store_bucketed(by_block.select("block", F.flatten(F.transform(listed, after_its_gap)).alias(name)), "block")
+
+
 def join_blocks(blocks: DataFrame, findings: DataFrame) -> DataFrame:
     """Add to each block its row of ``findings``, or nulls. Both must be stored in buckets by ``block``."""
     return blocks.join(hashed_or_merged(findings), "block", "left")
@@ -114,7 +138,7 @@ def _packed_name(place: int) -> str:
 
 
 def _place_of(name: str, names: list[str]) -> int:
-    return [other.lower() for other in names].index(name)
+    return [other.lower() for other in names].index(name.lower())
 
 
 def _or_empty(name: str) -> Column:

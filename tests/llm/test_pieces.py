@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starfit.llm.pieces import PieceModel, count_chunks, decode, encode, segment
 from starfit.llm.queries import round_trip as digest_round_trip
 from tests.llm.corpora import assert_same, odd_documents, records, sha256, side_by_side, spread
+from tests.support import physical_plan
 
 # Jumbles of spaces, markers and line breaks, made up to land on every kind of chunk border.
 _PARTS = [*"  ▁\n\taé😀ﬁ\ufffd", "  ", " " * 19, "\r\n", ";\r", "the", "<s>", "<0x41>"]
@@ -69,9 +70,8 @@ def test_a_corpus_without_any_chunk_has_no_ids(results):
     assert_same(results["wordless"], "doc_id text ids", [(1, None, []), (2, "", [])])
 
 
-def test_ids_return_to_their_documents_without_a_shuffle(spark, model, capsys):
-    encode(spread(spark, DOCS[-20:]), model).explain()
-    plan = capsys.readouterr().out
+def test_ids_return_to_their_documents_without_a_shuffle(spark, model):
+    plan = physical_plan(encode(spread(spark, DOCS[-20:]), model))
     assert "Join" in plan and "Exchange" not in plan
 
 

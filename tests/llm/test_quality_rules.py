@@ -7,8 +7,10 @@ from collections import Counter
 import pytest
 
 from starfit.llm.line_frequency import LineLimits, remove_frequent_lines
+from starfit.llm.packing import BLOCK_BYTES
 from starfit.llm.text_rules import apply_text_rules
 from tests.llm.corpora import assert_same, odd_documents, records, side_by_side, some_words, spread, words_in
+from tests.support import physical_plan
 
 STORY = "A line of its own that is a good deal longer than all of the boilerplate around it"
 # The id, the text and the host, then the lines that go and whether that depletes the document.
@@ -76,7 +78,8 @@ def test_the_same_count_is_too_much_only_for_a_small_host(results):
     assert sorted(record["doc_id"] for record in results["by_share"] if record["depleted"]) == [0, 1, 2]
 
 
-def test_the_removed_lines_are_those_of_a_count_by_hand(spark):
+@pytest.mark.parametrize("block_bytes", [500, BLOCK_BYTES])
+def test_the_removed_lines_are_those_of_a_count_by_hand(spark, block_bytes):
     def normalized(text: str | None) -> list[str]:
         lines = (text or "").lower().split("\n")
         return [re.sub("[0-9]+", "0", " ".join(re.findall(r"[^\W_]+", line))) for line in lines]
@@ -89,9 +92,15 @@ def test_the_removed_lines_are_those_of_a_count_by_hand(spark):
     sizes = Counter(host for _, text, host in set(docs) if any(normalized(text)))
     frequent = {key for key, n in counts.items() if n > 20 or (n >= 4 and n > 0.1 * sizes[key[0]])}
     expected = [(*doc, [n for n, line in enumerate(normalized(doc[1])) if (doc[2], line) in frequent]) for doc in docs]
-    found = records(remove_frequent_lines(spread(spark, docs), limits=LineLimits(20, 0.1, 4)))
+    found = records(remove_frequent_lines(spread(spark, docs), limits=LineLimits(20, 0.1, 4), block_bytes=block_bytes))
     assert_same(found, "doc_id text source removed_lines", expected)
 
 
+def test_texts_meet_their_findings_without_a_shuffle(spark):
+    docs = spread(spark, [case[:3] for case in CASES], "doc_id long, text string, Site string")
+    plan = physical_plan(remove_frequent_lines(docs, host="Site"))
+    assert "Join" in plan and "Exchange" not in plan
+
+
 def test_no_documents_give_no_rows(results):
     assert results["empty"] == []
