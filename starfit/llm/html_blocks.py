@@ -16,6 +16,9 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _NOT_TEXT = set(
     "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
+_FIELDS = {"input", "select", "textarea"}
+# The types of input that also occur in plain articles, as in a task list.
+_PASSIVE_INPUTS = {"checkbox", "hidden", "radio"}
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDS |= {"tr": {"td", "th", "tr"}} | dict.fromkeys([*HEADING_RANKS, "p"], HEADING_RANKS)
@@ -31,7 +34,10 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element, which holds the blocks from ``first`` up to ``end``. ``words`` come from its names."""
+    """A block-level element, which holds the blocks from ``first`` up to ``end``. ``words`` come from its names.
+
+    A field to fill in, or a button, belongs only to the nearest such element around it.
+    """
 
     tag: str
     classes: str
@@ -39,6 +45,8 @@ class Element:
     parent: "Element | None"
     first: int
     end: int = 0
+    has_field: bool = False
+    has_button: bool = False
 
 
 @dataclass(slots=True)
@@ -91,6 +99,10 @@ class _PageReader(HTMLParser):
         if tag in _BLOCKS:
             while (around := self._stack[-1]).element.tag == "p" or around.element.tag in _ENDS.get(tag, ()):
                 self._close_from(around.depth)
+        elif tag == "button" and not (around := self._stack[-1]).is_silent:
+            around.element.has_button = True
+        elif tag in _FIELDS and not (around := self._stack[-1]).is_silent:
+            around.element.has_field |= (dict(attrs).get("type") or "").lower() not in _PASSIVE_INPUTS
         if tag not in _VOID:
             self._open[tag].append(len(self._stack))
             self._stack.append(self._opened(tag, dict(attrs)))

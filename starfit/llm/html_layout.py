@@ -63,7 +63,8 @@ class RegionRow(NamedTuple):
     :param weight: below 1 under tags or names that suggest furniture.
     :param stature: above 1 for the page's first ``article`` element.
     :param title_pull: from 0 to 1, how directly its text follows the page's title, and how unique that title's rank is.
-    :param solidity: below 1 for a series of boxes, which may be separate items rather than parts of a whole.
+    :param solidity: below 1 for boxes that may be separate items rather than parts of a whole: a series of them, or a
+        single paragraph that comes with a byline, a line of links or a button.
     :param title: the place of the page's title, if that could head this region.
     :param first: where that title or else its first box starts. Its own text lies from ``text_first`` up to
         ``text_end``, and its last box reaches up to ``end``.
@@ -121,6 +122,7 @@ class _Layout:
         self._plain_chars = _Tally(len(block.text) - block.link_chars for block in blocks)
         self._menu_chars = _Tally(block.link_chars * is_link for block, is_link in zip(blocks, self._is_link))
         self._links, self._main_headings = _Tally(self._is_link), _Tally(rank == 1 for rank in self._ranks)
+        self._paragraphs = _Tally(len(block.text) >= _PARAGRAPH_CHARS for block in blocks)
 
         self._box_of = {elements[0]: _Box(elements[0])}
         for element in elements[1:]:
@@ -154,10 +156,14 @@ class _Layout:
         return rows[::-1], list(map(self._region, boxes_of.values()))
 
     def _box_for(self, element: Element, around: _Box) -> _Box:
-        """The containers in an article only arrange it, and a table cell with one block is data, not a column."""
+        """The containers in an article only arrange it, and a table cell with one block is data, not a column.
+
+        A list item is a box only if it is a note of its own, as a comment is.
+        """
         tag, weight = element.tag, self._weight(element, around)
         is_data = tag in ("td", "th") and element.end - element.first == 1
-        if weight == 1 and tag != "article" and (around.in_article or tag not in CONTAINERS or is_data):
+        groups = (tag in CONTAINERS and not is_data) or (tag == "li" and self._is_note(element))
+        if weight == 1 and tag != "article" and (around.in_article or not groups):
             return around
         inside = (around.in_article or tag == "article", around.in_main or tag == "main")
         return _Box(element, max(around.weight * weight, 1e-100), *inside)
@@ -166,14 +172,32 @@ class _Layout:
         """A name counts less if most of its words say something else, or if it covers a main heading and its text."""
         heads_article = around.in_article or around.in_main or not element.words.isdisjoint(_ARTICLE_WORDS)
         is_reply = element.tag == "article" and around.in_article
-        if element.tag in _FURNITURE or is_reply or (element.tag == "header" and not heads_article):
+        span = (element.first, element.end)
+        is_form = element.has_field and element.tag == "div" and self._is_brief(element)
+        if element.tag in _FURNITURE or is_reply or is_form or (element.tag == "header" and not heads_article):
             return _FURNITURE_WEIGHT
         if not (telling := (element.words & _FURNITURE_WORDS) - {"header" if heads_article else ""}):
             return 1.0
-        span = (element.first, element.end)
         is_headed = self._main_headings.between(*span) > 0 and self._plain_chars.between(*span) > 2 * _TITLE_RANGE
         return _FURNITURE_WEIGHT ** (0.5 ** (is_headed + (2 * len(telling) < len(element.words))))
 
+    def _is_brief(self, element: Element) -> bool:
+        span = (element.first, element.end)
+        return self._paragraphs.between(*span) <= 1 and not self._main_headings.between(*span)
+
+    def _is_note(self, element: Element) -> bool:
+        """Whether it is at most a paragraph with a button, a line of links or a linked byline, whatever it is named.
+
+        A listing may have a button and a headed section a few links, without being notes.
+        """
+        opening, n_links = self._blocks[element.first], self._links.between(element.first + 1, element.end)
+        if opening.element.tag == "pre" or not self._is_brief(element):
+            return False
+        if self._ranks[element.first]:
+            return n_links >= _MENU_LINKS
+        has_byline = opening.link_chars > 0 and len(opening.text) < _PARAGRAPH_CHARS and element.end - element.first > 1
+        return element.has_button or has_byline or n_links > 0
+
     def _shape(self, element: Element) -> tuple | None:
         """What else tells paths apart. Each article stands alone, and boxes without a class differ by their content."""
         if (box := self._box_of[element]).element is not element:
@@ -184,7 +208,7 @@ class _Layout:
             return (box.weight,)
         longest = max((self._blocks[place] for place in box.texts), key=lambda block: len(block.text))
         is_lone_note = len(box.texts) == 1 and (element.parent or element).tag in _PAGE
-        return box.weight, self._is_headed(box), longest.element.tag, is_lone_note
+        return box.weight, self._is_headed(box), longest.element.tag, is_lone_note, self._is_note(element)
 
     def _is_headed(self, box: _Box) -> bool:
         return 1 <= self._ranks[box.element.first] <= 3 and not self._is_link[box.element.first]
@@ -243,17 +267,20 @@ class _Layout:
                 title = self._title
         stature = _ARTICLE_STATURE / min(len(self._articles), 2) if self._articles[:1] == [element] else 1.0
         spans = (first if title is None else min(first, title), text_first, text_end, end)
-        weights = (boxes[0].weight, stature, pull, self._solidity(boxes, texts))
+        weights = (boxes[0].weight, stature, pull, self._solidity(boxes, texts, pull))
         return RegionRow(len(boxes), *weights, title, *spans, *self._surroundings(element, first, end))
 
-    def _solidity(self, boxes: list[_Box], texts: list[int]) -> float:
+    def _solidity(self, boxes: list[_Box], texts: list[int], title_pull: float) -> float:
         element = boxes[0].element
         if element.tag == "article":
             if element is not self._articles[0]:
                 return _RECORDS
             own, *others = (self._plain_chars.between(article.first, article.end) for article in self._articles)
             return 1.0 if own > sum(others) else _RECORDS
-        if len(boxes) == 1 or element.tag == "section":
+        if element.tag == "section":
             return 1.0
+        if len(boxes) == 1:
+            # Right under the title, a paragraph with a byline is the article's lead.
+            return _RECORDS if title_pull < 0.5 and self._is_note(element) else 1.0
         n_paragraphs = sum(len(self._blocks[place].text) >= _PARAGRAPH_CHARS for place in texts)
         return _SECTIONS if all(map(self._is_headed, boxes)) or n_paragraphs >= 2 * len(boxes) else _RECORDS

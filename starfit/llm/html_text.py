@@ -9,6 +9,7 @@ Ratios", 2013). There are four steps:
    its paragraphs, and fused into a score. The region that stands out most is the *core*.
 3. The scores are smoothed along the page. Whatever lies between the core's blocks takes its standing. Elsewhere a
    region is measured against a bar, which falls from a whole article's score to one sentence's as it nears the core.
+   What passes in and around the core then carries what lies between, such as a short listing in a subsection.
 4. The blocks whose smoothed score reaches a threshold are the content.
 
 Python parses the markup and describes its layout. The steps are Spark's array functions within each page's row, so
@@ -129,17 +130,31 @@ def _content(blocks: Column, paths: Column, regions: Column, core: Column, min_s
     def trust(block: Column) -> Column:
         return F.least(F.lit(1.0), regions[block["region"]]["weight"] / core["weight"])
 
-    def smoothed_score(block: Column, place: Column) -> Column:
-        def lies_in(first: str, end: str) -> Column:
-            return (place >= core[first]) & (place < core[end])
+    def lies_in(place: Column, span: str = "") -> Column:
+        return (place >= core[f"{span}first"]) & (place < core[f"{span}end"])
 
+    def smoothed_score(block: Column, place: Column) -> Column:
         region, far_bar = regions[block["region"]], F.greatest(core["score"] * core["stature"], F.lit(_ARTICLE))
-        nearness = F.when(lies_in("first", "end"), 1.0).when(lies_in("outer_first", "outer_end"), core["seclusion"])
+        nearness = F.when(lies_in(place), 1.0).when(lies_in(place, "outer_"), core["seclusion"])
         bar = far_bar * (_SENTENCE / far_bar) ** (trust(block) * nearness.otherwise(0.0))
-        is_inside = (block["region"] == core["number"]) | lies_in("text_first", "text_end")
+        is_inside = (block["region"] == core["number"]) | lies_in(place, "text_")
         standing = F.when(is_inside, 1.0).otherwise(region["solidity"] * region["score"] / bar)
         return paths[block["path"]]["plain_share"] * F.least(F.lit(1.0), trust(block) * standing)
 
+    def bridged(scores: Column) -> Column:
+        def anchor(score: Column, place: Column) -> Column:
+            return F.when((score >= min_score) & lies_in(place, "outer_"), place)
+
+        def raised(ends: Column) -> Column:
+            def at(block: Column, place: Column) -> Column:
+                standing = F.when(lies_in(place), 1.0).otherwise(regions[block["region"]]["solidity"])
+                carried = paths[block["path"]]["plain_share"] * trust(block) * standing
+                return F.greatest(scores[place], F.when(place.between(ends[0], ends[1]), carried))
+
+            return F.transform(blocks, at)
+
+        return let(let(F.transform(scores, anchor), lambda all_: F.array(F.array_min(all_), F.array_max(all_))), raised)
+
     def chosen(scores: Column) -> Column:
         def is_content(block: Column, place: Column) -> Column:
             introduces = (place == core["title"]) | (scores[block["leads_to"]] >= min_score)
@@ -148,7 +163,8 @@ def _content(blocks: Column, paths: Column, regions: Column, core: Column, min_s
         return F.filter(blocks, is_content)
 
     is_furniture = (core["weight"] < 1) & (core["standing"] < _PHRASE)
-    return F.when(is_furniture, F.slice(blocks, 1, 0)).otherwise(let(F.transform(blocks, smoothed_score), chosen))
+    smoothed = let(F.transform(blocks, smoothed_score), bridged)
+    return F.when(is_furniture, F.slice(blocks, 1, 0)).otherwise(let(smoothed, chosen))
 
 
 def _sum(items: Column, amount: Callable[[Column], Column]) -> Column:

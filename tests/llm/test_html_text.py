@@ -86,6 +86,8 @@ TITLED = ["Title", A, B, C]
 REPLIES = f"<article><p>{NOTE}</p></article><article><p>{A}</p></article><article><p>{B}</p></article>"
 TEASERS = f'<article><h2><a href="/more">Another story</a></h2><p>{NOTE}</p></article>' * 4
 LONG_COMMENTS = f'<div class="comment"><b>Reader</b><p>{A} {B}</p></div>' * 6
+RANT, BYLINE = " ".join(prose("d", 90).split()), '<div class="meta"><a href="/u">Reader</a> <time>3 May</time></div>'
+SIGN_UP = f"<p>{NOTE}</p><input name=mail><button>Go</button>"
 LAYOUTS = {
     "a wrapper named after its sidebar": (
         f'<div class="content-sidebar-wrap"><main><article><h2>Title</h2>{STORY}</article></main>'
@@ -134,6 +136,60 @@ LAYOUTS = {
     "an untitled story after a row of teasers": (f"<div>{TEASERS}</div><div>{STORY}</div>", [A, B, C]),
     "replies beside the post": (f"<main><article><h1>Title</h1>{STORY}</article>{REPLIES}</main>", TITLED),
     "replies inside the post": (f"<article><h1>Title</h1>{STORY}<h2>Three replies</h2>{REPLIES}</article>", TITLED),
+    "one long comment": (
+        f'<main><article><h1>Title</h1>{STORY}</article><div class="comment">{BYLINE}<p>{RANT}</p></div></main>',
+        TITLED,
+    ),
+    "one long comment above a form": (
+        f'<div class="post"><h1>Title</h1>{STORY}</div><div id="comments"><h3>One reply</h3>'
+        f'<div class="comment">{BYLINE}<p>{RANT}</p></div><form><textarea></textarea></form></div>',
+        TITLED,
+    ),
+    "a list of comments with bylines": (
+        f'<div class="post"><h1>Title</h1>{STORY}</div>'
+        f'<div id="comments"><h3>Replies</h3><ol>{f"<li>{BYLINE}<p>{RANT}</p></li>" * 6}</ol></div>',
+        TITLED,
+    ),
+    "a list of comments with reply links": (
+        f'<main><div class="post"><h1>Title</h1>{STORY}</div>'
+        f"<ol>{f'<li><cite>Reader</cite><p>{RANT}</p><a href=r>Reply</a></li>' * 6}</ol></main>",
+        TITLED,
+    ),
+    "a sidebar with a paragraph": (
+        f'<div class="wrap"><div class="content"><h1>Title</h1>{STORY}</div><div class="sidebar"><h3>About</h3>'
+        f"<p>{NOTE}</p><ul>{'<li><a href=x>Old story</a>' * 5}</ul></div></div>",
+        TITLED,
+    ),
+    "a form after the post": (f"<main><article><h1>Title</h1>{STORY}</article><form>{SIGN_UP}</form></main>", TITLED),
+    "a form inside the post": (f"<article><h1>Title</h1><p>{A}<form>{SIGN_UP}</form><p>{B}<p>{C}</article>", TITLED),
+    "a notice that is longer than the post": (
+        f'<div class="cookie"><p>{RANT}</p><button>OK</button></div><div class="c"><h1>Title</h1><p>{B}</p></div>',
+        ["Title", B],
+    ),
+    "a short listing in a subsection": (
+        f'<div class="doc"><h1>Title</h1><p>{A}</p><div class="section"><h2>More</h2><p>{B}</p>'
+        f'<div class="highlight"><pre>x = 1</pre></div><p>{C}</p></div></div>',
+        ["Title", A, "More", B, "x = 1", C],
+    ),
+    "a last listing with a button": (
+        f'<div class="post"><h1>Title</h1>{STORY}<div class="code"><button>Copy</button><pre>{NOTE}</pre></div></div>',
+        [*TITLED, NOTE],
+    ),
+    "a short list between longer parts": (
+        f'<main><h1>Title</h1><p>{LEAD}</p><div class="needs"><h2>Needs</h2><ul><li>Flour<li>Water</ul></div>'
+        f'<div class="steps"><h2>Steps</h2><ol><li>{A}<li>{B}</ol></div></main>',
+        ["Title", LEAD, "Needs", "Flour", "Water", "Steps", A, B],
+    ),
+    "headed list items with a link each": (
+        f'<div class="post"><h1>Title</h1><p>{LEAD}</p>'
+        f"<ol>{f'<li><h3>More</h3><p>{A}</p><a href=x>Buy it</a></li>' * 3}</ol></div>",
+        ["Title", LEAD, *["More", A] * 3],
+    ),
+    "a last section that links to its source": (
+        f'<main><div class="a"><h1>Title</h1><p>{A}</p><p>{B}</p></div>'
+        f'<div class="b"><h2>More</h2><p>{C}</p><p><a href=x>Source</a></p></div></main>',
+        ["Title", A, B, "More", C, "Source"],
+    ),
 }
 for name, (layout, content) in LAYOUTS.items():
     PAGES[f"{name}, alone"] = layout, content
@@ -190,6 +246,10 @@ def main_text_by_hand(page: str, min_score: float) -> str:
         is_inside = block.region == best or core.text_first <= place < core.text_end
         standing = 1 if is_inside else regions[block.region].solidity * fused[block.region] / bar
         passes[place] = plain[block.path] * min(1, trust * standing) >= min_score
+    anchors = [place for place in range(core.outer_first, core.outer_end) if passes[place]]
+    for place in range(min(anchors, default=0), max(anchors, default=0)):
+        standing = 1 if core.first <= place < core.end else regions[blocks[place].region].solidity
+        passes[place] |= plain[blocks[place].path] * trusts[place] * standing >= min_score
     return "\n\n".join(
         block.text
         for place, (block, trust) in enumerate(zip(blocks, trusts))
@@ -206,9 +266,9 @@ def test_ratios_smoothing_and_threshold_are_those_of_plain_loops(spark, min_scor
 
 
 def test_tag_soup_is_read_without_a_crash_and_as_by_plain_loops(spark):
-    tags = "a article b body br div form h1 h2 header ins li main nav p script section span table td tr".split()
+    tags = "a article b body br button div form h1 h2 header input ins li main nav p script section span table td tr"
     names = ["", "", " href=x", " class=ad", ' class="post comments"', " hidden"]
-    pieces = [f"<{tag}{name}>" for tag in tags for name in names] + [f"</{tag}>" for tag in tags] * 4
+    pieces = [f"<{tag}{name}>" for tag in tags.split() for name in names] + [f"</{tag}>" for tag in tags.split()] * 4
     pieces += ["x", NOTE, " ", "&amp;", "&#xD800;", "<", "<![", "</>"] * 15
     soups = ["".join(random.Random(number).choices(pieces, k=number % 70)) for number in range(1500)]
     for record in records(extract_main_text(spread(spark, [(1, None, soup, 0) for soup in soups], SCHEMA), 0.4501)):
