@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.llm.tables import store, text_of
@@ -20,8 +20,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, column: str, max_ids: in
     """
     valid = labels.select("doc_id", labels[column].alias("label")).where(F.col("label").isin(0, 1))
     votes = valid.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label != 0.5")
-    known = votes.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    drawn = store(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids))
+    known = store(votes.join(docs.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"))
+    ticket = F.xxhash64("doc_id")
+    drawn = store(shortlist(known, ticket, max_ids).orderBy(ticket, "doc_id").limit(max_ids))
+    release(known)
     sample = docs.select("doc_id", text_of(docs)).join(F.broadcast(drawn), "doc_id")
     yield sample.withColumn("label", F.expr("CAST(label > 0.5 AS INT)"))
     release(drawn)
+
+
+def shortlist(rows: DataFrame, ticket: Column, n_rows: int) -> DataFrame:
+    """The ``n_rows`` rows of a stored table with the lowest 64-bit hash ``ticket``, and up to about as many more.
+
+    A sort with a limit would send that many rows from *every* partition to one task. Counting the tickets by their
+    number of binary digits first finds a bar that few more than the wanted ones pass.
+    """
+    n_digits = F.length(F.bin(ticket.bitwiseXOR(F.lit(-(1 << 63)))))
+    n_passing = 0
+    for bar, n in sorted(rows.groupBy(n_digits).count().collect()):
+        if (n_passing := n_passing + n) >= n_rows:
+            return rows.where(n_digits <= bar)
+    return rows
