@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from starfit.llm.packing import BLOCK_BYTES, BlockStep, as_one_list, pack
 from starfit.llm.tables import store, store_bucketed
 from starfit.llm.vocabulary import MAX_FREQUENT_WORDS, WordIndex, count_words, most_frequent
-from starfit.llm.words import Words, bytes_of, lists, strings_from
+from starfit.llm.words import Words, bounds_of, bytes_of, lists, strings_from
 from starfit.operators.partitions import shuffle_width
 from starfit.sources.scratch import release
 
@@ -45,10 +45,14 @@ _NOTES_SCHEMA = "places binary, bounds array<long>, rare array<string>"
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A SentencePiece model that all tasks can load. ``cuts_at_newline`` says that no piece holds a line break."""
+    """A SentencePiece model that all tasks can load.
+
+    ``cuts_at_newline`` says that no piece holds a line break, and ``id_type`` is the narrowest type for its ids.
+    """
 
     serialized: Broadcast
     cuts_at_newline: bool
+    id_type: np.dtype
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | None = None) -> "PieceModel":
@@ -62,7 +66,7 @@ class PieceModel:
         if any(re.search(f"[^{MARKER}]{MARKER}", piece) for piece in pieces):
             raise ValueError("the pieces of this model cross whitespace markers")
         spans_lines = any("\n" in piece for piece in pieces) or processor.unk_id() in processor.encode("\n")
-        return cls(spark.sparkContext.broadcast(serialized), not spans_lines)
+        return cls(spark.sparkContext.broadcast(serialized), not spans_lines, np.min_scalar_type(len(pieces) - 1))
 
     def processor(self, normalizing: bool = True) -> SentencePieceProcessor:
         """The model, loaded for use in this process."""
@@ -101,7 +105,7 @@ def encode(
 
     packed = pack(docs, block_bytes, BlockStep(_NOTES_SCHEMA, partial(_ChunkPlacer, model, frequent)), keep_text)
     added = "ids array<int>, decoded string" if decoding else "ids array<int>"
-    assembly = BlockStep(added, partial(_Assembler, frequent, model if decoding else None))
+    assembly = BlockStep(added, partial(_Assembler, model, frequent, decoding))
     return packed.unpack_through(_ids_of_rare_chunks(packed.blocks, model), assembly)
 
 
@@ -114,11 +118,7 @@ def segment(chunks: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``ids`` of each chunk in ``word``. Equal chunks that follow each other share one segmentation."""
 
     def segment_distinct(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = model.processor(normalizing=False)
-        for batch in batches:
-            distinct = batch.dictionary_encode()
-            ids = processor.encode(distinct.dictionary.to_pylist(), num_threads=1)
-            yield pa.array(ids, _IDS).take(distinct.indices)
+        yield from _segmented(model, batches)
 
     return chunks.withColumn("ids", F.arrow_udf(segment_distinct, "array<int>")("word"))
 
@@ -132,6 +132,13 @@ def decode(ids: Column, model: PieceModel) -> Column:
     return F.arrow_udf(decode_batch, "string")(ids)
 
 
+def _segmented(model: PieceModel, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    processor = model.processor(normalizing=False)
+    for batch in batches:
+        distinct = batch.dictionary_encode()
+        yield pa.array(processor.encode(distinct.dictionary.to_pylist(), num_threads=1), _IDS).take(distinct.indices)
+
+
 def _decoded(processor: SentencePieceProcessor, ids: pa.ListArray) -> pa.Array:
     rows = (row.values.drop_null().to_numpy().tolist() if row.is_valid else [] for row in ids)
     return pa.array((processor.decode(row) if row else "" for row in rows), pa.string(), size=len(ids))
@@ -175,34 +182,47 @@ class _ChunkPlacer:
         places = self._index.find(distinct.dictionary).astype(_PLACE)
         rare = np.flatnonzero(places < 0)
         places[rare] = self._n_frequent + np.arange(len(rare))
-        in_order = pa.array([places[distinct.indices.to_numpy()].tobytes()])
-        return [in_order, as_one_list(pa.array(chunks.bounds)), as_one_list(distinct.dictionary.take(rare))]
+        # The lowest bytes of all places come first, and so on, because the higher ones are mostly 0 and compress well.
+        planes = pa.array([places[distinct.indices.to_numpy()].view(np.uint8).reshape(-1, _PLACE.itemsize).T.tobytes()])
+        return [planes, as_one_list(pa.array(chunks.bounds)), as_one_list(distinct.dictionary.take(rare))]
 
 
 def _ids_of_rare_chunks(blocks: DataFrame, model: PieceModel) -> DataFrame:
-    """Each ``block`` that has rare chunks, with their ``rare_ids`` in the order of its list. Stored in buckets."""
+    """Each ``block`` that has rare chunks, with their ``rare_ids`` in the order of its list. Stored in buckets.
+
+    The ids of a chunk travel as bytes, which take far less room than an array.
+    """
+
+    def segment_to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in _segmented(model, batches):
+            data = ids.flatten().to_numpy().astype(model.id_type).view(np.uint8)
+            bounds = model.id_type.itemsize * bounds_of(ids.value_lengths().to_numpy())
+            yield strings_from(data, bounds).view(pa.binary())
 
     def in_order(own: pa.Table) -> pa.Table:
         ids = own.sort_by("position")["ids"].combine_chunks()
         return pa.table({"block": own["block"][:1], "rare_ids": as_one_list(ids)})
 
     rare = blocks.select("block", F.posexplode("rare").alias("position", "word"))
-    segmented = store(segment(rare.repartition("word").sortWithinPartitions("word"), model).drop("word"))
+    by_word = rare.repartition("word").sortWithinPartitions("word")
+    segmented = store(by_word.select("block", "position", F.arrow_udf(segment_to_bytes, "binary")("word").alias("ids")))
     by_block = segmented.repartition(shuffle_width(blocks), "block").groupBy("block")
-    returned = store_bucketed(by_block.applyInArrow(in_order, "block long, rare_ids array<array<int>>"), "block")
+    returned = store_bucketed(by_block.applyInArrow(in_order, "block long, rare_ids array<binary>"), "block")
     release(segmented)
     return returned
 
 
 class _Assembler:
-    """Gives the texts of a block their ids, from the broadcast and the joined ones, and what a ``decoder`` reads."""
+    """Gives the texts of a block their ids, from the broadcast and the joined ones, and if asked decodes them."""
 
-    def __init__(self, frequent: Broadcast, decoder: PieceModel | None):
-        self._known = frequent.value["ids"].cast(_IDS).combine_chunks()
-        self._processor = decoder.processor() if decoder else None
+    def __init__(self, model: PieceModel, frequent: Broadcast, decoding: bool):
+        self._known, self._id_type = frequent.value["ids"].cast(_IDS).combine_chunks(), model.id_type
+        self._processor = model.processor() if decoding else None
 
     def __call__(self, block: pa.RecordBatch) -> list[pa.Array]:
-        table = pa.concat_arrays([self._known, block["rare_ids"].flatten().cast(_IDS)])
-        by_chunk = table.take(np.frombuffer(block["places"][0].as_py(), _PLACE))
+        data, bounds = bytes_of(block["rare_ids"].flatten())
+        joined = lists(bounds // self._id_type.itemsize, data.view(self._id_type).astype(np.int32))
+        places = bytes_of(block["places"])[0].reshape(_PLACE.itemsize, -1).T.ravel().view(_PLACE)
+        by_chunk = pa.concat_arrays([self._known, joined]).take(places)
         ids = lists(by_chunk.offsets.to_numpy()[block["bounds"].flatten().to_numpy()], by_chunk.values)
         return [ids] if self._processor is None else [ids, _decoded(self._processor, ids)]
