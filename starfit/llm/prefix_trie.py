@@ -61,23 +61,16 @@ def spell_conversations(turns: DataFrame) -> DataFrame:
     text is empty. Turns are ordered by ``turn``, null first, and ties by role and then text; a repeated row is one
     more turn. Rows with a null ``conv_id`` and all other columns are ignored, and no rows give no conversations.
 
-    Turns are told apart by 128 bits of their SHA-256 digests. Only a conversation with a tie has its texts sorted.
+    Turns are told apart by 128 bits of their SHA-256 digests. Only numbers are gathered by conversation, never texts.
     """
     role = F.coalesce(turns["role"], F.lit("")).alias("role")
     rows = turns.select("conv_id", "turn", role, text_of(turns)).where("conv_id IS NOT NULL")
-    ties = rows.groupBy("conv_id", "turn").count().where("count > 1")
-    tied = store(ties.selectExpr("conv_id", "true AS has_tie").distinct())
-    digested = store(
-        lookup(rows, tied, ["conv_id"]).select(
-            *("conv_id", "turn", F.expr("IF(has_tie, struct(role, text), NULL) AS tiebreak")),
-            _short_digest(F.expr("concat(octet_length(role), ':', role, text)")).alias("digest"),
-            F.octet_length("text").alias("n_bytes"),
-        )
-    )
-    numbered = lookup(digested, rank_all(digested.select("digest").distinct(), ["digest"], "turn_id"), ["digest"])
-    in_order = "sort_array(collect_list(struct(turn, tiebreak, struct(turn_id, n_bytes) AS said))).said AS turns"
+    rows = rows.withColumn("digest", _short_digest(F.expr("concat(octet_length(role), ':', role, text)")))
+    digested = store(rows.selectExpr("conv_id", "turn", "digest", "octet_length(text) AS n_bytes"))
+    numbered = lookup(digested, _turn_ids(rows, digested), ["digest"])
+    in_order = "sort_array(collect_list(struct(turn, struct(turn_id, n_bytes) AS said))).said AS turns"
     spelled = store(numbered.groupBy("conv_id").agg(F.expr(in_order)))
-    release(tied, digested)
+    release(digested)
     return spelled
 
 
@@ -110,6 +103,25 @@ def build_prefix_trie(conversations: DataFrame, keys_per_tree: int = KEYS_PER_TR
     return PrefixTrie(_stitched(parts), keyed.select("conv_id", _short_digest(F.col("key")).alias("node_id")))
 
 
+def _turn_ids(rows: DataFrame, digested: DataFrame) -> DataFrame:
+    """Each ``digest`` with its ``turn_id``.
+
+    The turns that tie with a different one anywhere are numbered in the order of role and text, so that their ids
+    break the ties. No other text is sorted.
+    """
+    # As a text, a null turn matches itself in a lookup.
+    spots = digested.selectExpr("conv_id", "STRING(turn) AS turn", "digest")
+    ties = store(spots.groupBy("conv_id", "turn").agg(F.expr("min(digest) < max(digest) AS is_tied")).where("is_tied"))
+    if ties.isEmpty():
+        release(ties)
+        return rank_all(digested.select("digest").distinct(), ["digest"], "turn_id")
+    tied = store(lookup(spots, ties, ["conv_id", "turn"]).where("is_tied").select("digest", "is_tied").distinct())
+    worded = lookup(rows, tied, ["digest"]).selectExpr("digest", "IF(is_tied, struct(role, text), NULL) AS wording")
+    numbered = rank_all(worded.distinct(), ["wording", "digest"], "turn_id")
+    release(ties, tied)
+    return numbered.drop("wording")
+
+
 def _short_digest(value: Column) -> Column:
     return F.unhex(F.left(F.sha2(value, 256), F.lit(2 * _ID_BYTES)))
 

@@ -127,6 +127,16 @@ def test_hot_turns_and_parents_are_joined_rightly_without_broadcasts(spark, with
     assert_same(described.toArrow().to_pylist(), DESCRIPTION, nodes_by_dictionary(in_order(rows)))
 
 
+def test_ties_among_null_and_equal_turns_are_broken_by_role_and_text(spark, without_broadcasts):
+    draw, texts = random.Random(2), [None, "", "a", "B", "ab", "é", "\uffff", "😀"]
+    rows = [
+        (draw.choice([0, number % 60, number]), draw.choice([None, 2, 10]), draw.choice("uv"), draw.choice(texts))
+        for number in range(900)
+    ]
+    described = describe_trie(spell_conversations(spread(spark, rows, TURNS_SCHEMA)))
+    assert_same(described.toArrow().to_pylist(), DESCRIPTION, nodes_by_dictionary(in_order(rows)))
+
+
 def test_a_list_of_ids_is_digested_across_pieces_and_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
     rows = spark.range(-9000, 30_000, 7).selectExpr("IF(id % 3 = 0, NULL, id DIV 5000) AS owner", "id")
