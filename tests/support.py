@@ -5,7 +5,8 @@ import datetime
 import io
 import math
 import threading
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import duckdb
 import pyarrow as pa
@@ -68,6 +69,25 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """How many rows are written to shuffles while a job runs and its result is fetched."""
+    context = spark.sparkContext._jsc.sc()
+
+    def by_stage() -> dict[int, int]:
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        jobs = (tracker.getJobInfo(number) for number in context.statusTracker().getJobIdsForTag(tag))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return {stage: context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages}
+
+    spark.sparkContext.addJobTag(tag := uuid.uuid4().hex)
+    try:
+        job().toArrow()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    return sum(by_stage().values())
+
+
 def sittings_by_sorting(ratings: Iterable[tuple]) -> list[tuple]:
     """Each user's sittings as user, first and last time, count and mean, found by walking along the timeline."""
     sittings = []
