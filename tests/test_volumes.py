@@ -2,9 +2,11 @@
 
 import pytest
 
+from starfit.collaborative import neighbors
 from starfit.collaborative.matrix import ResidualMatrix
+from starfit.operators import user_blocks
 from starfit.sources.scratch import materialize
-from tests.support import rows_shuffled
+from tests.support import assert_rows, rows_of, rows_shuffled
 
 N_RATINGS = 12_000
 
@@ -21,5 +23,29 @@ def ratings(spark):
     return materialize(spark.range(N_RATINGS, numPartitions=2).selectExpr(*columns))
 
 
+@pytest.fixture(scope="module")
+def cells(ratings):
+    return ResidualMatrix(ratings).cells
+
+
+@pytest.fixture(scope="module")
+def lopsided_cells(cells):
+    """Three users keep their 40 cells, and the others about ten."""
+    return materialize(cells.where("user_id < 3 OR pmod(hash(user_id, item_id), 4) = 0"))
+
+
 def test_the_residual_cells_take_two_shuffles_of_the_ratings(spark, ratings, without_broadcasts):
     assert rows_shuffled(spark, lambda: ResidualMatrix(ratings).cells) < 2.2 * N_RATINGS
+
+
+def test_neighbor_lists_do_not_shuffle_a_row_per_cell_and_neighbor(spark, cells, without_broadcasts, monkeypatch):
+    found = neighbors._neighborhoods(cells, neighbors.Search(10, 5, 0))
+    monkeypatch.setattr(neighbors, "_neighborhoods", lambda *_: found)
+    assert rows_shuffled(spark, lambda: neighbors.neighbor_recommendations(cells)) < 1.5 * N_RATINGS
+
+
+def test_neighbor_lists_are_the_same_for_bulk_accounts(lopsided_cells, monkeypatch):
+    whole = rows_of(neighbors.neighbor_recommendations(lopsided_cells))
+    monkeypatch.setattr(user_blocks, "ROWS_PER_BLOCK", 120)
+    assert sorted(user_blocks.UserBlocks(lopsided_cells).bulk_accounts) == [0, 1, 2]
+    assert_rows(neighbors.neighbor_recommendations(lopsided_cells), whole)
