@@ -15,13 +15,13 @@ from starfit.functions.times import utc_year
 from starfit.model.evaluation import held_out_error
 from starfit.model.fit import ModelFit
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS
-from starfit.model.rating_model import Scorer
-from starfit.operators.joins import lookup, measured, with_catalog
-from starfit.operators.moments import held_out_rmse, moments_by, shrunk_mean
+from starfit.model.yearly import sums_by_year
+from starfit.operators.joins import lookup, measured
+from starfit.operators.moments import shrunk_mean, squares_after
 from starfit.operators.skew import KeySample
 from starfit.operators.splits import DEFAULT_SEED, validation_split
 from starfit.sources.literal import literal_table
-from starfit.sources.scratch import materialize, scratch_scope
+from starfit.sources.scratch import COMPACT, materialize, scratch_scope
 from starfit.sources.tables import RATING_COLUMNS
 
 
@@ -68,25 +68,34 @@ def cross_validate(
 def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, float] = DEFAULT_PARAMETERS) -> DataFrame:
     """Per ``rating_year`` but the first, the errors of models fitted on all earlier years.
 
-    The time and popularity terms are left out: they describe the past and say nothing about a new year. The
-    ratings are stored by year, so that a fit reads its own years only, and items are summed once for all fits.
+    The time and popularity terms are left out: they describe the past and say nothing about a new year. Items are
+    summed once per year, and a fit adds up its own years only. The later terms of all fits then share one shuffle of
+    the ratings; see :mod:`starfit.model.yearly`.
     """
-    spark = ratings.sparkSession
+    spark, scores = ratings.sparkSession, []
+
+    def fit_items(year: int) -> ModelFit:
+        past = item_years.where(f"part < {year}").groupBy("item_id")
+        items = past.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
+        fit = ModelFit(rows.where(f"part < {year}"), presets=parameters, item_sums=items)
+        fit.sums("item")
+        return fit
 
     def score(year: int) -> tuple:
-        with scratch_scope(spark):
-            past = item_years.where(f"part < {year}").groupBy("item_id")
-            items = past.agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-            fit = ModelFit(rows.where(f"part < {year}"), movies, parameters, last_term="genre", item_sums=items)
-            still_active = rows.where(f"part <= {year} AND user_id_last >= {year}")
-            return year, fit.totals.n, *sizes[year], *_next_errors(fit, _hold_out(still_active, year))
+        errors = _next_errors(fits[year], genres.where(f"part = {year}"))
+        return year, fits[year].totals.n, n_scored[year], sizes[year] - n_scored[year], *errors
 
     with scratch_scope(spark):
-        with_genres = with_catalog(ratings.select(*RATING_COLUMNS), movies).drop("title")
-        rows, sizes = _mark_warm(with_genres, utc_year(F.col("ts")), known="{first} < part")
+        by_year = ratings.select(*RATING_COLUMNS, utc_year(F.col("ts")).alias("part"))
+        rows = materialize(by_year, partition_by="part", options=COMPACT)
         sums = rows.groupBy("part", "item_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         item_years = materialize(sums, partition_by="part")
-        scores = map_concurrently(spark, score, sorted(sizes)[1:])
+        sizes = dict(item_years.groupBy("part").sum("n").collect())
+        if years := sorted(sizes)[1:]:
+            fits = dict(zip(years, map_concurrently(spark, fit_items, years)))
+            genres = sums_by_year(rows, movies, fits)
+            n_scored = dict(genres.groupBy("part").agg(F.expr("BIGINT(sum(held_n))")).collect())
+            scores = map_concurrently(spark, score, years)
     return literal_table(
         spark,
         scores,
@@ -95,18 +104,15 @@ def backtest(ratings: DataFrame, movies: DataFrame, parameters: Mapping[str, flo
     )
 
 
-def _next_errors(fit: ModelFit, rows: DataFrame) -> Row:
-    """The held-out error of ``mu``, of the fit's three terms, and of those with the user-with-genres term.
-
-    That term is the costly one and depends on a user's own ratings only. It is fitted here, on ``rows``, which bring
-    their ``genres`` and need to hold no more than the users who are scored.
-    """
-    scored = Scorer(fit, fit.movies, last_term="genre").predict(rows)
-    around_mu = F.sum(F.when(F.col("held_out"), F.pow(F.col("rating") - fit.mu, 2))).alias("around_mu")
-    pairs = moments_by(scored.selectExpr("*", "rating - prediction AS residual"), "user_id", "genres", also=[around_mu])
-    pairs = pairs.withColumn("liking", shrunk_mean(fit.parameter("user_genre_lambda")))
-    errors = root_mean(F.sum("around_mu"), F.sum("held_n")), held_out_rmse("0"), held_out_rmse("liking")
-    return pairs.agg(*errors).first()
+def _next_errors(fit: ModelFit, genres: DataFrame) -> Row:
+    """The error of ``mu``, of three terms and of all four, from one year's rows of :func:`sums_by_year`."""
+    squares = (
+        F.col("star_squares") - fit.mu * (2 * F.col("stars") - F.col("held_n") * fit.mu),
+        F.expr(squares_after("effect")),
+        F.expr("own_squares - effect * (2 * own_total - effect * own_size)"),
+    )
+    errors = (root_mean(F.sum(terms), F.sum("held_n")) for terms in squares)
+    return genres.withColumn("effect", shrunk_mean(0)).agg(*errors).first()
 
 
 def _hold_out(rows: DataFrame, part: int) -> DataFrame:
@@ -115,7 +121,7 @@ def _hold_out(rows: DataFrame, part: int) -> DataFrame:
 
 
 def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
-    """Add a rating's ``part``, its user's last part and the flag ``warm``, and count warm and cold rows per part.
+    """Add a rating's ``part`` and the flag ``warm``, and count warm and cold rows per part.
 
     ``known`` is a SQL condition on the ``{first}`` and ``{last}`` part in which a user or item occurs. It settles
     in one pass, for all fits at once, whether a row's user and item are known when its part is scored.
@@ -126,6 +132,6 @@ def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame,
         extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))
         rows = lookup(rows, measured(extent), [key], KeySample(ratings))
     warm = " AND ".join(known.format(first=f"{key}_first", last=f"{key}_last") for key in ("user_id", "item_id"))
-    rows = materialize(rows.selectExpr(*parted.columns, "user_id_last", f"{warm} AS warm"), partition_by="part")
+    rows = materialize(rows.selectExpr(*parted.columns, f"{warm} AS warm"), partition_by="part")
     sizes = rows.groupBy("part").agg(F.expr("count_if(warm)"), F.expr("count_if(NOT warm)")).collect()
     return rows, {number: (n_warm, n_cold) for number, n_warm, n_cold in sizes}

@@ -5,8 +5,10 @@ import pytest
 from starfit.collaborative import neighbors
 from starfit.collaborative.matrix import ResidualMatrix
 from starfit.operators import user_blocks
+from starfit.plans import validation
+from starfit.queries import evaluation
 from starfit.sources.scratch import materialize
-from tests.support import assert_rows, rows_of, rows_shuffled
+from tests.support import assert_rows, assert_same_table, rows_of, rows_shuffled, run_sql
 
 N_RATINGS = 12_000
 
@@ -23,6 +25,11 @@ def ratings(spark):
     return materialize(spark.range(N_RATINGS, numPartitions=2).selectExpr(*columns))
 
 
+@pytest.fixture(scope="module")
+def movies(catalog):
+    return catalog({item: ("Drama", "Comedy", None)[item % 3] for item in range(60)})
+
+
 @pytest.fixture(scope="module")
 def cells(ratings):
     return ResidualMatrix(ratings).cells
@@ -49,3 +56,13 @@ def test_neighbor_lists_are_the_same_for_bulk_accounts(lopsided_cells, monkeypat
     monkeypatch.setattr(user_blocks, "ROWS_PER_BLOCK", 120)
     assert sorted(user_blocks.UserBlocks(lopsided_cells).bulk_accounts) == [0, 1, 2]
     assert_rows(neighbors.neighbor_recommendations(lopsided_cells), whole)
+
+
+def test_all_years_of_the_backtest_share_one_shuffle_of_the_ratings(spark, ratings, movies, without_broadcasts):
+    assert rows_shuffled(spark, lambda: validation.backtest(ratings, movies)) < 3 * N_RATINGS
+
+
+def test_the_backtest_is_exact_for_bulk_accounts(spark, awkward, monkeypatch):
+    monkeypatch.setattr(user_blocks, "_FEWEST_USERS_PER_BLOCK", user_blocks.ROWS_PER_BLOCK // 8)
+    found = evaluation.temporal_backtest(spark, awkward).toArrow()
+    assert_same_table(found, run_sql(evaluation.TEMPORAL_BACKTEST_SQL, awkward))
