@@ -66,3 +66,20 @@ def test_the_backtest_is_exact_for_bulk_accounts(spark, awkward, monkeypatch):
     monkeypatch.setattr(user_blocks, "_FEWEST_USERS_PER_BLOCK", user_blocks.ROWS_PER_BLOCK // 8)
     found = evaluation.temporal_backtest(spark, awkward).toArrow()
     assert_same_table(found, run_sql(evaluation.TEMPORAL_BACKTEST_SQL, awkward))
+
+
+def test_neighbor_predictions_do_not_shuffle_a_row_per_pair_and_neighbor(spark, cells, without_broadcasts, monkeypatch):
+    found = neighbors._neighborhoods(cells, neighbors.Search(50, 5, 25))
+    monkeypatch.setattr(neighbors, "_neighborhoods", lambda *_: found)
+    pairs = cells.selectExpr("user_id", "item_id", "3D AS baseline")
+    assert rows_shuffled(spark, lambda: neighbors.neighbor_predictions(cells, pairs)) < 5 * N_RATINGS
+
+
+def test_neighbor_predictions_are_the_same_for_bulk_accounts(table, cells, lopsided_cells, monkeypatch):
+    unknown = table([(None, 1), (1, None), (-1, 1), (1, -1)], "user_id bigint, item_id bigint")
+    pairs = materialize(cells.drop("value").where("user_id < 3 OR item_id < 9").union(unknown))
+    pairs = pairs.selectExpr("*", "3D AS baseline")
+    whole = rows_of(neighbors.neighbor_predictions(lopsided_cells, pairs))
+    monkeypatch.setattr(user_blocks, "ROWS_PER_BLOCK", 300)
+    assert len(whole) == pairs.count()
+    assert_rows(neighbors.neighbor_predictions(lopsided_cells, pairs), whole)
