@@ -2,7 +2,7 @@
 
 import pytest
 
-from starfit.collaborative import neighbors
+from starfit.collaborative import neighbors, tiles
 from starfit.collaborative.matrix import ResidualMatrix
 from starfit.operators import user_blocks
 from starfit.plans import validation
@@ -83,3 +83,15 @@ def test_neighbor_predictions_are_the_same_for_bulk_accounts(table, cells, lopsi
     monkeypatch.setattr(user_blocks, "ROWS_PER_BLOCK", 300)
     assert len(whole) == pairs.count()
     assert_rows(neighbors.neighbor_predictions(lopsided_cells, pairs), whole)
+
+
+def test_cells_are_shuffled_once_however_many_tiles_they_meet(spark, cells, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(tiles, "CELLS_PER_TILE", 2000)
+    assert rows_shuffled(spark, lambda: neighbors.item_neighbors(cells)) < 1.5 * N_RATINGS
+
+
+def test_neighbors_do_not_depend_on_the_size_or_sign_of_ids(lopsided_cells):
+    far_apart = lopsided_cells.selectExpr("xxhash64(user_id) AS user_id", "item_id - 30 AS item_id", "value")
+    found = neighbors.item_neighbors(far_apart)
+    found = found.selectExpr("item_id + 30", "place", "neighbor_id + 30", "n_common", "similarity")
+    assert_rows(found, rows_of(neighbors.item_neighbors(lopsided_cells)))
