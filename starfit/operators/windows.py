@@ -1,18 +1,23 @@
 """Ratings and residuals in epoch-aligned time windows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starfit.functions.arrays import narrowed, pack, unpack
 from starfit.functions.times import bucket_start, time_bucket
-from starfit.operators.moments import MOMENTS, held_out_rmse, moments_by
+from starfit.operators.moments import MOMENTS, held_out_rmse
+from starfit.operators.partitions import shuffle_width
 
 EIGHT_MINUTES = 480
 _SHORTEST_STRETCH = 1 << 21
+_ROWS_IN_MEMORY = 1 << 19
 _SMALLEST_SPREAD = 1e-12
+_WINDOWS_SCHEMA = "grid_index int, n bigint, total double, held_n bigint, held_total double, held_squares double"
 
 
 def window_start(width: int = EIGHT_MINUTES) -> Column:
@@ -28,31 +33,55 @@ def window_means(ratings: DataFrame, *by: str, width: int = EIGHT_MINUTES) -> Da
 def window_moments(residuals: DataFrame, widths: Sequence[int]) -> DataFrame:
     """The moments of every window that has held-out rows, for each of ``widths``, numbered by ``grid_index``.
 
-    Rows are first summed per second, and seconds are grouped into stretches of a few weeks. A stretch has a
-    bounded number of rows however busy it was, and one task sums it at all widths, so no row is multiplied by the
-    number of widths. A stretch owns the windows that begin in it, and gets a copy of the seconds just after its end.
+    Each task sums its rows per second, and packs the seconds by stretches of a few weeks. A stretch has a bounded
+    number of seconds however busy it was, and one task sums it at all widths, so no row is multiplied by the number
+    of widths. A stretch owns the windows that begin in it, and gets a copy of the seconds just after its end.
     """
-    length = max(_SHORTEST_STRETCH, 4 * max(widths))
-    own = time_bucket(F.col("ts"), length)
-    owners = F.when(F.pmod("ts", length) < max(widths), F.array(own, own - 1)).otherwise(F.array(own))
-    seconds = moments_by(residuals, "ts")
-
-    def sum_windows(key: tuple, stretch: pa.Table) -> pa.Table:
-        stretch, begin = stretch.sort_by("ts"), key[0].as_py() * length
-        ts, columns = stretch["ts"].to_numpy(), {name: stretch[name].to_numpy() for name in MOMENTS}
-        tables = []
+    length, widest = max(_SHORTEST_STRETCH, 4 * max(widths)), max(widths)
+
+    def pack_seconds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            ts, held_out, residual = (column.to_numpy() for column in rows.columns)
+            stretch, offset = np.divmod(ts, length)
+            early = np.flatnonzero(offset < widest)
+            held_out, residual = (np.append(column, column[early]) for column in (held_out, residual))
+            # The stretches are laid end to end, each followed by its copied seconds.
+            place, stretches = pd.factorize(np.append(stretch, stretch[early] - 1))
+            second = place * (length + widest) + np.append(offset, offset[early] + length)
+            fitted, held, parts = residual[~held_out], residual[held_out], []
+            sides = (
+                _sum_equal(second[~held_out], np.ones(len(fitted), np.int64), fitted),
+                _sum_equal(second[held_out], np.ones(len(held), np.int64), held, held * held),
+            )
+            for begin in np.arange(len(stretches)) * (length + widest):
+                arrays = []
+                for seconds, n, *sums in sides:
+                    own = slice(*np.searchsorted(seconds, [begin, begin + length + widest]))
+                    arrays += [narrowed(seconds[own] - begin), narrowed(n[own]), *(values[own] for values in sums)]
+                parts.append(pack(*arrays))
+            yield pa.record_batch({"stretch": stretches, "seconds": pa.concat_arrays(parts)})
+
+    def sum_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed = []
+        for batch in batches:
+            begin = batch["stretch"][0].as_py() * length
+            parts = [side for packed in batch["seconds"] for side in _unpacked_sides(packed)]
+            summed = [_sum_equal(*map(np.concatenate, zip(*summed, *parts)))]
+        [(seconds, *columns)] = summed
         for grid_index, width in enumerate(widths):
-            buckets = ts // width
-            firsts = np.flatnonzero(np.append(True, buckets[1:] != buckets[:-1]))
-            sums = {name: np.add.reduceat(values, firsts) for name, values in columns.items()}
-            owned = (buckets[firsts] > (begin - 1) // width) & (buckets[firsts] <= (begin + length - 1) // width)
+            starts = seconds - (seconds + begin % width) % width
+            firsts = np.flatnonzero(np.append(True, starts[1:] != starts[:-1]))
+            sums = {name: np.add.reduceat(values, firsts) for name, values in zip(MOMENTS, columns)}
+            owned = (starts[firsts] >= 0) & (starts[firsts] < length)
             wanted = np.flatnonzero(owned & (sums["held_n"] > 0))
             label = {"grid_index": np.full(len(wanted), grid_index, "int32")}
-            tables.append(pa.table(label | {name: values[wanted] for name, values in sums.items()}))
-        return pa.concat_tables(tables).combine_chunks()
+            yield pa.record_batch(label | {name: values[wanted] for name, values in sums.items()})
 
-    stretches = seconds.withColumn("stretch", F.explode(owners)).groupBy("stretch")
-    return stretches.applyInArrow(sum_windows, f"grid_index int, {seconds.drop('ts').schema.toNullable().toDDL()}")
+    rows = residuals.selectExpr("BIGINT(ts) AS ts", "held_out", "DOUBLE(residual) AS residual")
+    packed = rows.mapInArrow(pack_seconds, "stretch bigint, seconds binary")
+    # The packed rows are small for the work that they make, so their partitions must not be coalesced by size.
+    stretches = packed.repartition(shuffle_width(packed), "stretch").groupBy("stretch")
+    return stretches.applyInArrow(sum_windows, _WINDOWS_SCHEMA)
 
 
 def window_agreement(ratings: DataFrame, widths: Sequence[int]) -> DataFrame:
@@ -84,3 +113,31 @@ def window_agreement(ratings: DataFrame, widths: Sequence[int]) -> DataFrame:
         .selectExpr("BIGINT(width) AS width", "by_width[grid_index] AS measures")
         .selectExpr("width", "coalesce(measures.n_windows, 0) AS n_windows", "measures.correlation", "measures.rmse")
     )
+
+
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += len(batch)
+        if n_rows >= _ROWS_IN_MEMORY:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
+def _sum_equal(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct ``keys`` in order, and the sums of ``columns`` for each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return [keys[firsts], *(np.add.reduceat(column[order], firsts) for column in columns)]
+
+
+def _unpacked_sides(packed: pa.BinaryScalar) -> Iterator[tuple[np.ndarray, ...]]:
+    """The seconds and all five moments of the fitted rows, and then of the held-out ones."""
+    arrays = (array.astype(np.int64) if array.dtype.kind == "u" else array for array in unpack(packed))
+    seconds, n, total, held_seconds, held_n, held_total, held_squares = arrays
+    yield seconds, n, total, np.zeros_like(n), np.zeros_like(total), np.zeros_like(total)
+    yield held_seconds, np.zeros_like(held_n), np.zeros_like(held_total), held_n, held_total, held_squares

@@ -5,6 +5,7 @@ import pytest
 from starfit.collaborative import neighbors, tiles
 from starfit.collaborative.matrix import ResidualMatrix
 from starfit.operators import user_blocks
+from starfit.operators.windows import window_moments
 from starfit.plans import validation
 from starfit.queries import evaluation
 from starfit.sources.scratch import materialize
@@ -95,3 +96,8 @@ def test_neighbors_do_not_depend_on_the_size_or_sign_of_ids(lopsided_cells):
     found = neighbors.item_neighbors(far_apart)
     found = found.selectExpr("item_id + 30", "place", "neighbor_id + 30", "n_common", "similarity")
     assert_rows(found, rows_of(neighbors.item_neighbors(lopsided_cells)))
+
+
+def test_the_window_sweep_shuffles_no_row_per_second(spark):
+    rows = spark.range(N_RATINGS).selectExpr("id * 100 AS ts", "id % 9 = 0 AS held_out", "id % 5 - 2D AS residual")
+    assert rows_shuffled(spark, lambda: window_moments(rows, [60, 3600])) < N_RATINGS / 100
