@@ -9,7 +9,8 @@ from starfit.functions.scores import number
 from starfit.model.rating_model import RatingModel
 from starfit.operators.joins import lookup
 from starfit.operators.moments import shrunk_mean
-from starfit.sources.scratch import materialize
+from starfit.operators.skew import KeySample
+from starfit.sources.scratch import COMPACT, materialize
 
 
 class FoldIn:
@@ -19,7 +20,7 @@ class FoldIn:
         items = model.effects("item").selectExpr("item_id", "effect AS b_item")
         genres = model.effects("genre").selectExpr("genres", "effect AS b_genre")
         items = lookup(items.join(movies.select("item_id", "genres"), "item_id", "left"), genres, ["genres"])
-        self._model, self._items = model, materialize(items.where("b_genre IS NOT NULL"))
+        self._model, self._genres, self._items = model, genres, materialize(items.where("b_genre IS NOT NULL"))
 
     def of_known_items(self, rows: DataFrame) -> DataFrame:
         """The rows whose item the model can predict, with its ``genres``, ``b_item`` and ``b_genre``."""
@@ -32,15 +33,17 @@ class FoldIn:
         left out. For the ratings that the model was fitted on, the effects come out as they were.
         """
         left_by_item = F.sum(F.col("total") - F.col("n") * (number(self._model.mu) + F.col("b_item"))).alias("total")
-        by_genres = self.of_known_items(ratings).groupBy("user_id", "genres", "b_genre")
-        pairs = materialize(by_genres.agg(F.sum("n").alias("n"), left_by_item))
+        by_genres = self.of_known_items(ratings).groupBy("user_id", "genres")
+        pairs = materialize(by_genres.agg(F.sum("n").alias("n"), left_by_item), options=COMPACT)
         sums = pairs.groupBy("user_id").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
         users = self._effects(sums, "user", "user_id")
-        pairs = lookup(pairs, users.selectExpr("user_id", "effect AS b_user"), ["user_id"])
+        sample = KeySample(pairs)
+        pairs = lookup(pairs, users.selectExpr("user_id", "effect AS b_user"), ["user_id"], sample)
+        pairs = lookup(pairs, self._genres, ["genres"], sample)
         net = pairs.withColumn("total", F.expr("total - n * (b_user + b_genre)"))
         personal = {"user": users, "user_genre": self._effects(net, "user_genre", "user_id", "genres")}
         return replace(self._model, tables=self._model.tables | personal)
 
     def _effects(self, sums: DataFrame, term: str, *keys: str) -> DataFrame:
         effect = shrunk_mean(self._model.parameter(f"{term}_lambda")).alias("effect")
-        return materialize(sums.select(*keys, "n", effect))
+        return materialize(sums.select(*keys, "n", effect), options=COMPACT)

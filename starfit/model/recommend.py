@@ -5,6 +5,10 @@ items with one genres string, so those items form a *shelf* whose order is the s
 ``k`` items lie on the ``k`` shelves with the best first items. Those are among the shelves the user has touched and
 the ``k`` best untouched ones. The work grows with the ratings, not with users times items.
 
+The first few items of a shelf are its *head*. Where all heads together are small, every task gets them, and one shuffle
+by user gives the lists (see :mod:`starfit.model.shelf_heads`). The same search is done by joins for a user who has
+barred nearly all of a head, and for a catalog with too many shelves.
+
 Time and popularity terms play no part in recommendations.
 """
 
@@ -12,11 +16,13 @@ from collections.abc import Collection
 from copy import copy
 from functools import cached_property
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starfit.functions.scores import number, ticks
 from starfit.model.rating_model import FittedTerms, Scorer
+from starfit.model.shelf_heads import LISTS_SCHEMA, ShelfHeads
 from starfit.operators.joins import lookup, measured
 from starfit.operators.partitions import explode_range, shuffle_width
 from starfit.operators.ranking import Order, best_first, rank_all, rank_per_group, top_k, top_k_per_group
@@ -25,6 +31,9 @@ from starfit.sources.scratch import materialize
 
 # The shelves that a user has touched are noted as the bits of one whole number per aisle of this many shelves.
 _AISLE = 64
+# A head has this many items more than a list.
+_SPARE_ITEMS = 54
+_MOST_HEAD_BYTES = 32 << 20
 MOST_CATALOG_COPIES = 1000
 
 
@@ -45,6 +54,8 @@ class Recommender:
     def prepare(self) -> "Recommender":
         """Rank the catalog now, in the current scratch scope, so that :meth:`with_users_of` never has to."""
         self._shelved.isEmpty()
+        if self._shared_heads:
+            self._head_positions.isEmpty()
         return self
 
     def with_users_of(self, model: FittedTerms) -> "Recommender":
@@ -64,15 +75,27 @@ class Recommender:
 
     def personalized(self, exclude: DataFrame | None = None) -> DataFrame:
         """The best items by merit plus liking, leaving out any ``user_id`` and ``item_id`` pairs in ``exclude``."""
-        lists = self._lists() if exclude is None else self._lists_without(exclude.select("user_id", "item_id"))
-        lists = lists.join(self._user_levels(), "user_id")
-        return lists.selectExpr("user_id", "place", "item_id", "title", "level + score AS prediction")
+        if not self._shared_heads:
+            return self._personalized_by_joins(exclude)
+        if exclude is None:
+            return self._personalized_from_heads(self._user_levels())
+
+        barred = lookup(exclude.select("user_id", "item_id"), self._head_positions, ["item_id"])
+        barred = materialize(barred.select("user_id", "shelf", "position").dropna().distinct())
+        crowded = barred.groupBy("user_id", "shelf").count().where(f"count > {_SPARE_ITEMS}")
+        crowded = materialize(self._chosen(crowded.select("user_id").distinct()))
+        if crowded.isEmpty():
+            return self._personalized_from_heads(self._user_levels(), barred)
+        few = copy(self)
+        few._users = crowded
+        others = self._user_levels().join(crowded, "user_id", "left_anti")
+        return self._personalized_from_heads(others, barred).unionByName(few._personalized_by_joins(exclude))
 
     def overlap(self) -> DataFrame:
         """How many users (``n_users``) have ``n_shared`` items on both lists, and for how many the lists are equal."""
         common = self._best_by_merit().selectExpr("sort_array(collect_list((place, item_id))).item_id").scalar()
         users = (
-            self._lists()
+            self.personalized()
             .withColumn("common_place", F.array_position(common, F.col("item_id")))
             .groupBy("user_id")
             .agg(F.expr("INT(count_if(common_place > 0)) AS n_shared"), F.expr("every(common_place = place) AS same"))
@@ -82,7 +105,7 @@ class Recommender:
     def reach(self) -> DataFrame:
         """Every item on a personalized list, with the ``n_users`` who get it, ``n_first`` and its ``avg_place``."""
         counts = ("count(*) AS n_users", "count_if(place = 1) AS n_first", "avg(place) AS avg_place")
-        return self._lists().groupBy("item_id", "title").agg(*map(F.expr, counts))
+        return self.personalized().groupBy("item_id", "title").agg(*map(F.expr, counts))
 
     def _best_by_merit(self) -> DataFrame:
         return top_k(self._items, best_first("merit", "item_id"), self._k)
@@ -114,6 +137,39 @@ class Recommender:
         order = best_first("merit", "item_id")
         return materialize(rank_per_group(self._with_shelf(self._items), ["shelf"], order, "position"))
 
+    @cached_property
+    def _heads(self) -> DataFrame:
+        order, depth = best_first("merit", "item_id"), self._k + _SPARE_ITEMS
+        heads = top_k_per_group(self._with_shelf(self._items), ["shelf"], order, depth)
+        return materialize(heads.withColumnRenamed("place", "position"))
+
+    @cached_property
+    def _head_positions(self) -> DataFrame:
+        return materialize(self._heads.select("item_id", "shelf", "position"))
+
+    @cached_property
+    def _shared_heads(self) -> "Broadcast[ShelfHeads] | None":
+        """The heads for every task, unless they are too large for that."""
+        [n_bytes] = self._heads.selectExpr("coalesce(sum(32 + coalesce(octet_length(title), 0)), 0)").first()
+        if n_bytes > _MOST_HEAD_BYTES:
+            return None
+        return self._heads.sparkSession.sparkContext.broadcast(ShelfHeads(self._heads.toArrow(), self._k))
+
+    def _personalized_from_heads(self, levels: DataFrame, barred: DataFrame | None = None) -> DataFrame:
+        heads = self._shared_heads
+        rows = levels.selectExpr("BIGINT(user_id) AS user_id", "0L AS shelf", "0 AS position", "level AS value")
+        rows = rows.union(self._likings().selectExpr("user_id", "shelf", "0", "liking"))
+        if barred is not None:
+            rows = rows.union(barred.selectExpr("user_id", "shelf", "position", "0D"))
+        # A user's rows are far fewer than their list's, so the partitions must not be coalesced by size.
+        by_user = rows.repartition(shuffle_width(rows), "user_id").sortWithinPartitions("user_id")
+        return by_user.mapInArrow(lambda batches: heads.value.lists(batches), LISTS_SCHEMA)
+
+    def _personalized_by_joins(self, exclude: DataFrame | None) -> DataFrame:
+        lists = self._lists() if exclude is None else self._lists_without(exclude.select("user_id", "item_id"))
+        lists = lists.join(self._user_levels(), "user_id")
+        return lists.selectExpr("user_id", "place", "item_id", "title", "level + score AS prediction")
+
     def _with_shelf(self, rows: DataFrame) -> DataFrame:
         shelved = lookup(rows, self._shelves.select("genres", "shelf"), ["genres"])
         return shelved.where("shelf IS NOT NULL").drop("genres")
@@ -133,7 +189,7 @@ class Recommender:
 
         leading = materialize(self._leading_shelves(touched))
         deeper = self._items_among_barred(touched, leading, self._shelved)
-        allowed = deeper.join(exclude.distinct(), ["user_id", "item_id"], "left_anti")
+        allowed = deeper.join(self._chosen(exclude).distinct(), ["user_id", "item_id"], "left_anti")
         return self._best_of(self._front_items(leading).unionByName(allowed))
 
     def _best_of(self, candidates: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from starfit.operators.partitions import estimated_bytes, fits_broadcast, shuffle_width
+from starfit.operators.partitions import broadcast_limit, estimated_bytes, fits_broadcast, shuffle_width
 from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
 
 _WORTH_CUTTING_DOWN = 8
 _LARGEST_HASHED_SHARE = 8 << 20
+_BYTES_PER_SIEVE_WORD = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], sample: KeySample | None = None) -> DataFrame:
@@ -73,6 +74,24 @@ def cut_down(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return join_on(table, rows.select(*shared).distinct(), shared, "left_semi")
 
 
+def sieved(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``table`` without most of the rows whose ``keys`` are not in ``rows``, so that a join need not shuffle them.
+
+    Every row that has a match stays. This is a Bloom filter, kept as a table of 64-bit words that is never larger
+    than the session's broadcast threshold; the more keys it holds, the more strays pass. It is left out if either
+    side can be broadcast as it is.
+    """
+    wanted = rows.select(*(F.col(key).try_cast(table.schema[key].dataType).alias(key) for key in keys))
+    n_words = broadcast_limit(table) // _BYTES_PER_SIEVE_WORD
+    if n_words < 1 or fits_broadcast(wanted) or fits_broadcast(table):
+        return table
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"shiftrightunsigned({key_hash}, 18) % {n_words}"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
+
+
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Plain equi-join that keeps the left side's key columns and lets null text keys match each other."""
     renamed = {key: f"_right_{key}" for key in keys}

@@ -17,11 +17,11 @@ from starfit.model.fold_in import FoldIn
 from starfit.model.parameters import DEFAULT_PARAMETERS
 from starfit.model.rating_model import RatingModel, Scorer
 from starfit.model.recommend import Recommender
-from starfit.operators.joins import lookup
+from starfit.operators.joins import lookup, sieved
 from starfit.operators.sessions import describe_sittings, merge_spans, rating_spans
 from starfit.operators.windows import window_start
 from starfit.sources import exports
-from starfit.sources.scratch import materialize
+from starfit.sources.scratch import COMPACT, materialize
 from starfit.sources.tables import RATING_COLUMNS, RATINGS_SCHEMA, is_usable
 from starfit.streaming.feeds import CATCH_UP, Trigger, maintain, new_ratings
 from starfit.streaming.incremental import IncrementalTable, summed_table
@@ -228,7 +228,8 @@ class Recommendations(TableJob):
         counted = self._fold_in.of_known_items(materialize(_by_user_and_item(batch)))
         self._ratings.add_batch(batch_id, counted.selectExpr("user_id", "item_id", "n", "total", "false AS in_history"))
         active = materialize(counted.selectExpr("user_id", "true AS is_active").distinct())
-        rated = materialize(lookup(self._ratings.read(), active, ["user_id"]).where("is_active"))
+        likely = sieved(self._ratings.read(), active, ["user_id"])
+        rated = materialize(lookup(likely, active, ["user_id"]).where("is_active"), options=COMPACT)
 
         lists = self._recommender.with_users_of(self._fold_in.refit(rated)).personalized(exclude=rated)
         items = lists.groupBy("user_id").agg(F.expr("sort_array(collect_list((place, item_id, prediction))) AS items"))
