@@ -229,7 +229,7 @@ class ModelFit:
             case "item":
                 return self._join_sums(self.ratings.where(wanted), term)
             case "user" if "user_genre" in self._terms:
-                return self._with_effect(self._by_user.ratings.where(wanted), "item")
+                return self._with_item_effect(self._by_user.ratings.where(wanted)).drop("item_stars")
             case "user_genre":
                 return _net_of_user_and_genre(self._residuals("genre", wanted))
             case _:
@@ -288,12 +288,23 @@ class ModelFit:
 
     @cached_property
     def _by_user(self) -> UserSums:
-        rows, bulk_accounts = run_concurrently(
-            self.ratings.sparkSession,
-            lambda: self.residuals("item").drop("b_item"),
-            lambda: self._samples["user"].hot_keys("user_id"),
+        """The rows carry their item's plain total ``item_stars``, which compresses far better than a centered one."""
+
+        def enrich(rows: DataFrame) -> DataFrame:
+            items = self._item_ratings.withColumnsRenamed({"n": "item_n", "total": "item_stars"})
+            return lookup(rows, items, ["item_id"], self._samples["item"])
+
+        def with_residual(rows: DataFrame) -> DataFrame:
+            return self._with_residual(self._with_item_effect(rows), ["item"]).select(*rows.columns, "residual")
+
+        totals, bulk_accounts = run_concurrently(
+            self.ratings.sparkSession, lambda: self.totals, lambda: self._samples["user"].hot_keys("user_id")
         )
-        return sum_by_user(rows, bulk_accounts)
+        return sum_by_user(self.ratings, bulk_accounts, enrich, totals.n, with_residual)
+
+    def _with_item_effect(self, rows: DataFrame) -> DataFrame:
+        centered = rows.withColumn("item_total", F.col("item_stars") - F.col("item_n") * number(self.mu))
+        return self._with_effect(centered, "item")
 
     @cached_property
     def _popularity_by_count(self) -> DataFrame:

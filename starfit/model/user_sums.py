@@ -31,12 +31,23 @@ class UserSums:
     users: DataFrame
 
 
-def sum_by_user(rows: DataFrame, bulk_accounts: HotKeys) -> UserSums:
-    """Sum and store rows that have a ``user_id``, ``genres``, ``ts``, a ``residual`` and the flag ``held_out``."""
-    ordinary = _by_windows(rows.where(~bulk_accounts.is_hot()))
+def sum_by_user(
+    rows: DataFrame,
+    bulk_accounts: HotKeys,
+    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    n_rows: int = 0,
+    with_residual: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> UserSums:
+    """Sum and store rows that have a ``user_id``, ``genres``, ``ts``, a ``residual`` and the flag ``held_out``.
+
+    :param enrich: joins further columns to some of the about ``n_rows`` rows. Each route joins its own rows only.
+    :param with_residual: works out the ``residual`` from the other columns, which spares shuffling it.
+    """
+    spread = spread_by(enrich(rows.where(~bulk_accounts.is_hot())), "user_id", n_rows)
+    ordinary = _by_windows(with_residual(spread))
     if not bulk_accounts:
         return ordinary
-    bulk = _by_lookups(rows.where(bulk_accounts.is_hot()))
+    bulk = _by_lookups(with_residual(enrich(rows.where(bulk_accounts.is_hot()))))
     return UserSums(
         ordinary.ratings.unionByName(bulk.ratings),
         ordinary.pairs.unionByName(bulk.pairs),
@@ -76,7 +87,7 @@ def _by_windows(rows: DataFrame) -> UserSums:
     ):
         sums = (f"{sql} OVER ({window} {_WHOLE}) AS {term}_{name}" for name, sql in FITTED_SUMS.items())
         rows = rows.selectExpr("*", *sums, f"row_number() OVER ({window}) = 1 AS opens_{term}")
-    stored = materialize(rows.drop("residual"))
+    stored = materialize(rows.drop("residual"), options=COMPACT)
     return UserSums(
         stored.drop("opens_user", "opens_user_genre"),
         stored.where("opens_user_genre").select(*_PAIR_COLUMNS),

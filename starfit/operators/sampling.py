@@ -16,7 +16,7 @@ from starfit.concurrency import run_concurrently
 from starfit.functions.hashing import leading_number, rating_digest
 from starfit.operators.partitions import explode_range
 from starfit.operators.selection import order_statistics, quantiles
-from starfit.sources.scratch import materialize
+from starfit.sources.scratch import COMPACT, materialize
 from starfit.sources.tables import HIGHEST_RATING, LOWEST_RATING, RATING_COLUMNS
 
 _QUARTILES = [Fraction(quarter, 4) for quarter in range(5)]
@@ -71,7 +71,7 @@ def _with_tickets(ratings: DataFrame, salts: Sequence[str]) -> DataFrame:
     tickets = {_ticket_column(salt): leading_number(rating_digest(salt), TICKET_DIGITS).cast("int") for salt in salts}
     if set(tickets) <= set(ratings.columns):
         return ratings.select(*RATING_COLUMNS, *tickets)
-    return materialize(ratings.select(*RATING_COLUMNS).withColumns(tickets))
+    return materialize(ratings.select(*RATING_COLUMNS).withColumns(tickets), options=COMPACT)
 
 
 def _likely_cut(n: int, one_in: int) -> tuple[float, float]:

@@ -60,7 +60,7 @@ def cross_validate(
 
     with scratch_scope(spark):
         folds = seeded_choice(f"fold:{seed}", n_folds)
-        rows, sizes = _mark_warm(dev.select(*RATING_COLUMNS), folds, known="{first} < {last}")
+        rows, sizes = _mark_warm(dev.select(*RATING_COLUMNS), folds)
         scores = map_concurrently(spark, score, range(1, n_folds + 1))
     return literal_table(spark, scores, "fold int, n_train bigint, n_scored bigint, n_cold bigint, rmse double")
 
@@ -120,18 +120,17 @@ def _hold_out(rows: DataFrame, part: int) -> DataFrame:
     return rows.where(f"part != {part} OR warm").selectExpr("*", f"part = {part} AS held_out")
 
 
-def _mark_warm(ratings: DataFrame, part: Column, known: str) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
+def _mark_warm(ratings: DataFrame, part: Column) -> tuple[DataFrame, dict[int, tuple[int, int]]]:
     """Add a rating's ``part`` and the flag ``warm``, and count warm and cold rows per part.
 
-    ``known`` is a SQL condition on the ``{first}`` and ``{last}`` part in which a user or item occurs. It settles
-    in one pass, for all fits at once, whether a row's user and item are known when its part is scored.
+    A row is cold if its user or its item occurs in no other part. That is settled once, for all fits.
     """
     parted = ratings.withColumn("part", part)
-    rows = parted
+    rows, sample = parted, KeySample(ratings)
     for key in ("user_id", "item_id"):
-        extent = parted.groupBy(key).agg(F.min("part").alias(f"{key}_first"), F.max("part").alias(f"{key}_last"))
-        rows = lookup(rows, measured(extent), [key], KeySample(ratings))
-    warm = " AND ".join(known.format(first=f"{key}_first", last=f"{key}_last") for key in ("user_id", "item_id"))
-    rows = materialize(rows.selectExpr(*parted.columns, f"{warm} AS warm"), partition_by="part")
+        ids = parted.groupBy(key).agg(F.expr(f"min(part) = max(part) AS {key}_cold"))
+        rows = lookup(rows, measured(ids.where(f"{key}_cold")), [key], sample)
+    rows = rows.selectExpr(*parted.columns, "user_id_cold IS NULL AND item_id_cold IS NULL AS warm")
+    rows = materialize(rows, partition_by="part", options=COMPACT)
     sizes = rows.groupBy("part").agg(F.expr("count_if(warm)"), F.expr("count_if(NOT warm)")).collect()
     return rows, {number: (n_warm, n_cold) for number, n_warm, n_cold in sizes}

@@ -6,7 +6,7 @@ from starfit.collaborative import neighbors, tiles
 from starfit.collaborative.matrix import ResidualMatrix
 from starfit.model import recommend
 from starfit.model.fit import ModelFit
-from starfit.operators import user_blocks
+from starfit.operators import skew, user_blocks
 from starfit.operators.joins import sieved
 from starfit.operators.windows import window_moments
 from starfit.plans import validation
@@ -138,3 +138,11 @@ def test_a_sieve_keeps_every_match_and_few_other_rows(spark, small_broadcasts):
     wanted = spark.range(-20, N_RATINGS, 20).selectExpr("INT(nullif(id, -20)) AS user_id")
     kept = {user_id for (user_id,) in sieved(table, wanted, ["user_id"]).collect()}
     assert kept >= {None, *range(0, N_RATINGS, 20)} and len(kept) < N_RATINGS / 10
+
+
+def test_a_bulk_account_does_not_make_a_fit_join_all_ratings_twice(
+    spark, ratings, movies, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    rows = ratings.selectExpr("greatest(user_id, 60) AS user_id", "greatest(item_id, 20) AS item_id", "rating", "ts")
+    assert rows_shuffled(spark, lambda: ModelFit(rows, movies).effects("user")) < 2.2 * N_RATINGS
