@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from starfit.functions.scores import root_mean
 from starfit.operators.loess import Loess
 from starfit.operators.moments import squares_after
+from starfit.operators.partitions import spread_by
+from starfit.operators.skew import KeySample
 from starfit.operators.windows import window_moments
+from starfit.sources.scratch import COMPACT, materialize
 
 # Errors this close are equal as far as floating-point sums can tell, and the earlier candidate wins.
 TIE_TOLERANCE = 1e-12
@@ -41,8 +44,20 @@ def shared_shrinkage_curve(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
     """Error of item and then user effects when one candidate shrinks both. The rows carry the sums of their item.
 
     Here every candidate leaves different residuals for the user stage. They are summed side by side, one
-    column per candidate, so the ratings are still never multiplied.
+    column per candidate, so the ratings are still never multiplied. The rows are brought together by user while
+    they are narrow, so a task holds the wide sums of its own users only. Bulk accounts are summed where they lie.
     """
+    rows = materialize(rows, options=COMPACT)
+    bulk_accounts = KeySample(rows).hot_keys("user_id")
+    ordinary = spread_by(rows.where(~bulk_accounts.is_hot()), "user_id", rows.count())
+    errors = _shrinkage_errors(rows, grid).unionByName(_user_gains(ordinary, grid))
+    if bulk_accounts:
+        errors = errors.unionByName(_user_gains(rows.where(bulk_accounts.is_hot()), grid))
+    return _curve(errors, grid)
+
+
+def _user_gains(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
+    """What each user's effect adds to the held-out ``squares`` of each candidate."""
     sums = ", ".join(f"sum(residual - total / (greatest(n, 1) + {_literal(value)}))" for value in grid)
     sides = rows.groupBy("user_id", "held_out").agg(F.count("*").alias("count"), F.expr(f"array({sums}) AS sums"))
     users = (
@@ -52,12 +67,11 @@ def shared_shrinkage_curve(rows: DataFrame, grid: Sequence[float]) -> DataFrame:
         .selectExpr("side[false] AS fitted", "side[true] AS held")
     )
     change = "effect * (held.count * effect - 2 * held.sums[grid_index])"
-    user_gains = (
+    return (
         _with_candidates(users, grid)
         .selectExpr("grid_index", "held", "fitted.sums[grid_index] / (fitted.count + candidate) AS effect")
         .selectExpr("grid_index", "0L AS held_n", f"{change} AS squares")
     )
-    return _curve(_shrinkage_errors(rows, grid).unionByName(user_gains), grid)
 
 
 def _shrinkage_errors(rows: DataFrame, grid: Sequence[float]) -> DataFrame:

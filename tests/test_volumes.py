@@ -1,15 +1,21 @@
 """How many rows the costly jobs shuffle once their tables are too large to broadcast."""
 
+import re
+
 import pytest
 
 from starfit.collaborative import neighbors, tiles
 from starfit.collaborative.blocks import BlockedMatrix
 from starfit.collaborative.matrix import ResidualMatrix
-from starfit.operators import user_blocks
+from starfit.model import recommend
+from starfit.model.fit import ModelFit
+from starfit.operators import skew, user_blocks
+from starfit.operators.joins import sieved
+from starfit.operators.windows import window_moments
 from starfit.plans import validation
 from starfit.queries import evaluation
 from starfit.sources.scratch import materialize
-from tests.support import assert_rows, assert_same_table, rows_of, rows_shuffled, run_sql
+from tests.support import assert_rows, assert_same_table, physical_plan, rows_of, rows_shuffled, run_sql
 
 N_RATINGS = 12_000
 
@@ -42,6 +48,18 @@ def lopsided_cells(cells):
     return materialize(cells.where("user_id < 3 OR pmod(hash(user_id, item_id), 4) = 0"))
 
 
+@pytest.fixture(scope="module")
+def fit(ratings, movies):
+    fit = ModelFit(ratings, movies)
+    fit.effects("user_genre")
+    return fit
+
+
+@pytest.fixture
+def small_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2048"})
+
+
 def test_the_residual_cells_take_two_shuffles_of_the_ratings(spark, ratings, without_broadcasts):
     assert rows_shuffled(spark, lambda: ResidualMatrix(ratings).cells) < 2.2 * N_RATINGS
 
@@ -101,3 +119,51 @@ def test_neighbors_do_not_depend_on_the_size_or_sign_of_ids(lopsided_cells):
 def test_a_pass_of_a_solver_reads_one_row_per_block(cells):
     matrix = BlockedMatrix(cells)
     assert [layout._cells.count() for layout in (matrix._by_user, matrix._by_item)] == [4, 4]
+
+
+def test_the_window_sweep_shuffles_no_row_per_second(spark):
+    rows = spark.range(N_RATINGS).selectExpr("id * 100 AS ts", "id % 9 = 0 AS held_out", "id % 5 - 2D AS residual")
+    assert rows_shuffled(spark, lambda: window_moments(rows, [60, 3600])) < N_RATINGS / 100
+
+
+def test_personal_lists_shuffle_no_candidates(spark, fit, movies):
+    recommender = recommend.Recommender(fit, movies).prepare()
+    assert rows_shuffled(spark, recommender.personalized) <= 300 + fit.effects("user_genre").count()
+
+
+@pytest.mark.parametrize("limit, value", [("_SPARE_ITEMS", 3), ("_MOST_HEAD_BYTES", 0)])
+def test_personal_lists_are_the_same_beyond_the_heads(
+    fit, movies, lopsided_cells, monkeypatch, configure, limit, value
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "25"})
+    from_heads = rows_of(recommend.Recommender(fit, movies).personalized(lopsided_cells))
+    monkeypatch.setattr(recommend, limit, value)
+    assert_rows(recommend.Recommender(fit, movies).personalized(lopsided_cells), from_heads)
+
+
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark, small_broadcasts):
+    table = spark.range(-1, N_RATINGS).selectExpr("nullif(id, -1) AS user_id")
+    wanted = spark.range(-20, N_RATINGS, 20).selectExpr("INT(nullif(id, -20)) AS user_id")
+    kept = {user_id for (user_id,) in sieved(table, wanted, ["user_id"]).collect()}
+    assert kept >= {None, *range(0, N_RATINGS, 20)} and len(kept) < N_RATINGS / 10
+
+
+def test_a_bulk_account_does_not_make_a_fit_join_all_ratings_twice(
+    spark, ratings, movies, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    rows = ratings.selectExpr("greatest(user_id, 60) AS user_id", "greatest(item_id, 20) AS item_id", "rating", "ts")
+    assert rows_shuffled(spark, lambda: ModelFit(rows, movies).effects("user")) < 2.2 * N_RATINGS
+
+
+def test_the_shared_sweep_shuffles_by_user_once_and_before_it_widens_the_rows(ratings):
+    plan = physical_plan(ModelFit(ratings.selectExpr("*", "ts = 0 AS held_out")).shared_lambda_curve([0.0, 2.0]))
+    assert re.findall(r"Exchange hashpartitioning\(user_id.*?\), (\w+)", plan) == ["REPARTITION_BY_COL"]
+
+
+def test_the_shared_sweep_is_the_same_for_bulk_accounts(ratings, monkeypatch):
+    rows = ratings.selectExpr("greatest(user_id, 60) AS user_id", "item_id", "rating", "ts", "ts = 0 AS held_out")
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 0.0)
+    whole = rows_of(ModelFit(rows).shared_lambda_curve([0.0, 2.0]))
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    assert_rows(ModelFit(rows).shared_lambda_curve([0.0, 2.0]), whole)
