@@ -34,6 +34,8 @@ _AISLE = 64
 # A head has this many items more than a list.
 _SPARE_ITEMS = 54
 _MOST_HEAD_BYTES = 32 << 20
+# The head of an order that all users share can be longer.
+_SPARE_IN_COMMON = 256
 MOST_CATALOG_COPIES = 1000
 
 
@@ -257,11 +259,32 @@ class Recommender:
 def first_unrated(items: DataFrame, order: Order, users: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     """For each row of ``users``, the first ``k`` of ``items`` that the user has not ``rated``, with their ``place``.
 
-    The order is the same for everyone, so a user who rated ``d`` items finds these among the first ``d + k``.
+    The order is the same for everyone, so a user who rated ``d`` of its first items finds these among the first
+    ``d + k``. Ratings of later items matter only for a user who rated nearly all of the first ones.
     """
-    rated = rated.select("user_id", "item_id").distinct()
-    ranked, counts = rank_all(items, order, "position"), rated.groupBy("user_id").agg(F.count("*").alias("n_rated"))
-    depths = materialize(users.join(counts, "user_id", "left").fillna(0, ["n_rated"]))
+    ranked, rated = rank_all(items, order, "position"), rated.select("user_id", "item_id")
+    head = materialize(ranked.where(f"position <= {_SPARE_IN_COMMON + k}"))
+    in_head = _among(rated, head, "item_id")
+    depths = _with_n_rated(users, in_head)
+    lists = _first_of(head, depths.where(f"n_rated <= {_SPARE_IN_COMMON}"), in_head, k)
+    crowded = materialize(depths.where(f"n_rated > {_SPARE_IN_COMMON}").drop("n_rated"))
+    if crowded.isEmpty():
+        return lists
+    of_crowded = _among(rated, crowded, "user_id")
+    return lists.unionByName(_first_of(ranked, _with_n_rated(crowded, of_crowded), of_crowded, k))
+
+
+def _among(rated: DataFrame, chosen: DataFrame, key: str) -> DataFrame:
+    marks = chosen.selectExpr(key, "true AS chosen")
+    return materialize(lookup(rated, marks, [key]).where("chosen").drop("chosen").distinct())
+
+
+def _with_n_rated(users: DataFrame, rated: DataFrame) -> DataFrame:
+    counts = rated.groupBy("user_id").agg(F.count("*").alias("n_rated"))
+    return materialize(users.join(counts, "user_id", "left").fillna(0, ["n_rated"]))
+
+
+def _first_of(ranked: DataFrame, depths: DataFrame, rated: DataFrame, k: int) -> DataFrame:
     candidates = lookup(explode_range(depths, F.col("n_rated") + k, "position"), ranked, ["position"])
     unrated = candidates.where("item_id IS NOT NULL").join(rated, ["user_id", "item_id"], "left_anti")
     return top_k_per_group(unrated, ["user_id"], ["position"], k).drop("n_rated", "position")

@@ -167,3 +167,16 @@ def test_the_shared_sweep_is_the_same_for_bulk_accounts(ratings, monkeypatch):
     whole = rows_of(ModelFit(rows).shared_lambda_curve([0.0, 2.0]))
     monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     assert_rows(ModelFit(rows).shared_lambda_curve([0.0, 2.0]), whole)
+
+
+def test_first_unrated_items_shuffle_only_the_ratings_of_the_first_items(spark):
+    items, users = spark.range(4000).toDF("item_id"), spark.range(30).toDF("user_id")
+    rated = spark.range(N_RATINGS).selectExpr("id DIV 400 AS user_id", "id % 400 * 10 AS item_id")
+    assert rows_shuffled(spark, lambda: recommend.first_unrated(items, ["item_id"], users, rated, 3)) < N_RATINGS
+
+
+def test_first_unrated_items_are_found_however_many_are_rated(spark):
+    items, users = spark.range(400).toDF("item_id"), spark.range(254, 261).toDF("user_id")
+    rated = users.selectExpr("user_id", "explode(sequence(0L, user_id - 1)) AS item_id")
+    found = recommend.first_unrated(items, ["item_id"], users, rated, 3).select("user_id", "place", "item_id")
+    assert_rows(found, [(user, place, user + place - 1) for user in range(254, 261) for place in (1, 2, 3)])
