@@ -66,11 +66,14 @@ def measured(table: DataFrame) -> DataFrame:
 def cut_down(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of a large ``table`` that a few ``rows`` can match on those of ``keys`` that they have.
 
-    Looking the rows up then scans the table but does not shuffle it. For many rows the table is left whole.
+    Looking the rows up then scans the table but shuffles little of it. Rows that are too many to broadcast leave
+    some strays in it (see :func:`sieved`). Unless they are far fewer than its own, the table is left whole.
     """
     shared = [key for key in keys if key in rows.columns]
-    if not shared or fits_broadcast(table) or not _is_far_smaller(rows, table):
+    if not shared or fits_broadcast(table) or estimated_bytes(table) <= _WORTH_CUTTING_DOWN * estimated_bytes(rows):
         return table
+    if not fits_broadcast(rows.select(*shared)):
+        return sieved(table, rows, shared)
     return join_on(table, rows.select(*shared).distinct(), shared, "left_semi")
 
 

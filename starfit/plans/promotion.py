@@ -14,7 +14,7 @@ from starfit.model.fit import ModelFit
 from starfit.model.rating_model import RatingModel, Scorer
 from starfit.operators.ranking import rank_all
 from starfit.sources.literal import literal_table
-from starfit.sources.scratch import scratch_scope
+from starfit.sources.scratch import COMPACT, materialize, scratch_scope
 from starfit.sources.snapshots import Snapshot, find_finished, find_latest, open_latest, open_version, publish
 from starfit.sources.tables import RATING_COLUMNS, is_usable
 
@@ -105,7 +105,9 @@ def _retrain(
 def _split_off_newest(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     messages = rank_all(feed.where(is_usable()).distinct(), ["logged_at", "message_id"], "arrival")
     n_older = messages.count() * (TEST_ONE_IN - 1) // TEST_ONE_IN
-    return messages.where(f"arrival <= {n_older}"), messages.where(f"arrival > {n_older}")
+    # Stored apart, the test set is seen to be small, so scoring it does not shuffle the models' whole tables.
+    test = materialize(messages.where(f"arrival > {n_older}").select("arrival", *RATING_COLUMNS), options=COMPACT)
+    return messages.where(f"arrival <= {n_older}"), test
 
 
 def _compare(models: dict[str, RatingModel], movies: DataFrame, test: DataFrame) -> dict:

@@ -10,7 +10,7 @@ from starfit.collaborative.matrix import ResidualMatrix
 from starfit.model import recommend
 from starfit.model.fit import ModelFit
 from starfit.operators import skew, user_blocks
-from starfit.operators.joins import sieved
+from starfit.operators.joins import cut_down, sieved
 from starfit.operators.windows import window_moments
 from starfit.plans import validation
 from starfit.queries import evaluation
@@ -180,3 +180,9 @@ def test_first_unrated_items_are_found_however_many_are_rated(spark):
     rated = users.selectExpr("user_id", "explode(sequence(0L, user_id - 1)) AS item_id")
     found = recommend.first_unrated(items, ["item_id"], users, rated, 3).select("user_id", "place", "item_id")
     assert_rows(found, [(user, place, user + place - 1) for user in range(254, 261) for place in (1, 2, 3)])
+
+
+def test_a_model_table_is_cut_down_for_requests_too_many_to_broadcast(spark, small_broadcasts):
+    table, requests = spark.range(N_RATINGS).toDF("user_id"), spark.range(0, N_RATINGS, 20).toDF("user_id")
+    kept = {user_id for (user_id,) in cut_down(table, requests, ["user_id"]).collect()}
+    assert kept >= set(range(0, N_RATINGS, 20)) and len(kept) < N_RATINGS / 10
