@@ -147,13 +147,18 @@ class TuningRun:
     def _fit(self, may_sweep: bool, stop_after: str | None = None) -> ModelFit:
         split = open_latest(self._spark, self._stages["seed"])
         fit = ModelFit(side_by_side(split.table("train"), split.table("validation")), self.movies, self.presets)
+        # An attempt that is to stop this early has no use for the stored ratings that the later terms are fitted on.
+        last_term = {"user_lambda": "user", "genre_lambda": "genre"}.get(stop_after)
+        swept = ModelFit(fit.ratings, fit.movies, self.presets, last_term=last_term) if last_term else fit
         made_from, find = {"split": split.version}, find_finished if may_sweep else open_finished
         for name in GRIDS:
             if name in fit.tuned_names:
                 if saved := find(self._spark, self._stages[name], made_from):
-                    fit.restore(name, saved.table("curve"))
+                    swept.restore(name, saved.table("curve"))
                 else:
-                    self._save(name, {"curve": fit.tune(name).curve}, made_from, value=fit.parameter(name))
+                    self._save(name, {"curve": swept.tune(name).curve}, made_from, value=swept.parameter(name))
+                if swept is not fit:
+                    fit.restore(name, swept.tune(name).curve)
             if name == stop_after:
                 break
             made_from = made_from | {name: fit.parameter(name)}

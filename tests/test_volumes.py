@@ -13,7 +13,9 @@ from starfit.operators import skew, user_blocks
 from starfit.operators.joins import cut_down, sieved
 from starfit.operators.windows import window_moments
 from starfit.plans import validation
+from starfit.plans.tuning import TuningRun
 from starfit.queries import evaluation
+from starfit.sources import scratch
 from starfit.sources.scratch import materialize
 from tests.support import assert_rows, assert_same_table, physical_plan, rows_of, rows_shuffled, run_sql
 
@@ -186,3 +188,14 @@ def test_a_model_table_is_cut_down_for_requests_too_many_to_broadcast(spark, sma
     table, requests = spark.range(N_RATINGS).toDF("user_id"), spark.range(0, N_RATINGS, 20).toDF("user_id")
     kept = {user_id for (user_id,) in cut_down(table, requests, ["user_id"]).collect()}
     assert kept >= set(range(0, N_RATINGS, 20)) and len(kept) < N_RATINGS / 10
+
+
+def test_tuning_that_stops_after_the_user_term_stores_no_copy_of_the_ratings(
+    spark, ratings, movies, tmp_path, monkeypatch
+):
+    run, stored, store = TuningRun(spark, str(tmp_path)), [], scratch._store
+    run.split(ratings, movies)
+    monkeypatch.setattr(scratch, "_store", lambda *arguments: stored.append(store(*arguments)) or stored[-1])
+    stopped = run.sweep(stop_after="user_lambda")
+    assert max(table.count() for table in stored) == 300
+    assert_rows(stopped.tune("user_lambda").curve, rows_of(stopped.curve("user_lambda")))
