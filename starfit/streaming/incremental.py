@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starfit.operators.joins import sieved
 from starfit.sources import files
 from starfit.sources.literal import literal_table
 from starfit.sources.scratch import materialize, release
@@ -77,7 +78,8 @@ class IncrementalTable:
             self._publish(overlay([*taken_over, rows]), batch_id, builds_on)
             return
         changes = materialize(self._combine(rows))
-        touched = [layer.join(changes.select(*self._keys), self._keys, "left_semi") for layer in kept]
+        changed = changes.select(*self._keys)
+        touched = [sieved(layer, changed, self._keys).join(changed, self._keys, "left_semi") for layer in kept]
         earlier = overlay([*touched, *taken_over], self._keys)
         self._publish(self._combine(changes.unionByName(earlier)), batch_id, builds_on)
         release(changes)

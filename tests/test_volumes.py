@@ -17,6 +17,7 @@ from starfit.plans.tuning import TuningRun
 from starfit.queries import evaluation
 from starfit.sources import scratch
 from starfit.sources.scratch import materialize
+from starfit.streaming.incremental import summed_table
 from tests.support import assert_rows, assert_same_table, physical_plan, rows_of, rows_shuffled, run_sql
 
 N_RATINGS = 12_000
@@ -199,3 +200,11 @@ def test_tuning_that_stops_after_the_user_term_stores_no_copy_of_the_ratings(
     stopped = run.sweep(stop_after="user_lambda")
     assert max(table.count() for table in stored) == 300
     assert_rows(stopped.tune("user_lambda").curve, rows_of(stopped.curve("user_lambda")))
+
+
+def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_table(spark, tmp_path, small_broadcasts):
+    table = summed_table(spark, str(tmp_path), "key bigint, n bigint", ["key"])
+    table.start_from(spark.range(N_RATINGS).selectExpr("xxhash64(id) AS key", "1L AS n"))
+    batch = spark.range(0, N_RATINGS, 20).selectExpr("xxhash64(id) AS key", "1L AS n")
+    assert rows_shuffled(spark, lambda: table.add_batch(0, batch) or batch) < N_RATINGS / 2
+    assert_rows(table.read().groupBy("n").count(), [(1, N_RATINGS - 600), (2, 600)])
