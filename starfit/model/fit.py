@@ -156,8 +156,13 @@ class ModelFit:
                 return self._item_ratings.withColumn("total", F.col("total") - F.col("n") * number(self.mu))
             case "user" if "user_genre" in self._terms:
                 return self._by_user.users.selectExpr("user_id", "user_n AS n", "user_total AS total")
+            case "user" if "genre" in self._terms:
+                return _users_of(self._sums_within("user", "genres"))
             case "user" if ("_sums_within", "user", "item_id") in self._tables:
                 return _users_of(self._sums_within("user", "item_id"))
+            case "genre" if "user_genre" not in self._terms:
+                pairs = self._with_effect(self._sums_within("user", "genres"), "user").groupBy("genres")
+                return materialize(pairs.agg(F.expr("sum(n) AS n"), F.expr("sum(total - n * b_user) AS total")))
             case "user_genre":
                 pairs = self._join_sums(self._with_effect(self._by_user.pairs, "user"), "genre")
                 pairs = _net_of_user_and_genre(self._with_effect(pairs, "genre"))

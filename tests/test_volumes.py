@@ -208,3 +208,17 @@ def test_a_batch_too_large_to_broadcast_does_not_shuffle_the_stored_table(spark,
     batch = spark.range(0, N_RATINGS, 20).selectExpr("xxhash64(id) AS key", "1L AS n")
     assert rows_shuffled(spark, lambda: table.add_batch(0, batch) or batch) < N_RATINGS / 2
     assert_rows(table.read().groupBy("n").count(), [(1, N_RATINGS - 600), (2, 600)])
+
+
+def test_a_fit_up_to_the_genres_takes_two_shuffles_of_the_ratings(spark, ratings, movies, without_broadcasts):
+    assert rows_shuffled(spark, lambda: ModelFit(ratings, movies, last_term="genre").effects("genre")) < 2.2 * N_RATINGS
+
+
+def test_short_fits_equal_the_full_one_with_bulk_accounts(ratings, movies, monkeypatch):
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
+    rows = ratings.selectExpr("greatest(user_id, 60) AS user_id", "item_id", "rating", "ts", "ts = 0 AS held_out")
+    short, full = ModelFit(rows, movies, last_term="genre"), ModelFit(rows, movies)
+    for term in ("user", "genre"):
+        assert_rows(short.effects(term), rows_of(full.effects(term)))
+    cells = full.residuals("user").where("NOT held_out").groupBy("user_id", "item_id").avg("residual")
+    assert_rows(ModelFit(rows).cells(), rows_of(cells))
