@@ -6,6 +6,7 @@ import pytest
 
 from starfit.collaborative import neighbors, tiles
 from starfit.collaborative.blocks import BlockedMatrix
+from starfit.collaborative.factors import fit_factors
 from starfit.collaborative.matrix import ResidualMatrix
 from starfit.model import recommend
 from starfit.model.fit import ModelFit
@@ -222,3 +223,12 @@ def test_short_fits_equal_the_full_one_with_bulk_accounts(ratings, movies, monke
         assert_rows(short.effects(term), rows_of(full.effects(term)))
     cells = full.residuals("user").where("NOT held_out").groupBy("user_id", "item_id").avg("residual")
     assert_rows(ModelFit(rows).cells(), rows_of(cells))
+
+
+def test_the_factors_do_not_depend_on_how_a_block_is_sliced(cells, monkeypatch):
+    def items():
+        return fit_factors(cells, passes=1).items.selectExpr("item_id", "posexplode(vector)")
+
+    whole = rows_of(items())
+    monkeypatch.setattr("starfit.collaborative.blocks._CELLS_IN_MEMORY", 70)
+    assert_rows(items(), whole)
