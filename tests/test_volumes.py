@@ -232,3 +232,8 @@ def test_the_factors_do_not_depend_on_how_a_block_is_sliced(cells, monkeypatch):
     whole = rows_of(items())
     monkeypatch.setattr("starfit.collaborative.blocks._CELLS_IN_MEMORY", 70)
     assert_rows(items(), whole)
+
+
+def test_unrated_lists_shuffle_only_likings_and_barred_items(spark, fit, movies, lopsided_cells):
+    recommender = recommend.Recommender(fit, movies).prepare()
+    assert rows_shuffled(spark, lambda: recommender.personalized(lopsided_cells)) < 3 * lopsided_cells.count()
