@@ -237,3 +237,8 @@ def test_the_factors_do_not_depend_on_how_a_block_is_sliced(cells, monkeypatch):
 def test_unrated_lists_shuffle_only_likings_and_barred_items(spark, fit, movies, lopsided_cells):
     recommender = recommend.Recommender(fit, movies).prepare()
     assert rows_shuffled(spark, lambda: recommender.personalized(lopsided_cells)) < 3 * lopsided_cells.count()
+
+
+def test_lists_for_named_users_shuffle_fewer_rows_than_they_hold(spark, fit, movies):
+    recommender = recommend.Recommender(fit, movies, spark.range(100).toDF("user_id")).prepare()
+    assert rows_shuffled(spark, recommender.personalized) < 100 * 10
