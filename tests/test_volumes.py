@@ -242,3 +242,9 @@ def test_unrated_lists_shuffle_only_likings_and_barred_items(spark, fit, movies,
 def test_lists_for_named_users_shuffle_fewer_rows_than_they_hold(spark, fit, movies):
     recommender = recommend.Recommender(fit, movies, spark.range(100).toDF("user_id")).prepare()
     assert rows_shuffled(spark, recommender.personalized) < 100 * 10
+
+
+def test_the_genres_term_adds_no_shuffle_of_ratings_to_the_user_term(spark, ratings, movies, without_broadcasts):
+    short = ModelFit(ratings, movies, last_term="genre")
+    short.sums("user")
+    assert rows_shuffled(spark, lambda: short.sums("genre")) < 100
