@@ -10,6 +10,9 @@ dot products per pass. All vectors are columns of one table of items, and only t
 * ``direction``: the line along which the effects move, and ``pull``: what a unit step along it closes.
 """
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,51 +37,57 @@ def joint_effects(
     """
     if min(item_lambda, user_lambda) <= 0:
         raise ValueError("both lambdas must be positive for the minimum to be unique")
-    mu = number(ratings.agg(F.avg("rating")).first()[0])
-    sums = F.count("*").alias("n"), F.sum(F.col("rating") - mu).alias("total")
-    cells = materialize(ratings.groupBy("user_id", "item_id").agg(*sums))
-    equations = _ItemEquations(BlockedMatrix(cells), item_lambda, user_lambda)
-    release(cells)
+    mu = ratings.agg(F.avg("rating")).first()[0]
+    # Every rating is a cell of its own. Adding up the few repeats first would cost a shuffle and save next to nothing.
+    matrix = BlockedMatrix(ratings.selectExpr("user_id", "item_id", "DOUBLE(rating) AS rating"))
+    equations = _ItemEquations(matrix, mu, item_lambda, user_lambda)
 
     items = _conjugate_gradients(equations)
     users = equations.user_effects(items)
     both = stack("kind", item=items.toDF("entity_id", "n", "effect"), user=users.toDF("entity_id", "n", "effect"))
-    return both.select("kind", "entity_id", "n", (mu + F.col("effect")).alias("adjusted_rating"))
+    return both.select("kind", "entity_id", "n", (number(mu) + F.col("effect")).alias("adjusted_rating"))
 
 
 class _ItemEquations:
     """The normal equations of the item effects when users always take their best effects."""
 
-    def __init__(self, matrix: BlockedMatrix, item_lambda: float, user_lambda: float):
-        self._matrix, self._user_lambda = matrix, user_lambda
+    def __init__(self, matrix: BlockedMatrix, mu: float | None, item_lambda: float, user_lambda: float):
+        self._matrix, self._mu, self._user_lambda = matrix, mu, user_lambda
         self._weight = F.col("n") + item_lambda
 
     def start(self) -> DataFrame:
         """Every item's ``n`` and its ``gap`` while all item effects are 0."""
-        return self._left_by_users(self._matrix.items.withColumn("effect", F.lit(0.0)), of_ratings=True)
+        items = self._matrix.items.withColumn("effect", F.lit(0.0))
+        return self._left_by_users(self._matrix, items, _remainders(self._mu))
 
     def probe(self, items: DataFrame) -> DataFrame:
         """Add the ``guess`` for each item's gap and the ``response`` to all guesses."""
         items = items.withColumn("guess", F.col("gap") / self._weight)
-        reacted = self._left_by_users(items.selectExpr("item_id", "guess AS effect"), of_ratings=False)
+        guesses = items.selectExpr("item_id", "home", "guess AS effect")
+        reacted = self._left_by_users(self._matrix.without_values(), guesses, _changes)
         probed = items.join(reacted.selectExpr("item_id", "gap AS absorbed"), "item_id")
         return probed.withColumn("response", self._weight * F.col("guess") - F.col("absorbed")).drop("absorbed")
 
-    def user_effects(self, items: DataFrame, of_ratings: bool = True) -> DataFrame:
-        """Every user's ``n`` and best ``effect`` given the items' ``effect``, or only the part due to those."""
-        sums = self._matrix.sum_per_user(items.withColumn("vector", F.array("effect")), _remainders(of_ratings), 2)
+    def user_effects(self, items: DataFrame) -> DataFrame:
+        """Every user's ``n`` and best ``effect`` given the items' ``effect``."""
+        sums = self._matrix.sum_per_user(items.withColumn("vector", F.array("effect")), _remainders(self._mu), 2)
         effect = F.col("vector")[1] / (F.col("vector")[0] + self._user_lambda)
         return sums.select("user_id", F.expr("BIGINT(vector[0]) AS n"), effect.alias("effect"))
 
-    def _left_by_users(self, items: DataFrame, of_ratings: bool) -> DataFrame:
-        users = self.user_effects(items, of_ratings).withColumn("vector", F.array("effect"))
-        sums = self._matrix.sum_per_item(users, _remainders(of_ratings), 2)
-        return sums.selectExpr("item_id", "BIGINT(vector[0]) AS n", "vector[1] AS gap")
+    def _left_by_users(self, matrix: BlockedMatrix, items: DataFrame, terms: Terms) -> DataFrame:
+        items, user_lambda = items.withColumn("vector", F.array("effect")), self._user_lambda
+        sums = matrix.sum_through_users(items, terms, 2, lambda users: users[:, 1:] / (users[:, :1] + user_lambda))
+        return sums.selectExpr("item_id", "home", "BIGINT(vector[0]) AS n", "vector[1] AS gap")
+
+
+def _remainders(mu: float | None) -> Terms:
+    """A count of one for each rating, and what ``mu`` and the other side's effect leave of it."""
+    return lambda cells, effects: (np.ones(effects.shape[1]), cells["rating"] - mu - effects[0])
 
 
-def _remainders(of_ratings: bool) -> Terms:
-    """A cell's number of ratings, and what the other side's effect leaves of their residuals, or else of zero."""
-    return lambda cells, effects: (cells["n"], of_ratings * cells["total"] - cells["n"] * effects[0])
+def _changes(_: Mapping[str, np.ndarray], effects: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The count, and the part of a remainder that is due to the other side's effect."""
+    return np.ones(effects.shape[1]), -effects[0]
 
 
 def _conjugate_gradients(equations: _ItemEquations) -> DataFrame:
@@ -105,4 +114,4 @@ def _advance(items: DataFrame, carry: float, step: float) -> DataFrame:
     """Turn the direction towards the guesses, keeping ``carry`` of the old one, and move ``step`` along it."""
     direction, pull = f"(guess + {carry!r}D * direction)", f"(response + {carry!r}D * pull)"
     moved = (f"effect + {step!r}D * {direction} AS effect", f"gap - {step!r}D * {pull} AS gap")
-    return items.selectExpr("item_id", "n", *moved, f"{direction} AS direction", f"{pull} AS pull")
+    return items.selectExpr("item_id", "home", "n", *moved, f"{direction} AS direction", f"{pull} AS pull")

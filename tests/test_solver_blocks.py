@@ -5,8 +5,10 @@ import pytest
 
 from starfit.collaborative import blocks
 from starfit.collaborative.factors import fit_factors
+from starfit.collaborative.joint import joint_effects
 from starfit.collaborative.matrix import seeded_vector
 from starfit.sources.scratch import materialize
+from tests import dense
 from tests.support import assert_rows, rows_shuffled
 
 N_USERS = 3000
@@ -42,3 +44,16 @@ def test_factors_are_exact_for_extreme_ids_that_span_many_blocks(table, monkeypa
         items = refit(values.T, rated.T, users)
     for found, wanted in ((model.users, users), (model.items, items)):
         assert_rows(found.selectExpr(found.columns[0], "vector[0]", "vector[1]"), zip(ids, *wanted.T.tolist()))
+
+
+def test_the_passes_of_the_joint_solver_shuffle_no_row_per_user(spark, cells, without_broadcasts):
+    ratings = cells.withColumnRenamed("value", "rating")
+    assert rows_shuffled(spark, lambda: joint_effects(ratings)) < 2 * N_USERS
+
+
+def test_copies_of_one_rating_are_spread_over_blocks_and_all_count(spark):
+    columns = ("IF(id < 900, 5, id % 11) AS user_id", "IF(id < 900, 3, id % 7) AS item_id", "id % 5 + 1D AS rating")
+    ratings = materialize(spark.range(1000, numPartitions=2).selectExpr(*columns))
+    stored = blocks.BlockedMatrix(ratings)._by_user._cells.toArrow()
+    assert max(len(blocks.unpack(block)[0]) for block in stored["cell_rating"]) < 350
+    assert_rows(joint_effects(ratings), dense.joint_effects(ratings.toPandas()), tolerance=1e-6)
