@@ -20,18 +20,17 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starfit.concurrency import run_concurrently
 from starfit.functions.scores import number
 from starfit.functions.times import time_bucket
 from starfit.model.parameters import DEFAULT_PARAMETERS, GRIDS, checked
 from starfit.model.rating_model import SHRUNK_TERMS, TERM_KEYS, RatingModel, terms_up_to
-from starfit.model.user_sums import UserSums, sum_by_user, sum_within_users
+from starfit.model.user_sums import ItemTerm, UserSums, find_bulk_accounts, sum_by_user, sum_within_users
 from starfit.operators import sweeps
 from starfit.operators.joins import lookup
 from starfit.operators.loess import Loess
 from starfit.operators.moments import held_out_rmse, moments_by, prefixed, shrunk_mean, sums_by
 from starfit.operators.partitions import is_deterministic
-from starfit.operators.skew import KeySample
+from starfit.operators.skew import HotKeys, KeySample
 from starfit.sources.scratch import materialize
 from starfit.sources.tables import RATING_COLUMNS
 
@@ -294,18 +293,16 @@ class ModelFit:
     @cached_property
     def _by_user(self) -> UserSums:
         """The rows carry their item's plain total ``item_stars``, which compresses far better than a centered one."""
+        carried = ("item_n", "item_stars", "genres")
+        return sum_by_user(self.ratings, self._bulk_accounts, self._item_term(*carried), self.totals.n)
 
-        def enrich(rows: DataFrame) -> DataFrame:
-            items = self._item_ratings.withColumnsRenamed({"n": "item_n", "total": "item_stars"})
-            return lookup(rows, items, ["item_id"], self._samples["item"])
-
-        def with_residual(rows: DataFrame) -> DataFrame:
-            return self._with_residual(self._with_item_effect(rows), ["item"]).select(*rows.columns, "residual")
+    @cached_property
+    def _bulk_accounts(self) -> HotKeys:
+        return find_bulk_accounts(self._samples["user"], self.totals.n)
 
-        totals, bulk_accounts = run_concurrently(
-            self.ratings.sparkSession, lambda: self.totals, lambda: self._samples["user"].hot_keys("user_id")
-        )
-        return sum_by_user(self.ratings, bulk_accounts, enrich, totals.n, with_residual)
+    def _item_term(self, *carried: str) -> ItemTerm:
+        items = self._with_item_effect(self._item_ratings.withColumnsRenamed({"n": "item_n", "total": "item_stars"}))
+        return ItemTerm(self.mu, items.select(*dict.fromkeys(["item_id", *carried, "b_item"])))
 
     def _with_item_effect(self, rows: DataFrame) -> DataFrame:
         centered = rows.withColumn("item_total", F.col("item_stars") - F.col("item_n") * number(self.mu))

@@ -1,23 +1,32 @@
 """Putting on every rating the residual sums of its user, and of its user and genres, in one shuffle.
 
 There are nearly as many pairs of user and genres as there are ratings, so summing and joining back would shuffle
-tables of that size three times. Two windows over one sort by user do the same work. A window gathers a user in one
-task, so bulk accounts take the other route: their sums are few, and are looked up where their rows already lie.
+tables of that size three times, and looking up the items once more. Here the bare ratings go to blocks of whole users,
+meet their items there, and are sorted and summed in memory. Bulk accounts would overfill a block and take the other
+route: their sums are few, and are looked up where their rows already lie.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starfit.functions.scores import number
 from starfit.operators.joins import lookup
 from starfit.operators.moments import FITTED_SUMS, prefixed, sums_by
 from starfit.operators.partitions import spread_by
-from starfit.operators.skew import HotKeys
+from starfit.operators.skew import HotKeys, KeySample
+from starfit.operators.user_blocks import ROWS_PER_BLOCK, map_joined_users
 from starfit.sources.scratch import COMPACT, materialize
 
 _WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+_USER_SUMS = "user_n bigint, user_total double, opens_user boolean"
+_PAIR_SUMS = "user_genre_n bigint, user_genre_total double, opens_user_genre boolean"
 _USER_COLUMNS = ("user_id", "user_n", "user_total")
 _PAIR_COLUMNS = (*_USER_COLUMNS, "genres", "user_genre_n", "user_genre_total")
 
@@ -31,23 +40,40 @@ class UserSums:
     users: DataFrame
 
 
-def sum_by_user(
-    rows: DataFrame,
-    bulk_accounts: HotKeys,
-    enrich: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    n_rows: int = 0,
-    with_residual: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> UserSums:
-    """Sum and store rows that have a ``user_id``, ``genres``, ``ts``, a ``residual`` and the flag ``held_out``.
-
-    :param enrich: joins further columns to some of the about ``n_rows`` rows. Each route joins its own rows only.
-    :param with_residual: works out the ``residual`` from the other columns, which spares shuffling it.
+@dataclass(frozen=True)
+class ItemTerm:
+    """What precedes the user term: ``mu``, and per ``item_id`` its ``b_item`` and any columns for its ratings."""
+
+    mu: float | None
+    items: DataFrame
+
+    def subtract_from(self, rows: DataFrame) -> DataFrame:
+        """Add the items' columns and the ``residual`` to ratings."""
+        residual = F.col("rating") - number(self.mu) - F.coalesce("b_item", F.lit(0.0))
+        return lookup(rows, self.items, ["item_id"]).withColumn("residual", residual).drop("b_item")
+
+
+def find_bulk_accounts(sample: KeySample, n_rows: int) -> HotKeys:
+    """The users among about ``n_rows`` ratings who are hot keys, or would fill a block alone."""
+    return sample.hot_keys("user_id", n_tasks=n_rows // (2 * ROWS_PER_BLOCK))
+
+
+def sum_by_user(rows: DataFrame, bulk_accounts: HotKeys, earlier: ItemTerm | None = None, n_rows: int = 0) -> UserSums:
+    """Sum and store about ``n_rows`` rows with a ``user_id``, ``genres``, a ``residual`` and the flag ``held_out``.
+
+    :param earlier: gives the ``genres`` and the ``residual`` to plain ratings, which spares shuffling them.
     """
-    spread = spread_by(enrich(rows.where(~bulk_accounts.is_hot())), "user_id", n_rows)
-    ordinary = _by_windows(with_residual(spread))
+    sums = f"{_USER_SUMS}, {_PAIR_SUMS}"
+    stored = _store_by_blocks(rows.where(~bulk_accounts.is_hot()), n_rows, earlier, _rows_with_sums, sums)
+    ordinary = UserSums(
+        stored.drop("opens_user", "opens_user_genre"),
+        stored.where("opens_user_genre").select(*_PAIR_COLUMNS),
+        stored.where("opens_user").select(*_USER_COLUMNS),
+    )
     if not bulk_accounts:
         return ordinary
-    bulk = _by_lookups(with_residual(enrich(rows.where(bulk_accounts.is_hot()))))
+    of_bulk = rows.where(bulk_accounts.is_hot())
+    bulk = _by_lookups(earlier.subtract_from(of_bulk) if earlier else of_bulk)
     return UserSums(
         ordinary.ratings.unionByName(bulk.ratings),
         ordinary.pairs.unionByName(bulk.pairs),
@@ -80,19 +106,57 @@ def sum_within_users(
     return pairs.unionByName(materialize(bulk.selectExpr("*", f"{key} <=> first_key AS opens_user").drop("first_key")))
 
 
-def _by_windows(rows: DataFrame) -> UserSums:
-    for term, window in (
-        ("user", "PARTITION BY user_id ORDER BY genres, ts"),
-        ("user_genre", "PARTITION BY user_id, genres ORDER BY ts"),
-    ):
-        sums = (f"{sql} OVER ({window} {_WHOLE}) AS {term}_{name}" for name, sql in FITTED_SUMS.items())
-        rows = rows.selectExpr("*", *sums, f"row_number() OVER ({window}) = 1 AS opens_{term}")
-    stored = materialize(rows.drop("residual"), options=COMPACT)
-    return UserSums(
-        stored.drop("opens_user", "opens_user_genre"),
-        stored.where("opens_user_genre").select(*_PAIR_COLUMNS),
-        stored.where("opens_user").select(*_USER_COLUMNS),
-    )
+def _store_by_blocks(
+    rows: DataFrame,
+    n_rows: int,
+    earlier: ItemTerm | None,
+    work: Callable[[pa.Table, np.ndarray], pa.Table],
+    sums: str,
+    kept: list[str] | None = None,
+) -> DataFrame:
+    """Store what ``work`` makes of each block and its residuals: the ``kept`` columns, or else all, and ``sums``."""
+    mu, items = (earlier.mu, earlier.items) if earlier else (None, None)
+    fields = {field.name: field for field in (*rows.schema, *(items.drop("item_id").schema if earlier else ()))}
+    kept = kept or [name for name in fields if name not in ("residual", "b_item")]
+    schema = StructType([*map(fields.get, kept), *StructType.fromDDL(sums)]).toNullable()
+
+    def with_residuals(block: pa.Table) -> pa.Table:
+        if "residual" in block.column_names:
+            return work(block, block["residual"].to_numpy())
+        # There is no mu only if all rows are held out, and then no residual is summed.
+        return work(block, block["rating"].to_numpy() - (mu or 0.0) - block["b_item"].fill_null(0.0).to_numpy())
+
+    return materialize(map_joined_users(rows, n_rows, items, with_residuals, schema), options=COMPACT)
+
+
+def _rows_with_sums(block: pa.Table, residuals: np.ndarray) -> pa.Table:
+    order, firsts, sums = _sum_pairs(block, residuals, "genres")
+    opens_pair = np.bincount(firsts, minlength=len(order)) > 0
+    pair = np.cumsum(opens_pair) - 1
+    columns = {f"user_genre_{name}": sums[name][pair] for name in FITTED_SUMS}
+    columns |= {f"user_{name}": sums[f"user_{name}"][pair] for name in FITTED_SUMS}
+    columns |= {"opens_user": sums["opens_user"][pair] & opens_pair, "opens_user_genre": opens_pair}
+    return pa.table({name: block[name].take(order) for name in block.column_names} | columns)
+
+
+def _sum_pairs(block: pa.Table, residuals: np.ndarray, key: str) -> tuple[np.ndarray, np.ndarray, dict]:
+    """The order of the rows by user and ``key``, where in it each pair of those begins, and the sums of each pair."""
+    users, keys = _ranks(block["user_id"]), _ranks(block[key])
+    pairs = users * (keys.max() + 1) + keys
+    order = np.argsort(pairs, kind="stable")
+    firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    opens_user = np.diff(users[order[firsts]], prepend=-1) != 0
+    fitted, sums = ~block["held_out"].to_numpy(), {"opens_user": opens_user}
+    for name, terms in (("n", fitted.astype(np.int64)), ("total", np.where(fitted, residuals, 0.0))):
+        sums[name] = np.add.reduceat(terms[order], firsts)
+        sums[f"user_{name}"] = np.add.reduceat(sums[name], np.flatnonzero(opens_user))[np.cumsum(opens_user) - 1]
+    return order, firsts, sums
+
+
+def _ranks(values: pa.ChunkedArray) -> np.ndarray:
+    """The place of each value among the distinct ones, null included."""
+    distinct = pc.unique(values).sort()
+    return pc.index_in(values, distinct).to_numpy().astype(np.int64)
 
 
 def _by_lookups(rows: DataFrame) -> UserSums:

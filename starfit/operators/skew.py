@@ -46,16 +46,20 @@ class KeySample:
 
     def __init__(self, rows: DataFrame, enrich: Callable[[DataFrame], DataFrame] = lambda sampled: sampled):
         self._rows, self._enrich = rows, enrich
-        self._found: dict[tuple[str, ...], HotKeys] = {}
+        self._found: dict[tuple[tuple[str, ...], int], HotKeys] = {}
 
-    def hot_keys(self, *keys: str) -> HotKeys:
-        """The keys with over half a task's share of the rows. There are fewer than two per shuffle partition."""
-        if keys not in self._found:
-            self._found[keys] = HotKeys(keys, self._pieces(keys))
-        return self._found[keys]
+    def hot_keys(self, *keys: str, n_tasks: int = 0) -> HotKeys:
+        """The keys with over half a task's share of the rows. There are fewer than two per task.
 
-    def _pieces(self, keys: Sequence[str]) -> dict[int, int]:
-        sampled, width = self._enrich(self._rows.sample(SAMPLE_FRACTION, seed=0)), shuffle_width(self._rows)
+        :param n_tasks: the number of tasks, if they are more than the shuffle partitions.
+        """
+        width = max(n_tasks, shuffle_width(self._rows))
+        if (keys, width) not in self._found:
+            self._found[keys, width] = HotKeys(keys, self._pieces(keys, width))
+        return self._found[keys, width]
+
+    def _pieces(self, keys: Sequence[str], width: int) -> dict[int, int]:
+        sampled = self._enrich(self._rows.sample(SAMPLE_FRACTION, seed=0))
         hits = sampled.select(F.xxhash64(*keys).alias("key_hash")).rollup("key_hash").count()
         counts = dict(hits.orderBy(F.desc("count")).limit(2 * width).collect())
         share = counts.pop(None, 0) / width

@@ -8,12 +8,15 @@ a block, are kept apart for the caller to treat in pieces.
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starfit.operators.bundles import bundled, unbundled
 from starfit.operators.joins import hashed_or_merged
+from starfit.operators.partitions import block_count
 
 ROWS_PER_BLOCK = 1 << 20
 _FEWEST_USERS_PER_BLOCK = 4
@@ -52,19 +55,42 @@ class UserBlocks:
         return _map_blocks(rows, rows.count(), "item_id", work, items, schema, needing="true")
 
 
+def map_joined_users(
+    rows: DataFrame, n_rows: int, items: DataFrame | None, work: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Do ``work`` on blocks of whole users, from about ``n_rows`` rows without bulk accounts. All travels in bundles.
+
+    :param items: at most one row per ``item_id``. Its columns are added to the rows; nulls for an item that it lacks.
+    """
+    n_blocks, result = block_count(rows, n_rows, ROWS_PER_BLOCK), to_arrow_schema(schema)
+    rows = _with_block(rows, "user_id", n_blocks)
+
+    def by_block(side: DataFrame) -> GroupedData:
+        return bundled(side).repartitionById(n_blocks, "block").groupBy("block")
+
+    def done(block: pa.Table) -> pa.Table:
+        return work(block).select(result.names).cast(result)
+
+    if items is None:
+        return by_block(rows).applyInArrow(lambda bundles: done(unbundled(bundles)), schema)
+    no_items, added = to_arrow_schema(items.schema).empty_table(), items.drop("item_id").columns
+
+    def joined(bundles: pa.Table, sent: pa.Table) -> pa.Table:
+        block, needed = unbundled(bundles), unbundled(sent) if len(sent) else no_items
+        places = pc.index_in(block["item_id"], needed["item_id"])
+        for name in added:
+            block = block.append_column(name, needed[name].take(places))
+        return done(block)
+
+    return by_block(rows).cogroup(by_block(_needed_items(rows, items))).applyInArrow(joined, schema)
+
+
 def _map_blocks(
     rows: DataFrame, n_rows: int, key: str, work: Work, items: DataFrame, schema: str, needing: str
 ) -> DataFrame:
     n_blocks = max(n_rows // ROWS_PER_BLOCK + 1, rows.sparkSession.sparkContext.defaultParallelism)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64(key), n_blocks).cast("int"))
-    # The blocks of an item are noted as bits, 64 to a word, so that they are combined before the shuffle.
-    words = rows.where(needing).groupBy("item_id", F.expr("block DIV 64 AS word"))
-    routes = words.agg(F.expr("bit_or(shiftleft(1L, block % 64)) AS bits"))
-    sent = (
-        routes.join(hashed_or_merged(items), "item_id")
-        .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)) AS bit")
-        .selectExpr("INT(word * 64 + bit) AS block", *(f"{name} AS {name}" for name in items.columns))
-    )
+    rows = _with_block(rows, key, n_blocks)
+    sent = _needed_items(rows.where(needing), items)
     nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
 
     def guarded(block: pa.Table, needed: pa.Table) -> pa.Table:
@@ -72,3 +98,19 @@ def _map_blocks(
 
     blocks, needs = (side.repartitionById(n_blocks, "block").groupBy("block") for side in (rows, sent))
     return blocks.cogroup(needs).applyInArrow(guarded, schema)
+
+
+def _with_block(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    return rows.withColumn("block", F.pmod(F.xxhash64(key), n_blocks).cast("int"))
+
+
+def _needed_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Each of ``items`` once for every ``block`` in which it has rows."""
+    # The blocks of an item are noted as bits, 64 to a word, so that they are combined before the shuffle.
+    words = rows.groupBy("item_id", F.expr("block DIV 64 AS word"))
+    routes = words.agg(F.expr("bit_or(shiftleft(1L, block % 64)) AS bits"))
+    return (
+        routes.join(hashed_or_merged(items), "item_id")
+        .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)) AS bit")
+        .selectExpr("INT(word * 64 + bit) AS block", *(f"{name} AS {name}" for name in items.columns))
+    )
