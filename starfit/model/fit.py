@@ -242,11 +242,7 @@ class ModelFit:
     @_once_per_term
     def _sums_within(self, term: str, key: str) -> DataFrame:
         """The sums of the user term, divided further by ``key``."""
-
-        def enrich(rows: DataFrame) -> DataFrame:
-            return self._with_residual(self._with_effect(self._join_sums(rows, "item"), "item"), ["item"])
-
-        return sum_within_users(self.ratings, key, self._samples[term].hot_keys("user_id"), enrich, self.totals.n)
+        return sum_within_users(self.ratings, key, self._bulk_accounts, self._item_term(key), self.totals.n)
 
     def _input_of(self, term: str, wanted: str) -> DataFrame:
         """The ``wanted`` rows with the keys of a term and the residual that the earlier terms leave."""

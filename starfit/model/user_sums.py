@@ -8,6 +8,7 @@ route: their sums are few, and are looked up where their rows already lie.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +20,10 @@ from pyspark.sql.types import StructType
 from starfit.functions.scores import number
 from starfit.operators.joins import lookup
 from starfit.operators.moments import FITTED_SUMS, prefixed, sums_by
-from starfit.operators.partitions import spread_by
 from starfit.operators.skew import HotKeys, KeySample
 from starfit.operators.user_blocks import ROWS_PER_BLOCK, map_joined_users
 from starfit.sources.scratch import COMPACT, materialize
 
-_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 _USER_SUMS = "user_n bigint, user_total double, opens_user boolean"
 _PAIR_SUMS = "user_genre_n bigint, user_genre_total double, opens_user_genre boolean"
 _USER_COLUMNS = ("user_id", "user_n", "user_total")
@@ -81,26 +80,19 @@ def sum_by_user(rows: DataFrame, bulk_accounts: HotKeys, earlier: ItemTerm | Non
     )
 
 
-def sum_within_users(
-    rows: DataFrame, key: str, bulk_accounts: HotKeys, enrich: Callable[[DataFrame], DataFrame], n_rows: int
-) -> DataFrame:
+def sum_within_users(rows: DataFrame, key: str, bulk_accounts: HotKeys, earlier: ItemTerm, n_rows: int) -> DataFrame:
     """Store ``n`` and ``total`` per ``user_id`` and ``key``, beside ``user_n`` and ``user_total``, but no ratings.
 
     One row of each user ``opens_user``.
 
-    :param enrich: adds the ``residual``, and ``key`` if they lack it, to some of the about ``n_rows`` rows.
+    :param earlier: gives the ``residual``, and ``key`` if they lack it, to the about ``n_rows`` ratings.
     """
-    ordinary = enrich(rows.where(~bulk_accounts.is_hot())).select("user_id", key, "held_out", "residual")
-    window = f"PARTITION BY user_id ORDER BY {key}"
-    pairs = sums_by(spread_by(ordinary, "user_id", n_rows), "user_id", key).selectExpr(
-        "*",
-        *(f"sum({name}) OVER ({window} {_WHOLE}) AS user_{name}" for name in FITTED_SUMS),
-        f"row_number() OVER ({window}) = 1 AS opens_user",
-    )
-    pairs = materialize(pairs, options=COMPACT)
+    rows, sums = rows.drop("ts"), f"n bigint, total double, {_USER_SUMS}"
+    ordinary, work = rows.where(~bulk_accounts.is_hot()), partial(_pairs_with_sums, key=key)
+    pairs = _store_by_blocks(ordinary, n_rows, earlier, work, sums, ["user_id", key])
     if not bulk_accounts:
         return pairs
-    bulk = materialize(sums_by(enrich(rows.where(bulk_accounts.is_hot())), "user_id", key))
+    bulk = materialize(sums_by(earlier.subtract_from(rows.where(bulk_accounts.is_hot())), "user_id", key))
     sums = (F.sum(name).alias(f"user_{name}") for name in FITTED_SUMS)
     bulk = lookup(bulk, materialize(bulk.groupBy("user_id").agg(*sums, F.min(key).alias("first_key"))), ["user_id"])
     return pairs.unionByName(materialize(bulk.selectExpr("*", f"{key} <=> first_key AS opens_user").drop("first_key")))
@@ -139,6 +131,11 @@ def _rows_with_sums(block: pa.Table, residuals: np.ndarray) -> pa.Table:
     return pa.table({name: block[name].take(order) for name in block.column_names} | columns)
 
 
+def _pairs_with_sums(block: pa.Table, residuals: np.ndarray, key: str) -> pa.Table:
+    order, firsts, sums = _sum_pairs(block, residuals, key)
+    return pa.table({name: block[name].take(order[firsts]) for name in ("user_id", key)} | sums)
+
+
 def _sum_pairs(block: pa.Table, residuals: np.ndarray, key: str) -> tuple[np.ndarray, np.ndarray, dict]:
     """The order of the rows by user and ``key``, where in it each pair of those begins, and the sums of each pair."""
     users, keys = _ranks(block["user_id"]), _ranks(block[key])

@@ -42,3 +42,7 @@ def test_a_user_who_would_fill_a_block_is_a_bulk_account_however_few_partitions_
     rows = ratings.selectExpr("greatest(user_id, 9) AS user_id")
     assert not skew.KeySample(rows).hot_keys("user_id")
     assert_rows(rows.where(user_sums.find_bulk_accounts(skew.KeySample(rows), N_RATINGS).is_hot()).distinct(), [(9,)])
+
+
+def test_a_fit_up_to_the_genres_shuffles_no_row_per_rating(spark, ratings, movies, without_broadcasts):
+    assert rows_shuffled(spark, lambda: ModelFit(ratings, movies, last_term="genre").effects("genre")) < N_RATINGS / 10
