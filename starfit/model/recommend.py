@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from starfit.functions.scores import number, ticks
 from starfit.model.rating_model import FittedTerms, Scorer
 from starfit.model.shelf_heads import LISTS_SCHEMA, ShelfHeads
-from starfit.operators.joins import lookup, measured
-from starfit.operators.partitions import explode_range, shuffle_width
+from starfit.operators.joins import lookup, measured, sieved
+from starfit.operators.partitions import explode_range, fits_broadcast, shuffle_width
 from starfit.operators.ranking import Order, best_first, rank_all, rank_per_group, top_k, top_k_per_group
 from starfit.operators.skew import KeySample
 from starfit.sources.scratch import materialize
@@ -115,6 +115,8 @@ class Recommender:
     def _chosen(self, rows: DataFrame) -> DataFrame:
         if self._users is None:
             return rows
+        if fits_broadcast(self._users.select("user_id")):
+            return rows.join(self._users.select("user_id"), "user_id", "left_semi").select(*rows.columns)
         chosen = self._users.selectExpr("user_id", "true AS chosen").distinct()
         return lookup(rows, chosen, ["user_id"]).where("chosen").drop("chosen")
 
@@ -160,7 +162,7 @@ class Recommender:
     def _personalized_from_heads(self, levels: DataFrame, barred: DataFrame | None = None) -> DataFrame:
         heads = self._shared_heads
         rows = levels.selectExpr("BIGINT(user_id) AS user_id", "0L AS shelf", "0 AS position", "level AS value")
-        rows = rows.union(self._likings().selectExpr("user_id", "shelf", "0", "liking"))
+        rows = rows.union(self._likings(with_strays=True).selectExpr("user_id", "shelf", "0", "liking"))
         if barred is not None:
             rows = rows.union(barred.selectExpr("user_id", "shelf", "position", "0D"))
         # A user's rows are far fewer than their list's, so the partitions must not be coalesced by size.
@@ -176,9 +178,14 @@ class Recommender:
         shelved = lookup(rows, self._shelves.select("genres", "shelf"), ["genres"])
         return shelved.where("shelf IS NOT NULL").drop("genres")
 
-    def _likings(self) -> DataFrame:
-        likings = self._with_shelf(self._chosen(self._model.effects("user_genre")))
-        return likings.selectExpr("user_id", "shelf", "effect AS liking", "0L AS n_barred")
+    def _likings(self, with_strays: bool = False) -> DataFrame:
+        """The chosen users' likings. Letting a few of other users through spares shuffling everyone's for a join."""
+        likings = self._model.effects("user_genre")
+        if with_strays and self._users is not None and not fits_broadcast(self._users.select("user_id")):
+            likings = sieved(likings, self._users, ["user_id"])
+        else:
+            likings = self._chosen(likings)
+        return self._with_shelf(likings).selectExpr("user_id", "shelf", "effect AS liking", "0L AS n_barred")
 
     def _lists(self) -> DataFrame:
         return self._best_of(self._front_items(self._leading_shelves(self._likings())))

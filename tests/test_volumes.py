@@ -10,6 +10,7 @@ from starfit.collaborative.factors import fit_factors
 from starfit.collaborative.matrix import ResidualMatrix
 from starfit.model import recommend
 from starfit.model.fit import ModelFit
+from starfit.model.rating_model import RatingModel
 from starfit.operators import skew, user_blocks
 from starfit.operators.joins import cut_down, sieved
 from starfit.operators.windows import window_moments
@@ -248,3 +249,16 @@ def test_the_genres_term_adds_no_shuffle_of_ratings_to_the_user_term(spark, rati
     short = ModelFit(ratings, movies, last_term="genre")
     short.sums("user")
     assert rows_shuffled(spark, lambda: short.sums("genre")) < 100
+
+
+def test_users_too_many_to_broadcast_do_not_shuffle_everyones_likings(spark, catalog, configure):
+    columns = ("id DIV 30 AS user_id", "id % 30 AS item_id", "pmod(hash(id), 10) / 2 + 0.5D AS rating", "0L AS ts")
+    movies = catalog({item: f"Genre {item}" for item in range(30)})
+    fit = ModelFit(spark.range(60_000, numPartitions=2).selectExpr(*columns), movies)
+    tables = {term: materialize(fit.effects(term)) for term in ("item", "user", "genre", "user_genre")}
+    named = spark.range(-100_000, 2000, 20).toDF("user_id")
+    recommender = recommend.Recommender(RatingModel(fit.mu, 60_000, {}, tables), movies, named).prepare()
+    broadcast = rows_of(recommender.personalized())
+    configure({"spark.sql.autoBroadcastJoinThreshold": "30000"})
+    assert rows_shuffled(spark, recommender.personalized) < 60_000 / 2
+    assert_rows(recommender.personalized(), broadcast)
