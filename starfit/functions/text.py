@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GENRE_SEPARATOR = "|"
+_MARK = "\n"
 
 # A cast alone would also accept tabs, exponents, "NaN" and type suffixes such as "4f".
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
@@ -14,7 +15,12 @@ _DECIMAL = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 def split_fields(line: Column, separator: str) -> Column:
     """Pieces of ``line`` between literal separators, empty ones included. Quotes are plain data."""
-    return F.split(line, re.escape(separator))
+    by_pattern = F.split(line, re.escape(separator))
+    if len(separator) < 2:
+        return by_pattern
+    # A longer separator is compiled to a regular expression anew for every line, and a single character is not.
+    by_mark = F.split(F.replace(line, F.lit(separator), F.lit(_MARK)), _MARK)
+    return F.when(line.contains(_MARK), by_pattern).otherwise(by_mark)
 
 
 def parse_integer(text: Column) -> Column:

@@ -70,3 +70,9 @@ def test_the_digest_can_be_reproduced_outside_spark(table):
     hashed = rating_digest("holdout:1")
     row = table([(-7, 42, 3.5, 1045071094)]).select(hashed, leading_number(hashed, 13)).first()
     assert tuple(row) == (digest, int(digest[:13], 16))
+
+
+def test_fields_are_split_exactly_whatever_a_line_holds(table):
+    lines = ["", ":", "::", ":::", "::::", "a:::b", "a::::b::", "a\nb::c", "\n", "é::ü"]
+    fields = table(zip([*lines, None]), "line string").select("line", split_fields(F.col("line"), "::"))
+    assert dict(fields.collect()) == {line: line.split("::") for line in lines} | {None: None}

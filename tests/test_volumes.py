@@ -262,3 +262,11 @@ def test_users_too_many_to_broadcast_do_not_shuffle_everyones_likings(spark, cat
     configure({"spark.sql.autoBroadcastJoinThreshold": "30000"})
     assert rows_shuffled(spark, recommender.personalized) < 60_000 / 2
     assert_rows(recommender.personalized(), broadcast)
+
+
+def test_the_shuffle_by_time_carries_one_residual_per_rating(ratings, movies, without_broadcasts, monkeypatch):
+    fit = ModelFit(ratings, movies)
+    fit.sums("time")
+    monkeypatch.setattr("starfit.model.fit.materialize", physical_plan)
+    carried = re.search(r"Exchange hashpartitioning\(time_bucket.*\n.*Project \[(.*)", fit.count_moments)[1]
+    assert "residual#" in carried and "AS b_user_genre" not in carried
