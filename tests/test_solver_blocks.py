@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from starfit.collaborative import blocks
+from starfit.collaborative import blocks, factors
 from starfit.collaborative.factors import fit_factors
 from starfit.collaborative.joint import joint_effects
 from starfit.collaborative.matrix import seeded_vector
@@ -25,6 +25,19 @@ def test_fitting_factors_shuffles_no_row_per_cell_or_user(spark, cells, without_
     assert rows_shuffled(spark, lambda: fit_factors(cells, passes=2).items) < N_USERS / 10
 
 
+def test_the_users_vectors_are_stored_in_the_final_pass_only(cells, monkeypatch):
+    n_vectors = []
+
+    def counting(packed):
+        stored = materialize(packed)
+        n_vectors.append(sum(len(blocks.unpack(block)[0]) for block in stored.toArrow()["inner_vectors"]))
+        return stored
+
+    monkeypatch.setattr(factors, "materialize", counting)
+    fit_factors(cells, passes=3)
+    assert [count > N_USERS / 2 for count in n_vectors] == [False, False, True, False]
+
+
 def test_factors_are_exact_for_extreme_ids_that_span_many_blocks(table, monkeypatch):
     monkeypatch.setattr(blocks, "CELLS_PER_BLOCK", 4)
     ids = [-(2**63), *range(-5, 9), 2**63 - 1]
