@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
+from starfit.functions.arrays import narrowed
 from starfit.functions.scores import TICKS_PER_STAR
 
 LISTS_SCHEMA = "user_id bigint, place int, item_id bigint, title string, prediction double"
@@ -22,6 +23,7 @@ class ShelfHeads:
         items = items.sort_by([("shelf", "ascending"), ("position", "ascending")])
         self._item_ids, self._merits = items["item_id"].to_numpy().astype(np.int64), items["merit"].to_numpy()
         self._titles, self._k = items["title"].combine_chunks(), k
+        self._id_ranks = np.argsort(np.argsort(self._item_ids, kind="stable"))
         self._sizes = np.bincount(items["shelf"].to_numpy(), minlength=1)
         self._starts = np.cumsum(self._sizes) - self._sizes
 
@@ -63,12 +65,18 @@ class ShelfHeads:
             return np.rint((self._merits[items] + likings[options]) * TICKS_PER_STAR)
 
         def best(options: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            order = np.lexsort([self._item_ids[items], -ticks(options, items), owners[options]])
+            # Score and id become one whole number, which sorts several times faster than the two keys in turn.
+            _, score_ranks = np.unique(-ticks(options, items), return_inverse=True)
+            order = np.argsort(score_ranks * len(self._id_ranks) + self._id_ranks[items])
+            order = order[np.argsort(narrowed(owners[options[order]]), kind="stable")]
             places = _ranges(np.bincount(owners[options]))[1] + 1
             order = order[places <= self._k]
             return options[order], items[order], places[places <= self._k]
 
-        options, items = allowed(np.arange(len(codes)), 1)
+        # The touched options come first. The untouched ones follow in each user's order of merit, so k of them do.
+        n_touched = option.max(initial=-1) + 1
+        _, n_better = _ranges(np.bincount(owners[n_touched:]))
+        options, items = allowed(np.append(np.arange(n_touched), n_touched + np.flatnonzero(n_better < self._k)), 1)
         is_first = np.diff(options, prepend=-1) != 0
         leading, items, places = best(options[is_first], items[is_first])
         floors, last = np.full(len(user_ids), -np.inf), places == self._k

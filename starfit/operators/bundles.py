@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from starfit.functions.arrays import narrowed
 
 _ROWS_IN_MEMORY = 1 << 19
+_BUNDLES_SCHEMA = "block int, bundle binary"
 
 
 def bundled(rows: DataFrame, block_of: Callable[[pa.Table], np.ndarray] | None = None) -> DataFrame:
@@ -30,7 +31,29 @@ def bundled(rows: DataFrame, block_of: Callable[[pa.Table], np.ndarray] | None =
             bundles = [_compressed(held.slice(starts[block], sizes[block])) for block in filled]
             yield pa.record_batch({"block": filled, "bundle": pa.array(bundles, pa.binary())})
 
-    return rows.mapInArrow(bundle, "block int, bundle binary")
+    return rows.mapInArrow(bundle, _BUNDLES_SCHEMA)
+
+
+def bundled_copies(rows: DataFrame) -> DataFrame:
+    """Like :func:`bundled`, for rows that go to block ``64 * word + bit`` for each bit that is set in their ``bits``.
+
+    A row is handed to Arrow once, however many blocks get a copy of it.
+    """
+    columns = rows.drop("word", "bits").columns
+
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in gathered(batches):
+            words, bits = held["word"].to_numpy(), held["bits"].to_numpy()
+            held = held.select(columns).combine_chunks()
+            for word in np.unique(words):
+                places = np.flatnonzero(words == word)
+                own_bits = bits[places]
+                for bit in range(64):
+                    if len(copied := places[(own_bits >> bit) & 1 == 1]):
+                        block, packed = np.int32([64 * word + bit]), _compressed(held.take(copied))
+                        yield pa.record_batch({"block": block, "bundle": pa.array([packed], pa.binary())})
+
+    return rows.mapInArrow(bundle, _BUNDLES_SCHEMA)
 
 
 def unbundled(bundles: pa.Table) -> pa.Table:

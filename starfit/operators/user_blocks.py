@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starfit.operators.bundles import bundled, unbundled
+from starfit.operators.bundles import bundled, bundled_copies, unbundled
 from starfit.operators.joins import hashed_or_merged
 from starfit.operators.partitions import block_count
 
@@ -65,14 +65,14 @@ def map_joined_users(
     n_blocks, result = block_count(rows, n_rows, ROWS_PER_BLOCK), to_arrow_schema(schema)
     rows = _with_block(rows, "user_id", n_blocks)
 
-    def by_block(side: DataFrame) -> GroupedData:
-        return bundled(side).repartitionById(n_blocks, "block").groupBy("block")
+    def by_block(bundles: DataFrame) -> GroupedData:
+        return bundles.repartitionById(n_blocks, "block").groupBy("block")
 
     def done(block: pa.Table) -> pa.Table:
         return work(block).select(result.names).cast(result)
 
     if items is None:
-        return by_block(rows).applyInArrow(lambda bundles: done(unbundled(bundles)), schema)
+        return by_block(bundled(rows)).applyInArrow(lambda bundles: done(unbundled(bundles)), schema)
     no_items, added = to_arrow_schema(items.schema).empty_table(), items.drop("item_id").columns
 
     def joined(bundles: pa.Table, sent: pa.Table) -> pa.Table:
@@ -82,7 +82,8 @@ def map_joined_users(
             block = block.append_column(name, needed[name].take(places))
         return done(block)
 
-    return by_block(rows).cogroup(by_block(_needed_items(rows, items))).applyInArrow(joined, schema)
+    copies = bundled_copies(_routed_items(rows, items))
+    return by_block(bundled(rows)).cogroup(by_block(copies)).applyInArrow(joined, schema)
 
 
 def _map_blocks(
@@ -104,13 +105,18 @@ def _with_block(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64(key), n_blocks).cast("int"))
 
 
-def _needed_items(rows: DataFrame, items: DataFrame) -> DataFrame:
-    """Each of ``items`` once for every ``block`` in which it has rows."""
+def _routed_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """``items`` with the ``word`` and the ``bits`` of the blocks in which they have rows."""
     # The blocks of an item are noted as bits, 64 to a word, so that they are combined before the shuffle.
     words = rows.groupBy("item_id", F.expr("block DIV 64 AS word"))
     routes = words.agg(F.expr("bit_or(shiftleft(1L, block % 64)) AS bits"))
+    return routes.join(hashed_or_merged(items), "item_id")
+
+
+def _needed_items(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """Each of ``items`` once for every ``block`` in which it has rows."""
     return (
-        routes.join(hashed_or_merged(items), "item_id")
+        _routed_items(rows, items)
         .selectExpr("*", "explode(filter(sequence(0, 63), bit -> getbit(bits, bit) = 1)) AS bit")
         .selectExpr("INT(word * 64 + bit) AS block", *(f"{name} AS {name}" for name in items.columns))
     )
