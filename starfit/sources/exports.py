@@ -4,7 +4,7 @@ A ratings line is ``user::item::rating::epoch seconds`` and a catalog line is ``
 stops a load. Each one ends up either in the typed table or, unchanged, in the quarantine.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starfit.functions.text import parse_decimal, parse_integer, split_fields
@@ -12,6 +12,8 @@ from starfit.sources.snapshots import Snapshot, find_finished, publish
 from starfit.sources.tables import RATING_COLUMNS, is_usable
 
 FIELD_SEPARATOR = "::"
+# Nearly every ratings line looks like this, and one match then spares checking its four fields.
+_PLAIN_RATING_LINE = r"\A[0-9]++::[0-9]++::[0-9]++(?:\.[0-9]++)?::[0-9]++\z"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,15 +26,17 @@ def parse_rating_lines(lines: DataFrame, separator: str = FIELD_SEPARATOR) -> Da
 
     A valid line has exactly four fields that together make a usable rating.
     """
-    fields = {
-        name: (parse_decimal if name == "rating" else parse_integer)(F.get("fields", position))
-        for position, name in enumerate(RATING_COLUMNS)
-    }
+
+    def parsed(name: str, text: Column) -> Column:
+        kind, parse = ("double", parse_decimal) if name == "rating" else ("long", parse_integer)
+        return F.when(F.col("_is_plain"), text.try_cast(kind)).otherwise(parse(text))
+
+    is_plain = F.col("raw_line").rlike(_PLAIN_RATING_LINE) & F.lit(separator == FIELD_SEPARATOR)
     return (
-        lines.withColumn("fields", split_fields(F.col("raw_line"), separator))
-        .withColumns(fields)
+        lines.withColumns({"fields": split_fields(F.col("raw_line"), separator), "_is_plain": is_plain})
+        .withColumns({name: parsed(name, F.get("fields", position)) for position, name in enumerate(RATING_COLUMNS)})
         .withColumn("is_valid", (F.size("fields") == len(RATING_COLUMNS)) & is_usable())
-        .drop("fields")
+        .drop("fields", "_is_plain")
     )
 
 

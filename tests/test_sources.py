@@ -102,3 +102,13 @@ def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     with pytest.raises(PermissionError):
         files.remove_own_folder(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_a_plain_line_is_parsed_without_checking_each_field(table, monkeypatch):
+    # Made-up lines: a good one, an id beyond 64 bits, a rating off the scale, and one that is not plain.
+    lines = table(zip(["07::42::3.5::9", f"{2**63}::1::3::9", "1::1::10::9", "+1::1::3::9"]), "raw_line string")
+    plain = [(7, 42, 3.5, 9, True), (None, 1, 3.0, 9, False), (1, 1, 10.0, 9, False)]
+    assert_rows(exports.parse_rating_lines(lines).drop("raw_line"), [*plain, (1, 1, 3.0, 9, True)])
+    for pattern in ("_INTEGER", "_DECIMAL"):
+        monkeypatch.setattr(f"starfit.functions.text.{pattern}", "matches no field")
+    assert_rows(exports.parse_rating_lines(lines).drop("raw_line"), [*plain, (None, None, None, None, False)])

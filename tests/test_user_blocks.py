@@ -1,6 +1,7 @@
 """Fitting the user terms in blocks of whole users."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql.types import StructType
 
 from starfit.model import user_sums
@@ -46,3 +47,15 @@ def test_a_user_who_would_fill_a_block_is_a_bulk_account_however_few_partitions_
 
 def test_a_fit_up_to_the_genres_shuffles_no_row_per_rating(spark, ratings, movies, without_broadcasts):
     assert rows_shuffled(spark, lambda: ModelFit(ratings, movies, last_term="genre").effects("genre")) < N_RATINGS / 10
+
+
+def test_only_the_tasks_of_a_fit_cut_their_batches_by_count(spark, ratings, movies, monkeypatch):
+    setting, summed = "spark.sql.execution.arrow.maxBytesPerBatch", user_sums._rows_with_sums
+
+    def checking(block, residuals):
+        assert TaskContext.get().getLocalProperty(setting) == str(2**31 - 1)
+        return summed(block, residuals)
+
+    monkeypatch.setattr(user_sums, "_rows_with_sums", checking)
+    assert ModelFit(ratings, movies).effects("user").count() == N_RATINGS / 40
+    assert spark.sparkContext.getLocalProperty(setting) is None
